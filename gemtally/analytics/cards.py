@@ -31,7 +31,8 @@ def card_ledger(drops: DataFrame, upgrades: DataFrame, trades: DataFrame) -> Dat
             trades.where(LINKS_TWO_PLAYERS).selectExpr(legs, no_level),
         ]
     )
-    sums = {flow: total(f"IF(flow = '{flow}', copies, 0)") for flow in ("dropped", "traded_in", "traded_out", "consumed")}
+    flows = ("dropped", "traded_in", "traded_out", "consumed")
+    sums = {flow: total(f"IF(flow = '{flow}', copies, 0)") for flow in flows}
     balance = "{dropped} + {traded_in} - {traded_out} - {consumed}".format(**sums)
     return (
         entries.where("player_id IS NOT NULL AND card_id IS NOT NULL")
@@ -89,7 +90,7 @@ def dry_streaks(chests: DataFrame) -> DataFrame:
     hour = ["player_id", "hour"]
     hours = (
         attributed(chests)
-        .selectExpr("player_id", "event_timestamp", "event_id", f"{time_slot('event_timestamp')} AS hour", f"{HAS_LEGENDARY} AS is_lucky")
+        .selectExpr("*", f"{time_slot('event_timestamp')} AS hour", f"{HAS_LEGENDARY} AS is_lucky")
         .selectExpr("*", f"IF(is_lucky, CAST(row_number() {over(hour, order)} AS BIGINT), NULL) AS lucky_place")
         .selectExpr("*", f"lucky_place - 1 - max(lucky_place) {over(hour, order, BEFORE_HERE)} AS run_ended")
         .groupBy(*hour)
@@ -126,7 +127,8 @@ def pair_affinity(upgrades: DataFrame) -> DataFrame:
     together = co_occurrence(uses.join(cards, "card_id").selectExpr("player_id AS owner", "item"))
     pairs = together.where("item_a != item_b")
     for side in ("a", "b"):
-        pairs = pairs.join(cards.selectExpr(f"item AS item_{side}", f"struct(card_id, count) AS {side}"), f"item_{side}")
+        described = cards.selectExpr(f"item AS item_{side}", f"struct(card_id, count) AS {side}")
+        pairs = pairs.join(described, f"item_{side}")
     return (
         pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "owners")
         .withColumn("everybody", uses.selectExpr("count(DISTINCT player_id)").scalar())

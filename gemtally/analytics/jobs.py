@@ -1,4 +1,7 @@
-"""Analyses. ``data_dir`` is a warehouse, whose stored tables are read, or a data folder, from which they are derived."""
+"""The analyses as jobs.
+
+``data_dir`` is a warehouse, whose stored tables are read, or a data folder, from which they are derived.
+"""
 
 from __future__ import annotations
 
@@ -111,8 +114,7 @@ def card_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each card's daily trade requests against its previous two weeks, to spot sudden runs on a card."""
-    trades = Tables(spark, data_dir).events([TRADES], "event_timestamp", "requested_card_id", "trade_status")
-    return market.demand_spikes(trades)
+    return market.demand_spikes(Tables(spark, data_dir).read(catalog.CARD_REQUESTS))
 
 
 def trade_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,13 +61,15 @@ def value_index(trades: DataFrame) -> DataFrame:
         .groupBy(*named(item_a="card_a", item_b="card_b"))
         .agg(*named(observations="count(*)", difference="sum(ln(copies_b / copies_a))"))
     )
-    return fit_differences(pairs).selectExpr("item AS card_id", "observations AS trade_count", "exp(level) AS value_index")
+    levels = fit_differences(pairs)
+    return levels.selectExpr("item AS card_id", "observations AS trade_count", "exp(level) AS value_index")
 
 
 def demand_spikes(trades: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Each card's daily requests, in standard deviations above the mean of the calendar days before."""
     daily = trade_demand(trades).where("card_id IS NOT NULL AND activity_date IS NOT NULL")
-    baseline = over(["card_id"], ["unix_date(activity_date)"], f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING")
+    days_before = f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
+    baseline = over(["card_id"], ["unix_date(activity_date)"], days_before)
     # Whole numbers keep the spread exactly 0 when all the counts are equal.
     sums = daily.selectExpr(
         "card_id",

@@ -58,13 +58,14 @@ def active_users_between(sketches: DataFrame, first: date, last: date) -> DataFr
 
 def spend_quantiles(profiles: DataFrame, percentiles: Sequence[int] = SPEND_PERCENTILES) -> DataFrame:
     """Approximate percentiles of lifetime spend, per segment and for 'ALL' players."""
+    ranks = ", ".join(map(str, percentiles))
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     estimates = f"approx_percentile(total_spend_usd, array({fractions}), {_RANK_ACCURACY})"
     return (
         profiles.where("player_id IS NOT NULL")
         .selectExpr("explode(array(player_segment, 'ALL')) AS player_segment", "total_spend_usd")
         .groupBy("player_segment")
-        .agg(*named(players="count(*)", estimates=f"map_from_arrays(array({', '.join(map(str, percentiles))}), {estimates})"))
+        .agg(*named(players="count(*)", estimates=f"map_from_arrays(array({ranks}), {estimates})"))
         .selectExpr("*", "explode(estimates) AS (percentile_rank, spend_estimate)")
         .selectExpr("player_segment", "percentile_rank", "players", "spend_estimate")
     )

@@ -1,6 +1,7 @@
 WITH decks AS (
   SELECT *, count(*) OVER (PARTITION BY card_id) AS users
-  FROM (SELECT DISTINCT player_id, card_id FROM silver_card_upgrades WHERE player_id IS NOT NULL AND card_id IS NOT NULL)
+  FROM (SELECT DISTINCT player_id, card_id FROM silver_card_upgrades)
+  WHERE player_id IS NOT NULL AND card_id IS NOT NULL
 )
 SELECT
   a.card_id AS card_a,

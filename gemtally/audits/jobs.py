@@ -1,4 +1,7 @@
-"""Audits. ``data_dir`` is a warehouse, whose stored tables are read, or a data folder, from which they are derived."""
+"""The audits as jobs.
+
+``data_dir`` is a warehouse, whose stored tables are read, or a data folder, from which they are derived.
+"""
 
 from __future__ import annotations
 

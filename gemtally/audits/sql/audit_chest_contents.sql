@@ -1,5 +1,7 @@
 WITH chests AS (
-  SELECT *, coalesce(cards_received_raw, []) AS cards FROM silver_chest_openings LEFT JOIN chest_rules USING (chest_type)
+  SELECT *, coalesce(cards_received_raw, []) AS cards
+  FROM silver_chest_openings
+  LEFT JOIN chest_rules USING (chest_type)
 )
 SELECT event_id, 'unknown_chest_type' AS rule_name FROM chests WHERE drop_count IS NULL
 UNION ALL

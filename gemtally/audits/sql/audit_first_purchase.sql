@@ -1,7 +1,9 @@
 SELECT
   event_id,
   player_id,
-  row_number() OVER (PARTITION BY player_id ORDER BY kafka_ingested_at, kafka_partition, kafka_offset) AS purchase_number,
+  row_number() OVER (
+    PARTITION BY player_id ORDER BY kafka_ingested_at, kafka_partition, kafka_offset
+  ) AS purchase_number,
   CASE
     WHEN purchase_number = 1 AND is_first_purchase IS NOT TRUE THEN 'first_not_flagged'
     WHEN purchase_number > 1 AND is_first_purchase THEN 'repeat_flagged'

@@ -3,7 +3,8 @@ WITH priced AS (
   FROM silver_card_upgrades AS sent
   LEFT JOIN upgrade_costs AS listed USING (card_rarity, previous_level)
 )
-SELECT event_id, 'level_step' AS rule_name, previous_level::BIGINT + 1 AS expected_value, new_level::BIGINT AS actual_value
+SELECT
+  event_id, 'level_step' AS rule_name, previous_level::BIGINT + 1 AS expected_value, new_level::BIGINT AS actual_value
 FROM priced WHERE (new_level = previous_level::BIGINT + 1) IS NOT TRUE
 UNION ALL
 SELECT event_id, 'no_cost_rule', NULL, NULL

@@ -19,15 +19,18 @@ SELECT * FROM (VALUES
   ('card_upgrades', 'gold_cost', 'int', true, NULL, NULL),
   ('card_upgrades', 'cards_consumed', 'int', true, NULL, NULL),
   ('card_upgrades', 'upgrade_source', 'text', true, ['MANUAL', 'AUTO_UPGRADE', 'MAGIC_ITEM'], NULL),
-  ('chest_openings', 'chest_type', 'text', true, ['SILVER', 'GOLD', 'GIANT', 'MAGICAL', 'LEGENDARY', 'MEGA_LIGHTNING', 'ROYAL_WILD'], NULL),
-  ('chest_openings', 'chest_source', 'text', true, ['BATTLE_REWARD', 'SHOP_PURCHASE', 'CHALLENGE_REWARD', 'PASS_ROYALE', 'CLAN_WAR'], NULL),
+  ('chest_openings', 'chest_type', 'text', true,
+    ['SILVER', 'GOLD', 'GIANT', 'MAGICAL', 'LEGENDARY', 'MEGA_LIGHTNING', 'ROYAL_WILD'], NULL),
+  ('chest_openings', 'chest_source', 'text', true,
+    ['BATTLE_REWARD', 'SHOP_PURCHASE', 'CHALLENGE_REWARD', 'PASS_ROYALE', 'CLAN_WAR'], NULL),
   ('chest_openings', 'cards_received', 'list', true, NULL, NULL),
   ('chest_openings', 'gold_received', 'int', true, NULL, NULL),
   ('chest_openings', 'gems_received', 'int', true, NULL, NULL),
   ('chest_openings', 'contained_legendary', 'flag', true, NULL, NULL),
   ('chest_openings', 'queue_position', 'int', false, NULL, NULL),
   ('chest_openings', 'cards_received.card_id', 'text', true, NULL, NULL),
-  ('chest_openings', 'cards_received.card_rarity', 'text', true, ['COMMON', 'RARE', 'EPIC', 'LEGENDARY', 'CHAMPION'], NULL),
+  ('chest_openings', 'cards_received.card_rarity', 'text', true,
+    ['COMMON', 'RARE', 'EPIC', 'LEGENDARY', 'CHAMPION'], NULL),
   ('chest_openings', 'cards_received.quantity', 'int', true, NULL, NULL),
   ('player_trades', 'trade_id', 'text', true, NULL, NULL),
   ('player_trades', 'trade_type', 'text', true, ['CLAN_TRADE', 'GLOBAL_TRADE'], NULL),

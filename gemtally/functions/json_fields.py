@@ -1,24 +1,16 @@
-"""Typed values from JSON text that may be of any shape.
-
-Nearly all documents fit their declared schema and are read once, by ``strict_read``. That reader marks the rest
-(a quoted number, an object where a list belongs), and only those are read again by the slower ``loose_read``.
-``field_value`` takes each field from whichever read applies.
-"""
+"""Typed values from JSON text that may be of any shape."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from gemtally.functions.money import round_to_cents
-from gemtally.functions.sql import quoted
+from gemtally.functions.sql import let, quoted
 from gemtally.functions.times import from_epoch_ms
 from gemtally.model import Field, FieldType
 
 _MISFIT = "_misfit"
 
-# The strict reader takes any value for a text field and spells it out. These are the spellings of non-strings.
-_NOT_A_STRING = r'^([\[{"]|(true|false|[-+.0-9Ee]+)$)'
-
 _WIRE_TYPES = {
     FieldType.TEXT: "STRING",
     FieldType.INT: "INT",
@@ -28,84 +20,76 @@ _WIRE_TYPES = {
     FieldType.FLAG: "BOOLEAN",
 }
 
+# A text field takes a value of any JSON type and spells it out. These are the spellings of non-strings.
+_NOT_A_STRING = r'^([\[{"]|(true|false|-?[0-9]+(\.[0-9]+)?([Ee][-+]?[0-9]+)?)$)'
 
-def _struct_type(fields: Sequence[Field], as_text: bool) -> str:
-    def member_type(field: Field) -> str:
-        if field.type is FieldType.LIST:
-            return f"ARRAY<{_struct_type(field.items, as_text)}>"
-        return "STRING" if as_text else _WIRE_TYPES[field.type]
-
-    return f"STRUCT<{', '.join(f'`{field.name}`: {member_type(field)}' for field in fields)}>"
-
-
-def strict_read(document: str, fields: Sequence[Field]) -> str:
-    """A struct of the fields in their declared types, marked if the document does not fit them."""
-    schema = _struct_type([*fields, Field(_MISFIT)], as_text=False)
-    return f"from_json({document}, '{schema}', map('columnNameOfCorruptRecord', '{_MISFIT}'))"
 
+def read_fields(document: str, fields: Sequence[Field]) -> str:
+    """A struct with the fields of a JSON object as they were sent; null where missing or not convertible.
 
-def loose_read(document: str, strict: str, fields: Sequence[Field]) -> str:
-    """A struct of the fields as text if ``strict`` is marked, else null."""
-    as_text = f"try_variant_get(try_parse_json({document}), '$', '{_struct_type(fields, as_text=True)}')"
-    return f"IF({strict}.{_MISFIT} IS NULL, NULL, {as_text})"
+    Nearly all documents fit the declared types and are read once, by ``from_json``. It marks the others (a quoted
+    number, an object where a list belongs), and only those are read again, as a variant and field by field.
+    """
+    declared = _struct_type([*fields, Field(_MISFIT)], as_text=False)
+    fitted = f"from_json({document}, '{declared}', map('columnNameOfCorruptRecord', '{_MISFIT}'))"
+    texts = f"try_variant_get(try_parse_json({document}), '$', '{_struct_type(fields, as_text=True)}')"
+    repaired = let("texts", texts, f"struct({_from_texts(fields, 'texts')}, '' AS {_MISFIT})")
+    return let("fitted", fitted, f"IF({needed_repair('fitted')}, {repaired}, fitted)")
 
 
-def field_value(field: Field, strict: str, loose: str) -> str:
-    """The typed column of a field: null if it is missing, null or not convertible."""
-    fitted = _from_wire(field, f"{strict}.`{field.name}`")
-    repaired = _from_text(field, f"{loose}.`{field.name}`")
-    return f"IF({strict}.{_MISFIT} IS NULL, {fitted}, {repaired})"
+def needed_repair(record: str) -> str:
+    """Whether a document behind ``read_fields`` was no object, or had a number, flag or list of another JSON type."""
+    return f"({record}.{_MISFIT} IS NOT NULL)"
 
 
-def may_be_mistyped(strict: str, fields: Sequence[Field]) -> str:
-    """Whether some value behind a ``strict_read`` may be of another JSON type than declared, enums aside."""
+def may_be_no_string(text: str) -> str:
+    """Whether a text field from ``read_fields`` may have been sent as another JSON type."""
+    return f"({text} RLIKE {quoted(_NOT_A_STRING)})"
 
-    def has_doubtful_text(record: str, members: Sequence[Field]) -> str:
-        checks = []
-        for field in members:
-            if field.items:
-                checks.append(f"exists({record}.{field.name}, item -> {has_doubtful_text('item', field.items)})")
-            elif field.type is FieldType.TEXT and not field.symbols:
-                checks.append(f"{record}.{field.name} RLIKE {quoted(_NOT_A_STRING)}")
-        return " OR ".join(checks)
 
-    return f"({strict}.{_MISFIT} IS NOT NULL OR {has_doubtful_text(strict, fields)})"
+def as_column(field: Field, value: str) -> str:
+    """A value from ``read_fields`` as tables hold it. A list item that is no object has all its fields null."""
+    if field.type is FieldType.TIME:
+        return from_epoch_ms(value)
+    if field.type is FieldType.MONEY:
+        return round_to_cents(value)
+    if field.type is FieldType.LIST:
+        blank = ", ".join(f"CAST(NULL AS {item.column_type}) AS {item.name}" for item in field.items)
+        return f"transform({value}, item -> coalesce(item, struct({blank})))"
+    return value
 
 
 def number_from_text(kind: FieldType, text: str) -> str:
     """The number that ``text`` spells, or null if it is none that a numeric field of this type can hold."""
     if kind is FieldType.MONEY:
-        return f"try_cast({text} AS DECIMAL(38, 2))"
+        return f"CAST(try_cast({text} AS DECIMAL(38, 2)) AS DOUBLE)"
     whole = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS {_WIRE_TYPES[kind]})"
     return f"IF(try_cast({text} AS DOUBLE) % 1 = 0, {whole}, NULL)"
 
 
 def json_type(variant: str) -> str:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'; an absent value counts as 'null'."""
-    return (
-        f"CASE coalesce(substring(schema_of_variant({variant}), 1, 3), 'VOI') WHEN 'STR' THEN 'string' "
-        "WHEN 'VOI' THEN 'null' WHEN 'BOO' THEN 'boolean' WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' "
-        "ELSE 'number' END"
-    )
+    names = "map('STR', 'string', 'VOI', 'null', 'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object')"
+    return f"coalesce({names}[substring(coalesce(schema_of_variant({variant}), 'VOID'), 1, 3)], 'number')"
 
 
-def _from_wire(field: Field, value: str) -> str:
-    if field.type is FieldType.TIME:
-        return from_epoch_ms(value)
-    if field.type is FieldType.MONEY:
-        return round_to_cents(value)
-    if field.type is FieldType.LIST:
-        blank = ", ".join(f"CAST(NULL AS {item.column_type}) AS {item.column}" for item in field.items)
-        return f"transform({value}, item -> coalesce(item, struct({blank})))"
-    return value
+def _struct_type(fields: Sequence[Field], as_text: bool) -> str:
+    def member_type(field: Field) -> str:
+        if field.type is FieldType.LIST:
+            return f"ARRAY<{_struct_type(field.items, as_text)}>"
+        return "STRING" if as_text else _WIRE_TYPES[field.type]
+
+    return f"STRUCT<{', '.join(f'`{field.name}`: {member_type(field)}' for field in fields)}>"
 
 
-def _from_text(field: Field, text: str) -> str:
-    if field.type is FieldType.TEXT:
-        return text
-    if field.type is FieldType.FLAG:
-        return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    if field.type is FieldType.LIST:
-        members = ", ".join(f"{_from_text(item, f'item.{item.name}')} AS {item.column}" for item in field.items)
-        return f"transform({text}, item -> struct({members}))"
-    return _from_wire(field, number_from_text(field.type, text))
+def _from_texts(fields: Sequence[Field], texts: str) -> str:
+    def convert(field: Field, text: str) -> str:
+        if field.type is FieldType.TEXT:
+            return text
+        if field.type is FieldType.FLAG:
+            return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        if field.type is FieldType.LIST:
+            return f"transform({text}, item -> struct({_from_texts(field.items, 'item')}))"
+        return number_from_text(field.type, text)
+
+    return ", ".join(f"{convert(field, f'{texts}.`{field.name}`')} AS `{field.name}`" for field in fields)

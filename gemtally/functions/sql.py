@@ -18,6 +18,20 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``; that is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def computed_once(**expressions: str) -> str:
+    """Costly columns for ``selectExpr`` that later filters will not compute again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. These columns come out
+    of a one-row generator, which no filter on them can pass.
+    """
+    return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in expressions.items())})))"
+
+
 def quoted(text: str) -> str:
     """A SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

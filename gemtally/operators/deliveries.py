@@ -11,8 +11,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.json_fields import field_value, loose_read, strict_read
-from gemtally.functions.sql import one_of, over
+from gemtally.functions.json_fields import as_column, read_fields
+from gemtally.functions.sql import computed_once, one_of, over
 from gemtally.functions.times import midnight
 from gemtally.model import FIELDS_BY_COLUMN, KINDS, LINEAGE, LINEAGE_COLUMNS, Events, Field
 
@@ -21,16 +21,13 @@ NEWEST_FIRST = ("kafka_ingested_at DESC NULLS LAST", "kafka_partition DESC", "ka
 
 def read_json(rows: DataFrame, documents: Mapping[str, Sequence[Field]], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, and a typed column for each field of each JSON column named in ``documents``."""
-    documents = {name: fields for name, fields in documents.items() if fields}
-    strict = ", ".join(f"{strict_read(name, fields)} AS strict_{name}" for name, fields in documents.items())
-    loose = [f"{loose_read(name, f'strict_{name}', fields)} AS loose_{name}" for name, fields in documents.items()]
-    values = [
-        f"{field_value(field, f'strict_{name}', f'loose_{name}')} AS {field.column}"
+    records = {f"parsed_{name}": read_fields(name, fields) for name, fields in documents.items() if fields}
+    columns = [
+        f"{as_column(field, f'parsed_{name}.`{field.name}`')} AS {field.column}"
         for name, fields in documents.items()
         for field in fields
     ]
-    # Filters cannot be pushed below a generator. Without it Spark would parse again for every filtered field.
-    return rows.selectExpr("*", f"inline(array(struct({strict})))").selectExpr("*", *loose).selectExpr(*keep, *values)
+    return rows.selectExpr("*", computed_once(**records)).selectExpr(*keep, *columns)
 
 
 def typed_deliveries(raw: DataFrame, wanted: Events) -> DataFrame:

@@ -70,7 +70,8 @@ def _solve_with_joins(links: DataFrame) -> DataFrame:
             return state.select("item", "observations", "level")
         direction = f"{scaled} + {energy / previous_energy!r}D * direction"
         state = state.selectExpr("item", "observations", "level", "residual", f"{direction} AS direction")
-        sent = salted_join(links, state.selectExpr("item AS other", "direction"), "other", salts=salts, spread_by="item")
+        theirs = state.selectExpr("item AS other", "direction")
+        sent = salted_join(links, theirs, "other", salts=salts, spread_by="item")
         received = sent.groupBy("item").agg(*named(received="sum(observations * direction)"))
         state = checkpointed(
             state.join(received, "item").selectExpr("*", "(observations + 1) * direction - received AS image")

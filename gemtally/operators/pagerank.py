@@ -60,5 +60,6 @@ def _flows(edges: DataFrame, vertices: DataFrame, count: int, rows_per_salt: int
         senders.where("out_weight = 0").selectExpr("source", "CAST(NULL AS STRING) AS target", "1D AS share")
     )
     everybody = vertices.selectExpr("explode(array(vertex, NULL)) AS target", "0D AS share")
-    from_pool = direct.drop("source").unionByName(everybody).groupBy("target").agg(*named(share=f"sum(share) / {count}"))
+    incoming = direct.drop("source").unionByName(everybody)
+    from_pool = incoming.groupBy("target").agg(*named(share=f"sum(share) / {count}"))
     return direct.unionByName(from_pool, allowMissingColumns=True)

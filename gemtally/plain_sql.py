@@ -17,6 +17,8 @@ _RAW_TABLES = {kind.raw_table for kind in KINDS}
 _EARLIER = "earlier_"
 _TABLE = re.compile(r"\b(FROM|JOIN)\s+(\w+)")
 
+STATEMENT_NAMES = frozenset(_FILES)
+
 
 def statement(name: str) -> str:
     """The statement of that name, preceded by the definitions of all that it uses."""
@@ -31,7 +33,8 @@ def statement(name: str) -> str:
     define(name)
     if name not in definitions:
         raise KeyError(f"There is no SQL for {name}.")
-    return "WITH " + ",\n".join(f"{table} AS (\n{text})" for table, text in definitions.items()) + f"\nSELECT * FROM {name}"
+    clauses = ",\n".join(f"{table} AS (\n{text})" for table, text in definitions.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"
 
 
 def _text(name: str) -> str | None:

@@ -77,7 +77,14 @@ def _counts(columns: Iterable[str]) -> str:
 
 SILVER_EVENTS = {kind: event_table(f"silver_{kind.name}", (kind,), kind.columns) for kind in KINDS}
 
+# What the derived tables read of the events.
 ACTIVITY = Events(KINDS, ("player_id", "event_timestamp", "usd_price"))
+SALES = Events((PURCHASES,), (*ACTIVITY.columns, "gem_amount", "is_first_purchase", "promotion_id"))
+CARD_UPGRADES = Events((UPGRADES,), ("event_timestamp", "card_id", "card_rarity", "gold_cost", "new_level"))
+CARD_REQUESTS = Events((TRADES,), ("event_timestamp", "requested_card_id", "trade_status"))
+CHEST_CONTENTS = Events(
+    (CHESTS,), ("event_id", "event_timestamp", "player_id", "chest_type", "chest_source", "cards_received_raw")
+)
 
 DROPS = DerivedTable(
     name="silver_chest_cards_flattened",
@@ -88,11 +95,7 @@ DROPS = DerivedTable(
     dated_by="event_timestamp",
     partitioned=True,
     comes_grouped=True,
-    inputs=(
-        Events(
-            (CHESTS,), ("event_id", "event_timestamp", "player_id", "chest_type", "chest_source", "cards_received_raw")
-        ),
-    ),
+    inputs=(CHEST_CONTENTS,),
     build=silver.flatten_drops,
     restate=Restate.WEEKS,
 )
@@ -169,11 +172,7 @@ CARD_ECONOMY = DerivedTable(
         "demand_supply_ratio DOUBLE"
     ),
     dated_by="activity_date",
-    inputs=(
-        Events((UPGRADES,), ("event_timestamp", "card_id", "card_rarity", "gold_cost", "new_level")),
-        Events((TRADES,), ("event_timestamp", "requested_card_id", "trade_status")),
-        DROPS,
-    ),
+    inputs=(CARD_UPGRADES, CARD_REQUESTS, DROPS),
     build=gold.card_economy,
     restate=Restate.WEEKS,
 )
@@ -183,12 +182,7 @@ BUYER_DAYS = DerivedTable(
     schema=f"player_id STRING, purchase_date DATE, {_counts(gold.SALES_COLUMNS)}",
     dated_by="purchase_date",
     partitioned=True,
-    inputs=(
-        Events(
-            (PURCHASES,),
-            ("player_id", "event_timestamp", "usd_price", "gem_amount", "is_first_purchase", "promotion_id"),
-        ),
-    ),
+    inputs=(SALES,),
     build=gold.buyer_days,
     restate=Restate.WEEKS,
 )
@@ -234,6 +228,11 @@ class Plan:
     derived: tuple[DerivedTable, ...] = ()
     events_in: str = "silver"
 
+    @property
+    def tables(self) -> tuple[EventTable | DerivedTable, ...]:
+        """All of them, each after those that it reads."""
+        return self.event_tables + self.derived
+
 
 def silver_plan(targets: Iterable[EventTable | DerivedTable]) -> Plan:
     """The targets and all their inputs, on top of the silver event tables."""

@@ -17,7 +17,7 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
     Whole rows are compared, so a changed row counts as both added and removed. Only the weeks that the increment
     rewrites have to be compared.
     """
-    tables = [table for table in (*plan.event_tables, *plan.derived) if table.name in PUBLISHED]
+    tables = [table for table in plan.tables if table.name in PUBLISHED]
     counts = union_all(warehouse.read(table).selectExpr(f"'{table.name}' AS name", "count(*)") for table in tables)
     rows_before = dict(counts.collect())
     changes = dict.fromkeys(rows_before, (0, 0))

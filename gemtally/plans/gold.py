@@ -116,7 +116,8 @@ def card_economy(upgrades: DataFrame, trades: DataFrame, drops: DataFrame) -> Da
     """
     card_day = ["card_id", "activity_date"]
     market = trade_demand(trades).join(chest_supply(drops), card_day, "full")
-    measures = ("upgrade_count", "total_gold_spent", "avg_gold_cost", "trade_demand", "trades_completed", "chest_supply")
+    of_upgrades = ("upgrade_count", "total_gold_spent", "avg_gold_cost")
+    measures = (*of_upgrades, "trade_demand", "trades_completed", "chest_supply")
     ratio = rounded_ratio("coalesce(trade_demand, 0)", "chest_supply", 3)
     return market.join(upgrade_demand(upgrades), card_day, "full").selectExpr(
         *card_day,

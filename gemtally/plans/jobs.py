@@ -1,7 +1,7 @@
-"""Batch jobs that store silver and gold tables.
+"""Batch jobs that store silver and gold tables, and views of the steps in between.
 
-Each reads the raw tables in ``data_dir`` and writes to the warehouse ``output_dir``, by default a new folder inside
-``spark.checkpoint.dir``. What it returns is read back from there.
+A job with an ``output_dir`` reads the raw tables in ``data_dir`` and writes to that warehouse, by default a new folder
+inside ``spark.checkpoint.dir``. What it returns is read back from there.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, PURCHASES, TRADES, UPGRADES
+from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, EventKind
 from gemtally.operators.deliveries import split_by_send_time
-from gemtally.plans import catalog
+from gemtally.plans import catalog, gold
 from gemtally.plans.catalog import DerivedTable, EventTable
 from gemtally.plans.changes import apply_and_measure
 from gemtally.plans.rebuild import control_totals, rebuild, rebuild_alone
+from gemtally.plans.tables import Tables
 from gemtally.sources.landing import all_deliveries
 from gemtally.sources.warehouse import Warehouse
 
@@ -103,6 +104,56 @@ def refresh_incremental(
     warehouse = Warehouse.fed_from(spark, data_dir, output_dir)
     earlier, increment = split_by_send_time(all_deliveries(spark, data_dir, warehouse.root, KINDS), cut_off)
     warehouse.finish_publishing()
-    if not all(map(warehouse.has, (*catalog.FULL_PLAN.event_tables, *catalog.FULL_PLAN.derived))):
+    if not all(map(warehouse.has, catalog.FULL_PLAN.tables)):
         rebuild(warehouse, catalog.FULL_PLAN, earlier)
     return apply_and_measure(warehouse, catalog.FULL_PLAN, increment)
+
+
+def _parse(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
+    return Tables(spark, data_dir).deliveries([kind], *kind.columns, *LINEAGE_COLUMNS).drop("event_kind")
+
+
+def parse_gem_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every purchase delivery with typed columns, including the repeats and old versions that silver drops."""
+    return _parse(spark, data_dir, PURCHASES)
+
+
+def parse_card_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every upgrade delivery with typed columns, including the repeats and old versions that silver drops."""
+    return _parse(spark, data_dir, UPGRADES)
+
+
+def parse_chest_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every chest delivery with typed columns, including the repeats and old versions that silver drops."""
+    return _parse(spark, data_dir, CHESTS)
+
+
+def parse_player_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every trade delivery with typed columns, including the repeats and old versions that silver drops."""
+    return _parse(spark, data_dir, TRADES)
+
+
+def player_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each player's activity and spend per date, the summary behind profiles, daily revenue and retention."""
+    return Tables(spark, data_dir).read(catalog.PLAYER_DAYS)
+
+
+def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each player's active dates as days since their first, to see who is behind a retention figure."""
+    activity = gold.cohort_activity(Tables(spark, data_dir).read(catalog.PLAYER_DAYS))
+    return activity.selectExpr("player_id", "cohort_date", "activity_date", "day_number")
+
+
+def upgrade_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show upgrades, gold spent and the mean level reached per card, date and rarity."""
+    return gold.upgrade_demand(Tables(spark, data_dir).read(catalog.CARD_UPGRADES))
+
+
+def trade_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show trade requests, and how many completed, per requested card and date."""
+    return gold.trade_demand(Tables(spark, data_dir).read(catalog.CARD_REQUESTS))
+
+
+def chest_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the copies that chests dropped per card and date."""
+    return gold.chest_supply(Tables(spark, data_dir).read(catalog.DROPS))

@@ -46,8 +46,7 @@ def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
     same deliveries. A table starts as soon as its own inputs are written.
     """
     take_over(warehouse, plan)
-    tables = [*plan.event_tables, *plan.derived]
-    _withdraw(warehouse, tables, still_in_step=[])
+    _withdraw(warehouse, plan.tables, still_in_step=[])
 
     def write(table: EventTable | DerivedTable) -> None:
         if isinstance(table, EventTable):
@@ -55,9 +54,9 @@ def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
         else:
             _write_derived(warehouse, plan, table)
 
-    run_together(warehouse.spark, write, tables, after=lambda table: _stored_inputs(plan, table))
+    run_together(warehouse.spark, write, plan.tables, after=lambda table: _stored_inputs(plan, table))
     warehouse.progress.stale_weeks = {}
-    _announce(warehouse, tables, in_step=plan.derived)
+    _announce(warehouse, plan.tables, in_step=plan.derived)
 
 
 def build_missing(warehouse: Warehouse, plan: Plan) -> None:
@@ -99,7 +98,7 @@ def control_totals(warehouse: Warehouse, plan: Plan) -> DataFrame:
             "count(*) AS row_count",
             f"{total(CONTROL_COLUMNS[table.name])} AS control_total",
         )
-        for table in (*plan.event_tables, *plan.derived)
+        for table in plan.tables
         if table.name in CONTROL_COLUMNS
     )
 

@@ -9,7 +9,11 @@ SELECT
   record_content ->> 'chest_type' AS chest_type,
   record_content ->> 'chest_source' AS chest_source,
   CASE WHEN json_type(record_content, '$.cards_received') = 'ARRAY' THEN [
-    {'card_id': card ->> 'card_id', 'card_rarity': card ->> 'card_rarity', 'quantity': TRY_CAST(card ->> 'quantity' AS INT)}
+    {
+      'card_id': card ->> 'card_id',
+      'card_rarity': card ->> 'card_rarity',
+      'quantity': TRY_CAST(card ->> 'quantity' AS INT)
+    }
     FOR card IN json_extract(record_content, '$.cards_received[*]')
   ] END AS cards_received_raw,
   TRY_CAST(record_content ->> 'gold_received' AS INT) AS gold_received,

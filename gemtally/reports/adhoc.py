@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from gemtally.plans.tables import Tables
 
 _RAW_TABLES = {kind.raw_table: kind for kind in KINDS}
 VIEW_NAMES = (*_RAW_TABLES, *PUBLISHED)
+_VIEWS_LOCK = Lock()
 
 # An example across all three layers: each day's revenue, one segment's part of it, and the purchases delivered.
 SEGMENT_REVENUE_BY_DAY = """
@@ -46,13 +48,15 @@ def register_views(tables: Tables) -> None:
     """Make the four raw, six silver and five gold tables temporary views of the session."""
 
     def register(name: str) -> None:
-        rows = tables.raw([_RAW_TABLES[name]]).drop("event_kind") if name in _RAW_TABLES else tables.read(PUBLISHED[name])
-        rows.createOrReplaceTempView(name)
+        rows = tables.raw([_RAW_TABLES[name]]) if name in _RAW_TABLES else tables.read(PUBLISHED[name])
+        rows.drop("event_kind").createOrReplaceTempView(name)
 
     run_together(tables.spark, register, VIEW_NAMES)
 
 
 def run_sql(tables: Tables, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a statement over the tables. Its ``:name`` markers are bound to ``parameters`` as values, never as text."""
-    register_views(tables)
-    return tables.spark.sql(statement, args=dict(parameters or {}))
+    # A statement is tied to its tables as soon as it is analysed; until then no other thread may swap the views.
+    with _VIEWS_LOCK:
+        register_views(tables)
+        return tables.spark.sql(statement, args=dict(parameters or {}))

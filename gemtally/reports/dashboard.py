@@ -132,5 +132,5 @@ def top_imbalances(economy: DataFrame, count: int) -> DataFrame:
     supplied = economy.where("demand_supply_ratio IS NOT NULL").selectExpr(
         "card_id", "card_rarity", "activity_date", "trade_demand", "chest_supply", "demand_supply_ratio"
     )
-    order = ("demand_supply_ratio DESC", "activity_date DESC NULLS LAST", "card_id NULLS LAST", "card_rarity NULLS LAST")
-    return top_ranked(supplied, order, count, "imbalance_rank")
+    ties = ("activity_date DESC NULLS LAST", "card_id NULLS LAST", "card_rarity NULLS LAST")
+    return top_ranked(supplied, ("demand_supply_ratio DESC", *ties), count, "imbalance_rank")

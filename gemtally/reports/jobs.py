@@ -1,4 +1,7 @@
-"""Reports. ``data_dir`` is a warehouse, whose stored tables are read, or a data folder, from which they are derived."""
+"""The reports as jobs.
+
+``data_dir`` is a warehouse, whose stored tables are read, or a data folder, from which they are derived.
+"""
 
 from __future__ import annotations
 
@@ -34,18 +37,13 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.overview(tables.read(catalog.DAILY_REVENUE), tables.raw())
 
 
-def gold_report(spark: SparkSession, data_dir: str, name: str = "gold_daily_revenue") -> DataFrame:
-    """Serve one gold table, with all its columns, in the order in which its page shows it."""
-    if name not in dashboard.LAYOUTS:
-        raise ValueError(f"There is no report {name!r}; choose from {', '.join(dashboard.LAYOUTS)}.")
-    return dashboard.in_page_order(name, Tables(spark, data_dir).read(catalog.PUBLISHED[name]))
-
-
 def ordered_reports(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """List the rows of all five gold tables in page order or, given a table's name, serve that one in full."""
-    if name is not None:
-        return gold_report(spark, data_dir, name)
+    """Serve the gold table of that name in full, in page order; without a name, list the order of all five."""
     tables = Tables(spark, data_dir)
+    if name in dashboard.LAYOUTS:
+        return dashboard.in_page_order(name, tables.read(catalog.PUBLISHED[name]))
+    if name is not None:
+        raise ValueError(f"There is no report {name!r}; choose from {', '.join(dashboard.LAYOUTS)}.")
     run_together(spark, tables.pin, [catalog.PLAYER_DAYS, catalog.CARD_ECONOMY])
     return dashboard.page_positions({report: tables.read(catalog.PUBLISHED[report]) for report in dashboard.LAYOUTS})
 
@@ -92,6 +90,11 @@ def top_card_imbalances(spark: SparkSession, data_dir: str, count: int = 10) ->
     return dashboard.top_imbalances(Tables(spark, data_dir).read(catalog.CARD_ECONOMY), count)
 
 
+def event_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every dated event as a readable sentence, for looking through a player's history."""
+    return feed.event_summaries(Tables(spark, data_dir).read(feed.feed_events()))
+
+
 def live_feed(
     spark: SparkSession, data_dir: str, kinds: Sequence[str] = tuple(KINDS_BY_NAME), length: int = feed.FEED_LENGTH
 ) -> DataFrame:

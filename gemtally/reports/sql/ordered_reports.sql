@@ -6,7 +6,9 @@ UNION ALL
 SELECT 'gold_retention_cohorts', row_number() OVER (ORDER BY cohort_date), cohort_date, NULL
 FROM gold_retention_cohorts
 UNION ALL
-SELECT 'gold_spending_distribution', row_number() OVER (ORDER BY purchase_date, player_segment), purchase_date, player_segment
+SELECT
+  'gold_spending_distribution', row_number() OVER (ORDER BY purchase_date, player_segment),
+  purchase_date, player_segment
 FROM gold_spending_distribution
 UNION ALL
 SELECT 'gold_ltv_by_segment', row_number() OVER (ORDER BY avg_ltv DESC, player_segment), NULL, player_segment

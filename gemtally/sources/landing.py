@@ -19,6 +19,9 @@ from gemtally.sources.topics import KEY_TEXT
 
 DEAD_LETTERS = "dead_letters"
 
+# The batch under which dead letters land when they are decoded after all.
+REPLAY_BATCH = -1
+
 _DEAD_LETTER_TYPE = f"STRUCT<{SCHEMAS['topic_records']}, reason STRING, error_detail STRING>"
 _DEAD_LETTER = (
     "struct(record_key, record_value, topic, kafka_partition, kafka_offset, record_time, reason, error_detail)"

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.functions.sql import one_of
+from gemtally.functions.sql import computed_once, one_of
 from gemtally.model import KINDS
 from gemtally.sources.avro_decode import decode_records
 from gemtally.sources.registry import Registry
@@ -72,7 +72,7 @@ def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:
     return (
         records.selectExpr("*", f"{schema_id} AS schema_id")
         .withColumn("body", body)
-        .selectExpr("*", f"{failure} AS failure")
+        .selectExpr("*", computed_once(failure=failure))
         .selectExpr(
             *records.columns,
             "schema_id",

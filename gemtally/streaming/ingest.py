@@ -11,6 +11,7 @@ from gemtally.operators.deliveries import read_json
 from gemtally.sources import landing
 from gemtally.sources.inputs import read_input, stream_input
 from gemtally.sources.registry import Registry
+from gemtally.sources.scratch import checkpointed
 from gemtally.sources.topics import decode_messages, stream_kafka, subscribed
 from gemtally.streaming.schedule import Schedule, start
 
@@ -37,6 +38,20 @@ def start_ingest(messages: DataFrame, data_dir: str, root: str, schedule: Schedu
     return start(messages, land, schedule, root, "ingest")
 
 
+def replay(spark: SparkSession, root: str, registry: Registry) -> DataFrame:
+    """Land the dead letters that the registry can decode by now, and say of each whether it was recovered.
+
+    The dead letters stay as a record. Every replay lands all that are decodable in the same batch folder, so
+    repeating it adds no copies.
+    """
+    letters = landing.dead_letters(spark, root).withColumnRenamed("reason", "first_reason").drop("error_detail")
+    retried = checkpointed(decode_messages(letters, registry))
+    landing.append_batch(retried.where("reason IS NULL"), root, landing.REPLAY_BATCH)
+    return retried.selectExpr(
+        "topic", "kafka_partition", "kafka_offset", "first_reason", "reason IS NULL AS recovered", "reason"
+    )
+
+
 def landed_messages(raw: DataFrame) -> DataFrame:
     """Each raw row's position, send time, event id, event time, player and number of non-null fields."""
     payloads = read_json(raw, {"record_metadata": LINEAGE}, ["event_kind", "record_content"]).selectExpr(

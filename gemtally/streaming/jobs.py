@@ -19,17 +19,23 @@ from gemtally.plans.revision import upsert
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
 from gemtally.sources import landing
-from gemtally.sources.inputs import no_rows, stream_deliveries
+from gemtally.sources.inputs import no_rows, read_input, stream_deliveries
 from gemtally.sources.registry import Registry
 from gemtally.sources.scratch import output_folder
 from gemtally.sources.topics import subscribed
 from gemtally.sources.warehouse import StoredTable, Warehouse
 from gemtally.streaming import messages, monitors
-from gemtally.streaming.ingest import landed_messages, start_ingest, topic_stream
+from gemtally.streaming.ingest import landed_messages, replay, start_ingest, topic_stream
 from gemtally.streaming.refresh import keep_fresh
 from gemtally.streaming.schedule import GOLD_SCHEDULE, INGEST_SCHEDULE, SILVER_SCHEDULE, Schedule, start_stateful
 
 
+def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, servers: str | None) -> str:
+    root = output_folder(spark, output_dir)
+    start_ingest(topic_stream(spark, data_dir, schedule, servers), data_dir, root, schedule).awaitTermination()
+    return root
+
+
 def ingest_topics_to_bronze(
     spark: SparkSession,
     data_dir: str,
@@ -38,8 +44,7 @@ def ingest_topics_to_bronze(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Land the four event topics in one raw table each, and list what has landed."""
-    root = output_folder(spark, output_dir)
-    start_ingest(topic_stream(spark, data_dir, schedule, kafka_servers), data_dir, root, schedule).awaitTermination()
+    root = _ingest(spark, data_dir, output_dir, schedule, kafka_servers)
     return landed_messages(landing.landed_deliveries(spark, root))
 
 
@@ -51,13 +56,20 @@ def ingest_dead_letters(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Land the four event topics, and list the messages that were set aside, with their bytes and the reason."""
-    root = output_folder(spark, output_dir)
-    start_ingest(topic_stream(spark, data_dir, schedule, kafka_servers), data_dir, root, schedule).awaitTermination()
+    root = _ingest(spark, data_dir, output_dir, schedule, kafka_servers)
     return landing.dead_letters(spark, root).selectExpr(
         "topic", "kafka_partition", "kafka_offset", "reason", "hex(record_value) AS value_hex", "error_detail"
     )
 
 
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Land waiting messages, then retry all dead letters, to recover those whose schema was registered late."""
+    root = _ingest(spark, data_dir, output_dir, INGEST_SCHEDULE, kafka_servers)
+    return replay(spark, root, Registry.load(read_input(spark, data_dir, "schema_versions")))
+
+
 def topics_to_gold(
     spark: SparkSession,
     data_dir: str,

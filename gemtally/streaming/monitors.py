@@ -44,7 +44,9 @@ def throughput(counts: DataFrame) -> DataFrame:
     dated = counts.selectExpr("*", f"{date_of('window_start')} AS day")
     days = dated.groupBy("day").agg(*named(messages="sum(messages)", began_at="min(window_start)"))
     so_far = over(order=["day"])
-    before = days.selectExpr("day", f"sum(messages) {so_far} - messages AS earlier", f"min(began_at) {so_far} AS began_at")
+    before = days.selectExpr(
+        "day", f"sum(messages) {so_far} - messages AS earlier", f"min(began_at) {so_far} AS began_at"
+    )
     running = f"earlier + sum(messages) {over(['day'], ['window_start'])}"
     seconds = f"{millis_between('began_at', 'window_start')} / 1000 + {THROUGHPUT_WINDOW_SECONDS}"
     return dated.join(before, "day").selectExpr(
@@ -58,6 +60,7 @@ def purchase_bursts(deliveries: DataFrame, least_purchases: int = BURST_PURCHASE
     Every delivery counts where it places its event, so resending adds nothing and a correction withdraws no alert.
     """
     slot = time_slot("event_timestamp", BURST_SLIDE_MINUTES)
+    window_start = slot_start("first_slot", BURST_SLIDE_MINUTES)
     overlapping = BURST_WINDOW_MINUTES // BURST_SLIDE_MINUTES
     return (
         attributed(deliveries.where("event_id IS NOT NULL"))
@@ -66,5 +69,5 @@ def purchase_bursts(deliveries: DataFrame, least_purchases: int = BURST_PURCHASE
         .groupBy("player_id", "first_slot")
         .count()
         .where(f"count >= {least_purchases}")
-        .selectExpr("player_id", f"{slot_start('first_slot', BURST_SLIDE_MINUTES)} AS window_start", "count AS purchase_count")
+        .selectExpr("player_id", f"{window_start} AS window_start", "count AS purchase_count")
     )

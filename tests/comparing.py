@@ -9,10 +9,13 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gemtally import plain_sql
+from gemtally.concurrency import run_together
+from gemtally.plans.catalog import PUBLISHED
 from gemtally.sources.inputs import SCHEMAS
+from gemtally.sources.warehouse import Warehouse
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
@@ -20,10 +23,12 @@ Rows = DataFrame | pa.Table | Iterable[tuple]
 def plain_result(name: str, data_dir: str) -> pa.Table:
     """The result of a plain SQL statement over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table, schema in SCHEMAS.items():
             path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            if files := [path] if path.is_file() else list(path.glob("*.parquet")):
+                connection.read_parquet(list(map(str, files))).create_view(table)
+            else:
+                connection.sql(f"CREATE TABLE {table} ({schema})")
         return connection.sql(plain_sql.statement(name)).to_arrow_table()
 
 
@@ -53,6 +58,17 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -
     assert_same_rows(actual, expected)
 
 
+def assert_tables_match_sql(spark: SparkSession, root: str, names: Iterable[str], data_dir: str) -> None:
+    """The stored tables of those names are what their plain SQL statements give."""
+    warehouse = Warehouse(spark, root)
+    run_together(spark, lambda name: assert_matches_sql(warehouse.read(PUBLISHED[name]), name, data_dir), list(names))
+
+
+def table_files(root: str) -> set[str]:
+    """The data files of a warehouse. Every write makes files with new names."""
+    return {str(path) for path in Path(root).rglob("*.parquet")}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "list" if pa.types.is_list(field.type) else str(field.type)) for field in table.schema]
 
