@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from gemtally.functions.money import cents, dollars
 from gemtally.functions.sql import BEFORE_HERE, named, over, total, union_all
 from gemtally.functions.times import MS_PER_HOUR, millis_between, time_slot
 from gemtally.operators.cooccurrence import co_occurrence
@@ -141,3 +142,25 @@ def pair_affinity(upgrades: DataFrame) -> DataFrame:
             "CAST(owners AS DOUBLE) * everybody / (CAST(a.count AS DOUBLE) * b.count) AS lift",
         )
     )
+
+
+def arena_progress(upgrades: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Players, payers and revenue by the highest arena that a player has shown they reached.
+
+    No event names an arena, but a card can be upgraded only from the arena that unlocks it. Players who have
+    upgraded no catalog card form the row with a null arena.
+    """
+    reached = upgrades.join(catalog, "card_id").groupBy("player_id").agg(*named(arena="max(arena_unlock)"))
+    return (
+        profiles.where("player_id IS NOT NULL")
+        .join(reached, "player_id", "left")
+        .groupBy("arena")
+        .agg(
+            *named(
+                players="count(*)",
+                payers="count_if(total_purchases > 0)",
+                revenue_usd=dollars(f"sum({cents('total_spend_usd')})"),
+                avg_active_days="avg(active_days)",
+            )
+        )
+    )

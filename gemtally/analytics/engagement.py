@@ -6,11 +6,12 @@ the calendar however many events the player sends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from gemtally.functions.money import PRICE_CENTS, dollars, percent
 from gemtally.functions.sql import UP_TO_HERE, named, over, total
-from gemtally.functions.times import MS_PER_HOUR, millis_between, monday_of, time_slot
+from gemtally.functions.times import MS_PER_HOUR, days_between, millis_between, monday_of, time_slot
 from gemtally.model import CHESTS, UPGRADES
 from gemtally.operators.deliveries import attributed
 from gemtally.operators.quantiles import twice_median, with_ranks
@@ -208,3 +209,21 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
             median_hours_to_purchase=f"{twice_median('wait_ms')} / {2 * MS_PER_HOUR}",
         )
     )
+
+
+def first_purchase_curve(profiles: DataFrame) -> DataFrame:
+    """For each day of a player's life, the share who have paid by then among those who keep playing.
+
+    This is the Kaplan-Meier estimate: a player who has not paid counts only up to their last active day, so young
+    and lapsed players do not drag the curve down.
+    """
+    day_number = f"coalesce({days_between('first_seen_at', 'first_purchase_at')}, account_age_days)"
+    exits = (
+        profiles.where("player_id IS NOT NULL AND first_seen_at IS NOT NULL")
+        .groupBy(*named(day_number=day_number))
+        .agg(*named(leaving="count(*)", first_purchases="count(first_purchase_at)"))
+    )
+    at_risk = f"sum(leaving) {over(order=['day_number DESC'], frame=UP_TO_HERE)} AS players_at_risk"
+    still_free = F.product(F.expr("1 - first_purchases / players_at_risk")).over(Window.orderBy("day_number"))
+    steps = exits.selectExpr("day_number", at_risk, "first_purchases")
+    return steps.withColumn("converted_pct", 100 - 100 * still_free)

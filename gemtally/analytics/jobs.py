@@ -43,6 +43,11 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.conversion_funnel(Tables(spark, data_dir).events(KINDS, *_WHO_AND_WHEN))
 
 
+def first_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many players have paid by each day of their life, to time a starter offer."""
+    return engagement.first_purchase_curve(Tables(spark, data_dir).read(catalog.PROFILES))
+
+
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the history of each player's spending segment: the purchases at which it changed."""
     purchases = Tables(spark, data_dir).events([PURCHASES], "event_id", *_WHO_AND_WHEN, "usd_price")
@@ -102,6 +107,13 @@ def card_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.pair_affinity(Tables(spark, data_dir).events([UPGRADES], "player_id", "card_id"))
 
 
+def arena_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far players get through the arenas, and how much those at each stage pay."""
+    tables = Tables(spark, data_dir)
+    upgrades = tables.events([UPGRADES], "player_id", "card_id")
+    return cards.arena_progress(upgrades, tables.read(catalog.PROFILES), tables.inputs.lookup("card_catalog"))
+
+
 def card_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the going exchange rate between each pair of cards in completed trades."""
     return market.exchange_rates(Tables(spark, data_dir).events([TRADES], *market.SWAP_COLUMNS))
@@ -112,6 +124,12 @@ def card_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.value_index(Tables(spark, data_dir).events([TRADES], *market.SWAP_COLUMNS))
 
 
+def trade_value_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh what each player gave in trades against what they got, to find accounts that drain others."""
+    trades = Tables(spark, data_dir).events([TRADES], "player_id", "counterparty_player_id", *market.SWAP_COLUMNS)
+    return market.value_flow(trades)
+
+
 def card_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each card's daily trade requests against its previous two weeks, to spot sudden runs on a card."""
     return market.demand_spikes(Tables(spark, data_dir).read(catalog.CARD_REQUESTS))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gemtally.functions.sql import named, over
+from gemtally.operators.joins import broadcast_if_small
 from gemtally.operators.least_squares import fit_differences
 from gemtally.operators.quantiles import twice_median, with_ranks
 from gemtally.plans.gold import trade_demand
+from gemtally.plans.silver import LINKS_TWO_PLAYERS
+from gemtally.sources.scratch import checkpointed
 
 BASELINE_DAYS = 14
 
@@ -19,15 +22,16 @@ SWAP_COLUMNS = (
     "requested_card_quantity",
 )
 
+_IS_SWAP = (
+    "trade_status = 'COMPLETED' AND offered_card_id != requested_card_id "
+    "AND offered_card_quantity > 0 AND requested_card_quantity > 0"
+)
+
 
 def swaps(trades: DataFrame) -> DataFrame:
     """Completed trades of one card for another, as ``copies_a`` of the lesser id ``card_a`` for ``copies_b``."""
-    real = trades.where(
-        "trade_status = 'COMPLETED' AND offered_card_id != requested_card_id "
-        "AND offered_card_quantity > 0 AND requested_card_quantity > 0"
-    )
     offers_a = "offered_card_id < requested_card_id"
-    return real.selectExpr(
+    return trades.where(_IS_SWAP).selectExpr(
         "least(offered_card_id, requested_card_id) AS card_a",
         "greatest(offered_card_id, requested_card_id) AS card_b",
         f"IF({offers_a}, offered_card_quantity, requested_card_quantity) AS copies_a",
@@ -65,6 +69,32 @@ def value_index(trades: DataFrame) -> DataFrame:
     return levels.selectExpr("item AS card_id", "observations AS trade_count", "exp(level) AS value_index")
 
 
+def value_flow(trades: DataFrame) -> DataFrame:
+    """Per player, the worth by ``value_index`` of the cards given to and received from other players.
+
+    An account that keeps receiving far more than it gives is collecting from others, often for real money.
+    """
+    trades = checkpointed(trades.where(_IS_SWAP))
+    values = broadcast_if_small(value_index(trades).drop("trade_count"))
+    priced = trades.where(LINKS_TWO_PLAYERS)
+    for side in ("offered", "requested"):
+        priced = priced.join(values.toDF(f"{side}_card_id", f"{side}_value"), f"{side}_card_id")
+    offered, requested = "offered_value * offered_card_quantity", "requested_value * requested_card_quantity"
+    sides = f"stack(2, player_id, {offered}, {requested}, counterparty_player_id, {requested}, {offered})"
+    return (
+        priced.selectExpr(f"{sides} AS (player_id, given, received)")
+        .groupBy("player_id")
+        .agg(
+            *named(
+                trades="count(*)",
+                value_given="sum(given)",
+                value_received="sum(received)",
+                net_value="sum(received - given)",
+            )
+        )
+    )
+
+
 def demand_spikes(trades: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Each card's daily requests, in standard deviations above the mean of the calendar days before."""
     daily = trade_demand(trades).where("card_id IS NOT NULL AND activity_date IS NOT NULL")

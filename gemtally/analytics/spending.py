@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gemtally.functions.money import PRICE_CENTS, dollars, percent, spend_segment
-from gemtally.functions.sql import ALL_ROWS, UP_TO_HERE, named, over, total
+from gemtally.functions.sql import ALL_ROWS, BEFORE_THIS_VALUE, UP_TO_HERE, named, over, total
 from gemtally.functions.times import EVENT_DATE, millis_between, time_slot
 from gemtally.operators.deliveries import attributed
 from gemtally.operators.quantiles import with_ranks
@@ -116,7 +116,7 @@ def promotion_performance(purchases: DataFrame) -> DataFrame:
             )
         )
     )
-    later_hours = over(["player_id"], ["hour DESC"], "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    later_hours = over(["player_id"], ["hour DESC"], BEFORE_THIS_VALUE)
     linked = hourly.selectExpr(
         "*",
         f"min(first_at) {later_hours} - closed_at <= INTERVAL {FOLLOW_UP_HOURS} HOURS AS is_followed",

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.money import PRICE_CENTS, cents, dollars
+from gemtally.functions.money import cents, dollars
 from gemtally.functions.sql import named, total, union_all
 from gemtally.functions.times import EVENT_DATE, date_of, from_instant, millis_between
 from gemtally.model import LINEAGE_COLUMNS, TOPIC_PREFIX

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.audits import deliveries, payloads, rules
+from gemtally.audits import deliveries, payloads, rules, trends
 from gemtally.functions.sql import union_all
 from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, Events
 from gemtally.plans import catalog
@@ -19,12 +19,12 @@ from gemtally.sources.topics import subscribed
 
 def audit_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every raw message: required fields, types, enum symbols and level bounds."""
-    return payloads.field_problems(Tables(spark, data_dir).raw())
+    return payloads.field_problems(Tables(spark, data_dir).inputs.raw())
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and value types occur in raw payloads, including those that silver ignores."""
-    return payloads.field_drift(Tables(spark, data_dir).raw())
+    return payloads.field_drift(Tables(spark, data_dir).inputs.raw())
 
 
 def audit_upgrade_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def audit_upgrade_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     upgrades = tables.events(
         [UPGRADES], "event_id", "card_rarity", "previous_level", "new_level", "gold_cost", "cards_consumed"
     )
-    return rules.upgrade_cost_findings(upgrades, tables.lookup("upgrade_costs"))
+    return rules.upgrade_cost_findings(upgrades, tables.inputs.lookup("upgrade_costs"))
 
 
 def audit_package_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find purchases of unknown packages, or with other gems or another price than the price list says."""
     tables = Tables(spark, data_dir)
     purchases = tables.events([PURCHASES], "event_id", "gem_package_id", "gem_amount", "usd_price")
-    return rules.package_price_findings(purchases, tables.lookup("gem_packages"))
+    return rules.package_price_findings(purchases, tables.inputs.lookup("gem_packages"))
 
 
 def audit_chest_contents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,13 @@ def audit_chest_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     chests = tables.events(
         [CHESTS], "event_id", "chest_type", "cards_received_raw", "gold_received", "contained_legendary"
     )
-    return rules.chest_content_findings(chests, tables.lookup("chest_rules"))
+    return rules.chest_content_findings(chests, tables.inputs.lookup("chest_rules"))
 
 
 def audit_drop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the rarities that each chest type really drops with its published drop rates."""
     tables = Tables(spark, data_dir)
-    return rules.drop_rate_comparison(tables.read(catalog.DROPS), tables.input("drop_rates"))
+    return rules.drop_rate_comparison(tables.read(catalog.DROPS), tables.inputs.read("drop_rates"))
 
 
 def audit_card_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def audit_card_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = tables.events(
         [TRADES], "event_id", "offered_card_id", "offered_card_rarity", "requested_card_id", "requested_card_rarity"
     )
-    return rules.card_catalog_findings(upgrades, tables.read(catalog.DROPS), trades, tables.lookup("card_catalog"))
+    drops = tables.read(catalog.DROPS)
+    return rules.card_catalog_findings(upgrades, drops, trades, tables.inputs.lookup("card_catalog"))
 
 
 def audit_trade_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +87,28 @@ def audit_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.event_mix(Tables(spark, data_dir).events(KINDS))
 
 
+def audit_drop_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test, week by week, whether each chest type's drops differ from its published odds by more than chance."""
+    tables = Tables(spark, data_dir)
+    return trends.drop_rate_fit(tables.read(catalog.DROPS), tables.inputs.read("drop_rates"))
+
+
+def enum_mix_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the weekly mix of platforms, payment methods, chest types and so on moves from its past."""
+    return trends.enum_mix_shifts(Tables(spark, data_dir).read(trends.ENUM_EVENTS))
+
+
+def client_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare app versions and platforms by their shares of invalid and late deliveries, to find a bad release."""
+    tables = Tables(spark, data_dir)
+    return trends.release_health({kind: tables.deliveries([kind], *kind.columns, *LINEAGE_COLUMNS) for kind in KINDS})
+
+
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per topic partition how far the raw tables are behind the topics."""
     tables = Tables(spark, data_dir)
     landed = tables.deliveries(KINDS, "kafka_partition", "kafka_offset")
-    return deliveries.ingest_lag(subscribed(tables.input("topic_records")), landed)
+    return deliveries.ingest_lag(subscribed(tables.inputs.read("topic_records")), landed)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

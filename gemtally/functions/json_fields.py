@@ -10,6 +10,7 @@ from gemtally.functions.times import from_epoch_ms
 from gemtally.model import Field, FieldType
 
 _MISFIT = "_misfit"
+_READ_OPTIONS = f"map('columnNameOfCorruptRecord', '{_MISFIT}', 'allowNonNumericNumbers', 'false')"
 
 _WIRE_TYPES = {
     FieldType.TEXT: "STRING",
@@ -31,7 +32,7 @@ def read_fields(document: str, fields: Sequence[Field]) -> str:
     number, an object where a list belongs), and only those are read again, as a variant and field by field.
     """
     declared = _struct_type([*fields, Field(_MISFIT)], as_text=False)
-    fitted = f"from_json({document}, '{declared}', map('columnNameOfCorruptRecord', '{_MISFIT}'))"
+    fitted = f"from_json({document}, '{declared}', {_READ_OPTIONS})"
     texts = f"try_variant_get(try_parse_json({document}), '$', '{_struct_type(fields, as_text=True)}')"
     repaired = let("texts", texts, f"struct({_from_texts(fields, 'texts')}, '' AS {_MISFIT})")
     return let("fitted", fitted, f"IF({needed_repair('fitted')}, {repaired}, fitted)")

@@ -47,4 +47,4 @@ def card_recommendations(
     """Recommend new cards to each player, learned from what similar players upgrade and request."""
     tables = Tables(spark, data_dir)
     events = tables.read(recommendations.WANT_EVENTS)
-    return recommendations.recommend_cards(events, tables.input("card_catalog"), cut_off, offers)
+    return recommendations.recommend_cards(events, tables.inputs.read("card_catalog"), cut_off, offers)

@@ -233,6 +233,11 @@ class Plan:
         """All of them, each after those that it reads."""
         return self.event_tables + self.derived
 
+    @property
+    def kinds(self) -> list[EventKind]:
+        """The kinds of event that they are built from."""
+        return [kind for table in self.event_tables for kind in table.events.kinds]
+
 
 def silver_plan(targets: Iterable[EventTable | DerivedTable]) -> Plan:
     """The targets and all their inputs, on top of the silver event tables."""

@@ -8,7 +8,7 @@ from gemtally.functions.sql import total, union_all
 from gemtally.plans.catalog import PUBLISHED, Plan
 from gemtally.plans.incremental import apply_increment
 from gemtally.plans.revision import Revision
-from gemtally.sources.warehouse import Warehouse
+from gemtally.sources.warehouse import StoredTable, Warehouse
 
 
 def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataFrame:
@@ -22,18 +22,10 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
     rows_before = dict(counts.collect())
     changes = dict.fromkeys(rows_before, (0, 0))
 
-    def count_changes(revision: Revision) -> None:
-        summaries = [
-            revision.difference(table).selectExpr(
-                f"'{table.name}' AS name",
-                f"{total('greatest(change, 0)')} AS added",
-                f"{total('greatest(-change, 0)')} AS removed",
-            )
-            for table in tables
-            if table in revision.changes
-        ]
-        if summaries:
-            changes.update({row.name: (row.added, row.removed) for row in union_all(summaries).collect()})
+    def count_changes(revision: Revision, table: StoredTable) -> None:
+        if table in tables:
+            gained_and_lost = total("greatest(change, 0)"), total("greatest(-change, 0)")
+            changes[table.name] = revision.difference(table).selectExpr(*gained_and_lost).first()
 
     apply_increment(warehouse, plan, raw, inspect=count_changes)
     return union_all(

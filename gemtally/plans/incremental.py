@@ -7,7 +7,6 @@ late for either. Each step publishes one revision, so it can be interrupted anyw
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -19,13 +18,10 @@ from gemtally.operators.deliveries import latest_events
 from gemtally.operators.joins import fits_broadcast, having_keys, lacking_keys, same_keys
 from gemtally.plans.catalog import DerivedTable, EventTable, Plan, Restate
 from gemtally.plans.rebuild import build_missing, rebuild, stored_events, take_over
-from gemtally.plans.revision import Revision, distinct_weeks
+from gemtally.plans.revision import Inspector, Revision, distinct_weeks
 from gemtally.plans.tables import as_stored
 from gemtally.sources.scratch import checkpointed
-from gemtally.sources.warehouse import Warehouse, week_label
-
-# Called with each revision after it is staged and before it is published.
-Inspector = Callable[[Revision], None]
+from gemtally.sources.warehouse import Warehouse, week_of
 
 # Structs compare field by field with nulls lowest, so the greater one belongs to the newer delivery.
 _RECENCY = "struct(kafka_ingested_at, kafka_partition, kafka_offset)"
@@ -50,11 +46,9 @@ def merge_deliveries(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect:
     if absent:
         rebuild(warehouse, replace(plan, event_tables=absent, derived=()) if existing else plan, raw)
 
-    revision = Revision(warehouse)
+    revision = Revision(warehouse, inspect)
     run_together(warehouse.spark, lambda table: _stage_events(revision, table, raw), existing)
     if revision.changes:
-        if inspect:
-            inspect(revision)
         for table, weeks in revision.changes.items():
             for kind in table.events.kinds:
                 progress.stale_weeks[kind.name] = sorted({*progress.stale_weeks.get(kind.name, ()), *weeks})
@@ -74,13 +68,13 @@ def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> None
     stored = warehouse.read(table).selectExpr(*keys, "event_timestamp", f"{_RECENCY} AS recency")
     rivals = having_keys(stored, arrivals.selectExpr(*keys), broadcast=small)
     winners = checkpointed(
-        rivals.selectExpr(*keys, "recency", f"{week_label('event_timestamp')} AS old_week")
+        rivals.selectExpr(*keys, "recency", f"{week_of('event_timestamp')} AS old_week")
         .alias("rival")
         .join(arrivals.alias("arrival"), same_keys(keys, "rival", "arrival"), "right")
         .where(f"old_week IS NULL OR {_RECENCY} > recency")
         .selectExpr("arrival.*", "old_week")
     )
-    weeks = distinct_weeks(winners, week_label("event_timestamp"), "old_week")
+    weeks = distinct_weeks(winners, week_of("event_timestamp"), "old_week")
     if weeks:
         superseded = winners.where("old_week IS NOT NULL").selectExpr(*keys)
         kept = lacking_keys(warehouse.read(table, weeks), superseded, broadcast=small)
@@ -98,10 +92,8 @@ def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None)
     progress = warehouse.progress
     if progress.stale_weeks:
         patchable = [table for table in plan.derived if table.name in progress.in_step]
-        restatement = _Restatement(Revision(warehouse), plan)
+        restatement = _Restatement(Revision(warehouse, inspect), plan)
         run_together(warehouse.spark, restatement.stage, patchable, after=lambda table: table.inputs)
-        if inspect:
-            inspect(restatement.revision)
         progress.in_step, progress.stale_weeks = [table.name for table in patchable], {}
         restatement.revision.publish()
     build_missing(warehouse, plan)

@@ -11,20 +11,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, EventKind
+from gemtally.model import CHESTS, DEFAULT_CUT_OFF, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, EventKind
 from gemtally.operators.deliveries import split_by_send_time
 from gemtally.plans import catalog, gold
 from gemtally.plans.catalog import DerivedTable, EventTable
 from gemtally.plans.changes import apply_and_measure
 from gemtally.plans.rebuild import control_totals, rebuild, rebuild_alone
 from gemtally.plans.tables import Tables
-from gemtally.sources.landing import all_deliveries
+from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import Warehouse
 
 
 def _store(spark: SparkSession, data_dir: str, output_dir: str | None, table: EventTable | DerivedTable) -> DataFrame:
-    warehouse = Warehouse.fed_from(spark, data_dir, output_dir)
-    rebuild_alone(warehouse, table, all_deliveries(spark, data_dir, warehouse.root, table.events.kinds))
+    warehouse = Warehouse(spark, output_dir)
+    rebuild_alone(warehouse, table, Inputs.feeding(spark, data_dir, warehouse.root).raw(table.events.kinds))
     return warehouse.read(table)
 
 
@@ -88,9 +88,8 @@ def refresh_all_tables(
 ) -> DataFrame:
     """Rebuild all silver and gold tables, or only some with their inputs, and report what was stored."""
     plan = catalog.silver_plan(map(catalog.published_table, only)) if only else catalog.FULL_PLAN
-    warehouse = Warehouse.fed_from(spark, data_dir, output_dir)
-    kinds = [kind for table in plan.event_tables for kind in table.events.kinds]
-    rebuild(warehouse, plan, all_deliveries(spark, data_dir, warehouse.root, kinds))
+    warehouse = Warehouse(spark, output_dir)
+    rebuild(warehouse, plan, Inputs.feeding(spark, data_dir, warehouse.root).raw(plan.kinds))
     return control_totals(warehouse, plan)
 
 
@@ -101,8 +100,8 @@ def refresh_incremental(
 
     A warehouse that lacks any table is first built from the deliveries sent before that date.
     """
-    warehouse = Warehouse.fed_from(spark, data_dir, output_dir)
-    earlier, increment = split_by_send_time(all_deliveries(spark, data_dir, warehouse.root, KINDS), cut_off)
+    warehouse = Warehouse(spark, output_dir)
+    earlier, increment = split_by_send_time(Inputs.feeding(spark, data_dir, warehouse.root).raw(), cut_off)
     warehouse.finish_publishing()
     if not all(map(warehouse.has, catalog.FULL_PLAN.tables)):
         rebuild(warehouse, catalog.FULL_PLAN, earlier)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from gemtally.functions.sql import named
 from gemtally.operators.joins import fits_broadcast, lacking_keys
 from gemtally.sources.scratch import checkpointed
-from gemtally.sources.warehouse import StoredTable, Warehouse, week_label
+from gemtally.sources.warehouse import StoredTable, Warehouse, week_of
+
+# Called with a revision and each table that it has just staged.
+Inspector = Callable[["Revision", StoredTable], None]
 
 
 class Revision:
     """Until it is published, both the old and the new rows of every table can be read."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, inspect: Inspector | None = None) -> None:
         self.warehouse = warehouse
+        self._inspect = inspect
         self.changes: dict[StoredTable, list[str] | None] = {}
 
     def stage(self, table: StoredTable, rows: DataFrame, weeks: Sequence[str] | None = None) -> None:
@@ -25,6 +29,8 @@ class Revision:
             rows, weeks = self.warehouse.read_except(table, weeks).unionByName(rows).hint("rebalance"), None
         self.warehouse.write(table, rows, staged=True)
         self.changes[table] = None if weeks is None else sorted(weeks)
+        if self._inspect:
+            self._inspect(self, table)
 
     def revised(self, table: StoredTable, weeks: Sequence[str] | None = None) -> DataFrame:
         """A table, or some weeks of it, as it will be once the revision is published."""
@@ -49,10 +55,10 @@ class Revision:
         self.warehouse.publish(self.changes)
 
 
-def distinct_weeks(rows: DataFrame, *labels: str) -> list[str]:
-    """The non-null values of some week label expressions; the calendar bounds their number."""
-    weeks = rows.selectExpr(f"explode(array({', '.join(labels)})) AS week").where("week IS NOT NULL").distinct()
-    return sorted(row.week for row in weeks.collect())
+def distinct_weeks(rows: DataFrame, *weeks: str) -> list[str]:
+    """The non-null values of some week expressions; the calendar bounds their number."""
+    found = rows.selectExpr(f"explode(array({', '.join(weeks)})) AS week").where("week IS NOT NULL").distinct()
+    return sorted(row.week.isoformat() for row in found.collect())
 
 
 def upsert(warehouse: Warehouse, table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -64,7 +70,7 @@ def upsert(warehouse: Warehouse, table: StoredTable, rows: DataFrame, keys: Sequ
         warehouse.save_progress()
         return
     rows = checkpointed(rows)
-    weeks = distinct_weeks(rows, week_label(table.dated_by))
+    weeks = distinct_weeks(rows, week_of(table.dated_by))
     if weeks:
         replaced = rows.selectExpr(*keys)
         kept = lacking_keys(warehouse.read(table, weeks), replaced, broadcast=fits_broadcast(replaced))

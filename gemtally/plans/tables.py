@@ -7,11 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.functions.sql import one_of, union_all
-from gemtally.model import FIELDS_BY_COLUMN, KINDS, EventKind, Events
+from gemtally.model import FIELDS_BY_COLUMN, EventKind, Events
 from gemtally.operators.deliveries import latest_events, typed_deliveries
 from gemtally.plans.catalog import SILVER_EVENTS, DerivedTable, EventTable
-from gemtally.sources.inputs import read_input, read_lookup
-from gemtally.sources.landing import all_deliveries
+from gemtally.sources.inputs import Inputs
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
 
@@ -50,26 +49,14 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self.inputs = Inputs(spark, folder)
         self._warehouse = Warehouse(spark, folder)
-        self._data_dir = self._warehouse.progress.data_dir or folder
         self._pinned: dict[DerivedTable, DataFrame] = {}
         self._pinned_events: tuple[Events, DataFrame] | None = None
 
-    def input(self, name: str) -> DataFrame:
-        """An input table as it is, such as the schema registry or the waiting topic records."""
-        return read_input(self.spark, self._data_dir, name)
-
-    def lookup(self, name: str) -> DataFrame:
-        """A table of game rules, ready to be joined to events."""
-        return read_lookup(self.spark, self._data_dir, name)
-
-    def raw(self, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
-        """The raw rows of some kinds, labelled with ``event_kind``."""
-        return all_deliveries(self.spark, self._data_dir, self._warehouse.root, kinds)
-
     def deliveries(self, kinds: Sequence[EventKind], *columns: str) -> DataFrame:
         """Typed columns of every delivery, repeats and superseded ones included."""
-        return typed_deliveries(self.raw(kinds), Events(tuple(kinds), columns))
+        return typed_deliveries(self.inputs.raw(kinds), Events(tuple(kinds), columns))
 
     def events(self, kinds: Sequence[EventKind], *columns: str) -> DataFrame:
         """Typed columns of the latest delivery of each event."""
@@ -108,4 +95,4 @@ class Tables:
         if self._has_events(wanted):
             silver = [SILVER_EVENTS[kind] for kind in wanted.kinds]
             return select_events(wanted, ((table.events, self._warehouse.read(table)) for table in silver))
-        return latest_events(self.raw(wanted.kinds), wanted)
+        return latest_events(self.inputs.raw(wanted.kinds), wanted)

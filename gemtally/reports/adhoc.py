@@ -48,7 +48,7 @@ def register_views(tables: Tables) -> None:
     """Make the four raw, six silver and five gold tables temporary views of the session."""
 
     def register(name: str) -> None:
-        rows = tables.raw([_RAW_TABLES[name]]) if name in _RAW_TABLES else tables.read(PUBLISHED[name])
+        rows = tables.inputs.raw([_RAW_TABLES[name]]) if name in _RAW_TABLES else tables.read(PUBLISHED[name])
         rows.drop("event_kind").createOrReplaceTempView(name)
 
     run_together(tables.spark, register, VIEW_NAMES)

@@ -11,7 +11,7 @@ from gemtally.functions.sql import over, quoted
 from gemtally.model import CHESTS, FIELDS_BY_COLUMN, KINDS, PURCHASES, TRADES, UPGRADES, EventKind, Events, FieldType
 from gemtally.operators.sequences import top_ranked
 from gemtally.plans.catalog import DerivedTable, Restate
-from gemtally.sources.warehouse import week_label
+from gemtally.sources.warehouse import week_of
 
 FEED_LENGTH = 50
 
@@ -61,7 +61,7 @@ def _sentence(template: str) -> str:
 
 
 def _newest_of_each_week(events: DataFrame) -> DataFrame:
-    place = f"row_number() {over([week_label('event_timestamp')], _NEWEST_FIRST)} AS place"
+    place = f"row_number() {over([week_of('event_timestamp')], _NEWEST_FIRST)} AS place"
     return event_summaries(events).selectExpr("*", place).where(f"place <= {FEED_LENGTH}").drop("place")
 
 

@@ -11,16 +11,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.concurrency import run_together
+from gemtally.functions.sql import no_rows
 from gemtally.model import KINDS, KINDS_BY_NAME, Events
 from gemtally.plans import catalog
 from gemtally.plans.tables import Tables
 from gemtally.reports import adhoc, dashboard, feed
-from gemtally.sources.inputs import no_rows
 
 
 def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each raw table, to verify that events have arrived."""
-    return dashboard.raw_row_counts(Tables(spark, data_dir).raw())
+    return dashboard.raw_row_counts(Tables(spark, data_dir).inputs.raw())
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +28,13 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     # Daily revenue has one row per date, so its row count depends on nothing but the event times.
     events = tables.restrict_to(Events(KINDS, ("event_timestamp",)))
-    return dashboard.layer_row_counts(tables.raw(), events, tables.read(catalog.DAILY_REVENUE))
+    return dashboard.layer_row_counts(tables.inputs.raw(), events, tables.read(catalog.DAILY_REVENUE))
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the newest day's key figures and the total number of events received."""
     tables = Tables(spark, data_dir)
-    return dashboard.overview(tables.read(catalog.DAILY_REVENUE), tables.raw())
+    return dashboard.overview(tables.read(catalog.DAILY_REVENUE), tables.inputs.raw())
 
 
 def ordered_reports(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:

@@ -1,68 +1,89 @@
-"""The input tables of a data folder, each a Parquet file or folder called ``NAME.parquet``."""
+"""The input tables: Parquet files or folders called ``NAME.parquet`` in a data folder, and what ingest has landed."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.functions.sql import union_all
 from gemtally.model import KINDS, EventKind
-from gemtally.sources import files
+from gemtally.sources import files, landing
+from gemtally.sources.schemas import SCHEMAS
 
 MAX_LOOKUP_BYTES = 8 * 2**20
 
-RAW_SCHEMA = "record_content STRING, record_metadata STRING, record_key STRING"
-
-SCHEMAS = {
-    **{kind.raw_table: RAW_SCHEMA for kind in KINDS},
-    "topic_records": (
-        "record_key BINARY, record_value BINARY, topic STRING, kafka_partition INT, kafka_offset BIGINT, "
-        "record_time TIMESTAMP"
-    ),
-    "schema_versions": "schema_id BIGINT, subject STRING, schema_version INT, schema_text STRING",
-    "card_catalog": "card_id STRING, card_rarity STRING, arena_unlock INT",
-    "upgrade_costs": "card_rarity STRING, previous_level INT, gold_cost INT, cards_consumed INT",
-    "chest_rules": "chest_type STRING, gold_min INT, gold_max INT, drop_count INT",
-    "drop_rates": "chest_type STRING, card_rarity STRING, weight_pct INT",
-    "gem_packages": "gem_package_id STRING, gem_amount INT, usd_price DECIMAL(12, 2)",
-}
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of game rules, marked for broadcast if its files are small; a larger one is joined by shuffle."""
-    lookup = read_input(spark, data_dir, name)
-    return lookup.hint("broadcast") if files.size(spark, f"{data_dir}/{name}.parquet") <= MAX_LOOKUP_BYTES else lookup
-
-
-def stream_input(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]) -> DataFrame:
-    """An input table as a stream of its present and future files."""
-    # A file stream refuses the plain path of a single file, but takes a glob that matches a file or a folder.
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def read_deliveries(spark: SparkSession, data_dir: str, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
-    """The rows of the raw tables of some kinds, labelled with ``event_kind``."""
-    return union_all(labelled(read_input(spark, data_dir, kind.raw_table), kind) for kind in kinds)
-
-
-def stream_deliveries(
-    spark: SparkSession, data_dir: str, kinds: Sequence[EventKind], options: Mapping[str, str]
-) -> DataFrame:
-    """The same rows as ``read_deliveries``, as a stream."""
-    return union_all(labelled(stream_input(spark, data_dir, kind.raw_table, options), kind) for kind in kinds)
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-
-
-def labelled(raw: DataFrame, kind: EventKind) -> DataFrame:
-    """The rows of one raw table behind a first column ``event_kind``."""
-    return raw.selectExpr(f"'{kind.name}' AS event_kind", "*")
+# The file in which a warehouse names the folder that feeds it.
+_SOURCE_FILE = "source.txt"
+
+
+class Inputs:
+    """The input tables behind a folder.
+
+    A data folder holds them itself. A warehouse has those of the folder that feeds it, and its raw tables also
+    include the rows of its own landing zone.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        warehouses = []
+        while folder not in warehouses and (source := files.read_text(spark, f"{folder}/{_SOURCE_FILE}")):
+            warehouses.append(folder)
+            folder = source
+        self.data_dir = folder
+        self.landing_roots = [root for root in dict.fromkeys([*warehouses, folder]) if landing.exists(spark, root)]
+
+    @classmethod
+    def feeding(cls, spark: SparkSession, source: str, root: str) -> Inputs:
+        """Note that the warehouse at ``root`` is fed from ``source``, and return all of its inputs."""
+        source, note = files.absolute(spark, source), f"{root}/{_SOURCE_FILE}"
+        if source not in (files.absolute(spark, root), files.read_text(spark, note)):
+            files.write_text(spark, note, source)
+        return cls(spark, root)
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the data folder, read by its declared schema."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
+        """A table of the data folder, as a stream of its present and future files."""
+        # A file stream refuses the plain path of a single file, but takes a glob that matches a file or a folder.
+        pattern = f"{self.data_dir}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+
+    def lookup(self, name: str) -> DataFrame:
+        """A table of game rules, marked for broadcast if its files are small; a larger one is joined by shuffle."""
+        rules = self.read(name)
+        return rules.hint("broadcast") if files.size(self.spark, self._path(name)) <= MAX_LOOKUP_BYTES else rules
+
+    def raw(self, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
+        """The rows of the raw tables of some kinds, labelled with ``event_kind``."""
+        return self._raw(kinds, self.read, lambda root, name: landing.read_raw(self.spark, root, name))
+
+    def raw_stream(self, kinds: Sequence[EventKind], options: Mapping[str, str]) -> DataFrame:
+        """The same rows as ``raw``, as a stream."""
+        return self._raw(
+            kinds,
+            lambda name: self.stream(name, options),
+            lambda root, name: landing.stream_raw(self.spark, root, name, options),
+        )
+
+    def _raw(
+        self, kinds: Sequence[EventKind], history: Callable[[str], DataFrame], landed: Callable[[str, str], DataFrame]
+    ) -> DataFrame:
+        def rows(name: str) -> DataFrame:
+            parts = [landed(root, name) for root in self.landing_roots]
+            # Where all events come through ingest, there need be no history.
+            if not parts or files.exists(self.spark, self._path(name)):
+                parts.append(history(name))
+            return union_all(parts)
+
+        return labelled({kind: rows(kind.raw_table) for kind in kinds})
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+
+def labelled(raw_tables: Mapping[EventKind, DataFrame]) -> DataFrame:
+    """The rows of several raw tables, behind a first column ``event_kind``."""
+    return union_all(rows.selectExpr(f"'{kind.name}' AS event_kind", "*") for kind, rows in raw_tables.items())

@@ -7,14 +7,13 @@ other batches are never touched.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.functions.sql import union_all
-from gemtally.model import KINDS, RAW_PREFIX, TOPIC_PREFIX, EventKind
+from gemtally.model import KINDS, RAW_PREFIX, TOPIC_PREFIX
 from gemtally.sources import files
-from gemtally.sources.inputs import RAW_SCHEMA, SCHEMAS, labelled, read_deliveries
+from gemtally.sources.schemas import RAW_SCHEMA, SCHEMAS
 from gemtally.sources.topics import KEY_TEXT
 
 DEAD_LETTERS = "dead_letters"
@@ -43,6 +42,11 @@ def create_tables(spark: SparkSession, root: str) -> None:
         files.make_folder(spark, table_path(root, name))
 
 
+def exists(spark: SparkSession, root: str) -> bool:
+    """Whether the five tables have been created."""
+    return files.exists(spark, table_path(root, DEAD_LETTERS))
+
+
 def routed(decoded: DataFrame) -> DataFrame:
     """Each decoded message as a raw row of its topic's table, or as a dead letter."""
     raw_table = f"concat('{RAW_PREFIX}', substring(topic, {len(TOPIC_PREFIX) + 1}))"
@@ -62,25 +66,16 @@ def append_batch(decoded: DataFrame, root: str, batch_id: int) -> None:
     writer.parquet(f"{root}/bronze", "overwrite", partitionBy=["table_name", "batch_id"])
 
 
-def landed_deliveries(spark: SparkSession, root: str, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
-    """The landed raw rows of some kinds, labelled with ``event_kind``."""
-    reader = spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true")
-    return union_all(labelled(reader.parquet(table_path(root, kind.raw_table)), kind) for kind in kinds)
+def read_raw(spark: SparkSession, root: str, table_name: str) -> DataFrame:
+    """One of the landed raw tables."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(root, table_name), recursiveFileLookup=True)
 
 
-def stream_landed(spark: SparkSession, root: str, options: Mapping[str, str]) -> DataFrame:
-    """The landed raw rows of all kinds, as a stream."""
+def stream_raw(spark: SparkSession, root: str, table_name: str, options: Mapping[str, str]) -> DataFrame:
+    """One of the landed raw tables, as a stream."""
     # A replayed batch swaps its files for new ones with the same rows, and the stream reads those instead.
     reader = spark.readStream.schema(RAW_SCHEMA).options(recursiveFileLookup=True, ignoreMissingFiles=True, **options)
-    return union_all(labelled(reader.parquet(table_path(root, kind.raw_table)), kind) for kind in KINDS)
-
-
-def all_deliveries(spark: SparkSession, data_dir: str, root: str, kinds: Sequence[EventKind]) -> DataFrame:
-    """The raw history in ``data_dir``, together with whatever has landed under ``root`` since."""
-    history = read_deliveries(spark, data_dir, kinds)
-    if files.exists(spark, table_path(root, DEAD_LETTERS)):
-        return history.unionByName(landed_deliveries(spark, root, kinds))
-    return history
+    return reader.parquet(table_path(root, table_name))
 
 
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:

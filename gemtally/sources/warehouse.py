@@ -14,21 +14,29 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.concurrency import run_together
-from gemtally.functions.sql import one_of
-from gemtally.functions.times import monday_of
+from gemtally.functions.sql import no_rows
+from gemtally.functions.times import date_of, monday_of
 from gemtally.sources import files
-from gemtally.sources.inputs import no_rows
 from gemtally.sources.scratch import output_folder
 
 
-def week_label(time: str) -> str:
-    """The name of the weekly partition for a time or date: its Monday, or 'undated'."""
-    return f"coalesce(CAST({monday_of(time)} AS STRING), 'undated')"
+def week_of(time: str) -> str:
+    """The weekly partition of a time or date: its Monday.
+
+    Undated rows share the partition 0001-01-01 with those outside this century, so that clients with broken clocks
+    cannot scatter a table over thousands of years.
+    """
+    return f"IF(year({date_of(time)}) DIV 100 = 20, {monday_of(time)}, DATE '0001-01-01')"
+
+
+def _in_weeks(weeks: Collection[str]) -> str:
+    mondays = ", ".join(f"DATE '{week}'" for week in sorted(weeks))
+    return f"week IN ({mondays})" if weeks else "false"
 
 
 def grouped_by_week(rows: DataFrame, time: str) -> DataFrame:
     """The rows shuffled so that a small week lies in one task and a large week is split over many."""
-    return rows.selectExpr("*", f"{week_label(time)} AS week").hint("rebalance", "week").drop("week")
+    return rows.selectExpr("*", f"{week_of(time)} AS week").hint("rebalance", "week").drop("week")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -53,8 +61,6 @@ class StoredTable:
 class Progress:
     """What a warehouse remembers between runs."""
 
-    # The folder with the raw and lookup tables from which it is built.
-    data_dir: str | None = None
     # Where it keeps its events: 'silver', or the name of a narrower table.
     events_in: str | None = None
     # The tables that are fully written, and those that were until an unfinished rebuild began.
@@ -76,13 +82,6 @@ class Warehouse:
         saved = files.read_text(spark, f"{self.root}/progress.json")
         self.progress = Progress(**json.loads(saved)) if saved else Progress()
 
-    @classmethod
-    def fed_from(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-        """A warehouse that remembers ``data_dir``, so that its readers find the raw and lookup tables too."""
-        warehouse = cls(spark, root)
-        warehouse.progress.data_dir = files.absolute(spark, data_dir)
-        return warehouse
-
     def save_progress(self) -> None:
         """Store ``progress`` in one step."""
         files.write_text(self.spark, f"{self.root}/progress.json", json.dumps(asdict(self.progress), indent=1))
@@ -96,18 +95,18 @@ class Warehouse:
         return table.name in self.progress.complete
 
     def read(self, table: StoredTable, weeks: Collection[str] | None = None, staged: bool = False) -> DataFrame:
-        """A table's rows: all of them, or those of some weeks."""
-        return self._scan(table, staged, None if weeks is None else one_of("week", weeks))
+        """A table's rows: all of them, or those of some weeks, named by their Mondays in ISO format."""
+        return self._scan(table, staged, None if weeks is None else _in_weeks(weeks))
 
     def read_except(self, table: StoredTable, weeks: Collection[str]) -> DataFrame:
         """A table's rows outside some weeks."""
-        return self._scan(table, False, f"NOT {one_of('week', weeks)}")
+        return self._scan(table, False, f"NOT {_in_weeks(weeks)}")
 
     def write(self, table: StoredTable, rows: DataFrame, staged: bool = False) -> None:
         """Replace all rows of a table, or all of its staged rows."""
         if table.partitioned:
             grouped = rows if table.comes_grouped else grouped_by_week(rows, table.dated_by)
-            rows = grouped.selectExpr("*", f"{week_label(table.dated_by)} AS week")
+            rows = grouped.selectExpr("*", f"{week_of(table.dated_by)} AS week")
         rows.write.parquet(self.path(table, staged), "overwrite", partitionBy="week" if table.partitioned else None)
 
     def publish(self, changes: dict[StoredTable, list[str] | None]) -> None:
@@ -126,10 +125,10 @@ class Warehouse:
             self.save_progress()
 
     def _scan(self, table: StoredTable, staged: bool, week_filter: str | None) -> DataFrame:
-        schema = f"{table.schema}, week STRING" if table.partitioned else table.schema
+        schema = f"{table.schema}, week DATE" if table.partitioned else table.schema
         rows = self.spark.read.schema(schema).parquet(self.path(table, staged))
         if week_filter and not table.partitioned:
-            rows = rows.selectExpr("*", f"{week_label(table.dated_by)} AS week")
+            rows = rows.selectExpr("*", f"{week_of(table.dated_by)} AS week")
         return (rows.where(week_filter) if week_filter else rows).drop("week")
 
     def _copy_staged(self, name: str, schema: str, weeks: list[str] | None) -> None:
@@ -138,7 +137,7 @@ class Warehouse:
             self.write(table, self.read(table, staged=True))
             return
         source, target = self.path(table, staged=True), self.path(table)
-        rows = self.spark.read.schema(f"{schema}, week STRING").parquet(source)
+        rows = self.spark.read.schema(f"{schema}, week DATE").parquet(source)
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitionBy="week")
         # A dynamic overwrite skips the weeks that have lost all their rows.
         for emptied in {f"week={week}" for week in weeks}.difference(files.child_names(self.spark, source)):

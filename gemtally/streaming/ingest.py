@@ -6,36 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gemtally.functions.times import to_epoch_ms
-from gemtally.model import LINEAGE, RAW_PREFIX
+from gemtally.model import KINDS, LINEAGE, RAW_PREFIX
 from gemtally.operators.deliveries import read_json
 from gemtally.sources import landing
-from gemtally.sources.inputs import read_input, stream_input
+from gemtally.sources.inputs import Inputs, labelled
 from gemtally.sources.registry import Registry
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.topics import decode_messages, stream_kafka, subscribed
 from gemtally.streaming.schedule import Schedule, start
 
 
-def topic_stream(spark: SparkSession, data_dir: str, schedule: Schedule, kafka_servers: str | None = None) -> DataFrame:
+def topic_stream(inputs: Inputs, schedule: Schedule, kafka_servers: str | None = None) -> DataFrame:
     """The messages of the four event topics: from Kafka if servers are given, else from ``topic_records``."""
     if kafka_servers:
-        return stream_kafka(spark, kafka_servers, schedule.kafka_options)
-    return subscribed(stream_input(spark, data_dir, "topic_records", schedule.file_options))
+        return stream_kafka(inputs.spark, kafka_servers, schedule.kafka_options)
+    return subscribed(inputs.stream("topic_records", schedule.file_options))
 
 
-def start_ingest(messages: DataFrame, data_dir: str, root: str, schedule: Schedule) -> StreamingQuery:
-    """Decode a stream of messages into the landing zone under ``root``; each lands or is set aside exactly once.
+def start_ingest(inputs: Inputs, root: str, schedule: Schedule, kafka_servers: str | None = None) -> StreamingQuery:
+    """Decode the topics into the landing zone under ``root``; each message lands or is set aside exactly once.
 
-    The registry in ``data_dir`` is read anew for every batch, so a new schema version needs no restart.
+    The schema registry is read anew for every batch, so a new schema version needs no restart.
     """
-    spark = messages.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        registry = Registry.load(read_input(spark, data_dir, "schema_versions"))
+        registry = Registry.load(inputs.read("schema_versions"))
         landing.append_batch(decode_messages(batch, registry), root, batch_id)
 
-    landing.create_tables(spark, root)
-    return start(messages, land, schedule, root, "ingest")
+    landing.create_tables(inputs.spark, root)
+    return start(topic_stream(inputs, schedule, kafka_servers), land, schedule, root, "ingest")
 
 
 def replay(spark: SparkSession, root: str, registry: Registry) -> DataFrame:
@@ -52,8 +51,9 @@ def replay(spark: SparkSession, root: str, registry: Registry) -> DataFrame:
     )
 
 
-def landed_messages(raw: DataFrame) -> DataFrame:
-    """Each raw row's position, send time, event id, event time, player and number of non-null fields."""
+def landed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed row's position, send time, event id, event time, player and number of non-null fields."""
+    raw = labelled({kind: landing.read_raw(spark, root, kind.raw_table) for kind in KINDS})
     payloads = read_json(raw, {"record_metadata": LINEAGE}, ["event_kind", "record_content"]).selectExpr(
         "*", "from_json(record_content, 'MAP<STRING, STRING>') AS payload"
     )

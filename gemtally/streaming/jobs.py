@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.functions.sql import union_all
+from gemtally.functions.sql import no_rows, union_all
 from gemtally.model import KINDS, LINEAGE_COLUMNS, PURCHASES, Events
 from gemtally.operators.deliveries import typed_deliveries
 from gemtally.plans import catalog
@@ -19,7 +19,7 @@ from gemtally.plans.revision import upsert
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
 from gemtally.sources import landing
-from gemtally.sources.inputs import no_rows, read_input, stream_deliveries
+from gemtally.sources.inputs import Inputs
 from gemtally.sources.registry import Registry
 from gemtally.sources.scratch import output_folder
 from gemtally.sources.topics import subscribed
@@ -32,7 +32,7 @@ from gemtally.streaming.schedule import GOLD_SCHEDULE, INGEST_SCHEDULE, SILVER_S
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, servers: str | None) -> str:
     root = output_folder(spark, output_dir)
-    start_ingest(topic_stream(spark, data_dir, schedule, servers), data_dir, root, schedule).awaitTermination()
+    start_ingest(Inputs.feeding(spark, data_dir, root), root, schedule, servers).awaitTermination()
     return root
 
 
@@ -44,8 +44,7 @@ def ingest_topics_to_bronze(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Land the four event topics in one raw table each, and list what has landed."""
-    root = _ingest(spark, data_dir, output_dir, schedule, kafka_servers)
-    return landed_messages(landing.landed_deliveries(spark, root))
+    return landed_messages(spark, _ingest(spark, data_dir, output_dir, schedule, kafka_servers))
 
 
 def ingest_dead_letters(
@@ -67,7 +66,7 @@ def replay_dead_letters(
 ) -> DataFrame:
     """Land waiting messages, then retry all dead letters, to recover those whose schema was registered late."""
     root = _ingest(spark, data_dir, output_dir, INGEST_SCHEDULE, kafka_servers)
-    return replay(spark, root, Registry.load(read_input(spark, data_dir, "schema_versions")))
+    return replay(spark, root, Registry.load(Inputs(spark, root).read("schema_versions")))
 
 
 def topics_to_gold(
@@ -78,15 +77,13 @@ def topics_to_gold(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Land waiting messages on top of the raw history, bring all tables up to date and return daily revenue."""
-    warehouse = Warehouse.fed_from(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     flushes = schedule.every(min(schedule.interval_seconds, INGEST_SCHEDULE.interval_seconds))
-    ingest = start_ingest(topic_stream(spark, data_dir, flushes, kafka_servers), data_dir, warehouse.root, flushes)
+    ingest = start_ingest(Inputs.feeding(spark, data_dir, warehouse.root), warehouse.root, flushes, kafka_servers)
     try:
         if not schedule.continuous:
             ingest.awaitTermination()
-        history = stream_deliveries(spark, data_dir, KINDS, schedule.file_options)
-        deliveries = history.unionByName(landing.stream_landed(spark, warehouse.root, schedule.file_options))
-        keep_fresh(warehouse, catalog.FULL_PLAN, deliveries, schedule, "topics_to_gold", upstream=ingest)
+        keep_fresh(warehouse, catalog.FULL_PLAN, Inputs(spark, warehouse.root), schedule, upstream=ingest)
     finally:
         ingest.stop()
     return warehouse.read(catalog.DAILY_REVENUE)
@@ -94,9 +91,9 @@ def topics_to_gold(
 
 def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the waiting messages, whatever their schema versions, into typed columns."""
-    tables = Tables(spark, data_dir)
-    registry = Registry.load(tables.input("schema_versions"))
-    return messages.typed_messages(subscribed(tables.input("topic_records")), registry)
+    inputs = Inputs(spark, data_dir)
+    registry = Registry.load(inputs.read("schema_versions"))
+    return messages.typed_messages(subscribed(inputs.read("topic_records")), registry)
 
 
 def publish_events(
@@ -108,7 +105,7 @@ def publish_events(
     go to ``outbox/outcome=rejected``.
     """
     tables = Tables(spark, data_dir)
-    registry = Registry.load(tables.input("schema_versions"))
+    registry = Registry.load(tables.inputs.read("schema_versions"))
     outgoing = union_all(
         messages.outgoing_messages(tables.events([kind], *kind.columns), kind, registry) for kind in KINDS
     )
@@ -131,9 +128,9 @@ def refresh_continuously(
     gold_interval_seconds: float = GOLD_SCHEDULE.interval_seconds,
 ) -> DataFrame:
     """Keep all silver and gold tables fresh: events at the schedule's interval, the rest at their own."""
-    warehouse = Warehouse.fed_from(spark, data_dir, output_dir)
-    deliveries = stream_deliveries(spark, data_dir, KINDS, schedule.file_options)
-    keep_fresh(warehouse, catalog.FULL_PLAN, deliveries, schedule, "all_tables", gold_interval_seconds)
+    warehouse = Warehouse(spark, output_dir)
+    inputs = Inputs.feeding(spark, data_dir, warehouse.root)
+    keep_fresh(warehouse, catalog.FULL_PLAN, inputs, schedule, gold_interval_seconds)
     return control_totals(warehouse, catalog.FULL_PLAN)
 
 
@@ -141,18 +138,17 @@ def stream_silver_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = SILVER_SCHEDULE
 ) -> DataFrame:
     """Keep the four silver event tables current, a later delivery replacing an earlier one with no time limit."""
-    warehouse = Warehouse.fed_from(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     plan = catalog.silver_plan(catalog.SILVER_EVENTS.values())
-    keep_fresh(warehouse, plan, stream_deliveries(spark, data_dir, KINDS, schedule.file_options), schedule, "silver")
+    keep_fresh(warehouse, plan, Inputs.feeding(spark, data_dir, warehouse.root), schedule)
     return stored_events(warehouse, plan, Events(KINDS, ("event_id", "event_timestamp", "player_id", *LINEAGE_COLUMNS)))
 
 
 def _keep_table_fresh(
     spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, table: DerivedTable
 ) -> DataFrame:
-    warehouse = Warehouse.fed_from(spark, data_dir, output_dir)
-    deliveries = stream_deliveries(spark, data_dir, table.events.kinds, schedule.file_options)
-    keep_fresh(warehouse, catalog.lean_plan(table), deliveries, schedule, table.name)
+    warehouse = Warehouse(spark, output_dir)
+    keep_fresh(warehouse, catalog.lean_plan(table), Inputs.feeding(spark, data_dir, warehouse.root), schedule)
     return warehouse.read(table)
 
 
@@ -217,7 +213,7 @@ def stream_ingest_throughput(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Count the messages sent in every ten seconds, with the running total and the mean rate so far."""
-    counts = monitors.message_counts(topic_stream(spark, data_dir, schedule, kafka_servers))
+    counts = monitors.message_counts(topic_stream(Inputs(spark, data_dir), schedule, kafka_servers))
     return monitors.throughput(_keep_counts(counts, monitors.MESSAGE_COUNTS, output_dir, schedule))
 
 
@@ -225,6 +221,6 @@ def stream_purchase_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = INGEST_SCHEDULE
 ) -> DataFrame:
     """Alert when one player makes five purchases in ten minutes, a sign of a stolen card or a looping client."""
-    raw = stream_deliveries(spark, data_dir, [PURCHASES], schedule.file_options)
+    raw = Inputs(spark, data_dir).raw_stream([PURCHASES], schedule.file_options)
     purchases = typed_deliveries(raw, Events((PURCHASES,), ("event_id", "player_id", "event_timestamp")))
     return _keep_counts(monitors.purchase_bursts(purchases), monitors.BURST_ALERTS, output_dir, schedule)

@@ -7,9 +7,11 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gemtally.functions.sql import no_rows
 from gemtally.plans.catalog import Plan
 from gemtally.plans.incremental import merge_deliveries, restate
-from gemtally.sources.inputs import RAW_SCHEMA, no_rows
+from gemtally.sources.inputs import Inputs
+from gemtally.sources.schemas import RAW_SCHEMA
 from gemtally.sources.warehouse import Warehouse
 from gemtally.streaming.schedule import Schedule, start
 
@@ -17,17 +19,16 @@ from gemtally.streaming.schedule import Schedule, start
 def keep_fresh(
     warehouse: Warehouse,
     plan: Plan,
-    deliveries: DataFrame,
+    inputs: Inputs,
     schedule: Schedule,
-    job: str,
     restate_seconds: float | None = None,
     upstream: StreamingQuery | None = None,
 ) -> None:
-    """Merge each batch of a stream into the plan's tables, and return once the stream has ended or is stopped.
+    """Stream the raw tables into the plan's tables, and return once the stream has ended or is stopped.
 
     The derived tables follow after every batch, or else at their own interval ``restate_seconds``. There is no
     watermark: a delivery counts however late it is, because the stored event tables are the job's state. If the
-    ``upstream`` query that feeds the stream fails, so does this.
+    ``upstream`` query that feeds the raw tables fails, so does this.
     """
     one_writer = Lock()
 
@@ -43,7 +44,9 @@ def keep_fresh(
         finally:
             batch.unpersist()
 
-    query = start(deliveries, apply, schedule, warehouse.root, job)
+    # A checkpoint fits one set of sources. When a landing zone is added, merging everything again does no harm.
+    job = f"{plan.events_in}_with_{len(inputs.landing_roots)}_landing_zones"
+    query = start(inputs.raw_stream(plan.kinds, schedule.file_options), apply, schedule, warehouse.root, job)
     try:
         while not query.awaitTermination(restate_seconds or schedule.interval_seconds):
             if upstream and (failure := upstream.exception()):

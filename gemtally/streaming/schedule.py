@@ -8,8 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -60,10 +64,11 @@ def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, root: str,
 def start_stateful(stream: DataFrame, write: BatchWriter, schedule: Schedule, root: str, job: str) -> StreamingQuery:
     """Like ``start``, for state that grows without limit: it is kept on disk unless the session says otherwise."""
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_PROVIDER, None):
-        return start(stream, write, schedule, root, job)
-    settings.set(_STATE_PROVIDER, _ROCKSDB)
+    borrowed = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
+    for name in borrowed:
+        settings.set(name, _STATE_ON_DISK[name])
     try:
         return start(stream, write, schedule, root, job)
     finally:
-        settings.unset(_STATE_PROVIDER)
+        for name in borrowed:
+            settings.unset(name)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gemtally import plain_sql
 from gemtally.concurrency import run_together
 from gemtally.plans.catalog import PUBLISHED
-from gemtally.sources.inputs import SCHEMAS
+from gemtally.sources.schemas import SCHEMAS
 from gemtally.sources.warehouse import Warehouse
 
 Rows = DataFrame | pa.Table | Iterable[tuple]

@@ -110,12 +110,13 @@ def topic_record(kind: EventKind, offset: int, value: bytes | None, sent: str =
 class DataFolder:
     """Input tables as folders of Parquet files. Each addition is a new file, which a stream picks up."""
 
-    def __init__(self, path: Path) -> None:
+    def __init__(self, path: Path, with_raw_tables: bool = True) -> None:
         self.path = str(path)
         self._files = count()
         self._next_offset: dict[tuple[EventKind, int], int] = {}
         for table in _COLUMNS:
-            (path / f"{table}.parquet").mkdir(parents=True)
+            if with_raw_tables or not table.startswith("raw_"):
+                (path / f"{table}.parquet").mkdir(parents=True)
         self.add("card_catalog", [(card, rarity, 1) for card, rarity in CARDS.items()])
         self.add("upgrade_costs", [(r, level, 10 * level, 2 * level) for r in ("COMMON", "RARE") for level in (1, 2)])
         self.add("chest_rules", [("SILVER", 50, 100, 2), ("GOLD", 100, 200, 3)])

@@ -101,6 +101,6 @@ def test_field_audit_tells_text_from_what_only_looks_like_it(spark, folder):
         "drops": ["cards_received.card_id"],
     }
     assert_same_rows(
-        field_problems(Tables(spark, folder.path).raw()).select("event_id", "field_name", "problem"),
+        field_problems(Tables(spark, folder.path).inputs.raw()).select("event_id", "field_name", "problem"),
         [(event_id, name, "bad_type") for event_id, names in wrong.items() for name in names],
     )

@@ -169,6 +169,22 @@ def test_card_values_leave_no_slope_in_the_error(spark, data_dir):
     assert all(abs(value) < 1e-9 for value in slope.values())
 
 
+def test_value_flows_from_each_side_of_a_trade_to_the_other(spark, data_dir):
+    value = {card: index for card, _, index in rows_of(jobs.card_value_index(spark, data_dir))}
+    given, received = defaultdict(list), defaultdict(list)
+    for trade in plain_result("card_swaps", data_dir).to_pylist():
+        player, partner = trade["player_id"], trade["counterparty_player_id"]
+        if None not in (player, partner) and player != partner:
+            for side, giver, taker in (("offered", player, partner), ("requested", partner, player)):
+                worth = value[trade[f"{side}_card_id"]] * trade[f"{side}_card_quantity"]
+                given[giver].append(worth)
+                received[taker].append(worth)
+    assert_same_rows(
+        jobs.trade_value_flow(spark, data_dir),
+        [(p, len(given[p]), sum(given[p]), sum(received[p]), sum(received[p]) - sum(given[p])) for p in given],
+    )
+
+
 def test_levels_are_the_same_with_joins_as_in_memory(frame):
     rows = [("a", "b", 50, 30.0), ("b", "c", 1, -2.0), ("a", "c", 3, 0.5), ("x", "y", 2, 4.0)]
     pairs = frame(rows, "item_a item_b observations difference")

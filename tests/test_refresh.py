@@ -9,7 +9,7 @@ from gemtally.plans import catalog, incremental, jobs
 from gemtally.plans.incremental import apply_increment
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
-from gemtally.sources.inputs import read_deliveries
+from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import Warehouse
 from tests.comparing import assert_tables_match_sql, rows_of, table_files
 from tests.games import event, odd_deliveries
@@ -20,7 +20,7 @@ SPENDING_TABLES = ["silver_gem_purchases", "gold_spending_distribution"]
 
 def apply_all(spark, folder, output_dir, plan=catalog.FULL_PLAN):
     """Apply every delivery so far; those that were applied before must change nothing."""
-    apply_increment(Warehouse(spark, output_dir), plan, read_deliveries(spark, folder.path))
+    apply_increment(Warehouse(spark, output_dir), plan, Inputs(spark, folder.path).raw())
 
 
 @pytest.mark.parametrize("table", [*catalog.FULL_PLAN.tables, LIVE_FEED], ids=lambda table: table.name)

@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gemtally.functions.sql import no_rows
 from gemtally.model import CHESTS, KINDS, PURCHASES, TOPIC_PREFIX, Field
 from gemtally.plans import catalog
 from gemtally.plans.jobs import refresh_all_tables
 from gemtally.sources import landing
-from gemtally.sources.inputs import SCHEMAS, no_rows
+from gemtally.sources.inputs import Inputs
 from gemtally.sources.registry import parse_schema
+from gemtally.sources.schemas import SCHEMAS
 from gemtally.sources.topics import TOPICS, from_kafka_columns
 from gemtally.streaming import jobs
 from gemtally.streaming.schedule import Schedule
@@ -27,7 +29,7 @@ from tests.comparing import (
     rows_of,
     table_files,
 )
-from tests.games import event, message, topic_record, value_schema
+from tests.games import DataFolder, event, message, topic_record, value_schema
 
 EPOCH = datetime(1970, 1, 1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -70,8 +72,8 @@ def test_each_message_lands_with_all_its_fields_or_is_set_aside(spark, data_dir,
             for value in [record["record_value"]]
         ],
     )
-    raw = rows_of(landing.landed_deliveries(spark, output_dir))
-    stored = [(json.loads(metadata), json.loads(content)) for _, content, metadata, _ in raw]
+    raw = [row for kind in KINDS for row in rows_of(landing.read_raw(spark, output_dir, kind.raw_table))]
+    stored = [(json.loads(metadata), json.loads(content)) for content, metadata, _ in raw]
     assert len(stored) == len(sound)
     assert {(at["topic"], at["partition"], at["offset"]): fields for at, fields in stored} == {
         (record["topic"], *record["position"]): fields for record, fields in sound
@@ -159,7 +161,7 @@ def test_dead_letters_are_replayed_once_their_schema_is_registered(spark, folder
     for _ in range(2):
         outcomes = jobs.replay_dead_letters(spark, folder.path, output_dir)
         assert_same_rows(outcomes.select("kafka_offset", "recovered"), [(0, True), (1, False)])
-        (row,) = rows_of(landing.landed_deliveries(spark, output_dir))
+        (row,) = rows_of(Inputs(spark, output_dir).raw())
         assert json.loads(row[1])["not_known_yet"] == "x"
 
 
@@ -183,6 +185,18 @@ def test_waiting_messages_join_the_history_in_all_tables(spark, odd_data, folder
     assert_tables_match_sql(spark, output_dir, ["silver_gem_purchases"], folder.path)
 
 
+def test_landing_zone_feeds_other_jobs_where_there_is_no_history(spark, tmp_path, output_dir):
+    folder = DataFolder(tmp_path / "data", with_raw_tables=False)
+    key = avro_by_hand.framed(10, avro_by_hand.encode({"type": "string"}, "p"))
+    for offset in (0, 1):
+        record = topic_record(PURCHASES, offset, message(event(PURCHASES, f"e{offset}", "p", "2025-01-01")))
+        folder.add("topic_records", [(key, *record[1:])])
+        jobs.ingest_topics_to_bronze(spark, folder.path, output_dir)
+        spending = jobs.stream_spending_distribution(spark, output_dir, str(tmp_path / "spending"))
+    assert rows_of(spending.select("player_segment", "total_revenue")) == [("MINNOW", 1.98)]
+    assert rows_of(Inputs(spark, str(tmp_path / "spending")).raw().select("record_key")) == [("p",), ("p",)]
+
+
 def test_kafka_rows_take_the_shape_of_topic_records(spark):
     kafka = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     assert from_kafka_columns(no_rows(spark, kafka)).dtypes == no_rows(spark, SCHEMAS["topic_records"]).dtypes
