@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -177,6 +177,13 @@ CARD_ECONOMY = DerivedTable(
     restate=Restate.WEEKS,
 )
 
+# The same table for a job that has no other use for stored drops.
+CARD_ECONOMY_FROM_CHESTS = replace(
+    CARD_ECONOMY,
+    inputs=(CARD_UPGRADES, CARD_REQUESTS, Events((CHESTS,), ("event_timestamp", "cards_received_raw"))),
+    build=lambda upgrades, trades, chests: gold.card_economy(upgrades, trades, silver.flatten_drops(chests)),
+)
+
 BUYER_DAYS = DerivedTable(
     name="state_buyer_days",
     schema=f"player_id STRING, purchase_date DATE, {_counts(gold.SALES_COLUMNS)}",

@@ -44,11 +44,13 @@ def merge_deliveries(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect:
     existing = [table for table in plan.event_tables if warehouse.has(table)]
     absent = tuple(table for table in plan.event_tables if table not in existing)
     if absent:
-        rebuild(warehouse, replace(plan, event_tables=absent, derived=()) if existing else plan, raw)
+        rebuild(warehouse, replace(plan, event_tables=absent, derived=()), raw)
 
     revision = Revision(warehouse, inspect)
     run_together(warehouse.spark, lambda table: _stage_events(revision, table, raw), existing)
-    if revision.changes:
+    if not revision.changes:
+        return
+    with warehouse.lock:
         for table, weeks in revision.changes.items():
             for kind in table.events.kinds:
                 progress.stale_weeks[kind.name] = sorted({*progress.stale_weeks.get(kind.name, ()), *weeks})
@@ -88,15 +90,17 @@ def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None)
     """
     if not plan.derived:
         return
-    take_over(warehouse, plan)
     progress = warehouse.progress
-    if progress.stale_weeks:
-        patchable = [table for table in plan.derived if table.name in progress.in_step]
-        restatement = _Restatement(Revision(warehouse, inspect), plan)
-        run_together(warehouse.spark, restatement.stage, patchable, after=lambda table: table.inputs)
-        progress.in_step, progress.stale_weeks = [table.name for table in patchable], {}
-        restatement.revision.publish()
-    build_missing(warehouse, plan)
+    # The lock is held throughout, so that no merge is published while the events are being read.
+    with warehouse.lock:
+        take_over(warehouse, plan)
+        if progress.stale_weeks:
+            patchable = [table for table in plan.derived if table.name in progress.in_step]
+            restatement = _Restatement(Revision(warehouse, inspect), plan)
+            run_together(warehouse.spark, restatement.stage, patchable, after=lambda table: table.inputs)
+            progress.in_step, progress.stale_weeks = [table.name for table in patchable], {}
+            restatement.revision.publish()
+        build_missing(warehouse, plan)
 
 
 @dataclass(frozen=True)

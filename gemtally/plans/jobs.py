@@ -103,7 +103,7 @@ def refresh_incremental(
     warehouse = Warehouse(spark, output_dir)
     earlier, increment = split_by_send_time(Inputs.feeding(spark, data_dir, warehouse.root).raw(), cut_off)
     warehouse.finish_publishing()
-    if not all(map(warehouse.has, catalog.FULL_PLAN.tables)):
+    if not warehouse.has(*catalog.FULL_PLAN.tables):
         rebuild(warehouse, catalog.FULL_PLAN, earlier)
     return apply_and_measure(warehouse, catalog.FULL_PLAN, increment)
 

@@ -35,8 +35,9 @@ def take_over(warehouse: Warehouse, plan: Plan) -> None:
     progress = warehouse.progress
     if progress.events_in not in (None, plan.events_in):
         raise ValueError(f"{warehouse.root} keeps its events in {progress.events_in}; give this job its own folder.")
-    progress.events_in = plan.events_in
-    warehouse.finish_publishing()
+    with warehouse.lock:
+        progress.events_in = plan.events_in
+        warehouse.finish_publishing()
 
 
 def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
@@ -55,7 +56,6 @@ def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
             _write_derived(warehouse, plan, table)
 
     run_together(warehouse.spark, write, plan.tables, after=lambda table: _stored_inputs(plan, table))
-    warehouse.progress.stale_weeks = {}
     _announce(warehouse, plan.tables, in_step=plan.derived)
 
 
@@ -127,18 +127,23 @@ def _write_derived(warehouse: Warehouse, plan: Plan, table: DerivedTable) -> Non
 def _withdraw(warehouse: Warehouse, tables: Sequence[StoredTable], still_in_step: list[str]) -> None:
     """Note that the tables are about to be overwritten, so that nothing trusts them after a crash."""
     progress = warehouse.progress
-    replaced = [table.name for table in tables if warehouse.has(table)]
-    if replaced or progress.in_step != still_in_step:
-        progress.half_rebuilt += replaced
-        progress.complete = [name for name in progress.complete if name not in replaced]
-        progress.in_step = still_in_step
-        warehouse.save_progress()
+    with warehouse.lock:
+        replaced = [table.name for table in tables if warehouse.has(table)]
+        if not still_in_step:
+            progress.stale_weeks = {}
+        if replaced or progress.in_step != still_in_step:
+            progress.half_rebuilt += replaced
+            progress.complete = [name for name in progress.complete if name not in replaced]
+            progress.in_step = still_in_step
+            warehouse.save_progress()
 
 
 def _announce(warehouse: Warehouse, tables: Sequence[StoredTable], in_step: Sequence[DerivedTable]) -> None:
+    """Note that the tables are fully written."""
     progress = warehouse.progress
     written = [table.name for table in tables]
-    progress.half_rebuilt = [name for name in progress.half_rebuilt if name not in written]
-    progress.complete += written
-    progress.in_step += [table.name for table in in_step]
-    warehouse.save_progress()
+    with warehouse.lock:
+        progress.half_rebuilt = [name for name in progress.half_rebuilt if name not in written]
+        progress.complete += written
+        progress.in_step += [table.name for table in in_step]
+        warehouse.save_progress()

@@ -87,7 +87,7 @@ class Tables:
         return events
 
     def _has_events(self, wanted: Events) -> bool:
-        return all(self._warehouse.has(SILVER_EVENTS[kind]) for kind in wanted.kinds)
+        return self._warehouse.has(*(SILVER_EVENTS[kind] for kind in wanted.kinds))
 
     def _events(self, wanted: Events) -> DataFrame:
         if self._pinned_events:

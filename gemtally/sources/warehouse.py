@@ -1,4 +1,4 @@
-"""Derived tables as plain Parquet folders, ``ROOT/LAYER/NAME``, with one writer at a time.
+"""Derived tables as plain Parquet folders, ``ROOT/LAYER/NAME``, written by one job at a time.
 
 Tables that grow with the events are partitioned by week, so that a change rewrites only the weeks it touches.
 Parquet has no transactions, so a change is first written beside the tables and noted in ``ROOT/progress.json``,
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +82,8 @@ class Warehouse:
         self.root = output_folder(spark, root)
         saved = files.read_text(spark, f"{self.root}/progress.json")
         self.progress = Progress(**json.loads(saved)) if saved else Progress()
+        # Threads may write and stage different tables side by side, but hold this to change ``progress`` or publish.
+        self.lock = RLock()
 
     def save_progress(self) -> None:
         """Store ``progress`` in one step."""
@@ -90,9 +93,9 @@ class Warehouse:
         """The folder of a table, or of its staged rows."""
         return f"{self.root}/{'staging' if staged else table.layer}/{table.name}"
 
-    def has(self, table: StoredTable) -> bool:
-        """Whether the table is fully written."""
-        return table.name in self.progress.complete
+    def has(self, *tables: StoredTable) -> bool:
+        """Whether these tables are fully written."""
+        return all(table.name in self.progress.complete for table in tables)
 
     def read(self, table: StoredTable, weeks: Collection[str] | None = None, staged: bool = False) -> DataFrame:
         """A table's rows: all of them, or those of some weeks, named by their Mondays in ISO format."""
@@ -111,7 +114,7 @@ class Warehouse:
 
     def publish(self, changes: dict[StoredTable, list[str] | None]) -> None:
         """Save ``progress`` and put staged rows in place of the given weeks of each table (None: all its rows)."""
-        self.progress.unpublished = [
+        self.progress.unpublished += [
             {"name": table.name, "schema": table.schema, "weeks": weeks} for table, weeks in changes.items()
         ]
         self.save_progress()

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.functions.sql import no_rows, union_all
+from gemtally.functions.sql import union_all
 from gemtally.model import KINDS, LINEAGE_COLUMNS, PURCHASES, Events
 from gemtally.operators.deliveries import typed_deliveries
 from gemtally.plans import catalog
 from gemtally.plans.catalog import DerivedTable
 from gemtally.plans.rebuild import control_totals, stored_events
-from gemtally.plans.revision import upsert
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
 from gemtally.sources import landing
@@ -23,11 +22,11 @@ from gemtally.sources.inputs import Inputs
 from gemtally.sources.registry import Registry
 from gemtally.sources.scratch import output_folder
 from gemtally.sources.topics import subscribed
-from gemtally.sources.warehouse import StoredTable, Warehouse
+from gemtally.sources.warehouse import Warehouse
 from gemtally.streaming import messages, monitors
 from gemtally.streaming.ingest import landed_messages, replay, start_ingest, topic_stream
 from gemtally.streaming.refresh import keep_fresh
-from gemtally.streaming.schedule import GOLD_SCHEDULE, INGEST_SCHEDULE, SILVER_SCHEDULE, Schedule, start_stateful
+from gemtally.streaming.schedule import GOLD_SCHEDULE, INGEST_SCHEDULE, SILVER_SCHEDULE, Schedule
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, servers: str | None) -> str:
@@ -74,6 +73,7 @@ def topics_to_gold(
     data_dir: str,
     output_dir: str | None = None,
     schedule: Schedule = SILVER_SCHEDULE,
+    gold_interval_seconds: float = GOLD_SCHEDULE.interval_seconds,
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Land waiting messages on top of the raw history, bring all tables up to date and return daily revenue."""
@@ -83,7 +83,8 @@ def topics_to_gold(
     try:
         if not schedule.continuous:
             ingest.awaitTermination()
-        keep_fresh(warehouse, catalog.FULL_PLAN, Inputs(spark, warehouse.root), schedule, upstream=ingest)
+        inputs = Inputs(spark, warehouse.root)
+        keep_fresh(warehouse, catalog.FULL_PLAN, inputs, schedule, gold_interval_seconds, upstream=[ingest])
     finally:
         ingest.stop()
     return warehouse.read(catalog.DAILY_REVENUE)
@@ -177,7 +178,7 @@ def stream_card_economy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = GOLD_SCHEDULE
 ) -> DataFrame:
     """Keep card demand and supply current from the upgrade, trade and chest streams."""
-    return _keep_table_fresh(spark, data_dir, output_dir, schedule, catalog.CARD_ECONOMY)
+    return _keep_table_fresh(spark, data_dir, output_dir, schedule, catalog.CARD_ECONOMY_FROM_CHESTS)
 
 
 def stream_spending_distribution(
@@ -194,17 +195,6 @@ def stream_live_feed(
     return _keep_table_fresh(spark, data_dir, output_dir, schedule, LIVE_FEED)
 
 
-def _keep_counts(counts: DataFrame, table: StoredTable, output_dir: str | None, schedule: Schedule) -> DataFrame:
-    """Upsert a streaming count, whose other columns are its key, into a stored table."""
-    warehouse = Warehouse(counts.sparkSession, output_dir)
-    keys = counts.columns[:-1]
-    query = start_stateful(
-        counts, lambda batch, _: upsert(warehouse, table, batch, keys), schedule, warehouse.root, table.name
-    )
-    query.awaitTermination()
-    return warehouse.read(table) if warehouse.has(table) else no_rows(warehouse.spark, table.schema)
-
-
 def stream_ingest_throughput(
     spark: SparkSession,
     data_dir: str,
@@ -214,7 +204,9 @@ def stream_ingest_throughput(
 ) -> DataFrame:
     """Count the messages sent in every ten seconds, with the running total and the mean rate so far."""
     counts = monitors.message_counts(topic_stream(Inputs(spark, data_dir), schedule, kafka_servers))
-    return monitors.throughput(_keep_counts(counts, monitors.MESSAGE_COUNTS, output_dir, schedule))
+    warehouse = Warehouse(spark, output_dir)
+    stored = monitors.keep_counts(warehouse, monitors.MESSAGE_COUNTS, counts, schedule, monitors.THROUGHPUT_PARTITIONS)
+    return monitors.throughput(stored)
 
 
 def stream_purchase_bursts(
@@ -223,4 +215,5 @@ def stream_purchase_bursts(
     """Alert when one player makes five purchases in ten minutes, a sign of a stolen card or a looping client."""
     raw = Inputs(spark, data_dir).raw_stream([PURCHASES], schedule.file_options)
     purchases = typed_deliveries(raw, Events((PURCHASES,), ("event_id", "player_id", "event_timestamp")))
-    return _keep_counts(monitors.purchase_bursts(purchases), monitors.BURST_ALERTS, output_dir, schedule)
+    alerts = monitors.purchase_bursts(purchases)
+    return monitors.keep_counts(Warehouse(spark, output_dir), monitors.BURST_ALERTS, alerts, schedule)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import named, over
+from gemtally.functions.sql import named, no_rows, over
 from gemtally.functions.times import date_of, from_instant, millis_between, slot_start, time_slot
 from gemtally.operators.deliveries import attributed
-from gemtally.sources.warehouse import StoredTable
+from gemtally.plans.revision import upsert
+from gemtally.sources.warehouse import StoredTable, Warehouse
+from gemtally.streaming.schedule import Schedule, start_stateful
 
 THROUGHPUT_WINDOW_SECONDS = 10
 
+# The state is one count per window, so it grows with the clock and not with the traffic.
+THROUGHPUT_PARTITIONS = 4
+
 BURST_WINDOW_MINUTES = 10
 BURST_SLIDE_MINUTES = 5
 BURST_PURCHASES = 5
@@ -30,6 +35,18 @@ BURST_ALERTS = StoredTable(
 )
 
 
+def keep_counts(
+    warehouse: Warehouse, table: StoredTable, counts: DataFrame, schedule: Schedule, partitions: int | None = None
+) -> DataFrame:
+    """Upsert a streaming count, whose other columns are its key, into a table; return that when the stream ends."""
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        upsert(warehouse, table, batch, keys=counts.columns[:-1])
+
+    start_stateful(counts, store, schedule, warehouse.root, table.name, partitions).awaitTermination()
+    return warehouse.read(table) if warehouse.has(table) else no_rows(warehouse.spark, table.schema)
+
+
 def message_counts(records: DataFrame) -> DataFrame:
     """The number of topic records in each tumbling window of record time."""
     windows = records.groupBy(*named(span=f"window(record_time, '{THROUGHPUT_WINDOW_SECONDS} seconds')")).count()

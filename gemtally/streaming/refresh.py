@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gemtally.functions.sql import no_rows
-from gemtally.plans.catalog import Plan
+from gemtally.plans.catalog import EventTable, Plan
 from gemtally.plans.incremental import merge_deliveries, restate
+from gemtally.plans.rebuild import take_over
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.schemas import RAW_SCHEMA
 from gemtally.sources.warehouse import Warehouse
-from gemtally.streaming.schedule import Schedule, start
+from gemtally.streaming.schedule import Schedule, start, wait_for
 
 
 def keep_fresh(
@@ -22,45 +25,44 @@ def keep_fresh(
     inputs: Inputs,
     schedule: Schedule,
     restate_seconds: float | None = None,
-    upstream: StreamingQuery | None = None,
+    upstream: Sequence[StreamingQuery] = (),
 ) -> None:
-    """Stream the raw tables into the plan's tables, and return once the stream has ended or is stopped.
+    """Stream the raw tables into the plan's tables, with one query per event table.
 
     The derived tables follow after every batch, or else at their own interval ``restate_seconds``. There is no
-    watermark: a delivery counts however late it is, because the stored event tables are the job's state. If the
-    ``upstream`` query that feeds the raw tables fails, so does this.
+    watermark: a delivery counts however late it is, because the stored event tables are the job's state.
+    A continuous run ends when any of its queries, or of the ``upstream`` ones that feed it, stops or fails.
     """
-    one_writer = Lock()
+    merging = {table: Lock() for table in plan.event_tables}
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        # Every event table reads the whole batch to find its own kind.
-        if len(plan.event_tables) > 1:
-            batch.persist()
-        try:
-            with one_writer:
-                merge_deliveries(warehouse, plan, batch)
-                if restate_seconds is None:
-                    restate(warehouse, plan)
-        finally:
-            batch.unpersist()
+    def merge(table: EventTable, raw: DataFrame) -> None:
+        with merging[table]:
+            merge_deliveries(warehouse, replace(plan, event_tables=(table,)), raw)
 
-    # A checkpoint fits one set of sources. When a landing zone is added, merging everything again does no harm.
-    job = f"{plan.events_in}_with_{len(inputs.landing_roots)}_landing_zones"
-    query = start(inputs.raw_stream(plan.kinds, schedule.file_options), apply, schedule, warehouse.root, job)
-    try:
-        while not query.awaitTermination(restate_seconds or schedule.interval_seconds):
-            if upstream and (failure := upstream.exception()):
-                raise failure
-            with one_writer:
-                _catch_up(warehouse, plan)
-    finally:
-        query.stop()
-    with one_writer:
-        _catch_up(warehouse, plan)
+    def follow(table: EventTable) -> StreamingQuery:
+        def apply(batch: DataFrame, _batch_id: int) -> None:
+            merge(table, batch)
+            is_due = restate_seconds is None or not warehouse.has(*plan.derived)
+            if is_due and warehouse.has(*plan.event_tables):
+                restate(warehouse, plan)
+
+        # A checkpoint fits one set of sources. When a landing zone is added, merging everything again does no harm.
+        job = f"{table.name}_with_{len(inputs.landing_roots)}_landing_zones"
+        return start(inputs.raw_stream(table.events.kinds, schedule.file_options), apply, schedule, warehouse.root, job)
 
+    def catch_up() -> None:
+        for table in plan.event_tables:
+            if not warehouse.has(table):
+                merge(table, no_rows(warehouse.spark, f"event_kind STRING, {RAW_SCHEMA}"))
+        restate(warehouse, plan)
 
-def _catch_up(warehouse: Warehouse, plan: Plan) -> None:
-    """Restate the derived tables; if nothing has arrived yet, create all tables empty."""
-    if not all(map(warehouse.has, plan.event_tables)):
-        merge_deliveries(warehouse, plan, no_rows(warehouse.spark, f"event_kind STRING, {RAW_SCHEMA}"))
-    restate(warehouse, plan)
+    take_over(warehouse, plan)
+    queries: list[StreamingQuery] = []
+    try:
+        queries.extend(map(follow, plan.event_tables))
+        while not wait_for([*queries, *upstream], schedule, restate_seconds or schedule.interval_seconds):
+            catch_up()
+    finally:
+        for query in queries:
+            query.stop()
+    catch_up()

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gemtally.session import is_local
+
+_POLL_SECONDS = 0.1
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -61,14 +68,49 @@ def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, root: str,
     return writer.start(checkpointLocation=f"{root}/checkpoints/{job}")
 
 
-def start_stateful(stream: DataFrame, write: BatchWriter, schedule: Schedule, root: str, job: str) -> StreamingQuery:
-    """Like ``start``, for state that grows without limit: it is kept on disk unless the session says otherwise."""
-    settings = stream.sparkSession.conf
-    borrowed = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
-    for name in borrowed:
-        settings.set(name, _STATE_ON_DISK[name])
-    try:
+def start_stateful(
+    stream: DataFrame, write: BatchWriter, schedule: Schedule, root: str, job: str, partitions: int | None = None
+) -> StreamingQuery:
+    """Like ``start``, for state that grows without limit: it is kept on disk unless the session says otherwise.
+
+    The number of state ``partitions`` is fixed at the first start, and each costs a commit in every batch. By default
+    it is the session's number of shuffle partitions, but on a single machine no more than it has cores.
+    """
+    spark = stream.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        if is_local(spark):
+            partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    wanted = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    with _settings(spark, wanted | {_SHUFFLE_PARTITIONS: str(partitions)}):
         return start(stream, write, schedule, root, job)
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session only for a moment. A query takes its own copy of the settings as it starts."""
+    originals = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        for name in borrowed:
-            settings.unset(name)
+        for name, value in originals.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def wait_for(queries: Sequence[StreamingQuery], schedule: Schedule, seconds: float) -> bool:
+    """Wait up to ``seconds`` for a job of several queries to end, and say whether it did; raise if a query failed.
+
+    A continuous job ends with the first of its queries, and any other with the last.
+    """
+    has_ended = any if schedule.continuous else all
+    deadline = time.monotonic() + seconds
+    while True:
+        ended = [not query.isActive and query.awaitTermination(_POLL_SECONDS) for query in queries]
+        if has_ended(ended) or time.monotonic() >= deadline:
+            return has_ended(ended)
+        time.sleep(_POLL_SECONDS)

@@ -74,6 +74,26 @@ def test_first_start_without_any_file_creates_empty_tables(spark, folder, output
     assert [row[2:] for row in rows_of(jobs.refresh_continuously(spark, folder.path, output_dir))] == [(0, 0)] * 11
 
 
+def test_failure_of_one_stream_stops_the_others(spark, odd_data, output_dir, monkeypatch):
+    write = Warehouse.write
+
+    def fail_on_trades(self, table, rows):
+        if table.name == "silver_player_trades":
+            raise OSError("made-up crash")
+        write(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "write", fail_on_trades)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        jobs.stream_silver_upsert(spark, odd_data, output_dir, Schedule(300, continuous=True))
+    assert spark.streams.active == []
+
+
+def test_stateful_stream_leaves_the_session_as_it_was(spark, odd_data):
+    before = spark.conf.getAll
+    jobs.stream_ingest_throughput(spark, odd_data)
+    assert spark.conf.getAll == before
+
+
 def test_continuous_refresh_follows_new_deliveries_until_it_is_stopped(spark, folder, output_dir):
     def wait_until(condition):
         deadline = time.monotonic() + 180
