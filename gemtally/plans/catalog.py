@@ -26,7 +26,7 @@ from gemtally.sources.warehouse import StoredTable
 class Restate(Enum):
     """How much of a derived table has to be computed again when some events change."""
 
-    WEEKS = "a row depends only on the events of its own week"
+    PERIODS = "a row depends only on the events of its own date"
     PLAYERS = "a row depends only on one player's input rows"
     SUMS = "every BIGINT column is a sum over players, and the other columns are the key"
     WHOLE = "the input is a summary, so the table is simply built again"
@@ -62,7 +62,7 @@ class DerivedTable(StoredTable):
 
 
 def event_table(name: str, kinds: tuple[EventKind, ...], columns: Iterable[str]) -> EventTable:
-    """A weekly partitioned table with these columns and those that deduplication needs."""
+    """A partitioned table with these columns and those that deduplication needs."""
     stored = tuple(dict.fromkeys(("event_id", "event_timestamp", *columns, *LINEAGE_COLUMNS)))
     label = ["event_kind STRING"] if len(kinds) > 1 else []
     schema = ", ".join(label + [f"{column} {FIELDS_BY_COLUMN[column].column_type}" for column in stored])
@@ -97,7 +97,7 @@ DROPS = DerivedTable(
     comes_grouped=True,
     inputs=(CHEST_CONTENTS,),
     build=silver.flatten_drops,
-    restate=Restate.WEEKS,
+    restate=Restate.PERIODS,
 )
 
 PLAYER_DAYS = DerivedTable(
@@ -110,7 +110,7 @@ PLAYER_DAYS = DerivedTable(
     partitioned=True,
     inputs=(ACTIVITY,),
     build=silver.player_days,
-    restate=Restate.WEEKS,
+    restate=Restate.PERIODS,
 )
 
 PROFILES = DerivedTable(
@@ -134,7 +134,7 @@ DAILY_REVENUE = DerivedTable(
     dated_by="activity_date",
     inputs=(PLAYER_DAYS,),
     build=gold.daily_revenue,
-    restate=Restate.WEEKS,
+    restate=Restate.PERIODS,
 )
 
 RETENTION_COUNTS = DerivedTable(
@@ -174,7 +174,7 @@ CARD_ECONOMY = DerivedTable(
     dated_by="activity_date",
     inputs=(CARD_UPGRADES, CARD_REQUESTS, DROPS),
     build=gold.card_economy,
-    restate=Restate.WEEKS,
+    restate=Restate.PERIODS,
 )
 
 # The same table for a job that has no other use for stored drops.
@@ -191,7 +191,7 @@ BUYER_DAYS = DerivedTable(
     partitioned=True,
     inputs=(SALES,),
     build=gold.buyer_days,
-    restate=Restate.WEEKS,
+    restate=Restate.PERIODS,
 )
 
 SEGMENT_SALES = DerivedTable(

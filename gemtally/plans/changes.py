@@ -14,7 +14,7 @@ from gemtally.sources.warehouse import StoredTable, Warehouse
 def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataFrame:
     """Apply raw deliveries, and count each table's rows before and after, and those added and removed.
 
-    Whole rows are compared, so a changed row counts as both added and removed. Only the weeks that the increment
+    Whole rows are compared, so a changed row counts as both added and removed. Only the periods that the increment
     rewrites have to be compared.
     """
     tables = [table for table in plan.tables if table.name in PUBLISHED]

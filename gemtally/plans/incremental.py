@@ -1,7 +1,7 @@
 """Bring stored tables up to date with new deliveries, with the same result as a rebuild.
 
 There are two steps, which may run at different intervals. ``merge_deliveries`` upserts into the event tables and
-notes the weeks that changed. ``restate`` then carries those weeks through the derived tables. No delivery is too
+notes the periods that changed. ``restate`` then carries those periods through the derived tables. No delivery is too
 late for either. Each step publishes one revision, so it can be interrupted anywhere and run again.
 """
 
@@ -18,10 +18,10 @@ from gemtally.operators.deliveries import latest_events
 from gemtally.operators.joins import fits_broadcast, having_keys, lacking_keys, same_keys
 from gemtally.plans.catalog import DerivedTable, EventTable, Plan, Restate
 from gemtally.plans.rebuild import build_missing, rebuild, stored_events, take_over
-from gemtally.plans.revision import Inspector, Revision, distinct_weeks
+from gemtally.plans.revision import Inspector, Revision, distinct_periods
 from gemtally.plans.tables import as_stored
 from gemtally.sources.scratch import checkpointed
-from gemtally.sources.warehouse import Warehouse, week_of
+from gemtally.sources.warehouse import Warehouse
 
 # Structs compare field by field with nulls lowest, so the greater one belongs to the newer delivery.
 _RECENCY = "struct(kafka_ingested_at, kafka_partition, kafka_offset)"
@@ -51,14 +51,14 @@ def merge_deliveries(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect:
     if not revision.changes:
         return
     with warehouse.lock:
-        for table, weeks in revision.changes.items():
+        for table, periods in revision.changes.items():
             for kind in table.events.kinds:
-                progress.stale_weeks[kind.name] = sorted({*progress.stale_weeks.get(kind.name, ()), *weeks})
+                progress.stale_periods[kind.name] = sorted({*progress.stale_periods.get(kind.name, ()), *periods})
         revision.publish()
 
 
 def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> None:
-    """Stage the weeks that gain a newer delivery, and the weeks that hold the deliveries which those replace."""
+    """Stage the periods that gain a newer delivery, and the periods that hold the deliveries which those replace."""
     warehouse = revision.warehouse
     arrivals = checkpointed(as_stored(table, latest_events(raw, table.events)))
     if arrivals.isEmpty():
@@ -66,21 +66,21 @@ def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> None
     keys = [column for column in ("event_id", "event_kind") if column in arrivals.columns]
     small = fits_broadcast(arrivals.selectExpr(*keys))
 
-    # A correction may move an event to any date, so its stored delivery is looked for in all weeks.
+    # A correction may move an event to any date, so its stored delivery is looked for in all periods.
     stored = warehouse.read(table).selectExpr(*keys, "event_timestamp", f"{_RECENCY} AS recency")
     rivals = having_keys(stored, arrivals.selectExpr(*keys), broadcast=small)
     winners = checkpointed(
-        rivals.selectExpr(*keys, "recency", f"{week_of('event_timestamp')} AS old_week")
+        rivals.selectExpr(*keys, "recency", f"{warehouse.period_of('event_timestamp')} AS old_period")
         .alias("rival")
         .join(arrivals.alias("arrival"), same_keys(keys, "rival", "arrival"), "right")
-        .where(f"old_week IS NULL OR {_RECENCY} > recency")
-        .selectExpr("arrival.*", "old_week")
+        .where(f"old_period IS NULL OR {_RECENCY} > recency")
+        .selectExpr("arrival.*", "old_period")
     )
-    weeks = distinct_weeks(winners, week_of("event_timestamp"), "old_week")
-    if weeks:
-        superseded = winners.where("old_week IS NOT NULL").selectExpr(*keys)
-        kept = lacking_keys(warehouse.read(table, weeks), superseded, broadcast=small)
-        revision.stage(table, kept.unionByName(winners.drop("old_week")), weeks)
+    periods = distinct_periods(winners, warehouse.period_of("event_timestamp"), "old_period")
+    if periods:
+        superseded = winners.where("old_period IS NOT NULL").selectExpr(*keys)
+        kept = lacking_keys(warehouse.read(table, periods), superseded, broadcast=small)
+        revision.stage(table, kept.unionByName(winners.drop("old_period")), periods)
 
 
 def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None) -> None:
@@ -94,11 +94,11 @@ def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None)
     # The lock is held throughout, so that no merge is published while the events are being read.
     with warehouse.lock:
         take_over(warehouse, plan)
-        if progress.stale_weeks:
+        if progress.stale_periods:
             patchable = [table for table in plan.derived if table.name in progress.in_step]
             restatement = _Restatement(Revision(warehouse, inspect), plan)
             run_together(warehouse.spark, restatement.stage, patchable, after=lambda table: table.inputs)
-            progress.in_step, progress.stale_weeks = [table.name for table in patchable], {}
+            progress.in_step, progress.stale_periods = [table.name for table in patchable], {}
             restatement.revision.publish()
         build_missing(warehouse, plan)
 
@@ -131,7 +131,7 @@ class _Restatement:
 
     def stage(self, table: DerivedTable) -> None:
         stage = {
-            Restate.WEEKS: self._stage_weeks,
+            Restate.PERIODS: self._stage_periods,
             Restate.PLAYERS: self._stage_players,
             Restate.SUMS: self._stage_sums,
             Restate.WHOLE: self._stage_whole,
@@ -142,17 +142,17 @@ class _Restatement:
             if not ids.isEmpty():
                 self._changed[table] = _ChangedPlayers(ids, fits_broadcast(ids))
 
-    def _stage_weeks(self, table: DerivedTable) -> None:
-        stale = self._warehouse.progress.stale_weeks
-        weeks = sorted({week for kind in table.events.kinds for week in stale.get(kind.name, ())})
-        if weeks:
+    def _stage_periods(self, table: DerivedTable) -> None:
+        stale = self._warehouse.progress.stale_periods
+        periods = sorted({period for kind in table.events.kinds for period in stale.get(kind.name, ())})
+        if periods:
             inputs = [
-                stored_events(self._warehouse, self._plan, source, weeks)
+                stored_events(self._warehouse, self._plan, source, periods)
                 if isinstance(source, Events)
-                else self.revision.revised(source, weeks)
+                else self.revision.revised(source, periods)
                 for source in table.inputs
             ]
-            self.revision.stage(table, table.build(*inputs), weeks)
+            self.revision.stage(table, table.build(*inputs), periods)
 
     def _stage_players(self, table: DerivedTable) -> None:
         (source,) = table.inputs

@@ -12,7 +12,7 @@ from gemtally.model import Events
 from gemtally.operators.deliveries import latest_events
 from gemtally.plans.catalog import DerivedTable, EventTable, Plan
 from gemtally.plans.tables import as_stored, holding, select_events
-from gemtally.sources.warehouse import StoredTable, Warehouse, grouped_by_week
+from gemtally.sources.warehouse import StoredTable, Warehouse
 
 # The column of each published table whose sum is reported beside its row count.
 CONTROL_COLUMNS = {
@@ -81,7 +81,7 @@ def rebuild_alone(warehouse: Warehouse, table: EventTable | DerivedTable, raw: D
         if isinstance(source, DerivedTable):
             return source.build(*map(derive, source.inputs))
         events = latest_events(raw, source)
-        return grouped_by_week(events, "event_timestamp") if table.comes_grouped else events
+        return warehouse.grouped_by_period(events, "event_timestamp") if table.comes_grouped else events
 
     warehouse.finish_publishing()
     _withdraw(warehouse, [table], still_in_step=[])
@@ -103,10 +103,10 @@ def control_totals(warehouse: Warehouse, plan: Plan) -> DataFrame:
     )
 
 
-def stored_events(warehouse: Warehouse, plan: Plan, wanted: Events, weeks: Sequence[str] | None = None) -> DataFrame:
-    """Answer a request from the plan's stored event tables, for all weeks or some."""
+def stored_events(warehouse: Warehouse, plan: Plan, wanted: Events, periods: Sequence[str] | None = None) -> DataFrame:
+    """Answer a request from the plan's stored event tables, for all periods or some."""
     tables = holding(plan.event_tables, wanted)
-    return select_events(wanted, ((table.events, warehouse.read(table, weeks)) for table in tables))
+    return select_events(wanted, ((table.events, warehouse.read(table, periods)) for table in tables))
 
 
 def _stored_inputs(plan: Plan, table: EventTable | DerivedTable) -> list[StoredTable]:
@@ -130,7 +130,7 @@ def _withdraw(warehouse: Warehouse, tables: Sequence[StoredTable], still_in_step
     with warehouse.lock:
         replaced = [table.name for table in tables if warehouse.has(table)]
         if not still_in_step:
-            progress.stale_weeks = {}
+            progress.stale_periods = {}
         if replaced or progress.in_step != still_in_step:
             progress.half_rebuilt += replaced
             progress.complete = [name for name in progress.complete if name not in replaced]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gemtally.functions.sql import named
 from gemtally.operators.joins import fits_broadcast, lacking_keys
 from gemtally.sources.scratch import checkpointed
-from gemtally.sources.warehouse import StoredTable, Warehouse, week_of
+from gemtally.sources.warehouse import StoredTable, Warehouse
 
 # Called with a revision and each table that it has just staged.
 Inspector = Callable[["Revision", StoredTable], None]
@@ -23,25 +23,25 @@ class Revision:
         self._inspect = inspect
         self.changes: dict[StoredTable, list[str] | None] = {}
 
-    def stage(self, table: StoredTable, rows: DataFrame, weeks: Sequence[str] | None = None) -> None:
-        """Write the rows that will replace some weeks of a table, or all of it."""
-        if weeks is not None and not table.partitioned:
-            rows, weeks = self.warehouse.read_except(table, weeks).unionByName(rows).hint("rebalance"), None
+    def stage(self, table: StoredTable, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
+        """Write the rows that will replace some periods of a table, or all of it."""
+        if periods is not None and not table.partitioned:
+            rows, periods = self.warehouse.read_except(table, periods).unionByName(rows).hint("rebalance"), None
         self.warehouse.write(table, rows, staged=True)
-        self.changes[table] = None if weeks is None else sorted(weeks)
+        self.changes[table] = None if periods is None else sorted(periods)
         if self._inspect:
             self._inspect(self, table)
 
-    def revised(self, table: StoredTable, weeks: Sequence[str] | None = None) -> DataFrame:
-        """A table, or some weeks of it, as it will be once the revision is published."""
+    def revised(self, table: StoredTable, periods: Sequence[str] | None = None) -> DataFrame:
+        """A table, or some periods of it, as it will be once the revision is published."""
         if table not in self.changes:
-            return self.warehouse.read(table, weeks)
-        staged, replaced = self.warehouse.read(table, weeks, staged=True), self.changes[table]
+            return self.warehouse.read(table, periods)
+        staged, replaced = self.warehouse.read(table, periods, staged=True), self.changes[table]
         if replaced is None:
             return staged
-        if weeks is None:
+        if periods is None:
             return staged.unionByName(self.warehouse.read_except(table, replaced))
-        untouched = set(weeks).difference(replaced)
+        untouched = set(periods).difference(replaced)
         return staged.unionByName(self.warehouse.read(table, untouched)) if untouched else staged
 
     def difference(self, table: StoredTable) -> DataFrame:
@@ -55,10 +55,19 @@ class Revision:
         self.warehouse.publish(self.changes)
 
 
-def distinct_weeks(rows: DataFrame, *weeks: str) -> list[str]:
-    """The non-null values of some week expressions; the calendar bounds their number."""
-    found = rows.selectExpr(f"explode(array({', '.join(weeks)})) AS week").where("week IS NOT NULL").distinct()
-    return sorted(row.week.isoformat() for row in found.collect())
+def read_published(warehouse: Warehouse, table: StoredTable) -> DataFrame:
+    """A table as last published, also while that revision is still being copied in or after its writer has crashed."""
+    revision = Revision(warehouse)
+    for change in warehouse.progress.unpublished:
+        if change["name"] == table.name:
+            revision.changes[table] = change["periods"]
+    return revision.revised(table)
+
+
+def distinct_periods(rows: DataFrame, *periods: str) -> list[str]:
+    """The non-null values of some period expressions; the calendar bounds their number."""
+    found = rows.selectExpr(f"explode(array({', '.join(periods)})) AS period").where("period IS NOT NULL").distinct()
+    return sorted(row.period.isoformat() for row in found.collect())
 
 
 def upsert(warehouse: Warehouse, table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -70,10 +79,10 @@ def upsert(warehouse: Warehouse, table: StoredTable, rows: DataFrame, keys: Sequ
         warehouse.save_progress()
         return
     rows = checkpointed(rows)
-    weeks = distinct_weeks(rows, week_of(table.dated_by))
-    if weeks:
+    periods = distinct_periods(rows, warehouse.period_of(table.dated_by))
+    if periods:
         replaced = rows.selectExpr(*keys)
-        kept = lacking_keys(warehouse.read(table, weeks), replaced, broadcast=fits_broadcast(replaced))
+        kept = lacking_keys(warehouse.read(table, periods), replaced, broadcast=fits_broadcast(replaced))
         revision = Revision(warehouse)
-        revision.stage(table, kept.unionByName(rows), weeks)
+        revision.stage(table, kept.unionByName(rows), periods)
         revision.publish()

@@ -10,6 +10,7 @@ from gemtally.functions.sql import one_of, union_all
 from gemtally.model import FIELDS_BY_COLUMN, EventKind, Events
 from gemtally.operators.deliveries import latest_events, typed_deliveries
 from gemtally.plans.catalog import SILVER_EVENTS, DerivedTable, EventTable
+from gemtally.plans.revision import read_published
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
@@ -67,7 +68,7 @@ class Tables:
         if isinstance(source, Events):
             return self._events(source)
         if self._warehouse.has(source):
-            return self._warehouse.read(source)
+            return read_published(self._warehouse, source)
         if isinstance(source, EventTable):
             return as_stored(source, self._events(source.events))
         if source in self._pinned:
@@ -94,5 +95,5 @@ class Tables:
             return select_events(wanted, [self._pinned_events])
         if self._has_events(wanted):
             silver = [SILVER_EVENTS[kind] for kind in wanted.kinds]
-            return select_events(wanted, ((table.events, self._warehouse.read(table)) for table in silver))
+            return select_events(wanted, ((table.events, self.read(table)) for table in silver))
         return latest_events(self.inputs.raw(wanted.kinds), wanted)

@@ -8,10 +8,10 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from gemtally.functions.sql import over, quoted
+from gemtally.functions.times import EVENT_DATE
 from gemtally.model import CHESTS, FIELDS_BY_COLUMN, KINDS, PURCHASES, TRADES, UPGRADES, EventKind, Events, FieldType
 from gemtally.operators.sequences import top_ranked
 from gemtally.plans.catalog import DerivedTable, Restate
-from gemtally.sources.warehouse import week_of
 
 FEED_LENGTH = 50
 
@@ -60,19 +60,19 @@ def _sentence(template: str) -> str:
     return f"concat({', '.join(parts)})"
 
 
-def _newest_of_each_week(events: DataFrame) -> DataFrame:
-    place = f"row_number() {over([week_of('event_timestamp')], _NEWEST_FIRST)} AS place"
+def _newest_of_each_date(events: DataFrame) -> DataFrame:
+    place = f"row_number() {over([EVENT_DATE], _NEWEST_FIRST)} AS place"
     return event_summaries(events).selectExpr("*", place).where(f"place <= {FEED_LENGTH}").drop("place")
 
 
-# With each week's newest events in reserve, a stored feed is refilled without reading the weeks that did not change.
+# With each date's newest events in reserve, a stored feed is refilled without reading the dates that did not change.
 _FEED_RESERVE = DerivedTable(
     name="state_feed_reserve",
     schema=_SUMMARY_SCHEMA,
     dated_by="event_timestamp",
     inputs=(feed_events(),),
-    build=_newest_of_each_week,
-    restate=Restate.WEEKS,
+    build=_newest_of_each_date,
+    restate=Restate.PERIODS,
 )
 
 LIVE_FEED = DerivedTable(

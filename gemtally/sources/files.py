@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+import json
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
+# How Hadoop's file systems report a file that is being written while it is read.
+_PARTLY_WRITTEN = ("ChecksumException", "EOFException", "FileNotFoundException")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -45,29 +48,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file, or None if there is no such file."""
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The JSON object in a small file, or None if the file is absent or only partly written."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        with closing(file_system.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _PARTLY_WRITTEN:
+            return None
+        raise
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file under another name and rename it, so that nobody reads half of it."""
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a JSON object to a small file."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
-    overwrite = spark.sparkContext._gateway.new_array(option, 1)
-    overwrite[0] = option.OVERWRITE
-    contexts = _java_class(spark, "org.apache.hadoop.fs.FileContext")
-    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, overwrite)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(json.dumps(note, indent=1).encode())

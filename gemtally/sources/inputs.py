@@ -14,7 +14,7 @@ from gemtally.sources.schemas import SCHEMAS
 MAX_LOOKUP_BYTES = 8 * 2**20
 
 # The file in which a warehouse names the folder that feeds it.
-_SOURCE_FILE = "source.txt"
+_SOURCE_FILE = "source.json"
 
 
 class Inputs:
@@ -27,18 +27,18 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         warehouses = []
-        while folder not in warehouses and (source := files.read_text(spark, f"{folder}/{_SOURCE_FILE}")):
+        while folder not in warehouses and (note := files.read_note(spark, f"{folder}/{_SOURCE_FILE}")):
             warehouses.append(folder)
-            folder = source
+            folder = note["folder"]
         self.data_dir = folder
         self.landing_roots = [root for root in dict.fromkeys([*warehouses, folder]) if landing.exists(spark, root)]
 
     @classmethod
     def feeding(cls, spark: SparkSession, source: str, root: str) -> Inputs:
         """Note that the warehouse at ``root`` is fed from ``source``, and return all of its inputs."""
-        source, note = files.absolute(spark, source), f"{root}/{_SOURCE_FILE}"
-        if source not in (files.absolute(spark, root), files.read_text(spark, note)):
-            files.write_text(spark, note, source)
+        path, note = f"{root}/{_SOURCE_FILE}", {"folder": files.absolute(spark, source)}
+        if note["folder"] != files.absolute(spark, root) and note != files.read_note(spark, path):
+            files.write_note(spark, path, note)
         return cls(spark, root)
 
     def read(self, name: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Derived tables as plain Parquet folders, ``ROOT/LAYER/NAME``, written by one job at a time.
 
-Tables that grow with the events are partitioned by week, so that a change rewrites only the weeks it touches.
-Parquet has no transactions, so a change is first written beside the tables and noted in ``ROOT/progress.json``,
-and only then copied over them. A copy that is interrupted is finished by the next writer.
+Tables that grow with the events are partitioned by period of event time, so that a change rewrites only the periods
+it touches. Parquet has no transactions, so a change is first written beside the tables and noted in a small progress
+file, and only then copied over them. A copy that is interrupted is finished by the next writer.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from threading import RLock
@@ -20,24 +19,12 @@ from gemtally.functions.times import date_of, monday_of
 from gemtally.sources import files
 from gemtally.sources.scratch import output_folder
 
+# The session setting that gives a new warehouse its period. Shorter ones mean smaller rewrites but more files.
+PERIOD_SETTING = "spark.gemtally.partitionPeriod"
+_PERIOD_STARTS = {"day": date_of, "week": monday_of}
 
-def week_of(time: str) -> str:
-    """The weekly partition of a time or date: its Monday.
-
-    Undated rows share the partition 0001-01-01 with those outside this century, so that clients with broken clocks
-    cannot scatter a table over thousands of years.
-    """
-    return f"IF(year({date_of(time)}) DIV 100 = 20, {monday_of(time)}, DATE '0001-01-01')"
-
-
-def _in_weeks(weeks: Collection[str]) -> str:
-    mondays = ", ".join(f"DATE '{week}'" for week in sorted(weeks))
-    return f"week IN ({mondays})" if weeks else "false"
-
-
-def grouped_by_week(rows: DataFrame, time: str) -> DataFrame:
-    """The rows shuffled so that a small week lies in one task and a large week is split over many."""
-    return rows.selectExpr("*", f"{week_of(time)} AS week").hint("rebalance", "week").drop("week")
+# Written in turn, because not every file system can replace a file in one step.
+_PROGRESS_FILES = ("progress-even.json", "progress-odd.json")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -46,10 +33,10 @@ class StoredTable:
 
     name: str
     schema: str
-    # The time or date column that puts a row in a week, and whether each week has its own folder.
+    # The time or date column that puts a row in a period, and whether each period has its own folder.
     dated_by: str | None = None
     partitioned: bool = False
-    # Whether the rows come grouped by week already, so that writing them needs no shuffle.
+    # Whether the rows come grouped by period already, so that writing them needs no shuffle.
     comes_grouped: bool = False
 
     @property
@@ -62,14 +49,16 @@ class StoredTable:
 class Progress:
     """What a warehouse remembers between runs."""
 
+    period: str
+    saves: int = 0
     # Where it keeps its events: 'silver', or the name of a narrower table.
     events_in: str | None = None
     # The tables that are fully written, and those that were until an unfinished rebuild began.
     complete: list[str] = field(default_factory=list)
     half_rebuilt: list[str] = field(default_factory=list)
-    # The derived tables that match the stored events, except in the stale weeks of each kind of event.
+    # The derived tables that match the stored events, except in the stale periods of each kind of event.
     in_step: list[str] = field(default_factory=list)
-    stale_weeks: dict[str, list[str]] = field(default_factory=dict)
+    stale_periods: dict[str, list[str]] = field(default_factory=dict)
     # Staged changes that have yet to be copied over their tables.
     unpublished: list[dict] = field(default_factory=list)
 
@@ -80,42 +69,62 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = output_folder(spark, root)
-        saved = files.read_text(spark, f"{self.root}/progress.json")
-        self.progress = Progress(**json.loads(saved)) if saved else Progress()
+        notes = [files.read_note(spark, f"{self.root}/{name}") for name in _PROGRESS_FILES]
+        saved = [Progress(**note) for note in notes if note]
+        fresh = Progress(period=spark.conf.get(PERIOD_SETTING, "week"))
+        self.progress = max(saved, key=lambda progress: progress.saves, default=fresh)
+        if self.progress.period not in _PERIOD_STARTS:
+            raise ValueError(f"{PERIOD_SETTING} must be {' or '.join(_PERIOD_STARTS)}.")
         # Threads may write and stage different tables side by side, but hold this to change ``progress`` or publish.
         self.lock = RLock()
 
     def save_progress(self) -> None:
-        """Store ``progress`` in one step."""
-        files.write_text(self.spark, f"{self.root}/progress.json", json.dumps(asdict(self.progress), indent=1))
+        """Store ``progress``. If this is cut short, the previous save still holds."""
+        note = asdict(self.progress) | {"saves": self.progress.saves + 1}
+        files.write_note(self.spark, f"{self.root}/{_PROGRESS_FILES[note['saves'] % 2]}", note)
+        self.progress.saves += 1
 
     def path(self, table: StoredTable, staged: bool = False) -> str:
         """The folder of a table, or of its staged rows."""
         return f"{self.root}/{'staging' if staged else table.layer}/{table.name}"
 
+    def period_of(self, time: str) -> str:
+        """The partition of a time or date: the first date of its period.
+
+        Undated rows share the partition 0001-01-01 with those outside this century, so that clients with broken
+        clocks cannot scatter a table over thousands of years.
+        """
+        start = _PERIOD_STARTS[self.progress.period](time)
+        return f"IF(year({date_of(time)}) DIV 100 = 20, {start}, DATE '0001-01-01')"
+
+    def grouped_by_period(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows shuffled so that a small period lies in one task and a large one is split over many."""
+        return rows.selectExpr("*", f"{self.period_of(time)} AS period").hint("rebalance", "period").drop("period")
+
     def has(self, *tables: StoredTable) -> bool:
         """Whether these tables are fully written."""
         return all(table.name in self.progress.complete for table in tables)
 
-    def read(self, table: StoredTable, weeks: Collection[str] | None = None, staged: bool = False) -> DataFrame:
-        """A table's rows: all of them, or those of some weeks, named by their Mondays in ISO format."""
-        return self._scan(table, staged, None if weeks is None else _in_weeks(weeks))
+    def read(self, table: StoredTable, periods: Collection[str] | None = None, staged: bool = False) -> DataFrame:
+        """A table's rows: all of them, or those of some periods, named by their first dates in ISO format."""
+        return self._scan(table, staged, None if periods is None else _in_periods(periods))
 
-    def read_except(self, table: StoredTable, weeks: Collection[str]) -> DataFrame:
-        """A table's rows outside some weeks."""
-        return self._scan(table, False, f"NOT {_in_weeks(weeks)}")
+    def read_except(self, table: StoredTable, periods: Collection[str]) -> DataFrame:
+        """A table's rows outside some periods."""
+        return self._scan(table, False, f"NOT {_in_periods(periods)}")
 
     def write(self, table: StoredTable, rows: DataFrame, staged: bool = False) -> None:
         """Replace all rows of a table, or all of its staged rows."""
         if table.partitioned:
-            grouped = rows if table.comes_grouped else grouped_by_week(rows, table.dated_by)
-            rows = grouped.selectExpr("*", f"{week_of(table.dated_by)} AS week")
-        rows.write.parquet(self.path(table, staged), "overwrite", partitionBy="week" if table.partitioned else None)
+            grouped = rows if table.comes_grouped else self.grouped_by_period(rows, table.dated_by)
+            rows = grouped.selectExpr("*", f"{self.period_of(table.dated_by)} AS period")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(table, staged), "overwrite", partitionBy="period" if table.partitioned else None)
 
     def publish(self, changes: dict[StoredTable, list[str] | None]) -> None:
-        """Save ``progress`` and put staged rows in place of the given weeks of each table (None: all its rows)."""
+        """Save ``progress`` and put staged rows in place of the given periods of each table (None: all its rows)."""
         self.progress.unpublished += [
-            {"name": table.name, "schema": table.schema, "weeks": weeks} for table, weeks in changes.items()
+            {"name": table.name, "schema": table.schema, "periods": periods} for table, periods in changes.items()
         ]
         self.save_progress()
         self.finish_publishing()
@@ -127,21 +136,26 @@ class Warehouse:
             self.progress.unpublished = []
             self.save_progress()
 
-    def _scan(self, table: StoredTable, staged: bool, week_filter: str | None) -> DataFrame:
-        schema = f"{table.schema}, week DATE" if table.partitioned else table.schema
+    def _scan(self, table: StoredTable, staged: bool, period_filter: str | None) -> DataFrame:
+        schema = f"{table.schema}, period DATE" if table.partitioned else table.schema
         rows = self.spark.read.schema(schema).parquet(self.path(table, staged))
-        if week_filter and not table.partitioned:
-            rows = rows.selectExpr("*", f"{week_of(table.dated_by)} AS week")
-        return (rows.where(week_filter) if week_filter else rows).drop("week")
+        if period_filter and not table.partitioned:
+            rows = rows.selectExpr("*", f"{self.period_of(table.dated_by)} AS period")
+        return (rows.where(period_filter) if period_filter else rows).drop("period")
 
-    def _copy_staged(self, name: str, schema: str, weeks: list[str] | None) -> None:
+    def _copy_staged(self, name: str, schema: str, periods: list[str] | None) -> None:
         table = StoredTable(name=name, schema=schema)
-        if weeks is None:
+        if periods is None:
             self.write(table, self.read(table, staged=True))
             return
         source, target = self.path(table, staged=True), self.path(table)
-        rows = self.spark.read.schema(f"{schema}, week DATE").parquet(source)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitionBy="week")
-        # A dynamic overwrite skips the weeks that have lost all their rows.
-        for emptied in {f"week={week}" for week in weeks}.difference(files.child_names(self.spark, source)):
+        rows = self.spark.read.schema(f"{schema}, period DATE").parquet(source)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitionBy="period")
+        # A dynamic overwrite skips the periods that have lost all their rows.
+        for emptied in {f"period={period}" for period in periods}.difference(files.child_names(self.spark, source)):
             no_rows(self.spark, schema).write.parquet(f"{target}/{emptied}", "overwrite")
+
+
+def _in_periods(periods: Collection[str]) -> str:
+    starts = ", ".join(f"DATE '{period}'" for period in sorted(periods))
+    return f"period IN ({starts})" if periods else "false"

@@ -111,7 +111,7 @@ def publish_events(
         messages.outgoing_messages(tables.events([kind], *kind.columns), kind, registry) for kind in KINDS
     )
     path = f"{output_folder(spark, output_dir)}/outbox"
-    outgoing.write.parquet(path, "overwrite", partitionBy="outcome")
+    outgoing.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="outcome")
     outbox = spark.read.schema(messages.OUTBOX_SCHEMA).parquet(path)
     if kafka_servers:
         accepted = outbox.where("outcome = 'accepted'").select("topic", "key", "value")

@@ -68,4 +68,4 @@ def test_lookups_are_broadcast_only_while_their_files_are_small(spark, odd_data,
 def test_reading_some_weeks_prunes_the_others(spark, odd_data, output_dir):
     JOBS["silver_chest_openings"](spark, odd_data, output_dir)
     week = Warehouse(spark, output_dir).read(catalog.SILVER_EVENTS[CHESTS], ["2025-02-10"])
-    assert re.search(r"PartitionFilters: \[.*week#\d+ = 2025-02-10", plan_of(week))
+    assert re.search(r"PartitionFilters: \[.*period#\d+ = 2025-02-10", plan_of(week))

@@ -1,5 +1,7 @@
 """Rebuilds and increments: the tables always end up as a rebuild would leave them, whatever happens on the way."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -10,8 +12,8 @@ from gemtally.plans.incremental import apply_increment
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
 from gemtally.sources.inputs import Inputs
-from gemtally.sources.warehouse import Warehouse
-from tests.comparing import assert_tables_match_sql, rows_of, table_files
+from gemtally.sources.warehouse import PERIOD_SETTING, Warehouse
+from tests.comparing import assert_matches_sql, assert_tables_match_sql, rows_of, table_files
 from tests.games import event, odd_deliveries
 
 SPENDING_PLAN = catalog.silver_plan([catalog.SPENDING])
@@ -34,7 +36,7 @@ def test_corrections_take_back_everything_and_touch_only_their_weeks(spark, fold
     folder.deliver(*(event(kind, "stays", "bystander", "2025-01-07") for kind in kinds))
     folder.deliver(*(event(kind, "moves", "wrong", "2025-01-14", usd_price=900.0) for kind in kinds))
     apply_all(spark, folder, output_dir)
-    untouched = {path for path in table_files(output_dir) if "week=2025-01-06" in path}
+    untouched = {path for path in table_files(output_dir) if "period=2025-01-06" in path}
 
     folder.deliver(*(event(kind, "moves", "right", "2025-01-21", sent="2025-02-01") for kind in kinds))
     apply_all(spark, folder, output_dir)
@@ -78,7 +80,33 @@ def test_interrupted_increment_can_be_applied_again(spark, folder, output_dir, m
     assert_tables_match_sql(spark, output_dir, SPENDING_TABLES, folder.path)
 
 
-def test_rebuild_leaves_nothing_of_an_earlier_version(spark, odd_data, folder, output_dir):
+def test_readers_see_a_published_change_whole_before_it_is_copied_in(spark, folder, output_dir, monkeypatch):
+    plan = catalog.silver_plan([catalog.SILVER_EVENTS[PURCHASES]])
+    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"), event(PURCHASES, "b", "q", "2025-01-14"))
+    apply_all(spark, folder, output_dir, plan)
+    folder.deliver(event(PURCHASES, "b", "p", "2025-01-21"))
+    monkeypatch.setattr(Warehouse, "finish_publishing", lambda _: None)
+    apply_all(spark, folder, output_dir, plan)
+    assert_matches_sql(Tables(spark, output_dir).read(*plan.tables), "silver_gem_purchases", folder.path)
+
+
+def test_warehouse_keeps_the_period_that_it_was_created_with(spark, folder, output_dir):
+    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"), event(PURCHASES, "b", "q", "2025-01-08"))
+    spark.conf.set(PERIOD_SETTING, "day")
+    try:
+        apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    finally:
+        spark.conf.unset(PERIOD_SETTING)
+    untouched = {path for path in table_files(output_dir) if "period=2025-01-07" in path}
+
+    folder.deliver(event(PURCHASES, "b", "p", "2025-01-09"))
+    apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    assert_tables_match_sql(spark, output_dir, SPENDING_TABLES, folder.path)
+    assert untouched and untouched <= table_files(output_dir)
+
+
+def test_rebuild_leaves_nothing_of_an_earlier_version(spark, odd_data, folder, output_dir, set_option):
+    set_option("spark.sql.sources.partitionOverwriteMode", "dynamic")
     jobs.refresh_all_tables(spark, odd_data, output_dir)
     folder.deliver(event(PURCHASES, "only", "p", "2026-01-01"))
     jobs.refresh_all_tables(spark, folder.path, output_dir)
@@ -123,3 +151,15 @@ def test_jobs_that_keep_different_events_cannot_share_a_folder(spark, folder, ou
     jobs.silver_gem_purchases(spark, folder.path, output_dir)
     with pytest.raises(ValueError, match="its own folder"):
         apply_all(spark, folder, output_dir, catalog.lean_plan(catalog.SPENDING))
+
+
+def test_progress_that_is_saved_halfway_leaves_the_previous_save(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    for name in ("first", "second", "third"):
+        warehouse.progress.complete.append(name)
+        warehouse.save_progress()
+    assert Warehouse(spark, output_dir).progress.complete == ["first", "second", "third"]
+
+    (newest,) = [path for path in Path(output_dir).glob("progress*") if "third" in path.read_text()]
+    newest.write_text(newest.read_text()[:40])
+    assert Warehouse(spark, output_dir).progress.complete == ["first", "second"]
