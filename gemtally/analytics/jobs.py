@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.analytics import cards, engagement, market, network, sketches, spending
-from gemtally.model import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES
+from gemtally.model import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES, Events
 from gemtally.plans import catalog
 from gemtally.plans.tables import Tables
 from gemtally.sources.warehouse import Warehouse
@@ -88,7 +88,7 @@ def player_card_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     upgrades = tables.events([UPGRADES], "player_id", "card_id", "cards_consumed", "new_level")
     trades = tables.events([TRADES], "player_id", "counterparty_player_id", *market.SWAP_COLUMNS)
-    return cards.card_ledger(tables.read(catalog.DROPS), upgrades, trades)
+    return cards.card_ledger(tables.drops("player_id", "card_id", "quantity"), upgrades, trades)
 
 
 def upgrade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,8 @@ def upgrade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legendary_dry_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each player's bad luck: runs of chests opened without a legendary card."""
-    return cards.dry_streaks(Tables(spark, data_dir).events([CHESTS], "event_id", *_WHO_AND_WHEN, "cards_received_raw"))
+    chests = Events((CHESTS,), ("event_id", *_WHO_AND_WHEN, "cards_received_raw"), drop_fields=("card_rarity",))
+    return cards.dry_streaks(Tables(spark, data_dir).read(chests))
 
 
 def card_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

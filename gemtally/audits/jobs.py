@@ -46,16 +46,15 @@ def audit_package_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chest_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find chests whose number of drops, gold, quantities or legendary flag break the game's rules."""
     tables = Tables(spark, data_dir)
-    chests = tables.events(
-        [CHESTS], "event_id", "chest_type", "cards_received_raw", "gold_received", "contained_legendary"
-    )
+    columns = ("event_id", "chest_type", "cards_received_raw", "gold_received", "contained_legendary")
+    chests = tables.read(Events((CHESTS,), columns, drop_fields=("card_rarity", "quantity")))
     return rules.chest_content_findings(chests, tables.inputs.lookup("chest_rules"))
 
 
 def audit_drop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the rarities that each chest type really drops with its published drop rates."""
     tables = Tables(spark, data_dir)
-    return rules.drop_rate_comparison(tables.read(catalog.DROPS), tables.inputs.read("drop_rates"))
+    return rules.drop_rate_comparison(tables.drops("chest_type", "card_rarity"), tables.inputs.read("drop_rates"))
 
 
 def audit_card_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def audit_card_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = tables.events(
         [TRADES], "event_id", "offered_card_id", "offered_card_rarity", "requested_card_id", "requested_card_rarity"
     )
-    drops = tables.read(catalog.DROPS)
+    drops = tables.drops("event_id", "card_id", "card_rarity")
     return rules.card_catalog_findings(upgrades, drops, trades, tables.inputs.lookup("card_catalog"))
 
 
@@ -90,7 +89,8 @@ def audit_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_drop_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, week by week, whether each chest type's drops differ from its published odds by more than chance."""
     tables = Tables(spark, data_dir)
-    return trends.drop_rate_fit(tables.read(catalog.DROPS), tables.inputs.read("drop_rates"))
+    drops = tables.drops("event_timestamp", "chest_type", "card_rarity")
+    return trends.drop_rate_fit(drops, tables.inputs.read("drop_rates"))
 
 
 def enum_mix_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from these declarations, so a new field is added here and nowhere else.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
 
@@ -193,3 +193,9 @@ class Events:
 
     kinds: tuple[EventKind, ...]
     columns: tuple[str, ...]
+    # Of each drop in ``cards_received_raw``, the answer has at least these fields.
+    drop_fields: tuple[str, ...] = tuple(field.name for field in DROP)
+
+    def including(self, *columns: str) -> Events:
+        """The same request with some more columns."""
+        return replace(self, columns=tuple(dict.fromkeys(self.columns + columns)))

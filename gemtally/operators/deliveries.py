@@ -7,6 +7,7 @@ delivered many times, and a later delivery may correct an earlier one.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,10 @@ def read_json(rows: DataFrame, documents: Mapping[str, Sequence[Field]], keep: S
 
 def typed_deliveries(raw: DataFrame, wanted: Events) -> DataFrame:
     """Every delivery of the wanted kinds, repeats and superseded ones included, with the wanted columns."""
-    fields = [FIELDS_BY_COLUMN[column] for column in wanted.columns]
+    fields = [
+        replace(field, items=tuple(item for item in field.items if item.name in wanted.drop_fields))
+        for field in (FIELDS_BY_COLUMN[column] for column in wanted.columns)
+    ]
     documents = {
         "record_content": [field for field in fields if field not in LINEAGE],
         "record_metadata": [field for field in fields if field in LINEAGE],
@@ -60,10 +64,9 @@ def keep_latest(deliveries: DataFrame) -> DataFrame:
 def latest_events(raw: DataFrame, wanted: Events) -> DataFrame:
     """The wanted columns of the newest delivery of each event."""
     if set(wanted.columns) <= {"event_id"}:
-        events = typed_deliveries(raw, Events(wanted.kinds, ("event_id",))).distinct()
+        events = typed_deliveries(raw, wanted.including("event_id")).distinct()
     else:
-        columns = tuple(dict.fromkeys(("event_id", *wanted.columns, *LINEAGE_COLUMNS)))
-        events = keep_latest(typed_deliveries(raw, Events(wanted.kinds, columns)))
+        events = keep_latest(typed_deliveries(raw, wanted.including("event_id", *LINEAGE_COLUMNS)))
     return events.selectExpr("event_kind", *wanted.columns)
 
 

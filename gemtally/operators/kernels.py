@@ -30,6 +30,12 @@ def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with only one of any equal rows."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def local_roots(edges: pa.Table) -> pa.RecordBatch:
     """For each vertex of these edges, the ``root``: the vertex of lowest priority that they connect it to.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -82,6 +82,7 @@ ACTIVITY = Events(KINDS, ("player_id", "event_timestamp", "usd_price"))
 SALES = Events((PURCHASES,), (*ACTIVITY.columns, "gem_amount", "is_first_purchase", "promotion_id"))
 CARD_UPGRADES = Events((UPGRADES,), ("event_timestamp", "card_id", "card_rarity", "gold_cost", "new_level"))
 CARD_REQUESTS = Events((TRADES,), ("event_timestamp", "requested_card_id", "trade_status"))
+CARD_SUPPLY = Events((CHESTS,), ("event_timestamp", "cards_received_raw"), drop_fields=("card_id", "quantity"))
 CHEST_CONTENTS = Events(
     (CHESTS,), ("event_id", "event_timestamp", "player_id", "chest_type", "chest_source", "cards_received_raw")
 )
@@ -172,18 +173,11 @@ CARD_ECONOMY = DerivedTable(
         "demand_supply_ratio DOUBLE"
     ),
     dated_by="activity_date",
-    inputs=(CARD_UPGRADES, CARD_REQUESTS, DROPS),
+    inputs=(CARD_UPGRADES, CARD_REQUESTS, CARD_SUPPLY),
     build=gold.card_economy,
     restate=Restate.PERIODS,
 )
 
-# The same table for a job that has no other use for stored drops.
-CARD_ECONOMY_FROM_CHESTS = replace(
-    CARD_ECONOMY,
-    inputs=(CARD_UPGRADES, CARD_REQUESTS, Events((CHESTS,), ("event_timestamp", "cards_received_raw"))),
-    build=lambda upgrades, trades, chests: gold.card_economy(upgrades, trades, silver.flatten_drops(chests)),
-)
-
 BUYER_DAYS = DerivedTable(
     name="state_buyer_days",
     schema=f"player_id STRING, purchase_date DATE, {_counts(gold.SALES_COLUMNS)}",

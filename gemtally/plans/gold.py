@@ -10,6 +10,7 @@ from gemtally.functions.money import PRICE_CENTS, cents, dollars, rounded_ratio,
 from gemtally.functions.sql import named, over, total
 from gemtally.functions.times import EVENT_DATE, days_between
 from gemtally.operators.quantiles import twice_median, with_ranks
+from gemtally.plans.silver import flatten_drops
 
 RETENTION_DAYS = (1, 7, 10, 30)
 
@@ -103,19 +104,20 @@ def trade_demand(trades: DataFrame) -> DataFrame:
     )
 
 
-def chest_supply(drops: DataFrame) -> DataFrame:
+def chest_supply(chests: DataFrame) -> DataFrame:
     """Copies dropped from chests per card and date."""
+    drops = flatten_drops(chests)
     return drops.groupBy("card_id", *named(activity_date=EVENT_DATE)).agg(*named(chest_supply="sum(quantity)"))
 
 
-def card_economy(upgrades: DataFrame, trades: DataFrame, drops: DataFrame) -> DataFrame:
+def card_economy(upgrades: DataFrame, trades: DataFrame, chests: DataFrame) -> DataFrame:
     """Each card's daily demand against its supply.
 
     The rarity comes from upgrades only, so a card upgraded under two rarities on one day has two rows with the
     same trade and supply figures. Groups with a null card or date match nothing and stay rows of their own.
     """
     card_day = ["card_id", "activity_date"]
-    market = trade_demand(trades).join(chest_supply(drops), card_day, "full")
+    market = trade_demand(trades).join(chest_supply(chests), card_day, "full")
     of_upgrades = ("upgrade_count", "total_gold_spent", "avg_gold_cost")
     measures = (*of_upgrades, "trade_demand", "trades_completed", "chest_supply")
     ratio = rounded_ratio("coalesce(trade_demand, 0)", "chest_supply", 3)

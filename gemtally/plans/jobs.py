@@ -155,4 +155,4 @@ def trade_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chest_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the copies that chests dropped per card and date."""
-    return gold.chest_supply(Tables(spark, data_dir).read(catalog.DROPS))
+    return gold.chest_supply(Tables(spark, data_dir).read(catalog.CARD_SUPPLY))

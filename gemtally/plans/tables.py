@@ -7,9 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.functions.sql import one_of, union_all
-from gemtally.model import FIELDS_BY_COLUMN, EventKind, Events
+from gemtally.model import CHESTS, FIELDS_BY_COLUMN, EventKind, Events
 from gemtally.operators.deliveries import latest_events, typed_deliveries
-from gemtally.plans.catalog import SILVER_EVENTS, DerivedTable, EventTable
+from gemtally.plans.catalog import DROPS, SILVER_EVENTS, DerivedTable, EventTable
 from gemtally.plans.revision import read_published
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.scratch import checkpointed
@@ -63,6 +63,15 @@ class Tables:
         """Typed columns of the latest delivery of each event."""
         return self.read(Events(tuple(kinds), columns))
 
+    def drops(self, *columns: str) -> DataFrame:
+        """Some columns of the flattened card drops, of which at least one is a field of the drop itself."""
+        if self._warehouse.has(DROPS):
+            return self.read(DROPS).selectExpr(*columns)
+        of_chest = tuple(column for column in columns if column in CHESTS.columns)
+        of_drop = tuple(column for column in columns if column not in of_chest)
+        chests = self._events(Events((CHESTS,), (*of_chest, "cards_received_raw"), of_drop))
+        return DROPS.build(chests).selectExpr(*columns)
+
     def read(self, source: Events | EventTable | DerivedTable) -> DataFrame:
         """The rows of a table, or the answer to a request for events."""
         if isinstance(source, Events):

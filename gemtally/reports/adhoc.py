@@ -19,9 +19,14 @@ _VIEWS_LOCK = Lock()
 
 # An example across all three layers: each day's revenue, one segment's part of it, and the purchases delivered.
 SEGMENT_REVENUE_BY_DAY = """
-WITH segment_sales AS (
-  SELECT CAST(event_timestamp AS DATE) AS activity_date, sum(CAST(usd_price AS DECIMAL(15, 2))) AS amount
+WITH buyer_days AS (
+  SELECT player_id, CAST(event_timestamp AS DATE) AS activity_date, sum(CAST(usd_price AS DECIMAL(15, 2))) AS amount
   FROM silver_gem_purchases
+  GROUP BY 1, 2
+),
+segment_sales AS (
+  SELECT activity_date, sum(amount) AS amount
+  FROM buyer_days
   WHERE player_id IN (SELECT player_id FROM silver_player_profiles WHERE player_segment = :segment)
   GROUP BY 1
 ),

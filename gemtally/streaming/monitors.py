@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from gemtally.functions.sql import named, no_rows, over
 from gemtally.functions.times import date_of, from_instant, millis_between, slot_start, time_slot
 from gemtally.operators.deliveries import attributed
+from gemtally.operators.kernels import without_copies
 from gemtally.plans.revision import upsert
 from gemtally.sources.warehouse import StoredTable, Warehouse
 from gemtally.streaming.schedule import Schedule, start_stateful
@@ -76,12 +77,15 @@ def purchase_bursts(deliveries: DataFrame, least_purchases: int = BURST_PURCHASE
 
     Every delivery counts where it places its event, so resending adds nothing and a correction withdraws no alert.
     """
-    slot = time_slot("event_timestamp", BURST_SLIDE_MINUTES)
+    placed = attributed(deliveries.where("event_id IS NOT NULL")).selectExpr(
+        "player_id", "event_id", f"{time_slot('event_timestamp', BURST_SLIDE_MINUTES)} AS slot"
+    )
     window_start = slot_start("first_slot", BURST_SLIDE_MINUTES)
     overlapping = BURST_WINDOW_MINUTES // BURST_SLIDE_MINUTES
     return (
-        attributed(deliveries.where("event_id IS NOT NULL"))
-        .selectExpr("player_id", "event_id", f"explode(sequence({slot} - {overlapping - 1}, {slot})) AS first_slot")
+        # On a stream, dropDuplicates shuffles every row, so a flood of copies is thinned in each task first.
+        placed.mapInArrow(without_copies, placed.schema)
+        .selectExpr("player_id", "event_id", f"explode(sequence(slot - {overlapping - 1}, slot)) AS first_slot")
         .dropDuplicates()
         .groupBy("player_id", "first_slot")
         .count()
