@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from gemtally.functions.money import cents, dollars
 from gemtally.functions.sql import BEFORE_HERE, named, over, total, union_all
-from gemtally.functions.times import MS_PER_HOUR, millis_between, time_slot
+from gemtally.functions.times import MS_PER_HOUR, millis_between
 from gemtally.operators.cooccurrence import co_occurrence
 from gemtally.operators.deliveries import attributed
 from gemtally.operators.joins import broadcast_if_small
 from gemtally.operators.quantiles import twice_median, with_ranks
-from gemtally.operators.sequences import numbered, with_previous
+from gemtally.operators.sequences import numbered, sliced, with_previous
 from gemtally.plans.silver import HAS_LEGENDARY, LINKS_TWO_PLAYERS
 from gemtally.sources.scratch import checkpointed
 
@@ -49,7 +49,6 @@ def upgrade_progression(upgrades: DataFrame) -> DataFrame:
         complete,
         keys=["player_id", "card_id"],
         order=["event_timestamp", "new_level", "event_id NULLS FIRST"],
-        slice_by=time_slot("event_timestamp"),
         level_before="new_level",
         time_before="event_timestamp",
     )
@@ -85,16 +84,16 @@ def upgrade_progression(upgrades: DataFrame) -> DataFrame:
 def dry_streaks(chests: DataFrame) -> DataFrame:
     """Per player, the longest and the current run of chests without a legendary card.
 
-    Each hour of a player's chests is summed up by itself, and the runs that span hours are found from those sums.
+    Each slice of a player's chests is summed up by itself, and the runs that span slices are found from those sums.
     """
     order = ["event_timestamp", "event_id NULLS FIRST"]
-    hour = ["player_id", "hour"]
-    hours = (
-        attributed(chests)
-        .selectExpr("*", f"{time_slot('event_timestamp')} AS hour", f"{HAS_LEGENDARY} AS is_lucky")
-        .selectExpr("*", f"IF(is_lucky, CAST(row_number() {over(hour, order)} AS BIGINT), NULL) AS lucky_place")
-        .selectExpr("*", f"lucky_place - 1 - max(lucky_place) {over(hour, order, BEFORE_HERE)} AS run_ended")
-        .groupBy(*hour)
+    in_slice = ["player_id", "slice"]
+    opened = attributed(chests).selectExpr("player_id", "event_timestamp", "event_id", f"{HAS_LEGENDARY} AS is_lucky")
+    slices = (
+        sliced(opened, ["player_id"], order)
+        .selectExpr("*", f"IF(is_lucky, CAST(row_number() {over(in_slice, order)} AS BIGINT), NULL) AS lucky_place")
+        .selectExpr("*", f"lucky_place - 1 - max(lucky_place) {over(in_slice, order, BEFORE_HERE)} AS run_ended")
+        .groupBy(*in_slice)
         .agg(
             *named(
                 chests="count(*)",
@@ -105,9 +104,9 @@ def dry_streaks(chests: DataFrame) -> DataFrame:
             )
         )
     )
-    earlier_hours = over(["player_id"], ["hour"], BEFORE_HERE)
-    placed = hours.selectExpr("*", f"coalesce(sum(chests) {earlier_hours}, 0) AS earlier").selectExpr(
-        "*", f"earlier + first_lucky - 1 - coalesce(max(earlier + last_lucky) {earlier_hours}, 0) AS run_brought_in"
+    earlier_slices = over(["player_id"], ["slice"], BEFORE_HERE)
+    placed = slices.selectExpr("*", f"coalesce(sum(chests) {earlier_slices}, 0) AS earlier").selectExpr(
+        "*", f"earlier + first_lucky - 1 - coalesce(max(earlier + last_lucky) {earlier_slices}, 0) AS run_brought_in"
     )
     current = "sum(chests) - coalesce(max(earlier + last_lucky), 0)"
     return placed.groupBy("player_id").agg(

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gemtally.functions.money import PRICE_CENTS, dollars, percent
-from gemtally.functions.sql import UP_TO_HERE, named, over, total
+from gemtally.functions.sql import UP_TO_HERE, computed_once, named, over, total
 from gemtally.functions.times import MS_PER_HOUR, days_between, millis_between, monday_of, time_slot
-from gemtally.model import CHESTS, UPGRADES
+from gemtally.model import CHESTS, PURCHASES, UPGRADES
 from gemtally.operators.deliveries import attributed
 from gemtally.operators.quantiles import twice_median, with_ranks
 from gemtally.plans.gold import cohort_activity
@@ -23,6 +23,8 @@ ACTIVITY_SPANS = {"dau": 1, "wau": 7, "mau": 30}
 
 SESSION_PAUSE_MINUTES = 30
 
+_FUNNEL_SLOT_MINUTES = 15
+
 
 def _known(days: DataFrame) -> DataFrame:
     return days.where("player_id IS NOT NULL AND activity_date IS NOT NULL")
@@ -139,50 +141,47 @@ def play_sessions(events: DataFrame, pause_minutes: int = SESSION_PAUSE_MINUTES)
 def funnel_stages(events: DataFrame) -> DataFrame:
     """Per player, the first event, the first chest, the next upgrade, the next purchase and the last purchase.
 
-    Within one hour only a handful of a player's events can decide any of these, whatever stage the player had
-    reached before it. So each hour is thinned to those events first, and the stages are found among them.
+    Within one time slot only a handful of a player's times can decide any of these, whatever stage the player had
+    reached before it. So each slot is thinned to those times first, and the stages are found among them. The set of
+    a slot's times is bounded by its length in milliseconds.
     """
-    is_chest, is_upgrade = (f"event_kind = '{kind.name}'" for kind in (CHESTS, UPGRADES))
+    chest, upgrade, purchase = (
+        f"IF(event_kind = '{kind.name}', event_timestamp, NULL)" for kind in (CHESTS, UPGRADES, PURCHASES)
+    )
 
-    def earliest(condition: str, window: str, since: str | None = None) -> str:
-        condition += f" AND event_timestamp >= {since}" if since else ""
-        return f"min(IF({condition}, event_timestamp, NULL)) {window}"
+    def first_since(times: str, start: str) -> str:
+        return f"array_min(filter({times}, moment -> moment >= {start}))"
 
-    hour = over(["player_id", "hour"])
-    decisive = (
+    slots = (
         attributed(events)
-        .selectExpr("event_kind", "player_id", "event_timestamp", f"{time_slot('event_timestamp')} AS hour")
-        .selectExpr(
-            "*",
-            f"{earliest('true', hour)} AS opening",
-            f"{earliest(is_chest, hour)} AS chest",
-            f"{earliest(is_upgrade, hour)} AS upgrade",
-            f"{earliest(IS_PURCHASE, hour)} AS purchase",
-            f"max(IF({IS_PURCHASE}, event_timestamp, NULL)) {hour} AS last_purchase",
-        )
-        .selectExpr(
-            "*",
-            f"{earliest(is_upgrade, hour, since='chest')} AS upgrade_after_chest",
-            f"{earliest(IS_PURCHASE, hour, since='upgrade')} AS purchase_after_upgrade",
-        )
-        .selectExpr("*", f"{earliest(IS_PURCHASE, hour, since='upgrade_after_chest')} AS purchase_after_both")
-        .where(
-            "event_timestamp IN (opening, chest, upgrade, purchase, last_purchase, upgrade_after_chest, "
-            "purchase_after_upgrade, purchase_after_both)"
+        .groupBy("player_id", *named(slot=time_slot("event_timestamp", _FUNNEL_SLOT_MINUTES)))
+        .agg(
+            *named(
+                opening="min(event_timestamp)",
+                chest=f"min({chest})",
+                upgrades=f"collect_set({upgrade})",
+                purchases=f"collect_set({purchase})",
+            )
         )
-        .selectExpr("player_id", "hour", "event_kind", "event_timestamp")
-        .distinct()
+        .selectExpr("*", computed_once(upgrade="array_min(upgrades)", after_chest=first_since("upgrades", "chest")))
+    )
+    after_upgrades = ", ".join(first_since("purchases", start) for start in ("upgrade", "after_chest"))
+    decisive = slots.selectExpr(
+        "player_id",
+        "opening",
+        "chest",
+        "array(upgrade, after_chest) AS upgrades",
+        f"array(array_min(purchases), {after_upgrades}, array_max(purchases)) AS purchases",
     )
-    player = over(["player_id"])
     return (
-        decisive.selectExpr("*", f"{earliest(is_chest, player)} AS chest_at")
-        .selectExpr("*", f"{earliest(is_upgrade, player, since='chest_at')} AS upgrade_at")
+        decisive.selectExpr("*", f"min(chest) {over(['player_id'])} AS chest_at")
+        .selectExpr("*", f"min({first_since('upgrades', 'chest_at')}) {over(['player_id'])} AS upgrade_at")
         .groupBy("player_id", "chest_at", "upgrade_at")
         .agg(
             *named(
-                first_seen_at="min(event_timestamp)",
-                purchase_at=earliest(IS_PURCHASE, "", since="upgrade_at"),
-                last_purchase_at=f"max(IF({IS_PURCHASE}, event_timestamp, NULL))",
+                first_seen_at="min(opening)",
+                purchase_at=f"min({first_since('purchases', 'upgrade_at')})",
+                last_purchase_at="max(array_max(purchases))",
             )
         )
     )

@@ -9,7 +9,7 @@ from gemtally.functions.sql import ALL_ROWS, BEFORE_THIS_VALUE, UP_TO_HERE, name
 from gemtally.functions.times import EVENT_DATE, millis_between, time_slot
 from gemtally.operators.deliveries import attributed
 from gemtally.operators.quantiles import with_ranks
-from gemtally.operators.sequences import running_totals, with_previous
+from gemtally.operators.sequences import running_maxima, running_totals, with_previous
 from gemtally.plans.silver import IS_PURCHASE
 
 FOLLOW_UP_HOURS = 168
@@ -24,7 +24,6 @@ def segment_transitions(purchases: DataFrame) -> DataFrame:
         ),
         keys=["player_id"],
         order=["event_timestamp", "event_id NULLS FIRST"],
-        slice_by=time_slot("event_timestamp"),
         purchase_number="1",
         spend_cents="price_cents",
     )
@@ -104,15 +103,16 @@ def promotion_performance(purchases: DataFrame) -> DataFrame:
     """
     hourly = (
         attributed(purchases)
-        .selectExpr("*", f"{time_slot('event_timestamp')} AS hour")
+        .groupBy("player_id", "event_timestamp", "promotion_id")
+        .agg(*named(purchases="count(*)", spend_cents=total(PRICE_CENTS), hour=time_slot("event_timestamp")))
         .selectExpr("*", f"max(event_timestamp) {over(['player_id', 'hour'])} AS closed_at")
         .groupBy("player_id", "hour", "closed_at", "promotion_id")
         .agg(
             *named(
-                purchases="count(*)",
-                closing="count_if(event_timestamp = closed_at)",
+                purchases="sum(purchases)",
+                closing="sum(IF(event_timestamp = closed_at, purchases, 0))",
                 first_at="min(event_timestamp)",
-                spend_cents=total(PRICE_CENTS),
+                spend_cents="sum(spend_cents)",
             )
         )
     )
@@ -145,30 +145,25 @@ def promotion_performance(purchases: DataFrame) -> DataFrame:
 def shop_chest_attribution(events: DataFrame, within_minutes: int = ATTRIBUTION_MINUTES) -> DataFrame:
     """Each chest bought in the shop, with the player's latest purchase in the minutes up to it.
 
-    This is an as-of join done as one sort. Purchases and chests are ordered together in time slots, and a
-    purchase near the end of its slot is also put in the next.
+    This is an as-of join without any join: both kinds are put on one timeline that carries the latest purchase along.
     """
-    reach = f"INTERVAL {within_minutes} MINUTES"
-    own_slot, last_slot = (time_slot(time, 4 * within_minutes) for time in ("happened_at", f"happened_at + {reach}"))
-    timeline = (
-        attributed(events)
-        .where(f"{IS_PURCHASE} OR chest_source = 'SHOP_PURCHASE'")
-        .selectExpr("*", "event_timestamp AS happened_at", f"{IS_PURCHASE} AS is_purchase")
-        .selectExpr("*", f"explode(sequence({own_slot}, IF(is_purchase, {last_slot}, {own_slot}))) AS slot")
+    timeline = running_maxima(
+        attributed(events).where(f"{IS_PURCHASE} OR chest_source = 'SHOP_PURCHASE'").drop("chest_source"),
+        keys=["player_id"],
+        order=["event_timestamp", f"{IS_PURCHASE} DESC", "event_id NULLS FIRST"],
+        latest=f"IF({IS_PURCHASE}, struct(event_timestamp AS bought_at, event_id, gem_package_id), NULL)",
     )
-    so_far = over(["player_id", "slot"], ["happened_at", "is_purchase DESC", "event_id NULLS FIRST"], UP_TO_HERE)
-    latest = f"last(IF(is_purchase, struct(happened_at, event_id, gem_package_id), NULL), true) {so_far}"
+    is_recent = f"event_timestamp - latest.bought_at <= INTERVAL {within_minutes} MINUTES"
     return (
-        timeline.selectExpr("*", f"{latest} AS latest")
-        .where("NOT is_purchase")
-        .selectExpr("*", f"IF(happened_at - latest.happened_at <= {reach}, latest, NULL) AS purchase")
+        timeline.where(f"NOT {IS_PURCHASE}")
+        .selectExpr("*", f"IF({is_recent}, latest, NULL) AS purchase")
         .selectExpr(
             "event_id AS chest_event_id",
             "player_id",
-            "happened_at AS opened_at",
+            "event_timestamp AS opened_at",
             "purchase.event_id AS purchase_event_id",
             "purchase.gem_package_id",
-            f"{millis_between('purchase.happened_at', 'happened_at')} AS delay_ms",
+            f"{millis_between('purchase.bought_at', 'event_timestamp')} AS delay_ms",
         )
     )
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from gemtally.functions.money import PRICE_CENTS, percent
 from gemtally.functions.sql import named, outside, over, union_all
-from gemtally.functions.times import time_slot
 from gemtally.model import CHESTS, PURCHASES, TRADES, UPGRADES, EventKind
 from gemtally.operators.deliveries import rows_per_kind
 from gemtally.operators.sequences import running_totals
@@ -22,8 +21,6 @@ TRADE_QUANTITIES = ((5, 50), (1, 10))
 # Each kind's expected percentage of all events.
 EXPECTED_MIX = {CHESTS: 35, UPGRADES: 25, PURCHASES: 25, TRADES: 15}
 
-_OFFSETS_PER_SLICE = 100_000
-
 
 class Rule(NamedTuple):
     """The condition under which an event breaks a rule and, if there is one, the number at fault."""
@@ -122,13 +119,10 @@ def card_catalog_findings(upgrades: DataFrame, drops: DataFrame, trades: DataFra
 
 def first_purchase_findings(purchases: DataFrame) -> DataFrame:
     """Purchases whose first-purchase flag does not match their place in the order in which the player sent them."""
-    hour = time_slot("kafka_ingested_at")
-    position = f"concat(kafka_partition, ':', floor(kafka_offset / {_OFFSETS_PER_SLICE}))"
     numbered = running_totals(
         purchases.where("player_id IS NOT NULL"),
         keys=["player_id"],
         order=["kafka_ingested_at NULLS LAST", "kafka_partition", "kafka_offset"],
-        slice_by=f"coalesce(CAST({hour} AS STRING), {position})",
         purchase_number="1",
     )
     return numbered.where("(purchase_number = 1) != (is_first_purchase IS TRUE)").selectExpr(

@@ -1,65 +1,109 @@
 """Running totals, neighbours and positions in ordered groups of any size.
 
-A plain window sorts a whole group in one task, which fails for the player who sends a third of all events.
-Here the caller names a ``slice_by`` expression that cuts each group into runs of consecutive rows, such as the
-hour of an event. Slices are scanned in parallel, and only one or two rows of each meet the rest of their group.
-Each operator reads its input once and needs no join.
+A plain window sorts a whole group in one task, which fails for the player who sends a third of all events. Here each
+group is cut into slices of consecutive rows. Slices are scanned in parallel, and only one or two rows of each meet
+the rest of their group. No operator needs a join.
+
+By default the slices are the ranges of a distributed sort, which suit any distribution, even a flood of events that
+all claim the same time. A caller who knows an expression that cuts the order into runs of bounded length passes it
+as ``slice_by`` and saves a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gemtally.functions.sql import ALL_ROWS, BEFORE_HERE, UP_TO_HERE, over
+
+_SORT_KEY = re.compile(r"(?P<value>.+?)(?P<descending> DESC)?(?: NULLS (?P<nulls>FIRST|LAST))?")
+
+# How the aggregate of earlier slices, null if there are none, combines with that of a slice so far.
+_COMBINATIONS = {"sum": "coalesce({before}, 0) + {local}", "max": "greatest({before}, {local})"}
+
+
+def _sort_columns(order: Sequence[str]) -> list[Column]:
+    columns = []
+    for key in map(_SORT_KEY.fullmatch, order):
+        method = ("desc" if key["descending"] else "asc") + (f"_nulls_{key['nulls'].lower()}" if key["nulls"] else "")
+        columns.append(getattr(F.expr(key["value"]), method)())
+    return columns
+
+
+def sorted_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in the order of SQL sort keys such as ``"card_id DESC NULLS LAST"``."""
+    return rows.orderBy(*_sort_columns(order))
+
+
+def top_ranked(rows: DataFrame, order: Sequence[str], limit: int, rank: str) -> DataFrame:
+    """The first ``limit`` rows of an order, behind a new first column ``rank`` that counts from 1."""
+    return sorted_by(rows, order).limit(limit).selectExpr(f"row_number() {over(order=order)} AS {rank}", "*")
 
-from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import ALL_ROWS, UP_TO_HERE, over
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str | None = None) -> DataFrame:
+    """Add the column ``slice``. Unless ``slice_by`` says otherwise, it rises along the order."""
+    if slice_by is None:
+        rows, slice_by = rows.repartitionByRange(*_sort_columns([*keys, *order])), "spark_partition_id()"
+    return rows.selectExpr("*", f"{slice_by} AS slice")
 
 
 def running_totals(
-    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_by: str, **amounts: str
+    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_by: str | None = None, **amounts: str
 ) -> DataFrame:
-    """Add, for each ``name="amount"``, its running sum as ``name`` and its group's sum as ``name_overall``.
+    """Add, for each non-null ``name="amount"``, its running sum as ``name`` and its group's as ``name_overall``."""
+    return _scan(sliced(rows, keys, order, slice_by), keys, order, "sum", amounts)
 
-    Amounts must not be null. The first row of each slice takes the slice's sum to the other first rows, learns
-    there what came before it, and brings that back to its slice.
-    """
-    in_slice = [*keys, "_slice"]
-    among_heads = [*keys, "IF(_head, NULL, _slice)", "_head"]
+
+def running_maxima(rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
+    """Add, for each ``name="value"``, the greatest so far as ``name`` and its group's as ``name_overall``."""
+    return _scan(sliced(rows, keys, order), keys, order, "max", values)
+
+
+def numbered(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:
+    """The rows behind a new first column ``position``, which counts from 1 in the given order."""
+    return running_totals(rows, keys=(), order=order, **{position: "1"}).selectExpr(position, *rows.columns)
+
+
+def _scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str, values: Mapping[str, str]
+) -> DataFrame:
+    """Each slice's first row takes the slice's aggregate to the other first rows, and brings back what came before."""
+    in_slice = [*keys, "slice"]
+    among_heads = [*keys, "IF(_head, NULL, slice)", "_head"]
     within = [f"row_number() {over(in_slice, order)} = 1 AS _head"]
     between, results = [], []
-    for name, amount in amounts.items():
+    for name, value in values.items():
         within += [
-            f"sum({amount}) {over(in_slice, order, UP_TO_HERE)} AS _local_{name}",
-            f"sum({amount}) {over(in_slice, order, ALL_ROWS)} AS _slice_{name}",
+            f"{aggregate}({value}) {over(in_slice, order, UP_TO_HERE)} AS _local_{name}",
+            f"{aggregate}({value}) {over(in_slice, order, ALL_ROWS)} AS _slice_{name}",
         ]
         between += [
-            f"sum(_slice_{name}) {over(among_heads, order, UP_TO_HERE)} - _slice_{name} AS _before_{name}",
-            f"sum(_slice_{name}) {over(among_heads, order, ALL_ROWS)} AS _group_{name}",
+            f"{aggregate}(_slice_{name}) {over(among_heads, order, BEFORE_HERE)} AS _before_{name}",
+            f"{aggregate}(_slice_{name}) {over(among_heads, order, ALL_ROWS)} AS _group_{name}",
         ]
+        before, overall = (f"max(IF(_head, _{part}_{name}, NULL)) {over(in_slice)}" for part in ("before", "group"))
         results += [
-            f"max(IF(_head, _before_{name}, NULL)) {over(in_slice)} + _local_{name} AS {name}",
-            f"max(IF(_head, _group_{name}, NULL)) {over(in_slice)} AS {name}_overall",
+            f"{_COMBINATIONS[aggregate].format(before=before, local=f'_local_{name}')} AS {name}",
+            f"{overall} AS {name}_overall",
         ]
-    return (
-        rows.selectExpr("*", f"{slice_by} AS _slice")
-        .selectExpr("*", *within)
-        .selectExpr("*", *between)
-        .selectExpr(*rows.columns, *results)
-    )
+    return rows.selectExpr("*", *within).selectExpr("*", *between).selectExpr(*rows.columns, *results).drop("slice")
 
 
 def with_previous(
-    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_by: str, **values: str
+    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_by: str | None = None, **values: str
 ) -> DataFrame:
     """Add, for each ``name="value"``, that value of the group's previous row; null for its first row.
 
     ``order`` must leave no ties. The first and last rows of all slices meet, so that each first row finds the
     last row of the slice before it.
     """
-    in_slice = over([*keys, "_slice"], order)
-    among_ends = over([*keys, "IF(_first OR _last, NULL, _slice)", "_first OR _last"], order)
+    in_slice = over([*keys, "slice"], order)
+    among_ends = over([*keys, "IF(_first OR _last, NULL, slice)", "_first OR _last"], order)
     return (
-        rows.selectExpr("*", f"{slice_by} AS _slice")
+        sliced(rows, keys, order, slice_by)
         .selectExpr(
             "*",
             f"lag(false, 1, true) {in_slice} AS _first",
@@ -71,23 +115,3 @@ def with_previous(
             *(f"IF(_first, lag({value}) {among_ends}, _local_{name}) AS {name}" for name, value in values.items()),
         )
     )
-
-
-def sorted_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows in the order of SQL sort keys such as ``"card_id DESC NULLS LAST"``."""
-    return rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {', '.join(order)}", rows=rows)
-
-
-def numbered(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:
-    """The rows behind a new first column ``position``, which counts from 1 in the given order.
-
-    The partitions of Spark's distributed sort serve as the slices, so they suit any distribution of values.
-    """
-    ranges = sorted_by(rows, order).selectExpr("*", "spark_partition_id() AS _range")
-    counted = running_totals(ranges, keys=(), order=["_range", *order], slice_by="_range", **{position: "1"})
-    return counted.selectExpr(position, *rows.columns)
-
-
-def top_ranked(rows: DataFrame, order: Sequence[str], limit: int, rank: str) -> DataFrame:
-    """The first ``limit`` rows of an order, behind a new first column ``rank`` that counts from 1."""
-    return sorted_by(rows, order).limit(limit).selectExpr(f"row_number() {over(order=order)} AS {rank}", "*")

@@ -204,8 +204,8 @@ def stream_ingest_throughput(
 ) -> DataFrame:
     """Count the messages sent in every ten seconds, with the running total and the mean rate so far."""
     counts = monitors.message_counts(topic_stream(Inputs(spark, data_dir), schedule, kafka_servers))
-    warehouse = Warehouse(spark, output_dir)
-    stored = monitors.keep_counts(warehouse, monitors.MESSAGE_COUNTS, counts, schedule, monitors.THROUGHPUT_PARTITIONS)
+    root = output_folder(spark, output_dir)
+    stored = monitors.keep_counts(counts, monitors.MESSAGE_COUNTS, root, schedule, monitors.THROUGHPUT_PARTITIONS)
     return monitors.throughput(stored)
 
 
@@ -216,4 +216,4 @@ def stream_purchase_bursts(
     raw = Inputs(spark, data_dir).raw_stream([PURCHASES], schedule.file_options)
     purchases = typed_deliveries(raw, Events((PURCHASES,), ("event_id", "player_id", "event_timestamp")))
     alerts = monitors.purchase_bursts(purchases)
-    return monitors.keep_counts(Warehouse(spark, output_dir), monitors.BURST_ALERTS, alerts, schedule)
+    return monitors.keep_counts(alerts, monitors.BURST_ALERTS, output_folder(spark, output_dir), schedule)

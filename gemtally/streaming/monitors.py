@@ -37,9 +37,13 @@ BURST_ALERTS = StoredTable(
 
 
 def keep_counts(
-    warehouse: Warehouse, table: StoredTable, counts: DataFrame, schedule: Schedule, partitions: int | None = None
+    counts: DataFrame, table: StoredTable, root: str, schedule: Schedule, partitions: int | None = None
 ) -> DataFrame:
-    """Upsert a streaming count, whose other columns are its key, into a table; return that when the stream ends."""
+    """Upsert a streaming count, whose other columns are its key, into a table; return that when the stream ends.
+
+    It has a folder of its own, ``ROOT/monitors/TABLE``, so it may run beside the job that refreshes ``root``.
+    """
+    warehouse = Warehouse(counts.sparkSession, f"{root}/monitors/{table.name}")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         upsert(warehouse, table, batch, keys=counts.columns[:-1])

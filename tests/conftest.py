@@ -49,6 +49,13 @@ def set_option(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def many_tasks(set_option: Callable[[str, str], None]) -> None:
+    """Keep Spark from merging small shuffles into one task or turning joins into broadcasts."""
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The folder of the sample tables at a scale."""

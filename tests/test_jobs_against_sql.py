@@ -36,3 +36,19 @@ def test_job_matches_its_statement(spark, sample_data, odd_data, empty_data, job
 
     odd_rows, _, _ = run_together(spark, check, [odd_data, sample_data("0.01"), empty_data])
     assert odd_rows > 0, "the odd data should give every job something to report"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "audit_first_purchase",
+        "card_list",
+        "legendary_dry_streaks",
+        "ordered_reports",
+        "segment_transitions",
+        "shop_chest_attribution",
+        "upgrade_progression",
+    ],
+)
+def test_ordered_job_matches_when_its_groups_are_cut_into_many_slices(spark, odd_data, many_tasks, job):
+    assert_matches_sql(JOBS[job](spark, odd_data), STATEMENTS[job], odd_data)

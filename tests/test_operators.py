@@ -18,7 +18,7 @@ from gemtally.operators.joins import fits_broadcast, hot_keys, salted_join
 from gemtally.operators.least_squares import fit_differences
 from gemtally.operators.pagerank import pagerank
 from gemtally.operators.quantiles import exact_percentile, twice_median, with_ranks
-from gemtally.operators.sequences import numbered, running_totals, with_previous
+from gemtally.operators.sequences import numbered, running_maxima, running_totals, with_previous
 from tests.comparing import assert_same_rows, plain_result, rows_of
 
 
@@ -27,13 +27,6 @@ def frame(spark):
     return lambda rows, names: spark.createDataFrame(pa.table(list(zip(*rows)), names=names.split()))
 
 
-@pytest.fixture
-def many_tasks(set_option):
-    """Keep Spark from merging small shuffles into one task or turning joins into broadcasts."""
-    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
-
-
 def hub_graph(seed):
     """Weighted edges of which a third touch one vertex; some vertices have no outgoing edge."""
     rng = random.Random(seed)
@@ -42,11 +35,12 @@ def hub_graph(seed):
     return [(source, target, weight) for (source, target), weight in counts.items() if source != target]
 
 
-def test_running_totals_and_previous_values_cross_slices(frame, many_tasks):
+@pytest.mark.parametrize("slice_by", [None, "time DIV 10"])
+def test_running_totals_and_previous_values_cross_slices(frame, many_tasks, slice_by):
     rng = random.Random(1)
     groups = {key: sorted(rng.sample(range(200), size)) for key, size in [("hot", 120), ("sparse", 9), (None, 1)]}
     rows = frame([(key, time) for key, times in groups.items() for time in times], "key time")
-    sequence = {"keys": ["key"], "order": ["time"], "slice_by": "time DIV 10"}
+    sequence = {"keys": ["key"], "order": ["time"], "slice_by": slice_by}
     assert_same_rows(
         with_previous(running_totals(rows, **sequence, so_far="time"), **sequence, before="time"),
         [
@@ -57,6 +51,15 @@ def test_running_totals_and_previous_values_cross_slices(frame, many_tasks):
     )
 
 
+def test_a_flood_at_one_time_is_spread_over_tasks(frame, many_tasks):
+    marks = [number if number % 900 == 400 else None for number in range(2000)]
+    flood = frame([("hot", 0, number, mark) for number, mark in enumerate(marks)], "key time number mark")
+    scanned = running_maxima(flood, keys=["key"], order=["time", "number"], latest="mark")
+    rows = rows_of(scanned.selectExpr("number", "latest", "spark_partition_id()"))
+    assert_same_rows([row[:2] for row in rows], enumerate(accumulate(marks, lambda held, mark: mark or held)))
+    assert max(Counter(row[2] for row in rows).values()) < 1000
+
+
 def test_numbering_runs_through_all_ranges(frame, many_tasks):
     words = [f"card {n % 150}" for n in range(200)]
     rows = frame([(word,) for word in [None, *words]], "word").repartition(3)
