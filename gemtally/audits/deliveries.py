@@ -160,7 +160,7 @@ def restated_players(deliveries: DataFrame, cut_off: date) -> DataFrame:
 def revenue_reconciliation(
     delivered: DataFrame, purchases: DataFrame, daily_revenue: DataFrame, spending: DataFrame
 ) -> DataFrame:
-    """Per date, the revenue in all deliveries, in the deduplicated purchases and in the two gold tables."""
+    """Per purchase date, the revenue in all deliveries, in the deduplicated purchases and in the two gold tables."""
 
     def entries(rows: DataFrame, day: str, source: str, amount: str) -> DataFrame:
         return rows.selectExpr(f"{day} AS revenue_date", f"{source} AS source", f"{cents(amount)} AS amount")
@@ -177,8 +177,9 @@ def revenue_reconciliation(
         ]
     )
     silver = revenue("attributed", "unattributed")
-    return ledger.groupBy("revenue_date").agg(
+    dates = ledger.groupBy("revenue_date").agg(
         *named(
+            has_deliveries="bool_or(source = 'delivered')",
             delivered_usd=dollars(revenue("delivered")),
             superseded_usd=dollars(f"{revenue('delivered')} - ({silver})"),
             silver_usd=dollars(silver),
@@ -187,3 +188,4 @@ def revenue_reconciliation(
             segment_report_usd=dollars(revenue("segments")),
         )
     )
+    return dates.where("has_deliveries").drop("has_deliveries")

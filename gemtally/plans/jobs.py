@@ -16,6 +16,7 @@ from gemtally.operators.deliveries import split_by_send_time
 from gemtally.plans import catalog, gold
 from gemtally.plans.catalog import DerivedTable, EventTable
 from gemtally.plans.changes import apply_and_measure
+from gemtally.plans.incremental import restate
 from gemtally.plans.rebuild import control_totals, rebuild, rebuild_alone
 from gemtally.plans.tables import Tables
 from gemtally.sources.inputs import Inputs
@@ -98,12 +99,13 @@ def refresh_incremental(
 ) -> DataFrame:
     """Merge the deliveries sent from a date on into all tables, and report how much each table changed.
 
-    A warehouse that lacks any table is first built from the deliveries sent before that date.
+    A warehouse without silver events is first built from the deliveries sent before that date.
     """
     warehouse = Warehouse(spark, output_dir)
     earlier, increment = split_by_send_time(Inputs.feeding(spark, data_dir, warehouse.root).raw(), cut_off)
-    warehouse.finish_publishing()
-    if not warehouse.has(*catalog.FULL_PLAN.tables):
+    if warehouse.has(*catalog.FULL_PLAN.event_tables):
+        restate(warehouse, catalog.FULL_PLAN)
+    else:
         rebuild(warehouse, catalog.FULL_PLAN, earlier)
     return apply_and_measure(warehouse, catalog.FULL_PLAN, increment)
 

@@ -7,14 +7,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.functions.sql import one_of, union_all
-from gemtally.model import CHESTS, FIELDS_BY_COLUMN, EventKind, Events
+from gemtally.model import CHESTS, FIELDS_BY_COLUMN, KINDS, EventKind, Events
 from gemtally.operators.deliveries import latest_events, typed_deliveries
-from gemtally.plans.catalog import DROPS, SILVER_EVENTS, DerivedTable, EventTable
+from gemtally.plans.catalog import DROPS, PUBLISHED, SILVER_EVENTS, DerivedTable, EventTable, published_table
 from gemtally.plans.revision import read_published
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
 
+_RAW_TABLES = {kind.raw_table: kind for kind in KINDS}
+TABLE_NAMES = (*_RAW_TABLES, *PUBLISHED)
+
 
 def select_events(wanted: Events, sources: Iterable[tuple[Events, DataFrame]]) -> DataFrame:
     """Answer a request from frames of latest events, each given with a description of what it holds."""
@@ -55,6 +58,12 @@ class Tables:
         self._pinned: dict[DerivedTable, DataFrame] = {}
         self._pinned_events: tuple[Events, DataFrame] | None = None
 
+    def table(self, name: str) -> DataFrame:
+        """A raw, silver or gold table by its name, which begins with its layer."""
+        if name in _RAW_TABLES:
+            return self.inputs.raw([_RAW_TABLES[name]]).drop("event_kind")
+        return self.read(published_table(name))
+
     def deliveries(self, kinds: Sequence[EventKind], *columns: str) -> DataFrame:
         """Typed columns of every delivery, repeats and superseded ones included."""
         return typed_deliveries(self.inputs.raw(kinds), Events(tuple(kinds), columns))

@@ -9,12 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
-from gemtally.model import KINDS
-from gemtally.plans.catalog import PUBLISHED
-from gemtally.plans.tables import Tables
+from gemtally.plans.tables import TABLE_NAMES, Tables
 
-_RAW_TABLES = {kind.raw_table: kind for kind in KINDS}
-VIEW_NAMES = (*_RAW_TABLES, *PUBLISHED)
 _VIEWS_LOCK = Lock()
 
 # An example across all three layers: each day's revenue, one segment's part of it, and the purchases delivered.
@@ -51,12 +47,7 @@ WHERE activity_date IS NOT NULL
 
 def register_views(tables: Tables) -> None:
     """Make the four raw, six silver and five gold tables temporary views of the session."""
-
-    def register(name: str) -> None:
-        rows = tables.inputs.raw([_RAW_TABLES[name]]) if name in _RAW_TABLES else tables.read(PUBLISHED[name])
-        rows.drop("event_kind").createOrReplaceTempView(name)
-
-    run_together(tables.spark, register, VIEW_NAMES)
+    run_together(tables.spark, lambda name: tables.table(name).createOrReplaceTempView(name), TABLE_NAMES)
 
 
 def run_sql(tables: Tables, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

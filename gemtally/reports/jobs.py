@@ -41,11 +41,11 @@ def ordered_reports(spark: SparkSession, data_dir: str, name: str | None = None)
     """Serve the gold table of that name in full, in page order; without a name, list the order of all five."""
     tables = Tables(spark, data_dir)
     if name in dashboard.LAYOUTS:
-        return dashboard.in_page_order(name, tables.read(catalog.PUBLISHED[name]))
+        return dashboard.in_page_order(name, tables.table(name))
     if name is not None:
         raise ValueError(f"There is no report {name!r}; choose from {', '.join(dashboard.LAYOUTS)}.")
     run_together(spark, tables.pin, [catalog.PLAYER_DAYS, catalog.CARD_ECONOMY])
-    return dashboard.page_positions({report: tables.read(catalog.PUBLISHED[report]) for report in dashboard.LAYOUTS})
+    return dashboard.page_positions({report: tables.table(report) for report in dashboard.LAYOUTS})
 
 
 def segment_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from gemtally.model import KINDS, Field, FieldType
+from gemtally.sources.schemas import SCHEMAS
 
 # A registry holds a few schemas per topic. This bound keeps a wrong table from being loaded in its place.
 MAX_SCHEMAS = 10_000
@@ -14,6 +18,15 @@ MAX_SCHEMAS = 10_000
 # An Avro schema in which every node is a dict with a "type", and names are replaced by what they stand for.
 Schema = dict[str, Any]
 
+_AVRO_TYPES = {
+    FieldType.TEXT: "string",
+    FieldType.INT: "int",
+    FieldType.LONG: "long",
+    FieldType.TIME: {"type": "long", "logicalType": "timestamp-millis"},
+    FieldType.MONEY: "float",
+    FieldType.FLAG: "boolean",
+}
+
 
 @dataclass(frozen=True)
 class SchemaVersion:
@@ -52,6 +65,32 @@ class Registry:
         raise LookupError(f"The schema registry has no version {version} of {subject}.")
 
 
+def first_versions(spark: SparkSession) -> DataFrame:
+    """The registry table for a new game: version 1 of each topic's value and key schema, with ids from 1."""
+    texts = {f"{kind.topic}-value": json.dumps(record_schema(kind.name, kind.fields)) for kind in KINDS}
+    texts |= {f"{kind.topic}-key": '"string"' for kind in KINDS}
+    rows = [(number, subject, 1, text) for number, (subject, text) in enumerate(texts.items(), start=1)]
+    return spark.createDataFrame(rows, SCHEMAS["schema_versions"])
+
+
+def record_schema(name: str, fields: Sequence[Field]) -> dict:
+    """Fields of the event model as a record in Avro's JSON notation."""
+
+    def avro_type(field: Field) -> Any:
+        if field.symbols:
+            return {"type": "enum", "name": field.name, "symbols": field.symbols}
+        if field.items:
+            return {"type": "array", "items": record_schema(field.name, field.items)}
+        return _AVRO_TYPES[field.type]
+
+    def member(field: Field) -> dict:
+        if field.required:
+            return {"name": field.name, "type": avro_type(field)}
+        return {"name": field.name, "type": ["null", avro_type(field)], "default": None}
+
+    return {"type": "record", "name": name, "fields": [member(field) for field in fields]}
+
+
 def parse_schema(text: str) -> Schema:
     """The schema that Avro's JSON notation describes."""
     defined: dict[str, Schema] = {}

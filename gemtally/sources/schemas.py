@@ -8,7 +8,7 @@ SCHEMAS = {
     **{kind.raw_table: RAW_SCHEMA for kind in KINDS},
     "topic_records": (
         "record_key BINARY, record_value BINARY, topic STRING, kafka_partition INT, kafka_offset BIGINT, "
-        "record_time TIMESTAMP"
+        "record_time TIMESTAMP_LTZ"
     ),
     "schema_versions": "schema_id BIGINT, subject STRING, schema_version INT, schema_text STRING",
     "card_catalog": "card_id STRING, card_rarity STRING, arena_unlock INT",

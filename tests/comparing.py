@@ -28,7 +28,7 @@ def plain_result(name: str, data_dir: str) -> pa.Table:
             if files := [path] if path.is_file() else list(path.glob("*.parquet")):
                 connection.read_parquet(list(map(str, files))).create_view(table)
             else:
-                connection.sql(f"CREATE TABLE {table} ({schema})")
+                connection.sql(f"CREATE TABLE {table} ({schema.replace('TIMESTAMP_LTZ', 'TIMESTAMPTZ')})")
         return connection.sql(plain_sql.statement(name)).to_arrow_table()
 
 

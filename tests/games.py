@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gemtally.model import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES, EventKind, Field, FieldType
-from gemtally.sources.registry import parse_schema
+from gemtally.sources.registry import parse_schema, record_schema
 from tests import avro_by_hand
 
 MINUTE = 60_000
@@ -81,20 +81,7 @@ def event(kind: EventKind, event_id: Any, player_id: Any, time: Any, sent: str |
 
 def value_schema(kind: EventKind, *more_fields: Field) -> str:
     """The Avro schema of a kind of event."""
-    simple = {FieldType.INT: "int", FieldType.TIME: "long", FieldType.MONEY: "float", FieldType.FLAG: "boolean"}
-
-    def avro_type(field: Field) -> Any:
-        if field.symbols:
-            return {"type": "enum", "name": field.name, "symbols": field.symbols}
-        if field.items:
-            return {"type": "array", "items": record(field.name, field.items)}
-        name = simple.get(field.type, "string")
-        return name if field.required else ["null", name]
-
-    def record(name: str, fields: tuple[Field, ...]) -> dict:
-        return {"type": "record", "name": name, "fields": [{"name": f.name, "type": avro_type(f)} for f in fields]}
-
-    return json.dumps(record(kind.name, kind.fields + more_fields))
+    return json.dumps(record_schema(kind.name, kind.fields + more_fields))
 
 
 def message(delivery: Delivery) -> bytes:

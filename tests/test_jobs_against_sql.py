@@ -1,4 +1,9 @@
-"""Every job whose result SQL can state, against that statement: on sample data, on odd data and on none."""
+"""Every job whose result SQL can state, against that statement: on sample data, on odd data and on none.
+
+Jobs that only read are also run on the stored tables of the odd data.
+"""
+
+import inspect
 
 import pytest
 
@@ -27,14 +32,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_warehouse(spark, odd_data, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    JOBS["refresh_all_tables"](spark, odd_data, root)
+    return root
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, sample_data, odd_data, empty_data, job):
-    def check(data_dir):
-        result = JOBS[job](spark, data_dir).toArrow()
-        assert_matches_sql(result, STATEMENTS[job], data_dir)
+def test_job_matches_its_statement(spark, sample_data, odd_data, odd_warehouse, empty_data, job):
+    def check(folder):
+        result = JOBS[job](spark, folder).toArrow()
+        assert_matches_sql(result, STATEMENTS[job], odd_data if folder == odd_warehouse else folder)
         return result.num_rows
 
-    odd_rows, _, _ = run_together(spark, check, [odd_data, sample_data("0.01"), empty_data])
+    folders = [odd_data, sample_data("0.01"), empty_data]
+    if "output_dir" not in inspect.signature(JOBS[job]).parameters:
+        folders.append(odd_warehouse)
+    odd_rows, *_ = run_together(spark, check, folders)
     assert odd_rows > 0, "the odd data should give every job something to report"
 
 

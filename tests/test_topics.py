@@ -15,7 +15,7 @@ from gemtally.plans import catalog
 from gemtally.plans.jobs import refresh_all_tables
 from gemtally.sources import landing
 from gemtally.sources.inputs import Inputs
-from gemtally.sources.registry import parse_schema
+from gemtally.sources.registry import Registry, first_versions, parse_schema
 from gemtally.sources.schemas import SCHEMAS
 from gemtally.sources.topics import TOPICS, from_kafka_columns
 from gemtally.streaming import jobs
@@ -197,6 +197,14 @@ def test_landing_zone_feeds_other_jobs_where_there_is_no_history(spark, tmp_path
     assert rows_of(Inputs(spark, str(tmp_path / "spending")).raw().select("record_key")) == [("p",), ("p",)]
 
 
+def test_schemas_of_the_event_model_are_those_that_clients_write_with(spark, sample_data):
+    in_use = Registry.load(Inputs(spark, sample_data("0.001")).read("schema_versions"))
+    generated = Registry.load(first_versions(spark)).versions
+    assert len(generated) == 2 * len(KINDS)
+    for version in generated:
+        assert json.dumps(version.schema) == json.dumps(in_use.find(version.subject, 1).schema)
+
+
 def test_kafka_rows_take_the_shape_of_topic_records(spark):
     kafka = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     assert from_kafka_columns(no_rows(spark, kafka)).dtypes == no_rows(spark, SCHEMAS["topic_records"]).dtypes
