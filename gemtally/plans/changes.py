@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gemtally.functions.sql import total, union_all
+from gemtally.model import KINDS, Events
+from gemtally.operators.deliveries import latest_events
+from gemtally.operators.joins import fits_broadcast, having_keys
 from gemtally.plans.catalog import PUBLISHED, Plan
 from gemtally.plans.incremental import apply_increment
 from gemtally.plans.revision import Revision
+from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import StoredTable, Warehouse
 
 
@@ -15,17 +19,22 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
     """Apply raw deliveries, and count each table's rows before and after, and those added and removed.
 
     Whole rows are compared, so a changed row counts as both added and removed. Only the periods that the increment
-    rewrites have to be compared.
+    rewrites have to be compared and, where rows belong to events, only those of the delivered events.
     """
     tables = [table for table in plan.tables if table.name in PUBLISHED]
     counts = union_all(warehouse.read(table).selectExpr(f"'{table.name}' AS name", "count(*)") for table in tables)
     rows_before = dict(counts.collect())
     changes = dict.fromkeys(rows_before, (0, 0))
+    delivered = checkpointed(latest_events(raw, Events(KINDS, ("event_id",))).drop("event_kind"))
+    small = fits_broadcast(delivered)
+
+    def of_delivered(rows: DataFrame) -> DataFrame:
+        return having_keys(rows, delivered, broadcast=small) if "event_id" in rows.columns else rows
 
     def count_changes(revision: Revision, table: StoredTable) -> None:
         if table in tables:
-            gained_and_lost = total("greatest(change, 0)"), total("greatest(-change, 0)")
-            changes[table.name] = revision.difference(table).selectExpr(*gained_and_lost).first()
+            rows = revision.difference(table, of_delivered)
+            changes[table.name] = rows.selectExpr(total("greatest(change, 0)"), total("greatest(-change, 0)")).first()
 
     apply_increment(warehouse, plan, raw, inspect=count_changes)
     return union_all(

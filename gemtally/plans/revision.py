@@ -44,10 +44,13 @@ class Revision:
         untouched = set(periods).difference(replaced)
         return staged.unionByName(self.warehouse.read(table, untouched)) if untouched else staged
 
-    def difference(self, table: StoredTable) -> DataFrame:
-        """The rows that a staged table gains or loses, with the number of copies as ``change``, negative if lost."""
+    def difference(self, table: StoredTable, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows that a staged table gains or loses, with the number of copies as ``change``, negative if lost.
+
+        ``narrow`` may leave out rows that cannot have changed, before the rest are shuffled and compared.
+        """
         old, new = self.warehouse.read(table, self.changes[table]), self.warehouse.read(table, staged=True)
-        both = old.selectExpr("*", "-1 AS change").unionByName(new.selectExpr("*", "1 AS change"))
+        both = narrow(old.selectExpr("*", "-1 AS change").unionByName(new.selectExpr("*", "1 AS change")))
         return both.groupBy(*old.columns).agg(*named(change="sum(change)")).where("change != 0")
 
     def publish(self) -> None:

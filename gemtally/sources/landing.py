@@ -60,7 +60,7 @@ def routed(decoded: DataFrame) -> DataFrame:
 
 
 def append_batch(decoded: DataFrame, root: str, batch_id: int) -> None:
-    """Add one batch of decoded messages to the five tables, in one pass and without a shuffle."""
+    """Add one batch of decoded messages to the five tables, in one pass."""
     rows = routed(decoded).selectExpr("*", f"{batch_id}L AS batch_id")
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(f"{root}/bronze", "overwrite", partitionBy=["table_name", "batch_id"])

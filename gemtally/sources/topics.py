@@ -18,6 +18,8 @@ from gemtally.sources.registry import Registry
 
 TOPICS = tuple(kind.topic for kind in KINDS)
 
+_OFFSETS_PER_RUN = 1_000
+
 # A key is a framed Avro string. This drops the frame and the length, and leaves any other key as it is.
 KEY_TEXT = (
     "try_validate_utf8(CAST(unhex(regexp_replace(hex(record_key), '^00.{8}([89A-F].){0,4}[0-7].', '')) AS STRING))"
@@ -70,7 +72,8 @@ def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:
     # Marked as nondeterministic so that a later filter on its result does not make Spark call it twice.
     body = decode.asNondeterministic()("schema_id", F.expr("substring(record_value, 6)"))
     return (
-        records.selectExpr("*", f"{schema_id} AS schema_id")
+        _spread(records)
+        .selectExpr("*", f"{schema_id} AS schema_id")
         .withColumn("body", body)
         .selectExpr("*", computed_once(failure=failure))
         .selectExpr(
@@ -81,3 +84,12 @@ def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:
             "failure[1] AS error_detail",
         )
     )
+
+
+def _spread(records: DataFrame) -> DataFrame:
+    """Topics are keyed by player, so one of their few partitions may hold a third of all messages.
+
+    Moving a message costs far less than decoding it, so runs of offsets are dealt out over evenly sized tasks.
+    """
+    runs = records.selectExpr("*", f"kafka_offset DIV {_OFFSETS_PER_RUN} AS run")
+    return runs.hint("rebalance", "topic", "kafka_partition", "run").drop("run")
