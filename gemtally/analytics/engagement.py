@@ -225,4 +225,4 @@ def first_purchase_curve(profiles: DataFrame) -> DataFrame:
     at_risk = f"sum(leaving) {over(order=['day_number DESC'], frame=UP_TO_HERE)} AS players_at_risk"
     still_free = F.product(F.expr("1 - first_purchases / players_at_risk")).over(Window.orderBy("day_number"))
     steps = exits.selectExpr("day_number", at_risk, "first_purchases")
-    return steps.withColumn("converted_pct", 100 - 100 * still_free)
+    return steps.withColumn("converted_pct", 100 * (1 - still_free))

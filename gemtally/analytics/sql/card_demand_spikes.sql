@@ -14,7 +14,7 @@ SELECT
   activity_date,
   requests,
   avg(n) AS baseline_mean,
-  stddev_pop(n) AS baseline_stddev,
+  sqrt(count(n) * sum(n * n) - sum(n) * sum(n)) / count(n) AS baseline_stddev,
   if(min(n) = max(n), NULL, (requests - baseline_mean) / baseline_stddev) AS spike_score
 FROM baselines
 GROUP BY card_id, activity_date, requests

@@ -28,6 +28,6 @@ tests AS (
   GROUP BY chest_type, week_start, drops
 )
 SELECT
-  * RENAME (k AS degrees_of_freedom),
+  * REPLACE (round(chi_square, 6) AS chi_square) RENAME (k AS degrees_of_freedom),
   if(k > 0, round((cbrt(chi_square / k) - 1 + 2 / (9 * k)) / sqrt(2 / (9 * k)), 2), NULL) AS z_score
 FROM tests

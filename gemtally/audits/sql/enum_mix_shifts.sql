@@ -27,6 +27,6 @@ gaps AS (
   FROM sides
   WINDOW cell AS (PARTITION BY event_kind, field_name, week_start)
 )
-SELECT event_kind, field_name, week_start, sum(present)::BIGINT AS events, 50 * sum(gap) AS shift_pct
+SELECT event_kind, field_name, week_start, sum(present)::BIGINT AS events, round(50 * sum(gap), 6) AS shift_pct
 FROM gaps
 GROUP BY ALL

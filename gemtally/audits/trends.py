@@ -14,6 +14,9 @@ from gemtally.model import KINDS, EventKind, Events
 
 LATE_AFTER_HOURS = 1
 
+# Sums of fractions are rounded, so that the order in which they were added does not show.
+_PLACES = 6
+
 _ENUM_FIELDS = tuple(dict.fromkeys(field for kind in KINDS for field in kind.fields if field.symbols))
 ENUM_EVENTS = Events(KINDS, ("event_timestamp", *(field.column for field in _ENUM_FIELDS)))
 
@@ -51,7 +54,7 @@ def drop_rate_fit(drops: DataFrame, drop_rates: DataFrame) -> DataFrame:
         "week_start",
         "drops",
         "drops - tested AS impossible_drops",
-        f"{statistic} AS chi_square",
+        f"round({statistic}, {_PLACES}) AS chi_square",
         "freedom AS degrees_of_freedom",
         f"IF(freedom > 0, round({z_score}, 2), NULL) AS z_score",
     )
@@ -85,7 +88,7 @@ def enum_mix_shifts(events: DataFrame) -> DataFrame:
     return (
         counts.selectExpr("*", f"{share_now} - {share_before} AS gain")
         .groupBy(*series, "week_start")
-        .agg(*named(events="sum(count)", shift_pct="sum(IF(gain < 0, 0, gain))"))
+        .agg(*named(events="sum(count)", shift_pct=f"round(sum(IF(gain < 0, 0, gain)), {_PLACES})"))
     )
 
 

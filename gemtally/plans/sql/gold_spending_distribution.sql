@@ -10,7 +10,7 @@ SELECT
   count(*) AS transaction_count,
   count(DISTINCT player_id) AS unique_buyers,
   sum(cents) / 100 AS total_revenue,
-  avg(cents) / 100 AS avg_transaction_value,
+  sum(cents) / (100 * count(cents)) AS avg_transaction_value,
   sum(gem_amount)::BIGINT AS total_gems_sold,
   count(*) FILTER (is_first_purchase) AS first_time_buyers,
   count(promotion_id) AS promo_purchases

@@ -31,7 +31,7 @@ def subscribed(records: DataFrame) -> DataFrame:
     return records.where(one_of("topic", TOPICS))
 
 
-def from_kafka_columns(messages: DataFrame) -> DataFrame:
+def _as_topic_records(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source, with the column names of topic records."""
     return messages.selectExpr(
         "key AS record_key",
@@ -46,7 +46,7 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
 def stream_kafka(spark: SparkSession, servers: str, options: Mapping[str, str]) -> DataFrame:
     """The four event topics from their beginning. This needs the ``spark-sql-kafka`` package."""
     settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(TOPICS), "startingOffsets": "earliest"}
-    return from_kafka_columns(spark.readStream.format("kafka").options(**settings, **options).load())
+    return _as_topic_records(spark.readStream.format("kafka").options(**settings, **options).load())
 
 
 def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:

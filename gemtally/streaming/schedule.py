@@ -39,8 +39,9 @@ class Schedule:
 
     @property
     def file_options(self) -> dict[str, str]:
-        """Options for a file source."""
-        return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
+        """Options for a file source. By default it would skip a file that is moved in a week after it was written."""
+        limit = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
+        return {"maxFileAge": "36500d", **limit}
 
     @property
     def kafka_options(self) -> dict[str, str]:

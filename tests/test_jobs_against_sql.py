@@ -67,3 +67,12 @@ def test_job_matches_its_statement(spark, sample_data, odd_data, odd_warehouse,
 )
 def test_ordered_job_matches_when_its_groups_are_cut_into_many_slices(spark, odd_data, many_tasks, job):
     assert_matches_sql(JOBS[job](spark, odd_data), STATEMENTS[job], odd_data)
+
+
+@pytest.mark.parametrize("job", ["segment_transitions", "trade_rings"])
+def test_result_is_computed_again_after_all_shuffle_files_are_lost(spark, odd_data, many_tasks, job):
+    result = JOBS[job](spark, odd_data)
+    result.collect()
+    engine = spark.sparkContext._jsc.sc().env()
+    engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+    assert_matches_sql(result, STATEMENTS[job], odd_data)

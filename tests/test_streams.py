@@ -1,8 +1,12 @@
 """Streams end with the batch result, however their rows are ordered, split and interrupted."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +16,7 @@ from gemtally.sources.warehouse import Warehouse
 from gemtally.streaming import jobs
 from gemtally.streaming.schedule import Schedule
 from tests.comparing import assert_matches_sql, assert_tables_match_sql, rows_of
-from tests.games import DAY, MINUTE, at, event, odd_deliveries, odd_topic_records
+from tests.games import DAY, MINUTE, at, event, message, odd_deliveries, odd_topic_records, topic_record
 
 
 @pytest.mark.parametrize(
@@ -70,6 +74,14 @@ def test_feed_refills_when_corrections_move_events_out(spark, folder, output_dir
     assert_matches_sql(jobs.stream_live_feed(spark, folder.path, output_dir), "live_feed", folder.path)
 
 
+def test_file_that_is_moved_in_long_after_it_was_written_is_read(spark, folder, output_dir):
+    folder.add("topic_records", [topic_record(PURCHASES, 0, None)])
+    jobs.ingest_dead_letters(spark, folder.path, output_dir)
+    folder.add("topic_records", [topic_record(PURCHASES, 1, None)])
+    os.utime(max(Path(folder.path, "topic_records.parquet").iterdir()), (1e9, 1e9))
+    assert jobs.ingest_dead_letters(spark, folder.path, output_dir).count() == 2
+
+
 def test_first_start_without_any_file_creates_empty_tables(spark, folder, output_dir):
     assert [row[2:] for row in rows_of(jobs.refresh_continuously(spark, folder.path, output_dir))] == [(0, 0)] * 11
 
@@ -94,14 +106,44 @@ def test_stateful_stream_leaves_the_session_as_it_was(spark, odd_data):
     assert spark.conf.getAll == before
 
 
-def test_continuous_refresh_follows_new_deliveries_until_it_is_stopped(spark, folder, output_dir):
-    def wait_until(condition):
-        deadline = time.monotonic() + 180
-        while not condition():
-            assert not running.done(), running.result()
-            assert time.monotonic() < deadline
-            time.sleep(0.2)
+@contextmanager
+def running(spark, job, data_dir, output_dir):
+    """Run a job continuously, at short intervals, until the block ends."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(job, spark, data_dir, output_dir, Schedule(0.5, continuous=True), gold_interval_seconds=1)
+        try:
+            yield future
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def wait_until(job, condition):
+    deadline = time.monotonic() + 180
+    while not condition():
+        assert not job.done(), job.result()
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
 
+def test_whole_product_runs_continuously_from_topics_to_gold(spark, folder, output_dir):
+    def send(offset):
+        purchase = event(PURCHASES, f"e{offset}", "p", "2025-01-07")
+        folder.add("topic_records", [topic_record(PURCHASES, offset, message(purchase))])
+
+    def stored_transactions():
+        warehouse = Warehouse(spark, output_dir)
+        with suppress(OSError, KeyError):
+            return pq.read_table(warehouse.path(catalog.DAILY_REVENUE))["total_transactions"].to_pylist()
+
+    with running(spark, jobs.topics_to_gold, folder.path, output_dir) as job:
+        for offset in (0, 1):
+            send(offset)
+            wait_until(job, lambda: stored_transactions() == [offset + 1])
+    assert rows_of(job.result().select("dau", "total_revenue")) == [(1, 1.98)]
+
+
+def test_continuous_refresh_follows_new_deliveries_until_it_is_stopped(spark, folder, output_dir):
     def is_fresh_after(batch_id):
         reports = [report for query in spark.streams.active for report in query.recentProgress]
         if not any(report.batchId == batch_id and report.numInputRows for report in reports):
@@ -110,14 +152,9 @@ def test_continuous_refresh_follows_new_deliveries_until_it_is_stopped(spark, fo
         return progress.in_step and not progress.stale_periods and not progress.unpublished
 
     folder.deliver(event(PURCHASES, "a", "p", "2025-01-14", usd_price=30.0))
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(jobs.refresh_continuously, spark, folder.path, output_dir, Schedule(0.5, True), 1)
-        try:
-            wait_until(lambda: is_fresh_after(0))
-            folder.deliver(event(PURCHASES, "b", "p", "2025-01-07", usd_price=30.0))
-            wait_until(lambda: is_fresh_after(1))
-            assert_tables_match_sql(spark, output_dir, catalog.PUBLISHED, folder.path)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-    assert_matches_sql(running.result(), "control_totals", folder.path)
+    with running(spark, jobs.refresh_continuously, folder.path, output_dir) as job:
+        wait_until(job, lambda: is_fresh_after(0))
+        folder.deliver(event(PURCHASES, "b", "p", "2025-01-07", usd_price=30.0))
+        wait_until(job, lambda: is_fresh_after(1))
+        assert_tables_match_sql(spark, output_dir, catalog.PUBLISHED, folder.path)
+    assert_matches_sql(job.result(), "control_totals", folder.path)

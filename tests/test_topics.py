@@ -4,20 +4,21 @@ import json
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
-from gemtally.functions.sql import no_rows
 from gemtally.model import CHESTS, KINDS, PURCHASES, TOPIC_PREFIX, Field
 from gemtally.plans import catalog
 from gemtally.plans.jobs import refresh_all_tables
+from gemtally.plans.tables import Tables
 from gemtally.sources import landing
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.registry import Registry, first_versions, parse_schema
-from gemtally.sources.schemas import SCHEMAS
-from gemtally.sources.topics import TOPICS, from_kafka_columns
+from gemtally.sources.topics import TOPICS
 from gemtally.streaming import jobs
 from gemtally.streaming.schedule import Schedule
 from tests import avro_by_hand
@@ -205,6 +206,38 @@ def test_schemas_of_the_event_model_are_those_that_clients_write_with(spark, sam
         assert json.dumps(version.schema) == json.dumps(in_use.find(version.subject, 1).schema)
 
 
-def test_kafka_rows_take_the_shape_of_topic_records(spark):
-    kafka = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    assert from_kafka_columns(no_rows(spark, kafka)).dtypes == no_rows(spark, SCHEMAS["topic_records"]).dtypes
+def test_ingest_subscribes_to_kafka_when_given_servers(spark, folder, output_dir, monkeypatch):
+    """A file stream with Kafka's columns stands in for the connector; the address is made up."""
+    folder.add("topic_records", [topic_record(CHESTS, 7, message(event(CHESTS, "e", "p", "2025-01-01")))])
+    columns = ("key", "value", "topic", "partition", "offset", "timestamp")
+    connector = Mock()
+    configured = connector.return_value.options
+    configured.return_value.load.return_value = Inputs(spark, folder.path).stream("topic_records", {}).toDF(*columns)
+    monkeypatch.setattr(DataStreamReader, "format", connector)
+
+    schedule = Schedule(10, messages_per_batch=1000)
+    landed = jobs.ingest_topics_to_bronze(spark, folder.path, output_dir, schedule, kafka_servers="broker:9092")
+
+    assert rows_of(landed.select("table_name", "kafka_offset", "event_id")) == [("raw_chest_openings", 7, "e")]
+    connector.assert_called_once_with("kafka")
+    assert configured.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": ",".join(TOPICS),
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "1000",
+    }
+
+
+def test_published_messages_ingest_back_into_the_same_events(spark, sample_data, folder, output_dir, tmp_path):
+    source = sample_data("0.001")
+    outcomes = rows_of(jobs.publish_events(spark, source, str(tmp_path)))
+    outbox = pq.read_table(tmp_path / "outbox" / "outcome=accepted", columns=["key", "value", "topic"])
+    folder.add("schema_versions", rows_of(Inputs(spark, source).read("schema_versions")))
+    folder.add("topic_records", [(*row, 0, offset, 0) for offset, row in enumerate(rows_of(outbox))])
+    jobs.ingest_topics_to_bronze(spark, folder.path, output_dir)
+
+    for kind in KINDS:
+        accepted = [event_id for topic, event_id, is_accepted, *_ in outcomes if topic == kind.topic and is_accepted]
+        sent, received = (Tables(spark, place).events([kind], *kind.columns) for place in (source, output_dir))
+        assert accepted
+        assert_same_rows(received, [row for row in rows_of(sent) if row[1] in accepted])
