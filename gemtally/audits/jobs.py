@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.audits import deliveries, payloads, rules, trends
+from gemtally.audits import deliveries, payloads, rules, storage, trends
 from gemtally.functions.sql import union_all
 from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, Events
 from gemtally.plans import catalog
@@ -143,3 +143,8 @@ def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.revenue_reconciliation(
         delivered, purchases, tables.read(catalog.DAILY_REVENUE), tables.read(catalog.SPENDING)
     )
+
+
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a warehouse's tables against a fresh rebuild, to confirm that increments have kept them right."""
+    return storage.drift_from_rebuild(spark, data_dir)

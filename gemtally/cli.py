@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -72,6 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gemtally").setLevel(logging.INFO)
     job = JOBS[options["job"]]
     if "interval_seconds" in options:
         options["schedule"] = Schedule(**{setting.name: options[setting.name] for setting in fields(Schedule)})

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gemtally.functions.sql import one_of, total
+from gemtally.functions.sql import named, one_of, total
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
+# Aggregates over a ``signed_difference``.
+ROWS_GAINED = total("greatest(change, 0)")
+ROWS_LOST = total("greatest(-change, 0)")
+
 
 def fits_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure a frame of text and fixed-width columns, and say whether it may be sent to every executor."""
@@ -47,6 +51,12 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, broadcast: bool, how: str)
     return rows.alias("candidate").join(chosen, same_keys(keys.columns, "candidate", "chosen"), how)
 
 
+def signed_difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of which two frames hold different numbers of copies, with ``change``: new copies minus old ones."""
+    both = old.selectExpr("*", "-1 AS change").unionByName(new.selectExpr("*", "1 AS change"))
+    return both.groupBy(*old.columns).agg(*named(change="sum(change)")).where("change != 0")
+
+
 def hot_keys(counts: DataFrame, key: str, rows: str, rows_per_salt: int = HOT_KEY_ROWS) -> dict[str | None, int]:
     """From the row count of each text key, the number of salts for those that are too heavy for one task.
 

@@ -4,9 +4,10 @@ A plain window sorts a whole group in one task, which fails for the player who s
 group is cut into slices of consecutive rows. Slices are scanned in parallel, and only one or two rows of each meet
 the rest of their group. No operator needs a join.
 
-By default the slices are the ranges of a distributed sort, which suit any distribution, even a flood of events that
-all claim the same time. A caller who knows an expression that cuts the order into runs of bounded length passes it
-as ``slice_by`` and saves a shuffle.
+By default the slices are runs of a few thousand rows of a distributed sort, which suits any distribution, even a flood
+of events that all claim the same time. A caller who knows an expression that cuts the order into runs of bounded length
+passes it as ``slice_by`` and saves that sort. Either way the order must leave no ties between different rows, so that
+a task that is run again cuts the same slices.
 """
 
 from __future__ import annotations
@@ -14,28 +15,26 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.functions.sql import ALL_ROWS, BEFORE_HERE, UP_TO_HERE, over
 
+_ROWS_PER_SLICE = 4_096
+
 _SORT_KEY = re.compile(r"(?P<value>.+?)(?P<descending> DESC)?(?: NULLS (?P<nulls>FIRST|LAST))?")
 
 # How the aggregate of earlier slices, null if there are none, combines with that of a slice so far.
 _COMBINATIONS = {"sum": "coalesce({before}, 0) + {local}", "max": "greatest({before}, {local})"}
 
 
-def _sort_columns(order: Sequence[str]) -> list[Column]:
+def sorted_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in the order of SQL sort keys such as ``"card_id DESC NULLS LAST"``."""
     columns = []
     for key in map(_SORT_KEY.fullmatch, order):
         method = ("desc" if key["descending"] else "asc") + (f"_nulls_{key['nulls'].lower()}" if key["nulls"] else "")
         columns.append(getattr(F.expr(key["value"]), method)())
-    return columns
-
-
-def sorted_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows in the order of SQL sort keys such as ``"card_id DESC NULLS LAST"``."""
-    return rows.orderBy(*_sort_columns(order))
+    return rows.orderBy(*columns)
 
 
 def top_ranked(rows: DataFrame, order: Sequence[str], limit: int, rank: str) -> DataFrame:
@@ -46,7 +45,7 @@ def top_ranked(rows: DataFrame, order: Sequence[str], limit: int, rank: str) ->
 def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str | None = None) -> DataFrame:
     """Add the column ``slice``. Unless ``slice_by`` says otherwise, it rises along the order."""
     if slice_by is None:
-        rows, slice_by = rows.repartitionByRange(*_sort_columns([*keys, *order])), "spark_partition_id()"
+        rows, slice_by = sorted_by(rows, [*keys, *order]), f"monotonically_increasing_id() DIV {_ROWS_PER_SLICE}"
     return rows.selectExpr("*", f"{slice_by} AS slice")
 
 
@@ -64,7 +63,8 @@ def running_maxima(rows: DataFrame, *, keys: Sequence[str], order: Sequence[str]
 
 def numbered(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:
     """The rows behind a new first column ``position``, which counts from 1 in the given order."""
-    return running_totals(rows, keys=(), order=order, **{position: "1"}).selectExpr(position, *rows.columns)
+    without_ties = [*order, *rows.columns]
+    return running_totals(rows, keys=(), order=without_ties, **{position: "1"}).selectExpr(position, *rows.columns)
 
 
 def _scan(
@@ -97,8 +97,7 @@ def with_previous(
 ) -> DataFrame:
     """Add, for each ``name="value"``, that value of the group's previous row; null for its first row.
 
-    ``order`` must leave no ties. The first and last rows of all slices meet, so that each first row finds the
-    last row of the slice before it.
+    The first and last rows of all slices meet, so that each first row finds the last row of the slice before it.
     """
     in_slice = over([*keys, "slice"], order)
     among_ends = over([*keys, "IF(_first OR _last, NULL, slice)", "_first OR _last"], order)

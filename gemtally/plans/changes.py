@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import total, union_all
+from gemtally.functions.sql import union_all
 from gemtally.model import KINDS, Events
 from gemtally.operators.deliveries import latest_events
-from gemtally.operators.joins import fits_broadcast, having_keys
+from gemtally.operators.joins import ROWS_GAINED, ROWS_LOST, fits_broadcast, having_keys, signed_difference
 from gemtally.plans.catalog import PUBLISHED, Plan
 from gemtally.plans.incremental import apply_increment
 from gemtally.plans.revision import Revision
@@ -33,8 +33,8 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
 
     def count_changes(revision: Revision, table: StoredTable) -> None:
         if table in tables:
-            rows = revision.difference(table, of_delivered)
-            changes[table.name] = rows.selectExpr(total("greatest(change, 0)"), total("greatest(-change, 0)")).first()
+            rows = signed_difference(*map(of_delivered, revision.versions(table)))
+            changes[table.name] = rows.selectExpr(ROWS_GAINED, ROWS_LOST).first()
 
     apply_increment(warehouse, plan, raw, inspect=count_changes)
     return union_all(

@@ -15,7 +15,7 @@ from gemtally.concurrency import run_together
 from gemtally.functions.sql import named, union_all
 from gemtally.model import Events
 from gemtally.operators.deliveries import latest_events
-from gemtally.operators.joins import fits_broadcast, having_keys, lacking_keys, same_keys
+from gemtally.operators.joins import fits_broadcast, having_keys, lacking_keys, same_keys, signed_difference
 from gemtally.plans.catalog import DerivedTable, EventTable, Plan, Restate
 from gemtally.plans.rebuild import build_missing, rebuild, stored_events, take_over
 from gemtally.plans.revision import Inspector, Revision, distinct_periods
@@ -138,7 +138,7 @@ class _Restatement:
         }[table.restate]
         stage(table)
         if table in self._read_by_player and table in self.revision.changes:
-            ids = checkpointed(self.revision.difference(table).select("player_id").distinct())
+            ids = checkpointed(signed_difference(*self.revision.versions(table)).select("player_id").distinct())
             if not ids.isEmpty():
                 self._changed[table] = _ChangedPlayers(ids, fits_broadcast(ids))
 

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import named
 from gemtally.operators.joins import fits_broadcast, lacking_keys
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import StoredTable, Warehouse
@@ -44,14 +43,9 @@ class Revision:
         untouched = set(periods).difference(replaced)
         return staged.unionByName(self.warehouse.read(table, untouched)) if untouched else staged
 
-    def difference(self, table: StoredTable, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows that a staged table gains or loses, with the number of copies as ``change``, negative if lost.
-
-        ``narrow`` may leave out rows that cannot have changed, before the rest are shuffled and compared.
-        """
-        old, new = self.warehouse.read(table, self.changes[table]), self.warehouse.read(table, staged=True)
-        both = narrow(old.selectExpr("*", "-1 AS change").unionByName(new.selectExpr("*", "1 AS change")))
-        return both.groupBy(*old.columns).agg(*named(change="sum(change)")).where("change != 0")
+    def versions(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:
+        """The rows of a staged table that are to be replaced, and those that replace them."""
+        return self.warehouse.read(table, self.changes[table]), self.warehouse.read(table, staged=True)
 
     def publish(self) -> None:
         """Put the staged rows in place. Once this has begun, the next writer completes it if it is cut short."""

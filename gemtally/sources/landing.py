@@ -7,6 +7,7 @@ other batches are never touched.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from gemtally.sources import files
 from gemtally.sources.schemas import RAW_SCHEMA, SCHEMAS
 from gemtally.sources.topics import KEY_TEXT
 
+log = logging.getLogger(__name__)
+
 DEAD_LETTERS = "dead_letters"
 
 # The batch under which dead letters land when they are decoded after all.
@@ -64,6 +67,7 @@ def append_batch(decoded: DataFrame, root: str, batch_id: int) -> None:
     rows = routed(decoded).selectExpr("*", f"{batch_id}L AS batch_id")
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(f"{root}/bronze", "overwrite", partitionBy=["table_name", "batch_id"])
+    log.info("Landed batch %d in %s/bronze", batch_id, root)
 
 
 def read_raw(spark: SparkSession, root: str, table_name: str) -> DataFrame:

@@ -7,6 +7,7 @@ file, and only then copied over them. A copy that is interrupted is finished by
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from threading import RLock
@@ -19,6 +20,8 @@ from gemtally.functions.times import date_of, monday_of
 from gemtally.sources import files
 from gemtally.sources.scratch import output_folder
 
+log = logging.getLogger(__name__)
+
 # The session setting that gives a new warehouse its period. Shorter ones mean smaller rewrites but more files.
 PERIOD_SETTING = "spark.gemtally.partitionPeriod"
 _PERIOD_STARTS = {"day": date_of, "week": monday_of}
@@ -120,6 +123,7 @@ class Warehouse:
             rows = grouped.selectExpr("*", f"{self.period_of(table.dated_by)} AS period")
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table, staged), "overwrite", partitionBy="period" if table.partitioned else None)
+        log.info("Wrote %s", self.path(table, staged))
 
     def publish(self, changes: dict[StoredTable, list[str] | None]) -> None:
         """Save ``progress`` and put staged rows in place of the given periods of each table (None: all its rows)."""
@@ -154,6 +158,7 @@ class Warehouse:
         # A dynamic overwrite skips the periods that have lost all their rows.
         for emptied in {f"period={period}" for period in periods}.difference(files.child_names(self.spark, source)):
             no_rows(self.spark, schema).write.parquet(f"{target}/{emptied}", "overwrite")
+        log.info("Replaced the periods %s of %s", ", ".join(periods), target)
 
 
 def _in_periods(periods: Collection[str]) -> str:

@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,9 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Keeps one starting query from taking another's momentary settings for the session's own.
+_SETTINGS_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -78,13 +82,14 @@ def start_stateful(
     it is the session's number of shuffle partitions, but on a single machine no more than it has cores.
     """
     spark = stream.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        if is_local(spark):
-            partitions = min(partitions, spark.sparkContext.defaultParallelism)
-    wanted = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    with _settings(spark, wanted | {_SHUFFLE_PARTITIONS: str(partitions)}):
-        return start(stream, write, schedule, root, job)
+    with _SETTINGS_LOCK:
+        if partitions is None:
+            partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+            if is_local(spark):
+                partitions = min(partitions, spark.sparkContext.defaultParallelism)
+        wanted = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        with _settings(spark, wanted | {_SHUFFLE_PARTITIONS: str(partitions)}):
+            return start(stream, write, schedule, root, job)
 
 
 @contextmanager

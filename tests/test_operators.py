@@ -52,12 +52,12 @@ def test_running_totals_and_previous_values_cross_slices(frame, many_tasks, slic
 
 
 def test_a_flood_at_one_time_is_spread_over_tasks(frame, many_tasks):
-    marks = [number if number % 900 == 400 else None for number in range(2000)]
+    marks = [number if number % 30_000 == 400 else None for number in range(100_000)]
     flood = frame([("hot", 0, number, mark) for number, mark in enumerate(marks)], "key time number mark")
     scanned = running_maxima(flood, keys=["key"], order=["time", "number"], latest="mark")
     rows = rows_of(scanned.selectExpr("number", "latest", "spark_partition_id()"))
     assert_same_rows([row[:2] for row in rows], enumerate(accumulate(marks, lambda held, mark: mark or held)))
-    assert max(Counter(row[2] for row in rows).values()) < 1000
+    assert max(Counter(row[2] for row in rows).values()) < len(marks) / 3
 
 
 def test_numbering_runs_through_all_ranges(frame, many_tasks):

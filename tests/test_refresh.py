@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from gemtally.audits.jobs import audit_stored_tables
 from gemtally.model import CHESTS, PURCHASES, TRADES, UPGRADES
 from gemtally.operators import joins
 from gemtally.plans import catalog, incremental, jobs
@@ -13,7 +14,7 @@ from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import PERIOD_SETTING, Warehouse
-from tests.comparing import assert_matches_sql, assert_tables_match_sql, rows_of, table_files
+from tests.comparing import assert_matches_sql, assert_same_rows, assert_tables_match_sql, rows_of, table_files
 from tests.games import event, odd_deliveries
 
 SPENDING_PLAN = catalog.silver_plan([catalog.SPENDING])
@@ -22,7 +23,7 @@ SPENDING_TABLES = ["silver_gem_purchases", "gold_spending_distribution"]
 
 def apply_all(spark, folder, output_dir, plan=catalog.FULL_PLAN):
     """Apply every delivery so far; those that were applied before must change nothing."""
-    apply_increment(Warehouse(spark, output_dir), plan, Inputs(spark, folder.path).raw())
+    apply_increment(Warehouse(spark, output_dir), plan, Inputs.feeding(spark, folder.path, output_dir).raw())
 
 
 @pytest.mark.parametrize("table", [*catalog.FULL_PLAN.tables, LIVE_FEED], ids=lambda table: table.name)
@@ -129,6 +130,18 @@ def test_tables_left_behind_by_a_partial_rebuild_are_built_anew(spark, folder, o
     assert_tables_match_sql(spark, output_dir, SPENDING_TABLES, folder.path)
 
 
+def test_audit_of_stored_tables_finds_what_is_still_to_be_applied(spark, folder, output_dir):
+    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"))
+    assert rows_of(audit_stored_tables(spark, folder.path)) == []
+    apply_all(spark, folder, output_dir, SPENDING_PLAN)
+
+    folder.deliver(event(PURCHASES, "b", "p", "2025-01-14"))
+    behind = [("silver_gem_purchases", 1, 0), ("gold_spending_distribution", 2, 1)]
+    assert_same_rows(audit_stored_tables(spark, output_dir), behind)
+    apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    assert_same_rows(audit_stored_tables(spark, output_dir), [(name, 0, 0) for name in SPENDING_TABLES])
+
+
 def test_nothing_is_added_to_a_half_rebuilt_table(spark, folder, output_dir, monkeypatch):
     folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"))
     jobs.silver_gem_purchases(spark, folder.path, output_dir)
