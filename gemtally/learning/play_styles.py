@@ -33,7 +33,8 @@ def with_play_style(behavior: DataFrame, styles: int = STYLES, seed: int = 0) ->
     """``player_behavior`` with a ``cluster_id`` from k-means on the standardised logarithms of its measures."""
     players = checkpointed(behavior)
     logs = [f"log1p(greatest({measure}, 0))" for measure in _MEASURES]
-    moments = players.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
+    # Rounded, so that a constant measure has no spread at all.
+    moments = players.selectExpr(*(f"array(avg({log}), round(stddev_pop({log}), 12))" for log in logs)).first()
     if not any(spread for _, spread in moments):
         return players.selectExpr("*", "0 AS cluster_id")
     scaled = [f"({log} - {mean!r}D) / {spread!r}D" if spread else "0D" for log, (mean, spread) in zip(logs, moments)]

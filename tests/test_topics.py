@@ -4,11 +4,12 @@ import json
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, call, patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from gemtally.model import CHESTS, KINDS, PURCHASES, TOPIC_PREFIX, Field
@@ -141,8 +142,8 @@ def test_ingest_that_crashes_after_writing_a_batch_lands_it_once(spark, folder,
         if batch_id == 1:
             raise OSError("made-up crash")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(landing, "append_batch", crash_after_second)
+    with monkeypatch.context() as faulty, pytest.raises(StreamingQueryException, match="made-up crash"):
+        faulty.setattr(landing, "append_batch", crash_after_second)
         jobs.ingest_topics_to_bronze(spark, folder.path, output_dir, one_file_at_a_time)
     landed = jobs.ingest_topics_to_bronze(spark, folder.path, output_dir, one_file_at_a_time)
 
@@ -228,6 +229,19 @@ def test_ingest_subscribes_to_kafka_when_given_servers(spark, folder, output_dir
     }
 
 
+def test_only_accepted_messages_are_sent_to_kafka(spark, folder, output_dir):
+    """A mock stands in for the connector; the address is made up."""
+    sound = event(CHESTS, "sound", "p", "2025-01-01")
+    folder.deliver(sound, event(CHESTS, "broken", None, "2025-01-01"))
+    with patch.object(DataFrameWriter, "format", autospec=True) as connector:
+        jobs.publish_events(spark, folder.path, output_dir, kafka_servers="broker:9092")
+
+    writer, name = connector.call_args.args
+    assert (name, writer._df.columns) == ("kafka", ["topic", "key", "value"])
+    assert rows_of(writer._df.drop("key")) == [(CHESTS.topic, message(sound))]
+    assert connector.return_value.mock_calls == call.option("kafka.bootstrap.servers", "broker:9092").save().call_list()
+
+
 def test_published_messages_ingest_back_into_the_same_events(spark, sample_data, folder, output_dir, tmp_path):
     source = sample_data("0.001")
     outcomes = rows_of(jobs.publish_events(spark, source, str(tmp_path)))
