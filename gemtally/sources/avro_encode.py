@@ -1,75 +1,78 @@
-"""Typed columns to framed Avro binary, for one Arrow batch at a time and one field at a time."""
+"""Framed Avro binary as a SQL expression, since Spark's ``to_avro`` is a separate package."""
 
 from __future__ import annotations
 
-import sys
+from pyspark.sql.types import DataType, NullType
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
+from gemtally.functions.sql import let, quoted
+from gemtally.sources.registry import Schema
 
-# Tasks carry this module with them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BYTES = pa.large_binary()
+def framed(schema_id: int, schema: Schema, value: str, value_type: DataType) -> str:
+    """A zero byte, the schema id and the value's Avro encoding; null if the schema cannot hold the value."""
+    return f"concat(X'00{schema_id:08X}', {_encoded(schema, value, value_type)})"
 
 
-def encode_framed(schema_id: int, schema: dict, values: pa.Array) -> pa.Array:
-    """Each value as a zero byte, the schema id and its Avro encoding; null if the schema cannot hold it."""
-    return _concat(b"\0" + schema_id.to_bytes(4, "big"), _encode(schema, values)).cast(pa.binary())
-
-
-def _encode(schema: dict, values: pa.Array) -> pa.Array:
-    if schema["type"] != "union" and values.null_count == len(values):
-        return pa.nulls(len(values), _BYTES)
+def _encoded(schema: Schema, value: str, value_type: DataType) -> str:
     match schema["type"]:
+        case "union":
+            branches = [
+                f"concat({_index(index)}, {_encoded(branch, value, value_type)})"
+                for index, branch in enumerate(schema["branches"])
+            ]
+            return f"coalesce({', '.join(branches)})"
+        case "null":
+            return f"IF({value} IS NULL, X'', NULL)"
+        case _ if isinstance(value_type, NullType):
+            return "CAST(NULL AS BINARY)"
         case "record":
-            given = {field.name: column for field, column in zip(values.type, values.flatten())}
-            absent = pa.nulls(len(values))
-            return _concat(*(_encode(field, given.get(name, absent)) for name, field in schema["fields"].items()))
+            members = {field.name: (f"{value}.`{field.name}`", field.dataType) for field in value_type}
+            absent = ("NULL", NullType())
+            parts = [_encoded(field, *members.get(name, absent)) for name, field in schema["fields"].items()]
+            return f"IF({value} IS NULL, NULL, concat({', '.join(parts)}))"
         case "array":
-            counts = pc.list_value_length(values)
-            offsets = np.concatenate([[0], np.cumsum(counts.fill_null(0).to_numpy())])
-            items = pa.LargeListArray.from_arrays(offsets, _encode(schema["items"], values.flatten()))
-            block = _concat(_varints(counts), pc.binary_join(items, pa.scalar(b"", _BYTES)))
-            # A list ends with an empty block, which is all there is to an empty list.
-            return pc.if_else(pc.equal(counts, 0), block, _concat(block, b"\0"))
-        case "union":
-            kinds = [branch["type"] for branch in schema["branches"]]
-            filled = next(index for index, kind in enumerate(kinds) if kind != "null")
-            present = _concat(bytes([2 * filled]), _encode(schema["branches"][filled], values))
-            missing = bytes([2 * kinds.index("null")]) if "null" in kinds else None
-            return pc.if_else(values.is_valid(), present, pa.scalar(missing, _BYTES))
+            item = _encoded(schema["items"], "item", value_type.elementType)
+            # The items are joined as hexadecimal text, which one that cannot be encoded makes invalid.
+            items = f"unhex(array_join(transform({value}, item -> hex({item})), '', '?'))"
+            return f"IF(array_size({value}) = 0, X'00', concat({_varint(f'array_size({value})')}, {items}, X'00'))"
         case "enum":
-            return _varints(pc.index_in(values, pa.array(schema["symbols"], values.type)))
+            codes = ", ".join(f"{quoted(symbol)}, {_index(index)}" for index, symbol in enumerate(schema["symbols"]))
+            return f"map({codes})[{value}]"
         case "string":
-            return _concat(_varints(pc.binary_length(values)), values.cast(_BYTES))
+            return f"concat({_varint(f'octet_length({value})')}, CAST({value} AS BINARY))"
         case "int" | "long":
-            return _varints(values)
+            return _varint(value)
         case "float":
-            return values.cast(pa.float32()).view(pa.binary(4)).cast(_BYTES)
-        case "double":
-            return values.cast(pa.float64()).view(pa.binary(8)).cast(_BYTES)
+            return _float(value)
         case "boolean":
-            return values.cast(pa.uint8()).view(pa.binary(1)).cast(_BYTES)
+            return f"CASE {value} WHEN true THEN X'01' WHEN false THEN X'00' END"
         case other:
             raise ValueError(f"The Avro type {other} is not supported.")
 
 
-def _concat(*pieces: pa.Array | bytes) -> pa.Array:
-    arguments = [pa.scalar(piece, _BYTES) if isinstance(piece, bytes) else piece for piece in (*pieces, b"")]
-    return pc.binary_join_element_wise(*arguments)
+def _index(number: int) -> str:
+    return f"X'{2 * number:02X}'" if number < 64 else _varint(str(number))
+
+
+def _varint(number: str) -> str:
+    """Zigzag, then seven bits per byte, lowest first, with the top bit set on all but the last. Most take one byte."""
+    wide = f"CAST({number} AS BIGINT)"
+    zigzag = f"shiftleft({wide}, 1) ^ shiftright({wide}, 63)"
+    rests = f"array_remove(transform(sequence(0, 63, 7), places -> shiftrightunsigned({zigzag}, places)), 0L)"
+    octets = f"transform({rests}, rest -> lpad(hex(IF((rest & 127) = rest, rest, (rest & 127) | 128)), 2, '0'))"
+    return (
+        f"CASE WHEN shiftright({number}, 6) = 0 THEN unhex(hex(2 * {number})) "
+        f"WHEN {number} IS NOT NULL THEN unhex(array_join({octets}, '')) END"
+    )
 
 
-def _varints(numbers: pa.Array) -> pa.Array:
-    """Zigzag varints: seven bits per byte, lowest first, with the top bit set on all but the last."""
-    signed = numbers.fill_null(0).to_numpy().astype(np.int64)
-    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
-    shifts = np.arange(0, max(int(zigzag.max()).bit_length(), 1), 7, dtype=np.uint64)
-    remaining = zigzag[:, None] >> shifts
-    used = (remaining > 0) | (shifts == 0)
-    octets = ((remaining & np.uint64(0x7F)).astype(np.uint8) | ((remaining > 0x7F) * np.uint8(0x80)))[used]
-    offsets = np.concatenate([[0], np.cumsum(used.sum(axis=1))])
-    encoded = pa.Array.from_buffers(_BYTES, len(signed), [None, pa.py_buffer(offsets), pa.py_buffer(octets)])
-    return pc.if_else(numbers.is_valid(), encoded, None)
+def _float(number: str) -> str:
+    """The nearest 32-bit float of a finite number: its sign, exponent and mantissa, lowest byte first."""
+    size = f"abs(CAST(CAST({number} AS FLOAT) AS DOUBLE))"
+    magnitude = let(
+        "exponent",
+        f"greatest(floor(log2({size})), -126)",
+        f"shiftleft(exponent + 126, 23) + CAST({size} * power(2, 23 - exponent) AS BIGINT)",
+    )
+    bits = f"lpad(hex(IF({number} < 0, shiftleft(1L, 31), 0) + {magnitude}), 8, '0')"
+    return f"unhex(regexp_replace({bits}, '(..)(..)(..)(..)', '$4$3$2$1'))"

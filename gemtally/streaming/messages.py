@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
+from gemtally.functions.sql import computed_once
 from gemtally.functions.times import to_epoch_ms
 from gemtally.functions.validity import breaks_rules
 from gemtally.model import HEADER, KINDS, EventKind, Field, FieldType
 from gemtally.operators.deliveries import read_json
-from gemtally.sources.avro_encode import encode_framed
-from gemtally.sources.registry import Registry, SchemaVersion
+from gemtally.sources.avro_encode import framed
+from gemtally.sources.registry import Registry
 from gemtally.sources.topics import decode_messages
 
 # Fields that newer schema versions carry and the silver tables do not keep.
@@ -54,27 +54,17 @@ def outgoing_messages(events: DataFrame, kind: EventKind, registry: Registry, ve
         f"{to_epoch_ms(field.column) if field.type is FieldType.TIME else field.column} AS {field.name}"
         for field in kind.fields
     )
-    encoded = events.selectExpr("*", f"concat_ws(',', {faults}) AS invalid_fields").withColumns(
-        {
-            "key": _framed(key_schema, "IF(invalid_fields = '', player_id, NULL)"),
-            "value": _framed(value_schema, f"IF(invalid_fields = '', struct({record}), NULL)"),
-        }
+    checked = events.selectExpr(
+        "event_id", computed_once(record=f"struct({record})", invalid_fields=f"concat_ws(',', {faults})")
     )
+    key = framed(key_schema.schema_id, key_schema.schema, "record.player_id", StringType())
+    value = framed(value_schema.schema_id, value_schema.schema, "record", checked.schema["record"].dataType)
+    encoded = checked.selectExpr("*", f"IF(invalid_fields = '', {value}, NULL) AS value")
     return encoded.selectExpr(
         f"'{kind.topic}' AS topic",
         "event_id",
-        "IF(value IS NULL, NULL, key) AS key",
+        f"IF(value IS NULL, NULL, {key}) AS key",
         "value",
-        f"IF(value IS NULL, to_json(struct(invalid_fields, {record})), NULL) AS rejected_event",
+        "IF(value IS NULL, to_json(struct(invalid_fields, record)), NULL) AS rejected_event",
         "IF(value IS NULL, 'rejected', 'accepted') AS outcome",
     )
-
-
-def _framed(version: SchemaVersion, value: str) -> Column:
-    schema_id, schema = version.schema_id, version.schema
-
-    @F.arrow_udf("BINARY")
-    def encode(values: pa.Array) -> pa.Array:
-        return encode_framed(schema_id, schema, values)
-
-    return encode(F.expr(value))

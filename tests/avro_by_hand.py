@@ -1,4 +1,4 @@
-"""Avro binary one value at a time, straight from the specification, to check the batch codec against."""
+"""Avro binary one value at a time, straight from the specification, to check the library against."""
 
 from __future__ import annotations
 

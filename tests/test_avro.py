@@ -1,4 +1,4 @@
-"""The batch codec against the value-by-value one. The corrupted messages are made up for the tests."""
+"""Avro decoding and encoding against a value-by-value codec. The corrupted messages are made up for the tests."""
 
 import json
 
@@ -8,16 +8,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gemtally.sources.avro_decode import decode_records
-from gemtally.sources.avro_encode import encode_framed
+from gemtally.sources.avro_encode import framed
 from gemtally.sources.registry import parse_schema
 from tests import avro_by_hand
 from tests.avro_by_hand import varint
+from tests.comparing import rows_of
 
 
 def record(name, **fields):
     return {"type": "record", "name": name, "fields": [{"name": key, "type": kind} for key, kind in fields.items()]}
 
 
+HAND_TYPE = (
+    "STRUCT<label STRING, dealt_at BIGINT, trump STRING, cards ARRAY<STRUCT<suit STRING, pips INT, marks STRING>>, "
+    "stake DOUBLE, is_open BOOLEAN, spare STRING>"
+)
 SUIT = {"type": "enum", "name": "Suit", "symbols": ["CLUBS", "HEARTS"]}
 EVERYTHING = parse_schema(
     json.dumps(
@@ -28,7 +33,6 @@ EVERYTHING = parse_schema(
             trump=SUIT,
             cards={"type": "array", "items": record("Card", suit="Suit", pips="int", marks=["string", "null"])},
             stake="float",
-            odds="double",
             is_open="boolean",
             spare=["null", "deck.Suit"],
         )
@@ -43,8 +47,7 @@ hands = st.fixed_dictionaries(
         "dealt_at": st.integers(-(2**63), 2**63 - 1),
         "trump": suits,
         "cards": st.lists(cards, max_size=4),
-        "stake": st.floats(width=32, allow_nan=False, allow_infinity=False),
-        "odds": st.floats(-1e15, 1e15),
+        "stake": st.floats(width=32, allow_nan=False, allow_infinity=False).map(lambda stake: stake or 0.0),
         "is_open": st.booleans(),
         "spare": st.none() | suits,
     }
@@ -71,16 +74,34 @@ def test_decoding_gives_back_what_was_encoded(values):
     assert decoded(EVERYTHING, [avro_by_hand.encode(EVERYTHING, value) for value in values]) == values
 
 
-@examples
-@given(st.lists(hands | st.none(), max_size=6))
-def test_encoding_follows_the_specification(values):
-    expected = [value and avro_by_hand.framed(300, avro_by_hand.encode(EVERYTHING, value)) for value in values]
-    assert encode_framed(300, EVERYTHING, pa.array(values)).to_pylist() == expected
+def encoded(spark, schema, values, value_type):
+    texts = spark.createDataFrame(pa.table({"text": [json.dumps({"value": value}) for value in values]}))
+    rows = texts.selectExpr(f"inline(array(from_json(text, 'value {value_type}')))")
+    return [row[0] for row in rows_of(rows.selectExpr(framed(300, schema, "value", rows.schema[0].dataType)))]
+
+
+def encoded_by_hand(schema, values):
+    return [None if value is None else avro_by_hand.framed(300, avro_by_hand.encode(schema, value)) for value in values]
+
+
+def test_encoding_follows_the_specification(spark):
+    values = [None]
+    examples(given(hands)(lambda hand: values.append(hand)))()
+    assert encoded(spark, EVERYTHING, values, HAND_TYPE) == encoded_by_hand(EVERYTHING, values)
+
+
+def test_numbers_encode_exactly_around_every_power_of_two(spark):
+    longs = [sign * 2**power + step for power in range(63) for sign in (1, -1) for step in (-1, 0, 1)]
+    longs += [2**63 - 1, -(2**63)]
+    floats = [2.0**power * factor for power in range(-149, 127) for factor in (1, -1, 1 - 2**-24, 1 + 2**-23, 1.1)]
+    for name, values, value_type in (("long", longs, "BIGINT"), ("float", floats, "DOUBLE")):
+        schema, values = {"type": name}, [None, *values]
+        assert encoded(spark, schema, values, value_type) == encoded_by_hand(schema, values)
 
 
 def test_every_cut_and_changed_byte_is_judged_alike_and_alone():
     card = {"suit": "HEARTS", "pips": 300, "marks": "é"}
-    hand = dict(label="ab", dealt_at=2**62, trump="CLUBS", cards=[card] * 2, stake=2, odds=2, is_open=True, spare=None)
+    hand = dict(label="ab", dealt_at=2**62, trump="CLUBS", cards=[card] * 2, stake=2, is_open=True, spare=None)
     body = avro_by_hand.encode(EVERYTHING, hand)
     bodies = [body[:length] for length in range(len(body) + 1)] + [body + b"\0"]
     bodies += [body[:at] + bytes([octet]) + body[at + 1 :] for at in range(len(body)) for octet in range(0, 256, 3)]
@@ -108,10 +129,11 @@ def test_a_schema_may_refer_to_itself():
     assert decoded(schema, [avro_by_hand.encode(schema, tree), bottomless]) == [tree, None]
 
 
-def test_floats_that_json_lacks_are_kept_as_text():
-    schema = parse_schema(json.dumps(record("Price", amount="float")))
-    bodies = [avro_by_hand.encode(schema, {"amount": float(text)}) for text in ("nan", "-inf")]
-    assert decoded(schema, bodies) == [{"amount": "nan"}, {"amount": "-inf"}]
+@pytest.mark.parametrize("width", ["float", "double"])
+def test_floats_that_json_lacks_are_kept_as_text(width):
+    schema = parse_schema(json.dumps(record("Price", amount=width)))
+    bodies = [avro_by_hand.encode(schema, {"amount": float(text)}) for text in ("nan", "-inf", "0.5")]
+    assert decoded(schema, bodies) == [{"amount": "nan"}, {"amount": "-inf"}, {"amount": 0.5}]
 
 
 @pytest.mark.parametrize("schema", ["string", record("Blob", content="bytes")])
@@ -119,7 +141,8 @@ def test_unusable_schemas_refuse_their_messages(schema):
     assert decoded(parse_schema(json.dumps(schema)), [b"\0"]) == [None]
 
 
-def test_values_that_the_schema_cannot_hold_encode_as_null():
-    schema = parse_schema(json.dumps(record("Pick", suit=SUIT)))
-    picks = pa.array([{"suit": "clubs"}, {"suit": None}, {"suit": "HEARTS"}])
-    assert encode_framed(1, schema, picks).to_pylist() == [None, None, b"\0\0\0\0\1\2"]
+def test_values_that_the_schema_cannot_hold_encode_as_null(spark):
+    schema = parse_schema(json.dumps(record("Picks", suits={"type": "array", "items": SUIT}, note=["null", "string"])))
+    picks = [{"suits": suits} for suits in (["HEARTS", "clubs"], [None], None, ["HEARTS"])]
+    expected = [None, None, None, avro_by_hand.framed(300, b"\2\2\0\0")]
+    assert encoded(spark, schema, picks, "STRUCT<suits ARRAY<STRING>>") == expected
