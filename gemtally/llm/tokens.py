@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gemtally.llm.arrays import offsets_of, ranges
+from gemtally.llm.arrays import grouped, list_array, offsets_of, ranges
 from gemtally.llm.text import NON_SPACE, Words, byte_class, split_words, text_slices
 
 MAX_CACHE_BYTES = 48 * 2**20
@@ -14,8 +15,10 @@ MAX_CACHE_BYTES = 48 * 2**20
 _ENCODE_BYTES = 64 * 2**10
 
 _LETTERS = np.frombuffer(byte_class(rb"[A-Za-z]"), bool)
-_STOPS = np.frombuffer(byte_class(rb"[.,]"), bool)
-_PROBE = "The cat's  \"word\", twice:\tword word.\n\n 12 3.5 e.g., été. 語 (end). "
+# After the byte C3, all but the multiplication and division signs.
+_ENDS_LATIN_LETTER = np.frombuffer(byte_class(rb"[^\x97\xB7]"), bool)
+_PUNCTUATION = byte_class(rb'[!"#$%&()*+,./:;=?@-]')
+_PROBE = "The cat's  \"word\", twice:\tword word.\n\n 12 3.5 e.g., été. 語 (end). a!b#c$d%e&f*g+h/i;j=k?l@m-n "
 
 
 class TextEncoder:
@@ -31,7 +34,10 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words, self.ids, self.offsets = pa.array([], pa.large_binary()), np.empty(0, "<u4"), offsets_of([])
-        probe = pa.array([_PROBE])
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.is_final = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_final[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        probe = pa.array([_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
         self.by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +55,7 @@ class TextEncoder:
             kept = len(self.words) // 2
             self.words, self.offsets = self.words[:kept], self.offsets[: kept + 1]
             self.ids = self.ids[: self.offsets[-1]]
-        words = _part_from_stops(split_words(texts, NON_SPACE, fold_case=False))
+        words = _part_from_punctuation(split_words(texts, NON_SPACE, fold_case=False))
         known = len(self.words)
         coded = pa.concat_arrays([self.words, words.to_arrow()]).dictionary_encode()
         self.words = coded.dictionary
@@ -60,21 +66,37 @@ class TextEncoder:
         return self.ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
 
     def _remember(self, words: pa.Array) -> None:
-        ids, lengths = [self.ids], [np.diff(self.offsets)]
-        for part in text_slices(words, _ENCODE_BYTES):
-            some = words[part].to_pylist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self.ids, self.offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
-
-
-def _part_from_stops(words: Words) -> Words:
-    """Make a word of its own of a final full stop or comma after a letter, which leaves fewer distinct words."""
-    data, last = np.frombuffer(words.data, np.uint8), words.ends - 1
-    parted = np.flatnonzero(_STOPS[data[last]] & _LETTERS[data[last - 1]])
+        """Encode new words. Those of letters alone go first, since they can take the quick way."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        encoded = [
+            self._encode_words(group[part].to_pylist())
+            for group in (words.filter(is_plain), words.filter(~is_plain))
+            for part in text_slices(group, _ENCODE_BYTES)
+        ]
+        if encoded:
+            in_order = pa.concat_arrays(encoded).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+            self.ids = np.concatenate([self.ids, in_order.flatten().to_numpy()])
+            self.offsets = np.concatenate([self.offsets, self.offsets[-1] + in_order.offsets.to_numpy()[1:]])
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """One text without offsets encodes twice as fast. It can be parted again if each word has one final token."""
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        ends = np.flatnonzero(self.is_final[ids]) + 1
+        if len(ends) == len(words) and "".join(words).isalpha():
+            return list_array(np.append(0, ends), ids)
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return grouped(np.array(encoding.word_ids, np.int64), np.array(encoding.ids, "<u4"), len(words))
+
+
+def _part_from_punctuation(words: Words) -> Words:
+    """Cut words where punctuation follows a Latin letter, which leaves far fewer distinct ones."""
+    data = np.frombuffer(words.data, np.uint8)
+    marks = np.flatnonzero(np.frombuffer(words.data.translate(_PUNCTUATION), bool))
+    cuts = marks[_LETTERS[data[marks - 1]] | (data[marks - 2] == 0xC3) & _ENDS_LATIN_LETTER[data[marks - 1]]]
+    parted = np.searchsorted(words.starts, cuts) - 1
     return words._replace(
-        starts=np.insert(words.starts, parted + 1, last[parted]),
-        ends=np.insert(words.ends, parted, last[parted]),
+        starts=np.insert(words.starts, parted + 1, cuts),
+        ends=np.insert(words.ends, parted, cuts),
         offsets=words.offsets + np.searchsorted(parted, words.offsets),
     )
