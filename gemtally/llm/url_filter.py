@@ -46,7 +46,7 @@ def host_reputation(
 
     ``outcomes`` has ``page_id`` and the flag ``is_bad``. The result counts the site's ``pages``, those ``labelled``
     and those ``bad``. ``bad_share`` is the posterior mean, and ``bad_share_low`` the bound that the true share exceeds
-    with ``confidence``, by the normal approximation to the posterior's log odds.
+    with ``confidence``, which must be above one half.
 
     A page is unlabelled if its id or outcome is null or missing, and bad if any of its outcomes is. Repeated pages
     count as often as they come. Pages without a host form the site ''. Other columns are ignored.
@@ -69,8 +69,7 @@ def host_reputation(
     posterior = priors.selectExpr(
         "*", "bad + prior_pages * prior_share AS alpha", "labelled - bad + prior_pages * (1 - prior_share) AS beta"
     )
-    margin = f"{NormalDist().inv_cdf(confidence)}D * sqrt(1 / alpha + 1 / beta)"
-    shares = named(bad_share="alpha / (alpha + beta)", bad_share_low=f"1 / (1 + exp({margin} - ln(alpha / beta)))")
+    shares = named(bad_share="alpha / (alpha + beta)", bad_share_low=_lower_quantile(confidence))
     return posterior.select("site", "domain", "suffix", "pages", "labelled", "bad", *shares)
 
 
@@ -98,6 +97,18 @@ def judge_urls(
     return rated.select("page_id", "host", "path", *decision, "bad_share", "bad_share_low")
 
 
+def _lower_quantile(confidence: float) -> str:
+    """Of the beta distribution in ``alpha`` and ``beta``, by Paulson's (1942) cube-root approximation.
+
+    That needs shapes of a half or more. A smaller ``beta`` is raised and a smaller ``alpha`` gives 0; both err low.
+    """
+    z, beta = NormalDist().inv_cdf(confidence), "greatest(beta, 0.5D)"
+    a, b = "least(1 / (9 * alpha), 1)", f"(1 / (9 * {beta}))"
+    room = f"greatest(pow(1 - {a}, 2) - {z * z}D * {a}, 0)"
+    root = f"{room} / ((1 - {a}) * (1 - {b}) + {z}D * sqrt({b} * {room} + pow(1 - {b}, 2) * {a}))"
+    return f"1 - {beta} / (alpha * pow({root}, 3) + {beta})"
+
+
 def _fits(rule: Rule) -> str:
     return f"endswith(concat('.', host), {quoted('.' + rule.host)}) AND startswith(path, {quoted(rule.path)})"
 
