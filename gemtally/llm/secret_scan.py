@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from gemtally.functions.sql import BEFORE_HERE, computed_once, let, named, over, quoted
 from gemtally.llm.frames import with_text
 from gemtally.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LABELLING_RULES, features
+from gemtally.operators.joins import broadcast_if_small
 
 FINDINGS_PER_KIND = 1_000
 DICTIONARY_WORDS = 1_000
@@ -75,25 +77,36 @@ def train_secret_model(
     dictionary has the commonest words around them. Findings without a value or a label are ignored. If all labels
     agree, every candidate gets that answer; without any, no candidate is a secret.
     """
-    kinds = ["is_secret", *{"kind"}.intersection(findings.columns)]
+    kind = f"concat_ws(' ', is_secret{', kind' * ('kind' in findings.columns)}) AS kind"
     texts = [f"coalesce(string({name}), '') AS {name}" for name in _FINDING]
-    usable = findings.selectExpr(*texts, *kinds).where("value != '' AND is_secret IS NOT NULL").distinct()
-    drawn = usable.selectExpr("*", f"xxhash64({', '.join(_FINDING)}) AS draw")
-    limited = drawn.selectExpr("*", f"row_number() {over(kinds, ['draw'])} AS place").where(f"place <= {per_kind}")
-    # One sorted partition makes the forest the same however the findings were split.
-    sample = limited.repartition(1).sortWithinPartitions("draw", *kinds).cache()
+    typed = findings.selectExpr(*texts, "boolean(is_secret) AS is_secret", kind)
+    usable = typed.where("value != '' AND is_secret IS NOT NULL").distinct()
+    with _cached(usable.selectExpr("*", f"abs(xxhash64({', '.join(_FINDING)}) / pow(2, 63)) AS draw")) as drawn:
+        sizes = broadcast_if_small(drawn.groupBy("kind").count())
+        thinned = drawn.join(sizes, "kind").where(f"draw * count <= {2 * per_kind}")
+        # One sorted partition makes the forest the same however the findings were split.
+        ranked = thinned.repartition(1).selectExpr("*", f"row_number() {over(['kind'], ['draw'])} AS place")
+        with _cached(ranked.where(f"place <= {per_kind}")) as sample:
+            return SecretModel((), "0D") if sample.isEmpty() else _fit(sample, trees, depth)
+
+
+def _fit(sample: DataFrame, trees: int, depth: int) -> SecretModel:
+    dictionary = _dictionary(sample)
+    described = features(dictionary)
+    examples = sample.select(*named(**described, label="double(is_secret)"))
+    vectors = VectorAssembler(inputCols=list(described), outputCol="features").transform(examples)
+    # On labels of 0 and 1 a regression tree splits as by Gini impurity, and its leaves are probabilities.
+    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=0)
+    return SecretModel(dictionary, forest_sql(forest.fit(vectors)))
+
+
+@contextmanager
+def _cached(findings: DataFrame) -> Iterator[DataFrame]:
+    """Findings hold secrets, so they are cached for a while rather than written to the shared folder."""
     try:
-        if sample.isEmpty():
-            return SecretModel((), "0D")
-        dictionary = _dictionary(sample)
-        described = features(dictionary)
-        examples = sample.select(*named(**described, label="double(boolean(is_secret))"))
-        vectors = VectorAssembler(inputCols=list(described), outputCol="features").transform(examples)
-        # On labels of 0 and 1 a regression tree splits as by Gini impurity, and its leaves are probabilities.
-        forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=0)
-        return SecretModel(dictionary, forest_sql(forest.fit(vectors)))
+        yield findings.cache()
     finally:
-        sample.unpersist()
+        findings.unpersist()
 
 
 def forest_sql(forest: RandomForestRegressionModel) -> str:
