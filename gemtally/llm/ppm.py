@@ -27,7 +27,7 @@ from gemtally.llm.counting import HEAD_BYTES, Counts, add_rare_keys, count_keys,
 from gemtally.llm.frames import of_text, stored
 from gemtally.llm.text import eight_bytes, framed
 
-DEFAULT_ORDER = 4
+ORDER = 4
 MAX_ORDER = 6
 # UTF-8 never uses this byte. It fills the context at the start of a text, and is predicted at its end.
 BOUNDARY = b"\xff"
@@ -44,7 +44,7 @@ class PpmModel(NamedTuple):
     fold_case: bool
 
 
-def train_ppm(docs: DataFrame, order: int = DEFAULT_ORDER, fold_case: bool = True) -> PpmModel:
+def train_ppm(docs: DataFrame, order: int = ORDER, fold_case: bool = True) -> PpmModel:
     """Count every byte of every ``text`` in all its contexts of up to ``order`` bytes; nothing is pruned.
 
     ``fold_case`` folds A to Z. A null text is empty, and repeated rows count again. No rows give the uniform model.
