@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gemtally.functions.money import PRICE_CENTS, dollars, percent
 from gemtally.functions.sql import UP_TO_HERE, computed_once, named, over, total
-from gemtally.functions.times import MS_PER_HOUR, days_between, millis_between, monday_of, time_slot
+from gemtally.functions.times import MS_PER_HOUR, MS_PER_MINUTE, days_between, millis_between, monday_of, time_slot
 from gemtally.model import CHESTS, PURCHASES, UPGRADES
 from gemtally.operators.deliveries import attributed
 from gemtally.operators.quantiles import twice_median, with_ranks
@@ -120,9 +120,9 @@ def play_sessions(events: DataFrame, pause_minutes: int = SESSION_PAUSE_MINUTES)
             )
         )
     )
-    pause = f"first_at - lag(last_at) {over(['player_id'], ['slot'])}"
+    pause = millis_between(f"lag(last_at) {over(['player_id'], ['slot'])}", "first_at")
     return (
-        slots.selectExpr("*", f"{pause} > INTERVAL {pause_minutes} MINUTES AS follows_pause")
+        slots.selectExpr("*", f"{pause} > {pause_minutes * MS_PER_MINUTE} AS follows_pause")
         .selectExpr("*", f"count_if(follows_pause) {over(['player_id'], ['slot'], UP_TO_HERE)} AS session")
         .groupBy("player_id", "session")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gemtally.functions.money import PRICE_CENTS, dollars, percent, spend_segment
 from gemtally.functions.sql import ALL_ROWS, BEFORE_THIS_VALUE, UP_TO_HERE, named, over, total
-from gemtally.functions.times import EVENT_DATE, millis_between, time_slot
+from gemtally.functions.times import EVENT_DATE, MS_PER_HOUR, MS_PER_MINUTE, millis_between, time_slot
 from gemtally.operators.deliveries import attributed
 from gemtally.operators.quantiles import with_ranks
 from gemtally.operators.sequences import running_maxima, running_totals, with_previous
@@ -116,10 +116,10 @@ def promotion_performance(purchases: DataFrame) -> DataFrame:
             )
         )
     )
-    later_hours = over(["player_id"], ["hour DESC"], BEFORE_THIS_VALUE)
+    next_purchase = f"min(first_at) {over(['player_id'], ['hour DESC'], BEFORE_THIS_VALUE)}"
     linked = hourly.selectExpr(
         "*",
-        f"min(first_at) {later_hours} - closed_at <= INTERVAL {FOLLOW_UP_HOURS} HOURS AS is_followed",
+        f"{millis_between('closed_at', next_purchase)} <= {FOLLOW_UP_HOURS * MS_PER_HOUR} AS is_followed",
         f"first_at = min(first_at) {over(['player_id'], ['hour DESC'], ALL_ROWS)} AS is_first",
     )
     per_buyer = linked.groupBy("player_id", "promotion_id").agg(
@@ -153,7 +153,7 @@ def shop_chest_attribution(events: DataFrame, within_minutes: int = ATTRIBUTION_
         order=["event_timestamp", f"{IS_PURCHASE} DESC", "event_id NULLS FIRST"],
         latest=f"IF({IS_PURCHASE}, struct(event_timestamp AS bought_at, event_id, gem_package_id), NULL)",
     )
-    is_recent = f"event_timestamp - latest.bought_at <= INTERVAL {within_minutes} MINUTES"
+    is_recent = f"{millis_between('latest.bought_at', 'event_timestamp')} <= {within_minutes * MS_PER_MINUTE}"
     return (
         timeline.where(f"NOT {IS_PURCHASE}")
         .selectExpr("*", f"IF({is_recent}, latest, NULL) AS purchase")

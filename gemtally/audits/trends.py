@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gemtally.functions.money import percent
 from gemtally.functions.sql import BEFORE_THIS_VALUE, named, one_of, over, union_all
-from gemtally.functions.times import monday_of
+from gemtally.functions.times import MS_PER_HOUR, millis_between, monday_of
 from gemtally.functions.validity import breaks_rules
 from gemtally.model import KINDS, EventKind, Events
 
@@ -101,7 +101,7 @@ def release_health(deliveries: Mapping[EventKind, DataFrame]) -> DataFrame:
             "app_version",
             "player_id",
             f"{' OR '.join(breaks_rules(field, field.column) for field in kind.fields)} AS is_invalid",
-            f"kafka_ingested_at - event_timestamp > INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late",
+            f"{millis_between('event_timestamp', 'kafka_ingested_at')} > {LATE_AFTER_HOURS * MS_PER_HOUR} AS is_late",
         )
 
     return (

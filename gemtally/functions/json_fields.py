@@ -63,7 +63,7 @@ def as_column(field: Field, value: str) -> str:
 def number_from_text(kind: FieldType, text: str) -> str:
     """The number that ``text`` spells, or null if it is none that a numeric field of this type can hold."""
     if kind is FieldType.MONEY:
-        return f"CAST(try_cast({text} AS DECIMAL(38, 2)) AS DOUBLE)"
+        return round_to_cents(text)
     whole = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS {_WIRE_TYPES[kind]})"
     return f"IF(try_cast({text} AS DOUBLE) % 1 = 0, {whole}, NULL)"
 

@@ -13,7 +13,7 @@ SEGMENTS = (*(name for name, _ in SEGMENT_LIMITS), BASE_SEGMENT)
 
 
 def round_to_cents(amount: str) -> str:
-    """Dollars rounded to whole cents, halves away from zero; null if a double could not hold every cent."""
+    """Dollars rounded to whole cents, halves away from zero; null from 10^13 on, where doubles start to lose cents."""
     return f"CAST(try_cast({amount} AS DECIMAL(15, 2)) AS DOUBLE)"
 
 

@@ -8,20 +8,19 @@ from __future__ import annotations
 
 from datetime import date
 
+MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 EVENT_DATE = "CAST(event_timestamp AS DATE)"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
-# The first and last millisecond of the years 1 to 9999.
-_FIRST_MS = -62_135_596_800_000
-_LAST_MS = 253_402_300_799_999
+# The milliseconds that a time can hold on either side of the epoch, about 292,000 years.
+_MAX_MS = (2**63 - 1) // 1000
 
 
 def from_epoch_ms(millis: str) -> str:
-    """The time of an epoch millisecond; null if it is no time of the years 1 to 9999."""
-    in_range = f"{millis} >= {_FIRST_MS} AND {millis} <= {_LAST_MS}"
+    """The time of an epoch millisecond, however implausible; null only if no ``TIMESTAMP_NTZ`` can hold it."""
+    in_range = f"{millis} >= {-_MAX_MS} AND {millis} <= {_MAX_MS}"
     return f"IF({in_range}, timestampadd(MILLISECOND, {millis}, {_EPOCH}), NULL)"
 
 
@@ -31,13 +30,13 @@ def from_instant(instant: str) -> str:
 
 
 def millis_between(start: str, end: str) -> str:
-    """The milliseconds from ``start`` to ``end``."""
-    return f"CAST(CAST({end} - {start} AS DECIMAL(15, 3)) * 1000 AS BIGINT)"
+    """The milliseconds from ``start`` to ``end``. An interval between two far-off times would overflow."""
+    return f"({to_epoch_ms(end)} - {to_epoch_ms(start)})"
 
 
 def to_epoch_ms(time: str) -> str:
     """The epoch millisecond of a time."""
-    return millis_between(_EPOCH, time)
+    return f"CAST(CAST({time} - {_EPOCH} AS DECIMAL(16, 3)) * 1000 AS BIGINT)"
 
 
 def midnight(day: date) -> str:
@@ -61,10 +60,10 @@ def monday_of(time: str) -> str:
 
 
 def time_slot(time: str, minutes: int = 60) -> str:
-    """The number of the slot that holds ``time``, when all time is cut into slots of equal length."""
-    return f"(CAST({time} - {_YEAR_ONE} AS BIGINT) DIV {60 * minutes})"
+    """The number of the slot that holds ``time``, when all time is cut into equal slots from the epoch."""
+    return f"floor({to_epoch_ms(time)} / {MS_PER_MINUTE * minutes})"
 
 
 def slot_start(slot: str, minutes: int = 60) -> str:
     """The time at which a slot numbered by ``time_slot`` begins."""
-    return f"timestampadd(SECOND, {slot} * {60 * minutes}, {_YEAR_ONE})"
+    return from_epoch_ms(f"{slot} * {MS_PER_MINUTE * minutes}")

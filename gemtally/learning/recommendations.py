@@ -1,83 +1,74 @@
-"""Card recommendations from a linear item-to-item model (Steck, "Embarrassingly Shallow Autoencoders", 2019).
+"""Card recommendations from an item-to-item model, for a catalog of any size.
 
-The cluster counts how many players want each two cards. That table, whose size the catalog bounds, is all that
-the model needs: its weights have a closed form. The cluster then applies them to every player.
+One card speaks for another by how much likelier the players who want it are to want the other than players in general.
+Each card keeps its strongest such neighbours, and a player is offered the cards that their history speaks for most.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gemtally.functions.sql import named
+from gemtally.functions.sql import named, over, union_all
 from gemtally.functions.times import midnight
 from gemtally.model import TRADES, UPGRADES, Events
 from gemtally.operators.cooccurrence import co_occurrence
 from gemtally.operators.deliveries import attributed
-from gemtally.operators.kernels import best_unowned
+from gemtally.operators.joins import broadcast_if_small
+from gemtally.operators.sequences import numbered
 from gemtally.sources.scratch import checkpointed
 
 OFFERS = 5
+NEIGHBOURS = 20
 WANT_EVENTS = Events((UPGRADES, TRADES), ("player_id", "event_timestamp", "card_id", "requested_card_id"))
 
-# The weights are a square matrix over the catalog that every task holds: 32 MB at this size.
-MAX_CATALOG_CARDS = 2_048
-
-# Shrinks the weights that rest on few players.
-_RIDGE_PENALTY = 500.0
-
-# Small enough that popularity only decides between cards about which a player's history says nothing.
-_POPULARITY_WEIGHT = 1e-6
-
 
 def recommend_cards(events: DataFrame, catalog: DataFrame, cut_off: date, offers: int = OFFERS) -> DataFrame:
-    """For each player who upgraded or requested a catalog card before the cut-off, the best cards that they did not."""
-    cards = catalog.select("card_id").orderBy("card_id").limit(MAX_CATALOG_CARDS + 1).toArrow()
-    if cards.num_rows > MAX_CATALOG_CARDS:
-        raise ValueError(f"The card catalog has more than {MAX_CATALOG_CARDS} cards.")
-    numbers = pa.array(np.arange(cards.num_rows, dtype=np.int32))
-    items = F.broadcast(events.sparkSession.createDataFrame(cards.append_column("item", numbers)))
+    """For each player who upgraded or requested a catalog card before the cut-off, the best cards that they did not.
 
-    histories = checkpointed(
+    Popularity decides between equally good cards, and fills up where a player's history says too little.
+    """
+    wants = checkpointed(
         attributed(events)
         .where(f"event_timestamp < {midnight(cut_off)}")
         .selectExpr("player_id", "coalesce(card_id, requested_card_id) AS card_id")
-        .join(items, "card_id")
-        .groupBy("player_id")
-        .agg(*named(wanted="collect_set(item)"))
+        .join(catalog, "card_id", "left_semi")
+        .distinct()
+    )
+    mentions = catalog.select("card_id").unionByName(wants, allowMissingColumns=True)
+    counts = mentions.groupBy("card_id").agg(*named(fans="count(player_id)"))
+    by_popularity = numbered(counts, ["fans DESC", "card_id"], "item")
+    cards = broadcast_if_small(checkpointed(by_popularity.select("item", "card_id", "fans")))
+    holdings = wants.join(cards, "card_id").selectExpr("player_id AS owner", "item")
+
+    spoken_for = holdings.join(broadcast_if_small(checkpointed(_neighbours(holdings, cards))), "item")
+    popular = holdings.groupBy("owner").count().selectExpr("owner", f"explode(sequence(1, count + {offers})) AS item")
+    votes = union_all(
+        [
+            spoken_for.selectExpr("owner", "neighbour AS item", "gain", "false AS is_wanted"),
+            popular.selectExpr("*", "0D AS gain", "false AS is_wanted"),
+            holdings.selectExpr("*", "0D AS gain", "true AS is_wanted"),
+        ]
+    )
+    # Sums are rounded, so that the order in which they were added cannot break a tie.
+    scores = votes.groupBy("owner", "item").agg(*named(score="round(sum(gain), 9)", is_wanted="bool_or(is_wanted)"))
+    ranked = scores.where("NOT is_wanted").selectExpr(
+        "owner AS player_id", "item", f"row_number() {over(['owner'], ['score DESC', 'item'])} AS offer_rank"
+    )
+    return ranked.where(f"offer_rank <= {offers}").join(cards, "item").select("player_id", "offer_rank", "card_id")
+
+
+def _neighbours(holdings: DataFrame, cards: DataFrame) -> DataFrame:
+    """For each ``item``, the ``neighbour`` items whose share of players it raises most, and that ``gain``."""
+    pairs = co_occurrence(holdings).where("item_a != item_b")
+    both_ways = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, neighbour)", "owners")
+    return (
+        both_ways.join(cards, "item")
+        .join(cards.selectExpr("item AS neighbour", "fans AS their_fans"), "neighbour")
+        .withColumn("everybody", holdings.selectExpr("count(DISTINCT owner)").scalar())
+        .selectExpr("item", "neighbour", "owners / fans - their_fans / everybody AS gain")
+        .selectExpr("*", f"row_number() {over(['item'], ['gain DESC', 'neighbour'])} AS place")
+        .where(f"gain > 0 AND place <= {NEIGHBOURS}")
+        .drop("place")
     )
-    together = co_occurrence(histories.selectExpr("player_id AS owner", "explode(wanted) AS item")).toArrow()
-    weights, prior = _fit(together, cards.num_rows)
-
-    @F.arrow_udf("ARRAY<INT>")
-    def choose(wanted: pa.Array) -> pa.Array:
-        return best_unowned(wanted, weights, prior, offers)
-
-    chosen = histories.select("player_id", F.posexplode(choose("wanted")).alias("place", "item"))
-    return chosen.join(items, "item").selectExpr("player_id", "place + 1 AS offer_rank", "card_id")
-
-
-def _fit(together: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How much wanting one card speaks for each other card, and a small bonus for popular cards."""
-    first, second, owners = (together[name].to_numpy() for name in ("item_a", "item_b", "owners"))
-    gram = np.zeros((size, size))
-    gram[first, second] = gram[second, first] = owners
-    precision = _inverse(gram + _RIDGE_PENALTY * np.eye(size))
-    return np.eye(size) - precision / np.diag(precision), _POPULARITY_WEIGHT * np.diag(gram) / gram.max(initial=1)
-
-
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """Gauss-Jordan elimination of a positive definite matrix.
-
-    ``np.linalg.inv`` can deadlock with OpenBLAS 0.3.30 in a process that has forked, as PySpark does to start the JVM.
-    """
-    work = np.hstack([matrix, np.eye(len(matrix))])
-    for index in range(len(matrix)):
-        pivot_row = work[index] / work[index, index]
-        work -= np.outer(work[:, index], pivot_row)
-        work[index] = pivot_row
-    return work[:, len(matrix) :]

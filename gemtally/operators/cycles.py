@@ -32,11 +32,13 @@ def three_cycles(edges: DataFrame, rows_per_salt: int = HOT_KEY_ROWS) -> DataFra
         .groupBy("u")
         .agg(*named(of_u="map_from_entries(collect_list(struct(v, struct(uv AS sent, vu AS received))))"))
     )
-    linked = lists.where("size(of_u) > 1").selectExpr("u", "of_u", "explode(of_u) AS (v, uv)")
+    # A list travels with each of its edges, so it goes without its weights; the few triangles fetch theirs afterwards.
+    linked = lists.where("size(of_u) > 1").selectExpr("u", "map_keys(of_u) AS near_u", "explode(of_u) AS (v, uv)")
     triangles = (
         salted_join(linked, lists.toDF("v", "of_v"), "v", salts=salts, spread_by="u")
-        .selectExpr("*", "explode(array_intersect(map_keys(of_u), map_keys(of_v))) AS w")
-        .selectExpr("u", "v", "w", "uv", "of_v[w] AS vw", "of_u[w] AS uw")
+        .selectExpr("*", "explode(array_intersect(near_u, map_keys(of_v))) AS w")
+        .selectExpr("u", "v", "w", "uv", "of_v[w] AS vw")
+        .join(lists.selectExpr("u", "explode(of_u) AS (w, uw)"), ["u", "w"])
     )
     one_way = _least_first(("u", "v", "w"), ("uv.sent", "vw.sent", "uw.received"))
     other_way = _least_first(("u", "w", "v"), ("uw.sent", "vw.received", "uv.received"))

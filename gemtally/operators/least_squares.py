@@ -2,87 +2,67 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import math
 
-from gemtally.functions.sql import named
-from gemtally.operators.joins import hot_keys, salted_join
+from pyspark.sql import DataFrame, Observation
+
+from gemtally.functions.sql import named, total
+from gemtally.operators.joins import fits_broadcast, hot_keys, salted_join
 from gemtally.sources.scratch import checkpointed
 
-MAX_IN_MEMORY_PAIRS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # No eigenvalue of the system is below 1, so the error of the levels is no larger than the residual.
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-10
 _MAX_ITERATIONS = 10_000
+_SCALED = "residual / (observations + 1)"
 
 
-def fit_differences(pairs: DataFrame, max_in_memory_pairs: int = MAX_IN_MEMORY_PAIRS) -> DataFrame:
+def fit_differences(pairs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Each ``item`` with its number of ``observations`` and its fitted ``level``.
 
     ``pairs`` has ``item_a``, ``item_b``, the number of ``observations`` of level a minus level b, and their sum as
     ``difference``. The levels minimise the squared errors of all observations plus their own squares, so they
     solve (L + I) x = r for the graph Laplacian L. That is done by conjugate gradients with the diagonal as
-    preconditioner: in memory for up to ``max_in_memory_pairs`` pairs, and with joins beyond that.
+    preconditioner, in the form that needs one join and one reduction per step (Chronopoulos and Gear, 1989).
     """
     links = checkpointed(
         pairs.selectExpr(
             "stack(2, item_a, item_b, difference, item_b, item_a, -difference) AS (item, other, difference)",
-            "observations",
+            "observations AS weight",
         )
     )
-    if links.count() <= 2 * max_in_memory_pairs:
-        return pairs.sparkSession.createDataFrame(_solve_in_memory(links.toArrow()))
-    return _solve_with_joins(links)
-
-
-def _solve_in_memory(links: pa.Table) -> pa.Table:
-    names = links["item"].unique()
-    item, other = (pc.index_in(links[end], names).to_numpy() for end in ("item", "other"))
-    weight = links["observations"].to_numpy()
-    observations = np.bincount(item, weight).astype(np.int64)
-    residual = np.bincount(item, links["difference"].to_numpy())
-    level, direction, previous_energy = np.zeros(len(names)), 0.0, np.inf
-    for _ in range(_MAX_ITERATIONS):
-        if np.sqrt(np.sum(residual**2)) <= _TOLERANCE:
-            return pa.table({"item": names, "observations": observations, "level": level})
-        scaled = residual / (observations + 1)
-        energy = np.sum(residual * scaled)
-        direction = scaled + energy / previous_energy * direction
-        image = (observations + 1) * direction - np.bincount(item, weight * direction[other])
-        step = energy / np.sum(direction * image)
-        level, residual, previous_energy = level + step * direction, residual - step * image, energy
-    raise ArithmeticError(f"The levels did not converge in {_MAX_ITERATIONS} iterations.")
+    items = links.groupBy("item").agg(*named(observations="sum(weight)", residual="sum(difference)", links="count(*)"))
+    if links.isEmpty():
+        return items.selectExpr("item", "observations", "0D AS level")
+    is_small = fits_broadcast(links, max_broadcast_bytes)
+    salts = {} if is_small else hot_keys(items, "item", "links")
 
+    def with_image(state: DataFrame) -> DataFrame:
+        """Add ``image``, the system's matrix times the preconditioned residual."""
+        theirs = state.selectExpr("item AS other", f"{_SCALED} AS sent")
+        if is_small:
+            messages = theirs.join(links.hint("broadcast"), "other")
+        else:
+            messages = salted_join(links, theirs, "other", salts=salts, spread_by="item")
+        received = messages.selectExpr("item", "-weight * sent AS image")
+        terms = state.selectExpr("*", "residual AS image").unionByName(received, allowMissingColumns=True)
+        return terms.groupBy("item").agg(*named(**{name: f"sum({name})" for name in terms.columns[1:]}))
 
-def _solve_with_joins(links: DataFrame) -> DataFrame:
-    items = links.groupBy("item").agg(
-        *named(observations="sum(observations)", pull="sum(difference)", partners="count(*)")
-    )
-    salts = hot_keys(items, "item", "partners")
-    scaled = "residual / (observations + 1)"
-    state = items.selectExpr("item", "observations", "0D AS level", "pull AS residual", "0D AS direction")
-    previous_energy = float("inf")
+    state = items.drop("links").selectExpr("*", "0D AS level", "0D AS direction", "0D AS direction_image")
+    previous_energy, step = math.inf, 1.0
     for _ in range(_MAX_ITERATIONS):
-        energy, residual_norm = state.selectExpr(f"sum(residual * {scaled})", "sqrt(sum(residual * residual))").first()
-        if residual_norm <= _TOLERANCE:
+        sums = Observation()
+        measures = named(energy=total(f"residual * {_SCALED}"), bend=total(f"image * {_SCALED}"))
+        state = checkpointed(with_image(state).observe(sums, *measures, *named(squares=total("residual * residual"))))
+        if math.sqrt(sums.get["squares"]) <= _TOLERANCE:
             return state.select("item", "observations", "level")
-        direction = f"{scaled} + {energy / previous_energy!r}D * direction"
-        state = state.selectExpr("item", "observations", "level", "residual", f"{direction} AS direction")
-        theirs = state.selectExpr("item AS other", "direction")
-        sent = salted_join(links, theirs, "other", salts=salts, spread_by="item")
-        received = sent.groupBy("item").agg(*named(received="sum(observations * direction)"))
-        state = checkpointed(
-            state.join(received, "item").selectExpr("*", "(observations + 1) * direction - received AS image")
-        )
-        step = energy / state.selectExpr("sum(direction * image)").first()[0]
-        state = state.selectExpr(
-            "item",
-            "observations",
-            f"level + {step!r}D * direction AS level",
-            f"residual - {step!r}D * image AS residual",
-            "direction",
-        )
-        previous_energy = energy
+        energy = sums.get["energy"]
+        momentum = energy / previous_energy
+        previous_energy, step = energy, energy / (sums.get["bend"] - momentum * energy / step)
+        direction = f"({_SCALED} + {momentum!r}D * direction)"
+        direction_image = f"(image + {momentum!r}D * direction_image)"
+        moved = named(level=f"level + {step!r}D * {direction}", residual=f"residual - {step!r}D * {direction_image}")
+        turned = named(direction=direction, direction_image=direction_image)
+        state = state.select("item", "observations", *moved, *turned)
     raise ArithmeticError(f"The levels did not converge in {_MAX_ITERATIONS} iterations.")

@@ -125,8 +125,16 @@ def test_lists_may_come_in_several_blocks_with_or_without_sizes():
 def test_a_schema_may_refer_to_itself():
     schema = parse_schema(json.dumps(record("Tree", twigs={"type": "array", "items": "Tree"})))
     tree = {"twigs": [{"twigs": []}, {"twigs": [{"twigs": []}]}]}
-    bottomless = varint(1) * 2000 + b"\0" * 2001
-    assert decoded(schema, [avro_by_hand.encode(schema, tree), bottomless]) == [tree, None]
+    deep = varint(1) * 70 + b"\0" * 71
+    expected = [tree, json.loads('{"twigs":[' * 71 + "]}" * 71), None]
+    assert decoded(schema, [avro_by_hand.encode(schema, tree), deep, deep[:-1]]) == expected
+
+
+def test_nesting_is_bounded_by_the_message_alone():
+    chain = parse_schema(json.dumps(record("Link", next=["null", "Link"])))
+    (outcome,) = decode_records({1: chain}, pa.array([1]), pa.array([varint(1) * 3000 + b"\0"])).to_pylist()
+    assert outcome == {"content": b'{"next":' * 3001 + b"null" + b"}" * 3001, "problem": None}
+    assert decoded(parse_schema(json.dumps(record("Loop", again="Loop"))), [b"", b"\0"]) == [None, None]
 
 
 @pytest.mark.parametrize("width", ["float", "double"])

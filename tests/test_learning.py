@@ -145,3 +145,11 @@ def test_identical_players_share_a_style_and_a_full_collection_gets_no_offer(spa
     folder.deliver(*(event(UPGRADES, p + card, p, "2025-03-02", card_id=card) for card in CARDS for p in "pqr"))
     assert [row[-1] for row in rows_of(jobs.player_behavior_clusters(spark, folder.path))] == [0, 0, 0]
     assert rows_of(jobs.card_recommendations(spark, folder.path)) == []
+
+
+def test_a_large_catalog_gets_recommendations(spark, folder):
+    folder.add("card_catalog", [(f"c{n:04}", "RARE", 1) for n in range(3_000)])
+    decks = {"p": ["c2999", "c2500"], "q": ["c2999"], "r": ["c0007"], "s": ["c0007"], "t": ["c0007"]}
+    folder.deliver(*(event(UPGRADES, p + card, p, "2025-03-02", card_id=card) for p in decks for card in decks[p]))
+    offers = jobs.card_recommendations(spark, folder.path).where("player_id = 'q'").drop("player_id")
+    assert_same_rows(offers, enumerate(["c2500", "c0007", "ant", "bat", "c0000"], 1))

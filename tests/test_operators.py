@@ -188,10 +188,18 @@ def test_value_flows_from_each_side_of_a_trade_to_the_other(spark, data_dir):
     )
 
 
-def test_levels_are_the_same_with_joins_as_in_memory(frame):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_levels_solve_the_normal_equations(frame, broadcast_bytes):
     rows = [("a", "b", 50, 30.0), ("b", "c", 1, -2.0), ("a", "c", 3, 0.5), ("x", "y", 2, 4.0)]
-    pairs = frame(rows, "item_a item_b observations difference")
-    assert_same_rows(fit_differences(pairs, max_in_memory_pairs=0), fit_differences(pairs))
+    fitted = rows_of(fit_differences(frame(rows, "item_a item_b observations difference"), broadcast_bytes))
+    assert {item: count for item, count, _ in fitted} == {"a": 53, "b": 51, "c": 4, "x": 2, "y": 2}
+    level = {item: value for item, _, value in fitted}
+    slope = Counter(level)
+    for a, b, count, difference in rows:
+        error = count * (level[a] - level[b]) - difference
+        slope.update({a: error, b: -error})
+    assert list(slope.values()) == pytest.approx([0] * 5, abs=1e-10)
+    assert level["x"] == pytest.approx(0.8)
 
 
 def test_co_occurrence_across_tiles(frame, many_tasks):
