@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gemtally.analytics import cards, engagement, market, network, sketches, spending
 from gemtally.model import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES, Events
 from gemtally.plans import catalog
+from gemtally.plans.revision import Revision
 from gemtally.plans.tables import Tables
+from gemtally.sources.scratch import output_folder
 from gemtally.sources.warehouse import Warehouse
 
 _WHO_AND_WHEN = ("player_id", "event_timestamp")
@@ -155,9 +157,12 @@ def trade_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small summary of each date's players, and estimate daily, weekly and monthly active users from those."""
-    warehouse = Warehouse(spark, output_dir)
+    # With a folder of its own, this job may run beside the one that refreshes the warehouse.
+    warehouse = Warehouse(spark, f"{output_folder(spark, output_dir)}/sketches")
     events = Tables(spark, data_dir).events(KINDS, *_WHO_AND_WHEN)
-    warehouse.write(sketches.DAILY_SKETCHES, sketches.daily_player_sketches(events))
+    revision = Revision(warehouse)
+    revision.replace(sketches.DAILY_SKETCHES, sketches.daily_player_sketches(events))
+    revision.publish()
     return sketches.active_user_estimates(warehouse.read(sketches.DAILY_SKETCHES))
 
 

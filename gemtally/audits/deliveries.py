@@ -6,15 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.money import cents, dollars
+from gemtally.functions.money import PRICE_CENTS, cents, dollars, spend_segment
 from gemtally.functions.sql import named, total, union_all
 from gemtally.functions.times import EVENT_DATE, date_of, from_instant, millis_between
 from gemtally.model import LINEAGE_COLUMNS, TOPIC_PREFIX
-from gemtally.operators.deliveries import keep_latest, sent_before
+from gemtally.operators.deliveries import RECENCY, sent_before
 from gemtally.operators.joins import broadcast_if_small
 from gemtally.operators.quantiles import exact_percentile, with_ranks
 from gemtally.operators.sequences import with_previous
-from gemtally.plans.silver import player_days, player_profiles
+from gemtally.plans.silver import IS_PURCHASE
 from gemtally.sources.scratch import checkpointed
 
 
@@ -131,21 +131,29 @@ def lateness(events: DataFrame) -> DataFrame:
 
 
 def restated_players(deliveries: DataFrame, cut_off: date) -> DataFrame:
-    """The players whose cohort or segment was changed by the typed deliveries sent from ``cut_off`` on."""
-    deliveries = checkpointed(deliveries)
+    """The players whose cohort or segment was changed by the typed deliveries sent from ``cut_off`` on.
 
-    def standing(rows: DataFrame, age: str) -> DataFrame:
-        return player_profiles(player_days(keep_latest(rows).where("player_id IS NOT NULL"))).selectExpr(
-            "player_id",
-            f"{date_of('first_seen_at')} AS {age}_cohort_date",
-            f"player_segment AS {age}_segment",
-            f"total_purchases AS {age}_purchases",
-        )
+    One aggregate per event finds both its old and its new winner, and one per player both standings.
+    """
+    delivery = f"struct({RECENCY} AS recency, player_id, {EVENT_DATE} AS day, {PRICE_CENTS} AS cents)"
+    winners = deliveries.groupBy("event_id", "event_kind").agg(
+        *named(old=f"max(IF({sent_before(cut_off)}, {delivery}, NULL))", new=f"max({delivery})")
+    )
+    versions = winners.selectExpr("event_kind", "stack(2, true, old, false, new) AS (is_old, event)")
+
+    def standing(age: str, of_age: str) -> dict[str, str]:
+        segment = spend_segment(total(f"IF({of_age}, event.cents, NULL)"))
+        return {
+            f"{age}_cohort_date": f"min(IF({of_age}, event.day, NULL))",
+            f"{age}_segment": f"IF(bool_or({of_age}), {segment}, NULL)",
+        }
 
-    old, new = standing(deliveries.where(sent_before(cut_off)), "old"), standing(deliveries, "new")
+    both = standing("old", "is_old") | standing("new", "NOT is_old")
     return (
-        old.join(new, "player_id", "left")
-        .where("NOT (old_cohort_date <=> new_cohort_date AND old_segment <=> new_segment)")
+        versions.where("event.player_id IS NOT NULL")
+        .groupBy("event.player_id")
+        .agg(*named(**both, old_purchases=f"count_if(is_old AND {IS_PURCHASE})"))
+        .where("old_segment IS NOT NULL AND NOT (old_cohort_date <=> new_cohort_date AND old_segment <=> new_segment)")
         .selectExpr(
             "player_id",
             "old_cohort_date",

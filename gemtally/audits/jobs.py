@@ -5,16 +5,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.audits import deliveries, payloads, rules, storage, trends
+from gemtally.audits import deliveries, freshness, payloads, rules, storage, trends
 from gemtally.functions.sql import union_all
 from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, Events
 from gemtally.plans import catalog
 from gemtally.plans.tables import Tables
-from gemtally.sources.topics import subscribed
+from gemtally.sources.topics import read_kafka, subscribed
+from gemtally.sources.warehouse import Warehouse
+
+DEFAULT_REPORT_TIME = datetime(2025, 3, 17)
 
 
 def audit_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +107,32 @@ def client_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.release_health({kind: tables.deliveries([kind], *kind.columns, *LINEAGE_COLUMNS) for kind in KINDS})
 
 
-def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per topic partition how far the raw tables are behind the topics."""
+def ingest_lag(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
+    """Show per topic partition how far the raw tables are behind the topics: Kafka's, if servers are given."""
     tables = Tables(spark, data_dir)
-    landed = tables.deliveries(KINDS, "kafka_partition", "kafka_offset")
-    return deliveries.ingest_lag(subscribed(tables.inputs.read("topic_records")), landed)
+    records = read_kafka(spark, kafka_servers) if kafka_servers else subscribed(tables.inputs.read("topic_records"))
+    return deliveries.ingest_lag(records, tables.deliveries(KINDS, "kafka_partition", "kafka_offset"))
+
+
+def table_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_REPORT_TIME,
+    event_lag_minutes: int = 5,
+    derived_lag_minutes: int = 10,
+) -> DataFrame:
+    """Show how far each silver and gold table is behind the raw tables at a UTC time, without rebuilding any.
+
+    A warehouse is judged by the progress that its refresh jobs record, and a data folder by its ``refresh_log``.
+    """
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, data_dir)
+    if warehouse.progress.versions or tables.inputs.data_dir != data_dir:
+        refreshes = freshness.recorded_refreshes(warehouse)
+    else:
+        refreshes = freshness.logged_refreshes(tables.inputs.read("refresh_log"))
+    targets = dict.fromkeys(catalog.PUBLISHED, derived_lag_minutes)
+    targets |= {table.name: event_lag_minutes for table in catalog.SILVER_EVENTS.values()}
+    return freshness.freshness(refreshes, tables.deliveries(KINDS, *LINEAGE_COLUMNS), as_of, targets)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +161,12 @@ def late_event_restatement(spark: SparkSession, data_dir: str, cut_off: date = D
 def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain how revenue differs between raw deliveries, deduplicated purchases and the two gold tables."""
     tables = Tables(spark, data_dir)
-    # No other kind or column has a bearing on revenue.
-    purchases = tables.restrict_to(Events((PURCHASES,), ("player_id", "event_timestamp", "usd_price")))
+    # No other kind or column has a bearing on revenue. The tables that are derived share the shuffle of these events.
+    purchases = tables.events([PURCHASES], *catalog.ACTIVITY.columns)
+    narrowed = tables.over_events(Events((PURCHASES,), catalog.ACTIVITY.columns), purchases)
     delivered = tables.deliveries([PURCHASES], "event_timestamp", "usd_price")
     return deliveries.revenue_reconciliation(
-        delivered, purchases, tables.read(catalog.DAILY_REVENUE), tables.read(catalog.SPENDING)
+        delivered, purchases, narrowed.read(catalog.DAILY_REVENUE), narrowed.read(catalog.SPENDING)
     )
 
 

@@ -8,7 +8,6 @@ from gemtally.functions.sql import no_rows, union_all
 from gemtally.operators.joins import ROWS_GAINED, ROWS_LOST, signed_difference
 from gemtally.plans.catalog import PUBLISHED, silver_plan
 from gemtally.plans.rebuild import rebuild
-from gemtally.plans.revision import read_published
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import Warehouse
 
@@ -26,7 +25,7 @@ def drift_from_rebuild(spark: SparkSession, root: str) -> DataFrame:
     plan, fresh = silver_plan(tables), Warehouse(spark)
     rebuild(fresh, plan, Inputs(spark, root).raw(plan.kinds))
     return union_all(
-        signed_difference(read_published(warehouse, table), fresh.read(table)).selectExpr(
+        signed_difference(warehouse.read(table), fresh.read(table)).selectExpr(
             f"'{table.name}' AS table_name", f"{ROWS_GAINED} AS missing_rows", f"{ROWS_LOST} AS surplus_rows"
         )
         for table in tables

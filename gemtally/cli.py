@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,7 @@ _OPTION_STYLES: dict[str, dict[str, Any]] = {
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     "Sequence[str]": {"nargs": "*"},
     "Mapping[str, Any]": {"type": json.loads, "metavar": "JSON"},
 }

@@ -6,18 +6,20 @@ delivered many times, and a later delivery may correct an earlier one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from gemtally.functions.json_fields import as_column, read_fields
-from gemtally.functions.sql import computed_once, one_of, over
+from gemtally.functions.sql import computed_once, one_of, over, total
 from gemtally.functions.times import midnight
-from gemtally.model import FIELDS_BY_COLUMN, KINDS, LINEAGE, LINEAGE_COLUMNS, Events, Field
+from gemtally.model import FIELDS_BY_COLUMN, KINDS, LINEAGE, LINEAGE_COLUMNS, EventKind, Events, Field
 
 NEWEST_FIRST = ("kafka_ingested_at DESC NULLS LAST", "kafka_partition DESC", "kafka_offset DESC")
+# Structs compare field by field with nulls lowest, so the greater one belongs to the newer delivery.
+RECENCY = "struct(kafka_ingested_at, kafka_partition, kafka_offset)"
 
 
 def read_json(rows: DataFrame, documents: Mapping[str, Sequence[Field]], keep: Sequence[str]) -> DataFrame:
@@ -31,6 +33,11 @@ def read_json(rows: DataFrame, documents: Mapping[str, Sequence[Field]], keep: S
     return rows.selectExpr("*", computed_once(**records)).selectExpr(*keep, *columns)
 
 
+def of_kinds(rows: DataFrame, kinds: Iterable[EventKind]) -> DataFrame:
+    """The rows of some kinds. In a union of labelled tables, Spark then reads only those."""
+    return rows.where(one_of("event_kind", (kind.name for kind in kinds)))
+
+
 def typed_deliveries(raw: DataFrame, wanted: Events) -> DataFrame:
     """Every delivery of the wanted kinds, repeats and superseded ones included, with the wanted columns."""
     fields = [
@@ -48,8 +55,8 @@ def typed_deliveries(raw: DataFrame, wanted: Events) -> DataFrame:
             return column
         return f"IF({one_of('event_kind', owners)}, {column}, NULL) AS {column}"
 
-    of_kinds = raw.where(one_of("event_kind", (kind.name for kind in wanted.kinds)))
-    return read_json(of_kinds, documents, ["event_kind"]).selectExpr("event_kind", *map(for_own_kinds, wanted.columns))
+    typed = read_json(of_kinds(raw, wanted.kinds), documents, ["event_kind"])
+    return typed.selectExpr("event_kind", *map(for_own_kinds, wanted.columns))
 
 
 def keep_latest(deliveries: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def attributed(events: DataFrame) -> DataFrame:
     return events.where("player_id IS NOT NULL AND event_timestamp IS NOT NULL")
 
 
-def rows_per_kind(rows: DataFrame) -> DataFrame:
-    """``event_kind`` and ``row_count`` for each of the four kinds, also one without rows."""
-    counts = ", ".join(f"'{kind.name}', count_if(event_kind = '{kind.name}')" for kind in KINDS)
+def rows_per_kind(rows: DataFrame, weight: str = "1") -> DataFrame:
+    """``event_kind`` and ``row_count`` for each of the four kinds, also one without rows; a row counts ``weight``."""
+    counts = ", ".join(f"'{kind.name}', " + total(f"IF(event_kind = '{kind.name}', {weight}, 0)") for kind in KINDS)
     return rows.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (event_kind, row_count)")

@@ -30,12 +30,6 @@ def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch with only one of any equal rows."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
 def local_roots(edges: pa.Table) -> pa.RecordBatch:
     """For each vertex of these edges, the ``root``: the vertex of lowest priority that they connect it to.
 
@@ -76,14 +70,3 @@ def mask_products(pieces: pa.Table) -> pa.RecordBatch:
         row, column = np.nonzero(np.triu(product) if tile_a[start] == tile_b[start] else product)
         cells.append([tile_a[start] * MASK_BITS + row, tile_b[start] * MASK_BITS + column, product[row, column]])
     return pa.record_batch(list(np.concatenate(cells, axis=1)), names=["item_a", "item_b", "owners"])
-
-
-def best_unowned(owned: pa.ListArray, weights: np.ndarray, prior: np.ndarray, count: int) -> pa.ListArray:
-    """For each list of item numbers, up to ``count`` others, best first by prior plus the owned items' weights."""
-    lengths = owned.value_lengths().to_numpy()
-    has = np.zeros((len(owned), len(prior)), bool)
-    has[np.repeat(np.arange(len(owned)), lengths), owned.flatten().to_numpy()] = True
-    ranking = np.argsort(np.where(has, np.inf, -(has @ weights + prior)), axis=1, kind="stable")[:, :count]
-    is_new = ~np.take_along_axis(has, ranking, axis=1)
-    offsets = np.concatenate([[0], np.cumsum(is_new.sum(axis=1))])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ranking[is_new].astype(np.int32))

@@ -26,6 +26,7 @@ from gemtally.sources.warehouse import StoredTable
 class Restate(Enum):
     """How much of a derived table has to be computed again when some events change."""
 
+    EVENTS = "a row depends only on one event, and follows it as soon as it is merged"
     PERIODS = "a row depends only on the events of its own date"
     PLAYERS = "a row depends only on one player's input rows"
     SUMS = "every BIGINT column is a sum over players, and the other columns are the key"
@@ -46,6 +47,8 @@ class DerivedTable(StoredTable):
     inputs: tuple[Events | DerivedTable, ...]
     build: Callable[..., DataFrame]
     restate: Restate
+    # Published tables that this one is defined by, although ``build`` takes a shorter way to the same figures.
+    agrees_with: tuple[DerivedTable, ...] = ()
 
     @property
     def lineage(self) -> list[Events | DerivedTable]:
@@ -66,8 +69,9 @@ def event_table(name: str, kinds: tuple[EventKind, ...], columns: Iterable[str])
     stored = tuple(dict.fromkeys(("event_id", "event_timestamp", *columns, *LINEAGE_COLUMNS)))
     label = ["event_kind STRING"] if len(kinds) > 1 else []
     schema = ", ".join(label + [f"{column} {FIELDS_BY_COLUMN[column].column_type}" for column in stored])
+    keys = ("event_id", "event_kind") if label else ("event_id",)
     return EventTable(
-        name=name, schema=schema, dated_by="event_timestamp", partitioned=True, events=Events(kinds, stored)
+        name=name, schema=schema, dated_by="event_timestamp", partitioned=True, keys=keys, events=Events(kinds, stored)
     )
 
 
@@ -96,9 +100,10 @@ DROPS = DerivedTable(
     dated_by="event_timestamp",
     partitioned=True,
     comes_grouped=True,
+    keys=("event_id",),
     inputs=(CHEST_CONTENTS,),
     build=silver.flatten_drops,
-    restate=Restate.PERIODS,
+    restate=Restate.EVENTS,
 )
 
 PLAYER_DAYS = DerivedTable(
@@ -109,6 +114,7 @@ PLAYER_DAYS = DerivedTable(
     ),
     dated_by="activity_date",
     partitioned=True,
+    keys=("player_id", "activity_date"),
     inputs=(ACTIVITY,),
     build=silver.player_days,
     restate=Restate.PERIODS,
@@ -121,6 +127,7 @@ PROFILES = DerivedTable(
         "total_spend_usd DOUBLE, total_purchases BIGINT, first_purchase_at TIMESTAMP_NTZ, "
         "last_purchase_at TIMESTAMP_NTZ, player_segment STRING, account_age_days INT"
     ),
+    keys=("player_id",),
     inputs=(PLAYER_DAYS,),
     build=silver.player_profiles,
     restate=Restate.PLAYERS,
@@ -176,6 +183,7 @@ CARD_ECONOMY = DerivedTable(
     inputs=(CARD_UPGRADES, CARD_REQUESTS, CARD_SUPPLY),
     build=gold.card_economy,
     restate=Restate.PERIODS,
+    agrees_with=(DROPS,),
 )
 
 BUYER_DAYS = DerivedTable(
@@ -183,6 +191,7 @@ BUYER_DAYS = DerivedTable(
     schema=f"player_id STRING, purchase_date DATE, {_counts(gold.SALES_COLUMNS)}",
     dated_by="purchase_date",
     partitioned=True,
+    keys=("player_id", "purchase_date"),
     inputs=(SALES,),
     build=gold.buyer_days,
     restate=Restate.PERIODS,
@@ -206,6 +215,7 @@ SPENDING = DerivedTable(
     inputs=(SEGMENT_SALES,),
     build=gold.spending_distribution,
     restate=Restate.WHOLE,
+    agrees_with=(PROFILES,),
 )
 
 PUBLISHED: dict[str, EventTable | DerivedTable] = {
@@ -249,6 +259,13 @@ def silver_plan(targets: Iterable[EventTable | DerivedTable]) -> Plan:
     return Plan(tuple(table for kind, table in SILVER_EVENTS.items() if kind in kinds), tuple(derived))
 
 
+def refresh_plan(targets: Iterable[EventTable | DerivedTable]) -> Plan:
+    """The ``silver_plan`` of the targets and of the published tables with which they must agree."""
+    targets = list(targets)
+    partners = [table for target in targets if isinstance(target, DerivedTable) for table in target.agrees_with]
+    return silver_plan([*partners, *targets])
+
+
 def lean_plan(target: DerivedTable) -> Plan:
     """One table and its inputs, on top of a single event table with only the columns that they read."""
     events = event_table(f"state_events_for_{target.name}", target.events.kinds, target.events.columns)

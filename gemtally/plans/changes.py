@@ -19,7 +19,7 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
     """Apply raw deliveries, and count each table's rows before and after, and those added and removed.
 
     Whole rows are compared, so a changed row counts as both added and removed. Only the periods that the increment
-    rewrites have to be compared and, where rows belong to events, only those of the delivered events.
+    touches have to be compared and, where rows belong to events, only those of the delivered events.
     """
     tables = [table for table in plan.tables if table.name in PUBLISHED]
     counts = union_all(warehouse.read(table).selectExpr(f"'{table.name}' AS name", "count(*)") for table in tables)

@@ -1,8 +1,9 @@
 """Bring stored tables up to date with new deliveries, with the same result as a rebuild.
 
-There are two steps, which may run at different intervals. ``merge_deliveries`` upserts into the event tables and
-notes the periods that changed. ``restate`` then carries those periods through the derived tables. No delivery is too
-late for either. Each step publishes one revision, so it can be interrupted anywhere and run again.
+There are two steps, which may run at different intervals. ``merge_deliveries`` patches the event tables and notes the
+periods that changed. ``restate`` then carries those periods through the derived tables. Tables that grow with events
+or players are patched with the rows that changed, so what is written follows the batch and not the history. No delivery
+is too late. Each step publishes one revision, so it can be interrupted anywhere and run again.
 """
 
 from __future__ import annotations
@@ -13,19 +14,16 @@ from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
 from gemtally.functions.sql import named, union_all
-from gemtally.model import Events
-from gemtally.operators.deliveries import latest_events
-from gemtally.operators.joins import fits_broadcast, having_keys, lacking_keys, same_keys, signed_difference
-from gemtally.plans.catalog import DerivedTable, EventTable, Plan, Restate
-from gemtally.plans.rebuild import build_missing, rebuild, stored_events, take_over
+from gemtally.operators.deliveries import RECENCY, latest_events, of_kinds
+from gemtally.operators.joins import fits_broadcast, having_keys, same_keys, signed_difference
+from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, Restate
+from gemtally.plans.coverage import covering
+from gemtally.plans.rebuild import build_missing, check_fit, coverage_of_events, derived_rows, reading, rebuild
 from gemtally.plans.revision import Inspector, Revision, distinct_periods
-from gemtally.plans.tables import as_stored
+from gemtally.plans.tables import as_stored, select_events
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
 
-# Structs compare field by field with nulls lowest, so the greater one belongs to the newer delivery.
-_RECENCY = "struct(kafka_ingested_at, kafka_partition, kafka_offset)"
-
 
 def apply_increment(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect: Inspector | None = None) -> None:
     """Merge raw deliveries into the event tables of a plan and restate its derived tables."""
@@ -35,71 +33,83 @@ def apply_increment(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect: I
 
 def merge_deliveries(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect: Inspector | None = None) -> None:
     """Upsert raw deliveries into the plan's event tables by event id, creating those that do not exist yet."""
-    take_over(warehouse, plan)
-    progress = warehouse.progress
-    damaged = [table.name for table in plan.event_tables if table.name in progress.half_rebuilt]
-    if damaged:
-        raise RuntimeError(f"A rebuild of {', '.join(damaged)} was interrupted; repeat it before adding to them.")
-
+    check_fit(warehouse, plan)
     existing = [table for table in plan.event_tables if warehouse.has(table)]
     absent = tuple(table for table in plan.event_tables if table not in existing)
     if absent:
         rebuild(warehouse, replace(plan, event_tables=absent, derived=()), raw)
+    if not existing:
+        return
 
     revision = Revision(warehouse, inspect)
-    run_together(warehouse.spark, lambda table: _stage_events(revision, table, raw), existing)
-    if not revision.changes:
-        return
+
+    def stage_all() -> None:
+        run_together(warehouse.spark, lambda table: _stage_events(revision, table, raw), existing)
+
+    offsets = reading(of_kinds(raw, plan.kinds), stage_all)
     with warehouse.lock:
-        for table, periods in revision.changes.items():
-            for kind in table.events.kinds:
-                progress.stale_periods[kind.name] = sorted({*progress.stale_periods.get(kind.name, ()), *periods})
-        revision.publish()
+        progress = warehouse.progress
+        stale, coverage = dict(progress.stale_periods), {}
+        for table in existing:
+            covered = covering(table.events.kinds, progress.coverage[table.name].offsets, offsets)
+            coverage |= {each.name: covered for each in (table, *_followers(warehouse, table))}
+            for kind in table.events.kinds if table in revision.changes else ():
+                stale[kind.name] = sorted({*stale.get(kind.name, ()), *revision.changes[table]})
+        revision.publish(coverage, stale_periods=stale)
 
 
 def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> None:
-    """Stage the periods that gain a newer delivery, and the periods that hold the deliveries which those replace."""
-    warehouse = revision.warehouse
+    """Patch in the deliveries that are newer than the stored ones, and withdraw those that they replace."""
+    warehouse, keys = revision.warehouse, table.keys
     arrivals = checkpointed(as_stored(table, latest_events(raw, table.events)))
     if arrivals.isEmpty():
         return
-    keys = [column for column in ("event_id", "event_kind") if column in arrivals.columns]
-    small = fits_broadcast(arrivals.selectExpr(*keys))
 
     # A correction may move an event to any date, so its stored delivery is looked for in all periods.
-    stored = warehouse.read(table).selectExpr(*keys, "event_timestamp", f"{_RECENCY} AS recency")
-    rivals = having_keys(stored, arrivals.selectExpr(*keys), broadcast=small)
+    stored = warehouse.read(table).selectExpr(*keys, "event_timestamp AS old_time", f"{RECENCY} AS recency")
+    rivals = having_keys(stored, arrivals.select(*keys), broadcast=fits_broadcast(arrivals.select(*keys)))
     winners = checkpointed(
-        rivals.selectExpr(*keys, "recency", f"{warehouse.period_of('event_timestamp')} AS old_period")
-        .alias("rival")
+        rivals.alias("rival")
         .join(arrivals.alias("arrival"), same_keys(keys, "rival", "arrival"), "right")
-        .where(f"old_period IS NULL OR {_RECENCY} > recency")
-        .selectExpr("arrival.*", "old_period")
+        .where(f"recency IS NULL OR {RECENCY} > recency")
+        .selectExpr("arrival.*", "old_time", "recency IS NOT NULL AS replaces")
     )
-    periods = distinct_periods(winners, warehouse.period_of("event_timestamp"), "old_period")
-    if periods:
-        superseded = winners.where("old_period IS NOT NULL").selectExpr(*keys)
-        kept = lacking_keys(warehouse.read(table, periods), superseded, broadcast=small)
-        revision.stage(table, kept.unionByName(winners.drop("old_period")), periods)
+    old_period = f"IF(replaces, {warehouse.period_of('old_time')}, NULL)"
+    if periods := distinct_periods(winners, warehouse.period_of("event_timestamp"), old_period):
+        added = winners.drop("old_time", "replaces")
+        withdrawn = winners.where("replaces").selectExpr(*keys, "old_time AS event_timestamp")
+        revision.patch(table, added, withdrawn, periods)
+        for follower in _followers(warehouse, table):
+            rows = follower.build(select_events(*follower.inputs, [(table.events, added)]))
+            revision.patch(follower, rows, withdrawn, periods)
+
+
+def _followers(warehouse: Warehouse, table: EventTable) -> list[DerivedTable]:
+    """The stored tables whose rows each depend on one event of this table."""
+    per_event = [each for each in FULL_PLAN.derived if each.restate is Restate.EVENTS]
+    in_step = warehouse.progress.in_step
+    return [each for each in per_event if each.name in in_step and each.events.kinds == table.events.kinds]
 
 
 def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None) -> None:
     """Bring the plan's derived tables in step with its stored events.
 
-    Derived tables outside the plan fall out of step, and are built anew when a plan next includes them.
+    Derived tables outside the plan are outdated by a change, and are built anew when a plan next includes them.
     """
     if not plan.derived:
         return
-    progress = warehouse.progress
     # The lock is held throughout, so that no merge is published while the events are being read.
     with warehouse.lock:
-        take_over(warehouse, plan)
+        check_fit(warehouse, plan)
+        progress, revision = warehouse.progress, Revision(warehouse, inspect)
+        patchable = [table for table in plan.derived if table.name in progress.in_step]
+        coverage = coverage_of_events(warehouse, plan, patchable)
         if progress.stale_periods:
-            patchable = [table for table in plan.derived if table.name in progress.in_step]
-            restatement = _Restatement(Revision(warehouse, inspect), plan)
-            run_together(warehouse.spark, restatement.stage, patchable, after=lambda table: table.inputs)
-            progress.in_step, progress.stale_periods = [table.name for table in patchable], {}
-            restatement.revision.publish()
+            stage = _Restatement(revision, plan).stage
+            run_together(warehouse.spark, stage, patchable, after=lambda table: table.inputs)
+            revision.publish(coverage, progress.in_step - coverage.keys(), in_step=list(coverage), stale_periods={})
+        elif patchable:
+            revision.publish(coverage)
         build_missing(warehouse, plan)
 
 
@@ -113,9 +123,6 @@ class _ChangedPlayers:
     def among(self, rows: DataFrame) -> DataFrame:
         return having_keys(rows, self.ids, broadcast=self.small)
 
-    def removed_from(self, rows: DataFrame) -> DataFrame:
-        return lacking_keys(rows, self.ids, broadcast=self.small)
-
 
 class _Restatement:
     """Stages each derived table in the way that its ``Restate`` setting allows."""
@@ -125,41 +132,40 @@ class _Restatement:
         self._warehouse = revision.warehouse
         self._plan = plan
         self._changed: dict[DerivedTable, _ChangedPlayers] = {}
-        self._read_by_player = {
-            table.inputs[0] for table in plan.derived if table.restate in (Restate.PLAYERS, Restate.SUMS)
-        }
 
     def stage(self, table: DerivedTable) -> None:
-        stage = {
-            Restate.PERIODS: self._stage_periods,
-            Restate.PLAYERS: self._stage_players,
-            Restate.SUMS: self._stage_sums,
-            Restate.WHOLE: self._stage_whole,
-        }[table.restate]
-        stage(table)
-        if table in self._read_by_player and table in self.revision.changes:
-            ids = checkpointed(signed_difference(*self.revision.versions(table)).select("player_id").distinct())
-            if not ids.isEmpty():
-                self._changed[table] = _ChangedPlayers(ids, fits_broadcast(ids))
+        match table.restate:
+            case Restate.PERIODS:
+                self._stage_periods(table)
+            case Restate.PLAYERS:
+                self._stage_players(table)
+            case Restate.SUMS:
+                self._stage_sums(table)
+            case Restate.WHOLE:
+                self._stage_whole(table)
 
     def _stage_periods(self, table: DerivedTable) -> None:
+        """Compute the stale periods again. A daily summary of players is patched with the rows that differ."""
         stale = self._warehouse.progress.stale_periods
         periods = sorted({period for kind in table.events.kinds for period in stale.get(kind.name, ())})
-        if periods:
-            inputs = [
-                stored_events(self._warehouse, self._plan, source, periods)
-                if isinstance(source, Events)
-                else self.revision.revised(source, periods)
-                for source in table.inputs
-            ]
-            self.revision.stage(table, table.build(*inputs), periods)
+        if not periods:
+            return
+        rows = derived_rows(self.revision, self._plan, table, periods)
+        if "player_id" not in table.keys:
+            self.revision.replace(table, rows, periods)
+            return
+        differing = checkpointed(signed_difference(self._warehouse.read(table, periods), rows))
+        if not differing.isEmpty():
+            added, withdrawn = differing.where("change > 0").drop("change"), differing.where("change < 0")
+            self.revision.patch(table, added, withdrawn.select(*table.keys), periods)
+            ids = differing.select("player_id")
+            self._changed[table] = _ChangedPlayers(ids, fits_broadcast(ids))
 
     def _stage_players(self, table: DerivedTable) -> None:
         (source,) = table.inputs
         if players := self._changed.get(source):
-            kept = players.removed_from(self._warehouse.read(table))
             renewed = table.build(players.among(self.revision.revised(source)))
-            self.revision.stage(table, kept.unionByName(renewed))
+            self.revision.patch(table, renewed, players.ids.distinct())
 
     def _stage_sums(self, table: DerivedTable) -> None:
         """Take back all that the changed players added to the sums, and add what they contribute now."""
@@ -172,8 +178,8 @@ class _Restatement:
             new = table.build(players.among(self.revision.revised(source)))
             terms = union_all([stored, old.selectExpr(*keys, *(f"-{name} AS {name}" for name in amounts)), new])
             sums = terms.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in amounts}))
-            self.revision.stage(table, sums.where(" OR ".join(f"{name} != 0" for name in amounts)))
+            self.revision.replace(table, sums.where(" OR ".join(f"{name} != 0" for name in amounts)))
 
     def _stage_whole(self, table: DerivedTable) -> None:
         if any(source in self.revision.changes for source in table.inputs):
-            self.revision.stage(table, table.build(*map(self.revision.revised, table.inputs)))
+            self.revision.replace(table, derived_rows(self.revision, self._plan, table))

@@ -11,13 +11,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gemtally.functions.sql import union_all
 from gemtally.model import CHESTS, DEFAULT_CUT_OFF, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, EventKind
 from gemtally.operators.deliveries import split_by_send_time
 from gemtally.plans import catalog, gold
 from gemtally.plans.catalog import DerivedTable, EventTable
 from gemtally.plans.changes import apply_and_measure
-from gemtally.plans.incremental import restate
-from gemtally.plans.rebuild import control_totals, rebuild, rebuild_alone
+from gemtally.plans.incremental import apply_increment, restate
+from gemtally.plans.rebuild import control_total, control_totals, rebuild, rebuild_alone
 from gemtally.plans.tables import Tables
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import Warehouse
@@ -25,7 +26,7 @@ from gemtally.sources.warehouse import Warehouse
 
 def _store(spark: SparkSession, data_dir: str, output_dir: str | None, table: EventTable | DerivedTable) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
-    rebuild_alone(warehouse, table, Inputs.feeding(spark, data_dir, warehouse.root).raw(table.events.kinds))
+    rebuild_alone(warehouse, table, Inputs.feeding(spark, data_dir, warehouse.root).raw())
     return warehouse.read(table)
 
 
@@ -88,7 +89,7 @@ def refresh_all_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, only: Sequence[str] = ()
 ) -> DataFrame:
     """Rebuild all silver and gold tables, or only some with their inputs, and report what was stored."""
-    plan = catalog.silver_plan(map(catalog.published_table, only)) if only else catalog.FULL_PLAN
+    plan = catalog.refresh_plan(map(catalog.published_table, only)) if only else catalog.FULL_PLAN
     warehouse = Warehouse(spark, output_dir)
     rebuild(warehouse, plan, Inputs.feeding(spark, data_dir, warehouse.root).raw(plan.kinds))
     return control_totals(warehouse, plan)
@@ -102,12 +103,36 @@ def refresh_incremental(
     A warehouse without silver events is first built from the deliveries sent before that date.
     """
     warehouse = Warehouse(spark, output_dir)
-    earlier, increment = split_by_send_time(Inputs.feeding(spark, data_dir, warehouse.root).raw(), cut_off)
+    return apply_and_measure(warehouse, catalog.FULL_PLAN, _increment_for(warehouse, data_dir, cut_off))
+
+
+def read_during_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: date = DEFAULT_CUT_OFF
+) -> DataFrame:
+    """Refresh as ``refresh_incremental`` does, and report what readers opened before and after it then deliver.
+
+    Each reader keeps the whole version that it opened, for ``spark.gemtally.keepReplacedSeconds`` at least.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    increment = _increment_for(warehouse, data_dir, cut_off)
+
+    def open_readers(moment: str) -> list[DataFrame]:
+        tables, label = Tables(spark, warehouse.root), f"'{moment}' AS opened"
+        return [control_total(table, tables.table(name), label) for name, table in catalog.PUBLISHED.items()]
+
+    before = open_readers("before")
+    apply_increment(warehouse, catalog.FULL_PLAN, increment)
+    return union_all([*before, *open_readers("after")])
+
+
+def _increment_for(warehouse: Warehouse, data_dir: str, cut_off: date) -> DataFrame:
+    """The deliveries sent from ``cut_off`` on, once the warehouse has all tables to merge them into."""
+    earlier, increment = split_by_send_time(Inputs.feeding(warehouse.spark, data_dir, warehouse.root).raw(), cut_off)
     if warehouse.has(*catalog.FULL_PLAN.event_tables):
         restate(warehouse, catalog.FULL_PLAN)
     else:
         rebuild(warehouse, catalog.FULL_PLAN, earlier)
-    return apply_and_measure(warehouse, catalog.FULL_PLAN, increment)
+    return increment
 
 
 def _parse(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
 from gemtally.functions.sql import total, union_all
 from gemtally.model import Events
-from gemtally.operators.deliveries import latest_events
-from gemtally.plans.catalog import DerivedTable, EventTable, Plan
+from gemtally.operators.deliveries import latest_events, of_kinds
+from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, refresh_plan
+from gemtally.plans.coverage import Offsets, covering, last_offsets
+from gemtally.plans.revision import Revision
 from gemtally.plans.tables import as_stored, holding, select_events
-from gemtally.sources.warehouse import StoredTable, Warehouse
+from gemtally.sources.warehouse import Coverage, StoredTable, Warehouse
 
 # The column of each published table whose sum is reported beside its row count.
 CONTROL_COLUMNS = {
@@ -30,33 +32,41 @@ CONTROL_COLUMNS = {
 }
 
 
-def take_over(warehouse: Warehouse, plan: Plan) -> None:
-    """Get ready to write the tables of a plan, finishing whatever the previous writer left undone."""
-    progress = warehouse.progress
-    if progress.events_in not in (None, plan.events_in):
-        raise ValueError(f"{warehouse.root} keeps its events in {progress.events_in}; give this job its own folder.")
-    with warehouse.lock:
-        progress.events_in = plan.events_in
-        warehouse.finish_publishing()
+def check_fit(warehouse: Warehouse, plan: Plan) -> None:
+    """Refuse a warehouse that keeps its events in other tables than the plan does."""
+    events_in = warehouse.progress.events_in
+    if events_in not in (None, plan.events_in):
+        raise ValueError(f"{warehouse.root} keeps its events in {events_in}; give this job its own folder.")
 
 
 def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
-    """Replace every table of the plan by its result over ``raw``.
+    """Replace every table of the plan by its result over ``raw``, all at once or, if anything fails, not at all.
 
-    Each raw table is read once and everything else is built from the stored events, so all tables reflect the
-    same deliveries. A table starts as soon as its own inputs are written.
+    Each raw table's events are read once and everything else is built from those, so all tables reflect the same
+    deliveries. A table starts as soon as its own inputs are written. Other stored tables that were derived from the
+    replaced events are outdated by this.
     """
-    take_over(warehouse, plan)
-    _withdraw(warehouse, plan.tables, still_in_step=[])
+    check_fit(warehouse, plan)
+    revision = Revision(warehouse)
 
     def write(table: EventTable | DerivedTable) -> None:
         if isinstance(table, EventTable):
-            warehouse.write(table, as_stored(table, latest_events(raw, table.events)))
+            revision.replace(table, as_stored(table, latest_events(raw, table.events)))
         else:
-            _write_derived(warehouse, plan, table)
+            _stage_derived(revision, plan, table)
+
+    def write_all() -> None:
+        run_together(warehouse.spark, write, plan.tables, after=lambda table: _stored_inputs(plan, table))
 
-    run_together(warehouse.spark, write, plan.tables, after=lambda table: _stored_inputs(plan, table))
-    _announce(warehouse, plan.tables, in_step=plan.derived)
+    offsets = reading(of_kinds(raw, plan.kinds), write_all)
+    coverage = {table.name: covering(table.events.kinds, offsets) for table in plan.tables}
+    outdated = {table.name for table in FULL_PLAN.derived if holding(plan.event_tables, table.events)} - coverage.keys()
+    with warehouse.lock:
+        progress = warehouse.progress
+        in_step = sorted({*progress.in_step, *(table.name for table in plan.derived)} - outdated)
+        rebuilt = {kind.name for kind in plan.kinds}
+        stale = {kind: periods for kind, periods in progress.stale_periods.items() if kind not in rebuilt}
+        revision.publish(coverage, outdated, events_in=plan.events_in, in_step=in_step, stale_periods=stale)
 
 
 def build_missing(warehouse: Warehouse, plan: Plan) -> None:
@@ -64,17 +74,22 @@ def build_missing(warehouse: Warehouse, plan: Plan) -> None:
     in_step = warehouse.progress.in_step
     missing = [table for table in plan.derived if table.name not in in_step]
     if missing:
-        _withdraw(warehouse, missing, still_in_step=in_step)
+        revision = Revision(warehouse)
         run_together(
-            warehouse.spark, lambda table: _write_derived(warehouse, plan, table), missing, lambda table: table.inputs
+            warehouse.spark, lambda table: _stage_derived(revision, plan, table), missing, lambda table: table.inputs
         )
-        _announce(warehouse, missing, in_step=missing)
+        coverage = coverage_of_events(warehouse, plan, missing)
+        revision.publish(coverage, in_step=[*in_step, *coverage])
 
 
 def rebuild_alone(warehouse: Warehouse, table: EventTable | DerivedTable, raw: DataFrame) -> None:
-    """Replace one table by its result over ``raw``, in a single query that stores none of its inputs."""
-    if isinstance(table, EventTable):
-        rebuild(warehouse, Plan((table,)), raw)
+    """Replace one table by its result over ``raw``.
+
+    A derived table is built in a single query that stores none of its inputs, unless the warehouse holds other tables.
+    Its inputs are then rebuilt with it, so that they cannot contradict it.
+    """
+    if isinstance(table, EventTable) or warehouse.progress.versions.keys() - {table.name}:
+        rebuild(warehouse, refresh_plan([table]), raw)
         return
 
     def derive(source: Events | DerivedTable) -> DataFrame:
@@ -83,30 +98,55 @@ def rebuild_alone(warehouse: Warehouse, table: EventTable | DerivedTable, raw: D
         events = latest_events(raw, source)
         return warehouse.grouped_by_period(events, "event_timestamp") if table.comes_grouped else events
 
-    warehouse.finish_publishing()
-    _withdraw(warehouse, [table], still_in_step=[])
-    warehouse.write(table, derive(table))
-    _announce(warehouse, [table], in_step=[])
+    revision = Revision(warehouse)
+    offsets = reading(of_kinds(raw, table.events.kinds), lambda: revision.replace(table, derive(table)))
+    revision.publish({table.name: covering(table.events.kinds, offsets)})
+
+
+def reading(raw: DataFrame, work: Callable[[], object]) -> Offsets:
+    """Do some work on raw deliveries, and meanwhile find out how far they reach."""
+    return run_together(raw.sparkSession, lambda step: step(), [work, lambda: last_offsets(raw)])[1]
+
+
+def coverage_of_events(warehouse: Warehouse, plan: Plan, tables: Iterable[DerivedTable]) -> dict[str, Coverage]:
+    """The coverage of derived tables that have just been brought in step with the plan's stored events."""
+    read = [warehouse.progress.coverage[table.name].offsets for table in plan.event_tables]
+    return {table.name: covering(table.events.kinds, *read) for table in tables}
+
+
+def control_total(table: StoredTable, rows: DataFrame, label: str) -> DataFrame:
+    """One row with the table's name, the column ``label``, the number of rows and the sum of its control column."""
+    amount = f"{total(CONTROL_COLUMNS[table.name])} AS control_total"
+    return rows.selectExpr(f"'{table.name}' AS table_name", label, "count(*) AS row_count", amount)
 
 
 def control_totals(warehouse: Warehouse, plan: Plan) -> DataFrame:
-    """The row count and the sum of one column of each published table of the plan, as stored."""
+    """The ``control_total`` of each published table of the plan, as stored."""
     return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{table.layer.title()}' AS layer",
-            "count(*) AS row_count",
-            f"{total(CONTROL_COLUMNS[table.name])} AS control_total",
-        )
+        control_total(table, warehouse.read(table), f"'{table.layer.title()}' AS layer")
         for table in plan.tables
         if table.name in CONTROL_COLUMNS
     )
 
 
-def stored_events(warehouse: Warehouse, plan: Plan, wanted: Events, periods: Sequence[str] | None = None) -> DataFrame:
-    """Answer a request from the plan's stored event tables, for all periods or some."""
-    tables = holding(plan.event_tables, wanted)
-    return select_events(wanted, ((table.events, warehouse.read(table, periods)) for table in tables))
+def stored_events(
+    read: Callable[..., DataFrame], plan: Plan, wanted: Events, periods: Sequence[str] | None = None
+) -> DataFrame:
+    """Answer a request from the plan's event tables, as ``read`` gives them, for all periods or some."""
+    return select_events(wanted, ((table.events, read(table, periods)) for table in holding(plan.event_tables, wanted)))
+
+
+def derived_rows(
+    revision: Revision, plan: Plan, table: DerivedTable, periods: Sequence[str] | None = None
+) -> DataFrame:
+    """A derived table, or some periods of it, built from its inputs as the revision has them."""
+    inputs = [
+        stored_events(revision.revised, plan, source, periods)
+        if isinstance(source, Events)
+        else revision.revised(source, periods)
+        for source in table.inputs
+    ]
+    return table.build(*inputs)
 
 
 def _stored_inputs(plan: Plan, table: EventTable | DerivedTable) -> list[StoredTable]:
@@ -116,34 +156,5 @@ def _stored_inputs(plan: Plan, table: EventTable | DerivedTable) -> list[StoredT
     return [*holding(plan.event_tables, table.events), *derived]
 
 
-def _write_derived(warehouse: Warehouse, plan: Plan, table: DerivedTable) -> None:
-    inputs = [
-        stored_events(warehouse, plan, source) if isinstance(source, Events) else warehouse.read(source)
-        for source in table.inputs
-    ]
-    warehouse.write(table, table.build(*inputs))
-
-
-def _withdraw(warehouse: Warehouse, tables: Sequence[StoredTable], still_in_step: list[str]) -> None:
-    """Note that the tables are about to be overwritten, so that nothing trusts them after a crash."""
-    progress = warehouse.progress
-    with warehouse.lock:
-        replaced = [table.name for table in tables if warehouse.has(table)]
-        if not still_in_step:
-            progress.stale_periods = {}
-        if replaced or progress.in_step != still_in_step:
-            progress.half_rebuilt += replaced
-            progress.complete = [name for name in progress.complete if name not in replaced]
-            progress.in_step = still_in_step
-            warehouse.save_progress()
-
-
-def _announce(warehouse: Warehouse, tables: Sequence[StoredTable], in_step: Sequence[DerivedTable]) -> None:
-    """Note that the tables are fully written."""
-    progress = warehouse.progress
-    written = [table.name for table in tables]
-    with warehouse.lock:
-        progress.half_rebuilt = [name for name in progress.half_rebuilt if name not in written]
-        progress.complete += written
-        progress.in_step += [table.name for table in in_step]
-        warehouse.save_progress()
+def _stage_derived(revision: Revision, plan: Plan, table: DerivedTable) -> None:
+    revision.replace(table, derived_rows(revision, plan, table))

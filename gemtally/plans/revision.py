@@ -1,14 +1,19 @@
-"""A set of changes to stored tables that is staged first and published as one."""
+"""A set of changes to stored tables that is written first and published as one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from gemtally.operators.joins import fits_broadcast, lacking_keys
 from gemtally.sources.scratch import checkpointed
-from gemtally.sources.warehouse import StoredTable, Warehouse
+from gemtally.sources.warehouse import MAX_WITHDRAWN_BYTES, Coverage, StoredTable, Version, Warehouse, in_periods
+
+# A table's patches are folded into the periods that they touch once there are so many: every four hours, if they come
+# every five minutes.
+MAX_PATCHES = 48
 
 # Called with a revision and each table that it has just staged.
 Inspector = Callable[["Revision", StoredTable], None]
@@ -20,66 +25,76 @@ class Revision:
     def __init__(self, warehouse: Warehouse, inspect: Inspector | None = None) -> None:
         self.warehouse = warehouse
         self._inspect = inspect
-        self.changes: dict[StoredTable, list[str] | None] = {}
-
-    def stage(self, table: StoredTable, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
-        """Write the rows that will replace some periods of a table, or all of it."""
-        if periods is not None and not table.partitioned:
-            rows, periods = self.warehouse.read_except(table, periods).unionByName(rows).hint("rebalance"), None
-        self.warehouse.write(table, rows, staged=True)
-        self.changes[table] = None if periods is None else sorted(periods)
-        if self._inspect:
-            self._inspect(self, table)
+        self._staged: dict[str, Version] = {}
+        # The periods in which each table changes, or None if it may change anywhere.
+        self.changes: dict[StoredTable, Sequence[str] | None] = {}
+
+    def replace(self, table: StoredTable, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
+        """Stage a new version of a table, in which ``rows`` replace all rows, or those of some periods."""
+        if periods is not None:
+            outside = f"NOT {in_periods(self.warehouse.period_of(table.dated_by), periods)}"
+            rows = self.warehouse.read(table).where(outside).unionByName(rows).hint("rebalance")
+        self._stage(table, self.warehouse.write(table, rows), periods)
+
+    def patch(
+        self, table: StoredTable, added: DataFrame, withdrawn: DataFrame, periods: Sequence[str] | None = None
+    ) -> None:
+        """Stage a change of a few rows, as ``Warehouse.write_patch`` describes it, without writing the others."""
+        version = self.warehouse.write_patch(table, added, withdrawn, periods or ())
+        if len(version.patches) >= MAX_PATCHES or version.withdrawn_bytes > MAX_WITHDRAWN_BYTES:
+            version = self._folded(table, version)
+        self._stage(table, version, periods)
+
+    def upsert(self, table: StoredTable, rows: DataFrame) -> None:
+        """Stage rows of a dated table in place of those with the same keys. The keys must include the date."""
+        if not self.warehouse.has(table):
+            self.replace(table, rows)
+            return
+        rows = checkpointed(rows)
+        if periods := distinct_periods(rows, self.warehouse.period_of(table.dated_by)):
+            self.patch(table, rows, rows.select(*table.keys), periods)
 
     def revised(self, table: StoredTable, periods: Sequence[str] | None = None) -> DataFrame:
         """A table, or some periods of it, as it will be once the revision is published."""
-        if table not in self.changes:
-            return self.warehouse.read(table, periods)
-        staged, replaced = self.warehouse.read(table, periods, staged=True), self.changes[table]
-        if replaced is None:
-            return staged
-        if periods is None:
-            return staged.unionByName(self.warehouse.read_except(table, replaced))
-        untouched = set(periods).difference(replaced)
-        return staged.unionByName(self.warehouse.read(table, untouched)) if untouched else staged
+        return self.warehouse.read(table, periods, self._staged.get(table.name))
 
     def versions(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:
-        """The rows of a staged table that are to be replaced, and those that replace them."""
-        return self.warehouse.read(table, self.changes[table]), self.warehouse.read(table, staged=True)
+        """The old and the new rows of a staged table, in the periods where they may differ."""
+        return self.warehouse.read(table, self.changes[table]), self.revised(table, self.changes[table])
+
+    def publish(
+        self, coverage: Mapping[str, Coverage] | None = None, outdated: Collection[str] = (), **state: Any
+    ) -> None:
+        """Show readers all staged tables at once, with their ``coverage`` and other new ``state`` of the progress.
+
+        The ``outdated`` tables cease to count as stored, so that readers derive them instead.
+        """
+        with self.warehouse.lock:
+            progress = self.warehouse.progress
 
-    def publish(self) -> None:
-        """Put the staged rows in place. Once this has begun, the next writer completes it if it is cut short."""
-        self.warehouse.publish(self.changes)
+            def merged(old: Mapping[str, Any], new: Mapping[str, Any]) -> dict[str, Any]:
+                return {name: entry for name, entry in {**old, **new}.items() if name not in outdated}
 
+            state["versions"] = merged(progress.versions, self._staged)
+            state["coverage"] = merged(progress.coverage, coverage or {})
+            self.warehouse.publish(replace(progress, **state))
 
-def read_published(warehouse: Warehouse, table: StoredTable) -> DataFrame:
-    """A table as last published, also while that revision is still being copied in or after its writer has crashed."""
-    revision = Revision(warehouse)
-    for change in warehouse.progress.unpublished:
-        if change["name"] == table.name:
-            revision.changes[table] = change["periods"]
-    return revision.revised(table)
+    def _stage(self, table: StoredTable, version: Version, periods: Sequence[str] | None) -> None:
+        self._staged[table.name], self.changes[table] = version, periods
+        if self._inspect:
+            self._inspect(self, table)
+
+    def _folded(self, table: StoredTable, version: Version) -> Version:
+        """The same rows without patches. Only the periods that the patches touch are written again."""
+        periods = version.patched_periods if table.partitioned else None
+        rows = self.warehouse.read(table, periods, version)
+        written = self.warehouse.write(table, rows if table.partitioned else rows.hint("rebalance"))
+        self.warehouse.discard(version.patches[-1])
+        untouched = {period: name for period, name in version.parts.items() if period not in version.patched_periods}
+        return Version(untouched | written.parts)
 
 
 def distinct_periods(rows: DataFrame, *periods: str) -> list[str]:
     """The non-null values of some period expressions; the calendar bounds their number."""
     found = rows.selectExpr(f"explode(array({', '.join(periods)})) AS period").where("period IS NOT NULL").distinct()
     return sorted(row.period.isoformat() for row in found.collect())
-
-
-def upsert(warehouse: Warehouse, table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert rows into a dated table, in place of those with the same keys. The keys must include the date."""
-    warehouse.finish_publishing()
-    if not warehouse.has(table):
-        warehouse.write(table, rows)
-        warehouse.progress.complete.append(table.name)
-        warehouse.save_progress()
-        return
-    rows = checkpointed(rows)
-    periods = distinct_periods(rows, warehouse.period_of(table.dated_by))
-    if periods:
-        replaced = rows.selectExpr(*keys)
-        kept = lacking_keys(warehouse.read(table, periods), replaced, broadcast=fits_broadcast(replaced))
-        revision = Revision(warehouse)
-        revision.stage(table, kept.unionByName(rows), periods)
-        revision.publish()

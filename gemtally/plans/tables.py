@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.functions.sql import one_of, union_all
+from gemtally.functions.sql import union_all
 from gemtally.model import CHESTS, FIELDS_BY_COLUMN, KINDS, EventKind, Events
-from gemtally.operators.deliveries import latest_events, typed_deliveries
+from gemtally.operators.deliveries import latest_events, of_kinds, typed_deliveries
 from gemtally.plans.catalog import DROPS, PUBLISHED, SILVER_EVENTS, DerivedTable, EventTable, published_table
-from gemtally.plans.revision import read_published
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def select_events(wanted: Events, sources: Iterable[tuple[Events, DataFrame]]) -
         ]
         if len(held.kinds) == 1:
             return rows.selectExpr(f"'{held.kinds[0].name}' AS event_kind", *columns)
-        return rows.where(one_of("event_kind", (kind.name for kind in wanted.kinds))).selectExpr("event_kind", *columns)
+        return of_kinds(rows, wanted.kinds).selectExpr("event_kind", *columns)
 
     return union_all(part(held, rows) for held, rows in sources)
 
@@ -48,7 +48,8 @@ class Tables:
     """The raw, silver, gold and lookup tables behind one folder.
 
     The folder is a data folder or a warehouse. A table that the warehouse holds is read from there. Any other is
-    derived from its inputs, in the end from the raw tables, as part of the caller's query.
+    derived from its inputs, in the end from the raw tables, as part of the caller's query. Stored tables are read as
+    they were when this object was made, whatever is published meanwhile.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -56,7 +57,7 @@ class Tables:
         self.inputs = Inputs(spark, folder)
         self._warehouse = Warehouse(spark, folder)
         self._pinned: dict[DerivedTable, DataFrame] = {}
-        self._pinned_events: tuple[Events, DataFrame] | None = None
+        self._given_events: tuple[Events, DataFrame] | None = None
 
     def table(self, name: str) -> DataFrame:
         """A raw, silver or gold table by its name, which begins with its layer."""
@@ -86,7 +87,7 @@ class Tables:
         if isinstance(source, Events):
             return self._events(source)
         if self._warehouse.has(source):
-            return read_published(self._warehouse, source)
+            return self._warehouse.read(source)
         if isinstance(source, EventTable):
             return as_stored(source, self._events(source.events))
         if source in self._pinned:
@@ -99,19 +100,16 @@ class Tables:
             self._pinned[table] = checkpointed(self.read(table))
         return self.read(table)
 
-    def restrict_to(self, wanted: Events) -> DataFrame:
-        """Derive the tables that are not stored from these events alone, which are parsed just once."""
-        events = self._events(wanted) if self._has_events(wanted) else checkpointed(self._events(wanted))
-        self._pinned_events = (wanted, events)
-        return events
-
-    def _has_events(self, wanted: Events) -> bool:
-        return self._warehouse.has(*(SILVER_EVENTS[kind] for kind in wanted.kinds))
+    def over_events(self, held: Events, events: DataFrame) -> Tables:
+        """The same tables, except that those which are not stored are derived from these events alone."""
+        narrowed = copy(self)
+        narrowed._given_events = (held, events)
+        return narrowed
 
     def _events(self, wanted: Events) -> DataFrame:
-        if self._pinned_events:
-            return select_events(wanted, [self._pinned_events])
-        if self._has_events(wanted):
-            silver = [SILVER_EVENTS[kind] for kind in wanted.kinds]
+        if self._given_events:
+            return select_events(wanted, [self._given_events])
+        silver = [SILVER_EVENTS[kind] for kind in wanted.kinds]
+        if self._warehouse.has(*silver):
             return select_events(wanted, ((table.events, self.read(table)) for table in silver))
         return latest_events(self.inputs.raw(wanted.kinds), wanted)

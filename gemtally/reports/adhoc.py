@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
+from gemtally.plans.catalog import FULL_PLAN, PLAYER_DAYS
 from gemtally.plans.tables import TABLE_NAMES, Tables
 
 _VIEWS_LOCK = Lock()
@@ -52,6 +53,10 @@ def register_views(tables: Tables) -> None:
 
 def run_sql(tables: Tables, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a statement over the tables. Its ``:name`` markers are bound to ``parameters`` as values, never as text."""
+    # Profiles, revenue, retention and lifetime value all start from the players' days, which are then derived once.
+    readers = [table for table in FULL_PLAN.derived if PLAYER_DAYS in table.lineage and table.name in statement.lower()]
+    if len(readers) > 1:
+        tables.pin(PLAYER_DAYS)
     # A statement is tied to its tables as soon as it is analysed; until then no other thread may swap the views.
     with _VIEWS_LOCK:
         register_views(tables)

@@ -48,11 +48,12 @@ def raw_row_counts(raw: DataFrame) -> DataFrame:
     return rows_per_kind(raw).selectExpr(f"CASE event_kind {labels} END AS table_label", "row_count")
 
 
-def layer_row_counts(raw: DataFrame, events: DataFrame, revenue: DataFrame) -> DataFrame:
+def layer_row_counts(raw: DataFrame, event_counts: DataFrame, revenue: DataFrame) -> DataFrame:
     """The number of rows of each raw table, each silver event table and the daily revenue table."""
+    layers = (("Bronze", RAW_PREFIX, rows_per_kind(raw)), ("Silver", "silver_", rows_per_kind(event_counts, "count")))
     per_kind = [
-        rows_per_kind(rows).selectExpr(f"'{layer}' AS layer", f"'{prefix}' || event_kind AS table_name", "row_count")
-        for layer, prefix, rows in (("Bronze", RAW_PREFIX, raw), ("Silver", "silver_", events))
+        counts.selectExpr(f"'{layer}' AS layer", f"'{prefix}' || event_kind AS table_name", "row_count")
+        for layer, prefix, counts in layers
     ]
     gold = revenue.selectExpr("'Gold' AS layer", "'gold_daily_revenue' AS table_name", "count(*) AS row_count")
     return union_all([*per_kind, gold])

@@ -11,11 +11,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.concurrency import run_together
-from gemtally.functions.sql import no_rows
+from gemtally.functions.sql import named, no_rows
+from gemtally.functions.times import EVENT_DATE
 from gemtally.model import KINDS, KINDS_BY_NAME, Events
 from gemtally.plans import catalog
 from gemtally.plans.tables import Tables
 from gemtally.reports import adhoc, dashboard, feed
+from gemtally.sources.scratch import checkpointed
 
 
 def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +28,12 @@ def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows each layer holds, from raw deliveries to daily metrics."""
     tables = Tables(spark, data_dir)
-    # Daily revenue has one row per date, so its row count depends on nothing but the event times.
-    events = tables.restrict_to(Events(KINDS, ("event_timestamp",)))
-    return dashboard.layer_row_counts(tables.inputs.raw(), events, tables.read(catalog.DAILY_REVENUE))
+    times = Events(KINDS, ("event_timestamp",))
+    midnight = named(event_timestamp=f"CAST({EVENT_DATE} AS TIMESTAMP_NTZ)")
+    per_day = checkpointed(tables.read(times).groupBy("event_kind", *midnight).count())
+    # Daily revenue has one row per date, so its row count depends on nothing but the dates that have events.
+    revenue = tables.over_events(times, per_day).read(catalog.DAILY_REVENUE)
+    return dashboard.layer_row_counts(tables.inputs.raw(), per_day, revenue)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -42,6 +43,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+class OwnFolders:
+    """New folders with unique names. Only a folder that this object has made can be removed through it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: dict[str, str] = {}
+
+    def make(self, parent: str) -> str:
+        """Create an empty folder inside ``parent``, and return its name."""
+        name = uuid.uuid4().hex
+        make_folder(self._spark, f"{parent}/{name}")
+        self._made[name] = f"{parent}/{name}"
+        return name
+
+    def remove(self, name: str) -> None:
+        """Remove the folder of that name if this object made it; leave it otherwise."""
+        if path := self._made.pop(name, None):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside ``folder``."""
     file_system, location = _locate(spark, folder)
@@ -69,3 +91,24 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(json.dumps(note, indent=1).encode())
+
+
+class Ledger:
+    """A JSON object that one job keeps saving while any number of others read it.
+
+    Not every file system can replace a file in one step, so two are written in turn. If a save is cut short, or is
+    still going on, the one before it holds.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        even, odd = self._paths = (f"{path}-even.json", f"{path}-odd.json")
+        # Two saves in quick succession could each hide the file that is just being read, so one is read again.
+        notes = filter(None, (read_note(spark, each) for each in (even, odd, even)))
+        self.content = max(notes, key=lambda note: note["saves"], default={"saves": 0})
+        self._saves = self.content.pop("saves")
+
+    def save(self, content: dict) -> None:
+        """Make this the content."""
+        write_note(self._spark, self._paths[(self._saves + 1) % 2], content | {"saves": self._saves + 1})
+        self.content, self._saves = content, self._saves + 1

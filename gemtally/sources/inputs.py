@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.functions.sql import union_all
 from gemtally.model import KINDS, EventKind
-from gemtally.sources import files, landing
+from gemtally.sources import files
+from gemtally.sources.landing import LandingZone
 from gemtally.sources.schemas import SCHEMAS
 
 MAX_LOOKUP_BYTES = 8 * 2**20
@@ -31,7 +32,8 @@ class Inputs:
             warehouses.append(folder)
             folder = note["folder"]
         self.data_dir = folder
-        self.landing_roots = [root for root in dict.fromkeys([*warehouses, folder]) if landing.exists(spark, root)]
+        roots = dict.fromkeys([*warehouses, folder])
+        self.landing_roots = [root for root in roots if LandingZone(spark, root).exists]
 
     @classmethod
     def feeding(cls, spark: SparkSession, source: str, root: str) -> Inputs:
@@ -56,30 +58,29 @@ class Inputs:
         rules = self.read(name)
         return rules.hint("broadcast") if files.size(self.spark, self._path(name)) <= MAX_LOOKUP_BYTES else rules
 
+    def has(self, name: str) -> bool:
+        """Whether the data folder has a table."""
+        return files.exists(self.spark, self._path(name))
+
     def raw(self, kinds: Sequence[EventKind] = KINDS) -> DataFrame:
         """The rows of the raw tables of some kinds, labelled with ``event_kind``."""
-        return self._raw(kinds, self.read, lambda root, name: landing.read_raw(self.spark, root, name))
-
-    def raw_stream(self, kinds: Sequence[EventKind], options: Mapping[str, str]) -> DataFrame:
-        """The same rows as ``raw``, as a stream."""
-        return self._raw(
-            kinds,
-            lambda name: self.stream(name, options),
-            lambda root, name: landing.stream_raw(self.spark, root, name, options),
-        )
-
-    def _raw(
-        self, kinds: Sequence[EventKind], history: Callable[[str], DataFrame], landed: Callable[[str, str], DataFrame]
-    ) -> DataFrame:
+        zones = [LandingZone(self.spark, root) for root in self.landing_roots]
+
         def rows(name: str) -> DataFrame:
-            parts = [landed(root, name) for root in self.landing_roots]
-            # Where all events come through ingest, there need be no history.
-            if not parts or files.exists(self.spark, self._path(name)):
-                parts.append(history(name))
-            return union_all(parts)
+            history = [self.read(name)] if self._has_history(name) else []
+            return union_all([*(zone.read_raw(name) for zone in zones), *history])
 
         return labelled({kind: rows(kind.raw_table) for kind in kinds})
 
+    def history_stream(self, kinds: Sequence[EventKind], options: Mapping[str, str]) -> DataFrame | None:
+        """Those rows of ``raw`` that lie in the data folder, as a stream; None if it has none of these tables."""
+        streams = {kind: self.stream(kind.raw_table, options) for kind in kinds if self._has_history(kind.raw_table)}
+        return labelled(streams) if streams else None
+
+    def _has_history(self, name: str) -> bool:
+        """Where all events come through ingest, there need be none."""
+        return not self.landing_roots or self.has(name)
+
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

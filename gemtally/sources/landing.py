@@ -1,17 +1,19 @@
-"""The landing zone of a warehouse, ``ROOT/bronze``: four raw tables and the dead letters.
+"""The landing zone of a warehouse, ``ROOT/bronze``: four raw tables and the dead letters, only ever appended to.
 
-Each table is a plain Parquet folder, ``table_name=NAME``, to which every ingest batch adds a folder of its own.
-A batch that is replayed after a crash writes that same folder again, so no message lands twice and the rows of
-other batches are never touched.
+Every batch is a new Parquet folder, ``RUN/batch=N/table_name=NAME``, where ``RUN`` is unique to the job that writes it.
+A batch counts once a small note says so. Readers work out the folders from that note and list no history; what a crash
+leaves half written is never named in it; and no batch can replace another, whatever happens to a stream's checkpoint.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gemtally.functions.sql import no_rows
 from gemtally.model import KINDS, RAW_PREFIX, TOPIC_PREFIX
 from gemtally.sources import files
 from gemtally.sources.schemas import RAW_SCHEMA, SCHEMAS
@@ -20,10 +22,11 @@ from gemtally.sources.topics import KEY_TEXT
 log = logging.getLogger(__name__)
 
 DEAD_LETTERS = "dead_letters"
+# The dead letters that have been landed after all.
+RECOVERED = "recovered"
+POSITION = ["topic", "kafka_partition", "kafka_offset"]
 
-# The batch under which dead letters land when they are decoded after all.
-REPLAY_BATCH = -1
-
+_TABLES = (*(kind.raw_table for kind in KINDS), DEAD_LETTERS, RECOVERED)
 _DEAD_LETTER_TYPE = f"STRUCT<{SCHEMAS['topic_records']}, reason STRING, error_detail STRING>"
 _DEAD_LETTER = (
     "struct(record_key, record_value, topic, kafka_partition, kafka_offset, record_time, reason, error_detail)"
@@ -34,22 +37,6 @@ _METADATA = (
 )
 
 
-def table_path(root: str, table_name: str) -> str:
-    """The folder of a raw table or of the dead letters."""
-    return f"{root}/bronze/table_name={table_name}"
-
-
-def create_tables(spark: SparkSession, root: str) -> None:
-    """Create those of the five tables that are absent."""
-    for name in (*(kind.raw_table for kind in KINDS), DEAD_LETTERS):
-        files.make_folder(spark, table_path(root, name))
-
-
-def exists(spark: SparkSession, root: str) -> bool:
-    """Whether the five tables have been created."""
-    return files.exists(spark, table_path(root, DEAD_LETTERS))
-
-
 def routed(decoded: DataFrame) -> DataFrame:
     """Each decoded message as a raw row of its topic's table, or as a dead letter."""
     raw_table = f"concat('{RAW_PREFIX}', substring(topic, {len(TOPIC_PREFIX) + 1}))"
@@ -62,27 +49,104 @@ def routed(decoded: DataFrame) -> DataFrame:
     )
 
 
-def append_batch(decoded: DataFrame, root: str, batch_id: int) -> None:
-    """Add one batch of decoded messages to the five tables, in one pass."""
-    rows = routed(decoded).selectExpr("*", f"{batch_id}L AS batch_id")
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{root}/bronze", "overwrite", partitionBy=["table_name", "batch_id"])
-    log.info("Landed batch %d in %s/bronze", batch_id, root)
-
-
-def read_raw(spark: SparkSession, root: str, table_name: str) -> DataFrame:
-    """One of the landed raw tables."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(root, table_name), recursiveFileLookup=True)
-
-
-def stream_raw(spark: SparkSession, root: str, table_name: str, options: Mapping[str, str]) -> DataFrame:
-    """One of the landed raw tables, as a stream."""
-    # A replayed batch swaps its files for new ones with the same rows, and the stream reads those instead.
-    reader = spark.readStream.schema(RAW_SCHEMA).options(recursiveFileLookup=True, ignoreMissingFiles=True, **options)
-    return reader.parquet(table_path(root, table_name))
-
-
-def dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    """The messages that could not be decoded, as they were on the topic, with ``reason`` and ``error_detail``."""
-    stored = spark.read.schema(f"dead_letter {_DEAD_LETTER_TYPE}").parquet(table_path(root, DEAD_LETTERS))
-    return stored.selectExpr("dead_letter.*")
+def recovered(decoded: DataFrame) -> DataFrame:
+    """Dead letters that have been decoded after all, as raw rows and as the marks that take them off the list."""
+    marks = decoded.selectExpr(f"'{RECOVERED}' AS table_name", f"{_DEAD_LETTER} AS dead_letter")
+    return routed(decoded).unionByName(marks, allowMissingColumns=True)
+
+
+class LandingZone:
+    """The landed tables as they were when this object was made, and what it has appended since.
+
+    One job at a time appends. Another may compact meanwhile, and any number may read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self.folder = f"{root}/bronze"
+        self._batches = files.Ledger(spark, f"{self.folder}/batches")
+        self._run = uuid.uuid4().hex
+
+    @cached_property
+    def compactions(self) -> files.Ledger:
+        """For each compacted table, the ``folders`` that hold the rows of its first so many ``batches``."""
+        return files.Ledger(self.spark, f"{self.folder}/compactions")
+
+    @property
+    def exists(self) -> bool:
+        """Whether the tables have been created."""
+        return bool(self._batches.content)
+
+    @property
+    def batch_count(self) -> int:
+        """How many batches have landed."""
+        return sum(count for _, count in self._batches.content.get("runs", ()))
+
+    def create(self) -> LandingZone:
+        """Create the tables if they are absent."""
+        if not self.exists:
+            self._batches.save({"runs": [], "streams": {}})
+        return self
+
+    def append(self, rows: DataFrame, stream: str | None = None, batch_id: int = 0) -> None:
+        """Add ``routed`` rows as one batch. Nothing is added if they are a batch that ``stream`` has landed already."""
+        if stream is None or batch_id > self._batches.content["streams"].get(stream, -1):
+            self.append_batches(rows.selectExpr("*", "0 AS batch"), 1, {stream: batch_id} if stream else {})
+
+    def append_batches(self, rows: DataFrame, count: int, streams: dict[str, int] | None = None) -> None:
+        """Add ``count`` batches in one pass. The column ``batch`` numbers them from 0."""
+        note = self._batches.content
+        runs = dict(note["runs"])
+        # If this write fails, a later one must not find its remains.
+        run, self._run = self._run, uuid.uuid4().hex
+        first = runs.get(run, 0)
+        numbered = rows.withColumn("batch", rows["batch"] + first)
+        numbered.write.parquet(f"{self.folder}/{run}", "append", partitionBy=["batch", "table_name"])
+        for batch in range(first, first + count):
+            for table_name in _TABLES:
+                files.make_folder(self.spark, f"{self.folder}/{run}/batch={batch}/table_name={table_name}")
+        runs[run] = first + count
+        self._batches.save({"runs": list(runs.items()), "streams": note["streams"] | (streams or {})})
+        self._run = run
+        log.info("%s now has %d batches", self.folder, self.batch_count)
+
+    def batch_folders(self, table_name: str, start: int = 0, stop: int | None = None) -> list[str]:
+        """The folders, inside ``folder``, that a table has in a range of batches."""
+        folders, earlier = [], 0
+        for run, count in self._batches.content["runs"]:
+            batches = range(max(start - earlier, 0), count if stop is None else min(count, stop - earlier))
+            folders += [f"{run}/batch={batch}/table_name={table_name}" for batch in batches]
+            earlier += count
+        return folders
+
+    def current_folders(self, table_name: str) -> tuple[list[str], list[str]]:
+        """The folders that hold each row of a table once: the compacted ones, and those of the batches since."""
+        compacted = self.compactions.content.get(table_name, {"batches": 0, "folders": []})
+        return compacted["folders"], self.batch_folders(table_name, compacted["batches"])
+
+    def read_raw(self, table_name: str) -> DataFrame:
+        """One of the landed raw tables."""
+        compacted, later = self.current_folders(table_name)
+        return self.scan([*compacted, *later])
+
+    def read_batches(self, table_name: str, start: int, stop: int) -> DataFrame:
+        """The rows that a range of batches added to a raw table, from the compacted files where those serve."""
+        compacted = self.compactions.content.get(table_name)
+        if start == 0 and compacted and compacted["batches"] <= stop:
+            return self.scan([*compacted["folders"], *self.batch_folders(table_name, compacted["batches"], stop)])
+        return self.scan(self.batch_folders(table_name, start, stop))
+
+    def dead_letters(self) -> DataFrame:
+        """The messages that are set aside, as they were on the topic, with ``reason`` and ``error_detail``."""
+
+        def letters(table_name: str) -> DataFrame:
+            rows = self.scan(self.batch_folders(table_name), f"dead_letter {_DEAD_LETTER_TYPE}")
+            return rows.selectExpr("dead_letter.*")
+
+        waiting = letters(DEAD_LETTERS)
+        return waiting.join(letters(RECOVERED), POSITION, "left_anti").select(*waiting.columns)
+
+    def scan(self, folders: list[str], schema: str = RAW_SCHEMA) -> DataFrame:
+        """The rows in some folders inside ``folder``."""
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)

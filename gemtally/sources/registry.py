@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gemtally.model import KINDS, Field, FieldType
 from gemtally.sources.schemas import SCHEMAS
 
-# A registry holds a few schemas per topic. This bound keeps a wrong table from being loaded in its place.
-MAX_SCHEMAS = 10_000
-
 # An Avro schema in which every node is a dict with a "type", and names are replaced by what they stand for.
 Schema = dict[str, Any]
 
@@ -40,20 +37,17 @@ class SchemaVersion:
 
 @dataclass(frozen=True)
 class Registry:
-    """The registry as it was when it was loaded."""
+    """Some schemas of the registry, as they were when they were loaded."""
 
     versions: tuple[SchemaVersion, ...]
 
     @classmethod
     def load(cls, table: DataFrame) -> Registry:
-        """Read a table with ``schema_id``, ``subject``, ``schema_version`` and ``schema_text``."""
-        rows = table.take(MAX_SCHEMAS + 1)
-        if len(rows) > MAX_SCHEMAS:
-            raise ValueError(f"The schema registry has more than {MAX_SCHEMAS} rows.")
+        """Read the rows that a job needs: ``schema_id``, ``subject``, ``schema_version`` and ``schema_text``."""
         return cls(
             tuple(
                 SchemaVersion(row.schema_id, row.subject, row.schema_version, parse_schema(row.schema_text))
-                for row in rows
+                for row in table.collect()
             )
         )
 

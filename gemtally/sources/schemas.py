@@ -11,6 +11,10 @@ SCHEMAS = {
         "record_time TIMESTAMP_LTZ"
     ),
     "schema_versions": "schema_id BIGINT, subject STRING, schema_version INT, schema_text STRING",
+    "refresh_log": (
+        "table_name STRING, refreshed_at TIMESTAMP_LTZ, succeeded BOOLEAN, topic STRING, kafka_partition INT, "
+        "last_offset BIGINT"
+    ),
     "card_catalog": "card_id STRING, card_rarity STRING, arena_unlock INT",
     "upgrade_costs": "card_rarity STRING, previous_level INT, gold_cost INT, cards_consumed INT",
     "chest_rules": "chest_type STRING, gold_min INT, gold_max INT, drop_count INT",

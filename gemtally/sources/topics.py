@@ -20,6 +20,9 @@ TOPICS = tuple(kind.topic for kind in KINDS)
 
 _OFFSETS_PER_RUN = 1_000
 
+_IS_FRAMED = "length(record_value) >= 5 AND substring(record_value, 1, 1) = X'00'"
+_SCHEMA_ID = f"IF({_IS_FRAMED}, CAST(conv(hex(substring(record_value, 2, 4)), 16, 10) AS BIGINT), NULL) AS schema_id"
+
 # A key is a framed Avro string. This drops the frame and the length, and leaves any other key as it is.
 KEY_TEXT = (
     "try_validate_utf8(CAST(unhex(regexp_replace(hex(record_key), '^00.{8}([89A-F].){0,4}[0-7].', '')) AS STRING))"
@@ -45,8 +48,21 @@ def _as_topic_records(messages: DataFrame) -> DataFrame:
 
 def stream_kafka(spark: SparkSession, servers: str, options: Mapping[str, str]) -> DataFrame:
     """The four event topics from their beginning. This needs the ``spark-sql-kafka`` package."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(TOPICS), "startingOffsets": "earliest"}
-    return _as_topic_records(spark.readStream.format("kafka").options(**settings, **options).load())
+    return _as_topic_records(spark.readStream.format("kafka").options(**_subscription(servers), **options).load())
+
+
+def read_kafka(spark: SparkSession, servers: str) -> DataFrame:
+    """The messages that the four event topics hold just now. This needs the ``spark-sql-kafka`` package."""
+    return _as_topic_records(spark.read.format("kafka").options(**_subscription(servers)).load())
+
+
+def _subscription(servers: str) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": servers, "subscribe": ",".join(TOPICS), "startingOffsets": "earliest"}
+
+
+def writer_schemas(records: DataFrame, schema_versions: DataFrame) -> Registry:
+    """The schemas that some topic records name. However large the registry is, only those are loaded."""
+    return Registry.load(schema_versions.join(records.selectExpr(_SCHEMA_ID).distinct(), "schema_id", "left_semi"))
 
 
 def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:
@@ -60,8 +76,6 @@ def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:
     def decode(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
         return decode_records(schemas, schema_ids, bodies)
 
-    is_framed = "length(record_value) >= 5 AND substring(record_value, 1, 1) = X'00'"
-    schema_id = f"IF({is_framed}, CAST(conv(hex(substring(record_value, 2, 4)), 16, 10) AS BIGINT), NULL)"
     failure = """
         CASE
           WHEN schema_id IS NULL THEN array('bad_frame', 'the value does not start with a zero byte and a schema id')
@@ -73,7 +87,7 @@ def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:
     body = decode.asNondeterministic()("schema_id", F.expr("substring(record_value, 6)"))
     return (
         _spread(records)
-        .selectExpr("*", f"{schema_id} AS schema_id")
+        .selectExpr("*", _SCHEMA_ID)
         .withColumn("body", body)
         .selectExpr("*", computed_once(failure=failure))
         .selectExpr(

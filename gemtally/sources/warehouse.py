@@ -1,22 +1,24 @@
-"""Derived tables as plain Parquet folders, ``ROOT/LAYER/NAME``, written by one job at a time.
+"""Derived tables as Parquet folders below ``ROOT/LAYER/NAME``, written by one job at a time and read by any number.
 
-Tables that grow with the events are partitioned by period of event time, so that a change rewrites only the periods
-it touches. Parquet has no transactions, so a change is first written beside the tables and noted in a small progress
-file, and only then copied over them. A copy that is interrupted is finished by the next writer.
+No file is ever changed. Every write goes to a new folder, and a small progress note says which folders make up each
+table, so saving that note publishes a change whole, and a reader keeps the version that it opened. Tables that grow
+with the events take small changes as patches, which hold the new rows and the keys of the rows that they withdraw.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+import time
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gemtally.concurrency import run_together
 from gemtally.functions.sql import no_rows
 from gemtally.functions.times import date_of, monday_of
+from gemtally.operators.joins import same_keys
 from gemtally.sources import files
 from gemtally.sources.scratch import output_folder
 
@@ -26,8 +28,14 @@ log = logging.getLogger(__name__)
 PERIOD_SETTING = "spark.gemtally.partitionPeriod"
 _PERIOD_STARTS = {"day": date_of, "week": monday_of}
 
-# Written in turn, because not every file system can replace a file in one step.
-_PROGRESS_FILES = ("progress-even.json", "progress-odd.json")
+# The session setting for how long replaced versions stay readable.
+KEEP_SETTING = "spark.gemtally.keepReplacedSeconds"
+_KEEP_SECONDS = 3600
+
+# Readers broadcast the withdrawn keys of a table while their files are no larger than this.
+MAX_WITHDRAWN_BYTES = 16 * 2**20
+
+_WHOLE = "whole"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -41,6 +49,8 @@ class StoredTable:
     partitioned: bool = False
     # Whether the rows come grouped by period already, so that writing them needs no shuffle.
     comes_grouped: bool = False
+    # The columns by which a patch withdraws rows.
+    keys: tuple[str, ...] = ()
 
     @property
     def layer(self) -> str:
@@ -48,22 +58,48 @@ class StoredTable:
         return self.name.partition("_")[0]
 
 
-@dataclass
+@dataclass(frozen=True)
+class Version:
+    """The folders of one version of a table: that of each period (or of the whole), and the patches in order."""
+
+    parts: dict[str, str] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
+    patched_periods: list[str] = field(default_factory=list)
+    withdrawn_bytes: int = 0
+
+    @property
+    def folders(self) -> set[str]:
+        """The names of all of them."""
+        return {*self.parts.values(), *self.patches}
+
+
+@dataclass(frozen=True)
+class Coverage:
+    """When a table was last refreshed, and the last raw offset that it then covered, by kind and partition."""
+
+    refreshed_ms: int
+    offsets: dict[str, dict[str, int]]
+
+
+@dataclass(frozen=True)
 class Progress:
     """What a warehouse remembers between runs."""
 
     period: str
-    saves: int = 0
     # Where it keeps its events: 'silver', or the name of a narrower table.
     events_in: str | None = None
-    # The tables that are fully written, and those that were until an unfinished rebuild began.
-    complete: list[str] = field(default_factory=list)
-    half_rebuilt: list[str] = field(default_factory=list)
+    versions: dict[str, Version] = field(default_factory=dict)
+    coverage: dict[str, Coverage] = field(default_factory=dict)
     # The derived tables that match the stored events, except in the stale periods of each kind of event.
     in_step: list[str] = field(default_factory=list)
     stale_periods: dict[str, list[str]] = field(default_factory=dict)
-    # Staged changes that have yet to be copied over their tables.
-    unpublished: list[dict] = field(default_factory=list)
+
+    @classmethod
+    def from_note(cls, note: dict) -> Progress:
+        """The progress that ``asdict`` made a note of."""
+        versions = {name: Version(**each) for name, each in note["versions"].items()}
+        coverage = {name: Coverage(**each) for name, each in note["coverage"].items()}
+        return cls(**note | {"versions": versions, "coverage": coverage})
 
 
 class Warehouse:
@@ -72,24 +108,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = output_folder(spark, root)
-        notes = [files.read_note(spark, f"{self.root}/{name}") for name in _PROGRESS_FILES]
-        saved = [Progress(**note) for note in notes if note]
-        fresh = Progress(period=spark.conf.get(PERIOD_SETTING, "week"))
-        self.progress = max(saved, key=lambda progress: progress.saves, default=fresh)
+        self._ledger = files.Ledger(spark, f"{self.root}/progress")
+        note = self._ledger.content
+        self.progress = Progress.from_note(note) if note else Progress(spark.conf.get(PERIOD_SETTING, "week"))
         if self.progress.period not in _PERIOD_STARTS:
             raise ValueError(f"{PERIOD_SETTING} must be {' or '.join(_PERIOD_STARTS)}.")
-        # Threads may write and stage different tables side by side, but hold this to change ``progress`` or publish.
+        # Threads may write different tables side by side, but hold this from reading ``progress`` to publishing.
         self.lock = RLock()
-
-    def save_progress(self) -> None:
-        """Store ``progress``. If this is cut short, the previous save still holds."""
-        note = asdict(self.progress) | {"saves": self.progress.saves + 1}
-        files.write_note(self.spark, f"{self.root}/{_PROGRESS_FILES[note['saves'] % 2]}", note)
-        self.progress.saves += 1
-
-    def path(self, table: StoredTable, staged: bool = False) -> str:
-        """The folder of a table, or of its staged rows."""
-        return f"{self.root}/{'staging' if staged else table.layer}/{table.name}"
+        self._own_folders = files.OwnFolders(spark)
+        self._replaced_at: dict[str, float] = {}
 
     def period_of(self, time: str) -> str:
         """The partition of a time or date: the first date of its period.
@@ -105,62 +132,120 @@ class Warehouse:
         return rows.selectExpr("*", f"{self.period_of(time)} AS period").hint("rebalance", "period").drop("period")
 
     def has(self, *tables: StoredTable) -> bool:
-        """Whether these tables are fully written."""
-        return all(table.name in self.progress.complete for table in tables)
+        """Whether these tables are published."""
+        return all(table.name in self.progress.versions for table in tables)
 
-    def read(self, table: StoredTable, periods: Collection[str] | None = None, staged: bool = False) -> DataFrame:
+    def read(
+        self, table: StoredTable, periods: Collection[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
         """A table's rows: all of them, or those of some periods, named by their first dates in ISO format."""
-        return self._scan(table, staged, None if periods is None else _in_periods(periods))
-
-    def read_except(self, table: StoredTable, periods: Collection[str]) -> DataFrame:
-        """A table's rows outside some periods."""
-        return self._scan(table, False, f"NOT {_in_periods(periods)}")
-
-    def write(self, table: StoredTable, rows: DataFrame, staged: bool = False) -> None:
-        """Replace all rows of a table, or all of its staged rows."""
+        version = version or self.progress.versions[table.name]
         if table.partitioned:
-            grouped = rows if table.comes_grouped else self.grouped_by_period(rows, table.dated_by)
-            rows = grouped.selectExpr("*", f"{self.period_of(table.dated_by)} AS period")
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table, staged), "overwrite", partitionBy="period" if table.partitioned else None)
-        log.info("Wrote %s", self.path(table, staged))
-
-    def publish(self, changes: dict[StoredTable, list[str] | None]) -> None:
-        """Save ``progress`` and put staged rows in place of the given periods of each table (None: all its rows)."""
-        self.progress.unpublished += [
-            {"name": table.name, "schema": table.schema, "periods": periods} for table, periods in changes.items()
-        ]
-        self.save_progress()
-        self.finish_publishing()
-
-    def finish_publishing(self) -> None:
-        """Copy staged changes over their tables. Every writer calls this first; repeating it does no harm."""
-        if self.progress.unpublished:
-            run_together(self.spark, lambda change: self._copy_staged(**change), self.progress.unpublished)
-            self.progress.unpublished = []
-            self.save_progress()
-
-    def _scan(self, table: StoredTable, staged: bool, period_filter: str | None) -> DataFrame:
-        schema = f"{table.schema}, period DATE" if table.partitioned else table.schema
-        rows = self.spark.read.schema(schema).parquet(self.path(table, staged))
-        if period_filter and not table.partitioned:
-            rows = rows.selectExpr("*", f"{self.period_of(table.dated_by)} AS period")
-        return (rows.where(period_filter) if period_filter else rows).drop("period")
-
-    def _copy_staged(self, name: str, schema: str, periods: list[str] | None) -> None:
-        table = StoredTable(name=name, schema=schema)
-        if periods is None:
-            self.write(table, self.read(table, staged=True))
-            return
-        source, target = self.path(table, staged=True), self.path(table)
-        rows = self.spark.read.schema(f"{schema}, period DATE").parquet(source)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitionBy="period")
-        # A dynamic overwrite skips the periods that have lost all their rows.
-        for emptied in {f"period={period}" for period in periods}.difference(files.child_names(self.spark, source)):
-            no_rows(self.spark, schema).write.parquet(f"{target}/{emptied}", "overwrite")
-        log.info("Replaced the periods %s of %s", ", ".join(periods), target)
-
-
-def _in_periods(periods: Collection[str]) -> str:
-    starts = ", ".join(f"DATE '{period}'" for period in sorted(periods))
-    return f"period IN ({starts})" if periods else "false"
+            wanted = version.parts.keys() & (version.parts if periods is None else periods)
+            rows = self._scan(table, [f"{version.parts[period]}/period={period}" for period in sorted(wanted)])
+        else:
+            rows = self._within(self._scan(table, version.parts.values()), table, periods)
+        if not version.patches:
+            return rows
+
+        def patched(side: str) -> DataFrame:
+            return self._within(self._scan(table, [f"{name}/{side}" for name in version.patches], True), table, periods)
+
+        rows = rows.selectExpr("*", "0 AS patch").unionByName(patched("withdrawn=false"))
+        if version.withdrawn_bytes:
+            withdrawn = patched("withdrawn=true").select(*table.keys, "patch").alias("withdrawn")
+            if version.withdrawn_bytes <= MAX_WITHDRAWN_BYTES:
+                withdrawn = F.broadcast(withdrawn)
+            later = same_keys(table.keys, "stored", "withdrawn") & F.expr("withdrawn.patch > stored.patch")
+            rows = rows.alias("stored").join(withdrawn, later, "left_anti")
+        return rows.drop("patch")
+
+    def write(self, table: StoredTable, rows: DataFrame) -> Version:
+        """Write rows to a new folder. They are the table once the result is published."""
+        name, folder = self._new_folder(table)
+        if not table.partitioned:
+            rows.write.parquet(folder, "append")
+            return Version({_WHOLE: name})
+        grouped = rows if table.comes_grouped else self.grouped_by_period(rows, table.dated_by)
+        dated = grouped.selectExpr("*", f"{self.period_of(table.dated_by)} AS period")
+        dated.write.parquet(folder, "append", partitionBy="period")
+        children = [child.partition("period=") for child in files.child_names(self.spark, folder)]
+        parts = {period: name for _, is_period, period in children if is_period}
+        if not parts:
+            self.discard(name)
+        return Version(parts)
+
+    def write_patch(
+        self, table: StoredTable, added: DataFrame, withdrawn: DataFrame, periods: Collection[str]
+    ) -> Version:
+        """The published table without the rows that have the keys of ``withdrawn``, and with ``added``.
+
+        In a dated table, ``withdrawn`` also has the dates of those rows, and all lie in ``periods``.
+        """
+        before = self.progress.versions[table.name]
+        name, folder = self._new_folder(table)
+        both = added.selectExpr("*", "false AS withdrawn").unionByName(
+            withdrawn.selectExpr("*", "true AS withdrawn"), allowMissingColumns=True
+        )
+        numbered = both.selectExpr("*", f"{len(before.patches) + 1} AS patch").hint("rebalance")
+        numbered.write.parquet(folder, "append", partitionBy="withdrawn")
+        for side in ("false", "true"):
+            files.make_folder(self.spark, f"{folder}/withdrawn={side}")
+        return replace(
+            before,
+            patches=[*before.patches, name],
+            patched_periods=sorted({*before.patched_periods, *periods}),
+            withdrawn_bytes=before.withdrawn_bytes + files.size(self.spark, f"{folder}/withdrawn=true"),
+        )
+
+    def publish(self, progress: Progress) -> None:
+        """Make ``progress`` the state that new readers see. If this is cut short, the previous one still holds.
+
+        Folders that this object wrote, and that have been out of use for the keeping time, are removed. Those of
+        earlier runs are never touched; ``unused_folders`` lists them.
+        """
+        with self.lock:
+            self._ledger.save(asdict(progress))
+            now = time.monotonic()
+            self._replaced_at |= dict.fromkeys(_in_use(self.progress.versions) - _in_use(progress.versions), now)
+            self.progress = progress
+            keep_seconds = float(self.spark.conf.get(KEEP_SETTING, str(_KEEP_SECONDS)))
+            for name in [name for name, since in self._replaced_at.items() if now - since >= keep_seconds]:
+                self._own_folders.remove(name)
+                del self._replaced_at[name]
+
+    def discard(self, name: str) -> None:
+        """Remove a folder that this object wrote and that will not be published."""
+        self._own_folders.remove(name)
+
+    def unused_folders(self, table: StoredTable) -> list[str]:
+        """The folders of a table that its published version does not use: replaced, abandoned or being written."""
+        path = self._path(table)
+        names = files.child_names(self.spark, path) if files.exists(self.spark, path) else []
+        return [f"{path}/{name}" for name in sorted(set(names) - _in_use(self.progress.versions))]
+
+    def _path(self, table: StoredTable) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
+
+    def _new_folder(self, table: StoredTable) -> tuple[str, str]:
+        name = self._own_folders.make(self._path(table))
+        log.info("Writing %s/%s", self._path(table), name)
+        return name, f"{self._path(table)}/{name}"
+
+    def _scan(self, table: StoredTable, folders: Collection[str], of_patches: bool = False) -> DataFrame:
+        schema = f"{table.schema}, patch INT" if of_patches else table.schema
+        paths = [f"{self._path(table)}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _within(self, rows: DataFrame, table: StoredTable, periods: Collection[str] | None) -> DataFrame:
+        return rows if periods is None else rows.where(in_periods(self.period_of(table.dated_by), periods))
+
+
+def in_periods(period: str, periods: Collection[str]) -> str:
+    """Whether a period is one of those named by their first dates."""
+    starts = ", ".join(f"DATE '{start}'" for start in sorted(periods))
+    return f"({period} IN ({starts}))" if periods else "false"
+
+
+def _in_use(versions: Mapping[str, Version]) -> set[str]:
+    return {name for version in versions.values() for name in version.folders}

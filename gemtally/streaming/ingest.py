@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gemtally.functions.times import to_epoch_ms
@@ -10,9 +12,9 @@ from gemtally.model import KINDS, LINEAGE, RAW_PREFIX
 from gemtally.operators.deliveries import read_json
 from gemtally.sources import landing
 from gemtally.sources.inputs import Inputs, labelled
-from gemtally.sources.registry import Registry
+from gemtally.sources.landing import LandingZone
 from gemtally.sources.scratch import checkpointed
-from gemtally.sources.topics import decode_messages, stream_kafka, subscribed
+from gemtally.sources.topics import decode_messages, stream_kafka, subscribed, writer_schemas
 from gemtally.streaming.schedule import Schedule, start
 
 
@@ -23,37 +25,42 @@ def topic_stream(inputs: Inputs, schedule: Schedule, kafka_servers: str | None =
     return subscribed(inputs.stream("topic_records", schedule.file_options))
 
 
-def start_ingest(inputs: Inputs, root: str, schedule: Schedule, kafka_servers: str | None = None) -> StreamingQuery:
-    """Decode the topics into the landing zone under ``root``; each message lands or is set aside exactly once.
+def start_ingest(
+    messages: DataFrame, schema_versions: Callable[[], DataFrame], root: str, schedule: Schedule
+) -> StreamingQuery:
+    """Decode a stream of messages into the landing zone under ``root``; each lands or is set aside exactly once.
 
-    The schema registry is read anew for every batch, so a new schema version needs no restart.
+    The schema registry is asked anew for every batch, so a new schema version needs no restart.
     """
+    spark = messages.sparkSession
+    zone = LandingZone(spark, root).create()
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        registry = Registry.load(inputs.read("schema_versions"))
-        landing.append_batch(decode_messages(batch, registry), root, batch_id)
+        # This id lasts as long as the checkpoint does, and batch ids start again at 0 with a new one.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        zone.append(landing.routed(decode_messages(batch, writer_schemas(batch, schema_versions()))), stream, batch_id)
 
-    landing.create_tables(inputs.spark, root)
-    return start(topic_stream(inputs, schedule, kafka_servers), land, schedule, root, "ingest")
+    return start(messages, land, schedule, root, "ingest")
 
 
-def replay(spark: SparkSession, root: str, registry: Registry) -> DataFrame:
+def replay(zone: LandingZone, schema_versions: DataFrame) -> DataFrame:
     """Land the dead letters that the registry can decode by now, and say of each whether it was recovered.
 
-    The dead letters stay as a record. Every replay lands all that are decodable in the same batch folder, so
-    repeating it adds no copies.
+    One batch both lands a message and takes it off the list of dead letters, so it is never in both places or in
+    neither. A replay that recovers nothing writes nothing.
     """
-    letters = landing.dead_letters(spark, root).withColumnRenamed("reason", "first_reason").drop("error_detail")
-    retried = checkpointed(decode_messages(letters, registry))
-    landing.append_batch(retried.where("reason IS NULL"), root, landing.REPLAY_BATCH)
-    return retried.selectExpr(
-        "topic", "kafka_partition", "kafka_offset", "first_reason", "reason IS NULL AS recovered", "reason"
-    )
+    letters = zone.dead_letters().withColumnRenamed("reason", "first_reason").drop("error_detail")
+    letters = checkpointed(letters.dropDuplicates(landing.POSITION))
+    retried = checkpointed(decode_messages(letters, writer_schemas(letters, schema_versions)))
+    decoded = retried.where("reason IS NULL")
+    if not decoded.isEmpty():
+        zone.append(landing.recovered(decoded))
+    return retried.selectExpr(*landing.POSITION, "first_reason", "reason IS NULL AS recovered", "reason")
 
 
-def landed_messages(spark: SparkSession, root: str) -> DataFrame:
+def landed_messages(zone: LandingZone) -> DataFrame:
     """Each landed row's position, send time, event id, event time, player and number of non-null fields."""
-    raw = labelled({kind: landing.read_raw(spark, root, kind.raw_table) for kind in KINDS})
+    raw = labelled({kind: zone.read_raw(kind.raw_table) for kind in KINDS})
     payloads = read_json(raw, {"record_metadata": LINEAGE}, ["event_kind", "record_content"]).selectExpr(
         "*", "from_json(record_content, 'MAP<STRING, STRING>') AS payload"
     )

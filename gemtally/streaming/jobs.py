@@ -7,9 +7,12 @@ stored result; with a continuous ``schedule`` it goes on until its query is stop
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from gemtally.functions.sql import union_all
+from gemtally.functions.sql import one_of, union_all
 from gemtally.model import KINDS, LINEAGE_COLUMNS, PURCHASES, Events
 from gemtally.operators.deliveries import typed_deliveries
 from gemtally.plans import catalog
@@ -17,22 +20,30 @@ from gemtally.plans.catalog import DerivedTable
 from gemtally.plans.rebuild import control_totals, stored_events
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
-from gemtally.sources import landing
+from gemtally.sources import compaction
 from gemtally.sources.inputs import Inputs
+from gemtally.sources.landing import LandingZone
 from gemtally.sources.registry import Registry
 from gemtally.sources.scratch import output_folder
-from gemtally.sources.topics import subscribed
+from gemtally.sources.topics import TOPICS, subscribed, writer_schemas
 from gemtally.sources.warehouse import Warehouse
 from gemtally.streaming import messages, monitors
+from gemtally.streaming.arrivals import follow_raw
 from gemtally.streaming.ingest import landed_messages, replay, start_ingest, topic_stream
 from gemtally.streaming.refresh import keep_fresh
-from gemtally.streaming.schedule import GOLD_SCHEDULE, INGEST_SCHEDULE, SILVER_SCHEDULE, Schedule
+from gemtally.streaming.schedule import GOLD_SCHEDULE, INGEST_SCHEDULE, SILVER_SCHEDULE, Schedule, running, wait_for
+
 
+def _start_ingest(inputs: Inputs, root: str, schedule: Schedule, servers: str | None) -> StreamingQuery:
+    return start_ingest(topic_stream(inputs, schedule, servers), lambda: inputs.read("schema_versions"), root, schedule)
 
-def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, servers: str | None) -> str:
+
+def _ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, servers: str | None
+) -> LandingZone:
     root = output_folder(spark, output_dir)
-    start_ingest(Inputs.feeding(spark, data_dir, root), root, schedule, servers).awaitTermination()
-    return root
+    _start_ingest(Inputs.feeding(spark, data_dir, root), root, schedule, servers).awaitTermination()
+    return LandingZone(spark, root)
 
 
 def ingest_topics_to_bronze(
@@ -43,7 +54,7 @@ def ingest_topics_to_bronze(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Land the four event topics in one raw table each, and list what has landed."""
-    return landed_messages(spark, _ingest(spark, data_dir, output_dir, schedule, kafka_servers))
+    return landed_messages(_ingest(spark, data_dir, output_dir, schedule, kafka_servers))
 
 
 def ingest_dead_letters(
@@ -54,8 +65,8 @@ def ingest_dead_letters(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Land the four event topics, and list the messages that were set aside, with their bytes and the reason."""
-    root = _ingest(spark, data_dir, output_dir, schedule, kafka_servers)
-    return landing.dead_letters(spark, root).selectExpr(
+    zone = _ingest(spark, data_dir, output_dir, schedule, kafka_servers)
+    return zone.dead_letters().selectExpr(
         "topic", "kafka_partition", "kafka_offset", "reason", "hex(record_value) AS value_hex", "error_detail"
     )
 
@@ -64,8 +75,13 @@ def replay_dead_letters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, kafka_servers: str | None = None
 ) -> DataFrame:
     """Land waiting messages, then retry all dead letters, to recover those whose schema was registered late."""
-    root = _ingest(spark, data_dir, output_dir, INGEST_SCHEDULE, kafka_servers)
-    return replay(spark, root, Registry.load(Inputs(spark, root).read("schema_versions")))
+    zone = _ingest(spark, data_dir, output_dir, INGEST_SCHEDULE, kafka_servers)
+    return replay(zone, Inputs(spark, zone.root).read("schema_versions"))
+
+
+def compact_raw_tables(spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Merge the small files that ingest has left in the warehouse at ``data_dir``, and report on each raw table."""
+    return compaction.compact(LandingZone(spark, data_dir), target_bytes)
 
 
 def topics_to_gold(
@@ -79,7 +95,7 @@ def topics_to_gold(
     """Land waiting messages on top of the raw history, bring all tables up to date and return daily revenue."""
     warehouse = Warehouse(spark, output_dir)
     flushes = schedule.every(min(schedule.interval_seconds, INGEST_SCHEDULE.interval_seconds))
-    ingest = start_ingest(Inputs.feeding(spark, data_dir, warehouse.root), warehouse.root, flushes, kafka_servers)
+    ingest = _start_ingest(Inputs.feeding(spark, data_dir, warehouse.root), warehouse.root, flushes, kafka_servers)
     try:
         if not schedule.continuous:
             ingest.awaitTermination()
@@ -93,8 +109,8 @@ def topics_to_gold(
 def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the waiting messages, whatever their schema versions, into typed columns."""
     inputs = Inputs(spark, data_dir)
-    registry = Registry.load(inputs.read("schema_versions"))
-    return messages.typed_messages(subscribed(inputs.read("topic_records")), registry)
+    records = subscribed(inputs.read("topic_records"))
+    return messages.typed_messages(records, writer_schemas(records, inputs.read("schema_versions")))
 
 
 def publish_events(
@@ -106,7 +122,8 @@ def publish_events(
     go to ``outbox/outcome=rejected``.
     """
     tables = Tables(spark, data_dir)
-    registry = Registry.load(tables.inputs.read("schema_versions"))
+    subjects = one_of("subject", (f"{topic}-{part}" for topic in TOPICS for part in ("key", "value")))
+    registry = Registry.load(tables.inputs.read("schema_versions").where(f"{subjects} AND schema_version = 1"))
     outgoing = union_all(
         messages.outgoing_messages(tables.events([kind], *kind.columns), kind, registry) for kind in KINDS
     )
@@ -142,7 +159,8 @@ def stream_silver_upsert(
     warehouse = Warehouse(spark, output_dir)
     plan = catalog.silver_plan(catalog.SILVER_EVENTS.values())
     keep_fresh(warehouse, plan, Inputs.feeding(spark, data_dir, warehouse.root), schedule)
-    return stored_events(warehouse, plan, Events(KINDS, ("event_id", "event_timestamp", "player_id", *LINEAGE_COLUMNS)))
+    positions = Events(KINDS, ("event_id", "event_timestamp", "player_id", *LINEAGE_COLUMNS))
+    return stored_events(warehouse.read, plan, positions)
 
 
 def _keep_table_fresh(
@@ -203,17 +221,22 @@ def stream_ingest_throughput(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Count the messages sent in every ten seconds, with the running total and the mean rate so far."""
-    counts = monitors.message_counts(topic_stream(Inputs(spark, data_dir), schedule, kafka_servers))
-    root = output_folder(spark, output_dir)
-    stored = monitors.keep_counts(counts, monitors.MESSAGE_COUNTS, root, schedule, monitors.THROUGHPUT_PARTITIONS)
-    return monitors.throughput(stored)
+    warehouse = monitors.monitor_store(spark, output_folder(spark, output_dir), monitors.MESSAGE_COUNTS)
+    monitors.keep_message_counts(topic_stream(Inputs(spark, data_dir), schedule, kafka_servers), warehouse, schedule)
+    return monitors.throughput(monitors.stored_so_far(warehouse, monitors.MESSAGE_COUNTS))
 
 
 def stream_purchase_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = INGEST_SCHEDULE
 ) -> DataFrame:
     """Alert when one player makes five purchases in ten minutes, a sign of a stolen card or a looping client."""
-    raw = Inputs(spark, data_dir).raw_stream([PURCHASES], schedule.file_options)
-    purchases = typed_deliveries(raw, Events((PURCHASES,), ("event_id", "player_id", "event_timestamp")))
-    alerts = monitors.purchase_bursts(purchases)
-    return monitors.keep_counts(alerts, monitors.BURST_ALERTS, output_folder(spark, output_dir), schedule)
+    warehouse = monitors.monitor_store(spark, output_folder(spark, output_dir), monitors.BURST_ALERTS)
+    wanted = Events((PURCHASES,), ("event_id", "player_id", "event_timestamp"))
+
+    def alert(raw: DataFrame) -> None:
+        monitors.alert_on_bursts(warehouse, typed_deliveries(raw, wanted))
+
+    arrivals = follow_raw(Inputs(spark, data_dir), wanted.kinds, alert, schedule, warehouse.root, "purchase_bursts")
+    with running(arrivals) as queries:
+        wait_for(queries, schedule, math.inf)
+    return monitors.stored_so_far(warehouse, monitors.BURST_ALERTS)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.functions.sql import named, no_rows, over
 from gemtally.functions.times import date_of, from_instant, millis_between, slot_start, time_slot
 from gemtally.operators.deliveries import attributed
-from gemtally.operators.kernels import without_copies
-from gemtally.plans.revision import upsert
+from gemtally.operators.joins import fits_broadcast, having_keys
+from gemtally.plans.revision import Revision, distinct_periods
+from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import StoredTable, Warehouse
 from gemtally.streaming.schedule import Schedule, start_stateful
 
@@ -20,12 +21,23 @@ THROUGHPUT_PARTITIONS = 4
 BURST_WINDOW_MINUTES = 10
 BURST_SLIDE_MINUTES = 5
 BURST_PURCHASES = 5
+# How many further slots a window reaches beyond its first.
+_REACH = BURST_WINDOW_MINUTES // BURST_SLIDE_MINUTES - 1
 
 MESSAGE_COUNTS = StoredTable(
     name="state_message_counts",
     schema="window_start TIMESTAMP_NTZ, messages BIGINT",
     dated_by="window_start",
     partitioned=True,
+    keys=("window_start",),
+)
+
+# Each event id once for every player and slide of the window that a delivery has placed it in.
+PLACED_PURCHASES = StoredTable(
+    name="state_placed_purchases",
+    schema="player_id STRING, event_id STRING, slot BIGINT",
+    dated_by=slot_start("slot", BURST_SLIDE_MINUTES),
+    partitioned=True,
 )
 
 BURST_ALERTS = StoredTable(
@@ -33,23 +45,30 @@ BURST_ALERTS = StoredTable(
     schema="player_id STRING, window_start TIMESTAMP_NTZ, purchase_count BIGINT",
     dated_by="window_start",
     partitioned=True,
+    keys=("player_id", "window_start"),
 )
 
 
-def keep_counts(
-    counts: DataFrame, table: StoredTable, root: str, schedule: Schedule, partitions: int | None = None
-) -> DataFrame:
-    """Upsert a streaming count, whose other columns are its key, into a table; return that when the stream ends.
+def monitor_store(spark: SparkSession, root: str, table: StoredTable) -> Warehouse:
+    """A monitor has a folder of its own, ``ROOT/monitors/TABLE``, so it may run beside the job that refreshes ROOT."""
+    return Warehouse(spark, f"{root}/monitors/{table.name}")
+
+
+def stored_so_far(warehouse: Warehouse, table: StoredTable) -> DataFrame:
+    """A monitor's table, which has no rows before its first batch."""
+    return warehouse.read(table) if warehouse.has(table) else no_rows(warehouse.spark, table.schema)
 
-    It has a folder of its own, ``ROOT/monitors/TABLE``, so it may run beside the job that refreshes ``root``.
-    """
-    warehouse = Warehouse(counts.sparkSession, f"{root}/monitors/{table.name}")
+
+def keep_message_counts(records: DataFrame, warehouse: Warehouse, schedule: Schedule) -> None:
+    """Keep ``MESSAGE_COUNTS`` current until the stream of topic records ends."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        upsert(warehouse, table, batch, keys=counts.columns[:-1])
+        revision = Revision(warehouse)
+        revision.upsert(MESSAGE_COUNTS, batch)
+        revision.publish()
 
-    start_stateful(counts, store, schedule, warehouse.root, table.name, partitions).awaitTermination()
-    return warehouse.read(table) if warehouse.has(table) else no_rows(warehouse.spark, table.schema)
+    counts, job = message_counts(records), MESSAGE_COUNTS.name
+    start_stateful(counts, store, schedule, warehouse.root, job, THROUGHPUT_PARTITIONS).awaitTermination()
 
 
 def message_counts(records: DataFrame) -> DataFrame:
@@ -76,23 +95,39 @@ def throughput(counts: DataFrame) -> DataFrame:
     )
 
 
-def purchase_bursts(deliveries: DataFrame, least_purchases: int = BURST_PURCHASES) -> DataFrame:
-    """The sliding windows of event time in which one player has at least so many different purchases.
-
-    Every delivery counts where it places its event, so resending adds nothing and a correction withdraws no alert.
-    """
-    placed = attributed(deliveries.where("event_id IS NOT NULL")).selectExpr(
-        "player_id", "event_id", f"{time_slot('event_timestamp', BURST_SLIDE_MINUTES)} AS slot"
-    )
-    window_start = slot_start("first_slot", BURST_SLIDE_MINUTES)
-    overlapping = BURST_WINDOW_MINUTES // BURST_SLIDE_MINUTES
-    return (
-        # On a stream, dropDuplicates shuffles every row, so a flood of copies is thinned in each task first.
-        placed.mapInArrow(without_copies, placed.schema)
-        .selectExpr("player_id", "event_id", f"explode(sequence(slot - {overlapping - 1}, slot)) AS first_slot")
-        .dropDuplicates()
-        .groupBy("player_id", "first_slot")
-        .count()
-        .where(f"count >= {least_purchases}")
-        .selectExpr("player_id", f"{window_start} AS window_start", "count AS purchase_count")
-    )
+def placed_purchases(deliveries: DataFrame) -> DataFrame:
+    """Where the deliveries place their events. Resending so adds nothing, and a correction withdraws nothing."""
+    slot = f"{time_slot('event_timestamp', BURST_SLIDE_MINUTES)} AS slot"
+    return attributed(deliveries.where("event_id IS NOT NULL")).selectExpr("player_id", "event_id", slot).distinct()
+
+
+def purchase_bursts(placed: DataFrame, least_purchases: int = BURST_PURCHASES) -> DataFrame:
+    """The sliding windows, by their ``first_slot``, in which one player has at least so many different purchases."""
+    counts = _in_windows(placed).groupBy("player_id", "first_slot").agg(*named(events="count(DISTINCT event_id)"))
+    return counts.where(f"events >= {least_purchases}")
+
+
+def alert_on_bursts(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Store what is new in a batch of purchases, and count again only the windows that the batch touches."""
+    revision, placed = Revision(warehouse), checkpointed(placed_purchases(deliveries))
+    if warehouse.has(PLACED_PURCHASES):
+        nearby = placed.selectExpr("player_id", f"explode(sequence(slot - {_REACH}, slot + {_REACH})) AS slot")
+        periods = distinct_periods(nearby, warehouse.period_of(PLACED_PURCHASES.dated_by))
+        stored = warehouse.read(PLACED_PURCHASES, periods)
+        known = checkpointed(having_keys(stored, nearby.distinct(), broadcast=fits_broadcast(nearby)))
+        placed = checkpointed(placed.join(known, placed.columns, "left_anti"))
+        if placed.isEmpty():
+            return
+        revision.patch(PLACED_PURCHASES, placed, placed.limit(0), periods)
+        touched = _in_windows(placed).drop("event_id", "slot").distinct()
+        bursts = having_keys(purchase_bursts(known.unionByName(placed)), touched, broadcast=False)
+    else:
+        revision.replace(PLACED_PURCHASES, placed)
+        bursts = purchase_bursts(placed)
+    window_start = f"{slot_start('first_slot', BURST_SLIDE_MINUTES)} AS window_start"
+    revision.upsert(BURST_ALERTS, bursts.selectExpr("player_id", window_start, "events AS purchase_count"))
+    revision.publish()
+
+
+def _in_windows(placed: DataFrame) -> DataFrame:
+    return placed.selectExpr("*", f"explode(sequence(slot - {_REACH}, slot)) AS first_slot")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from threading import Lock
 
@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from gemtally.functions.sql import no_rows
 from gemtally.plans.catalog import EventTable, Plan
 from gemtally.plans.incremental import merge_deliveries, restate
-from gemtally.plans.rebuild import take_over
+from gemtally.plans.rebuild import check_fit
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.schemas import RAW_SCHEMA
 from gemtally.sources.warehouse import Warehouse
-from gemtally.streaming.schedule import Schedule, start, wait_for
+from gemtally.streaming.arrivals import follow_raw
+from gemtally.streaming.schedule import Schedule, running, wait_for
 
 
 def keep_fresh(
@@ -27,7 +28,7 @@ def keep_fresh(
     restate_seconds: float | None = None,
     upstream: Sequence[StreamingQuery] = (),
 ) -> None:
-    """Stream the raw tables into the plan's tables, with one query per event table.
+    """Stream the raw tables into the plan's tables, each event table on its own.
 
     The derived tables follow after every batch, or else at their own interval ``restate_seconds``. There is no
     watermark: a delivery counts however late it is, because the stored event tables are the job's state.
@@ -39,16 +40,14 @@ def keep_fresh(
         with merging[table]:
             merge_deliveries(warehouse, replace(plan, event_tables=(table,)), raw)
 
-    def follow(table: EventTable) -> StreamingQuery:
-        def apply(batch: DataFrame, _batch_id: int) -> None:
+    def follow(table: EventTable) -> Iterator[StreamingQuery]:
+        def apply(batch: DataFrame) -> None:
             merge(table, batch)
-            is_due = restate_seconds is None or not warehouse.has(*plan.derived)
+            is_due = restate_seconds is None or (schedule.continuous and not warehouse.has(*plan.derived))
             if is_due and warehouse.has(*plan.event_tables):
                 restate(warehouse, plan)
 
-        # A checkpoint fits one set of sources. When a landing zone is added, merging everything again does no harm.
-        job = f"{table.name}_with_{len(inputs.landing_roots)}_landing_zones"
-        return start(inputs.raw_stream(table.events.kinds, schedule.file_options), apply, schedule, warehouse.root, job)
+        return follow_raw(inputs, table.events.kinds, apply, schedule, warehouse.root, table.name)
 
     def catch_up() -> None:
         for table in plan.event_tables:
@@ -56,13 +55,8 @@ def keep_fresh(
                 merge(table, no_rows(warehouse.spark, f"event_kind STRING, {RAW_SCHEMA}"))
         restate(warehouse, plan)
 
-    take_over(warehouse, plan)
-    queries: list[StreamingQuery] = []
-    try:
-        queries.extend(map(follow, plan.event_tables))
+    check_fit(warehouse, plan)
+    with running(query for table in plan.event_tables for query in follow(table)) as queries:
         while not wait_for([*queries, *upstream], schedule, restate_seconds or schedule.interval_seconds):
             catch_up()
-    finally:
-        for query in queries:
-            query.stop()
     catch_up()

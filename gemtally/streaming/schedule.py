@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from threading import Lock
@@ -33,7 +33,7 @@ class Schedule:
 
     interval_seconds: float
     continuous: bool = False
-    # Upper limits on the size of a batch, for file sources and for Kafka. What is left waits for the next one.
+    # Upper limits on a batch, in files or landed batches and in Kafka messages. What is left waits for the next one.
     files_per_batch: int | None = None
     messages_per_batch: int | None = None
 
@@ -108,6 +108,18 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def running(starting: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """The queries that ``starting`` starts. All are stopped when the block ends, or if one fails to start."""
+    queries: list[StreamingQuery] = []
+    try:
+        queries.extend(starting)
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def wait_for(queries: Sequence[StreamingQuery], schedule: Schedule, seconds: float) -> bool:
     """Wait up to ``seconds`` for a job of several queries to end, and say whether it did; raise if a query failed.
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from gemtally.model import KINDS
 from gemtally.session import build_session
-from tests.games import DataFolder, odd_deliveries, odd_topic_records
+from tests.games import DataFolder, odd_deliveries, odd_refresh_log, odd_topic_records
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +59,8 @@ def many_tasks(set_option: Callable[[str, str], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The folder of the sample tables at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}"))
 
 
@@ -88,6 +90,7 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     data = DataFolder(tmp_path_factory.mktemp("odd"))
     data.deliver(*odd_deliveries(seed=1))
     data.add("topic_records", odd_topic_records(seed=2))
+    data.add("refresh_log", odd_refresh_log(seed=3))
     return data.path
 
 

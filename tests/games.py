@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gemtally.model import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES, EventKind, Field, FieldType
+from gemtally.plans.catalog import PUBLISHED
 from gemtally.sources.registry import parse_schema, record_schema
 from tests import avro_by_hand
 
@@ -33,6 +34,14 @@ _COLUMNS = {
         "record_time": pa.timestamp("ms", "UTC"),
     },
     "schema_versions": {"schema_id": _LONG, "subject": _TEXT, "schema_version": _INT, "schema_text": _TEXT},
+    "refresh_log": {
+        "table_name": _TEXT,
+        "refreshed_at": pa.timestamp("ms", "UTC"),
+        "succeeded": pa.bool_(),
+        "topic": _TEXT,
+        "kafka_partition": _INT,
+        "last_offset": _LONG,
+    },
     "card_catalog": {"card_id": _TEXT, "card_rarity": _TEXT, "arena_unlock": _INT},
     "upgrade_costs": {"card_rarity": _TEXT, "previous_level": _INT, "gold_cost": _INT, "cards_consumed": _INT},
     "chest_rules": {"chest_type": _TEXT, "gold_min": _INT, "gold_max": _INT, "drop_count": _INT},
@@ -252,3 +261,15 @@ def odd_topic_records(seed: int, length: int = 300) -> list[tuple]:
         key = rng.choice([key, None, b"\xff"])
         records.append((key, value, topic, rng.randrange(1, 3), offset, _odd_time(rng) + 7))
     return records
+
+
+def odd_refresh_log(seed: int) -> list[tuple]:
+    """Attempts in no order, of which some fail, some come twice and some name no table. One table has none."""
+    rng = random.Random(seed)
+    attempts = [
+        (name, _odd_time(rng), rng.random() < 0.8, kind.topic, partition, rng.choice([20, 90, 10**6, 10**6]))
+        for name in [*list(PUBLISHED)[1:], "Gold_Daily_Revenue"] * 2
+        for kind in KINDS
+        for partition in range(3)
+    ]
+    return attempts + attempts[:20]

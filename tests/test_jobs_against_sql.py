@@ -17,6 +17,7 @@ STATEMENTS = {
     **{name: name for name in JOBS if name in STATEMENT_NAMES},
     **{f"parse_{kind.name}": f"typed_{kind.name}" for kind in KINDS},
     "adhoc_sql": "whale_revenue_by_day",
+    "read_during_refresh": "totals_before_and_after",
     "refresh_all_tables": "control_totals",
     "refresh_continuously": "control_totals",
     "refresh_incremental": "table_changes",
@@ -47,7 +48,8 @@ def test_job_matches_its_statement(spark, sample_data, odd_data, odd_warehouse,
         return result.num_rows
 
     folders = [odd_data, sample_data("0.01"), empty_data]
-    if "output_dir" not in inspect.signature(JOBS[job]).parameters:
+    # A warehouse is judged fresh by its own progress, not by the refresh log that the statement reads.
+    if "output_dir" not in inspect.signature(JOBS[job]).parameters and job != "table_freshness":
         folders.append(odd_warehouse)
     odd_rows, *_ = run_together(spark, check, folders)
     assert odd_rows > 0, "the odd data should give every job something to report"

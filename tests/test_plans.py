@@ -5,11 +5,13 @@ import re
 import pytest
 
 from gemtally.cli import JOBS
-from gemtally.model import CHESTS, KINDS
+from gemtally.model import CHESTS, KINDS, PURCHASES
 from gemtally.plans import catalog
 from gemtally.plans.tables import Tables
+from gemtally.reports import jobs as report_jobs
 from gemtally.sources import inputs
 from gemtally.sources.warehouse import Warehouse
+from gemtally.streaming import monitors
 
 
 def plan_of(frame):
@@ -19,6 +21,7 @@ def plan_of(frame):
 @pytest.mark.parametrize(
     ("job", "raw_tables"),
     [
+        ("adhoc_sql", 2),
         ("audit_card_catalog", 3),
         ("audit_event_fields", 4),
         ("audit_first_purchase", 1),
@@ -26,6 +29,7 @@ def plan_of(frame):
         ("cohort_curves", 4),
         ("conversion_funnel", 4),
         ("event_lateness", 4),
+        ("late_event_restatement", 4),
         ("legendary_dry_streaks", 1),
         ("live_feed", 4),
         ("play_sessions", 4),
@@ -36,6 +40,7 @@ def plan_of(frame):
         ("rolling_active_users", 4),
         ("segment_transitions", 1),
         ("shop_chest_attribution", 2),
+        ("table_freshness", 4),
         ("top_card_imbalances", 3),
         ("upgrade_progression", 1),
     ],
@@ -68,4 +73,22 @@ def test_lookups_are_broadcast_only_while_their_files_are_small(spark, odd_data,
 def test_reading_some_weeks_prunes_the_others(spark, odd_data, output_dir):
     JOBS["silver_chest_openings"](spark, odd_data, output_dir)
     week = Warehouse(spark, output_dir).read(catalog.SILVER_EVENTS[CHESTS], ["2025-02-10"])
-    assert re.search(r"PartitionFilters: \[.*period#\d+ = 2025-02-10", plan_of(week))
+    assert {path.split("/")[-2] for path in week.inputFiles()} == {"period=2025-02-10"}
+
+
+def test_restatement_report_shuffles_the_events_once(spark, odd_data):
+    assert plan_of(JOBS["late_event_restatement"](spark, odd_data)).count("hashpartitioning(event_id") == 1
+
+
+def test_layer_counts_store_a_row_per_kind_and_date_rather_than_per_event(spark, odd_data, monkeypatch):
+    stored = []
+    monkeypatch.setattr(report_jobs, "checkpointed", lambda rows: stored.append(rows.count()) or rows)
+    dates = JOBS["layer_row_counts"](spark, odd_data).where("layer = 'Gold'").first()["row_count"]
+    assert 0 < sum(stored) <= len(KINDS) * dates
+
+
+def test_purchase_bursts_are_counted_in_the_jvm_and_thinned_before_the_shuffle(spark, odd_data):
+    deliveries = Tables(spark, odd_data).deliveries([PURCHASES], "event_id", "player_id", "event_timestamp")
+    plan = plan_of(monitors.purchase_bursts(monitors.placed_purchases(deliveries)))
+    assert not re.search("Python|Arrow", plan)
+    assert re.search(r"Exchange hashpartitioning\(player_id#\d+, event_id#\d+, slot.*\n.*HashAggregate", plan)

@@ -1,22 +1,37 @@
 """Rebuilds and increments: the tables always end up as a rebuild would leave them, whatever happens on the way."""
 
+from collections import Counter
+from contextlib import contextmanager
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from gemtally.audits.jobs import audit_stored_tables
-from gemtally.model import CHESTS, PURCHASES, TRADES, UPGRADES
+from gemtally.analytics.jobs import player_card_ledger
+from gemtally.audits.jobs import audit_stored_tables, table_freshness
+from gemtally.model import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES
 from gemtally.operators import joins
-from gemtally.plans import catalog, incremental, jobs
-from gemtally.plans.incremental import apply_increment
+from gemtally.plans import catalog, incremental, jobs, revision
+from gemtally.plans.incremental import apply_increment, merge_deliveries
+from gemtally.plans.rebuild import rebuild
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
 from gemtally.sources.inputs import Inputs
-from gemtally.sources.warehouse import PERIOD_SETTING, Warehouse
-from tests.comparing import assert_matches_sql, assert_same_rows, assert_tables_match_sql, rows_of, table_files
-from tests.games import event, odd_deliveries
+from gemtally.sources.warehouse import KEEP_SETTING, PERIOD_SETTING, Warehouse
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    assert_tables_match_sql,
+    plain_result,
+    rows_of,
+    table_files,
+)
+from tests.games import DAY, MINUTE, DataFolder, at, event, odd_deliveries
 
+PURCHASE_TABLE = catalog.SILVER_EVENTS[PURCHASES]
 SPENDING_PLAN = catalog.silver_plan([catalog.SPENDING])
 SPENDING_TABLES = ["silver_gem_purchases", "gold_spending_distribution"]
 
@@ -59,36 +74,101 @@ def test_increments_too_large_to_broadcast_give_the_same_tables(spark, folder, o
     assert_tables_match_sql(spark, output_dir, catalog.PUBLISHED, folder.path)
 
 
-@pytest.mark.parametrize(
-    ("step", "table_name"),
-    [("write", "state_segment_sales"), ("_copy_staged", "silver_gem_purchases"), ("_copy_staged", "state_buyer_days")],
-)
-def test_interrupted_increment_can_be_applied_again(spark, folder, output_dir, monkeypatch, step, table_name):
-    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07", usd_price=40.0), event(PURCHASES, "b", "q", "2025-01-14"))
-    apply_all(spark, folder, output_dir, SPENDING_PLAN)
-    folder.deliver(event(PURCHASES, "b", "p", "2025-01-21", usd_price=20.0))
+@contextmanager
+def crashing(step, when):
+    """Make a method of every warehouse fail on some first argument, and expect the block to fail by that."""
     original = getattr(Warehouse, step)
 
-    def crash(self, *arguments, **named):
-        if table_name == (named.get("name") or arguments[0].name):
+    def crash(self, first, *others):
+        if when(first):
             raise OSError("made-up crash")
-        original(self, *arguments, **named)
+        return original(self, first, *others)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
         patch.setattr(Warehouse, step, crash)
+        yield
+
+
+@pytest.mark.parametrize(
+    ("step", "when"),
+    [
+        ("write", lambda table: table is catalog.SEGMENT_SALES),
+        ("publish", lambda progress: progress.stale_periods),
+        ("publish", lambda progress: not progress.stale_periods),
+    ],
+    ids=["while restating", "before events are published", "before the restatement is published"],
+)
+def test_interrupted_increment_can_be_applied_again(spark, folder, output_dir, step, when):
+    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07", usd_price=40.0), event(PURCHASES, "b", "q", "2025-01-14"))
+    apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    before = plain_result("gold_spending_distribution", folder.path)
+    folder.deliver(event(PURCHASES, "b", "p", "2025-01-21", usd_price=20.0))
+    with crashing(step, when):
         apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    assert_same_rows(Tables(spark, output_dir).read(catalog.SPENDING), before)
     apply_all(spark, folder, output_dir, SPENDING_PLAN)
     assert_tables_match_sql(spark, output_dir, SPENDING_TABLES, folder.path)
 
 
-def test_readers_see_a_published_change_whole_before_it_is_copied_in(spark, folder, output_dir, monkeypatch):
-    plan = catalog.silver_plan([catalog.SILVER_EVENTS[PURCHASES]])
-    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"), event(PURCHASES, "b", "q", "2025-01-14"))
-    apply_all(spark, folder, output_dir, plan)
-    folder.deliver(event(PURCHASES, "b", "p", "2025-01-21"))
-    monkeypatch.setattr(Warehouse, "finish_publishing", lambda _: None)
-    apply_all(spark, folder, output_dir, plan)
-    assert_matches_sql(Tables(spark, output_dir).read(*plan.tables), "silver_gem_purchases", folder.path)
+def test_readers_keep_the_whole_version_that_they_opened(spark, folder, output_dir):
+    opened = []
+    for day, refresh in (("07", apply_increment), ("14", apply_increment), ("21", rebuild)):
+        folder.deliver(event(PURCHASES, "moves", "p", f"2025-01-{day}"), event(PURCHASES, day, "q", "2025-01-07"))
+        refresh(Warehouse(spark, output_dir), SPENDING_PLAN, Inputs(spark, folder.path).raw())
+        opened += [(Tables(spark, output_dir).table(name), plain_result(name, folder.path)) for name in SPENDING_TABLES]
+    for reader, expected in opened:
+        assert_same_rows(reader, expected)
+
+
+def test_a_job_removes_its_own_replaced_versions_after_the_keeping_time(spark, folder, output_dir):
+    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"))
+    plan, raw = catalog.silver_plan([PURCHASE_TABLE]), Inputs(spark, folder.path).raw()
+    rebuild(Warehouse(spark, output_dir), plan, raw)
+    warehouse = Warehouse(spark, output_dir)
+    rebuild(warehouse, plan, raw)
+    of_earlier_run = warehouse.unused_folders(PURCHASE_TABLE)
+    rebuild(warehouse, plan, raw)
+    assert len(of_earlier_run) == 1 and len(warehouse.unused_folders(PURCHASE_TABLE)) == 2
+    spark.conf.set(KEEP_SETTING, "0")
+    try:
+        rebuild(warehouse, plan, raw)
+    finally:
+        spark.conf.unset(KEEP_SETTING)
+    assert warehouse.unused_folders(PURCHASE_TABLE) == of_earlier_run
+
+
+def test_what_an_increment_writes_does_not_grow_with_the_history(spark, tmp_path):
+    def rows_written(players):
+        folder, root = DataFolder(tmp_path / f"data{players}"), str(tmp_path / f"tables{players}")
+        start = at("2025-01-06")
+        folder.deliver(*(event(kind, f"e{n}", f"p{n}", start + n % 28 * DAY) for kind in KINDS for n in range(players)))
+        jobs.refresh_all_tables(spark, folder.path, root)
+        before, written = table_files(root), Counter()
+        late = [("late", "p1", "2025-01-14"), ("e2", "p3", "2025-01-28"), ("new", "newcomer", "2025-02-03")]
+        folder.deliver(*(event(kind, *each) for kind in KINDS for each in late))
+        apply_all(spark, folder, root)
+        for path in table_files(root) - before:
+            written[Path(path).relative_to(root).parts[1]] += pq.read_metadata(path).num_rows
+        return written
+
+    written = rows_written(56)
+    assert written["silver_gem_purchases"] == 4 and written["silver_chest_cards_flattened"] == 7
+    assert rows_written(560) == written
+
+
+def test_patches_are_folded_into_the_periods_that_they_touch(spark, folder, output_dir, monkeypatch):
+    monkeypatch.setattr(revision, "MAX_PATCHES", 3)
+    plan = catalog.silver_plan([catalog.DROPS, catalog.PROFILES])
+    folder.deliver(event(CHESTS, "stays", "bystander", "2025-01-07"))
+    for day in ("14", "21", "28", "29"):
+        folder.deliver(event(CHESTS, None, f"p{day}", f"2025-01-{day}"), event(CHESTS, day, "q", "2025-01-21"))
+        untouched = {path for path in table_files(output_dir) if "period=2025-01-06" in path}
+        apply_all(spark, folder, output_dir, plan)
+    warehouse = Warehouse(spark, output_dir)
+    assert not any(version.patches for version in warehouse.progress.versions.values())
+    assert set(warehouse.progress.versions["silver_chest_openings"].parts) == {"2025-01-06", "2025-01-20", "2025-01-27"}
+    assert untouched == {path for path in table_files(output_dir) if "period=2025-01-06" in path}
+    assert_tables_match_sql(spark, output_dir, catalog.PUBLISHED.keys() & warehouse.progress.versions, folder.path)
 
 
 def test_warehouse_keeps_the_period_that_it_was_created_with(spark, folder, output_dir):
@@ -115,12 +195,24 @@ def test_rebuild_leaves_nothing_of_an_earlier_version(spark, odd_data, folder, o
 
 
 def test_chosen_tables_are_rebuilt_with_their_inputs_only(spark, odd_data, output_dir):
-    report = jobs.refresh_all_tables(spark, odd_data, output_dir, only=["gold_spending_distribution"])
-    assert [row[0] for row in rows_of(report)] == SPENDING_TABLES
+    report = jobs.refresh_all_tables(spark, odd_data, output_dir, only=["gold_card_economy"])
+    inputs = ["silver_card_upgrades", "silver_chest_openings", "silver_player_trades", "silver_chest_cards_flattened"]
+    assert [row[0] for row in rows_of(report)] == [*inputs, "gold_card_economy"]
     with pytest.raises(ValueError, match="no table 'gold_bars'"):
         jobs.refresh_all_tables(spark, odd_data, output_dir, only=["gold_bars"])
 
 
+def test_no_table_contradicts_another_after_a_partial_refresh(spark, folder, output_dir):
+    folder.deliver(event(CHESTS, "a", "p", "2025-01-07"), event(PURCHASES, "a", "p", "2025-01-07", usd_price=2.0))
+    jobs.refresh_all_tables(spark, folder.path, output_dir)
+    folder.deliver(event(CHESTS, "b", "p", "2025-01-07"), event(PURCHASES, "b", "p", "2025-01-08", usd_price=600.0))
+    jobs.refresh_all_tables(spark, folder.path, output_dir, only=["gold_card_economy", "gold_spending_distribution"])
+    assert Warehouse(spark, output_dir).has(catalog.DROPS, catalog.PROFILES)
+    for name in catalog.PUBLISHED:
+        assert_matches_sql(Tables(spark, output_dir).table(name), name, folder.path)
+    assert_matches_sql(player_card_ledger(spark, output_dir), "player_card_ledger", folder.path)
+
+
 def test_tables_left_behind_by_a_partial_rebuild_are_built_anew(spark, folder, output_dir):
     folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"))
     apply_all(spark, folder, output_dir, SPENDING_PLAN)
@@ -142,22 +234,33 @@ def test_audit_of_stored_tables_finds_what_is_still_to_be_applied(spark, folder,
     assert_same_rows(audit_stored_tables(spark, output_dir), [(name, 0, 0) for name in SPENDING_TABLES])
 
 
-def test_nothing_is_added_to_a_half_rebuilt_table(spark, folder, output_dir, monkeypatch):
+def test_failed_rebuild_leaves_the_last_version_to_be_read_and_added_to(spark, folder, output_dir):
     folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"))
-    jobs.silver_gem_purchases(spark, folder.path, output_dir)
+    apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    before = plain_result("silver_gem_purchases", folder.path)
+    folder.deliver(event(PURCHASES, "b", "p", "2025-01-07"))
+    with crashing("write", lambda table: table is catalog.SPENDING):
+        rebuild(Warehouse(spark, output_dir), SPENDING_PLAN, Inputs(spark, folder.path).raw())
+    assert_same_rows(Tables(spark, output_dir).read(PURCHASE_TABLE), before)
 
-    def crash(*_):
-        raise OSError("made-up crash")
+    apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    assert_tables_match_sql(spark, output_dir, SPENDING_TABLES, folder.path)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Warehouse, "write", crash)
-        jobs.silver_gem_purchases(spark, folder.path, output_dir)
-    with pytest.raises(RuntimeError, match="was interrupted"):
-        apply_all(spark, folder, output_dir, SPENDING_PLAN)
 
-    jobs.silver_gem_purchases(spark, folder.path, output_dir)
+def test_freshness_tells_stale_tables_from_fresh_ones_by_the_recorded_progress(spark, folder, output_dir):
+    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07", sent="2025-01-07 11:00"))
     apply_all(spark, folder, output_dir, SPENDING_PLAN)
-    assert_tables_match_sql(spark, output_dir, SPENDING_TABLES, folder.path)
+    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07", sent="2025-01-07 10:00"))
+    merge_deliveries(Warehouse(spark, output_dir), SPENDING_PLAN, Inputs(spark, folder.path).raw())
+    folder.deliver(event(PURCHASES, "b", "p", "2025-01-07", sent="2025-01-07 11:55"))
+    stored = table_files(output_dir)
+
+    report = table_freshness(spark, output_dir, as_of=datetime(2025, 1, 7, 12))
+    expected = dict.fromkeys(catalog.PUBLISHED, "never_refreshed") | dict(zip(SPENDING_TABLES, ["fresh", "stale"]))
+    assert dict(rows_of(report.select("table_name", "status"))) == expected
+    behind = report.where("last_refreshed_at IS NOT NULL").select("pending_messages", "lag_ms")
+    assert_same_rows(behind, [(1, 5 * MINUTE), (2, 120 * MINUTE)])
+    assert table_files(output_dir) == stored
 
 
 def test_jobs_that_keep_different_events_cannot_share_a_folder(spark, folder, output_dir):
@@ -169,10 +272,9 @@ def test_jobs_that_keep_different_events_cannot_share_a_folder(spark, folder, ou
 def test_progress_that_is_saved_halfway_leaves_the_previous_save(spark, output_dir):
     warehouse = Warehouse(spark, output_dir)
     for name in ("first", "second", "third"):
-        warehouse.progress.complete.append(name)
-        warehouse.save_progress()
-    assert Warehouse(spark, output_dir).progress.complete == ["first", "second", "third"]
+        warehouse.publish(replace(warehouse.progress, in_step=[*warehouse.progress.in_step, name]))
+    assert Warehouse(spark, output_dir).progress.in_step == ["first", "second", "third"]
 
     (newest,) = [path for path in Path(output_dir).glob("progress*") if "third" in path.read_text()]
     newest.write_text(newest.read_text()[:40])
-    assert Warehouse(spark, output_dir).progress.complete == ["first", "second"]
+    assert Warehouse(spark, output_dir).progress.in_step == ["first", "second"]

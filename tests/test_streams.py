@@ -3,10 +3,9 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -55,9 +54,10 @@ def test_batch_that_is_replayed_after_a_crash_counts_once(spark, folder, output_
     one_file_at_a_time = Schedule(600, files_per_batch=1)
     publish = Warehouse.publish
 
-    def crash_afterwards(self, changes):
-        publish(self, changes)
-        raise OSError("made-up crash")
+    def crash_afterwards(self, progress):
+        publish(self, progress)
+        if any(version.patches for version in progress.versions.values()):
+            raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(Warehouse, "publish", crash_afterwards)
@@ -92,7 +92,7 @@ def test_failure_of_one_stream_stops_the_others(spark, odd_data, output_dir, mon
     def fail_on_trades(self, table, rows):
         if table.name == "silver_player_trades":
             raise OSError("made-up crash")
-        write(self, table, rows)
+        return write(self, table, rows)
 
     monkeypatch.setattr(Warehouse, "write", fail_on_trades)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -133,8 +133,8 @@ def test_whole_product_runs_continuously_from_topics_to_gold(spark, folder, outp
 
     def stored_transactions():
         warehouse = Warehouse(spark, output_dir)
-        with suppress(OSError, KeyError):
-            return pq.read_table(warehouse.path(catalog.DAILY_REVENUE))["total_transactions"].to_pylist()
+        if warehouse.has(catalog.DAILY_REVENUE):
+            return warehouse.read(catalog.DAILY_REVENUE).toArrow()["total_transactions"].to_pylist()
 
     with running(spark, jobs.topics_to_gold, folder.path, output_dir) as job:
         for offset in (0, 1):
@@ -149,7 +149,7 @@ def test_continuous_refresh_follows_new_deliveries_until_it_is_stopped(spark, fo
         if not any(report.batchId == batch_id and report.numInputRows for report in reports):
             return False
         progress = Warehouse(spark, output_dir).progress
-        return progress.in_step and not progress.stale_periods and not progress.unpublished
+        return progress.in_step and not progress.stale_periods
 
     folder.deliver(event(PURCHASES, "a", "p", "2025-01-14", usd_price=30.0))
     with running(spark, jobs.refresh_continuously, folder.path, output_dir) as job:

@@ -1,6 +1,7 @@
 """Ingest, decoding and publishing against the value-by-value Avro codec. Damaged messages are made up for the tests."""
 
 import json
+import shutil
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -9,15 +10,17 @@ from unittest.mock import Mock, call, patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from gemtally.audits.jobs import ingest_lag
 from gemtally.model import CHESTS, KINDS, PURCHASES, TOPIC_PREFIX, Field
 from gemtally.plans import catalog
 from gemtally.plans.jobs import refresh_all_tables
 from gemtally.plans.tables import Tables
-from gemtally.sources import landing
+from gemtally.sources.files import Ledger
 from gemtally.sources.inputs import Inputs
+from gemtally.sources.landing import LandingZone
 from gemtally.sources.registry import Registry, first_versions, parse_schema
 from gemtally.sources.topics import TOPICS
 from gemtally.streaming import jobs
@@ -74,7 +77,7 @@ def test_each_message_lands_with_all_its_fields_or_is_set_aside(spark, data_dir,
             for value in [record["record_value"]]
         ],
     )
-    raw = [row for kind in KINDS for row in rows_of(landing.read_raw(spark, output_dir, kind.raw_table))]
+    raw = [row for kind in KINDS for row in rows_of(LandingZone(spark, output_dir).read_raw(kind.raw_table))]
     stored = [(json.loads(metadata), json.loads(content)) for content, metadata, _ in raw]
     assert len(stored) == len(sound)
     assert {(at["topic"], at["partition"], at["offset"]): fields for at, fields in stored} == {
@@ -130,25 +133,51 @@ def is_valid(field, value):
     return not field.symbols or value in field.symbols
 
 
-def test_ingest_that_crashes_after_writing_a_batch_lands_it_once(spark, folder, output_dir, monkeypatch):
+def send_one_sound_and_one_broken(folder, offset):
+    sound = message(event(CHESTS, f"e{offset}", "p", "2025-01-01"))
+    folder.add("topic_records", [topic_record(CHESTS, offset, sound), topic_record(CHESTS, offset + 1, b"?")])
+
+
+def offsets_in(rows):
+    return sorted(offset for (offset,) in rows_of(rows.select("kafka_offset")))
+
+
+@pytest.mark.parametrize("is_noted", [False, True], ids=["before it is noted", "after it is noted"])
+def test_ingest_that_crashes_after_writing_a_batch_lands_it_once(spark, folder, output_dir, monkeypatch, is_noted):
     for offset in (0, 2, 4):
-        sound = message(event(CHESTS, f"e{offset}", "p", "2025-01-01"))
-        folder.add("topic_records", [topic_record(CHESTS, offset, sound), topic_record(CHESTS, offset + 1, b"?")])
+        send_one_sound_and_one_broken(folder, offset)
     one_file_at_a_time = Schedule(10, files_per_batch=1)
-    append_batch = landing.append_batch
+    save = Ledger.save
 
-    def crash_after_second(decoded, root, batch_id):
-        append_batch(decoded, root, batch_id)
-        if batch_id == 1:
+    def crash_at_second(self, content):
+        is_second = list(content["streams"].values()) == [1]
+        if is_noted or not is_second:
+            save(self, content)
+        if is_second:
             raise OSError("made-up crash")
 
     with monkeypatch.context() as faulty, pytest.raises(StreamingQueryException, match="made-up crash"):
-        faulty.setattr(landing, "append_batch", crash_after_second)
+        faulty.setattr(Ledger, "save", crash_at_second)
         jobs.ingest_topics_to_bronze(spark, folder.path, output_dir, one_file_at_a_time)
-    landed = jobs.ingest_topics_to_bronze(spark, folder.path, output_dir, one_file_at_a_time)
+    assert offsets_in(jobs.ingest_topics_to_bronze(spark, folder.path, output_dir, one_file_at_a_time)) == [0, 2, 4]
+    assert offsets_in(LandingZone(spark, output_dir).dead_letters()) == [1, 3, 5]
+
+
+def test_ingest_with_a_new_checkpoint_keeps_all_that_has_landed(spark, folder, output_dir, tmp_path):
+    send_one_sound_and_one_broken(folder, 0)
+    jobs.ingest_topics_to_bronze(spark, folder.path, output_dir)
+    restored, other_source = str(tmp_path / "restored"), DataFolder(tmp_path / "other")
+    shutil.copytree(f"{output_dir}/bronze", f"{restored}/bronze")
+    send_one_sound_and_one_broken(other_source, 8)
+    assert offsets_in(jobs.ingest_topics_to_bronze(spark, other_source.path, restored)) == [0, 8]
+    assert offsets_in(LandingZone(spark, restored).dead_letters()) == [1, 9]
 
-    assert_same_rows(landed.select("kafka_offset"), [(0,), (2,), (4,)])
-    assert_same_rows(landing.dead_letters(spark, output_dir).select("kafka_offset"), [(1,), (3,), (5,)])
+
+def test_only_the_schemas_that_messages_name_are_loaded(spark, folder):
+    folder.add("schema_versions", [(100 + n, f"other{n}-value", 1, "no Avro at all") for n in range(20_000)])
+    send_one_sound_and_one_broken(folder, 0)
+    assert offsets_in(jobs.ingest_topics_to_bronze(spark, folder.path)) == [0]
+    assert rows_of(jobs.publish_events(spark, folder.path)) == []
 
 
 def test_dead_letters_are_replayed_once_their_schema_is_registered(spark, folder, output_dir):
@@ -160,11 +189,15 @@ def test_dead_letters_are_replayed_once_their_schema_is_registered(spark, folder
 
     folder.add("schema_versions", [(2**32 - 1, f"{PURCHASES.topic}-value", 2, newer)])
     assert rows_of(jobs.decode_topic_events(spark, folder.path).select("schema_version", "store_region")) == [(2, "EU")]
-    for _ in range(2):
+    written = []
+    for expected in ([(0, True), (1, False)], [(1, False)]):
         outcomes = jobs.replay_dead_letters(spark, folder.path, output_dir)
-        assert_same_rows(outcomes.select("kafka_offset", "recovered"), [(0, True), (1, False)])
+        assert_same_rows(outcomes.select("kafka_offset", "recovered"), expected)
         (row,) = rows_of(Inputs(spark, output_dir).raw())
         assert json.loads(row[1])["not_known_yet"] == "x"
+        assert offsets_in(jobs.ingest_dead_letters(spark, folder.path, output_dir)) == [1]
+        written.append(table_files(output_dir))
+    assert written[0] == written[1]
 
 
 def test_waiting_messages_join_the_history_in_all_tables(spark, odd_data, folder, output_dir):
@@ -229,6 +262,20 @@ def test_ingest_subscribes_to_kafka_when_given_servers(spark, folder, output_dir
     }
 
 
+def test_lag_is_measured_against_kafka_when_given_servers(spark, folder, monkeypatch):
+    """A table with Kafka's columns stands in for the connector; the address is made up."""
+    folder.deliver(event(CHESTS, "e", "p", "2025-01-01"))
+    position = f"'{CHESTS.topic}' AS topic", "0 AS partition", "id AS offset"
+    on_topic = spark.range(4).selectExpr("X'' AS key", "X'' AS value", *position, "now() AS timestamp")
+    connector = Mock()
+    connector.return_value.options.return_value.load.return_value = on_topic
+    monkeypatch.setattr(DataFrameReader, "format", connector)
+
+    assert rows_of(ingest_lag(spark, folder.path, "broker:9092"))[0][:6] == (CHESTS.topic, 0, 3, 0, 3, 3)
+    connector.assert_called_once_with("kafka")
+    assert connector.return_value.options.call_args.kwargs["kafka.bootstrap.servers"] == "broker:9092"
+
+
 def test_only_accepted_messages_are_sent_to_kafka(spark, folder, output_dir):
     """A mock stands in for the connector; the address is made up."""
     sound = event(CHESTS, "sound", "p", "2025-01-01")
