@@ -49,13 +49,19 @@ def merge_deliveries(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect:
     offsets = reading(of_kinds(raw, plan.kinds), stage_all)
     with warehouse.lock:
         progress = warehouse.progress
-        stale, coverage = dict(progress.stale_periods), {}
+        stale, coverage, missed = dict(progress.stale_periods), {}, set()
         for table in existing:
-            covered = covering(table.events.kinds, progress.coverage[table.name].offsets, offsets)
-            coverage |= {each.name: covered for each in (table, *_followers(warehouse, table))}
-            for kind in table.events.kinds if table in revision.changes else ():
-                stale[kind.name] = sorted({*stale.get(kind.name, ()), *revision.changes[table]})
-        revision.publish(coverage, stale_periods=stale)
+            coverage[table.name] = covering(table.events.kinds, progress.coverage[table.name].offsets, offsets)
+            changed = revision.changes.get(table)
+            for kind in table.events.kinds if changed else ():
+                stale[kind.name] = sorted({*stale.get(kind.name, ()), *changed})
+            for follower in _followers(table):
+                # One that another thread built while this batch was being staged has missed it, and is built again.
+                if follower.name in progress.in_step and revision.changes.get(follower) == changed:
+                    coverage[follower.name] = coverage[table.name]
+                elif changed:
+                    missed.add(follower.name)
+        revision.publish(coverage, missed, stale_periods=stale, in_step=sorted({*progress.in_step} - missed))
 
 
 def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> None:
@@ -79,16 +85,16 @@ def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> None
         added = winners.drop("old_time", "replaces")
         withdrawn = winners.where("replaces").selectExpr(*keys, "old_time AS event_timestamp")
         revision.patch(table, added, withdrawn, periods)
-        for follower in _followers(warehouse, table):
-            rows = follower.build(select_events(*follower.inputs, [(table.events, added)]))
-            revision.patch(follower, rows, withdrawn, periods)
+        for follower in _followers(table):
+            if follower.name in warehouse.progress.in_step:
+                rows = follower.build(select_events(*follower.inputs, [(table.events, added)]))
+                revision.patch(follower, rows, withdrawn, periods)
 
 
-def _followers(warehouse: Warehouse, table: EventTable) -> list[DerivedTable]:
-    """The stored tables whose rows each depend on one event of this table."""
+def _followers(table: EventTable) -> list[DerivedTable]:
+    """The tables whose rows each depend on one event of this table."""
     per_event = [each for each in FULL_PLAN.derived if each.restate is Restate.EVENTS]
-    in_step = warehouse.progress.in_step
-    return [each for each in per_event if each.name in in_step and each.events.kinds == table.events.kinds]
+    return [each for each in per_event if each.events.kinds == table.events.kinds]
 
 
 def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None) -> None:

@@ -15,8 +15,8 @@ from gemtally.audits.jobs import audit_stored_tables, table_freshness
 from gemtally.model import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES
 from gemtally.operators import joins
 from gemtally.plans import catalog, incremental, jobs, revision
-from gemtally.plans.incremental import apply_increment, merge_deliveries
-from gemtally.plans.rebuild import rebuild
+from gemtally.plans.incremental import apply_increment, merge_deliveries, restate
+from gemtally.plans.rebuild import reading, rebuild
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
 from gemtally.sources.inputs import Inputs
@@ -171,6 +171,22 @@ def test_patches_are_folded_into_the_periods_that_they_touch(spark, folder, outp
     assert_tables_match_sql(spark, output_dir, catalog.PUBLISHED.keys() & warehouse.progress.versions, folder.path)
 
 
+def test_drops_that_are_built_while_chests_are_being_merged_miss_nothing(spark, folder, output_dir, monkeypatch):
+    warehouse, plan = Warehouse(spark, output_dir), catalog.silver_plan([catalog.DROPS])
+
+    def overtaken(raw, stage):
+        offsets = reading(raw, stage)
+        restate(warehouse, plan)
+        return offsets
+
+    monkeypatch.setattr(incremental, "reading", overtaken)
+    for event_id in "ab":
+        folder.deliver(event(CHESTS, event_id, "p", "2025-01-07"))
+        merge_deliveries(warehouse, plan, Inputs(spark, folder.path).raw())
+    restate(warehouse, plan)
+    assert_tables_match_sql(spark, output_dir, [catalog.DROPS.name], folder.path)
+
+
 def test_warehouse_keeps_the_period_that_it_was_created_with(spark, folder, output_dir):
     folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"), event(PURCHASES, "b", "q", "2025-01-08"))
     spark.conf.set(PERIOD_SETTING, "day")
