@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import named
+from gemtally.functions.sql import named, over
+from gemtally.operators.joins import HOT_KEY_ROWS
 from gemtally.operators.kernels import MASK_BITS, chunks, mask_products
 
 # Far below 2**24, so that counts within a chunk are exact in 32-bit floats.
 _ROWS_PER_CHUNK = 100_000
 
 
-def co_occurrence(holdings: DataFrame) -> DataFrame:
+def co_occurrence(holdings: DataFrame, pairs_per_salt: int = HOT_KEY_ROWS) -> DataFrame:
     """``item_a``, ``item_b`` and the number of ``owners`` of both, wherever that is positive and a <= b.
 
     ``holdings`` has ``owner`` and ``item``, a number from 0; repeats do no harm. An owner's items are never listed
     or paired. They become one bit mask per tile of 64 numbers, and tasks multiply the masks of many owners at
-    once. Give the common items the lowest numbers, so that most owners touch few tiles.
+    once. Give the common items the lowest numbers, so that most owners touch few tiles; the pairs of tiles of
+    one who touches very many are salted.
     """
     masks = holdings.groupBy("owner", *named(tile=f"item DIV {MASK_BITS}")).agg(
         *named(mask=f"bit_or(shiftleft(1L, CAST(item % {MASK_BITS} AS INT)))")
     )
-    blocks = masks.toDF("owner", "tile_a", "mask_a").join(masks.toDF("owner", "tile_b", "mask_b"), "owner")
+    salted = masks.selectExpr("*", f"ceil(pow(count(*) {over(['owner'])}, 2) / {pairs_per_salt}) AS salts")
+    left = salted.selectExpr("owner", "pmod(hash(tile), salts) AS salt", "tile AS tile_a", "mask AS mask_a")
+    right = salted.selectExpr("owner", "explode(sequence(0, salts - 1)) AS salt", "tile AS tile_b", "mask AS mask_b")
     return (
-        blocks.where("tile_a <= tile_b")
-        .drop("owner")
+        left.join(right, ["owner", "salt"])
+        .where("tile_a <= tile_b")
+        .drop("owner", "salt")
         .mapInArrow(
             lambda batches: map(mask_products, chunks(batches, _ROWS_PER_CHUNK)),
             "item_a BIGINT, item_b BIGINT, owners BIGINT",

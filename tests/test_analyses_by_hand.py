@@ -83,7 +83,7 @@ def test_segments_change_one_cent_above_their_limits_and_on_refunds(spark, folde
 
 
 def test_revenue_by_top_percent_and_by_subtotal(spark, folder):
-    sales = (("p", 6.0, "PC"), ("q", 1.0, "PC"), ("q", 1.0, None), ("r", 2.0, None), ("s", 0.0, None), (None, 9.0, "PC"))
+    sales = zip([*"pqqrs", None], [6.0, 1.0, 1.0, 2.0, 0.0, 9.0], ["PC", "PC", None, None, None, "PC"])
     play(folder, *((PURCHASES, player, 0, paying(price, platform=platform)) for player, price, platform in sales))
     expected = [(34, 1, 6.0, 6.0, 60.0), (67, 1, 2.0, 2.0, 80.0), (100, 1, 2.0, 2.0, 100.0)]
     assert_same_rows(jobs.revenue_concentration(spark, folder.path), expected)

@@ -208,4 +208,5 @@ def test_co_occurrence_across_tiles(frame, many_tasks):
     decks["hoarder"] = list(range(140))
     expected = Counter(pair for deck in decks.values() for pair in combinations_with_replacement(sorted(set(deck)), 2))
     holdings = frame([(owner, item) for owner, deck in decks.items() for item in deck], "owner item")
-    assert_same_rows(co_occurrence(holdings), [(*pair, owners) for pair, owners in expected.items()])
+    counted = co_occurrence(holdings, pairs_per_salt=4)
+    assert_same_rows(counted, [(*pair, owners) for pair, owners in expected.items()])
