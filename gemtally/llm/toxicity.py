@@ -26,6 +26,8 @@ STEM_BYTES = 5
 MAX_CELLS_PER_CATEGORY = 20_000
 # The G statistic that a cell without any bearing on the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
+# How much commoner among positives a cell must be. Below that lie the everyday words of their language.
+MIN_RATE_RATIO = 2.5
 
 # Words by which a document that is labelled toxic, with no word on why, is put in a category for training.
 CATEGORY_CUES = {
@@ -185,16 +187,17 @@ def _fit_link(present: SparseRows, earlier: np.ndarray, targets: np.ndarray) ->
 
 
 def _telling_cells(present: SparseRows, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that positive rows fill more often than chance explains, and the G statistic of each."""
+    """The cells that positive rows fill far more often than others do, and the G statistic of each."""
     target_of_entry = np.repeat(targets.astype(np.int8), np.diff(present.offsets))
-    in_positive, in_negative = (
-        np.bincount(present.columns[target_of_entry == label], minlength=2**CELL_BITS) for label in (1, 0)
-    )
+    in_negative, in_positive = counts = np.zeros((2, 2**CELL_BITS), np.int32)
+    for label, of_label in enumerate(counts):
+        np.add.at(of_label, present.columns[target_of_entry == label], np.int32(1))
     cells = np.flatnonzero(in_positive > 1)
     filled, class_sizes = np.stack([in_positive[cells], in_negative[cells]]), np.bincount(targets + 1)[:0:-1, None]
     observed = np.stack([filled, class_sizes - filled])
     expected = observed.sum(axis=1, keepdims=True) * class_sizes / class_sizes.sum()
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    telling = np.flatnonzero((observed[0, 0] > expected[0, 0]) & (evidence > MIN_EVIDENCE))
+    rates = filled / np.maximum(class_sizes, 1)
+    telling = np.flatnonzero((rates[0] >= MIN_RATE_RATIO * rates[1]) & (evidence > MIN_EVIDENCE))
     best = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CELLS_PER_CATEGORY]]
     return cells[best], evidence[best]
