@@ -27,7 +27,7 @@ from gemtally.llm.counting import HEAD_BYTES, Counts, add_rare_keys, count_keys,
 from gemtally.llm.frames import of_text, stored
 from gemtally.llm.text import eight_bytes, framed
 
-ORDER = 4
+ORDER = 5
 MAX_ORDER = 6
 # UTF-8 never uses this byte. It fills the context at the start of a text, and is predicted at its end.
 BOUNDARY = b"\xff"
