@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gemtally.functions.sql import union_all
+from gemtally.llm.arrays import ranges
 from gemtally.llm.frames import stored
 
 BINS = 64
@@ -138,16 +139,18 @@ def _scores(
     query_ids, matrix = queries.value
     for batch in batches:
         batch = batch.sort_by("vec_id")
-        ids, candidates = batch["vec_id"].to_numpy(), _matrix(batch["vector"], matrix.shape[1], matrix.dtype)
+        width = min(matrix.shape[1], pc.max(batch["vector"].value_lengths()).as_py())
+        ids, candidates = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width, matrix.dtype)
         step = max(1, SCORES_AT_ONCE // len(ids))
         for start in range(0, len(query_ids), step):
             part = slice(start, start + step)
-            yield part, ids, (matrix[part] @ candidates.T).astype(np.int64), query_ids[part, None] != ids
+            yield part, ids, (matrix[part, :width] @ candidates.T).astype(np.int64), query_ids[part, None] != ids
 
 
 def _matrix(vectors: pa.ListArray, width: int, dtype: type | np.dtype) -> np.ndarray:
-    """The first ``width`` components of each vector, padded with zeros. No query has any beyond them."""
-    cut = pc.list_slice(vectors, 0, max(width, 1))
-    matrix = np.zeros((len(cut), max(width, 1)), dtype)
-    matrix[np.arange(matrix.shape[1]) < cut.value_lengths().to_numpy()[:, None]] = cut.flatten().to_numpy()
+    """The first ``width`` components of each vector, padded with zeros."""
+    lengths = np.minimum(vectors.value_lengths().to_numpy(), width)
+    components = vectors.values.take(ranges(vectors.offsets.to_numpy()[:-1], lengths))
+    matrix = np.zeros((len(vectors), width), dtype)
+    matrix[np.arange(width) < lengths[:, None]] = components.to_numpy()
     return matrix
