@@ -56,7 +56,7 @@ def page_views(docs: DataFrame, metadata: Sequence[str] = ("source", "lang")) ->
     Repeated rows and null ids are kept, and other columns are ignored.
     """
     tags = F.array(*(F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata)).cast("array<long>")
-    pages = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), "text", tags.alias("tags"))
+    pages = docs.select("doc_id", F.xxhash64("text", tags).alias("draw"), "text", tags.alias("tags"))
     id_type = pages.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, draw LONG, n_words LONG, content BINARY, metadata BINARY"
     return stored(pages.mapInArrow(_views, schema))
@@ -78,10 +78,11 @@ def co_train(
     At most ``max_labelled`` documents and ``max_sample_bytes`` of their features start the training, a quarter of
     them held out for calibration. All other documents, and those with a null label, are the unlabelled pool. In each
     round a view labels up to ``per_round`` of them for the other view, in the proportion of the classes, if its
-    calibrated probability reaches ``confidence``; ties go by a hash. Without labels every score is 0.5.
+    calibrated probability reaches ``confidence``; ties go by a hash. Copies of a page count as one example
+    throughout. Without labels every score is 0.5.
     """
     seeds = F.broadcast(stored(sample_labels(labels, [label], max_labelled).selectExpr("doc_id", "labels[0] AS good")))
-    examples = stored(views.join(seeds, "doc_id").select("draw", *VIEWS, "good").dropDuplicates(["draw"]))
+    examples = stored(views.join(seeds, "doc_id").select("draw", *VIEWS, "good").dropDuplicates(["draw", "good"]))
     labelled = collect_sample(examples, _FEATURE_BYTES, max_sample_bytes).sort_by([("good", "ascending")])
     is_held_out = np.arange(len(labelled)) % 4 == 3
     held_out, start = labelled.filter(is_held_out), labelled.filter(~is_held_out)
@@ -138,11 +139,12 @@ def _surest(pool: DataFrame, models: dict[str, ViewModel], confidence: float, qu
     """For each view as ``teacher`` and each class, the documents that it is surest of; at most ``quotas[good]``."""
     scored = pool.select("draw", *(_log_odds(models[view], view) for view in VIEWS))
     opinions = scored.unpivot("draw", list(VIEWS), "teacher", "log_odds")
-    sure = opinions.where(_probability(F.abs("log_odds")) >= confidence).withColumn("good", F.expr("int(log_odds > 0)"))
+    sure = opinions.where(_probability(F.abs("log_odds")) >= confidence).distinct()
     # Spark applies the constant limit in every task before the shuffle.
     place = F.row_number().over(Window.partitionBy("teacher", "good").orderBy(F.abs("log_odds").desc(), "draw"))
-    ranked = sure.withColumn("place", place).where(f"place <= {max(quotas)}")
-    return ranked.where(f"place <= if(good = 1, {quotas[1]}, {quotas[0]})").select("draw", "teacher", "good").distinct()
+    ranked = sure.selectExpr("*", "int(log_odds > 0) AS good").withColumn("place", place)
+    within_quota = f"place <= {max(quotas)} AND place <= if(good = 1, {quotas[1]}, {quotas[0]})"
+    return ranked.where(within_quota).select("draw", "teacher", "good")
 
 
 def _fit_view(view: str, training: pa.Table, held_out: pa.Table) -> ViewModel:
