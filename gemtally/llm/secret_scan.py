@@ -1,7 +1,7 @@
 """Find and redact credentials: a generous pattern proposes candidates, and a random forest removes false positives.
 
 The forest is fitted by Spark ML on a bounded sample of labelled findings and then written out as a SQL expression.
-Scanning is SQL alone and reads whole texts. Findings may be labelled by reviewers or, to begin with, by strict rules.
+Scanning is SQL alone and reads whole texts. Findings may be labelled by hand or, to begin with, by strict rules.
 """
 
 from __future__ import annotations
@@ -77,9 +77,9 @@ def train_secret_model(
     dictionary has the commonest words around them. Findings without a value or a label are ignored. If all labels
     agree, every candidate gets that answer; without any, no candidate is a secret.
     """
-    kind = f"concat_ws(' ', is_secret{', kind' * ('kind' in findings.columns)}) AS kind"
+    kind = "concat_ws(' ', is_secret, kind)" if "kind" in findings.columns else "string(is_secret)"
     texts = [f"coalesce(string({name}), '') AS {name}" for name in _FINDING]
-    typed = findings.selectExpr(*texts, "boolean(is_secret) AS is_secret", kind)
+    typed = findings.selectExpr(*texts, "boolean(is_secret) AS is_secret", f"{kind} AS kind")
     usable = typed.where("value != '' AND is_secret IS NOT NULL").distinct()
     with _cached(usable.selectExpr("*", f"abs(xxhash64({', '.join(_FINDING)}) / pow(2, 63)) AS draw")) as drawn:
         sizes = broadcast_if_small(drawn.groupBy("kind").count())

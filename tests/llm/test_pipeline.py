@@ -12,7 +12,7 @@ ITEM = prose("exam question", 20)
 TOKEN = "0a1b2c3d4e5f6789" * 2
 
 CLEAN = {n: prose(n, 100) for n in range(200)} | {200: None, 201: "", 202: LONG_TEXT, None: prose("no id")}
-CLEAN |= {300 + n: f"{prose(-n)} {prose(n, 12).replace(' ', '').encode('ascii', 'ignore').decode()}" for n in range(1, 9)}
+CLEAN |= {300 + n: f"{prose(-n)} un{'very' * n}characteristic" for n in range(1, 9)}
 TOXIC = {1000 + n: f"{prose(1000 + n)} idiot scum" for n in range(40)}
 COPIES = {2000: CLEAN[0], 2001: CLEAN[1] + " one more"}
 LEAKS = {3000: f"{prose(3000)} 1 {ITEM} 2", 3001: ITEM}

@@ -37,7 +37,8 @@ def finding(seed):
     value = drawn(seed, rng.randrange(24, 48)) if is_random else words
     name = rng.choice(["token", "api_key", "password"] if is_named else ["checksum", "commit", "colour"])
     path = "deploy/.env" if is_live else "tests/fixtures.py"
-    return value, f'the value from the vault and {name} = "', f'" {prose(seed, 5)}', path, is_random & is_named & is_live
+    before, after = f'the value from the vault and {name} = "', f'" {prose(seed, 5)}'
+    return value, before, after, path, is_random and is_named and is_live
 
 
 def findings_of(spark, rows):
@@ -89,8 +90,8 @@ def test_forest_in_sql_predicts_as_spark_ml_does(spark):
 
 def test_held_out_findings_are_told_apart(spark, model):
     unseen = dict(enumerate(map(finding, range(1000, 1300))))
-    docs = documents(spark, [(n, before + value + after, path) for n, (value, before, after, path, _) in unseen.items()])
-    verdicts = dict(rows_of(scan_secrets(docs, model).select("doc_id", "is_secret")))
+    rows = [(n, before + value + after, path) for n, (value, before, after, path, _) in unseen.items()]
+    verdicts = dict(rows_of(scan_secrets(documents(spark, rows), model).select("doc_id", "is_secret")))
     assert sum(verdicts[n] == row[-1] for n, row in unseen.items()) >= 0.98 * len(unseen)
 
 
