@@ -7,15 +7,17 @@ finds those worth adding. The work depends on the capacity alone, not on the num
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 
 LENGTH_CLASSES = 256
-# The search ends once it is provably within this share of the optimum, or after so many rounds of pricing.
+# The search ends once it is provably within this share, or one sequence, of the optimum, or after so many pricings.
 GAP = 2e-4
 MAX_PRICINGS = 400
 _TOLERANCE = 1e-9
@@ -42,14 +44,13 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, classes: int = LE
     whole, by_fraction = np.floor(amounts + 1e-6), np.argsort(-((amounts + 1e-6) % 1), kind="stable")
     rounded = [*zip(columns, whole), *((columns[j], 1) for j in by_fraction if amounts[j] - whole[j] > 1e-6)]
 
-    edges, patterns = [0, *widths.tolist()], []
+    patterns = []
     for column, amount in rounded:
         used = np.flatnonzero(column)
         count = int(min(amount, (demand[used] // column[used]).min()))
         demand = demand - count * column
-        slots = [edges[index + 1] for index in np.repeat(used, column[used])[::-1]]
-        patterns.extend(stock.fill_slots(slots, count))
-    return [*patterns, *stock.fill_greedily(capacity)]
+        patterns += stock.fill(np.repeat(widths, column)[::-1].tolist(), capacity, count)
+    return [*patterns, *stock.fill([], capacity, math.inf)]
 
 
 def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +62,7 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
         prices = inverse.sum(axis=0)
         priced = best_patterns(prices, widths, capacity)
         lower_bound = max(lower_bound, amounts.sum() / np.einsum("ij,j", priced, prices).max())
-        if amounts.sum() - lower_bound <= max(GAP * lower_bound, 0.25):
+        if amounts.sum() - lower_bound <= max(GAP * lower_bound, 1):
             break
         pool = np.concatenate([priced, pool[: 2 * len(widths)]])
         for _ in widths:
@@ -122,32 +123,34 @@ class _Stock:
         self.left = {length: count for length, count in histogram.items() if count > 0}
         self.lengths = sorted(self.left)
 
-    def fill_slots(self, slots: Sequence[int], count: int) -> Iterator[Pattern]:
-        """Fill ``count`` sequences, each slot with the longest piece left that fits it."""
-        while count > 0:
-            pattern = self._repeat(Counter(self._take_longest(slot) for slot in slots), count)
+    def fill(self, slots: Sequence[int], capacity: int, count: float) -> Iterator[Pattern]:
+        """Fill up to ``count`` sequences: each slot, and then any room that is left, with the longest piece that fits.
+
+        A slot may also use what the slots before it left unused. The piece that was meant for it fits wherever the
+        longer one would have gone, so this wins back the rounding of lengths and never costs a sequence.
+        """
+        while count > 0 and self.lengths:
+            pieces, room = Counter(), capacity - sum(slots)
+            for slot in chain(slots, repeat(0)):
+                room += slot
+                if self.lengths and self.lengths[0] <= room:
+                    length = self._take_longest(room)
+                    pieces[length] += 1
+                    room -= length
+                elif not slot:
+                    break
+            pattern = self._repeat(pieces, count)
             count -= pattern.count
             yield pattern
 
-    def fill_greedily(self, capacity: int) -> Iterator[Pattern]:
-        """Use up all pieces, first fit decreasing."""
-        while self.lengths:
-            pieces, room = Counter(), capacity
-            while self.lengths and self.lengths[0] <= room:
-                length = self._take_longest(room)
-                pieces[length] += 1
-                room -= length
-            yield self._repeat(pieces, None)
-
     def _take_longest(self, room: int) -> int:
         length = self.lengths[bisect_right(self.lengths, room) - 1]
         self._take(length, 1)
         return length
 
-    def _repeat(self, pieces: Counter[int], most: int | None) -> Pattern:
+    def _repeat(self, pieces: Counter[int], most: float) -> Pattern:
         """Add to one sequence, whose pieces are taken already, as many like it as there are pieces for."""
-        more = min(self.left[length] // each for length, each in pieces.items())
-        more = more if most is None else min(more, most - 1)
+        more = min(most - 1, *(self.left[length] // each for length, each in pieces.items()))
         for length, each in pieces.items():
             self._take(length, each * more)
         return Pattern(pieces, 1 + more)
