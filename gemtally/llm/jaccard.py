@@ -26,7 +26,7 @@ from gemtally.functions.sql import named, over
 from gemtally.llm import shingles, tiles
 from gemtally.llm.frames import attach, of_text, shuffle_partitions, stored
 from gemtally.operators.components import connected_components
-from gemtally.operators.joins import fits_broadcast, having_keys, lacking_keys, same_keys
+from gemtally.operators.joins import fits_broadcast, having_keys, lacking_keys
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -38,7 +38,8 @@ MAX_KEY_LIST_BYTES = 64 * 2**20
 _POPULAR_FROM = 16
 # What tells a document from others, even if ids are null or used twice.
 _IDENTITY = ("doc_id", "text_hash")
-_FIRST_DOCUMENT = "min(struct(doc_id IS NULL AS lacks_id, doc_id, text_hash))"
+# The same as one value, of which the least belongs to the smallest id that is not null.
+_DOCUMENT = "struct(doc_id IS NULL AS lacks_id, doc_id, text_hash)"
 
 
 def jaccard_join(
@@ -89,8 +90,8 @@ def _classes(docs: DataFrame, size: int, threshold: float, sets_per_slice: int)
     popularity.destroy()
 
     worded = sketches.where("n_shingles > 0")
-    per_set = named(first=_FIRST_DOCUMENT, copies="count(*)", n_shingles="first(n_shingles)", counts="first(counts)")
-    sets = stored(worded.groupBy("digest").agg(*per_set))
+    alike = named(n_shingles="first(n_shingles)", counts="first(counts)")
+    sets = stored(worded.groupBy("digest").agg(*named(first=f"min({_DOCUMENT})", copies="count(*)"), *alike))
     points = _blocks(worded).join(sets, F.expr("member = xxhash64(digest)")).select("block", "digest", "counts")
     bounded = _tiled(_sliced(points, f"count(*) / {sets_per_slice}"), ["digest", "counts"])
     survivors = bounded.mapInArrow(lambda rows: tiles.survivors(rows, exact), from_arrow_schema(tiles.SURVIVORS))
@@ -99,8 +100,7 @@ def _classes(docs: DataFrame, size: int, threshold: float, sets_per_slice: int)
 
     members = worded.select(*_IDENTITY, "n_shingles", "digest")
     classed = attach(members, _set_classes(sets, links), "digest", weight="copies", spread_by="doc_id")
-    own = "struct(doc_id IS NULL AS lacks_id, doc_id, text_hash) AS first"
-    blank = sketches.where("n_shingles = 0").selectExpr(*_IDENTITY, "n_shingles", own, "0L AS n_links")
+    blank = sketches.where("n_shingles = 0").select(*_IDENTITY, "n_shingles", *named(first=_DOCUMENT, n_links="0L"))
     return classed.select(*blank.columns).unionByName(blank)
 
 
@@ -154,12 +154,11 @@ def _with_texts(survivors: DataFrame, sets: DataFrame, texts: DataFrame, sets_pe
     sliced = _sliced(sized, f"greatest(count(*) / {sets_per_slice}, sum(n_shingles) / {SHINGLES_PER_SLICE})")
     # A set is in no more blocks than its prefix has shingles.
     seats = sliced.groupBy("digest").agg(*named(seats="sort_array(collect_list(struct(block, slices)))"))
-    wanted = stored(seats.join(sets, "digest").select("digest", "seats", "copies", "counts", "first.*"))
-    keys = wanted.select(*_IDENTITY)
+    wanted = stored(seats.join(sets, "digest").select("digest", "seats", "copies", "counts", "first"))
+    keys = wanted.select("first.*").select(*_IDENTITY)
     if fits_broadcast(keys, MAX_KEY_LIST_BYTES):
         texts = having_keys(texts, keys, broadcast=True)
-    once = texts.dropDuplicates(list(_IDENTITY))
-    fetched = once.alias("document").join(wanted.alias("wanted"), same_keys(_IDENTITY, "document", "wanted"))
+    fetched = texts.selectExpr(f"{_DOCUMENT} AS first", "text").dropDuplicates(["first"]).join(wanted, "first")
     seated = fetched.selectExpr("*", "posexplode(seats) AS (place, seat)").select("*", "seat.*")
     columns = ["digest", "copies", "counts", "earlier_blocks", "text"]
     return _tiled(seated.selectExpr("*", "slice(seats.block, 1, place) AS earlier_blocks"), columns)

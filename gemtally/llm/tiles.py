@@ -33,6 +33,8 @@ def survivors(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterato
         has_partner = np.zeros(len(members), bool)
         for left, right in _candidates(members, threshold):
             has_partner[left] = has_partner[right] = True
+            if has_partner.all():
+                break
         return [members[row] for row in np.flatnonzero(has_partner)]
 
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
