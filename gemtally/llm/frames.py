@@ -15,6 +15,19 @@ from gemtally.sources.scratch import output_folder
 
 MAX_SAMPLE_BYTES = 128 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Buffers grow in powers of two, and a batch ends with the row that passes this.
+_BATCH_BYTES = 7_500_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches of text that go to Python small, unless the session has its own limit.
+
+    By default they take up to 64 MB, of which every task holds several copies outside the Java heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.

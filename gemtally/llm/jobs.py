@@ -25,6 +25,7 @@ from gemtally.llm import (
     unigram,
     url_filter,
 )
+from gemtally.llm.frames import limit_batches
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -40,7 +41,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder."""
+    """A table of the data folder, in a session that is ready for long texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

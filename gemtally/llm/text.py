@@ -42,8 +42,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts, so that working memory does not depend on the size of the batch."""
-    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
+    """Cut a batch into runs of whole texts, so that working memory does not depend on the size of the batch.
+
+    That memory is handed back at the end, since Arrow would keep it while the worker is idle.
+    """
+    yield from bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
+    pa.default_memory_pool().release_unused()
 
 
 def framed(texts: pa.Array, before: bytes, after: bytes, fold_case: bool) -> tuple[bytes, np.ndarray]:

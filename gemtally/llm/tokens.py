@@ -56,17 +56,26 @@ class TextEncoder:
             self.words, self.offsets = self.words[:kept], self.offsets[: kept + 1]
             self.ids = self.ids[: self.offsets[-1]]
         words = _part_from_punctuation(split_words(texts, NON_SPACE, fold_case=False))
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words.to_arrow()]).dictionary_encode()
-        self.words = coded.dictionary
-        self._remember(self.words[known:].cast(pa.large_string()))
-        codes = coded.indices.to_numpy()[known:]
-        starts = self.offsets[codes]
-        lengths = self.offsets[1:][codes] - starts
-        return self.ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
+        coded = words.to_arrow().dictionary_encode()
+        places = self._places(coded.dictionary)
+        starts, lengths = self.offsets[places], self.offsets[places + 1] - self.offsets[places]
+        per_word = list_array(offsets_of(lengths), self.ids[ranges(starts, lengths)]).take(coded.indices)
+        return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.offsets].astype(np.int64)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, once the new ones are."""
+        # The many old words are looked up among these few, so that no large hash table is ever built.
+        matches = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        old, places = np.flatnonzero(matches >= 0), np.full(len(distinct), -1)
+        places[matches[old]] = old
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        self._remember(distinct.take(new))
+        return places
 
     def _remember(self, words: pa.Array) -> None:
         """Encode new words. Those of letters alone go first, since they can take the quick way."""
+        self.words, words = pa.concat_arrays([self.words, words]), words.cast(pa.large_string())
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         encoded = [
             self._encode_words(group[part].to_pylist())
