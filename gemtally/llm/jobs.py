@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gemtally.concurrency import run_together
 from gemtally.functions.sql import named
@@ -112,18 +113,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under PPM and under a word-unigram baseline; a fifth is not trained on."""
     docs = read_table(spark, data_dir, "documents")
     training = docs.where(f"NOT {HELD_OUT}")
+    # The two scores meet again by id and text, so null ids and repeated rows also give one row each.
+    keyed = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS doc_id", "text")
 
     def baseline() -> DataFrame:
         model = unigram.train_unigram(training)
         columns = named(train_tokens=f"{model.tokens}L", base_score="score")
-        scores = unigram.score_unigram(docs, model)
-        return scores.select("doc_id", *named(held_out=HELD_OUT), "n_tokens", "n_known", *columns)
+        return unigram.score_unigram(keyed, model).select("doc_id", "n_tokens", "n_known", *columns)
 
     def compression() -> DataFrame:
-        return ppm.score_ppm(docs, ppm.train_ppm(training)).selectExpr("doc_id AS scored_id", "score", "bits_per_byte")
+        return ppm.score_ppm(keyed, ppm.train_ppm(training)).drop("n_symbols").dropDuplicates(["doc_id"])
 
-    words, bytes_ = run_together(spark, lambda score: score(), [baseline, compression])
-    return words.join(bytes_, words["doc_id"].eqNullSafe(bytes_["scored_id"])).drop("scored_id")
+    by_words, by_bytes = run_together(spark, lambda score: score(), [baseline, compression])
+    both = by_words.join(by_bytes, "doc_id").withColumn("doc_id", F.col("doc_id.doc_id"))
+    return both.select("doc_id", *named(held_out=HELD_OUT), *both.columns[1:])
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,9 @@ def test_job_learns_only_from_documents_that_are_not_held_out(spark, sample_data
         for (doc_id, tokens, known, base), coded in zip(by_formula(training, rows), by_coding(training, rows, ORDER))
     ]
     assert_same_rows(jobs.language_model_scores(spark, folder), expected)
+
+
+def test_job_gives_one_row_for_each_odd_row(spark, tmp_path):
+    documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
+    scored = jobs.language_model_scores(spark, str(tmp_path))
+    assert_same_rows(scored.select("doc_id", "n_tokens"), [row[:2] for row in by_formula([], odd_rows())])
