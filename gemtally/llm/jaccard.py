@@ -26,7 +26,7 @@ from gemtally.functions.sql import named, over
 from gemtally.llm import shingles, tiles
 from gemtally.llm.frames import attach, of_text, shuffle_partitions, stored
 from gemtally.operators.components import connected_components
-from gemtally.operators.joins import fits_broadcast, having_keys, lacking_keys
+from gemtally.operators.joins import fits_broadcast, having_keys, hot_keys, lacking_keys, salted_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -92,14 +92,16 @@ def _classes(docs: DataFrame, size: int, threshold: float, sets_per_slice: int)
     worded = sketches.where("n_shingles > 0")
     alike = named(n_shingles="first(n_shingles)", counts="first(counts)")
     sets = stored(worded.groupBy("digest").agg(*named(first=f"min({_DOCUMENT})", copies="count(*)"), *alike))
-    points = _blocks(worded).join(sets, F.expr("member = xxhash64(digest)")).select("block", "digest", "counts")
-    bounded = _tiled(_sliced(points, f"count(*) / {sets_per_slice}"), ["digest", "counts"])
+    point = ["digest", "n_shingles", "counts"]
+    points = _blocks(worded).join(sets, F.expr("member = xxhash64(digest)")).select("block", *point)
+    bounded = _tiled(_sliced(points, f"count(*) / {sets_per_slice}"), point)
     survivors = bounded.mapInArrow(lambda rows: tiles.survivors(rows, exact), from_arrow_schema(tiles.SURVIVORS))
     candidates = _with_texts(survivors.distinct(), sets, texts, sets_per_slice)
     links = stored(candidates.mapInArrow(lambda rows: tiles.links(rows, size, exact), from_arrow_schema(tiles.LINKS)))
 
     members = worded.select(*_IDENTITY, "n_shingles", "digest")
-    classed = attach(members, _set_classes(sets, links), "digest", weight="copies", spread_by="doc_id")
+    salts = hot_keys(sets, "digest", "copies")
+    classed = salted_join(members, _set_classes(sets, links), "digest", salts=salts, spread_by="doc_id")
     blank = sketches.where("n_shingles = 0").select(*_IDENTITY, "n_shingles", *named(first=_DOCUMENT, n_links="0L"))
     return classed.select(*blank.columns).unionByName(blank)
 
@@ -132,8 +134,9 @@ def _blocks(sketches: DataFrame) -> DataFrame:
 def _sliced(members: DataFrame, slices: str) -> DataFrame:
     """Add the number of ``slices`` of each member's block, which is the aggregate ``slices`` rounded up."""
     members = stored(members)
-    blocks = stored(members.groupBy("block").agg(*named(members="count(*)", slices=f"int(ceil({slices}))")))
-    return attach(members, blocks, "block", weight="members", spread_by="digest")
+    blocks = members.groupBy("block").agg(*named(members="count(*)", slices=f"int(ceil({slices}))"))
+    large = stored(blocks.where("slices > 1"))
+    return attach(members, large, "block", weight="members", spread_by="digest", how="left").fillna({"slices": 1})
 
 
 def _tiled(members: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -150,8 +153,7 @@ def _tiled(members: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _with_texts(survivors: DataFrame, sets: DataFrame, texts: DataFrame, sets_per_slice: int) -> DataFrame:
     """The tiles of the surviving members, each with the text of one document that has its set."""
-    sized = survivors.join(sets.select("digest", "n_shingles"), "digest")
-    sliced = _sliced(sized, f"greatest(count(*) / {sets_per_slice}, sum(n_shingles) / {SHINGLES_PER_SLICE})")
+    sliced = _sliced(survivors, f"greatest(count(*) / {sets_per_slice}, sum(n_shingles) / {SHINGLES_PER_SLICE})")
     # A set is in no more blocks than its prefix has shingles.
     seats = sliced.groupBy("digest").agg(*named(seats="sort_array(collect_list(struct(block, slices)))"))
     wanted = stored(seats.join(sets, "digest").select("digest", "seats", "copies", "counts", "first"))
@@ -168,9 +170,10 @@ def _set_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each set: its ``copies``, the ``n_links`` of each of them, and the ``first`` row of its component."""
     edges = links.where("digest != root").selectExpr("digest AS source", "root AS target")
     labels = connected_components(edges).selectExpr("vertex AS digest", "component")
-    per_component = labels.join(sets, "digest").groupBy("component")
-    firsts = stored(per_component.agg(*named(overall="min(first)", sets="count(*)")))
     degrees = links.groupBy("digest").agg(F.sum("links").alias("links"))
-    linked = attach(labels, firsts, "component", weight="sets", spread_by="digest").join(degrees, "digest")
-    merged = named(first="coalesce(overall, first)", n_links="copies - 1 + coalesce(links, 0)")
-    return stored(sets.join(linked, "digest", "left").select("digest", "copies", *merged))
+    joined = sets.select("digest", "copies", "first").join(labels.join(degrees, "digest"), "digest", "left")
+    labelled = stored(joined.selectExpr("*", "copies - 1 + coalesce(links, 0) AS n_links").drop("links"))
+    linked, alone = labelled.where("component IS NOT NULL"), labelled.where("component IS NULL")
+    firsts = stored(linked.groupBy("component").agg(*named(first="min(first)", sets="count(*)")))
+    led = attach(linked.drop("first"), firsts, "component", weight="sets", spread_by="digest")
+    return led.drop("sets").unionByName(alone).drop("component")
