@@ -56,7 +56,8 @@ def page_views(docs: DataFrame, metadata: Sequence[str] = ("source", "lang")) ->
     Repeated rows and null ids are kept, and other columns are ignored.
     """
     tags = F.array(*(F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata)).cast("array<long>")
-    pages = docs.select("doc_id", F.xxhash64("text", tags).alias("draw"), "text", tags.alias("tags"))
+    text = F.col("text").cast("string")
+    pages = docs.select("doc_id", F.xxhash64(text, tags).alias("draw"), text, tags.alias("tags"))
     id_type = pages.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, draw LONG, n_words LONG, content BINARY, metadata BINARY"
     return stored(pages.mapInArrow(_views, schema))
