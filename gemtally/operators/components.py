@@ -6,6 +6,7 @@ all that the edges in its hands connect. Long chains and large hubs need no more
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,12 +21,14 @@ EDGES_PER_CHUNK = 1_000_000
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """For each ``vertex`` of undirected (``source``, ``target``) edges, its ``component``: one of its members."""
-    levels = []
+    levels, tasks = [], None
     for seed in count():
-        merged = checkpointed(_contract(edges, seed, edges_per_chunk))
+        merged = checkpointed(_contract(edges, seed, edges_per_chunk, tasks))
         levels.append(merged.where("is_first").selectExpr("vertex", "parent AS component"))
         crossing = merged.where("root != parent")
-        if crossing.isEmpty():
+        # Full chunks merge the most, so the shrinking graph is not spread over more tasks than it fills.
+        tasks = math.ceil(2 * crossing.count() / edges_per_chunk)
+        if not tasks:
             break
         edges = crossing.selectExpr("least(root, parent) AS source", "greatest(root, parent) AS target").distinct()
 
@@ -38,15 +41,16 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _contract(edges: DataFrame, seed: int, edges_per_chunk: int, tasks: int | None) -> DataFrame:
     """Each vertex with the ``root`` that it has in every chunk that mentions it, and the ``parent`` it merges into.
 
     The edges that start at a vertex go to one task, or to several if they are many. A vertex then has one row
     per chunk rather than per edge, and a root other than its parent is an edge of the contracted graph.
     """
     both_ways = edges.selectExpr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
+    by_source = both_ways.hint("rebalance", "source")
     roots = (
-        both_ways.hint("rebalance", "source")
+        (by_source.coalesce(tasks) if tasks else by_source)
         .selectExpr("*", *(f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("source", "target")))
         # Sorted, so that a task that is run again cuts the same chunks.
         .sortWithinPartitions("source_priority", "target_priority")
