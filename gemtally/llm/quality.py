@@ -26,6 +26,7 @@ VIEWS = ("content", "metadata")
 CELL_BITS = 16
 _ENTRY = np.dtype([("cell", "<u2"), ("value", "<f2")])
 _PENALTY = {"content": 0.01, "metadata": 1.0}
+_HEATS = 64
 _FEATURE_BYTES = "length(content) + length(metadata)"
 
 
@@ -141,11 +142,16 @@ def _surest(pool: DataFrame, models: dict[str, ViewModel], confidence: float, qu
     scored = pool.select("draw", *(_log_odds(models[view], view) for view in VIEWS))
     opinions = scored.unpivot("draw", list(VIEWS), "teacher", "log_odds")
     sure = opinions.where(_probability(F.abs("log_odds")) >= confidence).distinct()
-    # Spark applies the constant limit in every task before the shuffle.
-    place = F.row_number().over(Window.partitionBy("teacher", "good").orderBy(F.abs("log_odds").desc(), "draw"))
-    ranked = sure.selectExpr("*", "int(log_odds > 0) AS good").withColumn("place", place)
-    within_quota = f"place <= {max(quotas)} AND place <= if(good = 1, {quotas[1]}, {quotas[0]})"
-    return ranked.where(within_quota).select("draw", "teacher", "good")
+
+    def best(rows: DataFrame, *within: str) -> DataFrame:
+        window = Window.partitionBy("teacher", "good", *within).orderBy(F.abs("log_odds").desc(), "draw")
+        # Spark applies the constant limit in every task before the shuffle.
+        within_quota = f"place <= {max(quotas)} AND place <= if(good = 1, {quotas[1]}, {quotas[0]})"
+        return rows.withColumn("place", F.row_number().over(window)).where(within_quota)
+
+    # The tasks' best meet in heats first, so the final sees a fixed number of rows however many tasks there are.
+    entrants = sure.selectExpr("*", "int(log_odds > 0) AS good", f"spark_partition_id() % {_HEATS} AS heat")
+    return best(best(entrants, "heat").repartition(1)).select("draw", "teacher", "good")
 
 
 def _fit_view(view: str, training: pa.Table, held_out: pa.Table) -> ViewModel:
