@@ -1,14 +1,15 @@
 """Toxicity by a chain of linear classifiers (Read, Pfahringer, Holmes and Frank, 2009).
 
-Each category has a logistic model. It sees which telling words and word beginnings a text contains, and the
-probabilities of the categories before it. In training those probabilities are out of fold: they come from models
-that never saw the document, so a later model learns to trust them only as far as they hold on new text.
+Each category has a logistic model. It sees which telling words and word beginnings a text contains, which of them it
+uses often, and the probabilities of the categories before it. In training those probabilities are out of fold: they
+come from models that never saw the document, so a later model learns to trust them only as far as they hold on new
+text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,19 +17,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gemtally.llm.arrays import distinct, from_binary, offsets_of, owners, to_binary
+from gemtally.llm.arrays import bounded_runs, distinct, from_binary, offsets_of, owners, run_starts, to_binary
 from gemtally.llm.frames import MAX_SAMPLE_BYTES, collect_sample, of_text, sample_labels, stored
 from gemtally.llm.linear import SparseRows, fit_logistic, sigmoid
 from gemtally.llm.text import ALPHANUMERIC, split_words
 
 CELL_BITS = 22
-STEM_BYTES = 5
+STEM_BYTES = (4, 6)
+# A text uses a word or beginning often if it has it at least twice, and at least once in so many words.
+OFTEN_ONCE_IN = 200
 MAX_CELLS_PER_CATEGORY = 20_000
 # The G statistic that a cell without any bearing on the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 # How much commoner among positives a cell must be. Below that lie the everyday words of their language.
 MIN_RATE_RATIO = 2.5
 
+_CELL_MASK = 2**CELL_BITS - 1
+_ENTRIES_AT_ONCE = 2**20
+
 # Words by which a document that is labelled toxic, with no word on why, is put in a category for training.
 CATEGORY_CUES = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
@@ -109,7 +115,7 @@ def out_of_fold(present: SparseRows, earlier: np.ndarray, targets: np.ndarray, f
     for fold in np.unique(fold_of):
         held_out = fold_of == fold
         link = _fit_link(present, earlier, np.where(held_out, -1, targets))
-        probabilities[held_out] = link.predict(present.take(held_out), earlier[held_out])
+        probabilities[held_out] = link.predict(_only(present, link.cells).take(held_out), earlier[held_out])
     return probabilities
 
 
@@ -155,13 +161,28 @@ def _presence(cells: np.ndarray, offsets: np.ndarray) -> SparseRows:
 
 
 def _present_cells(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
-    """The cells into which each text's words and word beginnings hash; only the ``wanted`` ones, if given."""
+    """The cells into which each text's words and word beginnings hash, and the mirror cells of those it uses often.
+
+    Any long text has a telling beginning by chance; the mirror cell sets apart the texts that keep coming back to it.
+    With ``wanted``, cells are left out unless they or their mirror cells are among those.
+    """
     words = split_words(texts, ALPHANUMERIC)
-    cells = (np.concatenate([words.hashes(), words.beginnings(STEM_BYTES)]) >> (64 - CELL_BITS)).astype(np.int64)
-    entries = np.tile(owners(words.offsets), 2) << CELL_BITS | cells
-    entries = distinct(entries if wanted is None else entries[wanted[cells]])
+    text_of_word, lengths = owners(words.offsets), words.ends - words.starts
+    needed = np.ones(2**CELL_BITS, bool) if wanted is None else wanted | wanted[::-1]
+
+    def entries_of(hashes: np.ndarray, min_bytes: int) -> np.ndarray:
+        cells = (hashes >> (64 - CELL_BITS)).view(np.int64)
+        kept = needed[cells] & (lengths >= min_bytes)
+        return text_of_word[kept] << CELL_BITS | cells[kept]
+
+    uses = np.concatenate([entries_of(words.hashes(), 1), *(entries_of(words.beginnings(n), n) for n in STEM_BYTES)])
+    uses.sort()
+    firsts = np.flatnonzero(run_starts(uses))
+    present, counts = uses[firsts], np.diff(firsts, append=len(uses))
+    often = (counts > 1) & (counts * OFTEN_ONCE_IN >= np.diff(words.offsets)[present >> CELL_BITS])
+    entries = distinct(np.concatenate([present, present[often] ^ _CELL_MASK]))
     offsets = offsets_of(np.bincount(entries >> CELL_BITS, minlength=len(texts)))
-    return _presence((entries & (2**CELL_BITS - 1)).astype("<u4"), offsets)
+    return _presence((entries & _CELL_MASK).astype("<u4"), offsets)
 
 
 def _packed_cells(texts: pa.Array) -> pa.Array:
@@ -176,22 +197,35 @@ def _fit_link(present: SparseRows, earlier: np.ndarray, targets: np.ndarray) ->
     cells, evidence = _telling_cells(present, targets)
     # The penalty holds a weight back the more, the weaker the evidence for its cell is.
     scale = np.log(evidence / MIN_EVIDENCE)
-    number = np.zeros(2**CELL_BITS, np.uint16)
-    number[cells] = np.arange(1, len(cells) + 1)
-    entries = np.flatnonzero(number[present.columns])
-    columns = number[present.columns[entries]].astype(np.intp) - 1
-    rows = SparseRows(np.searchsorted(entries, present.offsets), columns, scale[columns])
+    telling = _only(present, cells)
+    columns = np.searchsorted(cells, telling.columns)
+    rows = SparseRows(telling.offsets, columns, scale[columns])
     rows, known = rows.beside(SparseRows.of(earlier), len(cells)), targets >= 0
     weights, bias = fit_logistic(rows.take(known), targets[known], len(cells) + earlier.shape[1], penalty=1.0)
     return Link(cells, weights[: len(cells)] * scale, weights[len(cells) :], bias)
 
 
+def _row_runs(present: SparseRows) -> Iterator[tuple[slice, slice]]:
+    """Runs of rows, each with its run of entries, so that no step needs a second copy of the whole sample."""
+    for rows in bounded_runs(np.diff(present.offsets), _ENTRIES_AT_ONCE):
+        yield rows, slice(present.offsets[rows.start], present.offsets[rows.stop])
+
+
+def _only(present: SparseRows, cells: np.ndarray) -> SparseRows:
+    """The same rows, of which there must be one, without their other cells."""
+    wanted = np.zeros(2**CELL_BITS, bool)
+    wanted[cells] = True
+    kept = np.concatenate([run.start + np.flatnonzero(wanted[present.columns[run]]) for _, run in _row_runs(present)])
+    return _presence(present.columns[kept], np.searchsorted(kept, present.offsets))
+
+
 def _telling_cells(present: SparseRows, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that positive rows fill far more often than others do, and the G statistic of each."""
-    target_of_entry = np.repeat(targets.astype(np.int8), np.diff(present.offsets))
+    """The cells that positive rows fill far more often than others do, in order, and the G statistic of each."""
+    lengths = np.diff(present.offsets)
     in_negative, in_positive = counts = np.zeros((2, 2**CELL_BITS), np.int32)
-    for label, of_label in enumerate(counts):
-        np.add.at(of_label, present.columns[target_of_entry == label], np.int32(1))
+    for rows, entries in _row_runs(present):
+        for label, of_label in enumerate(counts):
+            np.add.at(of_label, present.columns[entries][np.repeat(targets[rows] == label, lengths[rows])], np.int32(1))
     cells = np.flatnonzero(in_positive > 1)
     filled, class_sizes = np.stack([in_positive[cells], in_negative[cells]]), np.bincount(targets + 1)[:0:-1, None]
     observed = np.stack([filled, class_sizes - filled])
@@ -199,5 +233,5 @@ def _telling_cells(present: SparseRows, targets: np.ndarray) -> tuple[np.ndarray
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
     rates = filled / np.maximum(class_sizes, 1)
     telling = np.flatnonzero((rates[0] >= MIN_RATE_RATIO * rates[1]) & (evidence > MIN_EVIDENCE))
-    best = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CELLS_PER_CATEGORY]]
+    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CELLS_PER_CATEGORY]])
     return cells[best], evidence[best]

@@ -64,6 +64,18 @@ def test_chain_predicts_each_category_and_passes_it_on(spark):
     assert_same_rows(drop_toxic(docs, chain), documents(spark, [*clean, *odd_rows()]))
 
 
+def test_a_beginning_tells_where_it_recurs_but_not_where_a_long_text_has_it_by_chance(spark):
+    def text(n, words, uses):
+        return " ".join([prose(n, words), *(f"grobble{n}x{use}" for use in range(uses))])
+
+    rows = [(n, text(n, 60, 3 if n % 5 == 0 else int(n % 5 == 1))) for n in range(600)]
+    chain = train_chain(documents(spark, rows), labels_of(spark, [(n, int(n % 5 == 0)) for n in range(600)], "toxic"))
+    unseen = {1_000: (60, 2, True), 1_001: (60, 1, False), 1_002: (20_000, 3, False), 1_003: (20_000, 200, True)}
+    docs = documents(spark, [(n, text(n, words, uses)) for n, (words, uses, _) in unseen.items()])
+    verdicts = score_toxicity(docs, chain).select("doc_id", "is_toxic")
+    assert_same_rows(verdicts, [(n, is_toxic) for n, (_, _, is_toxic) in unseen.items()])
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0)], [(1, None)]], ids=["no labels", "clean only", "null only"])
 def test_nothing_is_toxic_without_a_toxic_example(spark, known):
     docs = documents(spark, [(1, "idiot"), (2, None)])
@@ -76,7 +88,7 @@ def test_toxicity_of_held_out_sample_documents(spark, sample_data):
     docs, labels = (jobs.read_table(spark, sample_data("0.1"), name) for name in ("documents", "labels"))
     chain = train_chain(docs, labels.where("doc_id % 4 != 0"), cues=CATEGORY_CUES)
     clean, toxic = held_out_rates(score_toxicity(docs, chain), labels, "toxic")
-    assert clean > 0.99 and toxic > 0.8
+    assert clean > 0.99 and toxic > 0.9
 
 
 def test_co_training_reaches_junk_that_no_label_shows(spark):
