@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gemtally.functions.money import PRICE_CENTS, dollars, percent
-from gemtally.functions.sql import UP_TO_HERE, computed_once, named, over, total
+from gemtally.functions.sql import UP_TO_HERE, named, over, total
 from gemtally.functions.times import MS_PER_HOUR, MS_PER_MINUTE, days_between, millis_between, monday_of, time_slot
 from gemtally.model import CHESTS, PURCHASES, UPGRADES
 from gemtally.operators.deliveries import attributed
@@ -142,36 +142,37 @@ def funnel_stages(events: DataFrame) -> DataFrame:
     """Per player, the first event, the first chest, the next upgrade, the next purchase and the last purchase.
 
     Within one time slot only a handful of a player's times can decide any of these, whatever stage the player had
-    reached before it. So each slot is thinned to those times first, and the stages are found among them. The set of
-    a slot's times is bounded by its length in milliseconds.
+    reached before it. So each slot is thinned to those times first, and the stages are found among them. Equal times
+    are merged before that, so a slot's rows are bounded by its length in milliseconds, and none are held in a set.
     """
     chest, upgrade, purchase = (
         f"IF(event_kind = '{kind.name}', event_timestamp, NULL)" for kind in (CHESTS, UPGRADES, PURCHASES)
     )
 
+    def earliest(time: str, start: str) -> str:
+        return f"min(IF(event_timestamp >= {start}, {time}, NULL))"
+
     def first_since(times: str, start: str) -> str:
         return f"array_min(filter({times}, moment -> moment >= {start}))"
 
-    slots = (
+    in_slot = over(["player_id", "slot"])
+    after_upgrades = ", ".join(earliest(purchase, start) for start in ("upgrade", "after_chest"))
+    decisive = (
         attributed(events)
-        .groupBy("player_id", *named(slot=time_slot("event_timestamp", _FUNNEL_SLOT_MINUTES)))
+        .select("player_id", "event_kind", "event_timestamp")
+        .distinct()
+        .selectExpr("*", f"{time_slot('event_timestamp', _FUNNEL_SLOT_MINUTES)} AS slot")
+        .selectExpr("*", f"min({chest}) {in_slot} AS chest", f"min({upgrade}) {in_slot} AS upgrade")
+        .selectExpr("*", f"{earliest(upgrade, 'chest')} {in_slot} AS after_chest")
+        .groupBy("player_id", "slot")
         .agg(
             *named(
                 opening="min(event_timestamp)",
-                chest=f"min({chest})",
-                upgrades=f"collect_set({upgrade})",
-                purchases=f"collect_set({purchase})",
+                chest="min(chest)",
+                upgrades="array(min(upgrade), min(after_chest))",
+                purchases=f"array(min({purchase}), {after_upgrades}, max({purchase}))",
             )
         )
-        .selectExpr("*", computed_once(upgrade="array_min(upgrades)", after_chest=first_since("upgrades", "chest")))
-    )
-    after_upgrades = ", ".join(first_since("purchases", start) for start in ("upgrade", "after_chest"))
-    decisive = slots.selectExpr(
-        "player_id",
-        "opening",
-        "chest",
-        "array(upgrade, after_chest) AS upgrades",
-        f"array(array_min(purchases), {after_upgrades}, array_max(purchases)) AS purchases",
     )
     return (
         decisive.selectExpr("*", f"min(chest) {over(['player_id'])} AS chest_at")

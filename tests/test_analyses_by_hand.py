@@ -66,6 +66,15 @@ def test_funnel_stages_may_tie_but_a_repurchase_may_not(spark, folder):
     assert_same_rows(jobs.conversion_funnel(spark, folder.path), [(MONDAY, 3, 3, 2, 2, 1, 1.5)])
 
 
+def test_funnel_passes_over_steps_that_come_too_early_within_minutes(spark, folder):
+    steps = (PURCHASES, UPGRADES, PURCHASES, CHESTS, PURCHASES, UPGRADES, PURCHASES)
+    hurried = [(kind, "hurried", n * MINUTE) for n, kind in enumerate(steps)]
+    prepared = [(CHESTS, "prepared", 7 * DAY), *((kind, "prepared", 8 * DAY + millis) for kind, _, millis in hurried)]
+    play(folder, *hurried, *prepared)
+    expected = [(MONDAY, 1, 1, 1, 1, 0, 6 / 60), (day(7), 1, 1, 1, 1, 1, 24 + 2 / 60)]
+    assert_same_rows(jobs.conversion_funnel(spark, folder.path), expected)
+
+
 def test_first_purchase_curve_counts_players_only_while_they_play(spark, folder):
     starts = [(TRADES, player, 0) for player in ("quick", "leaves", "slow", "stays")]
     play(folder, *starts, (PURCHASES, "quick", 0), (PURCHASES, "slow", 2 * DAY), (TRADES, "stays", 3 * DAY))

@@ -80,6 +80,12 @@ def test_restatement_report_shuffles_the_events_once(spark, odd_data):
     assert plan_of(JOBS["late_event_restatement"](spark, odd_data)).count("hashpartitioning(event_id") == 1
 
 
+def test_funnel_gathers_no_times_and_merges_equal_ones_before_the_shuffle(spark, odd_data):
+    plan = plan_of(JOBS["conversion_funnel"](spark, odd_data))
+    assert "collect_" not in plan
+    assert re.search(r"hashpartitioning\(player_id#\d+, event_kind#\d+, event_timestamp.*\n.*HashAggregate", plan)
+
+
 def test_layer_counts_store_a_row_per_kind_and_date_rather_than_per_event(spark, odd_data, monkeypatch):
     stored = []
     monkeypatch.setattr(report_jobs, "checkpointed", lambda rows: stored.append(rows.count()) or rows)
