@@ -4,10 +4,11 @@ A plain window sorts a whole group in one task, which fails for the player who s
 group is cut into slices of consecutive rows. Slices are scanned in parallel, and only one or two rows of each meet
 the rest of their group. No operator needs a join.
 
-By default the slices are runs of a few thousand rows of a distributed sort, which suits any distribution, even a flood
-of events that all claim the same time. A caller who knows an expression that cuts the order into runs of bounded length
-passes it as ``slice_by`` and saves that sort. Either way the order must leave no ties between different rows, so that
-a task that is run again cuts the same slices.
+By default the slices are runs of rows of a distributed sort, which suits any distribution, even a flood of events that
+all claim the same time. Along each task of the sort they get longer, so that both their number and their length grow
+only with the square root of its rows: two million rows make 45 slices of at most 90,000. A caller who knows an
+expression that cuts the order into runs of bounded length passes it as ``slice_by`` and saves that sort. Either way the
+order must leave no ties between different rows, so that a task that is run again cuts the same slices.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from gemtally.functions.sql import ALL_ROWS, BEFORE_HERE, UP_TO_HERE, over
 
-_ROWS_PER_SLICE = 4_096
+_ROWS_OF_FIRST_SLICE = 1_024
+# ``monotonically_increasing_id`` starts each task at a multiple of this.
+_IDS_PER_TASK = 2**33
 
 _SORT_KEY = re.compile(r"(?P<value>.+?)(?P<descending> DESC)?(?: NULLS (?P<nulls>FIRST|LAST))?")
 
@@ -44,9 +47,15 @@ def top_ranked(rows: DataFrame, order: Sequence[str], limit: int, rank: str) ->
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str | None = None) -> DataFrame:
     """Add the column ``slice``. Unless ``slice_by`` says otherwise, it rises along the order."""
-    if slice_by is None:
-        rows, slice_by = sorted_by(rows, [*keys, *order]), f"monotonically_increasing_id() DIV {_ROWS_PER_SLICE}"
-    return rows.selectExpr("*", f"{slice_by} AS slice")
+    if slice_by is not None:
+        return rows.selectExpr("*", f"{slice_by} AS slice")
+    in_task = f"_id % {_IDS_PER_TASK}"
+    return (
+        sorted_by(rows, [*keys, *order])
+        .selectExpr("*", "monotonically_increasing_id() AS _id")
+        .selectExpr("*", f"_id - {in_task} + floor(sqrt({in_task} DIV {_ROWS_OF_FIRST_SLICE})) AS slice")
+        .drop("_id")
+    )
 
 
 def running_totals(

@@ -4,7 +4,7 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations_with_replacement
+from itertools import accumulate, combinations_with_replacement, pairwise
 
 import pyarrow as pa
 import pytest
@@ -18,7 +18,7 @@ from gemtally.operators.joins import fits_broadcast, hot_keys, salted_join
 from gemtally.operators.least_squares import fit_differences
 from gemtally.operators.pagerank import pagerank
 from gemtally.operators.quantiles import exact_percentile, twice_median, with_ranks
-from gemtally.operators.sequences import numbered, running_maxima, running_totals, with_previous
+from gemtally.operators.sequences import numbered, running_maxima, running_totals, sliced, with_previous
 from tests.comparing import assert_same_rows, plain_result, rows_of
 
 
@@ -60,6 +60,17 @@ def test_a_flood_at_one_time_is_spread_over_tasks(frame, many_tasks):
     assert max(Counter(row[2] for row in rows).values()) < len(marks) / 3
 
 
+def test_a_hundred_times_the_rows_make_about_ten_times_the_slices(spark, many_tasks):
+    def slices(rows):
+        cut = sliced(spark.range(rows).selectExpr("-id AS time"), [], ["time"])
+        return sorted(rows_of(cut.groupBy("slice").agg(*named(first="min(time)", last="max(time)", rows="count(*)"))))
+
+    few, many = slices(40_000), slices(4_000_000)
+    assert len(many) <= 12 * len(few)
+    assert max(rows for *_, rows in many) < 4_000_000 / 50
+    assert all(earlier[2] + 1 == later[1] for earlier, later in pairwise(many))
+
+
 def test_numbering_runs_through_all_ranges(frame, many_tasks):
     words = [f"card {n % 150}" for n in range(200)]
     rows = frame([(word,) for word in [None, *words]], "word").repartition(3)
