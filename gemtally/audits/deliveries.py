@@ -18,14 +18,15 @@ from gemtally.plans.silver import IS_PURCHASE
 from gemtally.sources.scratch import checkpointed
 
 
-def ingest_lag(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per topic partition, how far the landed deliveries are behind the topic records."""
+def newest_offsets(landed: DataFrame) -> DataFrame:
+    """The ``landed_offset`` of each topic partition, found by reading all typed deliveries."""
+    partitions = landed.groupBy(*named(topic=f"concat('{TOPIC_PREFIX}', event_kind)"), "kafka_partition")
+    return checkpointed(partitions.agg(*named(landed_offset="max(kafka_offset)")))
+
+
+def ingest_lag(records: DataFrame, newest_landed: DataFrame) -> DataFrame:
+    """Per topic partition, how far its ``landed_offset`` is behind the topic records, which may start there."""
     position = ["topic", "kafka_partition"]
-    newest_landed = checkpointed(
-        landed.groupBy(*named(topic=f"concat('{TOPIC_PREFIX}', event_kind)"), "kafka_partition").agg(
-            *named(landed_offset="max(kafka_offset)")
-        )
-    )
     is_pending = "(landed_offset IS NULL OR kafka_offset > landed_offset)"
     waiting = (
         records.join(broadcast_if_small(newest_landed), position, "left")

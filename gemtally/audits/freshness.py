@@ -1,77 +1,80 @@
-"""How far each stored table is behind the raw tables, from the offsets that its refreshes have covered."""
+"""How far each stored table is behind the raw tables, from the offsets that its refreshes have covered.
+
+``messages`` are the ``raw_positions`` of deliveries with their ``kafka_ingested_at``. They are read once, and those that
+every table has covered are dropped before they are grouped.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import named, total
+from gemtally.functions.sql import named, one_of, small_table, total
 from gemtally.functions.times import from_epoch_ms, from_instant, millis_between
-from gemtally.model import KINDS_BY_NAME, TOPIC_PREFIX
+from gemtally.model import KINDS, EventKind
 from gemtally.operators.joins import broadcast_if_small
+from gemtally.operators.offsets import PARTITION, POSITION, outside_ranges, with_ranges
 from gemtally.plans.catalog import PUBLISHED
+from gemtally.plans.coverage import covered_ranges
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
 
-_PARTITION = ["topic", "kafka_partition"]
-_REFRESHES = pa.schema(
-    dict(table_name=pa.string(), ms=pa.int64(), topic=pa.string(), kafka_partition=pa.int32(), last_offset=pa.int64())
-)
-
-
-def logged_refreshes(refresh_log: DataFrame) -> DataFrame:
-    """The attempts of a refresh log that succeeded."""
-    succeeded = refresh_log.where("succeeded").drop("succeeded")
-    return succeeded.withColumn("refreshed_at", *named(utc=from_instant("refreshed_at")))
+_MESSAGE = (*POSITION, "kafka_ingested_at")
 
 
-def recorded_refreshes(warehouse: Warehouse) -> DataFrame:
-    """The same columns for the last refresh of each table of a warehouse."""
-    rows = []
-    for name, coverage in warehouse.progress.coverage.items():
-        # A table that has read nothing has been refreshed all the same.
-        rows.append((name, coverage.refreshed_ms))
-        for kind, offsets in coverage.offsets.items():
-            topic = KINDS_BY_NAME[kind].topic
-            rows += [(name, coverage.refreshed_ms, topic, int(part), offset) for part, offset in offsets.items()]
-    table = pa.Table.from_pylist([dict(zip(_REFRESHES.names, row)) for row in rows], _REFRESHES)
-    return warehouse.spark.createDataFrame(table).selectExpr("*", f"{from_epoch_ms('ms')} AS refreshed_at").drop("ms")
+class Backlog(NamedTuple):
+    """The times at which each ``table_name`` was ``refreshed_at``, and each message once per table that awaits it."""
 
+    refreshes: DataFrame
+    pending: DataFrame
 
-def freshness(
-    refreshes: DataFrame, messages: DataFrame, as_of: datetime, target_minutes: Mapping[str, int]
-) -> DataFrame:
-    """Per published table, the messages that no refresh has covered, how long the oldest has waited, and a status.
 
-    ``messages`` are typed deliveries with their lineage. They are read once, and those that every table has covered
-    are dropped before the shuffle.
-    """
+def logged_backlog(refresh_log: DataFrame, messages: DataFrame) -> Backlog:
+    """By a log of refreshes, each of which has covered its partitions up to a last offset if it succeeded."""
     covered = checkpointed(
-        refreshes.groupBy("table_name", *_PARTITION).agg(
-            *named(last_offset="max(last_offset)", refreshed_at="max(refreshed_at)")
-        )
+        refresh_log.where("succeeded")
+        .groupBy("table_name", *PARTITION)
+        .agg(*named(last_offset="max(last_offset)", refreshed_at=from_instant("max(refreshed_at)")))
     )
-    marks = broadcast_if_small(covered.groupBy(*_PARTITION).pivot("table_name", list(PUBLISHED)).max("last_offset"))
+    marks = broadcast_if_small(covered.groupBy(*PARTITION).pivot("table_name", list(PUBLISHED)).max("last_offset"))
 
     def if_pending(name: str) -> str:
-        kinds = ", ".join(f"'{kind.name}'" for kind in PUBLISHED[name].events.kinds)
-        return f"IF(event_kind IN ({kinds}) AND (kafka_offset <= {name}) IS NOT TRUE, '{name}', NULL)"
+        is_source = one_of("topic", (kind.topic for kind in PUBLISHED[name].events.kinds))
+        return f"IF({is_source} AND (kafka_offset <= {name}) IS NOT TRUE, '{name}', NULL)"
 
     awaited_by = f"array_compact(array({', '.join(map(if_pending, PUBLISHED))})) AS awaited_by"
-    pending = (
-        messages.selectExpr("*", f"concat('{TOPIC_PREFIX}', event_kind) AS topic")
-        .join(marks, _PARTITION, "left")
-        .selectExpr(*_PARTITION, "kafka_offset", "kafka_ingested_at", awaited_by)
-        .where("size(awaited_by) > 0")
-        .distinct()
-        .selectExpr("explode(awaited_by) AS table_name", "kafka_ingested_at AS sent_at", "1 AS pending")
+    awaited = messages.join(marks, list(PARTITION), "left").selectExpr(*_MESSAGE, awaited_by)
+    return _backlog(covered, awaited.where("size(awaited_by) > 0").distinct())
+
+
+def recorded_backlog(warehouse: Warehouse, messages: DataFrame) -> Backlog:
+    """By the exact ranges of offsets that the refresh jobs of a warehouse have recorded."""
+
+    def readers(kind: EventKind) -> str:
+        return ", ".join(f"'{name}'" for name, table in PUBLISHED.items() if kind in table.events.kinds)
+
+    read_by = "CASE topic " + " ".join(f"WHEN '{kind.topic}' THEN array({readers(kind)})" for kind in KINDS) + " END"
+    ranges = covered_ranges(warehouse, PUBLISHED)
+    doubtful = outside_ranges(messages, ranges.where(f"size(array_except({read_by}, covered_by)) = 0")).distinct()
+    awaited = (
+        with_ranges(doubtful, ranges, "covered_by")
+        .groupBy(*_MESSAGE)
+        .agg(*named(awaited_by=f"array_except({read_by}, flatten(collect_list(covered_by)))"))
     )
-    targets = ", ".join(f"'{name}', {target_minutes[name]}" for name in PUBLISHED)
-    facts = messages.sparkSession.sql(f"SELECT stack({len(PUBLISHED)}, {targets}) AS (table_name, target)")
-    for more in (covered.select("table_name", "refreshed_at"), pending):
+    times = [(name, coverage.refreshed_ms) for name, coverage in warehouse.progress.coverage.items()]
+    refreshes = small_table(warehouse.spark, times, "table_name STRING, ms BIGINT")
+    return _backlog(refreshes.selectExpr("table_name", f"{from_epoch_ms('ms')} AS refreshed_at"), awaited)
+
+
+def freshness(backlog: Backlog, as_of: datetime, target_minutes: Mapping[str, int]) -> DataFrame:
+    """Per published table, the messages that no refresh has covered, how long the oldest has waited, and a status."""
+    targets = [(name, target_minutes[name]) for name in PUBLISHED]
+    facts = small_table(backlog.pending.sparkSession, targets, "table_name STRING, target INT")
+    pending = backlog.pending.selectExpr("table_name", "kafka_ingested_at AS sent_at", "1 AS pending")
+    for more in (backlog.refreshes, pending):
         facts = facts.unionByName(more, allowMissingColumns=True)
 
     waited = millis_between("min(sent_at)", f"TIMESTAMP_NTZ '{as_of.isoformat(' ')}'")
@@ -91,3 +94,8 @@ def freshness(
           ELSE 'stale'
         END AS status"""
     return report.where("target_lag_minutes IS NOT NULL").selectExpr("*", status)
+
+
+def _backlog(refreshes: DataFrame, awaited: DataFrame) -> Backlog:
+    pending = awaited.selectExpr("explode(awaited_by) AS table_name", *_MESSAGE)
+    return Backlog(refreshes.select("table_name", "refreshed_at"), pending)

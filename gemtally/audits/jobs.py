@@ -9,12 +9,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.audits import deliveries, freshness, payloads, rules, storage, trends
+from gemtally.audits import deliveries, freshness, landed, payloads, rules, storage, trends
 from gemtally.functions.sql import union_all
 from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, Events
+from gemtally.operators.offsets import PARTITION, offset_ranges, raw_positions
 from gemtally.plans import catalog
 from gemtally.plans.tables import Tables
-from gemtally.sources.topics import read_kafka, subscribed
+from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import Warehouse
 
 DEFAULT_REPORT_TIME = datetime(2025, 3, 17)
@@ -108,10 +109,27 @@ def client_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
-    """Show per topic partition how far the raw tables are behind the topics: Kafka's, if servers are given."""
+    """Show per topic partition how far the raw tables are behind the topics: Kafka's, if servers are given.
+
+    A warehouse with a landing zone is judged by the progress that its ingest records. No raw row is read then, and the
+    topics only from the landed offsets on.
+    """
     tables = Tables(spark, data_dir)
-    records = read_kafka(spark, kafka_servers) if kafka_servers else subscribed(tables.inputs.read("topic_records"))
-    return deliveries.ingest_lag(records, tables.deliveries(KINDS, "kafka_partition", "kafka_offset"))
+    progress = landed.recorded_progress(tables.inputs)
+    if tables.inputs.landing_roots:
+        newest = landed.progress_table(tables.inputs, progress).select(*PARTITION, "landed_offset")
+    else:
+        newest = deliveries.newest_offsets(tables.deliveries(KINDS, "kafka_partition", "kafka_offset"))
+    start = {key: each.landed_offset for key, each in progress.items() if each.landed_offset is not None}
+    return deliveries.ingest_lag(landed.topic_records(tables.inputs, start, kafka_servers), newest)
+
+
+def ingest_status(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
+    """Show per topic partition how far a warehouse's ingest has got, what it set aside and what still waits.
+
+    This reads the recorded progress and the ends of the topics, changes nothing, and works while ingest runs.
+    """
+    return landed.ingest_status(Inputs(spark, data_dir), kafka_servers)
 
 
 def table_freshness(
@@ -125,14 +143,26 @@ def table_freshness(
 
     A warehouse is judged by the progress that its refresh jobs record, and a data folder by its ``refresh_log``.
     """
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, data_dir)
-    if warehouse.progress.versions or tables.inputs.data_dir != data_dir:
-        refreshes = freshness.recorded_refreshes(warehouse)
-    else:
-        refreshes = freshness.logged_refreshes(tables.inputs.read("refresh_log"))
     targets = dict.fromkeys(catalog.PUBLISHED, derived_lag_minutes)
     targets |= {table.name: event_lag_minutes for table in catalog.SILVER_EVENTS.values()}
-    return freshness.freshness(refreshes, tables.deliveries(KINDS, *LINEAGE_COLUMNS), as_of, targets)
+    return freshness.freshness(_backlog(spark, data_dir), as_of, targets)
+
+
+def pending_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges of raw offsets that each silver and gold table has yet to take in, to see what a backfill needs.
+
+    Tables are judged as by ``table_freshness``. A range never crosses a multiple of 4,096.
+    """
+    ranges = offset_ranges(_backlog(spark, data_dir).pending, "table_name")
+    return ranges.select("table_name", *PARTITION, "first_offset", "last_offset")
+
+
+def _backlog(spark: SparkSession, data_dir: str) -> freshness.Backlog:
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, data_dir)
+    messages = raw_positions(inputs.raw(), "kafka_ingested_at")
+    if warehouse.progress.versions or inputs.data_dir != data_dir:
+        return freshness.recorded_backlog(warehouse, messages)
+    return freshness.logged_backlog(inputs.read("refresh_log"), messages)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +203,11 @@ def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a warehouse's tables against a fresh rebuild, to confirm that increments have kept them right."""
     return storage.drift_from_rebuild(spark, data_dir)
+
+
+def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders of a warehouse that no current table uses, with their sizes, so that they can be cleared away.
+
+    Nothing is removed. A folder is safe to remove once no refresh is writing it and its last reader has finished.
+    """
+    return storage.unused_folders(Warehouse(spark, data_dir))

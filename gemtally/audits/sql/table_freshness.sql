@@ -1,36 +1,3 @@
-WITH sources AS (
-  SELECT
-    table_name,
-    target,
-    unnest(coalesce(kinds, ['gem_purchases', 'card_upgrades', 'chest_openings', 'player_trades'])) AS event_kind
-  FROM (
-    VALUES
-      ('silver_gem_purchases', 5, ['gem_purchases']),
-      ('silver_card_upgrades', 5, ['card_upgrades']),
-      ('silver_chest_openings', 5, ['chest_openings']),
-      ('silver_player_trades', 5, ['player_trades']),
-      ('silver_chest_cards_flattened', 10, ['chest_openings']),
-      ('silver_player_profiles', 10, NULL),
-      ('gold_daily_revenue', 10, NULL),
-      ('gold_retention_cohorts', 10, NULL),
-      ('gold_ltv_by_segment', 10, NULL),
-      ('gold_card_economy', 10, ['card_upgrades', 'chest_openings', 'player_trades']),
-      ('gold_spending_distribution', 10, ['gem_purchases'])
-  ) AS listed(table_name, target, kinds)
-),
-uncovered AS (
-  SELECT DISTINCT table_name, event_kind, kafka_partition, kafka_offset, sent_at
-  FROM sources JOIN raw_messages AS message USING (event_kind)
-  WHERE NOT EXISTS (
-    SELECT 1
-    FROM refresh_log AS attempt
-    WHERE succeeded
-      AND attempt.table_name = sources.table_name
-      AND attempt.topic = 'game.events.' || sources.event_kind
-      AND attempt.kafka_partition = message.kafka_partition
-      AND attempt.last_offset >= message.kafka_offset
-  )
-)
 SELECT
   table_name,
   (
@@ -50,5 +17,5 @@ SELECT
     WHEN lag_ms <= 60000 * target THEN 'fresh'
     ELSE 'stale'
   END AS status
-FROM (SELECT DISTINCT table_name, target FROM sources) AS listed LEFT JOIN uncovered USING (table_name)
+FROM (SELECT DISTINCT table_name, target FROM table_sources) AS listed LEFT JOIN unlogged_messages USING (table_name)
 GROUP BY table_name, target

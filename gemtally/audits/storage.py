@@ -1,15 +1,18 @@
-"""Stored tables against what a rebuild would give."""
+"""Stored tables against what a rebuild would give, and the folders that they have left behind."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.functions.sql import no_rows, union_all
+from gemtally.functions.sql import named, no_rows, small_table, total, union_all
 from gemtally.operators.joins import ROWS_GAINED, ROWS_LOST, signed_difference
 from gemtally.plans.catalog import PUBLISHED, silver_plan
 from gemtally.plans.rebuild import rebuild
+from gemtally.sources import files
 from gemtally.sources.inputs import Inputs
-from gemtally.sources.warehouse import Warehouse
+from gemtally.sources.warehouse import StoredTable, Warehouse
+
+_VERSIONED_LAYERS = ("silver", "gold", "state")
 
 
 def drift_from_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -30,3 +33,20 @@ def drift_from_rebuild(spark: SparkSession, root: str) -> DataFrame:
         )
         for table in tables
     )
+
+
+def unused_folders(warehouse: Warehouse) -> DataFrame:
+    """Each ``folder`` that is no part of its table's published version, with its ``data_files`` and their ``bytes``."""
+    spark = warehouse.spark
+    layers = [path for layer in _VERSIONED_LAYERS if files.exists(spark, path := f"{warehouse.root}/{layer}")]
+    tables = [StoredTable(name=name, schema="") for layer in layers for name in files.child_names(spark, layer)]
+    unused = [(table.name, folder) for table in tables for folder in warehouse.unused_folders(table)]
+    listing = spark.read.load([folder for _, folder in unused], "binaryFile", recursiveFileLookup=True)
+    sizes = listing.selectExpr("length", "regexp_extract(path, '([^/=]+)/([^/]+=[^/]+/)?[^/]+$') AS name")
+    folders = small_table(spark, unused, "table_name STRING, folder STRING")
+    return (
+        folders.selectExpr("*", "substring_index(folder, '/', -1) AS name")
+        .join(sizes, "name", "left")
+        .groupBy("table_name", "folder")
+        .agg(*named(data_files="count(length)", bytes=total("length")))
+    )

@@ -38,6 +38,7 @@ _OPTION_STYLES: dict[str, dict[str, Any]] = {
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     "Sequence[str]": {"nargs": "*"},
+    "Sequence[date]": {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Mapping[str, Any]": {"type": json.loads, "metavar": "JSON"},
 }
 

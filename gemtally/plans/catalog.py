@@ -12,6 +12,7 @@ from gemtally.model import (
     CHESTS,
     FIELDS_BY_COLUMN,
     KINDS,
+    LINEAGE,
     LINEAGE_COLUMNS,
     PURCHASES,
     TRADES,
@@ -20,6 +21,7 @@ from gemtally.model import (
     Events,
 )
 from gemtally.plans import gold, silver
+from gemtally.sources import locators
 from gemtally.sources.warehouse import StoredTable
 
 
@@ -27,9 +29,9 @@ class Restate(Enum):
     """How much of a derived table has to be computed again when some events change."""
 
     EVENTS = "a row depends only on one event, and follows it as soon as it is merged"
-    PERIODS = "a row depends only on the events of its own date"
-    PLAYERS = "a row depends only on one player's input rows"
-    SUMS = "every BIGINT column is a sum over players, and the other columns are the key"
+    TOTALS = "a row adds up events or players, so what they gave before is taken back and what they give now is added"
+    GROUPS = "a row depends only on the input rows of one player or date, which are at hand when those change"
+    DATES = "a row depends only on the events of its own date, which are read again"
     WHOLE = "the input is a summary, so the table is simply built again"
 
 
@@ -39,6 +41,22 @@ class EventTable(StoredTable):
 
     events: Events
 
+    @property
+    def index(self) -> StoredTable:
+        """A narrow table that says of each event id where its row lies and how recent that delivery is."""
+        recency = (f"{field.column} {field.column_type}" for field in LINEAGE)
+        return StoredTable(
+            name=f"state_index_of_{self.name}",
+            schema=", ".join([*(f"{key} STRING" for key in self.keys), "event_locator BIGINT", *recency]),
+            partitioned=True,
+            keys=self.keys,
+            located_by=locators.by_key("event_id"),
+        )
+
+    def index_entries(self, rows: DataFrame) -> DataFrame:
+        """What ``index`` holds for some of the table's rows."""
+        return rows.selectExpr(*self.keys, f"{self.located_by} AS event_locator", *LINEAGE_COLUMNS)
+
 
 @dataclass(frozen=True, kw_only=True)
 class DerivedTable(StoredTable):
@@ -47,6 +65,8 @@ class DerivedTable(StoredTable):
     inputs: tuple[Events | DerivedTable, ...]
     build: Callable[..., DataFrame]
     restate: Restate
+    # Totals are sums by ``keys``, except for these pairs of the least and the greatest of some value.
+    extremes: tuple[tuple[str, str], ...] = ()
     # Published tables that this one is defined by, although ``build`` takes a shorter way to the same figures.
     agrees_with: tuple[DerivedTable, ...] = ()
 
@@ -71,7 +91,14 @@ def event_table(name: str, kinds: tuple[EventKind, ...], columns: Iterable[str])
     schema = ", ".join(label + [f"{column} {FIELDS_BY_COLUMN[column].column_type}" for column in stored])
     keys = ("event_id", "event_kind") if label else ("event_id",)
     return EventTable(
-        name=name, schema=schema, dated_by="event_timestamp", partitioned=True, keys=keys, events=Events(kinds, stored)
+        name=name,
+        schema=schema,
+        dated_by="event_timestamp",
+        partitioned=True,
+        keys=keys,
+        located_by=locators.by_date_and_key("event_timestamp", "player_id" if "player_id" in stored else "event_id"),
+        then_by=("kafka_offset",),
+        events=Events(kinds, stored),
     )
 
 
@@ -112,12 +139,13 @@ PLAYER_DAYS = DerivedTable(
         "player_id STRING, activity_date DATE, first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ, "
         "purchases BIGINT, spend_cents BIGINT, first_purchase_at TIMESTAMP_NTZ, last_purchase_at TIMESTAMP_NTZ"
     ),
-    dated_by="activity_date",
     partitioned=True,
     keys=("player_id", "activity_date"),
+    located_by=locators.by_key("player_id"),
     inputs=(ACTIVITY,),
     build=silver.player_days,
-    restate=Restate.PERIODS,
+    restate=Restate.TOTALS,
+    extremes=(("first_seen_at", "last_seen_at"), ("first_purchase_at", "last_purchase_at")),
 )
 
 PROFILES = DerivedTable(
@@ -130,7 +158,17 @@ PROFILES = DerivedTable(
     keys=("player_id",),
     inputs=(PLAYER_DAYS,),
     build=silver.player_profiles,
-    restate=Restate.PLAYERS,
+    restate=Restate.GROUPS,
+)
+
+DAILY_COUNTS = DerivedTable(
+    name="state_daily_counts",
+    schema="activity_date DATE, "
+    + _counts(["player_days", "dau", "revenue_cents", "total_transactions", "paying_users"]),
+    keys=("activity_date",),
+    inputs=(PLAYER_DAYS,),
+    build=gold.daily_counts,
+    restate=Restate.TOTALS,
 )
 
 DAILY_REVENUE = DerivedTable(
@@ -139,18 +177,18 @@ DAILY_REVENUE = DerivedTable(
         "activity_date DATE, dau BIGINT, total_revenue DOUBLE, total_transactions BIGINT, paying_users BIGINT, "
         "arpdau DOUBLE, conversion_rate_pct DOUBLE"
     ),
-    dated_by="activity_date",
-    inputs=(PLAYER_DAYS,),
+    inputs=(DAILY_COUNTS,),
     build=gold.daily_revenue,
-    restate=Restate.PERIODS,
+    restate=Restate.WHOLE,
 )
 
 RETENTION_COUNTS = DerivedTable(
     name="state_retention_counts",
     schema=f"cohort_date DATE, cohort_size BIGINT, {_counts(f'retained_d{day}' for day in gold.RETENTION_DAYS)}",
+    keys=("cohort_date",),
     inputs=(PLAYER_DAYS,),
     build=gold.retention_counts,
-    restate=Restate.SUMS,
+    restate=Restate.TOTALS,
 )
 
 RETENTION = DerivedTable(
@@ -161,17 +199,37 @@ RETENTION = DerivedTable(
     restate=Restate.WHOLE,
 )
 
+SPEND_COUNTS = DerivedTable(
+    name="state_spend_counts",
+    schema=f"player_segment STRING, {_counts(['spend_cents', 'players', 'active_days', 'purchases'])}",
+    keys=("player_segment", "spend_cents"),
+    inputs=(PROFILES,),
+    build=gold.spend_counts,
+    restate=Restate.TOTALS,
+)
+
 LTV = DerivedTable(
     name="gold_ltv_by_segment",
     schema=(
         "player_segment STRING, player_count BIGINT, avg_ltv DOUBLE, median_ltv DOUBLE, max_ltv DOUBLE, "
         "total_revenue DOUBLE, avg_active_days DOUBLE, avg_purchases DOUBLE, avg_revenue_per_transaction DOUBLE"
     ),
-    inputs=(PROFILES,),
+    inputs=(SPEND_COUNTS,),
     build=gold.ltv_by_segment,
     restate=Restate.WHOLE,
 )
 
+CARD_COUNTS = DerivedTable(
+    name="state_card_counts",
+    schema="source STRING, card_id STRING, activity_date DATE, card_rarity STRING, "
+    + _counts(["mentions", "amount", "amounts"]),
+    keys=("source", "card_id", "activity_date", "card_rarity"),
+    located_by=locators.by_date("activity_date"),
+    inputs=(CARD_UPGRADES, CARD_REQUESTS, CARD_SUPPLY),
+    build=gold.card_counts,
+    restate=Restate.TOTALS,
+)
+
 CARD_ECONOMY = DerivedTable(
     name="gold_card_economy",
     schema=(
@@ -179,30 +237,31 @@ CARD_ECONOMY = DerivedTable(
         "avg_gold_cost DOUBLE, trade_demand BIGINT, trades_completed BIGINT, chest_supply BIGINT, "
         "demand_supply_ratio DOUBLE"
     ),
-    dated_by="activity_date",
-    inputs=(CARD_UPGRADES, CARD_REQUESTS, CARD_SUPPLY),
+    keys=("activity_date",),
+    inputs=(CARD_COUNTS,),
     build=gold.card_economy,
-    restate=Restate.PERIODS,
+    restate=Restate.GROUPS,
     agrees_with=(DROPS,),
 )
 
 BUYER_DAYS = DerivedTable(
     name="state_buyer_days",
     schema=f"player_id STRING, purchase_date DATE, {_counts(gold.SALES_COLUMNS)}",
-    dated_by="purchase_date",
     partitioned=True,
     keys=("player_id", "purchase_date"),
+    located_by=locators.by_key("player_id"),
     inputs=(SALES,),
     build=gold.buyer_days,
-    restate=Restate.PERIODS,
+    restate=Restate.TOTALS,
 )
 
 SEGMENT_SALES = DerivedTable(
     name="state_segment_sales",
     schema=f"purchase_date DATE, player_segment STRING, buyers BIGINT, {_counts(gold.SALES_COLUMNS)}",
+    keys=("purchase_date", "player_segment"),
     inputs=(BUYER_DAYS,),
     build=gold.segment_sales,
-    restate=Restate.SUMS,
+    restate=Restate.TOTALS,
 )
 
 SPENDING = DerivedTable(

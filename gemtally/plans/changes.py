@@ -1,14 +1,17 @@
-"""Measure how much an increment changes each published table."""
+"""Reports on what refreshes change: rows per published table, the events themselves, and revenue."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import union_all
+from gemtally.functions.money import PRICE_CENTS, dollars
+from gemtally.functions.sql import named, over, total, union_all
+from gemtally.functions.times import EVENT_DATE
 from gemtally.model import KINDS, Events
 from gemtally.operators.deliveries import latest_events
 from gemtally.operators.joins import ROWS_GAINED, ROWS_LOST, fits_broadcast, having_keys, signed_difference
-from gemtally.plans.catalog import PUBLISHED, Plan
+from gemtally.plans.catalog import PUBLISHED, SILVER_EVENTS, Plan
+from gemtally.plans.change_feed import finished, numbered_changes
 from gemtally.plans.incremental import apply_increment
 from gemtally.plans.revision import Revision
 from gemtally.sources.scratch import checkpointed
@@ -47,3 +50,33 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
         )
         for table in tables
     )
+
+
+def silver_changes(warehouse: Warehouse, wanted: Events, first: int = 1, last: int | None = None) -> DataFrame:
+    """``refresh_number``, ``event_kind``, some columns that the wanted kinds share, and ``change_sign``."""
+    return union_all(
+        numbered_changes(warehouse, SILVER_EVENTS[kind], finished(warehouse, first, last)).selectExpr(
+            "refresh_number", f"'{kind.name}' AS event_kind", *wanted.columns, "change_sign"
+        )
+        for kind in wanted.kinds
+    )
+
+
+def revenue_movements(changes: DataFrame) -> DataFrame:
+    """From the ``silver_changes`` of purchases, how each refresh moved the transactions and revenue of each date.
+
+    The movement is split into purchases that were new and corrections of known ones. Dates on which a refresh only
+    replaced purchases by others of the same number and value are left out.
+    """
+    is_new = f"count(*) {over(['refresh_number', 'event_id'])} = 1 AS is_new"
+    amounts = changes.selectExpr("*", is_new, f"change_sign * {PRICE_CENTS} AS cents")
+    dates = amounts.groupBy("refresh_number", *named(revenue_date=EVENT_DATE)).agg(
+        *named(
+            transactions_change="sum(change_sign)",
+            revenue_change_usd=dollars(total("cents")),
+            new_purchases="count_if(is_new)",
+            new_usd=dollars(total("IF(is_new, cents, 0)")),
+            corrected_usd=dollars(total("IF(is_new, 0, cents)")),
+        )
+    )
+    return dates.where("new_purchases > 0 OR transactions_change != 0 OR corrected_usd != 0")

@@ -1,35 +1,91 @@
-"""How far into the raw tables each stored table reaches, as the refresh jobs record it."""
+"""Which raw messages each stored table reflects, as the refresh jobs record it.
+
+A cut-off by time, or files that come out of order, leave holes below the greatest offset that has been read. So a table
+that reads raw rows stores the exact ranges of their offsets, under the number of the reading that first brought them.
+The tables derived from it only note the last such reading that they include.
+"""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import named
-from gemtally.model import KINDS, EventKind, Events
-from gemtally.operators.deliveries import typed_deliveries
-from gemtally.sources.warehouse import Coverage
+from gemtally.concurrency import run_together
+from gemtally.functions.sql import named, no_rows, union_all
+from gemtally.operators.deliveries import of_kinds
+from gemtally.operators.offsets import PARTITION, RANGES_SCHEMA, block_of, offset_ranges, outside_ranges, raw_positions
+from gemtally.plans.catalog import DerivedTable, EventTable, Plan
+from gemtally.plans.revision import Revision
+from gemtally.plans.tables import holding
+from gemtally.sources import locators
+from gemtally.sources.lookups import look_up
+from gemtally.sources.scratch import checkpointed
+from gemtally.sources.warehouse import Coverage, StoredTable, Warehouse
+
+Reader = EventTable | DerivedTable
+
+
+def reading(
+    revision: Revision, tables: Sequence[Reader], raw: DataFrame, work: Callable[[], object], anew: bool = False
+) -> dict[str, Coverage]:
+    """Do the work of bringing raw deliveries into some tables, and meanwhile stage the offsets that these then cover.
+
+    Those are added to the stored ones, unless the tables are built ``anew``.
+    """
+    steps = [work, *(partial(_stage_offsets, revision, table, raw, anew) for table in tables)]
+    _, *numbers = run_together(raw.sparkSession, lambda step: step(), steps)
+    return {table.name: Coverage(_now_ms(), {table.name: number}) for table, number in zip(tables, numbers)}
+
+
+def coverage_of_events(known: Mapping[str, Coverage], plan: Plan, tables: Iterable[DerivedTable]) -> dict[str, Coverage]:
+    """The coverage of derived tables that have just been brought in step with event tables of ``known`` coverage."""
+
+    def readings(table: DerivedTable) -> dict[str, int]:
+        return {each.name: known[each.name].readings[each.name] for each in holding(plan.event_tables, table.events)}
+
+    return {table.name: Coverage(_now_ms(), readings(table)) for table in tables}
+
+
+def covered_ranges(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """The stored ranges of raw offsets, each with those of the named tables that it is ``covered_by``."""
+    tests: dict[str, list[str]] = {}
+    for name in warehouse.progress.coverage.keys() & names:
+        for reader, number in warehouse.progress.coverage[name].readings.items():
+            tests.setdefault(reader, []).append(f"IF(reading <= {number}, '{name}', NULL)")
+    ranges = [no_rows(warehouse.spark, f"{RANGES_SCHEMA}, covered_by ARRAY<STRING>")]
+    for reader, of_reader in tests.items():
+        covered_by = f"array_compact(array({', '.join(of_reader)})) AS covered_by"
+        ranges.append(warehouse.read(_offsets_of(reader)).selectExpr("*", covered_by).drop("reading"))
+    return union_all(ranges)
+
+
+def _offsets_of(reader: str) -> StoredTable:
+    return StoredTable(
+        name=f"state_offsets_of_{reader}",
+        schema=f"{RANGES_SCHEMA}, reading INT",
+        located_by=locators.by_key(", ".join([*PARTITION, block_of("first_offset")])),
+    )
 
-Offsets = Mapping[str, Mapping[str, int]]
 
+def _stage_offsets(revision: Revision, table: Reader, raw: DataFrame, anew: bool) -> int:
+    warehouse, offsets = revision.warehouse, _offsets_of(table.name)
+    before = warehouse.progress.coverage.get(table.name)
+    number = before.readings.get(table.name, 0) + 1 if before else 1
+    positions = raw_positions(of_kinds(raw, table.events.kinds))
+    if anew:
+        revision.replace(offsets, offset_ranges(positions).selectExpr("*", f"{number} AS reading"))
+        return number
 
-def last_offsets(raw: DataFrame) -> Offsets:
-    """The greatest offset among raw deliveries, by kind and topic partition."""
-    positions = typed_deliveries(raw, Events(KINDS, ("kafka_partition", "kafka_offset"))).dropna()
-    greatest = positions.groupBy("event_kind", "kafka_partition").agg(*named(last_offset="max(kafka_offset)"))
-    offsets: dict[str, dict[str, int]] = {}
-    for kind, partition, offset in greatest.collect():
-        offsets.setdefault(kind, {})[str(partition)] = offset
-    return offsets
+    blocks = positions.groupBy(*PARTITION, *named(block=block_of("kafka_offset")))
+    known = look_up(warehouse, offsets, blocks.agg(*named(first_offset="min(kafka_offset)")))
+    added = checkpointed(offset_ranges(outside_ranges(positions, known)).selectExpr("*", f"{number} AS reading"))
+    if not added.isEmpty():
+        revision.patch(offsets, added, added.limit(0))
+    return number
 
 
-def covering(kinds: Iterable[EventKind], *read: Offsets) -> Coverage:
-    """The coverage of a table that is refreshed now, and has read these kinds as far as any of ``read`` says."""
-    offsets: dict[str, dict[str, int]] = {kind.name: {} for kind in kinds}
-    for kind, partitions in offsets.items():
-        for each in read:
-            for partition, offset in each.get(kind, {}).items():
-                partitions[partition] = max(offset, partitions.get(partition, offset))
-    return Coverage(round(time.time() * 1000), offsets)
+def _now_ms() -> int:
+    return round(time.time() * 1000)

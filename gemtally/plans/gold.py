@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gemtally.functions.money import PRICE_CENTS, cents, dollars, rounded_ratio, spend_segment
-from gemtally.functions.sql import named, over, total
+from gemtally.functions.sql import named, over, total, union_all
 from gemtally.functions.times import EVENT_DATE, days_between
 from gemtally.operators.quantiles import twice_median, with_ranks
 from gemtally.plans.silver import flatten_drops
@@ -15,20 +15,25 @@ from gemtally.plans.silver import flatten_drops
 RETENTION_DAYS = (1, 7, 10, 30)
 
 
-def daily_revenue(days: DataFrame) -> DataFrame:
-    """Active users, revenue, revenue per active user and payer conversion per date, from ``player_days``.
+def daily_counts(days: DataFrame) -> DataFrame:
+    """The ``player_days`` of each date, and their users, revenue, transactions and payers.
 
     A purchase without a player adds revenue but no user. Undated events form a row with users but no sales.
     """
     dated = "activity_date IS NOT NULL"
-    counts = days.groupBy("activity_date").agg(
+    return days.groupBy("activity_date").agg(
         *named(
+            player_days="count(*)",
             dau="count(player_id)",
             revenue_cents=total(f"IF({dated}, spend_cents, 0)"),
             total_transactions=total(f"IF({dated}, purchases, 0)"),
             paying_users=f"count_if({dated} AND player_id IS NOT NULL AND purchases > 0)",
         )
     )
+
+
+def daily_revenue(counts: DataFrame) -> DataFrame:
+    """Active users, revenue, revenue per active user and payer conversion per date, from ``daily_counts``."""
     return counts.selectExpr(
         "activity_date",
         "dau",
@@ -64,11 +69,15 @@ def retention_cohorts(counts: DataFrame, after_days: Sequence[int] = RETENTION_D
     )
 
 
-def ltv_by_segment(profiles: DataFrame) -> DataFrame:
-    """Spend so far, activity and purchase size of each segment, with an exact median."""
-    histogram = profiles.groupBy("player_segment", *named(spend_cents=cents("total_spend_usd"))).agg(
+def spend_counts(profiles: DataFrame) -> DataFrame:
+    """How many players have each lifetime spend, and their active days and purchases."""
+    return profiles.groupBy("player_segment", *named(spend_cents=cents("total_spend_usd"))).agg(
         *named(players="count(*)", active_days="sum(active_days)", purchases="sum(total_purchases)")
     )
+
+
+def ltv_by_segment(histogram: DataFrame) -> DataFrame:
+    """Spend so far, activity and purchase size of each segment, with an exact median, from ``spend_counts``."""
     ranked = with_ranks(histogram, keys=["player_segment"], value="spend_cents", weight="players")
     revenue, players = "sum(spend_cents * players)", "sum(players)"
     return ranked.groupBy("player_segment").agg(
@@ -110,18 +119,45 @@ def chest_supply(chests: DataFrame) -> DataFrame:
     return drops.groupBy("card_id", *named(activity_date=EVENT_DATE)).agg(*named(chest_supply="sum(quantity)"))
 
 
-def card_economy(upgrades: DataFrame, trades: DataFrame, chests: DataFrame) -> DataFrame:
-    """Each card's daily demand against its supply.
+def card_counts(upgrades: DataFrame, trades: DataFrame, chests: DataFrame) -> DataFrame:
+    """Per ``source``, card and date: how often the card occurs, the sum of an amount, and how often that is stated.
+
+    The amounts are the gold of upgrades, which are also told apart by rarity, completed trades, and copies dropped.
+    """
+
+    def counted(source: str, rows: DataFrame, card: str, rarity: str, amount: str) -> DataFrame:
+        groups = rows.groupBy(*named(card_id=card, activity_date=EVENT_DATE, card_rarity=rarity))
+        counts = groups.agg(*named(mentions="count(*)", amount=total(amount), amounts=f"count({amount})"))
+        return counts.selectExpr(f"'{source}' AS source", "*")
+
+    return union_all(
+        [
+            counted("upgrades", upgrades, "card_id", "card_rarity", "gold_cost"),
+            counted("requests", trades, "requested_card_id", "string(NULL)", "int(trade_status = 'COMPLETED')"),
+            counted("drops", flatten_drops(chests), "card_id", "string(NULL)", "quantity"),
+        ]
+    )
+
+
+def card_economy(counts: DataFrame) -> DataFrame:
+    """Each card's daily demand against its supply, from ``card_counts``.
 
     The rarity comes from upgrades only, so a card upgraded under two rarities on one day has two rows with the
     same trade and supply figures. Groups with a null card or date match nothing and stay rows of their own.
     """
     card_day = ["card_id", "activity_date"]
-    market = trade_demand(trades).join(chest_supply(chests), card_day, "full")
+
+    def of(source: str, **columns: str) -> DataFrame:
+        return counts.where(f"source = '{source}'").select(*card_day, *named(**columns))
+
+    gold = {"total_gold_spent": "amount", "avg_gold_cost": "try_divide(amount, amounts)"}
+    upgrades = of("upgrades", card_rarity="card_rarity", upgrade_count="mentions", **gold)
+    requests = of("requests", trade_demand="mentions", trades_completed="amount")
+    market = requests.join(of("drops", chest_supply="amount"), card_day, "full")
     of_upgrades = ("upgrade_count", "total_gold_spent", "avg_gold_cost")
     measures = (*of_upgrades, "trade_demand", "trades_completed", "chest_supply")
     ratio = rounded_ratio("coalesce(trade_demand, 0)", "chest_supply", 3)
-    return market.join(upgrade_demand(upgrades), card_day, "full").selectExpr(
+    return market.join(upgrades, card_day, "full").selectExpr(
         *card_day,
         "card_rarity",
         *(f"coalesce({measure}, 0) AS {measure}" for measure in measures),

@@ -1,38 +1,48 @@
 """Bring stored tables up to date with new deliveries, with the same result as a rebuild.
 
-There are two steps, which may run at different intervals. ``merge_deliveries`` patches the event tables and notes the
-periods that changed. ``restate`` then carries those periods through the derived tables. Tables that grow with events
-or players are patched with the rows that changed, so what is written follows the batch and not the history. No delivery
-is too late. Each step publishes one revision, so it can be interrupted anywhere and run again.
+There are two steps, which may run at different intervals. ``merge_deliveries`` patches the event tables and stores what
+it added and withdrew. ``restate`` then carries those changes through the derived tables. What either step reads and
+writes follows the batch and not the history, and yet no delivery is too late. Each step publishes one revision, so it
+can be interrupted anywhere and run again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
-from gemtally.functions.sql import named, union_all
-from gemtally.operators.deliveries import RECENCY, latest_events, of_kinds
-from gemtally.operators.joins import fits_broadcast, having_keys, same_keys, signed_difference
+from gemtally.operators.deliveries import RECENCY, latest_events
+from gemtally.operators.joins import having_keys, same_keys
 from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, Restate
-from gemtally.plans.coverage import covering
-from gemtally.plans.rebuild import build_missing, check_fit, coverage_of_events, derived_rows, reading, rebuild
+from gemtally.plans.change_feed import changes_in, record_refresh, write_changes
+from gemtally.plans.coverage import coverage_of_events, reading
+from gemtally.plans.rebuild import build_missing, check_fit, rebuild, with_kept_tables
+from gemtally.plans.restatement import Restatement
 from gemtally.plans.revision import Inspector, Revision, distinct_periods
 from gemtally.plans.tables import as_stored, select_events
+from gemtally.sources import locators
+from gemtally.sources.lookups import at_locators, look_up
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
 
 
-def apply_increment(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect: Inspector | None = None) -> None:
+def apply_increment(
+    warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect: Inspector | None = None, number: int = 0
+) -> None:
     """Merge raw deliveries into the event tables of a plan and restate its derived tables."""
-    merge_deliveries(warehouse, plan, raw, inspect)
+    merge_deliveries(warehouse, plan, raw, inspect, number)
     restate(warehouse, plan, inspect)
 
 
-def merge_deliveries(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect: Inspector | None = None) -> None:
-    """Upsert raw deliveries into the plan's event tables by event id, creating those that do not exist yet."""
+def merge_deliveries(
+    warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect: Inspector | None = None, number: int = 0
+) -> None:
+    """Upsert raw deliveries into the plan's event tables by event id, creating those that do not exist yet.
+
+    The changes are stored as the next refresh, or as refresh ``number`` if that is later.
+    """
     check_fit(warehouse, plan)
     existing = [table for table in plan.event_tables if warehouse.has(table)]
     absent = tuple(table for table in plan.event_tables if table not in existing)
@@ -41,151 +51,85 @@ def merge_deliveries(warehouse: Warehouse, plan: Plan, raw: DataFrame, inspect:
     if not existing:
         return
 
-    revision = Revision(warehouse, inspect)
+    revision, folders = Revision(warehouse, inspect), {}
 
-    def stage_all() -> None:
-        run_together(warehouse.spark, lambda table: _stage_events(revision, table, raw), existing)
+    def stage(table: EventTable) -> None:
+        if folder := _stage_events(revision, table, raw):
+            folders[table.name] = folder
 
-    offsets = reading(of_kinds(raw, plan.kinds), stage_all)
+    coverage = reading(revision, existing, raw, lambda: run_together(warehouse.spark, stage, existing))
     with warehouse.lock:
-        progress = warehouse.progress
-        stale, coverage, missed = dict(progress.stale_periods), {}, set()
+        in_step = set(warehouse.progress.in_step)
         for table in existing:
-            coverage[table.name] = covering(table.events.kinds, progress.coverage[table.name].offsets, offsets)
-            changed = revision.changes.get(table)
-            for kind in table.events.kinds if changed else ():
-                stale[kind.name] = sorted({*stale.get(kind.name, ()), *changed})
             for follower in _followers(table):
                 # One that another thread built while this batch was being staged has missed it, and is built again.
-                if follower.name in progress.in_step and revision.changes.get(follower) == changed:
+                if table in revision.changes and follower not in revision.changes:
+                    in_step.discard(follower.name)
+                elif follower.name in in_step:
                     coverage[follower.name] = coverage[table.name]
-                elif changed:
-                    missed.add(follower.name)
-        revision.publish(coverage, missed, stale_periods=stale, in_step=sorted({*progress.in_step} - missed))
+        revision.publish(coverage, refreshes=record_refresh(warehouse, folders, number), in_step=sorted(in_step))
 
 
-def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> None:
-    """Patch in the deliveries that are newer than the stored ones, and withdraw those that they replace."""
-    warehouse, keys = revision.warehouse, table.keys
-    arrivals = checkpointed(as_stored(table, latest_events(raw, table.events)))
-    if arrivals.isEmpty():
+def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None) -> None:
+    """Bring the plan's derived tables, and all others that the warehouse keeps, in step with the stored events."""
+    if not plan.derived:
         return
+    # The lock is held throughout, so that no merge is published while the events are being read.
+    with warehouse.lock:
+        check_fit(warehouse, plan)
+        progress, revision, whole = warehouse.progress, Revision(warehouse, inspect), with_kept_tables(warehouse, plan)
+        kept = [table for table in whole.derived if table.name in progress.in_step]
+        if progress.pending:
+            run_together(warehouse.spark, Restatement(revision, whole).stage, kept, after=lambda table: table.inputs)
+        if kept or progress.pending:
+            coverage = coverage_of_events(progress.coverage, whole, kept)
+            revision.publish(coverage, in_step=list(coverage), restated=progress.refreshes)
+        build_missing(warehouse, plan)
+
 
-    # A correction may move an event to any date, so its stored delivery is looked for in all periods.
-    stored = warehouse.read(table).selectExpr(*keys, "event_timestamp AS old_time", f"{RECENCY} AS recency")
-    rivals = having_keys(stored, arrivals.select(*keys), broadcast=fits_broadcast(arrivals.select(*keys)))
-    winners = checkpointed(
+def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> str | None:
+    """Patch in the deliveries that are newer than the stored ones, and return the folder of the changes, if any."""
+    warehouse = revision.warehouse
+    winners = checkpointed(_winners(warehouse, table, checkpointed(as_stored(table, latest_events(raw, table.events)))))
+    old_period = f"IF(beaten IS NULL, NULL, {warehouse.period_of(locators.date_in('beaten.locator'))})"
+    periods = distinct_periods(winners, warehouse.period_of("event_timestamp"), old_period)
+    if not periods:
+        return None
+
+    added, replacing = winners.drop("beaten"), winners.where("beaten IS NOT NULL")
+    nearby = at_locators(warehouse, table, replacing.select("beaten.*"))
+    folder = write_changes(warehouse, table, added, having_keys(nearby, replacing.select(*table.keys), broadcast=False))
+    withdrawn = changes_in(warehouse, table, [folder]).where("change_sign < 0")
+    placing = [name for name in (*table.keys, "event_timestamp", "player_id", *table.then_by) if name in added.columns]
+
+    patches = [
+        (table, added, withdrawn.select(*placing), periods),
+        (table.index, table.index_entries(added), withdrawn.select(*table.keys)),
+    ]
+    for follower in _followers(table):
+        if follower.name in warehouse.progress.in_step:
+            rows = follower.build(select_events(*follower.inputs, [(table.events, added)]))
+            patches.append((follower, rows, withdrawn.select(*follower.keys, "event_timestamp"), periods))
+    run_together(warehouse.spark, lambda patch: revision.patch(*patch), patches)
+    return folder
+
+
+def _winners(warehouse: Warehouse, table: EventTable, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that are new, or newer than their stored delivery. ``beaten`` says where that one lies.
+
+    A correction may move an event to any date, so the stored delivery is found through the index of all ids.
+    """
+    place = "struct(event_locator AS locator, kafka_offset) AS beaten"
+    rivals = look_up(warehouse, table.index, arrivals).selectExpr(*table.keys, place, f"{RECENCY} AS recency")
+    return (
         rivals.alias("rival")
-        .join(arrivals.alias("arrival"), same_keys(keys, "rival", "arrival"), "right")
+        .join(arrivals.alias("arrival"), same_keys(table.keys, "rival", "arrival"), "right")
         .where(f"recency IS NULL OR {RECENCY} > recency")
-        .selectExpr("arrival.*", "old_time", "recency IS NOT NULL AS replaces")
+        .select("arrival.*", "beaten")
     )
-    old_period = f"IF(replaces, {warehouse.period_of('old_time')}, NULL)"
-    if periods := distinct_periods(winners, warehouse.period_of("event_timestamp"), old_period):
-        added = winners.drop("old_time", "replaces")
-        withdrawn = winners.where("replaces").selectExpr(*keys, "old_time AS event_timestamp")
-        revision.patch(table, added, withdrawn, periods)
-        for follower in _followers(table):
-            if follower.name in warehouse.progress.in_step:
-                rows = follower.build(select_events(*follower.inputs, [(table.events, added)]))
-                revision.patch(follower, rows, withdrawn, periods)
 
 
 def _followers(table: EventTable) -> list[DerivedTable]:
     """The tables whose rows each depend on one event of this table."""
     per_event = [each for each in FULL_PLAN.derived if each.restate is Restate.EVENTS]
     return [each for each in per_event if each.events.kinds == table.events.kinds]
-
-
-def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None) -> None:
-    """Bring the plan's derived tables in step with its stored events.
-
-    Derived tables outside the plan are outdated by a change, and are built anew when a plan next includes them.
-    """
-    if not plan.derived:
-        return
-    # The lock is held throughout, so that no merge is published while the events are being read.
-    with warehouse.lock:
-        check_fit(warehouse, plan)
-        progress, revision = warehouse.progress, Revision(warehouse, inspect)
-        patchable = [table for table in plan.derived if table.name in progress.in_step]
-        coverage = coverage_of_events(warehouse, plan, patchable)
-        if progress.stale_periods:
-            stage = _Restatement(revision, plan).stage
-            run_together(warehouse.spark, stage, patchable, after=lambda table: table.inputs)
-            revision.publish(coverage, progress.in_step - coverage.keys(), in_step=list(coverage), stale_periods={})
-        elif patchable:
-            revision.publish(coverage)
-        build_missing(warehouse, plan)
-
-
-@dataclass(frozen=True)
-class _ChangedPlayers:
-    """The players whose rows in a daily summary changed, and whether their ids are few enough to broadcast."""
-
-    ids: DataFrame
-    small: bool
-
-    def among(self, rows: DataFrame) -> DataFrame:
-        return having_keys(rows, self.ids, broadcast=self.small)
-
-
-class _Restatement:
-    """Stages each derived table in the way that its ``Restate`` setting allows."""
-
-    def __init__(self, revision: Revision, plan: Plan) -> None:
-        self.revision = revision
-        self._warehouse = revision.warehouse
-        self._plan = plan
-        self._changed: dict[DerivedTable, _ChangedPlayers] = {}
-
-    def stage(self, table: DerivedTable) -> None:
-        match table.restate:
-            case Restate.PERIODS:
-                self._stage_periods(table)
-            case Restate.PLAYERS:
-                self._stage_players(table)
-            case Restate.SUMS:
-                self._stage_sums(table)
-            case Restate.WHOLE:
-                self._stage_whole(table)
-
-    def _stage_periods(self, table: DerivedTable) -> None:
-        """Compute the stale periods again. A daily summary of players is patched with the rows that differ."""
-        stale = self._warehouse.progress.stale_periods
-        periods = sorted({period for kind in table.events.kinds for period in stale.get(kind.name, ())})
-        if not periods:
-            return
-        rows = derived_rows(self.revision, self._plan, table, periods)
-        if "player_id" not in table.keys:
-            self.revision.replace(table, rows, periods)
-            return
-        differing = checkpointed(signed_difference(self._warehouse.read(table, periods), rows))
-        if not differing.isEmpty():
-            added, withdrawn = differing.where("change > 0").drop("change"), differing.where("change < 0")
-            self.revision.patch(table, added, withdrawn.select(*table.keys), periods)
-            ids = differing.select("player_id")
-            self._changed[table] = _ChangedPlayers(ids, fits_broadcast(ids))
-
-    def _stage_players(self, table: DerivedTable) -> None:
-        (source,) = table.inputs
-        if players := self._changed.get(source):
-            renewed = table.build(players.among(self.revision.revised(source)))
-            self.revision.patch(table, renewed, players.ids.distinct())
-
-    def _stage_sums(self, table: DerivedTable) -> None:
-        """Take back all that the changed players added to the sums, and add what they contribute now."""
-        (source,) = table.inputs
-        if players := self._changed.get(source):
-            stored = self._warehouse.read(table)
-            amounts = [name for name, kind in stored.dtypes if kind == "bigint"]
-            keys = [name for name in stored.columns if name not in amounts]
-            old = table.build(players.among(self._warehouse.read(source)))
-            new = table.build(players.among(self.revision.revised(source)))
-            terms = union_all([stored, old.selectExpr(*keys, *(f"-{name} AS {name}" for name in amounts)), new])
-            sums = terms.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in amounts}))
-            self.revision.replace(table, sums.where(" OR ".join(f"{name} != 0" for name in amounts)))
-
-    def _stage_whole(self, table: DerivedTable) -> None:
-        if any(source in self.revision.changes for source in table.inputs):
-            self.revision.replace(table, derived_rows(self.revision, self._plan, table))

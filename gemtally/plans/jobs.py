@@ -12,17 +12,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.functions.sql import union_all
-from gemtally.model import CHESTS, DEFAULT_CUT_OFF, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, EventKind
+from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, EventKind, Events
 from gemtally.operators.deliveries import split_by_send_time
 from gemtally.plans import catalog, gold
 from gemtally.plans.catalog import DerivedTable, EventTable
-from gemtally.plans.changes import apply_and_measure
+from gemtally.plans.change_feed import finished, numbered_changes
+from gemtally.plans.changes import apply_and_measure, revenue_movements, silver_changes
 from gemtally.plans.incremental import apply_increment, restate
 from gemtally.plans.rebuild import control_total, control_totals, rebuild, rebuild_alone
 from gemtally.plans.tables import Tables
 from gemtally.sources.inputs import Inputs
+from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
 
+# Where ``refresh_change_feed`` starts its batches, unless it is given other dates.
+BATCH_CUT_OFFS = (date(2025, 3, 14), date(2025, 3, 16))
+
 
 def _store(spark: SparkSession, data_dir: str, output_dir: str | None, table: EventTable | DerivedTable) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
@@ -125,6 +130,44 @@ def read_during_refresh(
     return union_all([*before, *open_readers("after")])
 
 
+def refresh_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_offs: Sequence[date] = BATCH_CUT_OFFS
+) -> DataFrame:
+    """Refresh all tables batch by batch, and list the events that each refresh added or withdrew.
+
+    Each of the ``cut_offs`` starts a batch of deliveries, by their send time. A warehouse without silver events is first
+    built from the deliveries sent before them all. The changes stay stored with all their silver columns, and
+    ``event_changes`` reads them by number.
+    """
+    warehouse = _refreshed_in_batches(spark, data_dir, output_dir, cut_offs)
+    changes = silver_changes(warehouse, Events(KINDS, ("event_id", "event_timestamp", "player_id", *LINEAGE_COLUMNS)))
+    leading = ["refresh_number", "event_kind", "event_id", "change_sign"]
+    return changes.select(*leading, *changes.drop(*leading).columns)
+
+
+def event_changes(
+    spark: SparkSession, data_dir: str, kind: str = PURCHASES.name, first: int = 1, last: int | None = None
+) -> DataFrame:
+    """Show the whole silver rows of one kind that a warehouse's refreshes, from number to number, added or withdrew."""
+    warehouse = Warehouse(spark, data_dir)
+    return numbered_changes(warehouse, catalog.published_table(f"silver_{kind}"), finished(warehouse, first, last))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str, first: int = 1, last: int | None = None) -> DataFrame:
+    """Explain by how much each refresh of a warehouse moved the revenue of each date, and through which kind of change."""
+    sales = Events((PURCHASES,), ("event_id", "event_timestamp", "usd_price"))
+    return revenue_movements(silver_changes(Warehouse(spark, data_dir), sales, first, last))
+
+
+def _refreshed_in_batches(spark: SparkSession, data_dir: str, root: str | None, cut_offs: Sequence[date]) -> Warehouse:
+    warehouse, (start, *ends) = Warehouse(spark, root), sorted(cut_offs)
+    remaining = _increment_for(warehouse, data_dir, start)
+    for number, end in enumerate([*ends, None], 1):
+        batch, remaining = split_by_send_time(remaining, end) if end else (remaining, None)
+        apply_increment(warehouse, catalog.FULL_PLAN, batch, number=number)
+    return warehouse
+
+
 def _increment_for(warehouse: Warehouse, data_dir: str, cut_off: date) -> DataFrame:
     """The deliveries sent from ``cut_off`` on, once the warehouse has all tables to merge them into."""
     earlier, increment = split_by_send_time(Inputs.feeding(warehouse.spark, data_dir, warehouse.root).raw(), cut_off)
@@ -132,7 +175,8 @@ def _increment_for(warehouse: Warehouse, data_dir: str, cut_off: date) -> DataFr
         restate(warehouse, catalog.FULL_PLAN)
     else:
         rebuild(warehouse, catalog.FULL_PLAN, earlier)
-    return increment
+    # Picking them by their send time reads all raw rows, so it is done once.
+    return checkpointed(increment)
 
 
 def _parse(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
 from gemtally.functions.sql import total, union_all
 from gemtally.model import Events
-from gemtally.operators.deliveries import latest_events, of_kinds
-from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, refresh_plan
-from gemtally.plans.coverage import Offsets, covering, last_offsets
+from gemtally.operators.deliveries import latest_events
+from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, refresh_plan, silver_plan
+from gemtally.plans.change_feed import record_rebuild
+from gemtally.plans.coverage import coverage_of_events, reading
 from gemtally.plans.revision import Revision
 from gemtally.plans.tables import as_stored, holding, select_events
-from gemtally.sources.warehouse import Coverage, StoredTable, Warehouse
+from gemtally.sources.warehouse import StoredTable, Warehouse
 
 # The column of each published table whose sum is reported beside its row count.
 CONTROL_COLUMNS = {
@@ -39,38 +40,58 @@ def check_fit(warehouse: Warehouse, plan: Plan) -> None:
         raise ValueError(f"{warehouse.root} keeps its events in {events_in}; give this job its own folder.")
 
 
+def with_kept_tables(warehouse: Warehouse, plan: Plan) -> Plan:
+    """The plan together with all that the warehouse keeps in step, so that a job for some tables strands no other."""
+    if plan.events_in != FULL_PLAN.events_in:
+        return plan
+    return silver_plan([*plan.tables, *(each for each in FULL_PLAN.derived if each.name in warehouse.progress.in_step)])
+
+
 def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
     """Replace every table of the plan by its result over ``raw``, all at once or, if anything fails, not at all.
 
     Each raw table's events are read once and everything else is built from those, so all tables reflect the same
-    deliveries. A table starts as soon as its own inputs are written. Other stored tables that were derived from the
-    replaced events are outdated by this.
+    deliveries. A table starts as soon as its own inputs are written. Other stored tables that are derived from the
+    replaced events are built again too.
     """
     check_fit(warehouse, plan)
-    revision = Revision(warehouse)
+    revision, whole = Revision(warehouse), with_kept_tables(warehouse, plan)
+    replaced = [table for table in plan.event_tables if warehouse.has(table)]
+    # Merged changes that still wait would be counted twice in a rebuilt table, so then no table keeps waiting for them.
+    restates = bool(replaced or plan.derived)
+    derived = [
+        table
+        for table in whole.derived
+        if table in plan.derived or holding(replaced, table.events) or (restates and warehouse.progress.pending)
+    ]
+    indexed = {table.index: table for table in plan.event_tables}
 
-    def write(table: EventTable | DerivedTable) -> None:
+    def write(table: StoredTable) -> None:
         if isinstance(table, EventTable):
             revision.replace(table, as_stored(table, latest_events(raw, table.events)))
+        elif isinstance(table, DerivedTable):
+            _stage_derived(revision, whole, table)
         else:
-            _stage_derived(revision, plan, table)
+            revision.replace(table, indexed[table].index_entries(revision.revised(indexed[table])))
+
+    def inputs_of(table: StoredTable) -> list[StoredTable]:
+        return [indexed[table]] if table in indexed else _stored_inputs(whole, table)
 
     def write_all() -> None:
-        run_together(warehouse.spark, write, plan.tables, after=lambda table: _stored_inputs(plan, table))
+        run_together(warehouse.spark, write, [*plan.event_tables, *derived, *indexed], after=inputs_of)
 
-    offsets = reading(of_kinds(raw, plan.kinds), write_all)
-    coverage = {table.name: covering(table.events.kinds, offsets) for table in plan.tables}
-    outdated = {table.name for table in FULL_PLAN.derived if holding(plan.event_tables, table.events)} - coverage.keys()
+    coverage = reading(revision, plan.event_tables, raw, write_all, anew=True)
     with warehouse.lock:
-        progress = warehouse.progress
-        in_step = sorted({*progress.in_step, *(table.name for table in plan.derived)} - outdated)
-        rebuilt = {kind.name for kind in plan.kinds}
-        stale = {kind: periods for kind, periods in progress.stale_periods.items() if kind not in rebuilt}
-        revision.publish(coverage, outdated, events_in=plan.events_in, in_step=in_step, stale_periods=stale)
+        coverage |= coverage_of_events(warehouse.progress.coverage | coverage, whole, derived)
+        state = {}
+        if restates:
+            number = record_rebuild(warehouse, replaced)
+            state = {"refreshes": number, "restated": number, "in_step": [table.name for table in whole.derived]}
+        revision.publish(coverage, events_in=plan.events_in, **state)
 
 
 def build_missing(warehouse: Warehouse, plan: Plan) -> None:
-    """Build, from the stored events, those derived tables of the plan that are not in step with them."""
+    """Build, from the stored events, those derived tables of the plan that are not in step. No change may be pending."""
     in_step = warehouse.progress.in_step
     missing = [table for table in plan.derived if table.name not in in_step]
     if missing:
@@ -78,7 +99,7 @@ def build_missing(warehouse: Warehouse, plan: Plan) -> None:
         run_together(
             warehouse.spark, lambda table: _stage_derived(revision, plan, table), missing, lambda table: table.inputs
         )
-        coverage = coverage_of_events(warehouse, plan, missing)
+        coverage = coverage_of_events(warehouse.progress.coverage, plan, missing)
         revision.publish(coverage, in_step=[*in_step, *coverage])
 
 
@@ -88,7 +109,7 @@ def rebuild_alone(warehouse: Warehouse, table: EventTable | DerivedTable, raw: D
     A derived table is built in a single query that stores none of its inputs, unless the warehouse holds other tables.
     Its inputs are then rebuilt with it, so that they cannot contradict it.
     """
-    if isinstance(table, EventTable) or warehouse.progress.versions.keys() - {table.name}:
+    if isinstance(table, EventTable) or warehouse.progress.coverage.keys() - {table.name}:
         rebuild(warehouse, refresh_plan([table]), raw)
         return
 
@@ -99,19 +120,7 @@ def rebuild_alone(warehouse: Warehouse, table: EventTable | DerivedTable, raw: D
         return warehouse.grouped_by_period(events, "event_timestamp") if table.comes_grouped else events
 
     revision = Revision(warehouse)
-    offsets = reading(of_kinds(raw, table.events.kinds), lambda: revision.replace(table, derive(table)))
-    revision.publish({table.name: covering(table.events.kinds, offsets)})
-
-
-def reading(raw: DataFrame, work: Callable[[], object]) -> Offsets:
-    """Do some work on raw deliveries, and meanwhile find out how far they reach."""
-    return run_together(raw.sparkSession, lambda step: step(), [work, lambda: last_offsets(raw)])[1]
-
-
-def coverage_of_events(warehouse: Warehouse, plan: Plan, tables: Iterable[DerivedTable]) -> dict[str, Coverage]:
-    """The coverage of derived tables that have just been brought in step with the plan's stored events."""
-    read = [warehouse.progress.coverage[table.name].offsets for table in plan.event_tables]
-    return {table.name: covering(table.events.kinds, *read) for table in tables}
+    revision.publish(reading(revision, [table], raw, lambda: revision.replace(table, derive(table)), anew=True))
 
 
 def control_total(table: StoredTable, rows: DataFrame, label: str) -> DataFrame:
@@ -129,21 +138,15 @@ def control_totals(warehouse: Warehouse, plan: Plan) -> DataFrame:
     )
 
 
-def stored_events(
-    read: Callable[..., DataFrame], plan: Plan, wanted: Events, periods: Sequence[str] | None = None
-) -> DataFrame:
-    """Answer a request from the plan's event tables, as ``read`` gives them, for all periods or some."""
-    return select_events(wanted, ((table.events, read(table, periods)) for table in holding(plan.event_tables, wanted)))
+def stored_events(read: Callable[[EventTable], DataFrame], plan: Plan, wanted: Events) -> DataFrame:
+    """Answer a request from the plan's event tables, or from those of their rows that ``read`` gives."""
+    return select_events(wanted, ((table.events, read(table)) for table in holding(plan.event_tables, wanted)))
 
 
-def derived_rows(
-    revision: Revision, plan: Plan, table: DerivedTable, periods: Sequence[str] | None = None
-) -> DataFrame:
-    """A derived table, or some periods of it, built from its inputs as the revision has them."""
+def derived_rows(revision: Revision, plan: Plan, table: DerivedTable) -> DataFrame:
+    """A derived table, built from its inputs as the revision has them."""
     inputs = [
-        stored_events(revision.revised, plan, source, periods)
-        if isinstance(source, Events)
-        else revision.revised(source, periods)
+        stored_events(revision.revised, plan, source) if isinstance(source, Events) else revision.revised(source)
         for source in table.inputs
     ]
     return table.build(*inputs)

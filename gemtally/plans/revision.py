@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from gemtally.sources import files
 from gemtally.sources.scratch import checkpointed
-from gemtally.sources.warehouse import MAX_WITHDRAWN_BYTES, Coverage, StoredTable, Version, Warehouse, in_periods
+from gemtally.sources.warehouse import MAX_WITHDRAWN_BYTES, Coverage, StoredTable, Version, Warehouse
 
-# A table's patches are folded into the periods that they touch once there are so many: every four hours, if they come
-# every five minutes.
+# A table's patches are folded once there are so many: every four hours, if they come every five minutes.
 MAX_PATCHES = 48
+# Folding leaves alone what is this many times larger than all that has been written since.
+_SETTLED_RATIO = 4
 
 # Called with a revision and each table that it has just staged.
 Inspector = Callable[["Revision", StoredTable], None]
@@ -29,20 +31,19 @@ class Revision:
         # The periods in which each table changes, or None if it may change anywhere.
         self.changes: dict[StoredTable, Sequence[str] | None] = {}
 
-    def replace(self, table: StoredTable, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
-        """Stage a new version of a table, in which ``rows`` replace all rows, or those of some periods."""
-        if periods is not None:
-            outside = f"NOT {in_periods(self.warehouse.period_of(table.dated_by), periods)}"
-            rows = self.warehouse.read(table).where(outside).unionByName(rows).hint("rebalance")
-        self._stage(table, self.warehouse.write(table, rows), periods)
+    def replace(self, table: StoredTable, rows: DataFrame) -> None:
+        """Stage a new version of a table that holds just these rows."""
+        self._stage(table, self.warehouse.write(table, rows), None)
 
     def patch(
         self, table: StoredTable, added: DataFrame, withdrawn: DataFrame, periods: Sequence[str] | None = None
     ) -> None:
         """Stage a change of a few rows, as ``Warehouse.write_patch`` describes it, without writing the others."""
-        version = self.warehouse.write_patch(table, added, withdrawn, periods or ())
-        if len(version.patches) >= MAX_PATCHES or version.withdrawn_bytes > MAX_WITHDRAWN_BYTES:
-            version = self._folded(table, version)
+        published = self.warehouse.progress.versions[table.name]
+        version = self.warehouse.write_patch(table, published, added, withdrawn, periods or ())
+        if len(version.patches) >= MAX_PATCHES or (table.dated_by and version.withdrawn_bytes > MAX_WITHDRAWN_BYTES):
+            newest, version = version.patches[-1], self._folded(table, version)
+            self.warehouse.discard(newest)
         self._stage(table, version, periods)
 
     def upsert(self, table: StoredTable, rows: DataFrame) -> None:
@@ -62,21 +63,11 @@ class Revision:
         """The old and the new rows of a staged table, in the periods where they may differ."""
         return self.warehouse.read(table, self.changes[table]), self.revised(table, self.changes[table])
 
-    def publish(
-        self, coverage: Mapping[str, Coverage] | None = None, outdated: Collection[str] = (), **state: Any
-    ) -> None:
-        """Show readers all staged tables at once, with their ``coverage`` and other new ``state`` of the progress.
-
-        The ``outdated`` tables cease to count as stored, so that readers derive them instead.
-        """
+    def publish(self, coverage: Mapping[str, Coverage] | None = None, **state: Any) -> None:
+        """Show readers all staged tables at once, with their ``coverage`` and other new ``state`` of the progress."""
         with self.warehouse.lock:
             progress = self.warehouse.progress
-
-            def merged(old: Mapping[str, Any], new: Mapping[str, Any]) -> dict[str, Any]:
-                return {name: entry for name, entry in {**old, **new}.items() if name not in outdated}
-
-            state["versions"] = merged(progress.versions, self._staged)
-            state["coverage"] = merged(progress.coverage, coverage or {})
+            state |= {"versions": progress.versions | self._staged, "coverage": {**progress.coverage, **(coverage or {})}}
             self.warehouse.publish(replace(progress, **state))
 
     def _stage(self, table: StoredTable, version: Version, periods: Sequence[str] | None) -> None:
@@ -85,13 +76,30 @@ class Revision:
             self._inspect(self, table)
 
     def _folded(self, table: StoredTable, version: Version) -> Version:
-        """The same rows without patches. Only the periods that the patches touch are written again."""
-        periods = version.patched_periods if table.partitioned else None
-        rows = self.warehouse.read(table, periods, version)
-        written = self.warehouse.write(table, rows if table.partitioned else rows.hint("rebalance"))
-        self.warehouse.discard(version.patches[-1])
-        untouched = {period: name for period, name in version.parts.items() if period not in version.patched_periods}
-        return Version(untouched | written.parts)
+        """The same rows with fewer patches. In a dated table, the periods that they touch are written again.
+
+        Patches by key touch every file. They are merged with each other, and with the table only once they have grown
+        to a fair share of it, so that a row is written again only a logarithmic number of times.
+        """
+        warehouse = self.warehouse
+        if table.dated_by:
+            written = warehouse.write(table, warehouse.read(table, version.patched_periods, version))
+            untouched = {part: name for part, name in version.parts.items() if part not in version.patched_periods}
+            return Version(untouched | written.parts)
+
+        layers = [set(version.parts.values()), *([name] for name in version.patches)]
+        sizes = [sum(files.size(warehouse.spark, f"{warehouse.path(table)}/{name}") for name in each) for each in layers]
+        settled = 0
+        while settled < len(sizes) - 2 and sizes[settled] > _SETTLED_RATIO * sum(sizes[settled + 1 :]):
+            settled += 1
+        if not settled:
+            rows = warehouse.read(table, version=version)
+            return warehouse.write(table, rows if table.located_by else rows.hint("rebalance"))
+        older, newer = version.patches[: settled - 1], version.patches[settled - 1 :]
+        added = warehouse.read(table, version=replace(version, parts={}, patches=newer))
+        withdrawn = warehouse.scan(table, [f"{name}/withdrawn=true" for name in newer]).drop("locator", "patch")
+        merged = warehouse.write_patch(table, Version(version.parts, older), added, withdrawn.distinct(), ())
+        return replace(merged, withdrawn_bytes=version.withdrawn_bytes)
 
 
 def distinct_periods(rows: DataFrame, *periods: str) -> list[str]:

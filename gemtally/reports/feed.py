@@ -12,6 +12,7 @@ from gemtally.functions.times import EVENT_DATE
 from gemtally.model import CHESTS, FIELDS_BY_COLUMN, KINDS, PURCHASES, TRADES, UPGRADES, EventKind, Events, FieldType
 from gemtally.operators.sequences import top_ranked
 from gemtally.plans.catalog import DerivedTable, Restate
+from gemtally.sources import locators
 
 FEED_LENGTH = 50
 
@@ -62,23 +63,24 @@ def _sentence(template: str) -> str:
 
 def _newest_of_each_date(events: DataFrame) -> DataFrame:
     place = f"row_number() {over([EVENT_DATE], _NEWEST_FIRST)} AS place"
-    return event_summaries(events).selectExpr("*", place).where(f"place <= {FEED_LENGTH}").drop("place")
+    kept = event_summaries(events).selectExpr("*", place).where(f"place <= {FEED_LENGTH}").drop("place")
+    return kept.selectExpr("*", f"{locators.by_date('event_timestamp')} AS date_locator")
 
 
 # With each date's newest events in reserve, a stored feed is refilled without reading the dates that did not change.
 _FEED_RESERVE = DerivedTable(
     name="state_feed_reserve",
-    schema=_SUMMARY_SCHEMA,
-    dated_by="event_timestamp",
+    schema=f"{_SUMMARY_SCHEMA}, date_locator BIGINT",
+    keys=("date_locator",),
     inputs=(feed_events(),),
     build=_newest_of_each_date,
-    restate=Restate.PERIODS,
+    restate=Restate.DATES,
 )
 
 LIVE_FEED = DerivedTable(
     name="gold_live_feed",
     schema=f"feed_rank INT, {_SUMMARY_SCHEMA}",
     inputs=(_FEED_RESERVE,),
-    build=newest,
+    build=lambda reserve: newest(reserve.drop("date_locator")),
     restate=Restate.WHOLE,
 )

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows reach a writing task grouped by week, so a few open files spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Lookups name thousands of keys, and Parquet can skip pages only for those that are pushed down one by one.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # A refresh runs a few hundred distinct stages again and again; the default cache holds the code of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.

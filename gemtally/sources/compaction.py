@@ -1,26 +1,30 @@
-"""Merge the small files of the landed raw tables into large ones.
+"""Merge the small files of a landing zone into large ones: raw tables, dead letters and the ranges of handled offsets.
 
-The merged rows go to a new folder, and a note then tells readers to use it in place of the batches that it holds. Until
-then, and if the job is interrupted, they read the batches. Ingest goes on appending meanwhile. The batches themselves
-stay, for open readers and for streams that have yet to reach them.
+The merged rows go to new folders, and one commit then tells readers to use those in place of the batches that they
+hold. Until then, and if the job is interrupted, they read the batches. Ingest and replays go on meanwhile. The batches
+themselves stay, for open readers and for streams that have yet to reach them.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
 from gemtally.functions.sql import named, total, union_all
-from gemtally.model import KINDS, LINEAGE
+from gemtally.model import LINEAGE
 from gemtally.operators.deliveries import read_json
-from gemtally.sources.landing import LandingZone
+from gemtally.operators.offsets import merged_ranges
+from gemtally.sources.landing import DEAD_LETTERS, HANDLED, RAW_TABLES, STORED_SCHEMAS, LandingZone, ZoneState
 
 TARGET_BYTES = 128 * 2**20
 
+_COMPACTED = "compacted-"
+
 
 class _Outcome(NamedTuple):
     files_before: int
@@ -29,20 +33,38 @@ class _Outcome(NamedTuple):
 
 
 def compact(zone: LandingZone, target_bytes: int = TARGET_BYTES) -> DataFrame:
-    """Compact each raw table of which two files together fit ``target_bytes``, and count what it then holds."""
+    """Compact each table of which two files together fit ``target_bytes``, and count what the raw tables then hold."""
     if not zone.exists:
         raise ValueError(f"Nothing has been ingested into {zone.root}.")
-    names = [kind.raw_table for kind in KINDS]
-    before = zone.compactions.content
-    outcomes = dict(zip(names, run_together(zone.spark, lambda name: _merge(zone, name, target_bytes), names)))
-    merged = {name: outcome.folders for name, outcome in outcomes.items() if outcome.folders}
-    zone.compactions.save(before | {name: {"batches": zone.batch_count, "folders": merged[name]} for name in merged})
-    return union_all(_report(zone, name, outcome) for name, outcome in outcomes.items())
+    names, batches = [*RAW_TABLES, HANDLED], zone.state.batch_count
+
+    def merge(name: str) -> _Outcome:
+        return _merge(zone, name, *zone.current_folders(name), target_bytes)
+
+    outcomes = dict(zip(names, run_together(zone.spark, merge, names)))
+    merged = {name: {"batches": batches, "folders": each.folders} for name, each in outcomes.items() if each.folders}
+    report = union_all(_report(zone, name, outcomes[name]) for name in RAW_TABLES)
+    if merged:
+        zone.commit(lambda state: replace(state, compacted=state.compacted | merged))
+    zone.retrying(lambda: _compact_letters(zone, target_bytes))
+    return report
+
+
+def _compact_letters(zone: LandingZone, target_bytes: int) -> None:
+    """A replay may take the same letters off the list meanwhile, so these are committed on their own."""
+    listed = zone.state.letter_folders
+    settled = [folder for folder in listed if folder.startswith(_COMPACTED)]
+    loose = [folder for folder in listed if not folder.startswith(_COMPACTED)]
+
+    def change(state: ZoneState) -> ZoneState:
+        return state.with_letters(folders[-1:], set(listed) - set(folders))
+
+    if folders := _merge(zone, DEAD_LETTERS, settled, loose, target_bytes).folders:
+        zone.commit(change)
 
 
-def _merge(zone: LandingZone, table_name: str, target_bytes: int) -> _Outcome:
+def _merge(zone: LandingZone, table_name: str, settled: list[str], loose: list[str], target_bytes: int) -> _Outcome:
     """Merge the batches since the last compaction, and that one too if it filled less than a few files."""
-    settled, loose = zone.current_folders(table_name)
     if settled and _file_sizes(zone, settled[-1:]).selectExpr(total("length")).first()[0] < 4 * target_bytes:
         settled, loose = settled[:-1], [settled[-1], *loose]
     settled_files = _file_sizes(zone, settled).count()
@@ -50,9 +72,10 @@ def _merge(zone: LandingZone, table_name: str, target_bytes: int) -> _Outcome:
     count, all_bytes = sizes.selectExpr("count(*)", total("length")).first()
     if count < 2 or sum(row.length for row in sizes.orderBy("length").take(2)) > target_bytes:
         return _Outcome(settled_files + count, settled_files + count)
-    folder = f"compacted-{uuid.uuid4().hex}/table_name={table_name}"
+    folder = f"{_COMPACTED}{zone.state.batch_count:010}-{uuid.uuid4().hex}/table_name={table_name}"
     wanted = min(math.ceil(all_bytes / target_bytes), count - 1)
-    zone.scan(loose).repartition(wanted).write.parquet(f"{zone.folder}/{folder}")
+    rows = zone.scan(loose, STORED_SCHEMAS[table_name])
+    (merged_ranges(rows) if table_name == HANDLED else rows).repartition(wanted).write.parquet(f"{zone.folder}/{folder}")
     return _Outcome(settled_files + count, settled_files + _file_sizes(zone, [folder]).count(), [*settled, folder])
 
 
@@ -61,7 +84,8 @@ def _file_sizes(zone: LandingZone, folders: list[str]) -> DataFrame:
 
 
 def _report(zone: LandingZone, table_name: str, outcome: _Outcome) -> DataFrame:
-    rows = read_json(zone.read_raw(table_name), {"record_metadata": LINEAGE}, ["record_content"])
+    stored = zone.scan(outcome.folders) if outcome.folders else zone.read_raw(table_name)
+    rows = read_json(stored, {"record_metadata": LINEAGE}, ["record_content"])
     figures = named(
         table_name=f"'{table_name}'",
         row_count="count(*)",

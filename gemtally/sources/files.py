@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from contextlib import closing
 
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 
 # How Hadoop's file systems report a file that is being written while it is read.
 _PARTLY_WRITTEN = ("ChecksumException", "EOFException", "FileNotFoundException")
+_COMMITS_PER_FOLDER = 10_000
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -93,6 +95,76 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         stream.write(json.dumps(note, indent=1).encode())
 
 
+def create_note(spark: SparkSession, path: str, note: dict) -> bool:
+    """Write a note unless there is one at ``path``, and say whether it was written. Of several writers, one succeeds.
+
+    The note appears whole or not at all: it is written as a draft and then given its name in one step.
+    """
+    draft_path = f"{path}.{uuid.uuid4().hex}.draft"
+    write_note(spark, draft_path, note)
+    (file_system, draft), (_, target) = _locate(spark, draft_path), _locate(spark, path)
+    try:
+        if file_system.getUri().getScheme() == "file":
+            # A local rename replaces its target, so Hadoop has to look first and may be overtaken. A link cannot be.
+            os.link(*(file_system.makeQualified(each).toUri().getPath() for each in (draft, target)))
+        else:
+            _rename_unless_taken(spark, file_system, draft, target)
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        file_system.delete(draft, False)
+
+
+def _rename_unless_taken(spark: SparkSession, file_system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    try:
+        context.rename(source, target, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            raise FileExistsError(target.toString()) from error
+        raise
+
+
+class CommitLog:
+    """A JSON object that any number of jobs change. Each version is a new note, numbered from 1, and none is replaced.
+
+    A job that has not seen the newest version cannot write the next one, because its number is taken.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self.number, self.content = 0, {}
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Move on to the newest version. It is found by doubling and halving a step, so the folder is never listed."""
+        newest, step = self.number, 1
+        while exists(self._spark, self._path(newest + step)):
+            newest, step = newest + step, 2 * step
+        while step := step // 2:
+            if exists(self._spark, self._path(newest + step)):
+                newest += step
+        if newest > self.number:
+            self.number, self.content = newest, self.version(newest)
+
+    def version(self, number: int) -> dict:
+        """The content as one commit left it."""
+        return read_note(self._spark, self._path(number))
+
+    def commit(self, content: dict) -> bool:
+        """Make this the next version, and say whether that worked. If another job came first, catch up instead."""
+        if create_note(self._spark, self._path(self.number + 1), content):
+            self.number, self.content = self.number + 1, content
+            return True
+        self.catch_up()
+        return False
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number // _COMMITS_PER_FOLDER}/{number}.json"
+
+
 class Ledger:
     """A JSON object that one job keeps saving while any number of others read it.
 

@@ -1,33 +1,48 @@
-"""The landing zone of a warehouse, ``ROOT/bronze``: four raw tables and the dead letters, only ever appended to.
+"""The landing zone of a warehouse, ``ROOT/bronze``: four raw tables that are only ever appended to, and dead letters.
 
 Every batch is a new Parquet folder, ``RUN/batch=N/table_name=NAME``, where ``RUN`` is unique to the job that writes it.
-A batch counts once a small note says so. Readers work out the folders from that note and list no history; what a crash
-leaves half written is never named in it; and no batch can replace another, whatever happens to a stream's checkpoint.
+It counts once a commit names it. A commit also says how far each topic partition has been handled and which folders
+hold dead letters, so rows and progress cannot disagree. Commits never replace each other: a job that is overtaken
+commits again on top of the newer state or, if that job has dealt with the same messages, starts its batch over.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from functools import cached_property
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.functions.sql import no_rows
-from gemtally.model import KINDS, RAW_PREFIX, TOPIC_PREFIX
+from gemtally.concurrency import run_together
+from gemtally.functions.sql import named, no_rows
+from gemtally.model import KINDS, LINEAGE, RAW_PREFIX, TOPIC_PREFIX
+from gemtally.operators.deliveries import read_json
+from gemtally.operators.offsets import PARTITION, RANGES_SCHEMA, offset_ranges, outside_ranges
 from gemtally.sources import files
 from gemtally.sources.schemas import RAW_SCHEMA, SCHEMAS
-from gemtally.sources.topics import KEY_TEXT
+from gemtally.sources.topics import KEY_TEXT, TopicPartition
 
 log = logging.getLogger(__name__)
 
 DEAD_LETTERS = "dead_letters"
-# The dead letters that have been landed after all.
-RECOVERED = "recovered"
-POSITION = ["topic", "kafka_partition", "kafka_offset"]
+# The ranges of offsets that have been landed or set aside.
+HANDLED = "handled"
+RAW_TABLES = tuple(kind.raw_table for kind in KINDS)
+
+_LETTER_SCHEMA = f"dead_letter STRUCT<{SCHEMAS['topic_records']}, reason STRING, error_detail STRING>"
+# What the files of each table hold. The ``outcome`` of a raw row is 'ingested' or 'replayed'.
+STORED_SCHEMAS = {
+    **dict.fromkeys(RAW_TABLES, f"{RAW_SCHEMA}, outcome STRING"),
+    DEAD_LETTERS: _LETTER_SCHEMA,
+    HANDLED: RANGES_SCHEMA,
+}
+
+MAX_ATTEMPTS = 10
 
-_TABLES = (*(kind.raw_table for kind in KINDS), DEAD_LETTERS, RECOVERED)
-_DEAD_LETTER_TYPE = f"STRUCT<{SCHEMAS['topic_records']}, reason STRING, error_detail STRING>"
 _DEAD_LETTER = (
     "struct(record_key, record_value, topic, kafka_partition, kafka_offset, record_time, reason, error_detail)"
 )
@@ -36,8 +51,82 @@ _METADATA = (
     "topic))"
 )
 
+Result = TypeVar("Result")
+
+
+class OvertakenError(RuntimeError):
+    """Another job has dealt with some of the same messages first, so what this one has written cannot be kept."""
+
+
+class PartitionProgress(NamedTuple):
+    """How far one topic partition has been handled, which means landed or set aside, and how far it has landed."""
+
+    topic: str
+    kafka_partition: int
+    handled_offset: int
+    landed_offset: int | None
+    landed_messages: int
+    dead_letters: int
+
+    @property
+    def key(self) -> TopicPartition:
+        """The topic and the partition."""
+        return self.topic, self.kafka_partition
+
+    def plus(self, more: PartitionProgress) -> PartitionProgress:
+        """The progress after a further batch."""
+        landed = [offset for offset in (self.landed_offset, more.landed_offset) if offset is not None]
+        return self._replace(
+            handled_offset=max(self.handled_offset, more.handled_offset),
+            landed_offset=max(landed, default=None),
+            landed_messages=self.landed_messages + more.landed_messages,
+            dead_letters=self.dead_letters + more.dead_letters,
+        )
+
+
+@dataclass(frozen=True)
+class ZoneState:
+    """What a commit says of the whole zone."""
+
+    # All batches in order, as stretches of one run: its name, its first batch and the one after its last.
+    stretches: list[list] = field(default_factory=list)
+    partitions: list[list] = field(default_factory=list)
+    # Only the folders that hold dead letters, each of which is still set aside.
+    letter_folders: list[str] = field(default_factory=list)
+    # For each compacted table, the ``folders`` that hold the rows of its first so many ``batches``.
+    compacted: dict[str, dict] = field(default_factory=dict)
+
+    @property
+    def batch_count(self) -> int:
+        """How many batches have landed."""
+        return sum(stop - start for _, start, stop in self.stretches)
+
+    @property
+    def progress(self) -> dict[TopicPartition, PartitionProgress]:
+        """Each partition of which a message has been handled."""
+        return {each.key: each for each in map(PartitionProgress._make, self.partitions)}
+
+    def handled_counts(self, keys: Collection[TopicPartition]) -> dict[TopicPartition, int]:
+        """How many messages of some partitions have been handled. Neither a replay nor a compaction changes that."""
+        return {key: each.landed_messages + each.dead_letters for key, each in self.progress.items() if key in keys}
+
+    def with_batches(self, run: str, batches: range, added: Iterable[PartitionProgress]) -> ZoneState:
+        """The state after some more batches of a run."""
+        stretches, progress, start = list(self.stretches), self.progress, batches.start
+        if stretches and stretches[-1][0] == run:
+            _, start, _ = stretches.pop()
+        for more in added:
+            progress[more.key] = progress[more.key].plus(more) if more.key in progress else more
+        return replace(self, stretches=[*stretches, [run, start, batches.stop]], partitions=list(progress.values()))
 
-def routed(decoded: DataFrame) -> DataFrame:
+    def with_letters(self, added: Iterable[str], replaced: Collection[str]) -> ZoneState:
+        """The state in which some new folders of dead letters stand for some earlier ones."""
+        if not set(replaced) <= set(self.letter_folders):
+            raise OvertakenError("Another job has replayed or compacted these dead letters.")
+        return replace(self, letter_folders=sorted({*self.letter_folders, *added} - set(replaced)))
+
+
+def routed(decoded: DataFrame, outcome: str = "ingested") -> DataFrame:
     """Each decoded message as a raw row of its topic's table, or as a dead letter."""
     raw_table = f"concat('{RAW_PREFIX}', substring(topic, {len(TOPIC_PREFIX) + 1}))"
     return decoded.selectExpr(
@@ -45,108 +134,189 @@ def routed(decoded: DataFrame) -> DataFrame:
         "record_content",
         f"{_METADATA} AS record_metadata",
         f"{KEY_TEXT} AS record_key",
+        f"'{outcome}' AS outcome",
         f"IF(reason IS NULL, NULL, {_DEAD_LETTER}) AS dead_letter",
     )
 
 
-def recovered(decoded: DataFrame) -> DataFrame:
-    """Dead letters that have been decoded after all, as raw rows and as the marks that take them off the list."""
-    marks = decoded.selectExpr(f"'{RECOVERED}' AS table_name", f"{_DEAD_LETTER} AS dead_letter")
-    return routed(decoded).unionByName(marks, allowMissingColumns=True)
-
-
 class LandingZone:
-    """The landed tables as they were when this object was made, and what it has appended since.
+    """The landed tables as they were when this object was made, or when it last committed or caught up.
 
-    One job at a time appends. Another may compact meanwhile, and any number may read.
+    Any number of jobs may append, replay, compact and read at the same time, each through an object of its own.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
         self.folder = f"{root}/bronze"
-        self._batches = files.Ledger(spark, f"{self.folder}/batches")
-        self._run = uuid.uuid4().hex
+        self._log = files.CommitLog(spark, f"{self.folder}/commits")
+        self._run, self._next_batch = uuid.uuid4().hex, 0
 
-    @cached_property
-    def compactions(self) -> files.Ledger:
-        """For each compacted table, the ``folders`` that hold the rows of its first so many ``batches``."""
-        return files.Ledger(self.spark, f"{self.folder}/compactions")
+    @property
+    def state(self) -> ZoneState:
+        """The newest commit that this object has seen."""
+        return ZoneState(**self._log.content)
 
     @property
     def exists(self) -> bool:
         """Whether the tables have been created."""
-        return bool(self._batches.content)
-
-    @property
-    def batch_count(self) -> int:
-        """How many batches have landed."""
-        return sum(count for _, count in self._batches.content.get("runs", ()))
+        return self._log.number > 0
 
     def create(self) -> LandingZone:
         """Create the tables if they are absent."""
         if not self.exists:
-            self._batches.save({"runs": [], "streams": {}})
+            self._log.commit(asdict(ZoneState()))
+        return self
+
+    def catch_up(self) -> LandingZone:
+        """See what other jobs have committed since."""
+        self._log.catch_up()
         return self
 
-    def append(self, rows: DataFrame, stream: str | None = None, batch_id: int = 0) -> None:
-        """Add ``routed`` rows as one batch. Nothing is added if they are a batch that ``stream`` has landed already."""
-        if stream is None or batch_id > self._batches.content["streams"].get(stream, -1):
-            self.append_batches(rows.selectExpr("*", "0 AS batch"), 1, {stream: batch_id} if stream else {})
-
-    def append_batches(self, rows: DataFrame, count: int, streams: dict[str, int] | None = None) -> None:
-        """Add ``count`` batches in one pass. The column ``batch`` numbers them from 0."""
-        note = self._batches.content
-        runs = dict(note["runs"])
-        # If this write fails, a later one must not find its remains.
-        run, self._run = self._run, uuid.uuid4().hex
-        first = runs.get(run, 0)
-        numbered = rows.withColumn("batch", rows["batch"] + first)
+    def commit(self, change: Callable[[ZoneState], ZoneState]) -> None:
+        """Apply a change to the newest state. It is asked again whenever another job's commit comes first."""
+        while not self._log.commit(asdict(change(self.state))):
+            log.info("Another job has committed to %s; committing after it", self.folder)
+
+    def retrying(self, work: Callable[[], Result]) -> Result:
+        """Do some work on the newest state, and from the start again if another job has got in its way."""
+        for _ in range(MAX_ATTEMPTS - 1):
+            self.catch_up()
+            try:
+                return work()
+            except OvertakenError as error:
+                log.warning("%s Starting over.", error)
+        return work()
+
+    def unhandled(self, records: DataFrame) -> DataFrame:
+        """Those topic records that have been neither landed nor set aside.
+
+        Normally all lie beyond the recorded offsets, and nothing is read. Otherwise their positions are looked up in
+        the ranges of the batches from the first commit on that reaches any of them.
+        """
+        if not self.state.partitions:
+            return records
+        lowest = {(topic, part): low for topic, part, low in records.groupBy(*PARTITION).min("kafka_offset").collect()}
+        if not _reaches(self.state, lowest):
+            return records
+
+        def state_at(number: int) -> ZoneState:
+            return ZoneState(**self._log.version(number))
+
+        first = bisect_left(range(self._log.number), True, lo=1, key=lambda number: _reaches(state_at(number), lowest))
+        folders = self._folders_from(HANDLED, state_at(first - 1).batch_count)
+        return outside_ranges(records, self.scan(folders, RANGES_SCHEMA).where(f"last_offset >= {min(lowest.values())}"))
+
+    def append(self, rows: DataFrame, replayed: Collection[str] = ()) -> None:
+        """Add ``routed`` rows as one batch. They may be all the dead letters of the ``replayed`` folders."""
+        self.append_batches(rows.selectExpr("*", "0 AS batch"), 1, replayed)
+
+    def append_batches(self, rows: DataFrame, count: int, replayed: Collection[str] = ()) -> None:
+        """Add ``count`` batches in one pass, unless there are no rows. The column ``batch`` numbers them from 0.
+
+        Raises ``OvertakenError``, and adds nothing, if another job has meanwhile ingested from one of the same topic
+        partitions or taken the same dead letters.
+        """
+        seen = self.create().state
+        run, batches = self._run, range(self._next_batch, self._next_batch + count)
+        # If this write is not committed, a later one must not find its remains.
+        self._run, self._next_batch = uuid.uuid4().hex, 0
+        numbered = rows.withColumn("batch", rows["batch"] + batches.start)
         numbered.write.parquet(f"{self.folder}/{run}", "append", partitionBy=["batch", "table_name"])
-        for batch in range(first, first + count):
-            for table_name in _TABLES:
-                files.make_folder(self.spark, f"{self.folder}/{run}/batch={batch}/table_name={table_name}")
-        runs[run] = first + count
-        self._batches.save({"runs": list(runs.items()), "streams": note["streams"] | (streams or {})})
-        self._run = run
-        log.info("%s now has %d batches", self.folder, self.batch_count)
+        added, letter_folders = self._take_stock(run, batches)
+        if not added:
+            return
+        if replayed:
+            added = [each._replace(dead_letters=-each.landed_messages) for each in added]
+        ingested = set() if replayed else {each.key for each in added}
+
+        def change(state: ZoneState) -> ZoneState:
+            if state.handled_counts(ingested) != seen.handled_counts(ingested):
+                raise OvertakenError("Another job has ingested from the same topic partitions.")
+            return state.with_batches(run, batches, added).with_letters(letter_folders, replayed)
+
+        self.commit(change)
+        self._run, self._next_batch = run, batches.stop
+        log.info("%s now has %d batches", self.folder, self.state.batch_count)
 
     def batch_folders(self, table_name: str, start: int = 0, stop: int | None = None) -> list[str]:
-        """The folders, inside ``folder``, that a table has in a range of batches."""
+        """The folders, inside ``folder``, that a raw table or the handled ranges have in a range of batches."""
         folders, earlier = [], 0
-        for run, count in self._batches.content["runs"]:
-            batches = range(max(start - earlier, 0), count if stop is None else min(count, stop - earlier))
-            folders += [f"{run}/batch={batch}/table_name={table_name}" for batch in batches]
-            earlier += count
+        for run, first, end in self.state.stretches:
+            wanted = slice(max(start - earlier, 0), None if stop is None else max(stop - earlier, 0))
+            folders += [_batch_folder(run, batch, table_name) for batch in range(first, end)[wanted]]
+            earlier += end - first
         return folders
 
     def current_folders(self, table_name: str) -> tuple[list[str], list[str]]:
         """The folders that hold each row of a table once: the compacted ones, and those of the batches since."""
-        compacted = self.compactions.content.get(table_name, {"batches": 0, "folders": []})
+        compacted = self.state.compacted.get(table_name, {"batches": 0, "folders": []})
         return compacted["folders"], self.batch_folders(table_name, compacted["batches"])
 
-    def read_raw(self, table_name: str) -> DataFrame:
+    def read_raw(self, table_name: str, schema: str = RAW_SCHEMA) -> DataFrame:
         """One of the landed raw tables."""
-        compacted, later = self.current_folders(table_name)
-        return self.scan([*compacted, *later])
+        return self.scan(self._folders_from(table_name, 0), schema)
 
     def read_batches(self, table_name: str, start: int, stop: int) -> DataFrame:
         """The rows that a range of batches added to a raw table, from the compacted files where those serve."""
-        compacted = self.compactions.content.get(table_name)
+        compacted = self.state.compacted.get(table_name)
         if start == 0 and compacted and compacted["batches"] <= stop:
             return self.scan([*compacted["folders"], *self.batch_folders(table_name, compacted["batches"], stop)])
         return self.scan(self.batch_folders(table_name, start, stop))
 
     def dead_letters(self) -> DataFrame:
         """The messages that are set aside, as they were on the topic, with ``reason`` and ``error_detail``."""
+        return self.scan(self.state.letter_folders, _LETTER_SCHEMA).select("dead_letter.*")
 
-        def letters(table_name: str) -> DataFrame:
-            rows = self.scan(self.batch_folders(table_name), f"dead_letter {_DEAD_LETTER_TYPE}")
-            return rows.selectExpr("dead_letter.*")
-
-        waiting = letters(DEAD_LETTERS)
-        return waiting.join(letters(RECOVERED), POSITION, "left_anti").select(*waiting.columns)
-
-    def scan(self, folders: list[str], schema: str = RAW_SCHEMA) -> DataFrame:
+    def scan(self, folders: Iterable[str], schema: str = RAW_SCHEMA) -> DataFrame:
         """The rows in some folders inside ``folder``."""
         paths = [f"{self.folder}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _folders_from(self, table_name: str, start: int) -> list[str]:
+        """Folders that hold a table's rows from some batch on, and earlier ones too where those are compacted."""
+        compacted, later = self.current_folders(table_name)
+        skipped = start - (self.state.batch_count - len(later))
+        return later[skipped:] if skipped >= 0 else [*compacted, *later]
+
+    def _take_stock(self, run: str, batches: range) -> tuple[list[PartitionProgress], list[str]]:
+        """Store the ranges of offsets that some written batches hold; return their progress and their dead letters."""
+        for batch in batches:
+            for table_name in (*RAW_TABLES, HANDLED):
+                files.make_folder(self.spark, f"{self.folder}/{_batch_folder(run, batch, table_name)}")
+        base = f"{self.folder}/{run}"
+        reader = self.spark.read.schema(f"record_metadata STRING, {_LETTER_SCHEMA}, batch INT, table_name STRING")
+        positions = _positions(reader.option("basePath", base).parquet(*(f"{base}/batch={n}" for n in batches)))
+        ranges = offset_ranges(positions, "batch").selectExpr("*", f"'{HANDLED}' AS table_name")
+        totals = positions.groupBy(*PARTITION).agg(
+            *named(
+                handled_offset="max(kafka_offset)",
+                landed_offset="max(IF(is_dead, NULL, kafka_offset))",
+                landed_messages="count_if(NOT is_dead)",
+                dead_letters="count_if(is_dead)",
+                with_letters="collect_set(IF(is_dead, batch, NULL))",
+            )
+        )
+        steps = [totals.collect, lambda: ranges.write.parquet(base, "append", partitionBy=["batch", "table_name"])]
+        found, _ = run_together(self.spark, lambda step: step(), steps)
+        letter_folders = {_batch_folder(run, batch, DEAD_LETTERS) for row in found for batch in row.with_letters}
+        return [PartitionProgress(*row[:-1]) for row in found], sorted(letter_folders)
+
+
+def _batch_folder(run: str, batch: int, table_name: str) -> str:
+    return f"{run}/batch={batch}/table_name={table_name}"
+
+
+def _positions(written: DataFrame) -> DataFrame:
+    own_topic = f"concat('{TOPIC_PREFIX}', substring(table_name, {len(RAW_PREFIX) + 1}))"
+    narrow = written.selectExpr("batch", "table_name", "record_metadata", "dead_letter.topic AS dead_topic")
+    return read_json(narrow, {"record_metadata": LINEAGE}, ["batch", "table_name", "dead_topic"]).selectExpr(
+        "batch",
+        f"coalesce(dead_topic, {own_topic}) AS topic",
+        "kafka_partition",
+        "kafka_offset",
+        f"table_name = '{DEAD_LETTERS}' AS is_dead",
+    )
+
+
+def _reaches(state: ZoneState, offsets: Mapping[TopicPartition, int]) -> bool:
+    return any(key in offsets and each.handled_offset >= offsets[key] for key, each in state.progress.items())

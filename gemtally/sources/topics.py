@@ -5,20 +5,29 @@ A message is framed: a zero byte, the four-byte big-endian id of its writer sche
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from contextlib import closing
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.functions.sql import computed_once, one_of
+from gemtally.functions.sql import computed_once, one_of, quoted, small_table
 from gemtally.model import KINDS
+from gemtally.operators.offsets import PARTITION
 from gemtally.sources.avro_decode import decode_records
 from gemtally.sources.registry import Registry
 
 TOPICS = tuple(kind.topic for kind in KINDS)
 
+TopicPartition = tuple[str, int]
+Offsets = Mapping[TopicPartition, int]
+
 _OFFSETS_PER_RUN = 1_000
+# So many partitions get a condition of their own in a Parquet scan. The others are filtered after it.
+_PUSHED_PARTITIONS = 64
 
 _IS_FRAMED = "length(record_value) >= 5 AND substring(record_value, 1, 1) = X'00'"
 _SCHEMA_ID = f"IF({_IS_FRAMED}, CAST(conv(hex(substring(record_value, 2, 4)), 16, 10) AS BIGINT), NULL) AS schema_id"
@@ -46,18 +55,56 @@ def _as_topic_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka(spark: SparkSession, servers: str, options: Mapping[str, str]) -> DataFrame:
-    """The four event topics from their beginning. This needs the ``spark-sql-kafka`` package."""
-    return _as_topic_records(spark.readStream.format("kafka").options(**_subscription(servers), **options).load())
-
+def stream_kafka(spark: SparkSession, servers: str, options: Mapping[str, str], start: Offsets) -> DataFrame:
+    """The four event topics as a stream that begins like ``read_kafka``, unless it has a checkpoint to resume from."""
+    subscription = _subscription(spark, servers, start)
+    return _as_topic_records(spark.readStream.format("kafka").options(**subscription, **options).load())
 
-def read_kafka(spark: SparkSession, servers: str) -> DataFrame:
-    """The messages that the four event topics hold just now. This needs the ``spark-sql-kafka`` package."""
-    return _as_topic_records(spark.read.format("kafka").options(**_subscription(servers)).load())
 
+def read_kafka(spark: SparkSession, servers: str, start: Offsets) -> DataFrame:
+    """The messages that the event topics hold from the ``start`` offsets on, and all those of any other partition.
 
-def _subscription(servers: str) -> dict[str, str]:
-    return {"kafka.bootstrap.servers": servers, "subscribe": ",".join(TOPICS), "startingOffsets": "earliest"}
+    This needs the ``spark-sql-kafka`` package.
+    """
+    return _as_topic_records(spark.read.format("kafka").options(**_subscription(spark, servers, start)).load())
+
+
+def records_from(records: DataFrame, start: Offsets) -> DataFrame:
+    """What ``read_kafka`` gives, from a table of topic records. Parquet skips the pages that lie before the start."""
+    furthest = sorted(start, key=start.get, reverse=True)[:_PUSHED_PARTITIONS]
+    for topic, partition in furthest:
+        elsewhere = f"topic != {quoted(topic)} OR kafka_partition != {partition}"
+        records = records.where(f"{elsewhere} OR kafka_offset >= {start[topic, partition]}")
+    if others := [(*key, offset) for key, offset in start.items() if key not in furthest]:
+        starts = small_table(records.sparkSession, others, "topic STRING, kafka_partition INT, start BIGINT")
+        joined = records.join(starts, list(PARTITION), "left")
+        records = joined.where("start IS NULL OR kafka_offset >= start").select(*records.columns)
+    return subscribed(records)
+
+
+def kafka_bounds(spark: SparkSession, servers: str) -> dict[TopicPartition, tuple[int, int]]:
+    """The first offset of each partition of the event topics, and the one after its last. No message is fetched."""
+    as_bytes = _kafka_class(spark, "common.serialization.ByteArrayDeserializer")()
+    connect = _kafka_class(spark, "clients.consumer.KafkaConsumer")
+    with closing(connect({"bootstrap.servers": servers}, as_bytes, as_bytes)) as consumer:
+        keys = [(topic, found.partition()) for topic in TOPICS for found in consumer.partitionsFor(topic)]
+        partitions = [_kafka_class(spark, "common.TopicPartition")(*key) for key in keys]
+        first, end = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+        return {key: (first[partition], end[partition]) for key, partition in zip(keys, partitions)}
+
+
+def _kafka_class(spark: SparkSession, name: str) -> JavaObject:
+    """Kafka's own client comes with the ``spark-sql-kafka`` package."""
+    return getattr(spark._jvm, f"org.apache.kafka.{name}")
+
+
+def _subscription(spark: SparkSession, servers: str, start: Offsets) -> dict[str, str]:
+    """Spark wants a starting offset for every partition or for none, and refuses one that has expired."""
+    offsets: dict[str, dict[int, int]] = {}
+    for (topic, partition), (first, _) in kafka_bounds(spark, servers).items() if start else ():
+        offsets.setdefault(topic, {})[partition] = max(first, start.get((topic, partition), first))
+    starting = json.dumps(offsets) if offsets else "earliest"
+    return {"kafka.bootstrap.servers": servers, "subscribe": ",".join(TOPICS), "startingOffsets": starting}
 
 
 def writer_schemas(records: DataFrame, schema_versions: DataFrame) -> Registry:

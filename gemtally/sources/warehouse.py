@@ -16,10 +16,10 @@ from threading import RLock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.functions.sql import no_rows
+from gemtally.functions.sql import no_rows, one_of
 from gemtally.functions.times import date_of, monday_of
 from gemtally.operators.joins import same_keys
-from gemtally.sources import files
+from gemtally.sources import files, locators
 from gemtally.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 # The session setting that gives a new warehouse its period. Shorter ones mean smaller rewrites but more files.
 PERIOD_SETTING = "spark.gemtally.partitionPeriod"
 _PERIOD_STARTS = {"day": date_of, "week": monday_of}
+# The session setting for the number of folders over which a new warehouse spreads a table by the hashes of its keys.
+SHARDS_SETTING = "spark.gemtally.keyShards"
 
 # The session setting for how long replaced versions stay readable.
 KEEP_SETTING = "spark.gemtally.keepReplacedSeconds"
@@ -44,23 +46,31 @@ class StoredTable:
 
     name: str
     schema: str
-    # The time or date column that puts a row in a period, and whether each period has its own folder.
+    # The time or date that puts a row in a period, and whether each period, or else each shard, has its own folder.
     dated_by: str | None = None
     partitioned: bool = False
     # Whether the rows come grouped by period already, so that writing them needs no shuffle.
     comes_grouped: bool = False
     # The columns by which a patch withdraws rows.
     keys: tuple[str, ...] = ()
+    # An expression of ``locators``. The files store it as ``locator``, and are sorted by it and some more columns.
+    located_by: str | None = None
+    then_by: tuple[str, ...] = ()
 
     @property
     def layer(self) -> str:
-        """'silver', 'gold', or 'state' for the working tables of incremental jobs."""
+        """'silver', 'gold', 'changes', or 'state' for the working tables of incremental jobs."""
         return self.name.partition("_")[0]
 
+    @property
+    def part_name(self) -> str:
+        """What its folders are divided by."""
+        return "period" if self.dated_by else "shard"
+
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of one version of a table: that of each period (or of the whole), and the patches in order."""
+    """The folders of one version of a table: that of each part (or of the whole), and the patches in order."""
 
     parts: dict[str, str] = field(default_factory=dict)
     patches: list[str] = field(default_factory=list)
@@ -75,10 +85,10 @@ class Version:
 
 @dataclass(frozen=True)
 class Coverage:
-    """When a table was last refreshed, and the last raw offset that it then covered, by kind and partition."""
+    """When a table was last refreshed and, for each table that read raw rows for it, the last such reading."""
 
     refreshed_ms: int
-    offsets: dict[str, dict[str, int]]
+    readings: dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -86,13 +96,20 @@ class Progress:
     """What a warehouse remembers between runs."""
 
     period: str
+    shards: int
     # Where it keeps its events: 'silver', or the name of a narrower table.
     events_in: str | None = None
     versions: dict[str, Version] = field(default_factory=dict)
     coverage: dict[str, Coverage] = field(default_factory=dict)
-    # The derived tables that match the stored events, except in the stale periods of each kind of event.
+    # The number of the last refresh that changed stored events, and the last that the tables ``in_step`` include.
+    refreshes: int = 0
+    restated: int = 0
     in_step: list[str] = field(default_factory=list)
-    stale_periods: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def pending(self) -> range:
+        """The refreshes whose changes have yet to reach the derived tables."""
+        return range(self.restated + 1, self.refreshes + 1)
 
     @classmethod
     def from_note(cls, note: dict) -> Progress:
@@ -110,7 +127,8 @@ class Warehouse:
         self.root = output_folder(spark, root)
         self._ledger = files.Ledger(spark, f"{self.root}/progress")
         note = self._ledger.content
-        self.progress = Progress.from_note(note) if note else Progress(spark.conf.get(PERIOD_SETTING, "week"))
+        new = Progress(spark.conf.get(PERIOD_SETTING, "week"), int(spark.conf.get(SHARDS_SETTING, "4")))
+        self.progress = Progress.from_note(note) if note else new
         if self.progress.period not in _PERIOD_STARTS:
             raise ValueError(f"{PERIOD_SETTING} must be {' or '.join(_PERIOD_STARTS)}.")
         # Threads may write different tables side by side, but hold this from reading ``progress`` to publishing.
@@ -121,11 +139,16 @@ class Warehouse:
     def period_of(self, time: str) -> str:
         """The partition of a time or date: the first date of its period.
 
-        Undated rows share the partition 0001-01-01 with those outside this century, so that clients with broken
-        clocks cannot scatter a table over thousands of years.
+        Undated rows share the partition 0001-01-01 with those outside this century.
         """
         start = _PERIOD_STARTS[self.progress.period](time)
-        return f"IF(year({date_of(time)}) DIV 100 = 20, {start}, DATE '0001-01-01')"
+        return f"IF({locators.in_this_century(time)}, {start}, DATE '0001-01-01')"
+
+    def part_of(self, table: StoredTable) -> str:
+        """The period or shard of a row as it is stored. In a located table it follows from the locator."""
+        if not table.dated_by:
+            return locators.shard_of("locator", self.progress.shards)
+        return self.period_of(locators.date_in("locator") if table.located_by else table.dated_by)
 
     def grouped_by_period(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows shuffled so that a small period lies in one task and a large one is split over many."""
@@ -136,59 +159,71 @@ class Warehouse:
         return all(table.name in self.progress.versions for table in tables)
 
     def read(
-        self, table: StoredTable, periods: Collection[str] | None = None, version: Version | None = None
+        self,
+        table: StoredTable,
+        parts: Collection[str] | None = None,
+        version: Version | None = None,
+        where: str | None = None,
     ) -> DataFrame:
-        """A table's rows: all of them, or those of some periods, named by their first dates in ISO format."""
+        """A table's rows: all, or those of some shards or of some periods, named by their first dates in ISO format.
+
+        ``where`` is a condition on the columns that a located table is sorted by.
+        """
         version = version or self.progress.versions[table.name]
-        if table.partitioned:
-            wanted = version.parts.keys() & (version.parts if periods is None else periods)
-            rows = self._scan(table, [f"{version.parts[period]}/period={period}" for period in sorted(wanted)])
-        else:
-            rows = self._within(self._scan(table, version.parts.values()), table, periods)
-        if not version.patches:
-            return rows
 
-        def patched(side: str) -> DataFrame:
-            return self._within(self._scan(table, [f"{name}/{side}" for name in version.patches], True), table, periods)
+        def scan(folders: Collection[str], is_divided: bool = False) -> DataFrame:
+            rows = self.scan(table, folders).where(where or "true")
+            return rows if is_divided or parts is None else rows.where(one_of(f"string({self.part_of(table)})", parts))
 
-        rows = rows.selectExpr("*", "0 AS patch").unionByName(patched("withdrawn=false"))
+        if table.partitioned:
+            wanted = version.parts.keys() & (version.parts if parts is None else parts)
+            rows = scan([f"{version.parts[part]}/{table.part_name}={part}" for part in sorted(wanted)], True)
+        else:
+            rows = scan(version.parts.values())
+        if version.patches:
+            rows = rows.unionByName(scan([f"{name}/withdrawn=false" for name in version.patches]))
         if version.withdrawn_bytes:
-            withdrawn = patched("withdrawn=true").select(*table.keys, "patch").alias("withdrawn")
+            withdrawn = scan([f"{name}/withdrawn=true" for name in version.patches])
+            withdrawn = withdrawn.select(*table.keys, "patch").alias("withdrawn")
             if version.withdrawn_bytes <= MAX_WITHDRAWN_BYTES:
                 withdrawn = F.broadcast(withdrawn)
-            later = same_keys(table.keys, "stored", "withdrawn") & F.expr("withdrawn.patch > stored.patch")
+            later = same_keys(table.keys, "stored", "withdrawn") & F.expr("withdrawn.patch > coalesce(stored.patch, 0)")
             rows = rows.alias("stored").join(withdrawn, later, "left_anti")
-        return rows.drop("patch")
+        return rows.drop("locator", "patch")
+
+    def scan(self, table: StoredTable, folders: Collection[str]) -> DataFrame:
+        """What the files in some of a table's folders hold, with ``locator`` and ``patch`` where they have those."""
+        schema = f"{table.schema}, locator BIGINT, patch INT"
+        paths = [f"{self.path(table)}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def write(self, table: StoredTable, rows: DataFrame) -> Version:
         """Write rows to a new folder. They are the table once the result is published."""
         name, folder = self._new_folder(table)
         if not table.partitioned:
-            rows.write.parquet(folder, "append")
+            _save(table, rows, folder)
             return Version({_WHOLE: name})
-        grouped = rows if table.comes_grouped else self.grouped_by_period(rows, table.dated_by)
-        dated = grouped.selectExpr("*", f"{self.period_of(table.dated_by)} AS period")
-        dated.write.parquet(folder, "append", partitionBy="period")
-        children = [child.partition("period=") for child in files.child_names(self.spark, folder)]
-        parts = {period: name for _, is_period, period in children if is_period}
+        grouped = rows if table.comes_grouped or table.located_by else self.grouped_by_period(rows, table.dated_by)
+        _save(table, grouped, folder, **{table.part_name: self.part_of(table)})
+        children = [child.partition(f"{table.part_name}=") for child in files.child_names(self.spark, folder)]
+        parts = {part: name for _, is_part, part in children if is_part}
         if not parts:
             self.discard(name)
         return Version(parts)
 
     def write_patch(
-        self, table: StoredTable, added: DataFrame, withdrawn: DataFrame, periods: Collection[str]
+        self, table: StoredTable, before: Version, added: DataFrame, withdrawn: DataFrame, periods: Collection[str]
     ) -> Version:
-        """The published table without the rows that have the keys of ``withdrawn``, and with ``added``.
+        """A version of a table without the rows that have the keys of ``withdrawn``, and with ``added``.
 
-        In a dated table, ``withdrawn`` also has the dates of those rows, and all lie in ``periods``.
+        ``withdrawn`` also has the columns that date, locate and sort those rows. In a dated table, all lie in ``periods``.
         """
-        before = self.progress.versions[table.name]
         name, folder = self._new_folder(table)
         both = added.selectExpr("*", "false AS withdrawn").unionByName(
             withdrawn.selectExpr("*", "true AS withdrawn"), allowMissingColumns=True
         )
-        numbered = both.selectExpr("*", f"{len(before.patches) + 1} AS patch").hint("rebalance")
-        numbered.write.parquet(folder, "append", partitionBy="withdrawn")
+        numbered = both.selectExpr("*", f"{len(before.patches) + 1} AS patch")
+        _save(table, numbered if table.located_by else numbered.hint("rebalance"), folder, withdrawn="withdrawn")
         for side in ("false", "true"):
             files.make_folder(self.spark, f"{folder}/withdrawn={side}")
         return replace(
@@ -220,31 +255,29 @@ class Warehouse:
 
     def unused_folders(self, table: StoredTable) -> list[str]:
         """The folders of a table that its published version does not use: replaced, abandoned or being written."""
-        path = self._path(table)
+        path = self.path(table)
         names = files.child_names(self.spark, path) if files.exists(self.spark, path) else []
         return [f"{path}/{name}" for name in sorted(set(names) - _in_use(self.progress.versions))]
 
-    def _path(self, table: StoredTable) -> str:
+    def path(self, table: StoredTable) -> str:
+        """Where all folders of a table lie."""
         return f"{self.root}/{table.layer}/{table.name}"
 
     def _new_folder(self, table: StoredTable) -> tuple[str, str]:
-        name = self._own_folders.make(self._path(table))
-        log.info("Writing %s/%s", self._path(table), name)
-        return name, f"{self._path(table)}/{name}"
-
-    def _scan(self, table: StoredTable, folders: Collection[str], of_patches: bool = False) -> DataFrame:
-        schema = f"{table.schema}, patch INT" if of_patches else table.schema
-        paths = [f"{self._path(table)}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-
-    def _within(self, rows: DataFrame, table: StoredTable, periods: Collection[str] | None) -> DataFrame:
-        return rows if periods is None else rows.where(in_periods(self.period_of(table.dated_by), periods))
-
-
-def in_periods(period: str, periods: Collection[str]) -> str:
-    """Whether a period is one of those named by their first dates."""
-    starts = ", ".join(f"DATE '{start}'" for start in sorted(periods))
-    return f"({period} IN ({starts}))" if periods else "false"
+        name = self._own_folders.make(self.path(table))
+        log.info("Writing %s/%s", self.path(table), name)
+        return name, f"{self.path(table)}/{name}"
+
+
+def _save(table: StoredTable, rows: DataFrame, folder: str, **divided_by: str) -> None:
+    """A located table is sorted as a whole, so its files hold separate ranges and a hot key is split over several."""
+    options = {}
+    if table.located_by:
+        rows = rows.selectExpr("*", f"{table.located_by} AS locator")
+        options = locators.SORTED_FILES if table.dated_by else locators.SORTED_FILES_WITH_FILTERS
+    rows = rows.withColumns({name: F.expr(value) for name, value in divided_by.items()})
+    ordered = rows.orderBy(*divided_by, "locator", *table.then_by) if table.located_by else rows
+    ordered.write.options(**options).parquet(folder, "append", partitionBy=list(divided_by) or None)
 
 
 def _in_use(versions: Mapping[str, Version]) -> set[str]:

@@ -39,10 +39,10 @@ def follow_raw(
         yield start(history, write, schedule, root, job)
     for zone_root in inputs.landing_roots:
         zone_name = uuid.uuid5(uuid.NAMESPACE_URL, files.absolute(inputs.spark, zone_root)).hex
-        yield _follow_zone(inputs.spark, zone_root, kinds, write, schedule, root, f"{job}-{zone_name}")
+        yield follow_zone(inputs.spark, zone_root, kinds, write, schedule, root, f"{job}-{zone_name}")
 
 
-def _follow_zone(
+def follow_zone(
     spark: SparkSession,
     zone_root: str,
     kinds: Sequence[EventKind],
@@ -51,14 +51,19 @@ def _follow_zone(
     root: str,
     job: str,
 ) -> StreamingQuery:
-    """A file stream would list and remember every batch that ever landed. This one only counts those it has read."""
-    position = files.Ledger(spark, f"{root}/checkpoints/{job}-position")
+    """Hand ``write`` the batches of a landing zone in the order of their commits, whatever their offsets are.
 
-    def read_new_batches(_tick: DataFrame, batch_id: int) -> None:
-        zone = LandingZone(spark, zone_root)
-        while (done := position.content.get("batches", 0)) < zone.batch_count:
-            stop = min(zone.batch_count, done + (schedule.files_per_batch or zone.batch_count))
-            write(labelled({kind: zone.read_batches(kind.raw_table, done, stop) for kind in kinds}), batch_id)
+    A file stream would list and remember every batch that ever landed. This one only counts those it has read. Rows
+    that come again after a crash come under the same batch id and with no others, so a sink can take them just once.
+    """
+    position, zone = files.Ledger(spark, f"{root}/checkpoints/{job}-position"), LandingZone(spark, zone_root)
+
+    def read_new_batches(_tick: DataFrame, _tick_id: int) -> None:
+        landed = zone.catch_up().state.batch_count
+        while (done := position.content.get("batches", 0)) < landed:
+            stop = position.content.get("reading") or min(landed, done + (schedule.files_per_batch or landed))
+            position.save({"batches": done, "reading": stop})
+            write(labelled({kind: zone.read_batches(kind.raw_table, done, stop) for kind in kinds}), done)
             position.save({"batches": stop})
 
     # This source has a row at every trigger, and serves as the clock.

@@ -10,18 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from gemtally.functions.times import to_epoch_ms
 from gemtally.model import KINDS, LINEAGE, RAW_PREFIX
 from gemtally.operators.deliveries import read_json
+from gemtally.operators.offsets import POSITION
 from gemtally.sources import landing
 from gemtally.sources.inputs import Inputs, labelled
 from gemtally.sources.landing import LandingZone
 from gemtally.sources.scratch import checkpointed
-from gemtally.sources.topics import decode_messages, stream_kafka, subscribed, writer_schemas
+from gemtally.sources.topics import Offsets, decode_messages, stream_kafka, subscribed, writer_schemas
 from gemtally.streaming.schedule import Schedule, start
 
 
-def topic_stream(inputs: Inputs, schedule: Schedule, kafka_servers: str | None = None) -> DataFrame:
-    """The messages of the four event topics: from Kafka if servers are given, else from ``topic_records``."""
+def topic_stream(
+    inputs: Inputs, schedule: Schedule, kafka_servers: str | None = None, kafka_start: Offsets | None = None
+) -> DataFrame:
+    """The messages of the four event topics: from Kafka if servers are given, else from ``topic_records``.
+
+    Only Kafka can skip to a start, since files need not come in the order of their offsets.
+    """
     if kafka_servers:
-        return stream_kafka(inputs.spark, kafka_servers, schedule.kafka_options)
+        return stream_kafka(inputs.spark, kafka_servers, schedule.kafka_options, kafka_start or {})
     return subscribed(inputs.stream("topic_records", schedule.file_options))
 
 
@@ -32,30 +38,40 @@ def start_ingest(
 
     The schema registry is asked anew for every batch, so a new schema version needs no restart.
     """
-    spark = messages.sparkSession
-    zone = LandingZone(spark, root).create()
+    zone = LandingZone(messages.sparkSession, root).create()
+    return start(messages, lambda batch, _: land(zone, batch, schema_versions()), schedule, root, "ingest")
+
+
+def land(zone: LandingZone, records: DataFrame, schema_versions: DataFrame) -> None:
+    """Land or set aside those of some topic records that the zone has not handled yet.
+
+    The zone itself knows which those are, so it does not matter whether a batch comes again after a crash, a stream
+    has lost its checkpoint, or a second ingest reads the same topics.
+    """
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # This id lasts as long as the checkpoint does, and batch ids start again at 0 with a new one.
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        zone.append(landing.routed(decode_messages(batch, writer_schemas(batch, schema_versions()))), stream, batch_id)
+    def attempt() -> None:
+        fresh = zone.unhandled(records)
+        zone.append(landing.routed(decode_messages(fresh, writer_schemas(fresh, schema_versions))))
 
-    return start(messages, land, schedule, root, "ingest")
+    zone.retrying(attempt)
 
 
 def replay(zone: LandingZone, schema_versions: DataFrame) -> DataFrame:
     """Land the dead letters that the registry can decode by now, and say of each whether it was recovered.
 
-    One batch both lands a message and takes it off the list of dead letters, so it is never in both places or in
-    neither. A replay that recovers nothing writes nothing.
+    One commit both lands a message and takes it off the list of dead letters, so it is never in both places or in
+    neither. The others stay, with their latest reason, and so do those that ingest sets aside meanwhile. A replay
+    that finds out nothing new writes nothing.
     """
-    letters = zone.dead_letters().withColumnRenamed("reason", "first_reason").drop("error_detail")
-    letters = checkpointed(letters.dropDuplicates(landing.POSITION))
-    retried = checkpointed(decode_messages(letters, writer_schemas(letters, schema_versions)))
-    decoded = retried.where("reason IS NULL")
-    if not decoded.isEmpty():
-        zone.append(landing.recovered(decoded))
-    return retried.selectExpr(*landing.POSITION, "first_reason", "reason IS NULL AS recovered", "reason")
+
+    def attempt() -> DataFrame:
+        letters = zone.dead_letters().withColumnRenamed("reason", "first_reason").drop("error_detail")
+        retried = checkpointed(decode_messages(letters, writer_schemas(letters, schema_versions)))
+        if not retried.where("NOT reason <=> first_reason").isEmpty():
+            zone.append(landing.routed(retried, "replayed"), replayed=zone.state.letter_folders)
+        return retried.selectExpr(*POSITION, "first_reason", "reason IS NULL AS recovered", "reason")
+
+    return zone.retrying(attempt)
 
 
 def landed_messages(zone: LandingZone) -> DataFrame:

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gemtally.audits.landed import message_outcomes
 from gemtally.functions.sql import one_of, union_all
 from gemtally.model import KINDS, LINEAGE_COLUMNS, PURCHASES, Events
 from gemtally.operators.deliveries import typed_deliveries
@@ -29,13 +30,16 @@ from gemtally.sources.topics import TOPICS, subscribed, writer_schemas
 from gemtally.sources.warehouse import Warehouse
 from gemtally.streaming import messages, monitors
 from gemtally.streaming.arrivals import follow_raw
+from gemtally.streaming.export import exported_rows, start_export
 from gemtally.streaming.ingest import landed_messages, replay, start_ingest, topic_stream
 from gemtally.streaming.refresh import keep_fresh
 from gemtally.streaming.schedule import GOLD_SCHEDULE, INGEST_SCHEDULE, SILVER_SCHEDULE, Schedule, running, wait_for
 
 
 def _start_ingest(inputs: Inputs, root: str, schedule: Schedule, servers: str | None) -> StreamingQuery:
-    return start_ingest(topic_stream(inputs, schedule, servers), lambda: inputs.read("schema_versions"), root, schedule)
+    handled = LandingZone(inputs.spark, root).state.progress
+    records = topic_stream(inputs, schedule, servers, {key: each.handled_offset + 1 for key, each in handled.items()})
+    return start_ingest(records, lambda: inputs.read("schema_versions"), root, schedule)
 
 
 def _ingest(
@@ -74,9 +78,26 @@ def ingest_dead_letters(
 def replay_dead_letters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, kafka_servers: str | None = None
 ) -> DataFrame:
-    """Land waiting messages, then retry all dead letters, to recover those whose schema was registered late."""
-    zone = _ingest(spark, data_dir, output_dir, INGEST_SCHEDULE, kafka_servers)
-    return replay(zone, Inputs(spark, zone.root).read("schema_versions"))
+    """Retry all dead letters, to recover those whose schema was registered late. Ingest may run meanwhile.
+
+    A warehouse into which nothing has been ingested first gets the waiting messages.
+    """
+    zone = LandingZone(spark, output_folder(spark, output_dir))
+    if not zone.exists:
+        zone = _ingest(spark, data_dir, zone.root, INGEST_SCHEDULE, kafka_servers)
+    return replay(zone, Inputs(spark, data_dir).read("schema_versions"))
+
+
+def export_raw_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = INGEST_SCHEDULE
+) -> DataFrame:
+    """Stream all that lands in the warehouse at ``data_dir`` to plain Parquet, and account for every handled message.
+
+    Ingest, replays and compaction may run meanwhile. Each landed row arrives once, however old its offset is.
+    """
+    folder = output_folder(spark, output_dir)
+    start_export(spark, data_dir, folder, schedule).awaitTermination()
+    return message_outcomes(LandingZone(spark, data_dir), exported_rows(spark, folder))
 
 
 def compact_raw_tables(spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:

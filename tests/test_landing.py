@@ -6,7 +6,7 @@ import pytest
 
 from gemtally.model import PURCHASES
 from gemtally.sources.compaction import compact
-from gemtally.sources.files import Ledger
+from gemtally.sources.files import CommitLog
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.landing import LandingZone
 from gemtally.streaming.arrivals import follow_raw
@@ -61,7 +61,7 @@ def test_interrupted_compaction_changes_nothing(spark, zone, monkeypatch):
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Ledger, "save", crash)
+        patch.setattr(CommitLog, "commit", crash)
         compact_raw_tables(spark, zone.root)
     assert_same_rows(stored(zone), raw_rows(0, 0, 1, 2, 2, 3))
     assert rows_of(compact_raw_tables(spark, zone.root))[0] == (TABLE, 6, 4, 16, 3, 1)

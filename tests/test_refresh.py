@@ -11,14 +11,17 @@ import pytest
 from pyspark.sql.types import StructType
 
 from gemtally.analytics.jobs import player_card_ledger
-from gemtally.audits.jobs import audit_stored_tables, table_freshness
-from gemtally.model import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES
+from gemtally.audits.jobs import audit_stored_tables, pending_offsets, table_freshness, unused_folders
+from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, PURCHASES, TRADES, UPGRADES
 from gemtally.operators import joins
+from gemtally.operators.deliveries import split_by_send_time
 from gemtally.plans import catalog, incremental, jobs, revision
+from gemtally.plans.coverage import reading
 from gemtally.plans.incremental import apply_increment, merge_deliveries, restate
-from gemtally.plans.rebuild import reading, rebuild
+from gemtally.plans.rebuild import rebuild
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
+from gemtally.sources import lookups
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import KEEP_SETTING, PERIOD_SETTING, Warehouse
 from tests.comparing import (
@@ -66,7 +69,8 @@ def test_corrections_take_back_everything_and_touch_only_their_weeks(spark, fold
 
 def test_increments_too_large_to_broadcast_give_the_same_tables(spark, folder, output_dir, monkeypatch, set_option):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(incremental, "fits_broadcast", lambda keys: joins.fits_broadcast(keys, max_bytes=0))
+    monkeypatch.setattr(lookups, "MAX_LOOKUPS", 0)
+    monkeypatch.setattr(lookups, "fits_broadcast", lambda keys: joins.fits_broadcast(keys, max_bytes=0))
     deliveries = odd_deliveries(seed=3, per_kind=100)
     for part in (deliveries[:300], deliveries[300:]):
         folder.deliver(*part)
@@ -93,8 +97,8 @@ def crashing(step, when):
     ("step", "when"),
     [
         ("write", lambda table: table is catalog.SEGMENT_SALES),
-        ("publish", lambda progress: progress.stale_periods),
-        ("publish", lambda progress: not progress.stale_periods),
+        ("publish", lambda progress: progress.pending),
+        ("publish", lambda progress: not progress.pending),
     ],
     ids=["while restating", "before events are published", "before the restatement is published"],
 )
@@ -136,6 +140,11 @@ def test_a_job_removes_its_own_replaced_versions_after_the_keeping_time(spark, f
         spark.conf.unset(KEEP_SETTING)
     assert warehouse.unused_folders(PURCHASE_TABLE) == of_earlier_run
 
+    sizes = [path.stat().st_size for path in Path(*of_earlier_run).rglob("*.parquet")]
+    listed = unused_folders(spark, output_dir).where(f"table_name = '{PURCHASE_TABLE.name}'")
+    assert rows_of(listed) == [(PURCHASE_TABLE.name, *of_earlier_run, len(sizes), sum(sizes))]
+    assert rows_of(unused_folders(spark, folder.path)) == []
+
 
 def test_what_an_increment_writes_does_not_grow_with_the_history(spark, tmp_path):
     def rows_written(players):
@@ -174,10 +183,10 @@ def test_patches_are_folded_into_the_periods_that_they_touch(spark, folder, outp
 def test_drops_that_are_built_while_chests_are_being_merged_miss_nothing(spark, folder, output_dir, monkeypatch):
     warehouse, plan = Warehouse(spark, output_dir), catalog.silver_plan([catalog.DROPS])
 
-    def overtaken(raw, stage):
-        offsets = reading(raw, stage)
+    def overtaken(*arguments):
+        coverage = reading(*arguments)
         restate(warehouse, plan)
-        return offsets
+        return coverage
 
     monkeypatch.setattr(incremental, "reading", overtaken)
     for event_id in "ab":
@@ -279,6 +288,21 @@ def test_freshness_tells_stale_tables_from_fresh_ones_by_the_recorded_progress(s
     assert table_files(output_dir) == stored
 
 
+def test_holes_below_the_greatest_offset_are_pending_also_after_a_partial_refresh(spark, odd_data, output_dir):
+    earlier, _ = split_by_send_time(Inputs.feeding(spark, odd_data, output_dir).raw(), DEFAULT_CUT_OFF)
+    rebuild(Warehouse(spark, output_dir), catalog.FULL_PLAN, earlier)
+    holes = rows_of(plain_result("offsets_after_cut_off", odd_data))
+    assert_same_rows(pending_offsets(spark, output_dir), holes)
+
+    jobs.refresh_all_tables(spark, odd_data, output_dir, only=["silver_gem_purchases"])
+    expected = dict.fromkeys(catalog.PUBLISHED, 0)
+    for name, topic, _, first, last in holes:
+        expected[name] += 0 if topic == PURCHASES.topic else last - first + 1
+    report = table_freshness(spark, output_dir).where("status != 'never_refreshed'")
+    assert dict(rows_of(report.select("table_name", "pending_messages"))) == expected
+    assert_tables_match_sql(spark, output_dir, SPENDING_TABLES, odd_data)
+
+
 def test_jobs_that_keep_different_events_cannot_share_a_folder(spark, folder, output_dir):
     jobs.silver_gem_purchases(spark, folder.path, output_dir)
     with pytest.raises(ValueError, match="its own folder"):

@@ -149,7 +149,7 @@ def test_continuous_refresh_follows_new_deliveries_until_it_is_stopped(spark, fo
         if not any(report.batchId == batch_id and report.numInputRows for report in reports):
             return False
         progress = Warehouse(spark, output_dir).progress
-        return progress.in_step and not progress.stale_periods
+        return progress.in_step and not progress.pending
 
     folder.deliver(event(PURCHASES, "a", "p", "2025-01-14", usd_price=30.0))
     with running(spark, jobs.refresh_continuously, folder.path, output_dir) as job:

@@ -18,9 +18,9 @@ from gemtally.model import CHESTS, KINDS, PURCHASES, TOPIC_PREFIX, Field
 from gemtally.plans import catalog
 from gemtally.plans.jobs import refresh_all_tables
 from gemtally.plans.tables import Tables
-from gemtally.sources.files import Ledger
+from gemtally.sources.files import CommitLog
 from gemtally.sources.inputs import Inputs
-from gemtally.sources.landing import LandingZone
+from gemtally.sources.landing import LandingZone, ZoneState
 from gemtally.sources.registry import Registry, first_versions, parse_schema
 from gemtally.sources.topics import TOPICS
 from gemtally.streaming import jobs
@@ -147,22 +147,33 @@ def test_ingest_that_crashes_after_writing_a_batch_lands_it_once(spark, folder,
     for offset in (0, 2, 4):
         send_one_sound_and_one_broken(folder, offset)
     one_file_at_a_time = Schedule(10, files_per_batch=1)
-    save = Ledger.save
+    commit = CommitLog.commit
 
     def crash_at_second(self, content):
-        is_second = list(content["streams"].values()) == [1]
-        if is_noted or not is_second:
-            save(self, content)
-        if is_second:
-            raise OSError("made-up crash")
+        if ZoneState(**content).batch_count != 2:
+            return commit(self, content)
+        if is_noted:
+            commit(self, content)
+        raise OSError("made-up crash")
 
     with monkeypatch.context() as faulty, pytest.raises(StreamingQueryException, match="made-up crash"):
-        faulty.setattr(Ledger, "save", crash_at_second)
+        faulty.setattr(CommitLog, "commit", crash_at_second)
         jobs.ingest_topics_to_bronze(spark, folder.path, output_dir, one_file_at_a_time)
     assert offsets_in(jobs.ingest_topics_to_bronze(spark, folder.path, output_dir, one_file_at_a_time)) == [0, 2, 4]
     assert offsets_in(LandingZone(spark, output_dir).dead_letters()) == [1, 3, 5]
 
 
+def test_ingest_of_the_same_source_with_a_new_checkpoint_lands_nothing_twice(spark, folder, output_dir, tmp_path):
+    for offset in (0, 8):
+        send_one_sound_and_one_broken(folder, offset)
+    jobs.ingest_topics_to_bronze(spark, folder.path, output_dir)
+    restored = str(tmp_path / "restored")
+    shutil.copytree(f"{output_dir}/bronze", f"{restored}/bronze")
+    send_one_sound_and_one_broken(folder, 4)
+    assert offsets_in(jobs.ingest_topics_to_bronze(spark, folder.path, restored)) == [0, 4, 8]
+    assert offsets_in(LandingZone(spark, restored).dead_letters()) == [1, 5, 9]
+
+
 def test_ingest_with_a_new_checkpoint_keeps_all_that_has_landed(spark, folder, output_dir, tmp_path):
     send_one_sound_and_one_broken(folder, 0)
     jobs.ingest_topics_to_bronze(spark, folder.path, output_dir)
