@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ MAX_SAMPLE_BYTES = 128 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Buffers grow in powers of two, and a batch ends with the row that passes this.
 _BATCH_BYTES = 7_500_000
+# ``monotonically_increasing_id`` starts each task at a multiple of this.
+_IDS_PER_TASK = 2**33
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -40,19 +43,34 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows, computed once and stored, with their ``position`` from 0 in a distributed sort; nulls come first.
+
+    Rows that tie are split over tasks like any others. Only the number of rows of each task reaches the Spark driver.
+    """
+    distinguished = stored(rows.withColumn("tiebreak", F.monotonically_increasing_id()))
+    ordered = distinguished.orderBy(*order, "tiebreak").drop("tiebreak")
+    numbered = stored(ordered.withColumn("position", F.monotonically_increasing_id()))
+    task = f"int(position DIV {_IDS_PER_TASK})"
+    counts = dict(numbered.groupBy(F.expr(task)).count().collect())
+    starts = accumulate((counts.get(each, 0) for each in range(max(counts, default=0))), initial=0)
+    start = f"array({', '.join(f'{each}L' for each in starts)})[{task}]"
+    return numbered.withColumn("position", F.expr(f"{start} + position % {_IDS_PER_TASK}"))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def of_text(kernel: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
-    """A column that ``kernel`` computes from the column ``text``, a bounded slice of whole texts at a time."""
+def of_text(kernel: Callable[[pa.Array], pa.Array], return_type: str, column: str = "text") -> Column:
+    """A column that ``kernel`` computes from a column of text, a bounded slice of whole texts at a time."""
 
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part]) for part in text_slices(texts)])
 
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
-    return F.arrow_udf(per_text, return_type).asNondeterministic()(F.col("text").cast("string"))
+    return F.arrow_udf(per_text, return_type).asNondeterministic()(F.col(column).cast("string"))
 
 
 def with_text(docs: DataFrame, text: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, over the tables of a data folder.
 
 The folder has ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url), each as ``NAME.parquet``.
+(item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
+role, text), each as ``NAME.parquet``.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from gemtally.concurrency import run_together
 from gemtally.functions.sql import named
 from gemtally.llm import (
+    conversations,
     decontamination,
+    extraction,
     jaccard,
+    merkle,
     packing,
     ppm,
     quality,
@@ -139,3 +143,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     outcomes = read_table(spark, data_dir, "labels").selectExpr("doc_id AS page_id", "quality = 0 AS is_bad")
     return url_filter.judge_urls(pages, url_filter.host_reputation(pages, outcomes), URL_RULES)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's turns after the cheapest edits that make user and assistant alternate."""
+    return conversations.repaired_turns(conversations.repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest, the root of the whole corpus, and the proof that leads from the one to the other."""
+    manifest = merkle.build_manifest(read_table(spark, data_dir, "documents"))
+    return merkle.inclusion_proofs(manifest, manifest.leaves).select("row.doc_id", "leaf", "subroot", "root", "proof")
+
+
+def main_texts(spark: SparkSession, data_dir: str, own_pages: int = 300) -> DataFrame:
+    """Every page's article. The model learns from the starter pages, and from some of these that declare theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    declared = extraction.label_by_markup(extraction.sample_pages(pages.select("html"), own_pages))
+    return extraction.extract_main_text(pages, extraction.train_extractor(extraction.starter_labels(spark).union(declared)))

@@ -64,16 +64,16 @@ def fit_logistic(rows: SparseRows, targets: np.ndarray, width: int, penalty: flo
         loss = np.sum(np.logaddexp(0, log_odds) - targets * log_odds) + np.sum(penalties * point**2) / 2
         return loss, np.append(slopes, errors.sum()) + penalties * point
 
-    best = _minimise(objective, np.zeros(len(used) + 1))
+    best = minimise(objective, np.zeros(len(used) + 1))
     weights = np.zeros(width)
     weights[used] = best[:-1]
     return weights, float(best[-1])
 
 
-def _minimise(
+def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int = 100
 ) -> np.ndarray:
-    """L-BFGS with a backtracking line search, for a strictly convex function that returns its value and gradient."""
+    """L-BFGS with a backtracking line search, for a smooth function that returns its value and gradient."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=8)
     loss, gradient = objective(point)
     for _ in range(max_steps):
@@ -82,7 +82,8 @@ def _minimise(
         move = -_newton_step(gradient, history)
         while (trial := objective(point + move))[0] > loss + 1e-4 * np.sum(gradient * move):
             move /= 2
-        history.append((move, trial[1] - gradient))
+        if np.sum(move * (trial[1] - gradient)) > 0:
+            history.append((move, trial[1] - gradient))
         point, gain = point + move, loss - trial[0]
         loss, gradient = trial
         if gain <= 1e-5 * loss:
