@@ -32,14 +32,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder.
+def stored(rows: DataFrame, folder: str | None = None, rows_per_file: int | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, or in an empty ``folder``.
 
     Like a checkpoint it outlives any executor. Unlike one it is compressed, and readers fetch only their columns.
     """
     spark = rows.sparkSession
-    folder = output_folder(spark, None)
-    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
+    folder = output_folder(spark, folder)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.option("parquet.compression.codec.zstd.level", 1).parquet(folder, "append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,8 +1,9 @@
 """Exact top-k inner-product search by distributed histogram selection.
 
-Scores are never stored or shuffled. Every pass scores a block of queries against all vectors, and sends on only a
-histogram per query. The sum of the histograms tells in which bin the k-th score lies, and the next pass spreads its
-bins over that one. Once a bin is a single value, a last pass keeps the rows that reach it.
+Scores are never stored or shuffled. Every pass scores all blocks of queries against all blocks of vectors, and sends on
+only a histogram per query. The sum of the histograms tells in which bin the k-th score lies, and the next pass spreads
+its bins over that one. Once a bin is a single value, a last pass keeps the rows that reach it. Queries and their bins
+stay in a table, so a pass is one Spark query however many blocks there are.
 
 Vectors are rounded down to integers, so a score is the same in every pass and on every machine.
 """
@@ -11,38 +12,52 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gemtally.functions.sql import union_all
 from gemtally.llm.arrays import ranges
 from gemtally.llm.frames import stored
 
 BINS = 64
-QUERY_BLOCK_BYTES = 16 * 2**20
+QUERY_BLOCK_BYTES = 8 * 2**20
 SCORES_AT_ONCE = 2**20
-# Squared lengths below this keep every score, and the difference of any two, within 64 bits.
-MAX_SQUARED_LENGTH = 2**61
 
-_MATCHES = "query_id LONG, vec_id LONG, score LONG"
+# Doubles multiply fastest, and hold integers exactly up to here.
+_EXACT = 2.0**53
+# Scores at or beyond either end of the 64-bit range are all counted as that end.
+_LIMIT = 2**63 - 1
+_BLOCKS = "block LONG, query_ids BINARY, queries BINARY, low BINARY, needed BINARY"
+_MATCHES = "block LONG, slot LONG, query_id LONG, vec_id LONG, score LONG"
+
+
+class _Tile(NamedTuple):
+    """A block of queries, with each one's current bin and how many scores it needs from that, and a block of vectors."""
+
+    block: int
+    query_ids: np.ndarray
+    queries: np.ndarray
+    low: np.ndarray
+    needed: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
 
 
 def fixed_point(embeddings: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and ``vector``, the components of ``embedding`` times ``scale`` and rounded down.
+    """``vec_id`` and ``vector``, the components of ``embedding`` times ``scale`` and rounded down, of any magnitude.
 
-    Rows take no part whose id or embedding is null, that hold a null or non-finite component, or that are too long
-    for 64-bit scores. Other columns are ignored.
+    Rows take no part whose id or embedding is null, or that hold a null or non-finite component. Other columns are
+    ignored. A component so large that scaling it overflows a double is an error.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    usable = embeddings.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), scaled.alias("scaled"))
-    # The comparison is null with a null component, and false with NaN, which Spark sorts above all numbers.
-    usable = usable.where(f"aggregate(scaled, 0D, (sum, x) -> sum + x * x) < {MAX_SQUARED_LENGTH}")
-    return usable.select("vec_id", F.transform("scaled", lambda component: F.floor(component)).alias("vector"))
+    is_finite = "forall(embedding, x -> abs(double(x)) < double('inf'))"
+    overflow = "raise_error('A component of vector ' || vec_id || ' cannot be scaled.')"
+    rounded = f"CASE WHEN abs(x) < {_EXACT}D THEN floor(x) WHEN abs(x) < double('inf') THEN x ELSE {overflow} END"
+    vector = f"transform(transform(embedding, x -> double(x) * {scale}), x -> {rounded}) AS vector"
+    return embeddings.where(f"vec_id IS NOT NULL AND {is_finite}").selectExpr("bigint(vec_id) AS vec_id", vector)
 
 
 def top_k_search(
@@ -52,105 +67,131 @@ def top_k_search(
 
     Both inputs are as ``fixed_point`` returns them. A query never finds rows with its own id, and finds all others
     if there are fewer than ``k``. Equal scores go to the smaller ``vec_id``. A shorter vector counts as padded with
-    zeros. Repeated rows of ``vectors`` are separate candidates; of queries that share an id, the smallest counts.
-    If either input is empty, so is the result.
+    zeros. Repeated rows are separate candidates but one query; different queries that share an id each get their
+    ranks. If either input is empty, so is the result. It is an error if a score that belongs in it does not fit a long.
 
-    Queries are broadcast in blocks of about ``block_bytes`` with their histograms; ``vectors`` are never shuffled.
+    Queries are packed in blocks of about ``block_bytes`` with their histograms; ``vectors`` are never shuffled.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2.")
-    vectors = stored(vectors.select("vec_id", "vector"))
-    queries = stored(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    squared_length = "coalesce(max(aggregate(vector, 0L, (sum, x) -> sum + x * x)), 0)"
-    count, width, longest = queries.selectExpr("count(*)", "coalesce(max(size(vector)), 0)", squared_length).first()
-    limit = math.isqrt(longest * vectors.selectExpr(squared_length).first()[0])
-    blocks = max(1, math.ceil(count * 8 * (width + bins) / block_bytes))
-
-    def search(block: int) -> DataFrame:
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        # Doubles multiply fastest, and hold integers exactly up to 2^53.
-        matrix = _matrix(rows["vector"].combine_chunks(), width, np.float64 if limit < 2**53 else np.int64)
-        shared = vectors.sparkSession.sparkContext.broadcast((rows["vec_id"].to_numpy(), matrix))
-        kth_score, ties = _kth_scores(vectors, shared, k, limit, bins)
-        matches = stored(vectors.mapInArrow(lambda batches: _reaching(batches, shared, kth_score, ties), _MATCHES))
-        shared.destroy()
-        return matches
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = union_all(map(search, range(blocks))).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
-
-
-def _kth_scores(vectors: DataFrame, queries: Broadcast, k: int, limit: int, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k-th highest score (or its lowest), and how many rows with just that score belong to the top k."""
-    count = len(queries.value[0])
-    low, needed = np.full(count, -limit), np.full(count, k)
+    vectors, queries = stored(vectors.select("vec_id", "vector")), stored(queries.select("vec_id", "vector").distinct())
+    length = "coalesce(sqrt(max(aggregate(vector, 1D, (sum, x) -> sum + x * x))), 1)"
+    count, width, longest = queries.selectExpr("count(*)", "greatest(max(size(vector)), 1)", length).first()
+    limit = math.ceil(min(1.001 * longest * vectors.selectExpr(length).first()[0], _LIMIT))
+
+    def first_block(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        state = {"low": np.full(len(rows), -limit), "needed": np.full(len(rows), k)}
+        matrix = _matrix(rows["vector"].combine_chunks(), width)
+        return pa.table({"block": [key[0]], **_packed(query_ids=rows["vec_id"].to_numpy(), queries=matrix, **state)})
+
+    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(max(1, math.ceil(count * 8 * (width + bins) / block_bytes))))
+    blocks = stored(queries.groupBy(block.alias("block")).applyInArrow(first_block, _BLOCKS), rows_per_file=1)
+    candidates = vectors.mapInArrow(lambda batches: _vector_blocks(batches, width), "ids BINARY, vectors BINARY")
     bin_widths = [1]
     while bin_widths[-1] * bins <= 2 * limit:
         bin_widths.append(bin_widths[-1] * bins)
     for bin_width in reversed(bin_widths):
-        histograms = _global_histograms(vectors, queries, low, bin_width, min(bins, 2 * limit // bin_width + 1))
-        from_top = histograms[:, ::-1].cumsum(axis=1)[:, ::-1]
-        needed = np.minimum(needed, from_top[:, 0])
-        chosen = (from_top >= needed[:, None]).sum(axis=1) - 1
-        needed = needed - (from_top - histograms)[np.arange(count), chosen]
-        low = low + chosen * bin_width
-    return low, needed
+        blocks = _refined(blocks, candidates, np.uint64(bin_width), min(bins, 2 * limit // bin_width + 1))
+
+    rank = F.row_number().over(Window.partitionBy("block", "slot").orderBy(F.desc("score"), "vec_id"))
+    ranked = _tiles(blocks, candidates).mapInArrow(_reaching, _MATCHES).withColumn("rank", rank).where(f"rank <= {k}")
+    overflow = "raise_error(concat('The score of vectors ', query_id, ' and ', vec_id, ' does not fit a long.'))"
+    return ranked.selectExpr("query_id", "rank", "vec_id", f"IF(abs(score) < {_LIMIT}, score, {overflow}) AS score")
+
+
+def _tiles(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each block of queries beside each block of vectors. Tasks read both from their files; neither is broadcast."""
+    return candidates.crossJoin(blocks.hint("shuffle_replicate_nl"))
+
 
+def _refined(blocks: DataFrame, candidates: DataFrame, width: np.uint64, bins: int) -> DataFrame:
+    """Move each query's ``low`` to the bin that holds its k-th score (or its lowest), and say how many it needs there.
 
-def _global_histograms(vectors: DataFrame, queries: Broadcast, low: np.ndarray, width: int, bins: int) -> np.ndarray:
-    """For each query, how many of all its scores fall in each of ``bins`` bins that start at its ``low``."""
+    Distances from ``low`` are unsigned, so they cannot overflow however far apart the scores lie.
+    """
 
     def task_histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(low), bins), np.int64)
-        for part, _, scores, is_other in _scores(batches, queries):
-            scores -= low[part, None]
-            inside = is_other & (scores >= 0) & (scores < width * bins)
-            cells = np.repeat(np.arange(len(scores)) * bins, inside.sum(axis=1)) + scores[inside] // width
-            counts[part] += np.bincount(cells, minlength=len(scores) * bins).reshape(-1, bins)
-        filled = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": filled, "scores": counts.ravel()[filled]})
-
-    partial = vectors.mapInArrow(task_histograms, "cell LONG, scores LONG")
-    summed = partial.groupBy("cell").agg(F.sum("scores").alias("scores")).toArrow()
-    histograms = np.zeros(len(low) * bins, np.int64)
-    histograms[summed["cell"].to_numpy()] = summed["scores"].to_numpy()
-    return histograms.reshape(len(low), bins)
-
-
-def _reaching(
-    batches: Iterable[pa.RecordBatch], queries: Broadcast, kth_score: np.ndarray, ties: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The rows above a query's k-th score, and from each batch the ``ties`` smallest ids that equal it."""
-    for part, ids, scores, is_other in _scores(batches, queries):
-        query, row = np.nonzero(is_other & (scores >= kth_score[part, None]))
-        score = scores[query, row]
-        is_tie = score == kth_score[part][query]
+        histograms: dict[int, np.ndarray] = {}
+        for tile, part, scores, is_other in _scores(batches):
+            if tile.block not in histograms:
+                histograms[tile.block] = np.zeros((len(tile.low), bins), np.int64)
+            distances = (scores - tile.low[part, None]).view(np.uint64)
+            inside = is_other & (scores >= tile.low[part, None]) & (distances <= min(int(width) * bins, 2**64) - 1)
+            cells = np.repeat(np.arange(len(scores)) * bins, inside.sum(axis=1))
+            cells += (distances[inside] // width).view(np.int64)
+            histograms[tile.block][part] += np.bincount(cells, minlength=len(scores) * bins).reshape(-1, bins)
+        for block, counts in histograms.items():
+            filled = np.flatnonzero(counts)
+            yield pa.record_batch({"block": np.full(len(filled), block), "cell": filled, "n": counts.ravel()[filled]})
+
+    def narrowed(block: pa.Table, summed: pa.Table) -> pa.Table:
+        low, needed = (np.frombuffer(block[name][0].as_buffer(), np.int64) for name in ("low", "needed"))
+        histograms = np.zeros((len(low), bins), np.int64)
+        histograms.ravel()[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+        from_top = histograms[:, ::-1].cumsum(axis=1)[:, ::-1]
+        needed = np.minimum(needed, from_top[:, 0])
+        chosen = (from_top >= needed[:, None]).sum(axis=1) - 1
+        needed = needed - (from_top - histograms)[np.arange(len(low)), chosen]
+        state = _packed(low=low + (chosen.view(np.uint64) * width).view(np.int64), needed=needed)
+        return pa.table({name: block[name] for name in block.column_names} | state)
+
+    partial = _tiles(blocks, candidates).mapInArrow(task_histograms, "block LONG, cell LONG, n LONG")
+    summed = partial.groupBy("block", "cell").agg(F.sum("n").alias("n"))
+    both = blocks.groupBy("block").cogroup(summed.groupBy("block"))
+    return stored(both.applyInArrow(narrowed, _BLOCKS), rows_per_file=1)
+
+
+def _reaching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows above a query's k-th score, and from each tile as many of the smallest ids that equal it as it needs."""
+    for tile, part, scores, is_other in _scores(batches):
+        query, row = np.nonzero(is_other & (scores >= tile.low[part, None]))
+        score, slot = scores[query, row], query + part.start
+        is_tie = score == tile.low[slot]
         ties_before = np.cumsum(is_tie) - is_tie
-        kept = ~is_tie | (ties_before - ties_before[np.searchsorted(query, query)] < ties[part][query])
-        columns = [queries.value[0][part][query[kept]], ids[row[kept]], score[kept]]
-        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+        kept = ~is_tie | (ties_before - ties_before[np.searchsorted(query, query)] < tile.needed[slot])
+        columns = [np.full(len(slot), tile.block), slot, tile.query_ids[slot], tile.ids[row], score]
+        yield pa.record_batch([each[kept] for each in columns], ["block", "slot", "query_id", "vec_id", "score"])
+
+
+def _scores(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Tile, slice, np.ndarray, np.ndarray]]:
+    """Strips of the score matrix: the tile, which of its queries, the scores, and where the ids differ."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        row |= {name: np.frombuffer(row[name], np.int64) for name in ("query_ids", "low", "needed", "ids")}
+        for matrix, ids in (("queries", "query_ids"), ("vectors", "ids")):
+            row[matrix] = np.frombuffer(row[matrix]).reshape(len(row[ids]), -1)
+        tile = _Tile(**row)
+        step, reach = max(1, SCORES_AT_ONCE // len(tile.ids)), np.abs(tile.vectors).sum(axis=1)
+        for start in range(0, len(tile.queries), step):
+            part = slice(start, start + step)
+            scores = _products(tile.queries[part, : tile.vectors.shape[1]], tile.vectors, reach)
+            yield tile, part, scores, tile.query_ids[part, None] != tile.ids
 
 
-def _scores(
-    batches: Iterable[pa.RecordBatch], queries: Broadcast
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """Tiles of the score matrix: which queries, the ascending ids of the rows, the scores, and where the ids differ."""
-    query_ids, matrix = queries.value
+def _products(queries: np.ndarray, vectors: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Where the sum of a vector's magnitudes, its ``reach``, allows doubles to round, Python's integers take over."""
+    with np.errstate(all="ignore"):
+        scores, largest = (queries @ vectors.T).astype(np.int64), np.abs(queries).max(axis=1)
+        for query in np.flatnonzero(largest * reach.max() >= _EXACT):
+            rows, whole = np.flatnonzero(largest[query] * reach >= _EXACT), np.frompyfunc(int, 1, 1)
+            scores[query, rows] = np.clip(whole(vectors[rows]) @ whole(queries[query]), -_LIMIT, _LIMIT)
+    return scores
+
+
+def _vector_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.sort_by("vec_id")
-        width = min(matrix.shape[1], pc.max(batch["vector"].value_lengths()).as_py())
-        ids, candidates = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width, matrix.dtype)
-        step = max(1, SCORES_AT_ONCE // len(ids))
-        for start in range(0, len(query_ids), step):
-            part = slice(start, start + step)
-            yield part, ids, (matrix[part, :width] @ candidates.T).astype(np.int64), query_ids[part, None] != ids
+        own_width = max(1, min(width, pc.max(batch["vector"].value_lengths()).as_py()))
+        yield pa.record_batch(_packed(ids=batch["vec_id"].to_numpy(), vectors=_matrix(batch["vector"], own_width)))
+
+
+def _packed(**arrays: np.ndarray) -> dict[str, list[bytes]]:
+    return {name: [values.tobytes()] for name, values in arrays.items()}
 
 
-def _matrix(vectors: pa.ListArray, width: int, dtype: type | np.dtype) -> np.ndarray:
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The first ``width`` components of each vector, padded with zeros."""
     lengths = np.minimum(vectors.value_lengths().to_numpy(), width)
     components = vectors.values.take(ranges(vectors.offsets.to_numpy()[:-1], lengths))
-    matrix = np.zeros((len(vectors), width), dtype)
+    matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < lengths[:, None]] = components.to_numpy()
     return matrix

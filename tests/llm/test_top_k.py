@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from gemtally.llm import jobs, statements
 from gemtally.llm.top_k import fixed_point, top_k_search
@@ -17,22 +18,22 @@ def vectors_of(spark, rows, scale=1):
 
 
 def by_sorting(queries, vectors, k):
-    for query_id, query in dict(queries).items():
+    for query_id, query in {(query_id, tuple(query)) for query_id, query in queries}:
         scores = [(-sum(map(math.prod, zip(query, vector))), other) for other, vector in vectors if other != query_id]
         yield from ((query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1))
 
 
 def test_components_are_rounded_down_and_broken_vectors_left_out(spark):
-    broken = [None, [1.0, None], [math.nan], [0.0, math.inf], [-math.inf], [1e30]]
-    rows = [(0, [0.26, -0.01, -0.0]), (1, []), (None, [1.0]), *enumerate(broken, 2)]
-    assert_same_rows(vectors_of(spark, rows, scale=4), [(0, [1, -1, 0]), (1, [])])
+    broken = [None, [1.0, None], [math.nan], [0.0, math.inf], [-math.inf]]
+    rows = [(0, [0.26, -0.01, -0.0]), (1, []), (2, [1e30]), (None, [1.0]), *enumerate(broken, 3)]
+    assert_same_rows(vectors_of(spark, rows, scale=4), [(0, [1, -1, 0]), (1, []), (2, [4e30])])
 
 
 @pytest.mark.parametrize(("k", "options"), [(7, {"bins": 4}), (30, {"block_bytes": 8_000})], ids=["deep", "blocks"])
 def test_ties_hot_vectors_repeated_rows_and_uneven_lengths(spark, k, options):
     rng = random.Random(1)
     rows = [(n, [3, 3, 3] if n % 3 == 0 else rng.choices(range(-3, 4), k=rng.randrange(5))) for n in range(-50, 250)]
-    rows += rows[:40]
+    rows += [*rows[:40], (10, [-3, 0, 1]), (10, [2, -2])]
     vectors = vectors_of(spark, rows)
     found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, k, **options)
     assert_same_rows(found, by_sorting([row for row in rows if row[0] % 10 == 0], rows, k))
@@ -44,6 +45,26 @@ def test_all_rows_are_returned_if_fewer_than_k_and_large_scores_stay_exact(spark
     assert_same_rows(top_k_search(vectors, vectors, 10, bins=2**16), by_sorting(rows, rows, 10))
 
 
+def test_vectors_of_any_magnitude_take_part_until_a_score_that_is_wanted_does_not_fit(spark):
+    rows = [(0, [64, 64]), (1, [64 * 3 * 10**7, 1]), (2, [2**100, -(2**100)]), (3, [2**56, 1]), (4, [-(2**90)]), (5, [-1])]
+    vectors = vectors_of(spark, [(vec_id, list(map(float, vector))) for vec_id, vector in rows])
+    query = vectors.where("vec_id = 0")
+    assert rows_of(top_k_search(query, vectors, 4, bins=2**16).orderBy("rank")) == list(by_sorting(rows[:1], rows, 4))
+    with pytest.raises(SparkRuntimeException, match="vectors 0 and 4 does not fit"):
+        top_k_search(query, vectors, 5, bins=2**16).collect()
+
+
+def test_more_blocks_take_no_more_jobs(spark):
+    vectors, scheduler = vectors_of(spark, [(n, [n % 5]) for n in range(60)]), spark._jsc.sc().dagScheduler()
+
+    def jobs_run(block_bytes):
+        before = scheduler.numTotalJobs()
+        top_k_search(vectors, vectors, 2, block_bytes=block_bytes).collect()
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_run(2_000) == jobs_run(2**20)
+
+
 def test_nothing_is_found_without_queries_or_other_rows(spark):
     one, none = vectors_of(spark, [(0, [1.0])]), vectors_of(spark, [])
     assert [rows_of(top_k_search(*inputs, 3)) for inputs in ((one, one), (one, none), (none, one))] == [[], [], []]
