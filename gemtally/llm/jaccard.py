@@ -8,13 +8,16 @@
 4. Only sets with a surviving pair fetch their text. The pairs are verified on the whole sets, and a tile reports for
    each set the number of its links and one set that it is connected to.
 
-Shingles are compared by 64-bit fingerprints and sets by 128-bit digests; nothing else is approximate. The work in a
-group of different but similar texts grows with the number of its links, which is quadratic, but is spread over tiles.
+A group of different but similar texts has a quadratic number of links, and only ``jaccard_join`` counts them all. Where
+components are enough, a large block is first joined in overlapping parts, which connects such a group in linear time.
+A second pass then pairs only those of its slices that do not lie in one component, so no link between two is lost.
+
+Shingles are compared by their length and a 58-bit hash, and sets by 128-bit digests; nothing else is approximate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -36,6 +39,10 @@ MAX_KEY_LIST_BYTES = 64 * 2**20
 
 # A shingle is popular from so many texts above the usual; each doubling is a further level.
 _POPULAR_FROM = 16
+# One in so many members of a part of a block is also in a second part, chosen at random.
+_OVERLAP_ONE_IN = 6
+_POINT = ("digest", "clique", "n_shingles", "counts")
+_SEAT = ("block", "clique", "first_slice", "own_slices", "slices")
 # What tells a document from others, even if ids are null or used twice.
 _IDENTITY = ("doc_id", "text_hash")
 # The same as one value, of which the least belongs to the smallest id that is not null.
@@ -57,10 +64,21 @@ def jaccard_join(
     A null or blank text has no shingle and no link. Repeated rows link like any copies. A null id links too, but is
     the component's only if it has no other. An empty table gives no rows, and other columns are ignored.
     """
-    classes = _classes(docs, shingle_words, threshold, sets_per_slice)
+    classes = _classes(docs, shingle_words, threshold, sets_per_slice, count_links=True)
     return classes.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "n_links")
 
 
+def similar_components(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    sets_per_slice: int = SETS_PER_SLICE,
+) -> DataFrame:
+    """``jaccard_join`` without ``n_links``, at a cost that grows only in proportion to a group of near copies."""
+    classes = _classes(docs, shingle_words, threshold, sets_per_slice)
+    return classes.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -78,8 +96,11 @@ def drop_near_duplicates(
     return alone.unionByName(firsts.dropDuplicates(list(_IDENTITY))).select("row.*")
 
 
-def _classes(docs: DataFrame, size: int, threshold: float, sets_per_slice: int) -> DataFrame:
-    """Each row's identity, ``n_shingles``, ``n_links``, and the identity of the ``first`` row of its component."""
+def _classes(docs: DataFrame, size: int, threshold: float, sets_per_slice: int, count_links: bool = False) -> DataFrame:
+    """Each row's identity, ``n_shingles``, ``n_links``, and the identity of the ``first`` row of its component.
+
+    Without ``count_links``, all that ``n_links`` tells is whether a row has any.
+    """
     if size < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
     exact = Fraction(threshold).limit_denominator(10**6)
@@ -92,16 +113,24 @@ def _classes(docs: DataFrame, size: int, threshold: float, sets_per_slice: int)
     worded = sketches.where("n_shingles > 0")
     alike = named(n_shingles="first(n_shingles)", counts="first(counts)")
     sets = stored(worded.groupBy("digest").agg(*named(first=f"min({_DOCUMENT})", copies="count(*)"), *alike))
-    point = ["digest", "n_shingles", "counts"]
-    points = _blocks(worded).join(sets, F.expr("member = xxhash64(digest)")).select("block", *point)
-    bounded = _tiled(_sliced(points, f"count(*) / {sets_per_slice}"), point)
-    survivors = bounded.mapInArrow(lambda rows: tiles.survivors(rows, exact), from_arrow_schema(tiles.SURVIVORS))
-    candidates = _with_texts(survivors.distinct(), sets, texts, sets_per_slice)
-    links = stored(candidates.mapInArrow(lambda rows: tiles.links(rows, size, exact), from_arrow_schema(tiles.LINKS)))
+    points = _blocks(worded).join(sets, F.expr("member = xxhash64(digest)")).withColumn("clique", F.expr("string(NULL)"))
+    points = points.select("block", *_POINT)
+
+    def links_among(members: DataFrame) -> DataFrame:
+        bounded = _tiled(_sliced(members, f"count(*) / {sets_per_slice}"), _POINT)
+        survivors = bounded.mapInArrow(lambda rows: tiles.survivors(rows, exact), from_arrow_schema(tiles.SURVIVORS))
+        seated = _with_texts(survivors.distinct(), sets, texts, sets_per_slice)
+        return stored(seated.mapInArrow(lambda rows: tiles.links(rows, size, exact), from_arrow_schema(tiles.LINKS)))
+
+    if count_links:
+        links = links_among(points)
+        labels = _components(links)
+    else:
+        links, labels = _spanning_links(points, links_among, sets_per_slice)
 
     members = worded.select(*_IDENTITY, "n_shingles", "digest")
     salts = hot_keys(sets, "digest", "copies")
-    classed = salted_join(members, _set_classes(sets, links), "digest", salts=salts, spread_by="doc_id")
+    classed = salted_join(members, _set_classes(sets, links, labels), "digest", salts=salts, spread_by="doc_id")
     blank = sketches.where("n_shingles = 0").select(*_IDENTITY, "n_shingles", *named(first=_DOCUMENT, n_links="0L"))
     return classed.select(*blank.columns).unionByName(blank)
 
@@ -131,17 +160,58 @@ def _blocks(sketches: DataFrame) -> DataFrame:
     return blocks.selectExpr("string(block) AS block", "member")
 
 
+def _spanning_links(
+    points: DataFrame, links_among: Callable[[DataFrame], DataFrame], sets_per_slice: int
+) -> tuple[DataFrame, DataFrame]:
+    """Enough links to connect every component, and those components.
+
+    The members of a large block that the first pass has connected in large numbers become a ``clique``.
+    """
+    sliced = _sliced(points, f"IF(count(*) > {sets_per_slice}, 2 * count(*) / {sets_per_slice}, 1)")
+    own, another = (f"pmod(xxhash64(block, digest, {seed}), slices)" for seed in (1, 2))
+    parts = f"array_distinct(array({own}, IF(pmod(hash(block, digest), {_OVERLAP_ONE_IN}) = 0, {another}, {own})))"
+    dealt = sliced.selectExpr("*", f"explode({parts}) AS part")
+    links = links_among(dealt.selectExpr("block || ':' || part AS block", *_POINT))
+    labels, large = _components(links), sliced.where("slices > 1")
+    if large.isEmpty():
+        return links, labels
+
+    labelled = large.join(labels, "digest", "left").selectExpr("*", "block || coalesce(component, digest) AS party")
+    parties = stored(labelled.groupBy("party").count().where(f"count > {sets_per_slice // 2}"))
+    counted = attach(labelled, parties, "party", weight="count", spread_by="digest", how="left")
+    further = links_among(counted.withColumn("clique", F.expr("IF(count > 0, party, NULL)")).select("block", *_POINT))
+    return (links, labels) if further.isEmpty() else (links.union(further), _components(links.union(further)))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.where("digest != root").selectExpr("digest AS source", "root AS target")
+    return connected_components(edges).selectExpr("vertex AS digest", "component")
+
+
 def _sliced(members: DataFrame, slices: str) -> DataFrame:
-    """Add the number of ``slices`` of each member's block, which is the aggregate ``slices`` rounded up."""
-    members = stored(members)
-    blocks = members.groupBy("block").agg(*named(members="count(*)", slices=f"int(ceil({slices}))"))
-    large = stored(blocks.where("slices > 1"))
-    return attach(members, large, "block", weight="members", spread_by="digest", how="left").fillna({"slices": 1})
+    """Add the number of ``slices`` of each member's block, and which of them its clique, or the rest, has for itself.
+
+    Each has as many as the aggregate ``slices`` says, rounded up.
+    """
+    members = stored(members).selectExpr("*", "coalesce(clique, block) AS party")
+    parties = members.groupBy("block", "party").agg(*named(members="count(*)", own_slices=f"ceil({slices})"))
+    spans = named(
+        first_slice=f"sum(own_slices) {over(['block'], ['party'])} - own_slices",
+        slices=f"sum(own_slices) {over(['block'])}",
+    )
+    large = stored(parties.select("party", "members", "own_slices", *spans).where("slices > 1"))
+    placed = attach(members, large, "party", weight="members", spread_by="digest", how="left")
+    return placed.drop("party").fillna({"first_slice": 0, "own_slices": 1, "slices": 1})
 
 
 def _tiled(members: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Copy each member into the tiles that pair its slice with every slice of its block, and bring tiles together."""
-    paired = members.selectExpr("*", "pmod(hash(digest), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+    """Copy each member into the tiles that pair its slice with every slice of its block, and bring tiles together.
+
+    The slices of a clique are not paired with each other.
+    """
+    own, skipped = "first_slice + pmod(hash(digest), own_slices) AS own", "IF(clique IS NULL, 0, own_slices)"
+    partners = members.where(f"slices > {skipped}").selectExpr("*", f"explode(sequence(0, slices - {skipped} - 1)) AS n")
+    paired = partners.selectExpr("*", own, f"IF(n < first_slice, n, n + {skipped}) AS other")
     place = named(
         tile="bigint(least(own, other)) * slices + greatest(own, other)",
         side="CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END",
@@ -155,7 +225,7 @@ def _with_texts(survivors: DataFrame, sets: DataFrame, texts: DataFrame, sets_pe
     """The tiles of the surviving members, each with the text of one document that has its set."""
     sliced = _sliced(survivors, f"greatest(count(*) / {sets_per_slice}, sum(n_shingles) / {SHINGLES_PER_SLICE})")
     # A set is in no more blocks than its prefix has shingles.
-    seats = sliced.groupBy("digest").agg(*named(seats="sort_array(collect_list(struct(block, slices)))"))
+    seats = sliced.groupBy("digest").agg(*named(seats=f"sort_array(collect_list(struct({', '.join(_SEAT)})))"))
     wanted = stored(seats.join(sets, "digest").select("digest", "seats", "copies", "counts", "first"))
     keys = wanted.select("first.*").select(*_IDENTITY)
     if fits_broadcast(keys, MAX_KEY_LIST_BYTES):
@@ -166,10 +236,8 @@ def _with_texts(survivors: DataFrame, sets: DataFrame, texts: DataFrame, sets_pe
     return _tiled(seated.selectExpr("*", "slice(seats.block, 1, place) AS earlier_blocks"), columns)
 
 
-def _set_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _set_classes(sets: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
     """For each set: its ``copies``, the ``n_links`` of each of them, and the ``first`` row of its component."""
-    edges = links.where("digest != root").selectExpr("digest AS source", "root AS target")
-    labels = connected_components(edges).selectExpr("vertex AS digest", "component")
     degrees = links.groupBy("digest").agg(F.sum("links").alias("links"))
     joined = sets.select("digest", "copies", "first").join(labels.join(degrees, "digest"), "digest", "left")
     labelled = stored(joined.selectExpr("*", "copies - 1 + coalesce(links, 0) AS n_links").drop("links"))

@@ -31,6 +31,7 @@ from gemtally.llm import (
     url_filter,
 )
 from gemtally.llm.frames import limit_batches
+from gemtally.llm.starter_findings import starter_findings
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -52,8 +53,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def secret_model(docs: DataFrame) -> secret_scan.SecretModel:
-    """A forest fitted to those candidates of ``docs`` that strict rules can label."""
-    return secret_scan.train_secret_model(secret_scan.label_by_rules(secret_scan.find_candidates(docs)))
+    """A forest fitted to the starter findings, and to those candidates of ``docs`` that strict rules can label."""
+    starters, own = starter_findings(docs.sparkSession), secret_scan.label_by_rules(secret_scan.find_candidates(docs))
+    return secret_scan.train_secret_model(own.select(*starters.columns).union(starters))
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
@@ -134,8 +136,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component and number of links at a Jaccard similarity of 0.9 over three-word shingles."""
-    return jaccard.jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    """Every document's component at a Jaccard similarity of 0.9 over three-word shingles."""
+    return jaccard.similar_components(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

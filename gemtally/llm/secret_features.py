@@ -86,6 +86,7 @@ def features(dictionary: Iterable[str]) -> dict[str, str]:
         "secret_name_before": _SECRET_BEFORE,
         "digest_name_before": _DIGEST_BEFORE,
         "assignment_before": _IS_ASSIGNED,
+        "url_user_before": "before RLIKE " + quoted(r"://[^\s:/@]+:$"),
         "example_nearby": "concat(before, ' ', after) RLIKE " + quoted(r"(?i)(?<![.@])\b(?:example|dummy|fake)\b"),
     }
     return {name: f"double({value})" for name, value in described.items()}

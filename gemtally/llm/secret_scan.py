@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.functions.sql import BEFORE_HERE, computed_once, let, named, over, quoted
@@ -22,7 +22,6 @@ from gemtally.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LABELLING_RUL
 from gemtally.operators.joins import broadcast_if_small
 
 FINDINGS_PER_KIND = 1_000
-DICTIONARY_WORDS = 1_000
 
 _VALUES = f"regexp_extract_all(text, {quoted(CANDIDATE)}, 0)"
 _GAPS = f"split(text, {quoted(CANDIDATE)})"
@@ -44,10 +43,11 @@ class SecretModel(NamedTuple):
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate in ``text``: ``doc_id``, ``start`` in characters from 0, ``value``, its neighbours and ``path``.
 
-    ``path`` names the column that says where a document comes from; it may be null, and so may the id. Null and empty
-    texts have no candidates. Rows that are equal in id, path and text are reported once. Other columns are ignored.
+    ``path`` names the column that says where a document comes from; it may be null or absent, and the id may be null.
+    Texts of any length are read whole. Null and empty ones have no candidates, and neither has an empty table. Rows that
+    are equal in id, path and text are reported once. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.col("text").cast("string"))
+    texts = docs.select("doc_id", _path_of(docs, path), F.col("text").cast("string"))
     matched = texts.selectExpr("*", computed_once(values=_VALUES)).where("size(values) > 0")
     fields = f"i AS place, value AS value, {_BEFORE} AS before, {_AFTER} AS after, length(gaps[i]) AS gap"
     each = let("gaps", _GAPS, f"transform(values, (value, i) -> struct({fields}))")
@@ -73,9 +73,9 @@ def train_secret_model(
 ) -> SecretModel:
     """Fit the forest to findings with ``value``, ``before``, ``after``, ``path``, ``is_secret`` and perhaps ``kind``.
 
-    Of each label and kind, at most ``per_kind`` distinct findings are used, so that rare kinds are not drowned. The
-    dictionary has the commonest words around them. Findings without a value or a label are ignored. If all labels
-    agree, every candidate gets that answer; without any, no candidate is a secret.
+    Of each label and kind, at most ``per_kind`` distinct findings are used. Both labels weigh the same, and so do the
+    kinds within each, so it does not matter how rare secrets are. The dictionary has all words around the findings.
+    Those without a value or a label are ignored. It is an error unless both labels occur.
     """
     kind = "concat_ws(' ', is_secret, kind)" if "kind" in findings.columns else "string(is_secret)"
     texts = [f"coalesce(string({name}), '') AS {name}" for name in _FINDING]
@@ -87,17 +87,21 @@ def train_secret_model(
         # One sorted partition makes the forest the same however the findings were split.
         ranked = thinned.repartition(1).selectExpr("*", f"row_number() {over(['kind'], ['draw'])} AS place")
         with _cached(ranked.where(f"place <= {per_kind}")) as sample:
-            return SecretModel((), "0D") if sample.isEmpty() else _fit(sample, trees, depth)
+            return _fit(sample, trees, depth)
 
 
 def _fit(sample: DataFrame, trees: int, depth: int) -> SecretModel:
+    kinds = dict(sample.groupBy("is_secret").agg(F.count_distinct("kind")).collect())
+    if len(kinds) < 2:
+        raise ValueError("Training needs findings of both kinds: secrets and false positives.")
     dictionary = _dictionary(sample)
     described = features(dictionary)
-    examples = sample.select(*named(**described, label="double(is_secret)"))
+    weight = f"1000D / IF(is_secret, {kinds[True]}, {kinds[False]}) / count(*) {over(['kind'])}"
+    examples = sample.select(*named(**described, label="double(is_secret)", weight=weight))
     vectors = VectorAssembler(inputCols=list(described), outputCol="features").transform(examples)
     # On labels of 0 and 1 a regression tree splits as by Gini impurity, and its leaves are probabilities.
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=0)
-    return SecretModel(dictionary, forest_sql(forest.fit(vectors)))
+    return SecretModel(dictionary, forest_sql(forest.setWeightCol("weight").fit(vectors)))
 
 
 @contextmanager
@@ -141,11 +145,14 @@ def redact_secrets(
     shown = f"if({score} >= {threshold}D, {quoted(mark)}, value)"
     pieces = f"transform(values, (value, i) -> concat({shown}, gaps[i + 1]))"
     rebuilt = let("gaps", _GAPS, f"concat(gaps[0], array_join({pieces}, ''))")
-    rows = docs.select(F.struct("*").alias("row"), F.col(path).cast("string").alias("path"), "text")
+    rows = docs.select(F.struct("*").alias("row"), _path_of(docs, path), "text")
     return with_text(rows, let("values", _VALUES, f"if(size(values) > 0, {rebuilt}, text)"))
 
 
 def _dictionary(findings: DataFrame) -> list[str]:
     words = findings.selectExpr("explode(regexp_extract_all(lower(before || ' ' || after), '[a-z]{3,}', 0)) AS word")
-    counts = words.where("length(word) <= 12").groupBy("word").count().where("count > 1")
-    return [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
+    return sorted(word for (word,) in words.distinct().collect())
+
+
+def _path_of(docs: DataFrame, column: str) -> Column:
+    return (F.col(column) if column in docs.columns else F.lit(None)).cast("string").alias("path")

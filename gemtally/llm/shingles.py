@@ -25,8 +25,8 @@ _MIN_REPEATS = 3
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """For each text, the sorted 64-bit fingerprints of its distinct runs of ``size`` words.
 
-    Fewer words are one shingle, and no words none. The top six bits fall as the shingle gets longer, so that long
-    shingles, which few texts share by chance, sort first.
+    Fewer words are one shingle, and no words none. 58 bits are a hash. The top six fall as the shingle gets longer, so
+    that long shingles, which few texts share by chance, sort first.
     """
     words = split_words(texts, NON_SPACE)
     places = np.arange(len(words.starts)) + (size - 1) * owners(words.offsets)

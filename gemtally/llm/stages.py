@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.llm import decontamination, jaccard, jobs, secret_scan, toxicity
 from gemtally.llm.frames import stored
+from gemtally.sources.files import OwnFolders
+from gemtally.sources.scratch import shared_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -33,7 +35,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace the credentials in each row's text by a mark; every row stays."""
+    """Replace the credentials in each row's text by a mark; every row stays. A ``source`` serves as its path."""
     return secret_scan.redact_secrets(docs, jobs.secret_model(docs))
 
 
@@ -43,8 +45,15 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, stages: Iterable[Stage], data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
-    docs = jobs.read_table(spark, data_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread.
+
+    A stage's folder is removed once the next one is written, so that no copy with secrets in it stays behind.
+    """
+    docs, parent, folders = jobs.read_table(spark, data_dir, "documents"), shared_folder(spark), OwnFolders(spark)
+    name = None
     for stage in stages:
-        docs = stored(stage(spark, docs, data_dir))
+        previous, name = name, folders.make(parent)
+        docs = stored(stage(spark, docs, data_dir), f"{parent}/{name}")
+        if previous:
+            folders.remove(previous)
     return docs

@@ -77,7 +77,6 @@ reached(doc_id, other) AS (
 SELECT
   doc_id,
   size AS n_shingles,
-  (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-  (SELECT count(*) FROM links WHERE a = sizes.doc_id) AS n_links
+  (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """

@@ -19,7 +19,7 @@ from gemtally.llm.count_tree import reaches, surviving_pairs
 from gemtally.llm.shingles import points, shingle_sets
 from gemtally.llm.text import text_slices
 
-SURVIVORS = pa.schema({"block": pa.string(), "digest": pa.string(), "n_shingles": pa.int64()})
+SURVIVORS = pa.schema({"block": pa.string(), "digest": pa.string(), "clique": pa.string(), "n_shingles": pa.int64()})
 LINKS = pa.schema({"digest": pa.string(), "root": pa.string(), "links": pa.int64()})
 
 _ROWS_PER_BATCH = 10_000

@@ -10,7 +10,7 @@ import pytest
 
 from gemtally.llm import jaccard, jobs, statements
 from gemtally.llm.count_tree import surviving_pairs
-from gemtally.llm.jaccard import drop_near_duplicates, jaccard_join
+from gemtally.llm.jaccard import drop_near_duplicates, jaccard_join, similar_components
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import LONG_TEXT, documents, in_duckdb, odd_rows, prose
 
@@ -73,6 +73,30 @@ def test_links_and_components(spark, many_tasks, monkeypatch, size, percent, key
     assert_same_rows(found, by_all_pairs(rows, size, percent))
 
 
+def test_components_lose_no_link_inside_large_blocks(spark):
+    """Two tight groups and a chain, whose links each occur once, share their blocks with loose families."""
+    texts = [f"{numbered(start, start + 100)} end{n}" for start in (0, 9) for n in range(60)]
+    texts += [numbered(step, step + 100) for step in range(-40, 50, 4)] + [*family("large", 150, 120)]
+    rows = [*enumerate(texts), *odd_rows()[:9]]
+    found = similar_components(documents(spark, rows), 3, 0.9, sets_per_slice=10)
+    assert_same_rows(found, [row[:3] for row in by_all_pairs(rows, 3, 90)])
+
+
+def test_four_times_the_near_copies_shuffle_about_four_times_the_bytes(spark):
+    engine = spark.sparkContext._jsc.sc()
+
+    def written():
+        engine.listenerBus().waitUntilEmpty()
+        return engine.statusStore().executorSummary(engine.env().executorId()).totalShuffleWrite()
+
+    def shuffled(copies):
+        docs, before = documents(spark, [(n, f"{prose('same', 150)} end{n}") for n in range(copies)]), written()
+        assert set(rows_of(similar_components(docs, sets_per_slice=50).select("component_id"))) == {(0,)}
+        return written() - before
+
+    assert 0 < shuffled(8_000) <= 5 * shuffled(2_000)
+
+
 def test_one_row_of_each_component_stays(spark):
     kept = [(1, numbered(0, 100)), (4, prose(4)), (5, None), (6, None), (7, ""), (8, prose(8)), (None, prose("alone"))]
     dropped = [(2, numbered(16, 116)), (3, numbered(8, 108)), (8, prose(8)), (None, prose(4))]

@@ -1,11 +1,13 @@
 """Each stage catches what is planted for it and leaves the rest. The insults and the token are made up."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from gemtally.llm.frames import stored
-from tests.comparing import assert_same_rows, rows_of
+from gemtally.sources.scratch import shared_folder
+from tests.comparing import assert_same_rows, rows_of, table_files
 from tests.llm.corpora import LONG_TEXT, documents, prose, table
 
 ITEM = prose("exam question", 20)
@@ -47,7 +49,10 @@ def test_every_decision_takes_effect_and_reaches_the_packed_result(spark, corpus
         assert_same_rows(kept, documents(spark, rows))
         docs = kept
 
+    before = table_files(shared_folder(spark).removeprefix("file:"))
     packed = corpus_pipeline.run(spark, corpus)
+    left = table_files(shared_folder(spark).removeprefix("file:")) - before
+    assert left and not any("text" in pq.read_schema(path).names for path in left)
     assert_same_rows(packed, pack(spark, docs, corpus))
     assert_same_rows(packed.where("start = 0").select("doc_id"), docs.select("doc_id"))
 

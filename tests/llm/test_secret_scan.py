@@ -108,9 +108,32 @@ def test_redaction_replaces_secrets_and_nothing_else(spark, model):
 
 def test_empty_tables_and_labels_that_all_agree(spark, model):
     assert rows_of(scan_secrets(documents(spark, []), model)) == []
-    docs = documents(spark, [(1, drawn(1))])
-    for rows, expected in (([], False), ([(drawn(2), None, None, None, True)], True)):
-        assert scan_secrets(docs, train_secret_model(findings_of(spark, rows))).first()["is_secret"] is expected
+    for rows in ([], [(drawn(2), None, None, None, True)]):
+        with pytest.raises(ValueError, match="both kinds"):
+            train_secret_model(findings_of(spark, rows))
+
+
+def test_lone_secrets_of_any_form_are_redacted_by_a_forest_whose_corpus_has_none(spark):
+    clean = [
+        "see https://site.example/some/rather/long/path and https://news.test/2021/05/owls-at-night-17.html",
+        f'commit {drawn(1, 40, "0123456789abcdef")} sets colour = "dark-green" for internationalization',
+        *map(prose, range(20)),
+    ]
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{drawn(2, 64)}\n{drawn(3, 20)}==\n-----END RSA PRIVATE KEY-----"
+    leaks = {
+        f"{prose(1, 9)} {{}} {prose(2, 9)}": "AKIA" + drawn(4, 16, string.ascii_uppercase + "234567"),
+        "Here it is: {}": block,
+        "connect to mysql://admin:{}@db.test/shop": "hunter22",
+        "or amqp://svc:{}@queue.test": drawn(5, 14),
+        "export it: {}": "ghp_" + drawn(6, 36),
+    }
+
+    def without_source(texts):
+        return documents(spark, enumerate(texts)).drop("source")
+
+    model = jobs.secret_model(without_source(clean))
+    redacted = redact_secrets(without_source([*clean, *(line.format(value) for line, value in leaks.items())]), model)
+    assert_same_rows(redacted, without_source([*clean, *(line.format("[REDACTED]") for line in leaks)]))
 
 
 def test_job_reports_the_assigned_tokens_from_the_jvm(spark, sample_data):
