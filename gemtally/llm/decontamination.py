@@ -10,12 +10,14 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z fo
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.functions.sql import let, quoted, total
@@ -55,8 +57,9 @@ def find_contamination(
     its end. ``item_ids`` are distinct and sorted as strings; an item with a null id hits words but is not listed.
 
     Null and empty texts have no words, and an empty benchmark hits none. A text longer than a shard is a shard of its
-    own. Repeated rows and null ids come out as they went in, and other columns are ignored. The benchmark is measured
-    and broadcast in blocks of about ``block_bytes``; each block takes one pass over the documents.
+    own. Repeated rows and null ids come out as they went in, no rows give none, and other columns are ignored. The
+    benchmark is measured and sent in blocks of about ``block_bytes``, of which a task holds two at a time. The documents
+    are read and indexed once, however many blocks there are.
     """
     searched = _search(docs.select("doc_id", "text"), benchmark, window, block_bytes)
     return searched.selectExpr("doc_id", "found.n_words", f"{_WORDS_HIT} AS n_hit", "found.spans", "found.item_ids")
@@ -89,29 +92,20 @@ def _search(texts: DataFrame, benchmark: DataFrame, window: int, block_bytes: in
     all_bytes = items.selectExpr(total("octet_length(concat_ws(' ', item_id, text))")).first()[0]
     blocks = max(1, math.ceil(all_bytes / block_bytes))
 
-    def found_in(block: int) -> Column:
+    def shared_block(block: int) -> Broadcast:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        shared = texts.sparkSession.sparkContext.broadcast(tuple(benchmark_windows(rows, window)))
-        return of_text(lambda shard: search_shard(shard, Windows(*shared.value)), _FOUND)
+        return texts.sparkSession.sparkContext.broadcast(tuple(benchmark_windows(rows, window)))
 
-    searched = texts.withColumn("found", found_in(0))
-    for block in range(1, blocks):
-        both = stored(searched).withColumn("more", found_in(block))
-        spans = F.expr(_merged("concat(found.spans, more.spans)"))
-        item_ids = F.array_sort(F.array_union("found.item_ids", "more.item_ids"))
-        found = F.col("found").withField("spans", spans).withField("item_ids", item_ids)
-        searched = both.withColumn("found", found).drop("more")
-    return searched
+    items = stored(items) if blocks > 1 else items
+    first, *others = map(shared_block, range(blocks))
 
+    def each_block() -> Iterator[Windows]:
+        # ``value`` would keep every block in the worker's memory, so the others are read from the executor's disk.
+        yield Windows(*first.value)
+        for block in others:
+            yield Windows(*block.load_from_path(block._path))
 
-def _merged(spans: str) -> str:
-    """With starts and ends sorted apart, there is a gap wherever a start lies beyond the end before it."""
-    opening = "filter(starts, (span, i) -> i = 0 OR span.start_word > ends[i - 1].end_word)"
-    closing = "filter(ends, (span, i) -> i = size(ends) - 1 OR starts[i + 1].start_word > span.end_word)"
-    fields = "a.start_word AS start_word, b.end_word AS end_word, a.start_byte AS start_byte, b.end_byte AS end_byte"
-    ends = "array_sort(transform(starts, s -> struct(s.end_word AS end_word, s.end_byte AS end_byte)))"
-    paired = f"zip_with({opening}, {closing}, (a, b) -> struct({fields}))"
-    return let("starts", f"array_sort({spans})", let("ends", ends, paired))
+    return texts.withColumn("found", of_text(lambda shard: search_shard(shard, each_block()), _FOUND))
 
 
 def benchmark_windows(items: pa.Table, window: int) -> Windows:
@@ -128,30 +122,32 @@ def benchmark_windows(items: pa.Table, window: int) -> Windows:
     return Windows(coded.dictionary, phrases, offsets_of(counts), by_phrase, items["item_id"].combine_chunks())
 
 
-def search_shard(texts: pa.Array, windows: Windows) -> pa.StructArray:
-    """Index some whole texts, and give each its number of words, its merged spans and its items."""
+def search_shard(texts: pa.Array, blocks: Iterable[Windows]) -> pa.StructArray:
+    """Index some whole texts once, search all blocks, and give each text its number of words, its spans and its items."""
     words = split_words(texts, ALPHANUMERIC)
     coded = words.to_arrow().dictionary_encode()
     index = FmIndex(np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _END_OF_DOCUMENT))
 
-    symbols = pc.add(pc.index_in(windows.vocabulary, coded.dictionary), _FIRST_WORD).fill_null(-1).to_numpy()
-    phrases = np.append(symbols, 0).astype(np.int32)[windows.phrases]
-    spelled = np.flatnonzero((phrases >= 0).all(axis=1))
-    first_rows, counts = index.search(phrases[spelled])
-    positions, phrase = index.locate(ranges(first_rows, counts)), np.repeat(spelled, counts)
-
-    text = row_of(positions, words.offsets + np.arange(len(words.offsets)))
-    starts = positions - text
-    spans = _spans(words, text, starts, starts + (windows.phrases >= 0).sum(axis=1)[phrase])
-    columns = [np.diff(words.offsets), spans, _item_ids(windows, text, phrase, len(texts))]
+    longest, found_items = np.zeros(len(words.starts), np.int64), []
+    for windows in blocks:
+        symbols = pc.add(pc.index_in(windows.vocabulary, coded.dictionary), _FIRST_WORD).fill_null(-1).to_numpy()
+        phrases = np.append(symbols, 0).astype(np.int32)[windows.phrases]
+        spelled = np.flatnonzero((phrases >= 0).all(axis=1))
+        first_rows, counts = index.search(phrases[spelled])
+        positions, phrase = index.locate(ranges(first_rows, counts)), np.repeat(spelled, counts)
+        text = row_of(positions, words.offsets + np.arange(len(words.offsets)))
+        np.maximum.at(longest, positions - text, (windows.phrases[phrase] >= 0).sum(axis=1))
+        found_items.append(_items_found(windows, text, phrase))
+
+    starts = np.flatnonzero(longest)
+    spans = _spans(words, row_of(starts, words.offsets), starts, starts + longest[starts])
+    columns = [np.diff(words.offsets), spans, _item_ids(pa.concat_tables(found_items), len(texts))]
     return pa.StructArray.from_arrays(columns, ["n_words", "spans", "item_ids"])
 
 
 def _spans(words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """Merge the occurrences within each text that overlap or touch."""
-    order = np.argsort(starts)
-    text, starts, reach = text[order], starts[order], np.maximum.accumulate(ends[order])
-    opens = np.ones(len(starts), bool)
+    """Merge the occurrences, which come by their starts, that overlap or touch within each text."""
+    reach, opens = np.maximum.accumulate(ends), np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > reach[:-1]) | (text[1:] != text[:-1])
     text, starts, ends = text[opens], starts[opens], reach[np.roll(opens, -1)]
     in_words = [edge - words.offsets[text] for edge in (starts, ends)]
@@ -159,11 +155,14 @@ def _spans(words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarray)
     return grouped(text, pa.StructArray.from_arrays([*in_words, *in_bytes], _SPAN_FIELDS), len(words.offsets) - 1)
 
 
-def _item_ids(windows: Windows, text: np.ndarray, phrase: np.ndarray, text_count: int) -> pa.ListArray:
+def _items_found(windows: Windows, text: np.ndarray, phrase: np.ndarray) -> pa.Table:
     text, phrase = np.divmod(distinct(text * len(windows.phrases) + phrase), len(windows.phrases))
     counts = np.diff(windows.item_offsets)[phrase]
     items = windows.items[ranges(windows.item_offsets[phrase], counts)]
-    pairs = pa.table({"text": np.repeat(text, counts), "item_id": windows.item_ids.take(items)}).drop_null()
-    once = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+    return pa.table({"text": np.repeat(text, counts), "item_id": windows.item_ids.take(items)}).drop_null()
+
+
+def _item_ids(found: pa.Table, text_count: int) -> pa.ListArray:
+    once = found.group_by(found.column_names, use_threads=False).aggregate([])
     once = once.sort_by([("text", "ascending"), ("item_id", "ascending")])
     return grouped(once["text"].to_numpy(), once["item_id"].combine_chunks(), text_count)

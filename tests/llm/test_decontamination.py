@@ -84,6 +84,8 @@ def test_spans_and_items(spark, block_bytes):
     rows = [*enumerate(texts), *odd_rows()]
     found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS), block_bytes=block_bytes)
     assert_same_rows(found, [by_comparing(*row) for row in rows])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.inputFiles() == []
 
 
 def test_cutting_leaves_the_rest_and_joins_nothing_new(spark):
