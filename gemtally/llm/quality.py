@@ -81,7 +81,7 @@ def co_train(
     them held out for calibration. All other documents, and those with a null label, are the unlabelled pool. In each
     round a view labels up to ``per_round`` of them for the other view, in the proportion of the classes, if its
     calibrated probability reaches ``confidence``; ties go by a hash. Copies of a page count as one example
-    throughout. Without labels every score is 0.5.
+    throughout. Without labels every score is 0.5, and an empty table gives such a model too.
     """
     seeds = F.broadcast(stored(sample_labels(labels, [label], max_labelled).selectExpr("doc_id", "labels[0] AS good")))
     examples = stored(views.join(seeds, "doc_id").select("draw", *VIEWS, "good").dropDuplicates(["draw", "good"]))
@@ -91,7 +91,7 @@ def co_train(
     good_share = (labelled["good"].to_numpy().sum() + 1) / (len(labelled) + 2)
     quotas = [max(1, round(per_round * share)) for share in (1 - good_share, good_share)]
 
-    pool = views.where("n_words > 0").join(seeds, "doc_id", "left_anti")
+    pool = views.where("n_words > 0").join(F.broadcast(examples.select("draw")), "draw", "left_anti")
     training = dict.fromkeys(VIEWS, start)
     models = {view: _fit_view(view, training[view], held_out) for view in VIEWS}
     for _ in range(rounds):
@@ -115,6 +115,7 @@ def score_quality(views: DataFrame, model: QualityModel, threshold: float = 0.5)
     """For each row of ``page_views``: ``doc_id``, the combined ``quality_score``, ``keep``, and each view's score.
 
     Scores are probabilities of good quality. A document is kept if it has words and reaches ``threshold``.
+    A text of any length counts whole, and no rows give none.
     """
     log_odds = views.select("doc_id", "n_words", *(_log_odds(model.views[view], view) for view in VIEWS))
     combined = sum(F.col(view) * float(weight) for view, weight in zip(VIEWS, model.view_weights)) + model.bias

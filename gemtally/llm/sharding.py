@@ -49,7 +49,7 @@ def assign_shards(rows: DataFrame, table: Sequence[str], key: str = "doc_id") ->
     """All rows and columns, with the ``slot`` that ``key`` hashes to and the ``shard`` that ``table`` has there.
 
     The table is broadcast and the rows are not shuffled. Only the key matters: rows with equal keys, null included,
-    share a shard, whatever their text. Existing columns named ``slot`` or ``shard`` are replaced.
+    share a shard, whatever their text. Existing columns named ``slot`` or ``shard`` are replaced. No rows give none.
     """
     owners = rows.sparkSession.createDataFrame(pa.table({"slot": range(len(table)), "shard": list(table)}))
     slot = F.pmod(F.xxhash64(key), F.lit(len(table))).alias("slot")

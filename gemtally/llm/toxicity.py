@@ -26,7 +26,6 @@ CELL_BITS = 22
 STEM_BYTES = (4, 6)
 # A text uses a word or beginning often if it has it at least twice, and at least once in so many words.
 OFTEN_ONCE_IN = 200
-MAX_CELLS_PER_CATEGORY = 20_000
 # The G statistic that a cell without any bearing on the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 # How much commoner among positives a cell must be. Below that lie the everyday words of their language.
@@ -78,7 +77,8 @@ def train_chain(
 
     Training uses at most ``max_labelled`` documents and ``max_sample_bytes`` of their features. Equal texts count
     once, with the greatest of their labels. A null label leaves a document out of that category's training, and
-    labels without a document are ignored. A category without a positive example has probability 0.
+    labels without a document are ignored. A category without a positive example has no model: it tells
+    the later ones nothing, and makes no document toxic.
     """
     sample = docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels, categories, max_labelled)), "doc_id")
     overall = F.element_at("labels", -1)
@@ -140,10 +140,12 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     """For each row: ``doc_id``, ``NAME_probability`` for every category, and ``is_toxic``.
 
     A document is toxic if the chain's last category reaches ``threshold``. Rows are scored one by one without a
-    shuffle, so repeated rows and null ids come out as they went in. Other columns of ``docs`` are ignored.
+    shuffle, so repeated rows and null ids come out as they went in, and no rows give none. The probability of a
+    category that training had no example of is null. Other columns of ``docs`` are ignored.
     """
     scored = docs.select("doc_id", toxicity(chain).alias("found"))
-    columns = [F.col("found")[name].alias(f"{name}_probability") for name in chain]
+    known = {name: F.lit(bool(np.isfinite(link.bias))) for name, link in chain.items()}
+    columns = [F.when(known[name], F.col("found")[name]).alias(f"{name}_probability") for name in chain]
     return scored.select("doc_id", (F.col("found")[list(chain)[-1]] >= threshold).alias("is_toxic"), *columns)
 
 
@@ -233,5 +235,4 @@ def _telling_cells(present: SparseRows, targets: np.ndarray) -> tuple[np.ndarray
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
     rates = filled / np.maximum(class_sizes, 1)
     telling = np.flatnonzero((rates[0] >= MIN_RATE_RATIO * rates[1]) & (evidence > MIN_EVIDENCE))
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CELLS_PER_CATEGORY]])
-    return cells[best], evidence[best]
+    return cells[telling], evidence[telling]

@@ -82,7 +82,7 @@ def judge_urls(
     ``#``. Both are empty for a null url or one without ``://``. The longest fitting rule decides, and of equally long
     ones a blocking one. Without a rule, a page is blocked if ``bad_share_low`` of its site in ``reputation`` exceeds
     ``max_bad_share``; a site that is not listed there is allowed. Repeated rows and null ids come out as they went
-    in, and other columns are ignored.
+    in, a url of any length is read whole, no rows give none, and other columns are ignored.
     """
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("bad_share_low") > max_bad_share, "block")
     fitting = [

@@ -80,7 +80,7 @@ def test_a_beginning_tells_where_it_recurs_but_not_where_a_long_text_has_it_by_c
 def test_nothing_is_toxic_without_a_toxic_example(spark, known):
     docs = documents(spark, [(1, "idiot"), (2, None)])
     chain = train_chain(docs, labels_of(spark, known, "toxic"), cues=CATEGORY_CUES)
-    assert_same_rows(score_toxicity(docs, chain), [(doc_id, False, 0.0, 0.0, 0.0, 0.0) for doc_id in (1, 2)])
+    assert_same_rows(score_toxicity(docs, chain), [(doc_id, False, None, None, None, None) for doc_id in (1, 2)])
     assert rows_of(score_toxicity(documents(spark, []), chain)) == []
 
 

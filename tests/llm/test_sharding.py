@@ -1,8 +1,10 @@
 """The lookup table is balanced and stable, and rows follow it."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
+import xxhash
 
 from gemtally.llm import jobs
 from gemtally.llm.sharding import assign_shards, lookup_table, numbered_shards, write_shards
@@ -16,6 +18,22 @@ def test_equal_shards_get_equal_shares_in_whatever_order_they_are_given():
     assert lookup_table(dict(reversed(numbered_shards(10).items())), 1009) == table
 
 
+def test_table_and_placement_equal_taking_turns_over_whole_preference_lists(spark):
+    def preferences(name):
+        start, stride = (xxhash.xxh64_intdigest(name.encode(), seed=seed) for seed in (0, 1))
+        return [(start + step * (stride % 100 + 1)) % 101 for step in range(101)]
+
+    owners = {}
+    for name, _ in zip(cycle(numbered_shards(7)), range(101)):
+        owners[next(slot for slot in preferences(name) if slot not in owners)] = name
+
+    def shard_of(doc_id):
+        return owners[int.from_bytes(xxhash.xxh64_digest(doc_id.to_bytes(8, "little"), seed=42), signed=True) % 101]
+
+    placed = assign_shards(documents(spark, [(n,) for n in range(500)]), lookup_table(numbered_shards(7), 101))
+    assert_same_rows(placed.select("doc_id", "shard"), [(n, shard_of(n)) for n in range(500)])
+
+
 def test_shares_follow_the_weights():
     assert Counter(lookup_table({"small": 1, "middle": 2, "large": 4}, 7)) == {"small": 1, "middle": 2, "large": 4}
 

@@ -74,6 +74,27 @@ def test_shrunk_shares_beat_observed_ones_and_the_bound_holds(spark):
     assert 0.9 < sum(low < truth[host] for host, _, low in found) / len(truth) < 0.99
 
 
+def test_posteriors_equal_shrinking_level_by_level_in_python(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "PRIOR_PAGES", (8.0, 8.0))
+    rng = random.Random(2)
+    hosts = {f"{a}.{b}.{c}": (rng.randrange(9), rng.randrange(9)) for a in "abc" for b in "xy" for c in ("test", "invalid")}
+
+    def posterior(host):
+        families = [[n for name, n in hosts.items() if name.endswith(end)] for end in ("", host[3:], host[1:], host)]
+        counts, share, pages = [(sum(bad for bad, _ in each), sum(map(sum, each))) for each in families], 0.5, 1
+        for (all_bad, all_pages), (bad, own_pages) in zip(counts, counts[1:]):
+            evidence = pages + all_pages - own_pages
+            share, pages = (pages * share + all_bad - bad) / evidence, 1 / (1 / 8 + 1 / evidence)
+        return bad + pages * share, own_pages - bad + pages * (1 - share)
+
+    found = rows_of(host_reputation(*crawl(spark, hosts)).select("site", "bad_share", "bad_share_low"))
+    assert len(found) == len(hosts)
+    for host, share, low in found:
+        alpha, beta = posterior(host)
+        assert share == pytest.approx(alpha / (alpha + beta))
+        assert low == pytest.approx(sorted(rng.betavariate(alpha, beta) for _ in range(20_000))[1_000], abs=0.01)
+
+
 def test_repeated_and_null_outcomes_and_empty_tables(spark):
     outcomes = outcomes_of(spark, [(1, True), (1, False), (1, True), (2, None), (None, True), (9, True)])
     pages = pages_of(spark, [(page_id, "http://a.test/") for page_id in (1, 2, None)])
