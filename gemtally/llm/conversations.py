@@ -1,9 +1,9 @@
 """Repair the structure of conversations by the cheapest edits, with a dynamic program over a compressed grammar.
 
 Turns are gathered into slices of bounded size; most conversations are one. SQL finds each turn's fault and reduces a
-slice to one symbol per turn. Only those symbols go to ``turn_edits``, where all slices of a batch share one grammar, and
-SQL then applies the edits. A long conversation is put in order by a distributed sort. The matrices of its slices are
-multiplied up a tree, and the cheapest path is handed down again, so the result is that of the whole conversation.
+slice to one symbol per turn. Only those symbols go to ``turn_edits``, where all slices of a batch share one grammar,
+and SQL then applies the edits. A long conversation is put in order by a distributed sort. The matrices of its slices
+are multiplied up a tree, and the cheapest path is handed down again, so the result is that of the whole conversation.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def repair_conversations(rows: DataFrame, slice_turns: int = SLICE_TURNS, slice_
 
     A turn's fault is the first that applies: it is blank, it is a duplicate of an earlier role and text (as a repeated
     row is), or it is truncated, which means that it does not end in ``.``, ``!`` or ``?``. Keeping a turn costs 0,
-    giving it the role user or assistant 2, deleting it 3 and inserting an empty one 2. Blank and duplicate turns must be
-    deleted, and a truncated one that stays costs 1 more. A role counts by its initial.
+    giving it the role user or assistant 2, deleting it 3 and inserting an empty one 2. Blank and duplicate turns must
+    be deleted, and a truncated one that stays costs 1 more. A role counts by its initial.
 
     No rows give no slices. Slices hold at most ``slice_turns`` turns and ``slice_bytes`` of text, or one longer turn;
     results do not depend on either.
@@ -102,9 +102,10 @@ def repair_report(slices: DataFrame, conversations: DataFrame | None = None) ->
         summaries = summaries.unionByName(more, allowMissingColumns=True)
 
     sums = {name: f"coalesce(sum({name}), 0)" for name in (*FAULTS, "illegal", "cost", "numbers")}
-    totals = summaries.groupBy("conv_id").agg(*named(**sums, ends="sort_array(collect_list(ends))", digest="max(digest)"))
+    figures = named(**sums, ends="sort_array(collect_list(ends))", digest="max(digest)")
     span = "CAST(array_max(ends.high) AS DECIMAL(20)) - array_min(ends.low) + 1"
     gaps = f"try_cast({span} - numbers + {_count_neighbours('ends', 'a.high = b.low')} AS BIGINT)"
+    totals = summaries.groupBy("conv_id").agg(*figures)
     return totals.selectExpr(
         "conv_id",
         f"IF(numbers = 0, 0, {gaps}) AS gaps",
@@ -129,9 +130,9 @@ def _split(turns: DataFrame, fan_in: int) -> DataFrame:
     """Long conversations. The first position of each text, and the last of all, come to their slices as marks."""
     ordered = in_order(turns, ["conv_id", "turn", "role", "text"])
     texts = ordered.groupBy("conv_id", "per_slice", "role", F.sha2("text", 256))
-    firsts = texts.agg(*named(position="min(position)")).selectExpr("conv_id", "per_slice", "position", "'first' AS mark")
+    firsts = texts.agg(*named(position="min(position)", mark="'first'"))
     lasts = ordered.groupBy("conv_id", "per_slice").agg(*named(position="max(position)", mark="'last'"))
-    marked = ordered.unionByName(firsts.unionByName(lasts), allowMissingColumns=True)
+    marked = ordered.unionByName(firsts.select(*lasts.columns).union(lasts), allowMissingColumns=True)
     gathered = marked.groupBy("conv_id", *named(place="position DIV per_slice")).agg(
         *named(
             turns="sort_array(collect_list(IF(mark IS NULL, struct(position, turn, role, text), NULL)))",
@@ -197,13 +198,14 @@ def _listed(matrix: Matrix, entries: Iterable[int]) -> list[tuple]:
 
 
 def _matrix(listed: list[dict]) -> Matrix:
-    return [[(path["exit"], path["cost"], path["trace"]) for path in listed if path["entry"] == each] for each in STATES]
+    return [[(path["exit"], path["cost"], path["trace"]) for path in listed if path["entry"] == at] for at in STATES]
 
 
 def _edited(slices: DataFrame) -> DataFrame:
     """Apply each slice's path. New roles follow from the places, since user and assistant alternate."""
     steps = "regexp_extract_all(path.trace, 'I*[KRD]|I+', 0)"
-    inserted = "array_repeat(struct(bigint(NULL) AS turn, '' AS role, '' AS text, 'I' AS edit), regexp_count(step, 'I'))"
+    empty = "struct(bigint(NULL) AS turn, '' AS role, '' AS text, 'I' AS edit)"
+    inserted = f"array_repeat({empty}, regexp_count(step, 'I'))"
     own = "array(struct(turns[i].turn AS turn, turns[i].role AS role, turns[i].text AS text, right(step, 1) AS edit))"
     rows = f"flatten(transform({steps}, (step, i) -> IF(step RLIKE '[KR]', concat({inserted}, {own}), {inserted})))"
     user_is_second = f"int(path.entry = {AFTER_USER} OR (rows[0].edit = 'K' AND rows[0].role LIKE 's%'))"

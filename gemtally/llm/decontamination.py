@@ -58,8 +58,8 @@ def find_contamination(
 
     Null and empty texts have no words, and an empty benchmark hits none. A text longer than a shard is a shard of its
     own. Repeated rows and null ids come out as they went in, no rows give none, and other columns are ignored. The
-    benchmark is measured and sent in blocks of about ``block_bytes``, of which a task holds two at a time. The documents
-    are read and indexed once, however many blocks there are.
+    benchmark is measured and sent in blocks of about ``block_bytes``, of which a task holds two at a time. The
+    documents are read and indexed once, however many blocks there are.
     """
     searched = _search(docs.select("doc_id", "text"), benchmark, window, block_bytes)
     return searched.selectExpr("doc_id", "found.n_words", f"{_WORDS_HIT} AS n_hit", "found.spans", "found.item_ids")
@@ -123,7 +123,7 @@ def benchmark_windows(items: pa.Table, window: int) -> Windows:
 
 
 def search_shard(texts: pa.Array, blocks: Iterable[Windows]) -> pa.StructArray:
-    """Index some whole texts once, search all blocks, and give each text its number of words, its spans and its items."""
+    """Index some whole texts once, search all blocks, and give each text its number of words, spans and items."""
     words = split_words(texts, ALPHANUMERIC)
     coded = words.to_arrow().dictionary_encode()
     index = FmIndex(np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _END_OF_DOCUMENT))

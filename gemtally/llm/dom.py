@@ -24,7 +24,7 @@ _UNREAD = frozenset(
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, **dict.fromkeys(HEADINGS, HEADINGS)}
-# Beyond this depth a nameless element in one of its own kind is taken for a tag that was never closed, and adds no node.
+# Beyond this depth a nameless element in one of its own kind is taken for an unclosed tag, and adds no node.
 _PLAIN_NESTING = 16
 _NAMING = ("class", "id", "role", "itemprop")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

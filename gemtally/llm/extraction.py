@@ -41,8 +41,8 @@ def sample_pages(pages: DataFrame, count: int) -> DataFrame:
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """``html`` and main ``text`` of the pages that declare it: by a single ``article`` element that holds a title."""
-    labelled = pages.select("html", _of_pages(lambda parsed: pa.array(map(_declared_text, parsed), pa.string()), "string"))
-    return labelled.toDF("html", "text").where("text IS NOT NULL")
+    declared = _of_pages(lambda parsed: pa.array(map(_declared_text, parsed), pa.string()), "string")
+    return pages.select("html", declared.alias("text")).where("text IS NOT NULL")
 
 
 def train_extractor(
@@ -120,7 +120,8 @@ def node_labels(page: list[Node], main_text: str) -> list[int]:
 def _declared_text(page: list[Node]) -> str | None:
     is_kept: list[bool] = []
     for node in page:
-        is_kept.append(not is_marked_off(node) and (node.tag == "article" or (node.parent >= 0 and is_kept[node.parent])))
+        in_article = node.tag == "article" or (node.parent >= 0 and is_kept[node.parent])
+        is_kept.append(in_article and not is_marked_off(node))
     kept = [node for node, wanted in zip(page, is_kept) if wanted]
     if sum(node.tag == "article" for node in page) != 1 or all(node.tag != "h1" for node in kept):
         return None

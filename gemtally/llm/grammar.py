@@ -14,7 +14,8 @@ _BORDER, _MERGED = -1, -2
 def re_pair(sequences: Sequence[Sequence[int]], terminals: int) -> tuple[list[Pair], list[list[int]]]:
     """Keep replacing the commonest pair of neighbours by a new symbol, until no pair occurs twice.
 
-    Returns the rules and what is left of each sequence. Rule ``i`` defines the symbol ``terminals + i`` by earlier ones.
+    Returns the rules and what is left of each sequence. Rule ``i`` defines the symbol ``terminals + i`` by earlier
+    ones.
     """
     symbols = [_BORDER, *(symbol for sequence in sequences for symbol in (*sequence, _BORDER))]
     before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))

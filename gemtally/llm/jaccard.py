@@ -113,8 +113,8 @@ def _classes(docs: DataFrame, size: int, threshold: float, sets_per_slice: int,
     worded = sketches.where("n_shingles > 0")
     alike = named(n_shingles="first(n_shingles)", counts="first(counts)")
     sets = stored(worded.groupBy("digest").agg(*named(first=f"min({_DOCUMENT})", copies="count(*)"), *alike))
-    points = _blocks(worded).join(sets, F.expr("member = xxhash64(digest)")).withColumn("clique", F.expr("string(NULL)"))
-    points = points.select("block", *_POINT)
+    points = _blocks(worded).join(sets, F.expr("member = xxhash64(digest)"))
+    points = points.withColumn("clique", F.expr("string(NULL)")).select("block", *_POINT)
 
     def links_among(members: DataFrame) -> DataFrame:
         bounded = _tiled(_sliced(members, f"count(*) / {sets_per_slice}"), _POINT)
@@ -210,7 +210,8 @@ def _tiled(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     The slices of a clique are not paired with each other.
     """
     own, skipped = "first_slice + pmod(hash(digest), own_slices) AS own", "IF(clique IS NULL, 0, own_slices)"
-    partners = members.where(f"slices > {skipped}").selectExpr("*", f"explode(sequence(0, slices - {skipped} - 1)) AS n")
+    each_partner = f"explode(sequence(0, slices - {skipped} - 1)) AS n"
+    partners = members.where(f"slices > {skipped}").selectExpr("*", each_partner)
     paired = partners.selectExpr("*", own, f"IF(n < first_slice, n, n + {skipped}) AS other")
     place = named(
         tile="bigint(least(own, other)) * slices + greatest(own, other)",

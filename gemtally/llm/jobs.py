@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, over the tables of a data folder.
 
 The folder has ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
-role, text), each as ``NAME.parquet``.
+(item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id,
+turn, role, text), each as ``NAME.parquet``.
 """
 
 from __future__ import annotations
@@ -149,7 +149,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation's turns after the cheapest edits that make user and assistant alternate."""
-    return conversations.repaired_turns(conversations.repair_conversations(read_table(spark, data_dir, "conversations")))
+    turns = read_table(spark, data_dir, "conversations")
+    return conversations.repaired_turns(conversations.repair_conversations(turns))
 
 
 def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,4 +163,5 @@ def main_texts(spark: SparkSession, data_dir: str, own_pages: int = 300) -> Data
     """Every page's article. The model learns from the starter pages, and from some of these that declare theirs."""
     pages = read_table(spark, data_dir, "pages")
     declared = extraction.label_by_markup(extraction.sample_pages(pages.select("html"), own_pages))
-    return extraction.extract_main_text(pages, extraction.train_extractor(extraction.starter_labels(spark).union(declared)))
+    model = extraction.train_extractor(extraction.starter_labels(spark).union(declared))
+    return extraction.extract_main_text(pages, model)

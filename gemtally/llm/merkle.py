@@ -3,9 +3,9 @@
 Each source has a tree over its rows, and a top tree joins the roots of those. A node is the SHA-256 of up to 16 digests
 as hexadecimal text, and has the coordinates tree, level and index. Every level is a table, made by one aggregation.
 
-A proof per leaf would fetch the same upper nodes over and over. As in the Octopus scheme (Aumasson and Endignoux, 2018),
-each partition of leaves works out the least set of nodes that it cannot derive itself, fetches each of those once,
-derives the interior nodes that its leaves share, and only then spells out their proofs.
+A proof per leaf would fetch the same upper nodes over and over. As in the Octopus scheme (Aumasson and Endignoux,
+2018), each partition of leaves works out the least set of nodes that it cannot derive itself, fetches each of those
+once, derives the interior nodes that its leaves share, and only then spells out their proofs.
 """
 
 from __future__ import annotations
@@ -102,8 +102,8 @@ def multiproofs(manifest: Manifest, leaves: DataFrame, per_partition: int = LEAV
 def inclusion_proofs(manifest: Manifest, leaves: DataFrame, per_partition: int = LEAVES_PER_PARTITION) -> DataFrame:
     """For each of some leaves of the manifest: ``row``, ``leaf``, its source's ``subroot``, ``root`` and ``proof``.
 
-    A proof has a step per level, with the digests ``before`` and ``after`` the way up. No leaves give no rows. The roots
-    are derived from the leaves at hand, so this fails if those or the stored nodes have been altered.
+    A proof has a step per level, with the digests ``before`` and ``after`` the way up. No leaves give no rows. The
+    roots are derived from the leaves at hand, so this fails if those or the stored nodes have been altered.
     """
     trees, root = manifest.trees, manifest.root
 
@@ -137,7 +137,8 @@ def _grow(bottom: DataFrame, largest: int) -> tuple[DataFrame, DataFrame]:
     levels = [bottom.selectExpr("*", "0 AS level")]
     while (span := FANOUT ** (len(levels) - 1)) < largest:
         runs = levels[-1].where(f"tree_size > {span}").groupBy("tree", "tree_size", *named(run=f"index DIV {FANOUT}"))
-        parents = runs.agg(*named(digest="sha2(concat_ws('', sort_array(collect_list(struct(index, digest))).digest), 256)"))
+        children = "sort_array(collect_list(struct(index, digest))).digest"
+        parents = runs.agg(*named(digest=f"sha2(concat_ws('', {children}), 256)"))
         levels.append(stored(parents.withColumnRenamed("run", "index")).selectExpr("*", f"{len(levels)} AS level"))
     roots = union_all(nodes.where(f"tree_size <= {FANOUT**level}") for level, nodes in enumerate(levels))
     return union_all(levels).select("tree", "level", "index", "digest"), roots

@@ -15,9 +15,9 @@ from gemtally.llm.tree_model import Forest, by_depth
 CUE_WORDS = {
     "frame": (
         "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
-        "breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form gdpr "
-        "legal login menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo rail "
-        "recommended related search share sharing side sidebar signup skip social sponsor sponsored subscribe "
+        "breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form "
+        "gdpr legal login menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
+        "rail recommended related search share sharing side sidebar signup skip social sponsor sponsored subscribe "
         "toolbar topbar widget"
     ),
     "comments": "comment commentlist comments discussion disqus replies reply respond responses",
@@ -71,27 +71,31 @@ def describe(pages: Sequence[list[Node]]) -> Forest:
     unmarked = below(plain, ~marked & (~header | has_title))
     mass = np.where(content, unmarked * (2 + 2 * is_article), below(plain, is_prose & ~marked))
     merit = (mass + _TITLE_WORTH * has_title * content) * (1 + 3 * has_title) * ~(marked | header | is_prose)
-    # Wrappers of a whole page may be named after its sidebar, but unlike that they hold the title or most of the text.
-    set_apart = comments | ((frame | header) & (below(is_title) == 0) & (share < 0.8))
-    merit = np.where(parent < 0, merit + 0.5, merit * ~under(set_apart))
+    # A wrapper of the whole page may be named after its sidebar, but unlike that it holds the title or most text.
+    wraps = tagged("div", "section", "form") & ~comments & ((below(is_title) > 0) | (share > 0.5))
+    merit *= ~under((marked | header) & ~wraps)
     is_anchor = np.zeros(len(nodes), bool)
-    is_anchor[np.lexsort((merit, page))[starts[1:] - 1]] = True
-    inside, leads_there = under(is_anchor), below(is_anchor) > 0
-    outside, in_article = ~inside & ~leads_there, under(is_anchor & is_article)
+    is_anchor[np.lexsort((merit + 0.001 * (parent < 0), page))[starts[1:] - 1]] = True
+
+    def anchor_has(flags: np.ndarray) -> np.ndarray:
+        return below(is_anchor & flags)[root] > 0
+
+    leads_there = below(is_anchor) > 0
+    is_off = marked & ~leads_there
+    is_open = ~is_off & ~under(is_off)
+    inside, outside = under(is_anchor) & is_open, ~under(is_anchor) & ~leads_there & is_open
     beside = outside & ~under(outside)
-    in_frame = under(marked & ~leads_there)
-    is_declared = below(is_anchor & content)[root] > 0
-    lacks_title = below(is_anchor & ~has_title)[root] > 0
-
-    markup = [frame, comments, header, content, is_text, is_prose, has_title, links * ~is_prose, share]
-    placed = [place * value for place in (inside, beside) for value in (1, *markup)]
-    placed += [leads_there, below(is_anchor & (unmarked > 0)), marked & ~leads_there, chars == 0]
-    placed += [in_article & ~marked, inside & ~marked & ~header & (links < 0.2) & (chars > 0)]
-    placed += [beside & has_title & lacks_title, beside & is_declared, beside & (below(is_anchor & is_article)[root] > 0)]
-    placed += [outside * ~beside * value for value in (1, marked | in_frame, is_prose, has_title, links)]
+    markup = [1, header, content, is_text, is_prose, has_title, links * ~is_prose, share]
+    placed = [place * value for place in (inside, beside) for value in markup]
+    placed += [is_off & frame, is_off & comments, ~is_open, chars == 0]
+    placed += [(parent < 0) * value for value in (1, anchor_has(unmarked > 0), anchor_has(under(marked) & ~has_title))]
+    placed += [(parent >= 0) * value for value in (leads_there, is_open & (chars == chars[parent]))]
+    placed += [inside * ~header * value for value in (anchor_has(is_article), (links < 0.2) & (chars > 0))]
+    placed += [beside & has_title & anchor_has(~has_title), beside & anchor_has(content)]
+    placed += [outside * ~beside * value for value in (1, is_prose, has_title, links)]
     is_sentence = np.array([node.text.endswith(_SENTENCE_ENDS) for node in nodes], bool)
     # A block weighs as its share of the page, so that thousands of small ones cannot outvote the markup above them.
-    evidence = [is_text * share * value for value in (1, links, is_sentence, np.log1p(length) / 5, in_frame)]
+    evidence = [is_text * is_open * share * value for value in (1, links, is_sentence, np.log1p(length) / 5)]
     return Forest(parent, np.column_stack(placed).astype(np.float32), np.column_stack(evidence).astype(np.float32))
 
 

@@ -44,8 +44,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate in ``text``: ``doc_id``, ``start`` in characters from 0, ``value``, its neighbours and ``path``.
 
     ``path`` names the column that says where a document comes from; it may be null or absent, and the id may be null.
-    Texts of any length are read whole. Null and empty ones have no candidates, and neither has an empty table. Rows that
-    are equal in id, path and text are reported once. Other columns are ignored.
+    Texts of any length are read whole. Null and empty ones have no candidates, and neither has an empty table. Rows
+    that are equal in id, path and text are reported once. Other columns are ignored.
     """
     texts = docs.select("doc_id", _path_of(docs, path), F.col("text").cast("string"))
     matched = texts.selectExpr("*", computed_once(values=_VALUES)).where("size(values) > 0")

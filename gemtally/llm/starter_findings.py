@@ -55,11 +55,13 @@ def _forms(rng: random.Random) -> Iterator[tuple[str, bool, str, str, str]]:
 
     placeholder = pick(["your_token_goes_here", "${DB_PASSWORD}", "x" * 20, "<password>", f"AKIA{'Q' * 9}EXAMPLE"])
     digest, year = drawn(pick([32, 40, 64]), alphabet=_HEX), rng.randrange(1990, 2030)
+    long_word = pick([words(""), words("_"), words(" ").title().replace(" ", "")])
+    setting = pick([words("-", 2), f"{year}-01-01", f"v{year}.10.2", "0.0.0.0:80"])
     yield "placeholder", False, pick([f'{name} = "', "https://user:", ""]), placeholder, ""
     yield "digest", False, pick(["sha256: ", "commit ", 'checksum = "', ""]), digest, ""
     yield "identifier", False, pick(["id: ", ""]), "-".join(drawn(size, alphabet=_HEX) for size in (8, 4, 4, 4, 12)), ""
     yield "address", False, "https://site.", f"{pick(['com', 'org'])}/{words('/', 1)}/{year}/{words('-', 1)}", ""
-    yield "long word", False, pick(["", "", f"{name} "]), pick([words(""), words("_"), words(" ").title().replace(" ", "")]), ""
+    yield "long word", False, pick(["", "", f"{name} "]), long_word, ""
     yield "foreign word", False, "", drawn(16, 30, string.ascii_lowercase) + pick(["", str(year), "_2", "-b"]), ""
-    yield "setting", False, f'{pick(_WORDS)} = "', pick([words("-", 2), f"{year}-01-01", f"v{year}.10.2", "0.0.0.0:80"]), '"'
+    yield "setting", False, f'{pick(_WORDS)} = "', setting, '"'
     yield "number", False, "", pick(["+", ""]) + drawn(16, 24, string.digits + "-"), ""

@@ -49,7 +49,10 @@ class _Layout:
         wrappers = [("div", ""), ("div", "layout has-sidebar"), ("form", ""), ("section", "")]
         for tag, name in rng.sample(wrappers + [("main", "")] * (self._naming == "tags"), rng.randrange(3)):
             middle = f"<{tag} class='{name}'>{middle}</{tag}>"
-        bottom = [self._part("signup", self._paragraph(8)), self._part("footer", self._words(15) + self._some([self._links()]))]
+        for _ in range(rng.choice([0, 0, 0, 8])):
+            middle = f"<div>{middle}{self._some([self._part('menu', '<a href=/>up</a>')])}</div>"
+        imprint = self._words(15) + self._some([self._links()])
+        bottom = [self._part("signup", self._paragraph(8)), self._part("footer", imprint)]
         return self._some(top) + middle + self._some(bottom), "\n".join(self._main_text)
 
     def _article(self) -> str:
@@ -61,6 +64,7 @@ class _Layout:
         blocks += [self._block() for _ in range(rng.choice([0, 1, 3, 6, 12]))]
         inserts = [self._part("advert", self._words(20)), self._part("sidebar", self._links()), self._comments()]
         inserts += [self._part("footer", self._paragraph(10)), self._part("signup", self._paragraph(10))]
+        inserts += [self._part("masthead", self._paragraph(6))]
         for insert in inserts if is_named else inserts[1:2]:
             if rng.random() < 0.2:
                 blocks.insert(rng.randint(1, len(blocks)), insert)

@@ -36,7 +36,7 @@ _MATCHES = "block LONG, slot LONG, query_id LONG, vec_id LONG, score LONG"
 
 
 class _Tile(NamedTuple):
-    """A block of queries, with each one's current bin and how many scores it needs from that, and a block of vectors."""
+    """A block of queries, with each one's current bin and how many scores it needs there, and a block of vectors."""
 
     block: int
     query_ids: np.ndarray

@@ -5,8 +5,8 @@ assistant. Four states recognise that. The matrix of some consecutive turns says
 what the cheapest edits cost and what they are. Matrices multiply, so each rule of a grammar needs just one product.
 
 The edits are kept as ropes, which join without copying, and are never compared. Each row of a matrix lists its paths in
-the ASCII order of their edits instead. No two of them end alike or begin one another, since all end with the edit of the
-same last turn, so a product meets its candidates in ASCII order too, and the first of the cheapest is the least.
+the ASCII order of their edits instead. No two of them end alike or begin one another, since all end with the edit of
+the same last turn, so a product meets its candidates in ASCII order too, and the first of the cheapest is the least.
 """
 
 from __future__ import annotations

@@ -62,7 +62,8 @@ def test_matrices_give_the_cheapest_and_then_the_least_audit():
 @pytest.mark.parametrize("slice_turns", [1_024, 7], ids=["whole", "in slices"])
 def test_report_and_repaired_turns(spark, slice_turns):
     rows = odd_turns()
-    expected = {conv_id: repair_of([row[1:] for row in rows if row[0] == conv_id]) for conv_id in [*dict.fromkeys(row[0] for row in rows), 99]}
+    ids = {99, *(row[0] for row in rows)}
+    expected = {conv_id: repair_of([row[1:] for row in rows if row[0] == conv_id]) for conv_id in ids}
     slices = repair_conversations(turns_of(spark, rows), slice_turns, slice_bytes=2**23)
     report = repair_report(slices, turns_of(spark, [(99,), (0,), (None,)]))
     assert_same_rows(report, [(conv_id, *figures) for conv_id, (figures, _) in expected.items()])

@@ -22,7 +22,8 @@ MENU = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home",
 PAGES = {
     f"""<body class="has-sidebar"><header><h1>The Site</h1>{MENU}</header><div id="cookieBar"><p>We use cookies.</div>
     <main><article><h1>Owls &amp; moths</h1><p>{STORY[0]}<div class="ad-slot">{prose(9, 30)}</div><h2>At  night</h2>
-    <p>See <a href="/x">the <b>m</b>ap</a>,<br>page&#32;2.<ul><li>One<li>Two</ul><footer>Filed under birds</footer></article>
+    <p>See <a href="/x">the <b>m</b>ap</a>,<br>page&#32;2.<ul><li>One<li>Two</ul>
+    <footer>Filed under birds</footer></article>
     <section class="comments"><article><p>{prose(8, 900)}</p></article></section></main>
     <aside><p>{prose(7, 80)}</p></aside><form><label>Mail</label><button>Send</button></form><footer>© Us</footer>""": [
         "Owls & moths",
@@ -38,6 +39,7 @@ PAGES = {
     f"<article><h1>Long 😀</h1><p>{LONG_TEXT}": ["Long 😀", LONG_TEXT],
     "<article><h1>Deep</h1>" + "<div>Line" * 3_000: ["Deep", *["Line"] * 3_000],
     "<article><h1>Short</h1></article><div id=comments>" + "<p>I agree with all of it." * 3_000: ["Short"],
+    "<div class=row><nav>Up</nav>" * 40 + "<article><h1>Wrapped</h1><p>Tightly.": ["Wrapped", "Tightly."],
     "Plain text": ["Plain text"],
     "": [],
     None: [],

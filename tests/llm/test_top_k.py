@@ -46,7 +46,7 @@ def test_all_rows_are_returned_if_fewer_than_k_and_large_scores_stay_exact(spark
 
 
 def test_vectors_of_any_magnitude_take_part_until_a_score_that_is_wanted_does_not_fit(spark):
-    rows = [(0, [64, 64]), (1, [64 * 3 * 10**7, 1]), (2, [2**100, -(2**100)]), (3, [2**56, 1]), (4, [-(2**90)]), (5, [-1])]
+    rows = [*enumerate([[64, 64], [64 * 3 * 10**7, 1], [2**100, -(2**100)], [2**56, 1], [-(2**90)], [-1]])]
     vectors = vectors_of(spark, [(vec_id, list(map(float, vector))) for vec_id, vector in rows])
     query = vectors.where("vec_id = 0")
     assert rows_of(top_k_search(query, vectors, 4, bins=2**16).orderBy("rank")) == list(by_sorting(rows[:1], rows, 4))

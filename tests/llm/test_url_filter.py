@@ -77,7 +77,8 @@ def test_shrunk_shares_beat_observed_ones_and_the_bound_holds(spark):
 def test_posteriors_equal_shrinking_level_by_level_in_python(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "PRIOR_PAGES", (8.0, 8.0))
     rng = random.Random(2)
-    hosts = {f"{a}.{b}.{c}": (rng.randrange(9), rng.randrange(9)) for a in "abc" for b in "xy" for c in ("test", "invalid")}
+    names = [f"{sub}.{domain}.{suffix}" for sub in "abc" for domain in "xy" for suffix in ("test", "invalid")]
+    hosts = {name: (rng.randrange(9), rng.randrange(9)) for name in names}
 
     def posterior(host):
         families = [[n for name, n in hosts.items() if name.endswith(end)] for end in ("", host[3:], host[1:], host)]
