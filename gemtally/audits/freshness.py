@@ -1,7 +1,7 @@
 """How far each stored table is behind the raw tables, from the offsets that its refreshes have covered.
 
-``messages`` are the ``raw_positions`` of deliveries with their ``kafka_ingested_at``. They are read once, and those that
-every table has covered are dropped before they are grouped.
+``messages`` are the ``raw_positions`` of deliveries with their ``kafka_ingested_at``. They are read once, and those
+that every table has covered are dropped before they are grouped.
 """
 
 from __future__ import annotations

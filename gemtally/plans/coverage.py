@@ -40,7 +40,9 @@ def reading(
     return {table.name: Coverage(_now_ms(), {table.name: number}) for table, number in zip(tables, numbers)}
 
 
-def coverage_of_events(known: Mapping[str, Coverage], plan: Plan, tables: Iterable[DerivedTable]) -> dict[str, Coverage]:
+def coverage_of_events(
+    known: Mapping[str, Coverage], plan: Plan, tables: Iterable[DerivedTable]
+) -> dict[str, Coverage]:
     """The coverage of derived tables that have just been brought in step with event tables of ``known`` coverage."""
 
     def readings(table: DerivedTable) -> dict[str, int]:

@@ -12,7 +12,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.functions.sql import union_all
-from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, EventKind, Events
+from gemtally.model import (
+    CHESTS,
+    DEFAULT_CUT_OFF,
+    KINDS,
+    LINEAGE_COLUMNS,
+    PURCHASES,
+    TRADES,
+    UPGRADES,
+    EventKind,
+    Events,
+)
 from gemtally.operators.deliveries import split_by_send_time
 from gemtally.plans import catalog, gold
 from gemtally.plans.catalog import DerivedTable, EventTable
@@ -135,8 +145,8 @@ def refresh_change_feed(
 ) -> DataFrame:
     """Refresh all tables batch by batch, and list the events that each refresh added or withdrew.
 
-    Each of the ``cut_offs`` starts a batch of deliveries, by their send time. A warehouse without silver events is first
-    built from the deliveries sent before them all. The changes stay stored with all their silver columns, and
+    Each of the ``cut_offs`` starts a batch of deliveries, by their send time. A warehouse without silver events is
+    first built from the deliveries sent before them all. The changes stay stored with all their silver columns, and
     ``event_changes`` reads them by number.
     """
     warehouse = _refreshed_in_batches(spark, data_dir, output_dir, cut_offs)
@@ -154,7 +164,7 @@ def event_changes(
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str, first: int = 1, last: int | None = None) -> DataFrame:
-    """Explain by how much each refresh of a warehouse moved the revenue of each date, and through which kind of change."""
+    """Explain by how much each refresh of a warehouse moved the revenue of each date, and why."""
     sales = Events((PURCHASES,), ("event_id", "event_timestamp", "usd_price"))
     return revenue_movements(silver_changes(Warehouse(spark, data_dir), sales, first, last))
 

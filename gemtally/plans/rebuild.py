@@ -91,7 +91,7 @@ def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
 
 
 def build_missing(warehouse: Warehouse, plan: Plan) -> None:
-    """Build, from the stored events, those derived tables of the plan that are not in step. No change may be pending."""
+    """Build, from the stored events, those derived tables of the plan that are not in step. Nothing may be pending."""
     in_step = warehouse.progress.in_step
     missing = [table for table in plan.derived if table.name not in in_step]
     if missing:

@@ -1,8 +1,9 @@
 """Carry the events that refreshes have added and withdrawn through the derived tables.
 
 Every table is restated by the same function that builds it. That function is applied to the rows that its input had
-and to those that it has now, for just the events, players or dates that changed, and the difference goes into the stored
-table. So a player who moves to another cohort or segment costs that player's rows, and no date is computed again.
+and to those that it has now, for just the events, players or dates that changed, and the difference goes into the
+stored table. So a player who moves to another cohort or segment costs that player's rows, and no date is computed
+again.
 """
 
 from __future__ import annotations

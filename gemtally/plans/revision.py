@@ -67,7 +67,8 @@ class Revision:
         """Show readers all staged tables at once, with their ``coverage`` and other new ``state`` of the progress."""
         with self.warehouse.lock:
             progress = self.warehouse.progress
-            state |= {"versions": progress.versions | self._staged, "coverage": {**progress.coverage, **(coverage or {})}}
+            state["versions"] = progress.versions | self._staged
+            state["coverage"] = {**progress.coverage, **(coverage or {})}
             self.warehouse.publish(replace(progress, **state))
 
     def _stage(self, table: StoredTable, version: Version, periods: Sequence[str] | None) -> None:
@@ -87,8 +88,8 @@ class Revision:
             untouched = {part: name for part, name in version.parts.items() if part not in version.patched_periods}
             return Version(untouched | written.parts)
 
-        layers = [set(version.parts.values()), *([name] for name in version.patches)]
-        sizes = [sum(files.size(warehouse.spark, f"{warehouse.path(table)}/{name}") for name in each) for each in layers]
+        path, layers = warehouse.path(table), [set(version.parts.values()), *([name] for name in version.patches)]
+        sizes = [sum(files.size(warehouse.spark, f"{path}/{name}") for name in layer) for layer in layers]
         settled = 0
         while settled < len(sizes) - 2 and sizes[settled] > _SETTLED_RATIO * sum(sizes[settled + 1 :]):
             settled += 1

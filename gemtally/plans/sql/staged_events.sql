@@ -4,4 +4,5 @@ WITH stages (refresh_number, sent_before) AS (
 )
 SELECT DISTINCT ON (refresh_number, event_kind, event_id) refresh_number, every_delivery.*
 FROM every_delivery JOIN stages ON coalesce(kafka_ingested_at < sent_before, true)
-ORDER BY refresh_number, event_kind, event_id, kafka_ingested_at DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC
+ORDER BY
+  refresh_number, event_kind, event_id, kafka_ingested_at DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC

@@ -75,7 +75,8 @@ def _merge(zone: LandingZone, table_name: str, settled: list[str], loose: list[s
     folder = f"{_COMPACTED}{zone.state.batch_count:010}-{uuid.uuid4().hex}/table_name={table_name}"
     wanted = min(math.ceil(all_bytes / target_bytes), count - 1)
     rows = zone.scan(loose, STORED_SCHEMAS[table_name])
-    (merged_ranges(rows) if table_name == HANDLED else rows).repartition(wanted).write.parquet(f"{zone.folder}/{folder}")
+    rows = merged_ranges(rows) if table_name == HANDLED else rows
+    rows.repartition(wanted).write.parquet(f"{zone.folder}/{folder}")
     return _Outcome(settled_files + count, settled_files + _file_sizes(zone, [folder]).count(), [*settled, folder])
 
 

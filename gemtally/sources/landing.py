@@ -203,8 +203,8 @@ class LandingZone:
             return ZoneState(**self._log.version(number))
 
         first = bisect_left(range(self._log.number), True, lo=1, key=lambda number: _reaches(state_at(number), lowest))
-        folders = self._folders_from(HANDLED, state_at(first - 1).batch_count)
-        return outside_ranges(records, self.scan(folders, RANGES_SCHEMA).where(f"last_offset >= {min(lowest.values())}"))
+        ranges = self.scan(self._folders_from(HANDLED, state_at(first - 1).batch_count), RANGES_SCHEMA)
+        return outside_ranges(records, ranges.where(f"last_offset >= {min(lowest.values())}"))
 
     def append(self, rows: DataFrame, replayed: Collection[str] = ()) -> None:
         """Add ``routed`` rows as one batch. They may be all the dead letters of the ``replayed`` folders."""

@@ -216,7 +216,8 @@ class Warehouse:
     ) -> Version:
         """A version of a table without the rows that have the keys of ``withdrawn``, and with ``added``.
 
-        ``withdrawn`` also has the columns that date, locate and sort those rows. In a dated table, all lie in ``periods``.
+        ``withdrawn`` also has the columns that date, locate and sort those rows. In a dated table, all lie in
+        ``periods``.
         """
         name, folder = self._new_folder(table)
         both = added.selectExpr("*", "false AS withdrawn").unionByName(

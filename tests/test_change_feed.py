@@ -76,7 +76,7 @@ def test_interrupted_and_repeated_refreshes_neither_lose_nor_double_a_change(spa
 
 def test_several_merges_are_restated_at_once_and_withdrawn_extremes_are_found_again(spark, folder, output_dir):
     plan = catalog.silver_plan([catalog.LTV, catalog.DAILY_REVENUE])
-    hours = {"first": "2025-01-07 01:00", "tie": "2025-01-07 01:00", "noon": "2025-01-07 12:00", "last": "2025-01-07 23:00"}
+    hours = {name: f"2025-01-07 {hour:02}:00" for name, hour in dict(first=1, tie=1, noon=12, last=23).items()}
     folder.deliver(*(event(PURCHASES, name, "p", time) for name, time in (hours | {"u": None, "v": None}).items()))
     apply_increment(Warehouse(spark, output_dir), plan, Inputs(spark, folder.path).raw())
 
@@ -92,7 +92,8 @@ def test_what_an_increment_reads_does_not_grow_with_the_history(spark, tmp_path)
     def rows_read(players):
         history, batch = (DataFolder(tmp_path / f"{name}{players}") for name in ("history", "batch"))
         start, warehouse = at("2025-01-06"), Warehouse(spark, str(tmp_path / f"tables{players}"))
-        history.deliver(*(event(kind, f"e{n}", f"p{n}", start + n % 14 * DAY) for kind in KINDS for n in range(players)))
+        for kind in KINDS:
+            history.deliver(*(event(kind, f"e{n}", f"p{n}", start + n % 14 * DAY) for n in range(players)))
         rebuild(warehouse, catalog.FULL_PLAN, Inputs(spark, history.path).raw())
         # An earlier cohort, a correction to another player and segment, and a new player.
         late = [("late", "p9", "2025-01-07"), ("e2", "p3", "2025-01-15"), ("new", "newcomer", "2025-02-03")]

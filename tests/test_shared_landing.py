@@ -172,7 +172,7 @@ def kafka_client(monkeypatch):
     consumer.partitionsFor.side_effect = lambda topic: partitions if topic == CHESTS.topic else []
     consumer.beginningOffsets.return_value = {(CHESTS.topic, 0): 0, (CHESTS.topic, 1): 70}
     consumer.endOffsets.return_value = {(CHESTS.topic, 0): 50, (CHESTS.topic, 1): 75}
-    classes = {"KafkaConsumer": lambda *_: consumer, "TopicPartition": lambda *key: key, "ByteArrayDeserializer": object}
+    classes = dict(KafkaConsumer=lambda *_: consumer, TopicPartition=lambda *key: key, ByteArrayDeserializer=object)
     monkeypatch.setattr(topics, "_kafka_class", lambda _, name: classes[name.rpartition(".")[2]])
     return consumer
 
