@@ -104,11 +104,16 @@ def sample_labels(labels: DataFrame, columns: Sequence[str], max_rows: int) -> D
     return per_document.where("array_max(labels) >= 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
 
-def collect_sample(examples: DataFrame, size: str, max_bytes: int) -> pa.Table:
-    """Stored training examples in the order of their column ``draw``, a hash.
+def bounded_sample(examples: DataFrame, size: str, max_bytes: int) -> DataFrame:
+    """Stored training examples of ``size`` bytes each or, if they hold more than ``max_bytes``, a share that does not.
 
-    If the examples, of ``size`` bytes each, hold more than ``max_bytes``, a share of them is taken that does not.
+    The share is chosen by their column ``draw``, a hash.
     """
     all_bytes = examples.selectExpr(total(size)).first()[0]
     share = max_bytes / max(all_bytes, 1)
-    return examples.where(F.pmod("draw", F.lit(2**30)) < share * 2**30).toArrow().sort_by("draw")
+    return examples.where(F.pmod("draw", F.lit(2**30)) < share * 2**30)
+
+
+def collect_sample(examples: DataFrame, size: str, max_bytes: int) -> pa.Table:
+    """The ``bounded_sample`` in the order of ``draw``."""
+    return bounded_sample(examples, size, max_bytes).toArrow().sort_by("draw")

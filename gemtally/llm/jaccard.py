@@ -139,9 +139,10 @@ def _popularity(texts: DataFrame, size: int) -> np.ndarray:
     """A level for each of a fixed number of hash cells. It only orders shingles, so no link depends on it."""
     repeats = texts.select("text").mapInArrow(lambda rows: shingles.repeated_cells(rows, size), "cell LONG, texts LONG")
     sums = repeats.groupBy("cell").agg(F.sum("texts").alias("texts")).where(f"texts >= {_POPULAR_FROM}").toArrow()
-    counts = np.zeros(shingles.POPULARITY_CELLS, np.float32)
-    counts[sums["cell"].to_numpy()] = sums["texts"].to_numpy()
-    return np.log2(np.maximum(2 * (counts - np.median(counts)) / _POPULAR_FROM, 1)).astype(np.uint8)
+    counts, levels = sums["texts"].to_numpy(), np.zeros(shingles.POPULARITY_CELLS, np.uint8)
+    median = np.sort(counts)[-len(levels) // 2] if 2 * len(counts) >= len(levels) else 0
+    levels[sums["cell"].to_numpy()] = np.log2(np.maximum(2 * (counts - median) / _POPULAR_FROM, 1))
+    return levels
 
 
 def _blocks(sketches: DataFrame) -> DataFrame:

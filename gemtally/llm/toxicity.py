@@ -9,16 +9,17 @@ text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gemtally.llm.arrays import bounded_runs, distinct, from_binary, offsets_of, owners, run_starts, to_binary
-from gemtally.llm.frames import MAX_SAMPLE_BYTES, collect_sample, of_text, sample_labels, stored
+from gemtally.llm.frames import MAX_SAMPLE_BYTES, bounded_sample, of_text, sample_labels, stored
 from gemtally.llm.linear import SparseRows, fit_logistic, sigmoid
 from gemtally.llm.text import ALPHANUMERIC, split_words
 
@@ -33,6 +34,9 @@ MIN_RATE_RATIO = 2.5
 
 _CELL_MASK = 2**CELL_BITS - 1
 _ENTRIES_AT_ONCE = 2**20
+_EXAMPLES = pa.schema({"draw": pa.int64(), "labels": pa.list_(pa.int32()), "cells": pa.binary()})
+_WEIGHTS = pa.list_(pa.float64())
+_LINKS = pa.schema(dict(cells=pa.list_(pa.int64()), cell_weights=_WEIGHTS, earlier_weights=_WEIGHTS, bias=pa.float64()))
 
 # Words by which a document that is labelled toxic, with no word on why, is put in a category for training.
 CATEGORY_CUES = {
@@ -91,12 +95,22 @@ def train_chain(
     names = [*(cues or {}), *categories]
     greatest = F.array(*(F.max(F.col("labels")[index]) for index in range(len(names)))).alias("labels")
     once = stored(examples.groupBy("draw").agg(greatest, F.first("cells").alias("cells")))
-    table = collect_sample(once, "length(cells)", max_sample_bytes)
 
-    cells, offsets = from_binary(table["cells"], "<u4")
-    targets = table["labels"].combine_chunks().flatten().to_numpy().reshape(len(table), len(names))
-    links = fit_chain(_presence(cells, offsets), targets, table["draw"].to_numpy() % folds)
-    return dict(zip(names, links))
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches((batch.cast(_EXAMPLES) for batch in batches), _EXAMPLES).sort_by("draw")
+        pa.default_memory_pool().release_unused()
+        targets = table["labels"].combine_chunks().flatten().to_numpy().reshape(len(table), len(names))
+        links = fit_chain(_presence(*from_binary(table["cells"], "<u4")), targets, table["draw"].to_numpy() % folds)
+        # The worker lives on, and Arrow would keep this memory for it.
+        del table
+        pa.default_memory_pool().release_unused()
+        yield pa.RecordBatch.from_pylist([link._asdict() for link in links], _LINKS)
+
+    # The bounded sample is fitted on an executor, which has more memory to spare than the Spark driver.
+    training = bounded_sample(once, "length(cells)", max_sample_bytes).coalesce(1)
+    fitted = training.mapInArrow(fit, from_arrow_schema(_LINKS)).collect()
+    links = [Link(np.array(cells, np.int64), *map(np.array, weights), bias) for cells, *weights, bias in fitted]
+    return dict(zip(names, links or [_without_model(place) for place in range(len(names))]))
 
 
 def fit_chain(present: SparseRows, targets: np.ndarray, fold_of: np.ndarray) -> list[Link]:
@@ -195,7 +209,7 @@ def _packed_cells(texts: pa.Array) -> pa.Array:
 def _fit_link(present: SparseRows, earlier: np.ndarray, targets: np.ndarray) -> Link:
     """Fit on the rows whose target is not -1."""
     if not (targets == 1).any():
-        return Link(np.empty(0, np.int64), np.empty(0), np.zeros(earlier.shape[1]), -np.inf)
+        return _without_model(earlier.shape[1])
     cells, evidence = _telling_cells(present, targets)
     # The penalty holds a weight back the more, the weaker the evidence for its cell is.
     scale = np.log(evidence / MIN_EVIDENCE)
@@ -207,6 +221,10 @@ def _fit_link(present: SparseRows, earlier: np.ndarray, targets: np.ndarray) ->
     return Link(cells, weights[: len(cells)] * scale, weights[len(cells) :], bias)
 
 
+def _without_model(earlier_links: int) -> Link:
+    return Link(np.empty(0, np.int64), np.empty(0), np.zeros(earlier_links), -np.inf)
+
+
 def _row_runs(present: SparseRows) -> Iterator[tuple[slice, slice]]:
     """Runs of rows, each with its run of entries, so that no step needs a second copy of the whole sample."""
     for rows in bounded_runs(np.diff(present.offsets), _ENTRIES_AT_ONCE):
