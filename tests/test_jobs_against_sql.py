@@ -31,6 +31,7 @@ STATEMENTS = {
     "stream_silver_upsert": "event_positions",
     "stream_spending_distribution": "gold_spending_distribution",
 }
+BY_REFRESH_LOG = ("pending_offsets", "table_freshness")
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def test_job_matches_its_statement(spark, sample_data, odd_data, odd_warehouse,
 
     folders = [odd_data, sample_data("0.01"), empty_data]
     # A warehouse is judged fresh by its own progress, not by the refresh log that the statement reads.
-    if "output_dir" not in inspect.signature(JOBS[job]).parameters and job != "table_freshness":
+    if "output_dir" not in inspect.signature(JOBS[job]).parameters and job not in BY_REFRESH_LOG:
         folders.append(odd_warehouse)
     odd_rows, *_ = run_together(spark, check, folders)
     assert odd_rows > 0, "the odd data should give every job something to report"
