@@ -3,20 +3,20 @@
 A change is a whole row with a ``change_sign`` of 1 or -1, so a table plus the changes of the following refreshes is the
 later table. The derived tables are restated from these changes, and downstream users may read them too.
 
-Refreshes are numbered from 1. A note per number names the folders of its changes. It is written before the refresh is
-published and counts only from then on, so a refresh that is interrupted and repeated neither loses nor doubles any.
+Refreshes are numbered from 1. The commit that publishes one also names the folders of its changes, so a refresh that is
+interrupted or overtaken, and then repeated, neither loses nor doubles any.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from gemtally.functions.sql import small_table
 from gemtally.plans.catalog import EventTable
-from gemtally.sources import files
-from gemtally.sources.warehouse import StoredTable, Warehouse
+from gemtally.sources.warehouse import Progress, StoredTable, Warehouse
 
 
 def write_changes(warehouse: Warehouse, table: EventTable, added: DataFrame, withdrawn: DataFrame) -> str:
@@ -26,26 +26,21 @@ def write_changes(warehouse: Warehouse, table: EventTable, added: DataFrame, wit
     return folder
 
 
-def record_refresh(warehouse: Warehouse, folders: Mapping[str, str], at_least: int = 0) -> int:
-    """Note the folders, by table, of the refresh that is about to be published, and return the last number in use.
+def refresh_record(progress: Progress, folders: Mapping[str, str], at_least: int = 0) -> dict[str, Any]:
+    """The fields of ``progress`` to publish with a refresh whose changes lie in some ``folders``, by table.
 
     A refresh that changes nothing takes no number. A caller that counts its batches keeps the numbers in line with
     its own by asking for one of ``at_least`` so much.
     """
-    last = warehouse.progress.refreshes
-    number = max(last + bool(folders), at_least)
-    for each in range(last + 1, number + 1):
-        files.write_note(warehouse.spark, _note(warehouse, each), {"folders": dict(folders) if each == number else {}})
-    return number
+    number = max(progress.refreshes + bool(folders), at_least)
+    return {"refreshes": number, "changed": dict(folders), "rebuilt": []} if number > progress.refreshes else {}
 
 
-def record_rebuild(warehouse: Warehouse, replaced: Sequence[EventTable]) -> int:
-    """Like ``record_refresh``, for a rebuild. Its changes are not worked out, so nobody can read past it unawares."""
-    number = warehouse.progress.refreshes + bool(replaced)
-    if replaced:
-        note = {"folders": {}, "rebuilt": [table.name for table in replaced]}
-        files.write_note(warehouse.spark, _note(warehouse, number), note)
-    return number
+def rebuild_record(progress: Progress, replaced: Sequence[EventTable]) -> dict[str, Any]:
+    """The same for a rebuild, after which nothing is pending. Its changes are unknown, so nobody may read past it."""
+    number = progress.refreshes + bool(replaced)
+    done = {"changed": {}, "rebuilt": [table.name for table in replaced]} if replaced else {}
+    return {"refreshes": number, "restated": number, **done}
 
 
 def finished(warehouse: Warehouse, first: int = 1, last: int | None = None) -> range:
@@ -58,12 +53,11 @@ def change_folders(warehouse: Warehouse, table: EventTable, numbers: range) -> d
     if numbers and not 1 <= numbers[0] <= numbers[-1] <= warehouse.progress.refreshes:
         raise ValueError(f"{warehouse.root} has finished only {warehouse.progress.refreshes} refreshes.")
     folders = {}
-    for number in numbers:
-        note = files.read_note(warehouse.spark, _note(warehouse, number))
-        if table.name in note.get("rebuilt", ()):
-            raise ValueError(f"Refresh {number} rebuilt {table.name}; read the table, and the changes after that.")
-        if table.name in note["folders"]:
-            folders[note["folders"][table.name]] = number
+    for done in warehouse.after_refreshes(numbers):
+        if table.name in done.rebuilt:
+            raise ValueError(f"Refresh {done.refreshes} rebuilt {table.name}; only the changes after that are known.")
+        if table.name in done.changed:
+            folders[done.changed[table.name]] = done.refreshes
     return folders
 
 
@@ -83,7 +77,3 @@ def numbered_changes(warehouse: Warehouse, table: EventTable, numbers: range) ->
 
 def _changes_of(table: EventTable) -> StoredTable:
     return StoredTable(name=f"changes_of_{table.name}", schema=f"{table.schema}, change_sign INT")
-
-
-def _note(warehouse: Warehouse, number: int) -> str:
-    return f"{warehouse.root}/changes/refreshes/{number}.json"

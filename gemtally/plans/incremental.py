@@ -16,7 +16,7 @@ from gemtally.concurrency import run_together
 from gemtally.operators.deliveries import RECENCY, latest_events
 from gemtally.operators.joins import having_keys, same_keys
 from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, Restate
-from gemtally.plans.change_feed import changes_in, record_refresh, write_changes
+from gemtally.plans.change_feed import changes_in, refresh_record, write_changes
 from gemtally.plans.coverage import coverage_of_events, reading
 from gemtally.plans.rebuild import build_missing, check_fit, rebuild, with_kept_tables
 from gemtally.plans.restatement import Restatement
@@ -67,7 +67,7 @@ def merge_deliveries(
                     in_step.discard(follower.name)
                 elif follower.name in in_step:
                     coverage[follower.name] = coverage[table.name]
-        revision.publish(coverage, refreshes=record_refresh(warehouse, folders, number), in_step=sorted(in_step))
+        revision.publish(coverage, in_step=sorted(in_step), **refresh_record(warehouse.progress, folders, number))
 
 
 def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None) -> None:

@@ -11,7 +11,7 @@ from gemtally.functions.sql import total, union_all
 from gemtally.model import Events
 from gemtally.operators.deliveries import latest_events
 from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, refresh_plan, silver_plan
-from gemtally.plans.change_feed import record_rebuild
+from gemtally.plans.change_feed import rebuild_record
 from gemtally.plans.coverage import coverage_of_events, reading
 from gemtally.plans.revision import Revision
 from gemtally.plans.tables import as_stored, holding, select_events
@@ -85,8 +85,7 @@ def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
         coverage |= coverage_of_events(warehouse.progress.coverage | coverage, whole, derived)
         state = {}
         if restates:
-            number = record_rebuild(warehouse, replaced)
-            state = {"refreshes": number, "restated": number, "in_step": [table.name for table in whole.derived]}
+            state = rebuild_record(warehouse.progress, replaced) | {"in_step": [table.name for table in whole.derived]}
         revision.publish(coverage, events_in=plan.events_in, **state)
 
 

@@ -16,6 +16,10 @@ _PARTLY_WRITTEN = ("ChecksumException", "EOFException", "FileNotFoundException")
 _COMMITS_PER_FOLDER = 10_000
 
 
+class OvertakenError(RuntimeError):
+    """Another job has committed first, and what this one has written cannot be kept on top of that."""
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -23,6 +23,7 @@ from gemtally.model import KINDS, LINEAGE, RAW_PREFIX, TOPIC_PREFIX
 from gemtally.operators.deliveries import read_json
 from gemtally.operators.offsets import PARTITION, RANGES_SCHEMA, offset_ranges, outside_ranges
 from gemtally.sources import files
+from gemtally.sources.files import OvertakenError
 from gemtally.sources.schemas import RAW_SCHEMA, SCHEMAS
 from gemtally.sources.topics import KEY_TEXT, TopicPartition
 
@@ -54,10 +55,6 @@ _METADATA = (
 Result = TypeVar("Result")
 
 
-class OvertakenError(RuntimeError):
-    """Another job has dealt with some of the same messages first, so what this one has written cannot be kept."""
-
-
 class PartitionProgress(NamedTuple):
     """How far one topic partition has been handled, which means landed or set aside, and how far it has landed."""
 

@@ -1,16 +1,20 @@
 """Derived tables as Parquet folders below ``ROOT/LAYER/NAME``, written by one job at a time and read by any number.
 
-No file is ever changed. Every write goes to a new folder, and a small progress note says which folders make up each
-table, so saving that note publishes a change whole, and a reader keeps the version that it opened. Tables that grow
-with the events take small changes as patches, which hold the new rows and the keys of the rows that they withdraw.
+No file is ever changed. Every write goes to a new folder, and a numbered commit says which folders make up each table,
+so a commit publishes a change whole, and a reader keeps the version that it opened. Of two jobs that start from the
+same commit only one can publish; the other fails. Tables that grow with the events take small changes as patches, which
+hold the new rows and the keys of the rows that they withdraw.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
+from itertools import groupby
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +109,9 @@ class Progress:
     refreshes: int = 0
     restated: int = 0
     in_step: list[str] = field(default_factory=list)
+    # What the last refresh did: the folder with the changes of each table, or the tables that it built anew.
+    changed: dict[str, str] = field(default_factory=dict)
+    rebuilt: list[str] = field(default_factory=list)
 
     @property
     def pending(self) -> range:
@@ -125,8 +132,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = output_folder(spark, root)
-        self._ledger = files.Ledger(spark, f"{self.root}/progress")
-        note = self._ledger.content
+        self._log = files.CommitLog(spark, f"{self.root}/commits")
+        self._commit, note = self._log.number, self._log.content
+        self._note_of = lru_cache(maxsize=32)(self._log.version)
         new = Progress(spark.conf.get(PERIOD_SETTING, "week"), int(spark.conf.get(SHARDS_SETTING, "4")))
         self.progress = Progress.from_note(note) if note else new
         if self.progress.period not in _PERIOD_STARTS:
@@ -237,12 +245,15 @@ class Warehouse:
     def publish(self, progress: Progress) -> None:
         """Make ``progress`` the state that new readers see. If this is cut short, the previous one still holds.
 
+        Once another job has published to the same root, this object is out of date and raises ``OvertakenError``.
+
         Folders that this object wrote, and that have been out of use for the keeping time, are removed. Those of
         earlier runs are never touched; ``unused_folders`` lists them.
         """
         with self.lock:
-            self._ledger.save(asdict(progress))
-            now = time.monotonic()
+            if self._log.number != self._commit or not self._log.commit(asdict(progress)):
+                raise files.OvertakenError(f"Another job has refreshed {self.root} meanwhile; run this one again.")
+            self._commit, now = self._log.number, time.monotonic()
             self._replaced_at |= dict.fromkeys(_in_use(self.progress.versions) - _in_use(progress.versions), now)
             self.progress = progress
             keep_seconds = float(self.spark.conf.get(KEEP_SETTING, str(_KEEP_SECONDS)))
@@ -250,6 +261,17 @@ class Warehouse:
                 self._own_folders.remove(name)
                 del self._replaced_at[name]
 
+    def after_refreshes(self, numbers: range) -> Iterator[Progress]:
+        """The progress as each of some refreshes published it. The first is found by halving the commits."""
+
+        def refresh_of(commit: int) -> int:
+            return self._note_of(commit)["refreshes"]
+
+        commits = range(1, self._commit + 1)
+        start, stop = (bisect_left(commits, number, key=refresh_of) for number in (numbers.start, numbers.stop))
+        for _, since in groupby(commits[start:stop], refresh_of):
+            yield Progress.from_note(self._note_of(next(since)))
+
     def discard(self, name: str) -> None:
         """Remove a folder that this object wrote and that will not be published."""
         self._own_folders.remove(name)

@@ -1,5 +1,6 @@
 """Rebuilds and increments: the tables always end up as a rebuild would leave them, whatever happens on the way."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
@@ -21,7 +22,7 @@ from gemtally.plans.incremental import apply_increment, merge_deliveries, restat
 from gemtally.plans.rebuild import rebuild
 from gemtally.plans.tables import Tables
 from gemtally.reports.feed import LIVE_FEED
-from gemtally.sources import lookups
+from gemtally.sources import files, lookups
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import KEEP_SETTING, PERIOD_SETTING, Warehouse
 from tests.comparing import (
@@ -309,12 +310,44 @@ def test_jobs_that_keep_different_events_cannot_share_a_folder(spark, folder, ou
         apply_all(spark, folder, output_dir, catalog.lean_plan(catalog.SPENDING))
 
 
-def test_progress_that_is_saved_halfway_leaves_the_previous_save(spark, output_dir):
+def test_progress_that_is_saved_halfway_leaves_the_previous_save(spark, output_dir, monkeypatch):
+    def write_half(_, path, note):
+        Path(path).write_text(json.dumps(note)[:40])
+        raise OSError("made-up crash")
+
     warehouse = Warehouse(spark, output_dir)
-    for name in ("first", "second", "third"):
+    for name in ("first", "second"):
         warehouse.publish(replace(warehouse.progress, in_step=[*warehouse.progress.in_step, name]))
-    assert Warehouse(spark, output_dir).progress.in_step == ["first", "second", "third"]
-
-    (newest,) = [path for path in Path(output_dir).glob("progress*") if "third" in path.read_text()]
-    newest.write_text(newest.read_text()[:40])
+    third = replace(warehouse.progress, in_step=["first", "second", "third"])
+    with monkeypatch.context() as faulty, pytest.raises(OSError, match="made-up crash"):
+        faulty.setattr(files, "write_note", write_half)
+        warehouse.publish(third)
     assert Warehouse(spark, output_dir).progress.in_step == ["first", "second"]
+
+    warehouse.publish(third)
+    assert Warehouse(spark, output_dir).progress == third
+
+
+def test_ledger_that_is_saved_halfway_leaves_the_previous_save(spark, tmp_path):
+    ledger = files.Ledger(spark, f"{tmp_path}/position")
+    for name in ("first", "second", "third"):
+        ledger.save({"name": name})
+    (newest,) = [path for path in tmp_path.glob("position*") if "third" in path.read_text()]
+    newest.write_text(newest.read_text()[:10])
+    assert files.Ledger(spark, f"{tmp_path}/position").content == {"name": "second"}
+
+
+def test_of_two_interleaved_refreshes_one_fails_and_erases_nothing(spark, folder, output_dir):
+    folder.deliver(event(PURCHASES, "a", "p", "2025-01-07"))
+    apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    folder.deliver(event(PURCHASES, "b", "p", "2025-01-08"), event(PURCHASES, "c", "q", "2025-01-09"))
+    quick, slow, raw = Warehouse(spark, output_dir), Warehouse(spark, output_dir), Inputs(spark, folder.path).raw()
+    merge_deliveries(quick, SPENDING_PLAN, raw.where("get_json_object(record_content, '$.event_id') = 'b'"))
+    with pytest.raises(files.OvertakenError):
+        merge_deliveries(slow, SPENDING_PLAN, raw.where("get_json_object(record_content, '$.event_id') = 'c'"))
+    with pytest.raises(files.OvertakenError):
+        restate(slow, SPENDING_PLAN)
+
+    apply_all(spark, folder, output_dir, SPENDING_PLAN)
+    assert_same_rows(jobs.event_changes(spark, output_dir).select("refresh_number", "event_id"), [(1, "b"), (2, "c")])
+    assert_tables_match_sql(spark, output_dir, SPENDING_TABLES, folder.path)

@@ -12,9 +12,9 @@ from gemtally.audits.jobs import ingest_lag, ingest_status
 from gemtally.model import CHESTS, PURCHASES
 from gemtally.sources import files, landing, topics
 from gemtally.sources.compaction import compact
-from gemtally.sources.files import CommitLog, Ledger
+from gemtally.sources.files import CommitLog, Ledger, OvertakenError
 from gemtally.sources.inputs import Inputs
-from gemtally.sources.landing import LandingZone, OvertakenError
+from gemtally.sources.landing import LandingZone
 from gemtally.streaming import jobs
 from gemtally.streaming.ingest import land, landed_messages, replay
 from tests.comparing import assert_same_rows, rows_of
