@@ -141,19 +141,28 @@ def restated_players(deliveries: DataFrame, cut_off: date) -> DataFrame:
         *named(old=f"max(IF({sent_before(cut_off)}, {delivery}, NULL))", new=f"max({delivery})")
     )
     versions = winners.selectExpr("event_kind", "stack(2, true, old, false, new) AS (is_old, event)")
+    return changed_standings(versions.selectExpr("is_old", "event.*", f"int({IS_PURCHASE}) AS purchases"))
+
+
+def changed_standings(entries: DataFrame) -> DataFrame:
+    """The players who had a cohort or segment and now have another, with the number of purchases that moved with them.
+
+    An entry is some activity of a ``player_id`` on a ``day``, with its ``cents`` and ``purchases``. It belongs to the
+    earlier state if it ``is_old``, and else to the later one.
+    """
 
     def standing(age: str, of_age: str) -> dict[str, str]:
-        segment = spend_segment(total(f"IF({of_age}, event.cents, NULL)"))
+        segment = spend_segment(total(f"IF({of_age}, cents, NULL)"))
         return {
-            f"{age}_cohort_date": f"min(IF({of_age}, event.day, NULL))",
+            f"{age}_cohort_date": f"min(IF({of_age}, day, NULL))",
             f"{age}_segment": f"IF(bool_or({of_age}), {segment}, NULL)",
         }
 
     both = standing("old", "is_old") | standing("new", "NOT is_old")
     return (
-        versions.where("event.player_id IS NOT NULL")
-        .groupBy("event.player_id")
-        .agg(*named(**both, old_purchases=f"count_if(is_old AND {IS_PURCHASE})"))
+        entries.where("player_id IS NOT NULL")
+        .groupBy("player_id")
+        .agg(*named(**both, old_purchases=total("IF(is_old, purchases, 0)")))
         .where("old_segment IS NOT NULL AND NOT (old_cohort_date <=> new_cohort_date AND old_segment <=> new_segment)")
         .selectExpr(
             "player_id",

@@ -9,11 +9,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gemtally.audits import deliveries, freshness, landed, payloads, rules, storage, trends
+from gemtally.audits import deliveries, freshness, landed, payloads, refreshes, rules, storage, trends
 from gemtally.functions.sql import union_all
 from gemtally.model import CHESTS, DEFAULT_CUT_OFF, KINDS, LINEAGE_COLUMNS, PURCHASES, TRADES, UPGRADES, Events
 from gemtally.operators.offsets import PARTITION, offset_ranges, raw_positions
 from gemtally.plans import catalog
+from gemtally.plans.coverage import unread_rows
 from gemtally.plans.tables import Tables
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import Warehouse
@@ -132,6 +133,11 @@ def ingest_status(spark: SparkSession, data_dir: str, kafka_servers: str | None
     return landed.ingest_status(Inputs(spark, data_dir), kafka_servers)
 
 
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up a warehouse's dead letters by topic, reason and schema, and say which a replay could recover by now."""
+    return landed.dead_letter_causes(Inputs(spark, data_dir))
+
+
 def table_freshness(
     spark: SparkSession,
     data_dir: str,
@@ -165,6 +171,12 @@ def _backlog(spark: SparkSession, data_dir: str) -> freshness.Backlog:
     return freshness.logged_backlog(inputs.read("refresh_log"), messages)
 
 
+def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each event that a warehouse has yet to read whether it is new, replaces a stored one or is superseded."""
+    warehouse, raw = Warehouse(spark, data_dir), Inputs(spark, data_dir).raw()
+    return refreshes.merge_outcomes(warehouse, unread_rows(warehouse, catalog.FULL_PLAN, raw))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of messages that never landed in the raw tables."""
     return deliveries.offset_gaps(Tables(spark, data_dir).deliveries(KINDS, "kafka_partition", "kafka_offset"))
@@ -188,6 +200,14 @@ def late_event_restatement(spark: SparkSession, data_dir: str, cut_off: date = D
     return deliveries.restated_players(typed, cut_off)
 
 
+def player_restatements(spark: SparkSession, data_dir: str, first: int = 1) -> DataFrame:
+    """List the players whom a warehouse's refreshes, from a number on, have moved to another cohort or segment.
+
+    The columns are those of ``late_event_restatement``, but only the stored changes and those players' days are read.
+    """
+    return refreshes.moved_players(Warehouse(spark, data_dir), first)
+
+
 def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain how revenue differs between raw deliveries, deduplicated purchases and the two gold tables."""
     tables = Tables(spark, data_dir)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.sql import named, small_table, total
-from gemtally.model import KINDS, LINEAGE, TOPIC_PREFIX
+from gemtally.functions.sql import named, small_table, total, union_all
+from gemtally.functions.times import from_epoch_ms
+from gemtally.model import KINDS, LINEAGE
 from gemtally.operators.deliveries import read_json
-from gemtally.operators.offsets import PARTITION, POSITION, raw_positions
+from gemtally.operators.offsets import OWN_TOPIC, PARTITION, POSITION, raw_positions
 from gemtally.sources.inputs import Inputs, labelled
 from gemtally.sources.landing import LandingZone, PartitionProgress
-from gemtally.sources.topics import Offsets, TopicPartition, kafka_bounds, read_kafka, records_from
+from gemtally.sources.topics import SCHEMA_ID, Offsets, TopicPartition, kafka_bounds, read_kafka, records_from
 
 Progress = dict[TopicPartition, PartitionProgress]
 
@@ -63,6 +64,27 @@ def ingest_status(inputs: Inputs, kafka_servers: str | None = None) -> DataFrame
     )
 
 
+def dead_letter_causes(inputs: Inputs) -> DataFrame:
+    """Per topic, reason and schema id: the messages that are set aside, and whether a replay is worth running.
+
+    That is so if their schema was unknown and has been registered since. Only folders with dead letters are opened.
+    """
+    zones = [LandingZone(inputs.spark, root) for root in inputs.landing_roots or [inputs.data_dir]]
+    letters = union_all(zone.dead_letters() for zone in zones).selectExpr("*", SCHEMA_ID)
+    causes = letters.groupBy("topic", "reason", "schema_id").agg(
+        *named(
+            messages="count(*)",
+            value_bytes=total("length(record_value)"),
+            first_sent_at=from_epoch_ms("unix_millis(min(record_time))"),
+            last_sent_at=from_epoch_ms("unix_millis(max(record_time))"),
+            example="min(error_detail)",
+        )
+    )
+    registered = inputs.read("schema_versions").selectExpr("schema_id", "true AS is_registered").distinct()
+    worth_replaying = "(reason = 'unknown_schema' AND is_registered) IS TRUE AS worth_replaying"
+    return causes.join(registered, "schema_id", "left").selectExpr(*causes.columns, worth_replaying)
+
+
 def message_outcomes(zone: LandingZone, received: DataFrame) -> DataFrame:
     """For each handled message: what became of it, its stored raw rows, and how often a stream ``received`` it.
 
@@ -70,7 +92,7 @@ def message_outcomes(zone: LandingZone, received: DataFrame) -> DataFrame:
     """
     stored = labelled({kind: zone.read_raw(kind.raw_table, "record_metadata STRING, outcome STRING") for kind in KINDS})
     sightings = read_json(stored, {"record_metadata": LINEAGE}, ["event_kind", "outcome"]).selectExpr(
-        f"'{TOPIC_PREFIX}' || event_kind AS topic", "kafka_partition", "kafka_offset", "outcome", "1 AS stored"
+        OWN_TOPIC, "kafka_partition", "kafka_offset", "outcome", "1 AS stored"
     )
     letters, streamed = zone.dead_letters().select(*POSITION, "reason"), raw_positions(received)
     for more in (letters, streamed.selectExpr("*", "1 AS streamed")):

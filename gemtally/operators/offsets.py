@@ -16,6 +16,7 @@ from gemtally.operators.deliveries import typed_deliveries
 PARTITION = ("topic", "kafka_partition")
 POSITION = (*PARTITION, "kafka_offset")
 RANGES_SCHEMA = "topic STRING, kafka_partition INT, first_offset BIGINT, last_offset BIGINT"
+OWN_TOPIC = f"'{TOPIC_PREFIX}' || event_kind AS topic"
 
 _BLOCK_BITS = 12
 
@@ -28,7 +29,7 @@ def block_of(offset: str) -> str:
 def raw_positions(raw: DataFrame, *columns: str) -> DataFrame:
     """The position of each raw delivery, and any more of its typed columns."""
     typed = typed_deliveries(raw, Events(KINDS, ("kafka_partition", "kafka_offset", *columns)))
-    return typed.selectExpr(f"'{TOPIC_PREFIX}' || event_kind AS topic", *POSITION[1:], *columns)
+    return typed.selectExpr(OWN_TOPIC, *POSITION[1:], *columns)
 
 
 def offset_ranges(positions: DataFrame, *labels: str) -> DataFrame:
@@ -63,6 +64,11 @@ def outside_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     return messages.alias("message").join(ranges.alias("run"), _is_within(), "left_anti")
 
 
+def inside_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages that ``outside_ranges`` leaves out."""
+    return messages.alias("message").join(ranges.alias("run"), _is_within(), "left_semi")
+
+
 def with_ranges(messages: DataFrame, ranges: DataFrame, *labels: str) -> DataFrame:
     """Each message once per range that holds it, with the range's ``labels``; those are null if there is none."""
     joined = messages.alias("message").join(ranges.alias("run"), _is_within(), "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gemtally.functions.money import PRICE_CENTS, dollars
 from gemtally.functions.sql import named, over, total, union_all
 from gemtally.functions.times import EVENT_DATE
-from gemtally.model import KINDS, Events
+from gemtally.model import KINDS, EventKind, Events
 from gemtally.operators.deliveries import latest_events
 from gemtally.operators.joins import ROWS_GAINED, ROWS_LOST, fits_broadcast, having_keys, signed_difference
 from gemtally.plans.catalog import PUBLISHED, SILVER_EVENTS, Plan
@@ -53,13 +53,14 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
 
 
 def silver_changes(warehouse: Warehouse, wanted: Events, first: int = 1, last: int | None = None) -> DataFrame:
-    """``refresh_number``, ``event_kind``, some columns that the wanted kinds share, and ``change_sign``."""
-    return union_all(
-        numbered_changes(warehouse, SILVER_EVENTS[kind], finished(warehouse, first, last)).selectExpr(
-            "refresh_number", f"'{kind.name}' AS event_kind", *wanted.columns, "change_sign"
-        )
-        for kind in wanted.kinds
-    )
+    """``refresh_number``, ``event_kind``, the wanted columns (null where a kind lacks one) and ``change_sign``."""
+
+    def of_kind(kind: EventKind) -> DataFrame:
+        changes = numbered_changes(warehouse, SILVER_EVENTS[kind], finished(warehouse, first, last))
+        columns = [name if name in changes.columns else f"NULL AS {name}" for name in wanted.columns]
+        return changes.selectExpr("refresh_number", f"'{kind.name}' AS event_kind", *columns, "change_sign")
+
+    return union_all(map(of_kind, wanted.kinds))
 
 
 def revenue_movements(changes: DataFrame) -> DataFrame:

@@ -15,8 +15,19 @@ from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
 from gemtally.functions.sql import named, no_rows, union_all
-from gemtally.operators.deliveries import of_kinds
-from gemtally.operators.offsets import PARTITION, RANGES_SCHEMA, block_of, offset_ranges, outside_ranges, raw_positions
+from gemtally.model import LINEAGE
+from gemtally.operators.deliveries import of_kinds, read_json
+from gemtally.operators.joins import broadcast_if_small
+from gemtally.operators.offsets import (
+    OWN_TOPIC,
+    PARTITION,
+    RANGES_SCHEMA,
+    block_of,
+    inside_ranges,
+    offset_ranges,
+    outside_ranges,
+    raw_positions,
+)
 from gemtally.plans.catalog import DerivedTable, EventTable, Plan
 from gemtally.plans.revision import Revision
 from gemtally.plans.tables import holding
@@ -64,6 +75,18 @@ def covered_ranges(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return union_all(ranges)
 
 
+def unread_rows(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataFrame:
+    """The raw deliveries that the plan's event tables have not read yet, however old their offsets are.
+
+    Only positions are compared with the covered ranges. The few ranges that remain then pick out whole rows, so the
+    payloads of the history are not shuffled.
+    """
+    covered = covered_ranges(warehouse, [table.name for table in plan.event_tables])
+    unread = checkpointed(offset_ranges(outside_ranges(raw_positions(of_kinds(raw, plan.kinds)), covered)))
+    placed = read_json(raw, {"record_metadata": LINEAGE}, [*raw.columns, OWN_TOPIC])
+    return inside_ranges(placed, broadcast_if_small(unread)).select(*raw.columns)
+
+
 def _offsets_of(reader: str) -> StoredTable:
     return StoredTable(
         name=f"state_offsets_of_{reader}",

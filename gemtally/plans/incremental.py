@@ -87,17 +87,32 @@ def restate(warehouse: Warehouse, plan: Plan, inspect: Inspector | None = None)
         build_missing(warehouse, plan)
 
 
+def against_stored(warehouse: Warehouse, table: EventTable, arrivals: DataFrame) -> DataFrame:
+    """Checkpointed latest deliveries, with whether each ``wins`` and where its stored ``rival`` lies, if it has one.
+
+    A correction may move an event to any date, so the rival is found through the index of all ids. No event is read.
+    """
+    place = "struct(event_locator AS locator, kafka_offset) AS rival"
+    rivals = look_up(warehouse, table.index, arrivals).selectExpr(*table.keys, place, f"{RECENCY} AS recency")
+    return (
+        rivals.alias("stored")
+        .join(arrivals.alias("arrival"), same_keys(table.keys, "stored", "arrival"), "right")
+        .selectExpr("arrival.*", "rival", f"recency IS NULL OR {RECENCY} > recency AS wins")
+    )
+
+
 def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> str | None:
     """Patch in the deliveries that are newer than the stored ones, and return the folder of the changes, if any."""
     warehouse = revision.warehouse
-    winners = checkpointed(_winners(warehouse, table, checkpointed(as_stored(table, latest_events(raw, table.events)))))
-    old_period = f"IF(beaten IS NULL, NULL, {warehouse.period_of(locators.date_in('beaten.locator'))})"
+    arrivals = checkpointed(as_stored(table, latest_events(raw, table.events)))
+    winners = checkpointed(against_stored(warehouse, table, arrivals).where("wins").drop("wins"))
+    old_period = f"IF(rival IS NULL, NULL, {warehouse.period_of(locators.date_in('rival.locator'))})"
     periods = distinct_periods(winners, warehouse.period_of("event_timestamp"), old_period)
     if not periods:
         return None
 
-    added, replacing = winners.drop("beaten"), winners.where("beaten IS NOT NULL")
-    nearby = at_locators(warehouse, table, replacing.select("beaten.*"))
+    added, replacing = winners.drop("rival"), winners.where("rival IS NOT NULL")
+    nearby = at_locators(warehouse, table, replacing.select("rival.*"))
     folder = write_changes(warehouse, table, added, having_keys(nearby, replacing.select(*table.keys), broadcast=False))
     withdrawn = changes_in(warehouse, table, [folder]).where("change_sign < 0")
     placing = [name for name in (*table.keys, "event_timestamp", "player_id", *table.then_by) if name in added.columns]
@@ -114,21 +129,6 @@ def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> str
     return folder
 
 
-def _winners(warehouse: Warehouse, table: EventTable, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that are new, or newer than their stored delivery. ``beaten`` says where that one lies.
-
-    A correction may move an event to any date, so the stored delivery is found through the index of all ids.
-    """
-    place = "struct(event_locator AS locator, kafka_offset) AS beaten"
-    rivals = look_up(warehouse, table.index, arrivals).selectExpr(*table.keys, place, f"{RECENCY} AS recency")
-    return (
-        rivals.alias("rival")
-        .join(arrivals.alias("arrival"), same_keys(table.keys, "rival", "arrival"), "right")
-        .where(f"recency IS NULL OR {RECENCY} > recency")
-        .select("arrival.*", "beaten")
-    )
-
-
 def _followers(table: EventTable) -> list[DerivedTable]:
     """The tables whose rows each depend on one event of this table."""
     per_event = [each for each in FULL_PLAN.derived if each.restate is Restate.EVENTS]

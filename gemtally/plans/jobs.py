@@ -28,6 +28,8 @@ from gemtally.plans import catalog, gold
 from gemtally.plans.catalog import DerivedTable, EventTable
 from gemtally.plans.change_feed import finished, numbered_changes
 from gemtally.plans.changes import apply_and_measure, revenue_movements, silver_changes
+from gemtally.plans.coverage import unread_rows
+from gemtally.plans.history import rows_as_of
 from gemtally.plans.incremental import apply_increment, restate
 from gemtally.plans.rebuild import control_total, control_totals, rebuild, rebuild_alone
 from gemtally.plans.tables import Tables
@@ -121,6 +123,18 @@ def refresh_incremental(
     return apply_and_measure(warehouse, catalog.FULL_PLAN, _increment_for(warehouse, data_dir, cut_off))
 
 
+def refresh_pending(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all raw rows that a warehouse has not read yet, however old, and report how much each table changed.
+
+    The warehouse knows the offsets that it covers, so this needs neither a date nor a stream's checkpoint, and it also
+    takes in a backfill. A warehouse without silver events is first built from all raw rows, which leaves none pending.
+    """
+    warehouse, plan = Warehouse(spark, output_dir), catalog.FULL_PLAN
+    raw = Inputs.feeding(spark, data_dir, warehouse.root).raw()
+    _complete(warehouse, raw)
+    return apply_and_measure(warehouse, plan, checkpointed(unread_rows(warehouse, plan, raw)))
+
+
 def read_during_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: date = DEFAULT_CUT_OFF
 ) -> DataFrame:
@@ -169,6 +183,16 @@ def revenue_restatements(spark: SparkSession, data_dir: str, first: int = 1, las
     return revenue_movements(silver_changes(Warehouse(spark, data_dir), sales, first, last))
 
 
+def table_as_of(
+    spark: SparkSession, data_dir: str, name: str = catalog.DAILY_REVENUE.name, refresh: int = 0
+) -> DataFrame:
+    """Show a silver or gold table as it was after an earlier refresh of a warehouse, to reproduce a published figure.
+
+    Refresh 0 is the first build.
+    """
+    return rows_as_of(Warehouse(spark, data_dir), catalog.published_table(name), refresh)
+
+
 def _refreshed_in_batches(spark: SparkSession, data_dir: str, root: str | None, cut_offs: Sequence[date]) -> Warehouse:
     warehouse, (start, *ends) = Warehouse(spark, root), sorted(cut_offs)
     remaining = _increment_for(warehouse, data_dir, start)
@@ -181,12 +205,17 @@ def _refreshed_in_batches(spark: SparkSession, data_dir: str, root: str | None,
 def _increment_for(warehouse: Warehouse, data_dir: str, cut_off: date) -> DataFrame:
     """The deliveries sent from ``cut_off`` on, once the warehouse has all tables to merge them into."""
     earlier, increment = split_by_send_time(Inputs.feeding(warehouse.spark, data_dir, warehouse.root).raw(), cut_off)
+    _complete(warehouse, earlier)
+    # Picking them by their send time reads all raw rows, so it is done once.
+    return checkpointed(increment)
+
+
+def _complete(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Give a warehouse all tables: from its own silver events or, if it lacks those, from ``raw``."""
     if warehouse.has(*catalog.FULL_PLAN.event_tables):
         restate(warehouse, catalog.FULL_PLAN)
     else:
-        rebuild(warehouse, catalog.FULL_PLAN, earlier)
-    # Picking them by their send time reads all raw rows, so it is done once.
-    return checkpointed(increment)
+        rebuild(warehouse, catalog.FULL_PLAN, raw)
 
 
 def _parse(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:

@@ -30,7 +30,7 @@ _OFFSETS_PER_RUN = 1_000
 _PUSHED_PARTITIONS = 64
 
 _IS_FRAMED = "length(record_value) >= 5 AND substring(record_value, 1, 1) = X'00'"
-_SCHEMA_ID = f"IF({_IS_FRAMED}, CAST(conv(hex(substring(record_value, 2, 4)), 16, 10) AS BIGINT), NULL) AS schema_id"
+SCHEMA_ID = f"IF({_IS_FRAMED}, CAST(conv(hex(substring(record_value, 2, 4)), 16, 10) AS BIGINT), NULL) AS schema_id"
 
 # A key is a framed Avro string. This drops the frame and the length, and leaves any other key as it is.
 KEY_TEXT = (
@@ -109,7 +109,7 @@ def _subscription(spark: SparkSession, servers: str, start: Offsets) -> dict[str
 
 def writer_schemas(records: DataFrame, schema_versions: DataFrame) -> Registry:
     """The schemas that some topic records name. However large the registry is, only those are loaded."""
-    return Registry.load(schema_versions.join(records.selectExpr(_SCHEMA_ID).distinct(), "schema_id", "left_semi"))
+    return Registry.load(schema_versions.join(records.selectExpr(SCHEMA_ID).distinct(), "schema_id", "left_semi"))
 
 
 def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:
@@ -134,7 +134,7 @@ def decode_messages(records: DataFrame, registry: Registry) -> DataFrame:
     body = decode.asNondeterministic()("schema_id", F.expr("substring(record_value, 6)"))
     return (
         _spread(records)
-        .selectExpr("*", _SCHEMA_ID)
+        .selectExpr("*", SCHEMA_ID)
         .withColumn("body", body)
         .selectExpr("*", computed_once(failure=failure))
         .selectExpr(

@@ -2,13 +2,14 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameReader
 
-from gemtally.audits.jobs import ingest_lag, ingest_status
+from gemtally.audits.jobs import dead_letter_causes, ingest_lag, ingest_status
 from gemtally.model import CHESTS, PURCHASES
 from gemtally.sources import files, landing, topics
 from gemtally.sources.compaction import compact
@@ -153,6 +154,19 @@ def test_only_folders_with_dead_letters_are_listed_and_compaction_changes_no_fig
     assert site.landed_and_dead() == ([0, 1, 2, 5, 6, 7, 9], [3, 4, 10])
 
 
+def test_causes_say_which_dead_letters_a_replay_could_recover(spark, site, folder):
+    def causes():
+        found = dead_letter_causes(spark, site.root)
+        return found.select("reason", "schema_id", "messages", "last_sent_at", "worth_replaying")
+
+    assert rows_of(dead_letter_causes(spark, folder.path)) == []
+    site.ingest(0, 20)
+    sent = datetime(2025, 4, 1)
+    assert_same_rows(causes(), [("bad_frame", None, 2, sent, False), ("unknown_schema", 0, 3, sent, True)])
+    site.replay()
+    assert_same_rows(causes(), [("bad_frame", None, 2, sent, False), ("bad_body", 0, 1, sent, False)])
+
+
 @pytest.mark.parametrize("pushed", [0, 64], ids=["joined", "pushed down"])
 def test_status_and_lag_come_from_the_recorded_progress(spark, site, folder, monkeypatch, pushed):
     monkeypatch.setattr(topics, "_PUSHED_PARTITIONS", pushed)
