@@ -8,15 +8,19 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from gemtally.llm.page_cues import cues_of
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Elements of the HTML standard: those that start a block, those without content, and those whose content is no prose.
+# Elements of the HTML standard: those that start a block, those that group blocks, those without content, and those
+# whose content is no prose.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr "
     "ul".split()
 )
+_CONTAINERS = frozenset("article body div main section".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
@@ -72,7 +76,10 @@ class _TreeBuilder(HTMLParser):
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCKS or "-" in tag
+        given = {name: value or "" for name, value in attrs}
+        # The id of a heading is made from its words, for links to point at.
+        names = [given[name] for name in _NAMING if name in given and not (name == "id" and tag in HEADINGS)]
+        is_block = tag in _BLOCKS or "-" in tag or self._stands_apart(tag, names)
         if is_block:
             while (open_tag := self._stack[self._stack[-1].block].tag) == "p" or open_tag in _ENDS.get(tag, ()):
                 self._close_from(self._stack[-1].block)
@@ -82,10 +89,9 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
-        outer, given = self._stack[-1], {name: value or "" for name, value in attrs}
+        outer = self._stack[-1]
         is_unread = outer.is_unread or tag in _UNREAD or "hidden" in given or _INVISIBLE.search(given.get("style", ""))
         node, block = outer.node, len(self._stack) if is_block or tag in _UNREAD else outer.block
-        names = [given[name] for name in _NAMING if name in given]
         is_nesting_only = not names and tag == self.nodes[node].tag and len(self._depths[tag]) > _PLAIN_NESTING
         if is_block and not is_unread and not is_nesting_only:
             self.nodes.append(Node(outer.node, tag, " ".join([tag, *names] if "-" in tag else names)))
@@ -114,6 +120,12 @@ class _TreeBuilder(HTMLParser):
                 self.nodes.append(Node(self._stack[-1].node, TEXT, "", text, min(self._link_chars, len(text))))
             self._pieces, self._link_chars = [], 0
 
+    def _stands_apart(self, tag: str, names: list[str]) -> bool:
+        """An inline element that is named as frame, such as an advert, is a block unless it lies in running text."""
+        if not names or self.nodes[self._stack[-1].node].tag not in _CONTAINERS:
+            return False
+        return cues_of(tag, " ".join(names)).marks_off and not any(piece.strip() for piece in self._pieces)
+
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
             if self._stack[-1].block == len(self._stack) - 1:

@@ -19,7 +19,8 @@ from gemtally.functions.sql import computed_once, small_table
 from gemtally.llm.arrays import from_binary, list_array, offsets_of, to_binary
 from gemtally.llm.dom import TEXT, Node, parse_page
 from gemtally.llm.frames import collect_sample, of_text, stored
-from gemtally.llm.page_features import describe, is_marked_off
+from gemtally.llm.page_cues import cues_of
+from gemtally.llm.page_features import describe
 from gemtally.llm.starter_pages import starter_pages
 from gemtally.llm.tree_model import Forest, TreeModel, fit_tree_model
 
@@ -121,7 +122,7 @@ def _declared_text(page: list[Node]) -> str | None:
     is_kept: list[bool] = []
     for node in page:
         in_article = node.tag == "article" or (node.parent >= 0 and is_kept[node.parent])
-        is_kept.append(in_article and not is_marked_off(node))
+        is_kept.append(in_article and not cues_of(node.tag, node.names).marks_off)
     kept = [node for node, wanted in zip(page, is_kept) if wanted]
     if sum(node.tag == "article" for node in page) != 1 or all(node.tag != "h1" for node in kept):
         return None

@@ -2,29 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 import numpy as np
 
 from gemtally.llm.arrays import offsets_of, owners
 from gemtally.llm.dom import HEADINGS, TEXT, Node
+from gemtally.llm.page_cues import cues_of
 from gemtally.llm.tree_model import Forest, by_depth
 
-# The words by which tags, classes, ids and roles commonly name the parts of a page.
-CUE_WORDS = {
-    "frame": (
-        "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
-        "breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form "
-        "gdpr legal login menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-        "rail recommended related search share sharing side sidebar signup skip social sponsor sponsored subscribe "
-        "toolbar topbar widget"
-    ),
-    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
-    "header": "head header masthead",
-    "content": "article body content entry main post story text",
-}
-_CUES = {word: kind for kind, words in CUE_WORDS.items() for word in words.split()}
 _PROSE_TAGS = HEADINGS | {TEXT, "p", "blockquote", "pre"}
 # In characters of text.
 _TITLE_WORTH = 500
@@ -58,8 +44,10 @@ def describe(pages: Sequence[list[Node]]) -> Forest:
 
     kinds: dict[tuple[str, str], int] = {}
     kind = np.array([kinds.setdefault((node.tag, node.names), len(kinds)) for node in nodes])
-    cues = np.array([_cues(*each) for each in kinds])[kind]
+    cues = np.array([cues_of(*each) for each in kinds])[kind]
     frame, comments, header, content = (cues & (parent >= 0)[:, None]).T
+    # An article or main element with a title is no frame, whatever else it is called.
+    frame = frame & ~(tagged("article", "main") & (below(tagged("h1")) > 0))
     is_text, is_prose, is_article, marked = tagged(TEXT), tagged(*_PROSE_TAGS), tagged("article"), frame | comments
     length, linked = np.array([(len(node.text), node.link_chars) for node in nodes], np.float64).reshape(-1, 2).T
     chars, link_chars = below(length), below(linked)
@@ -72,7 +60,7 @@ def describe(pages: Sequence[list[Node]]) -> Forest:
     mass = np.where(content, unmarked * (2 + 2 * is_article), below(plain, is_prose & ~marked))
     merit = (mass + _TITLE_WORTH * has_title * content) * (1 + 3 * has_title) * ~(marked | header | is_prose)
     # A wrapper of the whole page may be named after its sidebar, but unlike that it holds the title or most text.
-    wraps = tagged("div", "section", "form") & ~comments & ((below(is_title) > 0) | (share > 0.5))
+    wraps = tagged("div", "form", "main", "section") & ~comments & ((below(is_title) > 0) | (share > 0.5))
     merit *= ~under((marked | header) & ~wraps)
     is_anchor = np.zeros(len(nodes), bool)
     is_anchor[np.lexsort((merit + 0.001 * (parent < 0), page))[starts[1:] - 1]] = True
@@ -97,13 +85,3 @@ def describe(pages: Sequence[list[Node]]) -> Forest:
     # A block weighs as its share of the page, so that thousands of small ones cannot outvote the markup above them.
     evidence = [is_text * is_open * share * value for value in (1, links, is_sentence, np.log1p(length) / 5)]
     return Forest(parent, np.column_stack(placed).astype(np.float32), np.column_stack(evidence).astype(np.float32))
-
-
-def is_marked_off(node: Node) -> bool:
-    """Whether an element is named as part of the site's frame or as reader comments."""
-    return any(_cues(node.tag, node.names)[:2])
-
-
-def _cues(tag: str, names: str) -> tuple[bool, ...]:
-    kinds = {_CUES.get(word.lower()) for word in (tag, *re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))}
-    return tuple(kind in kinds for kind in CUE_WORDS)

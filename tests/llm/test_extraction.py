@@ -40,6 +40,13 @@ PAGES = {
     "<article><h1>Deep</h1>" + "<div>Line" * 3_000: ["Deep", *["Line"] * 3_000],
     "<article><h1>Short</h1></article><div id=comments>" + "<p>I agree with all of it." * 3_000: ["Short"],
     "<div class=row><nav>Up</nav>" * 40 + "<article><h1>Wrapped</h1><p>Tightly.": ["Wrapped", "Tightly."],
+    f"<nav>{MENU}</nav><div class='post category-legal has-comments'><h1>Filed</h1><p>{STORY[0]}": ["Filed", STORY[0]],
+    f"<main class=content-sidebar-wrap><article><h1>Wide</h1><p>Yes.</article><aside>{STORY[1]}": ["Wide", "Yes."],
+    "<article><h1>Law</h1><h2 id=legal-status>Legal status</h2><p>Open.": ["Law", "Legal status", "Open."],
+    f"""<article><h1>Inline</h1><p>{STORY[0]}</p><ins class=adsbygoogle>Buy now</ins><p>See <a class=modal>this</a>.</p>
+    <a class="share" href="/share">Share</a></article>""": ["Inline", STORY[0], "See this."],
+    f"""<div id=maincontent><h1>Fused</h1><p>{STORY[0]}<div class=adbox>{STORY[1]}</div></div>
+    <div class=usercomments><p>{STORY[1]}<p>{STORY[2]}</div>""": ["Fused", STORY[0]],
     "Plain text": ["Plain text"],
     "": [],
     None: [],
