@@ -15,13 +15,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemtally.functions.sql import named, union_all
 from gemtally.llm.arrays import list_array, offsets_of
 from gemtally.llm.frames import attach, in_order, shuffle_partitions, stored
-from gemtally.operators.joins import hot_keys, salted_join
+from gemtally.operators.joins import fits_broadcast, having_keys, hot_keys, salted_join, signed_difference
+from gemtally.sources import files
 
 FANOUT = 16
 LEAVES_PER_PARTITION = 1_024
@@ -33,6 +34,7 @@ Coordinates = tuple[int, int, int]
 
 _PROOF = "ARRAY<STRUCT<before: STRING, after: STRING>>"
 _PLACE = ["tree", "tree_size", "index"]
+_HEAD = "manifest.json"
 
 
 class Manifest(NamedTuple):
@@ -78,6 +80,49 @@ def build_manifest(
     return Manifest(leaves, lower.unionByName(upper), trees, roots.first()["digest"] if trees else None)
 
 
+def save_manifest(manifest: Manifest, folder: str) -> None:
+    """Write a manifest to a new folder. The note with its root comes last, so half a manifest cannot be loaded."""
+    manifest.leaves.write.parquet(f"{folder}/leaves")
+    manifest.nodes.write.parquet(f"{folder}/nodes")
+    head = {"root": manifest.root, "trees": manifest.trees}
+    files.write_note(manifest.leaves.sparkSession, f"{folder}/{_HEAD}", head)
+
+
+def load_manifest(spark: SparkSession, folder: str, trusted_root: str | None = None) -> Manifest:
+    """A saved manifest. It is refused if a ``trusted_root``, published elsewhere, is given and it names another."""
+    head = files.read_note(spark, f"{folder}/{_HEAD}")
+    if head is None:
+        raise FileNotFoundError(f"There is no complete manifest in {folder}.")
+    if trusted_root not in (None, head["root"]):
+        raise ValueError(f"The manifest in {folder} has the root {head['root']}, not {trusted_root}.")
+    return Manifest(*(spark.read.parquet(f"{folder}/{table}") for table in ("leaves", "nodes")), **head)
+
+
+def compare_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """Each ``row`` and ``leaf`` that two versions of a dataset hold a different number of times, with that ``change``.
+
+    An altered row comes twice: with -1 under its old digest, and with 1 under its new one. The trees are compared from
+    the top, so the leaves of sources and runs with equal digests are not shuffled. Both must keep the same columns.
+    """
+
+    def among(rows: DataFrame, places: DataFrame) -> DataFrame:
+        return having_keys(rows, places, broadcast=fits_broadcast(places))
+
+    def unmatched(sides: Sequence[DataFrame]) -> list[DataFrame]:
+        uneven = stored(signed_difference(*(side.select("digest") for side in sides)).select("digest"))
+        return [stored(among(side, uneven).drop("digest")) for side in sides]
+
+    def lowest_runs(manifest: Manifest) -> DataFrame:
+        lone = manifest.leaves.where("tree_size = 1").select("tree", "index", "leaf")
+        return manifest.nodes.where(f"tree != {TOP} AND level = 1").select("tree", "index", "digest").union(lone)
+
+    both = (old, new)
+    subroots = [each.nodes.where(f"tree = {TOP} AND level = 0").selectExpr("index AS tree", "digest") for each in both]
+    runs = unmatched([among(lowest_runs(each), trees) for each, trees in zip(both, unmatched(subroots))])
+    leaves = [each.leaves.selectExpr("row", "leaf", "tree", f"index DIV {FANOUT} AS index") for each in both]
+    return signed_difference(*(among(*side).select("row", "leaf") for side in zip(leaves, runs)))
+
+
 def find_leaves(manifest: Manifest, docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:
     """The leaves of those rows of ``docs`` that are in the manifest unchanged."""
     return manifest.leaves.join(docs.select(leaf_digest(fields).alias("leaf")).distinct(), "leaf", "left_semi")

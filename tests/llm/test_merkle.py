@@ -8,10 +8,13 @@ from gemtally.llm.merkle import (
     DOCUMENT_FIELDS,
     TOP,
     build_manifest,
+    compare_manifests,
     find_leaves,
     folded_root,
     inclusion_proofs,
+    load_manifest,
     missing_nodes,
+    save_manifest,
 )
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.by_hand import proofs_of
@@ -56,9 +59,24 @@ def test_altered_leaves_are_refused(manifest):
         inclusion_proofs(manifest, altered).collect()
 
 
+def test_saved_manifest_shows_what_a_later_version_has_changed(spark, manifest, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_manifest(spark, str(tmp_path))
+    save_manifest(manifest, str(tmp_path))
+    with pytest.raises(ValueError, match="has the root"):
+        load_manifest(spark, str(tmp_path), "0" * 64)
+
+    # An altered row of the hot source, a lone leaf gone, a third copy of a row, and a new source.
+    rows = [(895, "Altered", "hot", "en"), *(row for row in ROWS if row[0] not in (895, 620)), ROWS[-7], (1, "", "new")]
+    saved, later = load_manifest(spark, str(tmp_path), manifest.root), build_manifest(documents(spark, rows))
+    changes = compare_manifests(saved, later).select("row.doc_id", "change")
+    assert_same_rows(changes, [(895, -1), (895, 1), (620, -1), (-1, 1), (1, 1)])
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["no rows", "a lone leaf"])
-def test_smallest_datasets(spark, rows):
+def test_smallest_datasets(spark, rows, tmp_path):
     docs = documents(spark, rows)
-    manifest, expected = build_manifest(docs), expected_proofs(docs) if rows else []
+    save_manifest(build_manifest(docs), str(tmp_path))
+    manifest, expected = load_manifest(spark, str(tmp_path)), expected_proofs(docs) if rows else []
     assert manifest.root == (expected[0][1] if rows else None)
     assert_same_rows(inclusion_proofs(manifest, manifest.leaves), expected)
