@@ -39,6 +39,8 @@ MAX_KEY_LIST_BYTES = 64 * 2**20
 
 # A shingle is popular from so many texts above the usual; each doubling is a further level.
 _POPULAR_FROM = 16
+# A rare shingle is hot if it has more than so many holders among one in so many texts: about 130,000 in all.
+_HOT_IN_SAMPLE, _SAMPLED_ONE_IN = 32, 4_096
 # One in so many members of a part of a block is also in a second part, chosen at random.
 _OVERLAP_ONE_IN = 6
 _POINT = ("digest", "clique", "n_shingles", "counts")
@@ -148,13 +150,23 @@ def _popularity(texts: DataFrame, size: int) -> np.ndarray:
 def _blocks(sketches: DataFrame) -> DataFrame:
     """Each ``block`` with its ``member`` sets, by hashes of their digests; a collision only adds a member."""
 
-    def holders(part: str) -> DataFrame:
-        return sketches.selectExpr(part, "xxhash64(digest) AS member").select(F.explode(part).alias("token"), "member")
+    def holders(part: str, among: str = "true") -> DataFrame:
+        members = sketches.where(among).selectExpr(part, "xxhash64(digest) AS member")
+        return members.select(F.explode(part).alias("token"), "member")
+
+    # A shingle that is rare in any few thousand texts may still have many holders in a large corpus. A sample finds
+    # those, and they take the salted way of the popular ones, which leads to the same blocks.
+    sampled = holders("rare", f"pmod(xxhash64({', '.join(_IDENTITY)}), {_SAMPLED_ONE_IN}) = 0")
+    hot = stored(sampled.groupBy("token").count().where(f"count > {_HOT_IN_SAMPLE}").select("token"))
+    rare, common = holders("rare"), holders("popular")
+    if not hot.isEmpty():
+        is_small = fits_broadcast(hot, MAX_KEY_LIST_BYTES)
+        common = common.union(having_keys(rare, hot, broadcast=is_small))
+        rare = lacking_keys(rare, hot, broadcast=is_small)
 
-    # A rare shingle is in at most two of any few thousand texts, so its holders are no hot group.
     extremes = named(block=f"min(member) {over(['token'])}", last=f"max(member) {over(['token'])}")
-    by_rare = holders("rare").select("member", *extremes).where("block != last")
-    popular = stored(holders("popular").distinct().selectExpr("string(token) AS token", "member"))
+    by_rare = rare.select("member", *extremes).where("block != last")
+    popular = stored(common.distinct().selectExpr("string(token) AS token", "member"))
     shared = stored(popular.groupBy("token").agg(*named(block="min(member)", holders="count(*)")).where("holders > 1"))
     by_popular = attach(popular, shared, "token", weight="holders", spread_by="member")
     blocks = by_rare.select("block", "member").union(by_popular.select("block", "member")).distinct()

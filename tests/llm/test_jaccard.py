@@ -82,6 +82,13 @@ def test_components_lose_no_link_inside_large_blocks(spark):
     assert_same_rows(found, [row[:3] for row in by_all_pairs(rows, 3, 90)])
 
 
+def test_rare_shingles_with_many_holders_take_the_salted_way_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_HOT_IN_SAMPLE", 2)
+    monkeypatch.setattr(jaccard, "_SAMPLED_ONE_IN", 2)
+    rows = list(enumerate(text for seed in range(12) for text in family(seed, 2 + seed, 150)))
+    assert_same_rows(jaccard_join(documents(spark, rows), 3, 0.9), by_all_pairs(rows, 3, 90))
+
+
 def test_four_times_the_near_copies_shuffle_about_four_times_the_bytes(spark):
     engine = spark.sparkContext._jsc.sc()
 
