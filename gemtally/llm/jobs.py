@@ -59,9 +59,9 @@ def secret_model(docs: DataFrame) -> secret_scan.SecretModel:
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
-    """The chain insult, contempt, threat, toxic, fitted to the labelled documents of the folder."""
+    """The chain fitted to the folder's labelled documents: three themes found in the toxic ones, and then toxic."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    return toxicity.train_chain(docs, labels, ["toxic"], cues=toxicity.CATEGORY_CUES)
+    return toxicity.train_chain(docs, labels, ["toxic"], themes=3)
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from gemtally.llm.arrays import bounded_runs, distinct, from_binary, offsets_of,
 from gemtally.llm.frames import MAX_SAMPLE_BYTES, bounded_sample, of_text, sample_labels, stored
 from gemtally.llm.linear import SparseRows, fit_logistic, sigmoid
 from gemtally.llm.text import ALPHANUMERIC, split_words
+from gemtally.llm.themes import find_themes
 
 CELL_BITS = 22
 STEM_BYTES = (4, 6)
@@ -69,6 +70,7 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
     *,
+    themes: int = 0,
     cues: Mapping[str, Sequence[str]] | None = None,
     folds: int = 5,
     max_labelled: int = 20_000,
@@ -76,8 +78,10 @@ def train_chain(
 ) -> Chain:
     """Fit one model for each of ``categories``, the 0/1 columns of ``labels`` (with ``doc_id``), in that order.
 
-    ``cues`` adds finer categories at the head of the chain: a training document is in one if it has the last of
-    ``categories`` and contains one of the cue words. Cues only make labels; the models choose their own words.
+    Two options add finer categories at the head of the chain, for training documents with the last of ``categories``.
+    ``themes`` finds so many in those documents themselves, in any language, by grouping them by their telling words:
+    ``theme_1`` is the largest, and a document without a telling word is in none. ``cues`` names categories, and puts a
+    document in one if it contains one of the cue words. Both only make labels; the models choose their own words.
 
     Training uses at most ``max_labelled`` documents and ``max_sample_bytes`` of their features. Equal texts count
     once, with the greatest of their labels. A null label leaves a document out of that category's training, and
@@ -98,11 +102,14 @@ def train_chain(
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches((batch.cast(_EXAMPLES) for batch in batches), _EXAMPLES).sort_by("draw")
+        if not len(table):
+            return
         pa.default_memory_pool().release_unused()
         targets = table["labels"].combine_chunks().flatten().to_numpy().reshape(len(table), len(names))
-        links = fit_chain(_presence(*from_binary(table["cells"], "<u4")), targets, table["draw"].to_numpy() % folds)
+        present = _presence(*from_binary(table["cells"], "<u4"))
+        links = fit_chain(present, targets, table["draw"].to_numpy() % folds, themes)
         # The worker lives on, and Arrow would keep this memory for it.
-        del table
+        del table, present
         pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_pylist([link._asdict() for link in links], _LINKS)
 
@@ -110,27 +117,28 @@ def train_chain(
     training = bounded_sample(once, "length(cells)", max_sample_bytes).coalesce(1)
     fitted = training.mapInArrow(fit, from_arrow_schema(_LINKS)).collect()
     links = [Link(np.array(cells, np.int64), *map(np.array, weights), bias) for cells, *weights, bias in fitted]
-    return dict(zip(names, links or [_without_model(place) for place in range(len(names))]))
+    order = [*(f"theme_{number}" for number in range(1, themes + 1)), *names]
+    return dict(zip(order, links or [_without_model(place) for place in range(len(order))]))
 
 
-def fit_chain(present: SparseRows, targets: np.ndarray, fold_of: np.ndarray) -> list[Link]:
-    """One link per column of ``targets``, each trained on the out-of-fold probabilities of the links before it."""
+def fit_chain(present: SparseRows, targets: np.ndarray, fold_of: np.ndarray, themes: int = 0) -> list[Link]:
+    """One link per column of ``targets``, each trained on the out-of-fold probabilities of the links before it.
+
+    Links for so many ``themes`` of the last column's positive rows come first.
+    """
     links, earlier = [], np.empty((len(targets), 0))
+    if themes:
+        links, earlier = _fit_themes(present, targets[:, -1], fold_of, themes)
     for column in targets.T:
         links.append(_fit_link(present, earlier, column))
-        if len(links) < targets.shape[1]:
+        if len(links) < themes + targets.shape[1]:
             earlier = np.column_stack([earlier, out_of_fold(present, earlier, column, fold_of)])
     return links
 
 
 def out_of_fold(present: SparseRows, earlier: np.ndarray, targets: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
     """For each row, the probability given by a model whose words and weights come from the other folds."""
-    probabilities = np.zeros(len(targets))
-    for fold in np.unique(fold_of):
-        held_out = fold_of == fold
-        link = _fit_link(present, earlier, np.where(held_out, -1, targets))
-        probabilities[held_out] = link.predict(_only(present, link.cells).take(held_out), earlier[held_out])
-    return probabilities
+    return sum(_predict_held_out(present, earlier, targets, fold_of == fold) for fold in np.unique(fold_of))
 
 
 def toxicity(chain: Chain) -> Column:
@@ -168,6 +176,40 @@ def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFra
     return docs.where(toxicity(chain)[list(chain)[-1]] < threshold)
 
 
+def _predict_held_out(present: SparseRows, earlier: np.ndarray, targets: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The probabilities of the ``held`` rows by a model of all others, which get 0."""
+    link, probabilities = _fit_link(present, earlier, np.where(held, -1, targets)), np.zeros(len(targets))
+    probabilities[held] = link.predict(_only(present, link.cells).take(held), earlier[held])
+    return probabilities
+
+
+def _fit_themes(
+    present: SparseRows, overall: np.ndarray, fold_of: np.ndarray, count: int
+) -> tuple[list[Link], np.ndarray]:
+    """The links of some themes of the positive rows, and their out-of-fold probabilities.
+
+    A theme sees only the cells that tell of ``overall``, or it would learn the everyday words of a language or topic.
+    For each fold, these too are chosen without its own rows.
+    """
+
+    def telling_of(targets: np.ndarray) -> SparseRows:
+        return _only(present, _telling_cells(present, targets)[0] if (targets == 1).any() else np.empty(0, np.int64))
+
+    telling, folds = telling_of(overall), [fold_of == fold for fold in np.unique(fold_of)]
+    telling_by_fold = [telling_of(np.where(held, -1, overall)) for held in folds]
+    positive, theme_of = telling.take(overall == 1), np.full(len(overall), -1)
+    cells, renumbered = np.unique(positive.columns, return_inverse=True)
+    theme_of[overall == 1] = find_themes(positive._replace(columns=renumbered), len(cells), count)
+
+    links, earlier = [], np.empty((len(overall), 0))
+    for theme in range(count):
+        targets = np.minimum(overall, theme_of == theme)
+        links.append(_fit_link(telling, earlier, targets))
+        unseen = sum(_predict_held_out(rows, earlier, targets, held) for rows, held in zip(telling_by_fold, folds))
+        earlier = np.column_stack([earlier, unseen])
+    return links, earlier
+
+
 def _contains(words: Sequence[str]) -> Column:
     return F.coalesce(F.lower("text").rlike(rf"\b(?:{'|'.join(map(re.escape, words))})\b"), F.lit(False))
 
