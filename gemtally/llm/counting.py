@@ -71,7 +71,7 @@ def add_rare_keys(partial: DataFrame, model: DataFrame, terms: Mapping[str, str]
     model's columns. Keys that the model lacks add nothing.
     """
     rows = stored(partial.withColumn("row", F.monotonically_increasing_id()))
-    found = rows.select("row", F.inline("rare")).join(model.hint("shuffle_hash"), "key")
+    found = rows.select("row", F.inline("rare")).join(model, "key")
     sums = {f"rare_{name}": f"sum(times * ({term}))" for name, term in terms.items()}
     completed = rows.drop("rare").join(found.groupBy("row").agg(*named(**sums)), "row", "left")
     totals = {name: F.expr(f"{name} + coalesce(rare_{name}, 0)") for name in terms}
