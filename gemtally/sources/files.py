@@ -43,6 +43,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count(spark: SparkSession, path: str) -> int:
+    """The number of files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

@@ -1,6 +1,6 @@
 """Read the rows of some keys from a stored table without reading the table.
 
-The wanted locators become ordinary ``IN`` filters. Folders that cannot hold them are not opened, and Parquet skips the
+The wanted locators become ordinary ``IN`` filters. Files that cannot hold them are not opened, and Parquet skips the
 row groups and pages that its statistics, Bloom filters and page indexes rule out.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from gemtally.functions.sql import no_rows, union_all
 from gemtally.operators.joins import fits_broadcast, having_keys
 from gemtally.sources import locators
+from gemtally.sources.file_spans import Span
 from gemtally.sources.warehouse import StoredTable, Warehouse
 
 # So many wanted rows, of two or three numbers each, may come to the Spark driver. More are joined with a scan.
@@ -50,7 +51,8 @@ def at_locators(warehouse: Warehouse, table: StoredTable, wanted: DataFrame) ->
     for counts in _pieces(repeats, LOCATORS_PER_SCAN):
         some, rows = rows[: sum(counts)].to_pydict(), rows[sum(counts) :]
         condition = " AND ".join(_among(column, sorted(set(some[column])), longest) for column in wanted.columns)
-        scans.append(_read(warehouse, table, some["part"], condition))
+        points = [(locator, locator) for locator in dict.fromkeys(some["locator"])]
+        scans.append(_read(warehouse, table, some["part"], condition, points))
     return union_all(scans)
 
 
@@ -60,12 +62,19 @@ def on_dates(warehouse: Warehouse, table: StoredTable, dates: DataFrame) -> Data
     step, spans = 2**locators.HASH_BITS, []
     for _, run in groupby(enumerate(found), lambda numbered: numbered[1].locator - numbered[0] * step):
         starts = [row.locator for _, row in run]
-        spans.append(f"(locator >= {starts[0]}L AND locator < {starts[-1] + step}L)")
-    return _read(warehouse, table, [part for _, part in found], " OR ".join(spans) or "false")
-
-
-def _read(warehouse: Warehouse, table: StoredTable, parts: Sequence[str], where: str | None = None) -> DataFrame:
-    return warehouse.read(table, set(parts) if table.partitioned else None, where=where)
+        spans.append((starts[0], starts[-1] + step - 1))
+    condition = " OR ".join(f"(locator >= {low}L AND locator <= {high}L)" for low, high in spans)
+    return _read(warehouse, table, [part for _, part in found], condition or "false", spans)
+
+
+def _read(
+    warehouse: Warehouse,
+    table: StoredTable,
+    parts: Sequence[str],
+    where: str | None = None,
+    spans: Sequence[Span] | None = None,
+) -> DataFrame:
+    return warehouse.read(table, set(parts) if table.partitioned else None, where=where, spans=spans)
 
 
 def _among(column: str, values: Sequence[int], longest: int) -> str:

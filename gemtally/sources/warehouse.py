@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import time
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 from itertools import groupby
@@ -24,6 +24,7 @@ from gemtally.functions.sql import no_rows, one_of
 from gemtally.functions.times import date_of, monday_of
 from gemtally.operators.joins import same_keys
 from gemtally.sources import files, locators
+from gemtally.sources.file_spans import Span, narrowed, record_spans
 from gemtally.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -172,10 +173,12 @@ class Warehouse:
         parts: Collection[str] | None = None,
         version: Version | None = None,
         where: str | None = None,
+        spans: Sequence[Span] | None = None,
     ) -> DataFrame:
         """A table's rows: all, or those of some shards or of some periods, named by their first dates in ISO format.
 
-        ``where`` is a condition on the columns that a located table is sorted by.
+        ``where`` is a condition on the columns that a located table is sorted by. If it holds only within some
+        ``spans`` of locators, files that lie outside those are not opened.
         """
         version = version or self.progress.versions[table.name]
 
@@ -185,7 +188,8 @@ class Warehouse:
 
         if table.partitioned:
             wanted = version.parts.keys() & (version.parts if parts is None else parts)
-            rows = scan([f"{version.parts[part]}/{table.part_name}={part}" for part in sorted(wanted)], True)
+            folders = [f"{version.parts[part]}/{table.part_name}={part}" for part in sorted(wanted)]
+            rows = scan(folders if spans is None else narrowed(self.spark, self.path(table), folders, spans), True)
         else:
             rows = scan(version.parts.values())
         if version.patches:
@@ -217,6 +221,8 @@ class Warehouse:
         parts = {part: name for _, is_part, part in children if is_part}
         if not parts:
             self.discard(name)
+        elif table.located_by:
+            record_spans(self.spark, folder, len(parts))
         return Version(parts)
 
     def write_patch(
