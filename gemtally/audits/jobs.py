@@ -177,6 +177,12 @@ def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshes.merge_outcomes(warehouse, unread_rows(warehouse, catalog.FULL_PLAN, raw))
 
 
+def pending_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, field by field, how the deliveries that a warehouse has yet to read would change its stored events."""
+    warehouse, raw = Warehouse(spark, data_dir), Inputs(spark, data_dir).raw()
+    return refreshes.corrected_fields(warehouse, unread_rows(warehouse, catalog.FULL_PLAN, raw))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of messages that never landed in the raw tables."""
     return deliveries.offset_gaps(Tables(spark, data_dir).deliveries(KINDS, "kafka_partition", "kafka_offset"))

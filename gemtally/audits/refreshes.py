@@ -1,6 +1,6 @@
 """What the next refresh of a warehouse would do to its events, and what past ones have done to its players.
 
-Both reports look up only the ids or players concerned, so what they read of the stored tables follows the batch.
+The reports look up only the ids or players concerned, so what they read of the stored tables follows the batch.
 """
 
 from __future__ import annotations
@@ -12,20 +12,26 @@ from pyspark.sql import DataFrame
 from gemtally.audits.deliveries import changed_standings
 from gemtally.concurrency import run_together
 from gemtally.functions.money import PRICE_CENTS
-from gemtally.functions.sql import named, total, union_all
-from gemtally.functions.times import EVENT_DATE
-from gemtally.model import KINDS, LINEAGE_COLUMNS, EventKind, Events
-from gemtally.operators.deliveries import latest_events, of_kinds
+from gemtally.functions.sql import named, no_rows, total, union_all
+from gemtally.functions.times import EVENT_DATE, to_epoch_ms
+from gemtally.model import KINDS, LINEAGE_COLUMNS, EventKind, Events, Field, FieldType
+from gemtally.operators.deliveries import RECENCY, latest_events, of_kinds
+from gemtally.operators.joins import same_keys
 from gemtally.plans.catalog import ACTIVITY, FULL_PLAN, PLAYER_DAYS, SILVER_EVENTS
 from gemtally.plans.changes import silver_changes
 from gemtally.plans.incremental import against_stored
 from gemtally.plans.rebuild import check_fit, stored_events
+from gemtally.plans.retrieval import events_by_id
 from gemtally.plans.silver import IS_PURCHASE
 from gemtally.sources.lookups import look_up
 from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import Warehouse
 
 _OUTCOME = "CASE WHEN rival IS NULL THEN 'new' WHEN wins THEN 'replaces' ELSE 'superseded' END"
+_CORRECTIONS = (
+    "event_kind STRING, event_id STRING, stored_offset BIGINT, kafka_offset BIGINT, field STRING, "
+    "stored_value STRING, new_value STRING"
+)
 
 
 def merge_outcomes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -46,6 +52,48 @@ def merge_outcomes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return union_all(run_together(warehouse.spark, judged, KINDS))
 
 
+def corrected_fields(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Each ``field`` of a stored event that merging some raw deliveries would change, with both values as text.
+
+    Times are shown as epoch milliseconds and drops as JSON. New events, plain repeats and deliveries that lose to the
+    stored one give no row. Nothing is changed.
+    """
+    check_fit(warehouse, FULL_PLAN)
+
+    def compared(kind: EventKind) -> DataFrame:
+        table = SILVER_EVENTS[kind]
+        if not warehouse.has(table):
+            return no_rows(warehouse.spark, _CORRECTIONS)
+        arrivals = checkpointed(latest_events(raw, table.events))
+        old, new = (
+            rows.selectExpr("*", f"{RECENCY} AS recency").alias(side)
+            for side, rows in (("old", events_by_id(warehouse, table, arrivals)), ("new", arrivals))
+        )
+        replaced = old.join(new, same_keys(table.keys, "old", "new")).where("new.recency > old.recency")
+        fields = f"inline(array_compact(array({', '.join(map(_difference, kind.fields))})))"
+        offsets = ("old.kafka_offset AS stored_offset", "new.kafka_offset")
+        return replaced.selectExpr("event_kind", "new.event_id", *offsets, fields)
+
+    return union_all(run_together(warehouse.spark, compared, KINDS))
+
+
+def _difference(field: Field) -> str:
+    old, new = f"old.{field.column}", f"new.{field.column}"
+    shown = f"{_shown(field, old)} AS stored_value, {_shown(field, new)} AS new_value"
+    return f"IF({old} <=> {new}, NULL, struct('{field.column}' AS field, {shown}))"
+
+
+def _shown(field: Field, value: str) -> str:
+    match field.type:
+        case FieldType.TIME:
+            return f"string({to_epoch_ms(value)})"
+        case FieldType.MONEY:
+            return f"string(CAST({value} AS DECIMAL(15, 2)))"
+        case FieldType.LIST:
+            return f"to_json({value}, map('ignoreNullFields', 'false'))"
+    return f"string({value})"
+
+
 def moved_players(warehouse: Warehouse, first: int = 1) -> DataFrame:
     """The ``changed_standings`` between the state before refresh ``first`` and the published profiles.
 

@@ -11,13 +11,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.concurrency import run_together
-from gemtally.functions.sql import named, no_rows
+from gemtally.functions.sql import named, no_rows, one_of, small_table
 from gemtally.functions.times import EVENT_DATE
 from gemtally.model import KINDS, KINDS_BY_NAME, Events
+from gemtally.operators.joins import fits_broadcast, having_keys
 from gemtally.plans import catalog
+from gemtally.plans.retrieval import events_of_players, locates_players
 from gemtally.plans.tables import Tables
 from gemtally.reports import adhoc, dashboard, feed
 from gemtally.sources.scratch import checkpointed
+from gemtally.sources.warehouse import Warehouse
 
 
 def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +103,24 @@ def event_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.event_summaries(Tables(spark, data_dir).read(feed.feed_events()))
 
 
+def player_timelines(
+    spark: SparkSession, data_dir: str, players: Sequence[str] | None = None, segments: Sequence[str] = ("WHALE",)
+) -> DataFrame:
+    """Show the dated events of the named players, or else of whole segments, as readable sentences.
+
+    Of a warehouse with profiles, only the pages that hold these players are read.
+    """
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, data_dir)
+    if players is None:
+        members = tables.read(catalog.PROFILES).where(one_of("player_segment", segments))
+        chosen = checkpointed(members.select("player_id").dropna())
+    else:
+        chosen = small_table(spark, [(player,) for player in players], "player_id STRING")
+    if locates_players(warehouse):
+        return feed.event_summaries(events_of_players(warehouse, feed.feed_events(), chosen))
+    return feed.event_summaries(having_keys(tables.read(feed.feed_events()), chosen, broadcast=fits_broadcast(chosen)))
+
+
 def live_feed(
     spark: SparkSession, data_dir: str, kinds: Sequence[str] = tuple(KINDS_BY_NAME), length: int = feed.FEED_LENGTH
 ) -> DataFrame:

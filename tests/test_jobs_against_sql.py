@@ -17,6 +17,7 @@ STATEMENTS = {
     **{name: name for name in JOBS if name in STATEMENT_NAMES},
     **{f"parse_{kind.name}": f"typed_{kind.name}" for kind in KINDS},
     "adhoc_sql": "whale_revenue_by_day",
+    "player_timelines": "whale_timelines",
     "read_during_refresh": "totals_before_and_after",
     "refresh_all_tables": "control_totals",
     "refresh_continuously": "control_totals",
