@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gemtally.concurrency import run_together
 from gemtally.functions.sql import named, no_rows, small_table, total, union_all
-from gemtally.operators.joins import ROWS_GAINED, ROWS_LOST, signed_difference
+from gemtally.operators.differences import gained_and_lost
 from gemtally.plans.catalog import PUBLISHED, silver_plan
 from gemtally.plans.rebuild import rebuild
 from gemtally.sources import files
@@ -25,14 +26,14 @@ def drift_from_rebuild(spark: SparkSession, root: str) -> DataFrame:
     tables = [table for table in PUBLISHED.values() if warehouse.has(table)]
     if not tables:
         return no_rows(spark, "table_name STRING, missing_rows BIGINT, surplus_rows BIGINT")
-    plan, fresh = silver_plan(tables), Warehouse(spark)
+    plan, fresh = silver_plan(tables), Warehouse(spark, arranged=False)
     rebuild(fresh, plan, Inputs(spark, root).raw(plan.kinds))
-    return union_all(
-        signed_difference(warehouse.read(table), fresh.read(table)).selectExpr(
-            f"'{table.name}' AS table_name", f"{ROWS_GAINED} AS missing_rows", f"{ROWS_LOST} AS surplus_rows"
-        )
-        for table in tables
-    )
+
+    def drift(table: StoredTable) -> DataFrame:
+        counts = gained_and_lost(warehouse.read(table), fresh.read(table), table.keys if table.partitioned else ())
+        return counts.selectExpr(f"'{table.name}' AS table_name", "gained AS missing_rows", "lost AS surplus_rows")
+
+    return union_all(run_together(spark, drift, tables))
 
 
 def unused_folders(warehouse: Warehouse) -> DataFrame:

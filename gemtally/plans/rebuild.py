@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from gemtally.concurrency import run_together
 from gemtally.functions.sql import total, union_all
 from gemtally.model import Events
-from gemtally.operators.deliveries import latest_events
+from gemtally.operators.deliveries import keep_latest, latest_events, typed_deliveries
 from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, refresh_plan, silver_plan
 from gemtally.plans.change_feed import rebuild_record
 from gemtally.plans.coverage import coverage_of_events, reading
 from gemtally.plans.revision import Revision
 from gemtally.plans.tables import as_stored, holding, select_events
-from gemtally.sources.warehouse import StoredTable, Warehouse
+from gemtally.sources.warehouse import StoredTable, Warehouse, located
 
 # The column of each published table whose sum is reported beside its row count.
 CONTROL_COLUMNS = {
@@ -68,7 +68,8 @@ def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
 
     def write(table: StoredTable) -> None:
         if isinstance(table, EventTable):
-            revision.replace(table, as_stored(table, latest_events(raw, table.events)))
+            deliveries = located(table, typed_deliveries(raw, table.events))
+            revision.replace(table, as_stored(table, keep_latest(deliveries)))
         elif isinstance(table, DerivedTable):
             _stage_derived(revision, whole, table)
         else:
