@@ -9,7 +9,8 @@ from gemtally.functions.sql import named, over, total, union_all
 from gemtally.functions.times import EVENT_DATE
 from gemtally.model import KINDS, EventKind, Events
 from gemtally.operators.deliveries import latest_events
-from gemtally.operators.joins import ROWS_GAINED, ROWS_LOST, fits_broadcast, having_keys, signed_difference
+from gemtally.operators.differences import gained_and_lost
+from gemtally.operators.joins import fits_broadcast, having_keys
 from gemtally.plans.catalog import PUBLISHED, SILVER_EVENTS, Plan
 from gemtally.plans.change_feed import finished, numbered_changes
 from gemtally.plans.incremental import apply_increment
@@ -22,7 +23,8 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
     """Apply raw deliveries, and count each table's rows before and after, and those added and removed.
 
     Whole rows are compared, so a changed row counts as both added and removed. Only the periods that the increment
-    touches have to be compared and, where rows belong to events, only those of the delivered events.
+    touches have to be compared and, where rows belong to events, only those of the delivered events. If these are too
+    many to broadcast their ids, checksums pick out the events that differ.
     """
     tables = [table for table in plan.tables if table.name in PUBLISHED]
     counts = union_all(warehouse.read(table).selectExpr(f"'{table.name}' AS name", "count(*)") for table in tables)
@@ -31,13 +33,13 @@ def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataF
     delivered = checkpointed(latest_events(raw, Events(KINDS, ("event_id",))).drop("event_kind"))
     small = fits_broadcast(delivered)
 
-    def of_delivered(rows: DataFrame) -> DataFrame:
-        return having_keys(rows, delivered, broadcast=small) if "event_id" in rows.columns else rows
-
     def count_changes(revision: Revision, table: StoredTable) -> None:
-        if table in tables:
-            rows = signed_difference(*map(of_delivered, revision.versions(table)))
-            changes[table.name] = rows.selectExpr(ROWS_GAINED, ROWS_LOST).first()
+        if table not in tables:
+            return
+        versions, keys = revision.versions(table), table.keys if "event_id" in table.keys else ()
+        if keys and small:
+            versions, keys = [having_keys(rows, delivered, broadcast=True) for rows in versions], ()
+        changes[table.name] = gained_and_lost(*versions, keys).first()
 
     apply_increment(warehouse, plan, raw, inspect=count_changes)
     return union_all(
