@@ -38,6 +38,9 @@ from gemtally.sources.warehouse import Coverage, StoredTable, Warehouse
 
 Reader = EventTable | DerivedTable
 
+# Where offsets have many gaps, there are about as many unread ranges as unread messages.
+MAX_RANGE_BYTES = 16 * 2**20
+
 
 def reading(
     revision: Revision, tables: Sequence[Reader], raw: DataFrame, work: Callable[[], object], anew: bool = False
@@ -84,7 +87,7 @@ def unread_rows(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataFrame:
     covered = covered_ranges(warehouse, [table.name for table in plan.event_tables])
     unread = checkpointed(offset_ranges(outside_ranges(raw_positions(of_kinds(raw, plan.kinds)), covered)))
     placed = read_json(raw, {"record_metadata": LINEAGE}, [*raw.columns, OWN_TOPIC])
-    return inside_ranges(placed, broadcast_if_small(unread)).select(*raw.columns)
+    return inside_ranges(placed, broadcast_if_small(unread, MAX_RANGE_BYTES)).select(*raw.columns)
 
 
 def _offsets_of(reader: str) -> StoredTable:
