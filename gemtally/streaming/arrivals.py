@@ -13,7 +13,7 @@ from gemtally.model import EventKind
 from gemtally.sources import files
 from gemtally.sources.inputs import Inputs, labelled
 from gemtally.sources.landing import LandingZone
-from gemtally.streaming.schedule import BatchWriter, Schedule, start
+from gemtally.streaming.schedule import BatchWriter, Schedule, await_first_batch, start
 
 
 def follow_raw(
@@ -27,6 +27,9 @@ def follow_raw(
     """Start the queries that hand ``apply`` all present and future raw rows of some kinds, one batch at a time.
 
     Progress is kept in ``ROOT/checkpoints``. A batch may come again after a crash, so ``apply`` must be safe to repeat.
+
+    The data folder has the first turn. It holds the history, and a table is built from its first batch at a fraction
+    of the cost of merging the same rows into it later.
     """
     one_at_a_time = Lock()
 
@@ -34,12 +37,18 @@ def follow_raw(
         with one_at_a_time:
             apply(batch)
 
+    def write_landed(batch: DataFrame, batch_id: int) -> None:
+        if history is not None:
+            await_first_batch(history_query)
+        write(batch, batch_id)
+
     history = inputs.history_stream(kinds, schedule.file_options)
     if history is not None:
-        yield start(history, write, schedule, root, job)
+        history_query = start(history, write, schedule, root, job)
+        yield history_query
     for zone_root in inputs.landing_roots:
         zone_name = uuid.uuid5(uuid.NAMESPACE_URL, files.absolute(inputs.spark, zone_root)).hex
-        yield follow_zone(inputs.spark, zone_root, kinds, write, schedule, root, f"{job}-{zone_name}")
+        yield follow_zone(inputs.spark, zone_root, kinds, write_landed, schedule, root, f"{job}-{zone_name}")
 
 
 def follow_zone(

@@ -1,6 +1,7 @@
 """Landed batches are compacted, and followed by streams, without a row being lost or seen twice."""
 
 import json
+import time
 
 import pytest
 
@@ -9,9 +10,10 @@ from gemtally.sources.compaction import compact
 from gemtally.sources.files import CommitLog
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.landing import LandingZone
+from gemtally.streaming import arrivals
 from gemtally.streaming.arrivals import follow_raw
 from gemtally.streaming.jobs import compact_raw_tables
-from gemtally.streaming.schedule import Schedule
+from gemtally.streaming.schedule import Schedule, start
 from tests.comparing import assert_same_rows, rows_of
 
 TABLE = PURCHASES.raw_table
@@ -81,3 +83,22 @@ def test_stream_opens_only_the_new_batches_also_after_a_compaction(spark, zone,
     land(LandingZone(spark, zone.root), 5)
     assert newly_read("early") == [(2, 2)]
     assert newly_read("late") == [(2, 8)]
+
+
+def test_history_comes_before_landed_batches_even_if_it_is_slow_to_start(spark, zone, folder, tmp_path, monkeypatch):
+    def start_history_late(stream, write, schedule, root, job):
+        def write_late(batch, batch_id):
+            time.sleep(4)
+            write(batch, batch_id)
+
+        return start(stream, write_late if job == "both" else write, schedule, root, job)
+
+    def count(batch):
+        sizes.append(batch.count())
+
+    monkeypatch.setattr(arrivals, "start", start_history_late)
+    folder.add(TABLE, raw_rows(*range(10, 30)))
+    inputs, sizes = Inputs.feeding(spark, folder.path, zone.root), []
+    for query in list(follow_raw(inputs, [PURCHASES], count, Schedule(1), str(tmp_path), "both")):
+        query.awaitTermination()
+    assert sizes == [20, 6]
