@@ -41,3 +41,10 @@ def test_a_hot_locator_with_too_many_rows_to_list_loses_and_repeats_none(spark,
     found = at_locators(visits, VISITS, turns.selectExpr(f"{VISITS.located_by} AS locator", "turn"))
     assert_same_rows(found.where("turn >= -50"), turns)
     assert found.inputFiles() == []
+
+
+def test_keys_that_touch_most_pages_are_found_in_one_scan(spark, visits, monkeypatch):
+    scans, scan = [], Warehouse.scan
+    monkeypatch.setattr(Warehouse, "scan", lambda *arguments: scans.append(arguments) or scan(*arguments))
+    assert look_up(visits, VISITS, spark.range(20_000)).count() == 20_000
+    assert len(scans) == 1
