@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from gemtally.functions.compact import compacted
 from gemtally.functions.sql import small_table
 from gemtally.plans.catalog import EventTable
 from gemtally.sources.warehouse import Progress, StoredTable, Warehouse
@@ -22,7 +23,7 @@ from gemtally.sources.warehouse import Progress, StoredTable, Warehouse
 def write_changes(warehouse: Warehouse, table: EventTable, added: DataFrame, withdrawn: DataFrame) -> str:
     """Store the changes of one table, and return the name of their folder."""
     signed = added.selectExpr("*", "1 AS change_sign").unionByName(withdrawn.selectExpr("*", "-1 AS change_sign"))
-    (folder,) = warehouse.write(_changes_of(table), signed.hint("rebalance")).folders
+    (folder,) = warehouse.write(_changes_of(table), compacted(signed).hint("rebalance")).folders
     return folder
 
 

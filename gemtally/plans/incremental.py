@@ -13,7 +13,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from gemtally.concurrency import run_together
-from gemtally.operators.deliveries import RECENCY, latest_events
+from gemtally.functions.compact import compacted, restored
+from gemtally.operators.deliveries import RECENCY, keep_latest, typed_deliveries
 from gemtally.operators.joins import having_keys, same_keys
 from gemtally.plans.catalog import FULL_PLAN, DerivedTable, EventTable, Plan, Restate
 from gemtally.plans.change_feed import changes_in, refresh_record, write_changes
@@ -104,7 +105,8 @@ def against_stored(warehouse: Warehouse, table: EventTable, arrivals: DataFrame)
 def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> str | None:
     """Patch in the deliveries that are newer than the stored ones, and return the folder of the changes, if any."""
     warehouse = revision.warehouse
-    arrivals = checkpointed(as_stored(table, latest_events(raw, table.events)))
+    latest = keep_latest(compacted(typed_deliveries(raw, table.events)))
+    arrivals = checkpointed(as_stored(table, restored(latest, table.schema)))
     winners = checkpointed(against_stored(warehouse, table, arrivals).where("wins").drop("wins"))
     old_period = f"IF(rival IS NULL, NULL, {warehouse.period_of(locators.date_in('rival.locator'))})"
     periods = distinct_periods(winners, warehouse.period_of("event_timestamp"), old_period)
