@@ -6,7 +6,8 @@ inside ``spark.checkpoint.dir``. What it returns is read back from there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from gemtally.model import (
     EventKind,
     Events,
 )
-from gemtally.operators.deliveries import split_by_send_time
+from gemtally.operators.deliveries import split_by_send_time, with_lineage
 from gemtally.plans import catalog, gold
 from gemtally.plans.catalog import DerivedTable, EventTable
 from gemtally.plans.change_feed import finished, numbered_changes
@@ -34,7 +35,7 @@ from gemtally.plans.incremental import apply_increment, restate
 from gemtally.plans.rebuild import control_total, control_totals, rebuild, rebuild_alone
 from gemtally.plans.tables import Tables
 from gemtally.sources.inputs import Inputs
-from gemtally.sources.scratch import checkpointed
+from gemtally.sources.scratch import checkpointed, set_aside
 from gemtally.sources.warehouse import Warehouse
 
 # Where ``refresh_change_feed`` starts its batches, unless it is given other dates.
@@ -120,7 +121,8 @@ def refresh_incremental(
     A warehouse without silver events is first built from the deliveries sent before that date.
     """
     warehouse = Warehouse(spark, output_dir)
-    return apply_and_measure(warehouse, catalog.FULL_PLAN, _increment_for(warehouse, data_dir, cut_off))
+    with _increment_for(warehouse, data_dir, cut_off) as increment:
+        return apply_and_measure(warehouse, catalog.FULL_PLAN, increment)
 
 
 def refresh_pending(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,14 +145,14 @@ def read_during_refresh(
     Each reader keeps the whole version that it opened, for ``spark.gemtally.keepReplacedSeconds`` at least.
     """
     warehouse = Warehouse(spark, output_dir)
-    increment = _increment_for(warehouse, data_dir, cut_off)
 
     def open_readers(moment: str) -> list[DataFrame]:
         tables, label = Tables(spark, warehouse.root), f"'{moment}' AS opened"
         return [control_total(table, tables.table(name), label) for name, table in catalog.PUBLISHED.items()]
 
-    before = open_readers("before")
-    apply_increment(warehouse, catalog.FULL_PLAN, increment)
+    with _increment_for(warehouse, data_dir, cut_off) as increment:
+        before = open_readers("before")
+        apply_increment(warehouse, catalog.FULL_PLAN, increment)
     return union_all([*before, *open_readers("after")])
 
 
@@ -195,19 +197,22 @@ def table_as_of(
 
 def _refreshed_in_batches(spark: SparkSession, data_dir: str, root: str | None, cut_offs: Sequence[date]) -> Warehouse:
     warehouse, (start, *ends) = Warehouse(spark, root), sorted(cut_offs)
-    remaining = _increment_for(warehouse, data_dir, start)
-    for number, end in enumerate([*ends, None], 1):
-        batch, remaining = split_by_send_time(remaining, end) if end else (remaining, None)
-        apply_increment(warehouse, catalog.FULL_PLAN, batch, number=number)
+    with _increment_for(warehouse, data_dir, start) as remaining:
+        for number, end in enumerate([*ends, None], 1):
+            batch, remaining = split_by_send_time(remaining, end) if end else (remaining, None)
+            apply_increment(warehouse, catalog.FULL_PLAN, batch, number=number)
     return warehouse
 
 
-def _increment_for(warehouse: Warehouse, data_dir: str, cut_off: date) -> DataFrame:
+@contextmanager
+def _increment_for(warehouse: Warehouse, data_dir: str, cut_off: date) -> Iterator[DataFrame]:
     """The deliveries sent from ``cut_off`` on, once the warehouse has all tables to merge them into."""
-    earlier, increment = split_by_send_time(Inputs.feeding(warehouse.spark, data_dir, warehouse.root).raw(), cut_off)
+    raw = with_lineage(Inputs.feeding(warehouse.spark, data_dir, warehouse.root).raw())
+    earlier, increment = split_by_send_time(raw, cut_off)
     _complete(warehouse, earlier)
-    # Picking them by their send time reads all raw rows, so it is done once.
-    return checkpointed(increment)
+    # Picking them by their send time reads all raw rows, so it is done once. They lie in the newest few files.
+    with set_aside(increment) as picked:
+        yield picked
 
 
 def _complete(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -160,4 +161,12 @@ def _stored_inputs(plan: Plan, table: EventTable | DerivedTable) -> list[StoredT
 
 
 def _stage_derived(revision: Revision, plan: Plan, table: DerivedTable) -> None:
-    revision.replace(table, derived_rows(revision, plan, table))
+    """Spark would sort even rows that come grouped by period, so each large period of those is written on its own."""
+
+    def rows_of(period: str) -> DataFrame:
+        return table.build(stored_events(partial(revision.revised, periods=[period]), plan, *table.inputs))
+
+    if table.comes_grouped and (periods := revision.large_periods(*holding(plan.event_tables, table.events))):
+        revision.replace_periods(table, periods, rows_of)
+    else:
+        revision.replace(table, derived_rows(revision, plan, table))

@@ -16,6 +16,8 @@ from gemtally.sources.warehouse import MAX_WITHDRAWN_BYTES, Coverage, StoredTabl
 MAX_PATCHES = 48
 # Folding leaves alone what is this many times larger than all that has been written since.
 _SETTLED_RATIO = 4
+# Periods of this mean size repay a Spark job of their own.
+LARGE_PERIOD_BYTES = 4 * 2**20
 
 # Called with a revision and each table that it has just staged.
 Inspector = Callable[["Revision", StoredTable], None]
@@ -35,6 +37,18 @@ class Revision:
         """Stage a new version of a table that holds just these rows."""
         self._stage(table, self.warehouse.write(table, rows), None)
 
+    def replace_periods(self, table: StoredTable, periods: Sequence[str], rows_of: Callable[[str], DataFrame]) -> None:
+        """The same for a dated table, given the rows of each of its periods."""
+        self._stage(table, self.warehouse.write_parts(table, periods, rows_of), None)
+
+    def large_periods(self, table: StoredTable) -> list[str]:
+        """All periods of a dated table that has just been replaced, if they lie apart and are large; otherwise none."""
+        version = self._staged.get(table.name, Version())
+        if version.patches or len(version.parts) < 2:
+            return []
+        size = sum(files.size(self.warehouse.spark, f"{self.warehouse.path(table)}/{name}") for name in version.folders)
+        return sorted(version.parts) if size >= LARGE_PERIOD_BYTES * len(version.parts) else []
+
     def patch(
         self, table: StoredTable, added: DataFrame, withdrawn: DataFrame, periods: Sequence[str] | None = None
     ) -> None:
