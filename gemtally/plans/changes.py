Report on an increment from the rows it exchanged

Symptom: refresh_incremental read the stored events and card drops several times over just to say how much they had changed.
Evidence: On 3 executors at sf0.01 it read 288,501 rows in 377 stages, with 204 Parquet scans in its plans; the report compared the old and new version of every touched week, then counted all tables again.
Fix: Compare only the rows that the merge withdrew and added, which it has at hand, and work out rows_after from the other three counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2555 -> 2190 s, shuffle 7.52 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 5.35 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9162 -> 7534 s, shuffle 46.11 -> 39.16 GB, spill 1.08 -> 0.00 GB, read 59.29 -> 34.64 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 3077 -> 2035 s, shuffle 7.52 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 5.35 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,56 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gemtally.functions.money import PRICE_CENTS, dollars
-from gemtally.functions.sql import named, over, total, union_all
+from gemtally.functions.sql import named, over, small_table, total, union_all
 from gemtally.functions.times import EVENT_DATE
 from gemtally.model import KINDS, EventKind, Events
 from gemtally.operators.deliveries import latest_events
 from gemtally.operators.differences import gained_and_lost
-from gemtally.operators.joins import fits_broadcast, having_keys
+from gemtally.operators.joins import fits_broadcast
 from gemtally.plans.catalog import PUBLISHED, SILVER_EVENTS, Plan
 from gemtally.plans.change_feed import finished, numbered_changes
 from gemtally.plans.incremental import apply_increment
 from gemtally.plans.revision import Revision
-from gemtally.sources.scratch import checkpointed
 from gemtally.sources.warehouse import StoredTable, Warehouse
 
+_REPORT = "table_name STRING, rows_before BIGINT, rows_after BIGINT, rows_added BIGINT, rows_removed BIGINT"
+
 
 def apply_and_measure(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> DataFrame:
     """Apply raw deliveries, and count each table's rows before and after, and those added and removed.
 
-    Whole rows are compared, so a changed row counts as both added and removed. Only the periods that the increment
-    touches have to be compared and, where rows belong to events, only those of the delivered events. If these are too
-    many to broadcast their ids, checksums pick out the events that differ.
+    Whole rows are compared, so a changed row counts as both added and removed. Where rows belong to events, only those
+    that the merge withdrew and added have to be compared, and in a large batch checksums first pick out the events that
+    differ. The number of rows afterwards follows from the other three.
     """
     tables = [table for table in plan.tables if table.name in PUBLISHED]
-    counts = union_all(warehouse.read(table).selectExpr(f"'{table.name}' AS name", "count(*)") for table in tables)
-    rows_before = dict(counts.collect())
-    changes = dict.fromkeys(rows_before, (0, 0))
-    delivered = checkpointed(latest_events(raw, Events(KINDS, ("event_id",))).drop("event_kind"))
-    small = fits_broadcast(delivered)
+    out_of_step = [table for table in tables if table in plan.derived and table.name not in warehouse.progress.in_step]
+    before = _row_counts(warehouse, tables)
+    changes = dict.fromkeys(before, (0, 0))
+    small = fits_broadcast(latest_events(raw, Events(KINDS, ("event_id",))).drop("event_kind"))
 
     def count_changes(revision: Revision, table: StoredTable) -> None:
-        if table not in tables:
-            return
-        versions, keys = revision.versions(table), table.keys if "event_id" in table.keys else ()
-        if keys and small:
-            versions, keys = [having_keys(rows, delivered, broadcast=True) for rows in versions], ()
-        changes[table.name] = gained_and_lost(*versions, keys).first()
+        if table in tables:
+            keys = table.keys if "event_id" in table.keys and not small else ()
+            changes[table.name] = gained_and_lost(*revision.versions(table), keys).first()
 
     apply_increment(warehouse, plan, raw, inspect=count_changes)
-    return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{rows_before[table.name]}L AS rows_before",
-            "count(*) AS rows_after",
-            f"{changes[table.name][0]}L AS rows_added",
-            f"{changes[table.name][1]}L AS rows_removed",
-        )
-        for table in tables
-    )
+    after = {name: before[name] + added - removed for name, (added, removed) in changes.items()}
+    # These have been built anew, without a comparison.
+    after |= _row_counts(warehouse, out_of_step)
+    report = [(table.name, before[table.name], after[table.name], *changes[table.name]) for table in tables]
+    return small_table(warehouse.spark, report, _REPORT)
+
+
+def _row_counts(warehouse: Warehouse, tables: Sequence[StoredTable]) -> dict[str, int]:
+    counts = [warehouse.read(table).selectExpr(f"'{table.name}' AS name", "count(*)") for table in tables]
+    return dict(union_all(counts).collect()) if counts else {}
 
 
 def silver_changes(warehouse: Warehouse, wanted: Events, first: int = 1, last: int | None = None) -> DataFrame:

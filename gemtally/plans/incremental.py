@@ -116,17 +116,18 @@ def _stage_events(revision: Revision, table: EventTable, raw: DataFrame) -> str
     added, replacing = winners.drop("rival"), winners.where("rival IS NOT NULL")
     nearby = at_locators(warehouse, table, replacing.select("rival.*"))
     folder = write_changes(warehouse, table, added, having_keys(nearby, replacing.select(*table.keys), broadcast=False))
-    withdrawn = changes_in(warehouse, table, [folder]).where("change_sign < 0")
+    withdrawn = changes_in(warehouse, table, [folder]).where("change_sign < 0").drop("change_sign")
     placing = [name for name in (*table.keys, "event_timestamp", "player_id", *table.then_by) if name in added.columns]
 
     patches = [
-        (table, added, withdrawn.select(*placing), periods),
+        (table, added, withdrawn.select(*placing), periods, withdrawn),
         (table.index, table.index_entries(added), withdrawn.select(*table.keys)),
     ]
     for follower in _followers(table):
         if follower.name in warehouse.progress.in_step:
-            rows = follower.build(select_events(*follower.inputs, [(table.events, added)]))
-            patches.append((follower, rows, withdrawn.select(*follower.keys, "event_timestamp"), periods))
+            events = (select_events(*follower.inputs, [(table.events, side)]) for side in (added, withdrawn))
+            rows, replaced = map(follower.build, events)
+            patches.append((follower, rows, withdrawn.select(*follower.keys, "event_timestamp"), periods, replaced))
     run_together(warehouse.spark, lambda patch: revision.patch(*patch), patches)
     return folder
 

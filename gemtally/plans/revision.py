@@ -32,6 +32,8 @@ class Revision:
         self._staged: dict[str, Version] = {}
         # The periods in which each table changes, or None if it may change anywhere.
         self.changes: dict[StoredTable, Sequence[str] | None] = {}
+        # The whole rows that a patch takes out of a table and puts into it, where both are at hand.
+        self._exchanged: dict[StoredTable, tuple[DataFrame, DataFrame]] = {}
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
         """Stage a new version of a table that holds just these rows."""
@@ -50,14 +52,24 @@ class Revision:
         return sorted(version.parts) if size >= LARGE_PERIOD_BYTES * len(version.parts) else []
 
     def patch(
-        self, table: StoredTable, added: DataFrame, withdrawn: DataFrame, periods: Sequence[str] | None = None
+        self,
+        table: StoredTable,
+        added: DataFrame,
+        withdrawn: DataFrame,
+        periods: Sequence[str] | None = None,
+        replaced: DataFrame | None = None,
     ) -> None:
-        """Stage a change of a few rows, as ``Warehouse.write_patch`` describes it, without writing the others."""
+        """Stage a change of a few rows, as ``Warehouse.write_patch`` describes it, without writing the others.
+
+        Given the withdrawn rows with all their columns, as ``replaced``, ``versions`` need not read the table.
+        """
         published = self.warehouse.progress.versions[table.name]
         version = self.warehouse.write_patch(table, published, added, withdrawn, periods or ())
         if len(version.patches) >= MAX_PATCHES or (table.dated_by and version.withdrawn_bytes > MAX_WITHDRAWN_BYTES):
             newest, version = version.patches[-1], self._folded(table, version)
             self.warehouse.discard(newest)
+        if replaced is not None:
+            self._exchanged[table] = replaced, added
         self._stage(table, version, periods)
 
     def upsert(self, table: StoredTable, rows: DataFrame) -> None:
@@ -74,7 +86,9 @@ class Revision:
         return self.warehouse.read(table, periods, self._staged.get(table.name))
 
     def versions(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:
-        """The old and the new rows of a staged table, in the periods where they may differ."""
+        """The old and the new rows of a staged table that may differ: those of its patch, or else of its periods."""
+        if table in self._exchanged:
+            return self._exchanged[table]
         return self.warehouse.read(table, self.changes[table]), self.revised(table, self.changes[table])
 
     def publish(self, coverage: Mapping[str, Coverage] | None = None, **state: Any) -> None:
