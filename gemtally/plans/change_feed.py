@@ -14,16 +14,21 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from gemtally.functions.compact import compacted
+from gemtally.functions.compact import compacted, restored
 from gemtally.functions.sql import small_table
 from gemtally.plans.catalog import EventTable
 from gemtally.sources.warehouse import Progress, StoredTable, Warehouse
 
 
 def write_changes(warehouse: Warehouse, table: EventTable, added: DataFrame, withdrawn: DataFrame) -> str:
-    """Store the changes of one table, and return the name of their folder."""
-    signed = added.selectExpr("*", "1 AS change_sign").unionByName(withdrawn.selectExpr("*", "-1 AS change_sign"))
-    (folder,) = warehouse.write(_changes_of(table), compacted(signed).hint("rebalance")).folders
+    """Store the changes of one table, and return the name of their folder.
+
+    No file holds both signs, so Parquet's statistics let a reader of one sign skip the other. ``added`` keeps the
+    partitions of its batch. ``withdrawn`` is picked from all over a table, and is gathered into few files.
+    """
+    gathered = restored(compacted(withdrawn).hint("rebalance"), table.schema)
+    signed = added.selectExpr("*", "1 AS change_sign").unionByName(gathered.selectExpr("*", "-1 AS change_sign"))
+    (folder,) = warehouse.write(_changes_of(table), signed).folders
     return folder
 
 

@@ -1,11 +1,18 @@
 """Merging a batch shuffles its rows in their short form, and its card drops not at all."""
 
+import pytest
+
+from gemtally.model import CHESTS
 from gemtally.plans import catalog
+from gemtally.plans.change_feed import changes_in
 from gemtally.plans.incremental import merge_deliveries
 from gemtally.plans.rebuild import rebuild
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import Warehouse
+from tests.comparing import assert_same_rows, rows_of
 from tests.costs import counting_costs
+from tests.games import event
+from tests.scans import counting_rows_read
 from tests.test_build_costs import CHEST_TABLE, chests, one_shuffle
 
 
@@ -18,3 +25,20 @@ def test_a_merge_shuffles_less_than_three_plain_copies_of_its_batch(spark, folde
         merge_deliveries(warehouse, plan, Inputs(spark, folder.path).raw())
     assert warehouse.read(CHEST_TABLE).count() == 5_002 and warehouse.read(catalog.DROPS).count() == 8 * 5_002
     assert 0 < costs.shuffled_bytes < 3 * one_shuffle(warehouse.read(CHEST_TABLE))
+
+
+@pytest.mark.parametrize("corrected", [[None, "", "known"], []], ids=["corrections", "only new events"])
+def test_a_reader_of_one_sign_of_the_changes_skips_the_other(spark, folder, output_dir, corrected):
+    warehouse, plan = Warehouse(spark, output_dir), catalog.silver_plan([CHEST_TABLE])
+    folder.deliver(*(event(CHESTS, name, "p", "2025-01-07", sent="2025-01-08") for name in [*corrected, "stays"]))
+    rebuild(warehouse, plan, Inputs(spark, folder.path).raw())
+    before, added = warehouse.read(CHEST_TABLE), [*corrected, *(f"new{n}" for n in range(50))]
+    folder.deliver(*(event(CHESTS, name, None, None, sent="2025-02-01", cards_received=[]) for name in 2 * added))
+    merge_deliveries(warehouse, plan, Inputs(spark, folder.path).raw())
+
+    for sign, version, count in ((-1, before, len(corrected)), (1, warehouse.read(CHEST_TABLE), len(added))):
+        with counting_rows_read(spark) as read:
+            changes = changes_in(warehouse, CHEST_TABLE, [warehouse.progress.changed[CHEST_TABLE.name]])
+            found = rows_of(changes.where(f"change_sign = {sign}").drop("change_sign"))
+        assert_same_rows(found, version.where("NOT event_id <=> 'stays'"))
+        assert read.total() == len(found) == count
