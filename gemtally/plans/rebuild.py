@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -74,7 +75,7 @@ def rebuild(warehouse: Warehouse, plan: Plan, raw: DataFrame) -> None:
         elif isinstance(table, DerivedTable):
             _stage_derived(revision, whole, table)
         else:
-            revision.replace(table, indexed[table].index_entries(revision.revised(indexed[table])))
+            _stage_index(revision, indexed[table])
 
     def inputs_of(table: StoredTable) -> list[StoredTable]:
         return [indexed[table]] if table in indexed else _stored_inputs(whole, table)
@@ -160,6 +161,12 @@ def _stored_inputs(plan: Plan, table: EventTable | DerivedTable) -> list[StoredT
     return [*holding(plan.event_tables, table.events), *derived]
 
 
+def _stage_index(revision: Revision, table: EventTable) -> None:
+    """As many tasks as sorted the events suffice for their narrower entries, which their hashes spread evenly."""
+    index = replace(table.index, stretches=revision.sorting_tasks(table))
+    revision.replace(index, table.index_entries(revision.revised(table)))
+
+
 def _stage_derived(revision: Revision, plan: Plan, table: DerivedTable) -> None:
     """Spark would sort even rows that come grouped by period, so each large period of those is written on its own."""
 

@@ -51,6 +51,10 @@ class Revision:
         size = sum(files.size(self.warehouse.spark, f"{self.warehouse.path(table)}/{name}") for name in version.folders)
         return sorted(version.parts) if size >= LARGE_PERIOD_BYTES * len(version.parts) else []
 
+    def sorting_tasks(self, table: StoredTable) -> int:
+        """About how many tasks wrote a located table that has just been replaced. Each further part adds one file."""
+        return len(self.revised(table).inputFiles()) - len(self._staged[table.name].parts) + 1
+
     def patch(
         self,
         table: StoredTable,

@@ -1,8 +1,10 @@
 """Building and auditing tables shuffles little, and changes no value on the way."""
 
+from itertools import pairwise
 from random import Random
 from uuid import UUID
 
+import pyarrow.parquet as pq
 import pytest
 
 from gemtally.audits.jobs import audit_stored_tables
@@ -14,9 +16,10 @@ from gemtally.plans.incremental import merge_deliveries
 from gemtally.plans.rebuild import rebuild
 from gemtally.sources.inputs import Inputs
 from gemtally.sources.warehouse import Warehouse
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.costs import counting_costs
 from tests.games import event
+from tests.scans import counting_rows_read
 
 CHEST_TABLE = catalog.SILVER_EVENTS[CHESTS]
 
@@ -67,3 +70,25 @@ def test_tables_that_are_not_arranged_take_no_increment(spark, folder, output_di
     folder.deliver(*chests(2, 2))
     with pytest.raises(ValueError, match="only to be read whole"):
         merge_deliveries(warehouse, plan, Inputs(spark, folder.path).raw())
+
+
+@pytest.mark.parametrize("ids", [[], [None, None, "", *["flood"] * 500, *map(str, range(2_000))]], ids=["none", "odd"])
+def test_an_index_is_built_from_one_reading_of_the_events(spark, folder, output_dir, ids):
+    warehouse, times = Warehouse(spark, output_dir), [None, "2025-01-07", "2025-01-14"]
+    folder.deliver(*(event(CHESTS, name, "p", times[n % 3], sent="2025-02-01") for n, name in enumerate(ids)))
+    raw = Inputs(spark, folder.path).raw()
+    assert raw.count() == len(ids)
+    with counting_rows_read(spark) as read:
+        rebuild(warehouse, catalog.silver_plan([CHEST_TABLE]), raw)
+    assert read[CHEST_TABLE.name] == len(set(ids))
+    assert_same_rows(warehouse.read(CHEST_TABLE.index), CHEST_TABLE.index_entries(warehouse.read(CHEST_TABLE)))
+
+
+def test_index_files_hold_separate_sorted_stretches_even_with_one_hot_player(spark, folder, output_dir, many_tasks):
+    warehouse = Warehouse(spark, output_dir)
+    folder.deliver(*(event(CHESTS, f"e{n}", "hot", "2025-01-07") for n in range(4_000)))
+    rebuild(warehouse, catalog.silver_plan([CHEST_TABLE]), Inputs(spark, folder.path).raw())
+    paths = [path.removeprefix("file://") for path in warehouse.read(CHEST_TABLE.index).inputFiles()]
+    stored = sorted(pq.ParquetFile(path).read(["locator"])["locator"].to_pylist() for path in paths)
+    assert sum(map(len, stored)) == 4_000 and max(map(len, stored)) < 1.25 * 4_000 / 8
+    assert all(low < high for low, high in pairwise(locator for file in stored for locator in file))
